@@ -21,8 +21,22 @@ def align_prescribers(
     prescribers: DataFrame, alignment: DataFrame, columns: Sequence[str] = LEVELS
 ) -> DataFrame:
     """Add the map's ``columns`` by exact ZIP. Whatever the map lacks becomes unassigned."""
-    fallback = {name: UNASSIGNED if name in LEVELS else UNASSIGNED_CODE for name in columns}
-    return prescribers.join(alignment.select("zip", *columns), "zip", "left").fillna(fallback)
+    aligned = prescribers.join(alignment.select("zip", *columns), "zip", "left")
+    return aligned.fillna(_unassigned(columns))
+
+
+def credit_areas(
+    totals: DataFrame,
+    prescribers: DataFrame,
+    alignment: DataFrame,
+    columns: Sequence[str] = LEVELS,
+    keep_unknown: bool = False,
+) -> DataFrame:
+    """Add the areas of each row's ``rel_id``. An unknown id is left out, or kept as unassigned."""
+    placed = align_prescribers(prescribers, alignment, columns).select("rel_id", *columns)
+    if keep_unknown:
+        return totals.join(placed, "rel_id", "left").fillna(_unassigned(columns))
+    return totals.join(placed, "rel_id")
 
 
 def distinct_areas(
@@ -126,3 +140,7 @@ def fan_out_areas(
 def by_listed_area(rows: DataFrame, areas: DataFrame) -> DataFrame:
     """Repeat each aligned row for those of its three areas that get a workbook."""
     return filter_geography(fan_out_areas(rows, LEVELS), areas)
+
+
+def _unassigned(columns: Sequence[str]) -> dict[str, str]:
+    return {name: UNASSIGNED if name in LEVELS else UNASSIGNED_CODE for name in columns}

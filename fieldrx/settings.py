@@ -16,6 +16,9 @@ UNASSIGNED_CODE = "0"
 NATION = "National"
 NATION_CODE = "10000"
 
+# The label of a total over all values of a column.
+ALL = "ALL"
+
 PRODUCT_CLASSES = {
     "rapid": ("RA1", "RA2", "RA3", "RA4", "RA5", "RA6"),
     "long": ("LA1", "LA2", "LA3"),

@@ -1,7 +1,7 @@
 """Upserts and deletes on plain Parquet, for clusters that have no table format installed."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from fieldrx.operators.ranking import first_per_key
 from fieldrx.storage import checkpoint_measured, create_text, list_names, read_text, small_rows
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """A stored table with one row per non-null key, which one writer changes in named batches.
@@ -37,7 +39,7 @@ class KeyedTable:
     def has_applied(self, batch: str) -> bool:
         return any(entry.partition("-")[2] == quote(batch, safe="") for entry in self._log())
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` may select by key columns before versions are compared."""
         folders = self._live_folders()
         changes = self._scan(folders)
@@ -57,29 +59,31 @@ class KeyedTable:
             changes, folders = self._newest(self._scan(folders).unionByName(changes)), []
         self._commit(batch, changes, folders)
 
-    def merge(
-        self, batch: str, rows: DataFrame, combine: Mapping[str, Callable[[str], Column]]
-    ) -> None:
-        """Upsert ``rows``, combining each with the stored row of its key.
+    def merge(self, batch: str, rows: DataFrame, combine: Transform) -> None:
+        """Upsert ``rows`` after ``combine`` has reduced them and their stored rows to one per key.
 
-        ``combine`` names an aggregate function for every column outside the key. Only the range
-        of the first key column that the batch touches is read.
+        Only the range of the first key column that the batch touches is read.
         """
         if self.has_applied(batch):
             return
         if self._live_folders():
             first = self.keys[0]
             new, seen = checkpoint_measured(
-                rows, count=F.count("*"), low=F.min(first), high=F.max(first)
+                rows.select(*self.schema.names), count=F.count("*"), low=F.min(first), high=F.max(first)
             )
             touched = new.select(*self.keys)
             touched = F.broadcast(touched) if seen["count"] <= small_rows(self.spark) else touched
             in_range = F.col(first).between(seen["low"], seen["high"])
             old = self.read(lambda df: df.where(in_range).join(touched, self.keys, "left_semi"))
-            measures = (function(name).alias(name) for name, function in combine.items())
-            rows = old.unionByName(new).groupBy(*self.keys).agg(*measures)
+            rows = combine(old.unionByName(new))
         self.upsert(batch, rows)
 
+    def accumulate(self, batch: str, rows: DataFrame, **functions: Callable[[str], Column]) -> None:
+        """Merge partial aggregates. Columns are summed unless ``functions`` names another way."""
+        values = [name for name in self.schema.names if name not in self.keys]
+        measures = [functions.get(name, F.sum)(name).alias(name) for name in values]
+        self.merge(batch, rows, lambda both: both.groupBy(*self.keys).agg(*measures))
+
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_applied(batch):

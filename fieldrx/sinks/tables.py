@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def store_batch(df: DataFrame, path: str, batch: str) -> None:
+    """Store one batch's rows in a table split by ``batch``, where a replay leaves one copy."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={quote(batch, safe='')}")
+
+
 def week_folder(path: str, data_week: date) -> str:
     return f"{path}/data_week={data_week}"
 

@@ -48,6 +48,18 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return checkpoint(observed), observation.get
 
 
+def write_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``checkpoint_measured``, but through a Parquet table in the shared folder.
+
+    Loops use this. A checkpoint inherits the size estimate of its plan, which every pass of a
+    self-join squares, whereas a table tells Spark its true size.
+    """
+    observation, path = Observation(), output_folder(df.sparkSession)
+    observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
+
+
 def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint ``df`` and tell whether it turned out to be small."""
     stored, measured = checkpoint_measured(df, rows=F.count("*"))
