@@ -17,6 +17,16 @@ def total(column: str = "trx", where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def thousandths(column: str) -> Column:
+    """A count as a whole number, 0 for null. Sums of these are as exact as decimals, and faster."""
+    return F.expr(f"coalesce(bigint(`{column}` * 1000), 0)")
+
+
+def from_thousandths(column: str) -> str:
+    """The select item that turns a sum of ``thousandths`` back into a decimal."""
+    return f"`{column}` * 0.001 AS `{column}`"
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null if ``whole`` is 0."""
     # Adding zero turns the -0.0 of "nothing out of a negative total" into 0.0.

@@ -72,7 +72,8 @@ def month_label(day: Column | str) -> Column:
 
 def format_data_week(compact: Column | str) -> Column:
     """``yyyyMMdd`` text as ``yyyy-MM-dd`` text."""
-    return F.regexp_replace(compact, r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3")
+    year, month, day = (F.substring(compact, *part) for part in ((1, 4), (5, 2), (7, 2)))
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day)
 
 
 def parse_compact_date(column: str) -> Column:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrx.settings import LEVEL_CODES, LEVELS, NATION, UNASSIGNED, UNASSIGNED_CODE
+from fieldrx.settings import LEVEL_CODES, LEVELS, NATION, NATION_CODE, UNASSIGNED, UNASSIGNED_CODE
 
 # An area's full key, and the part of it that decides its rows: namesakes share a sheet.
 AREA_KEY = ("area_level", "parent_name", "area_name", "area_code")
@@ -76,6 +76,11 @@ def area_hierarchy(alignment: DataFrame, measures: Sequence[Column] = ()) -> Dat
     )
 
 
+def as_one_region(alignment: DataFrame) -> DataFrame:
+    """The map of a sales force without regions, in which the whole country plays the only one."""
+    return alignment.withColumns({"region": F.lit(NATION), "reg_number": F.lit(NATION_CODE)})
+
+
 def primary_care_areas(alignment: DataFrame) -> DataFrame:
     """The named districts and territories of the primary-care map, whose reports do not nest."""
     districts = distinct_areas(alignment, "district", F.lit(NATION))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.storage import small_rows, write_measured
 
-STEPS_PER_PASS = 7
+STEPS_PER_PASS = 8
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -64,10 +64,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """``peers`` and ``rank`` per ``id`` of undirected ``a``-``b`` edges. The ranks add up to 1.
 
-    Scores are scaled to a mean of 1. If one more plain step would move none of them by more than
-    ``tolerance * (1 - damping)``, each is provably within the relative ``tolerance`` of the
-    solution. Chebyshev weights, which are valid because the graph is undirected, get there in
-    about a third of the steps of plain iteration.
+    The loop ends on a proof that every rank is within the relative ``tolerance``: in an undirected
+    graph, if a plain step would move no score by more than r per peer, none is off by more than
+    r / (1 - damping) per peer. Chebyshev weights get there in about a third of the plain steps.
     """
     pairs = _descending(edges)
     both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (id, peer)")
@@ -88,8 +87,10 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     ]
 
     state = nodes.selectExpr("id", "peers", "1D AS score", "1D AS before")
-    weight, residual = None, float(size["count"])
-    while residual > tolerance * (1 - damping):
+    per_peer = F.expr(f"max(residual / peers) / {1 - damping}D")
+    relative_error = per_peer * F.expr(f"max(peers / greatest(before, {1 - damping}D))")
+    weight, error = None, float(size["count"])
+    while error > tolerance / (1 + tolerance):
         for _ in range(STEPS_PER_PASS):
             stepped = state.select("*", each_shard).join(arcs, ["id", "shard"]).groupBy("peer")
             state = stepped.agg(*received).selectExpr(
@@ -100,8 +101,8 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
                 "abs(plain - score) AS residual",
             )
             weight = 1 / (1 - damping**2 * (weight or 2) / 4)
-        state, measured = write_measured(state, residual=F.max("residual"))
-        residual = measured["residual"]
+        state, measured = write_measured(state, error=relative_error)
+        error = measured["error"]
     return state.select("id", "peers", (F.col("before") / max(size["count"], 1)).alias("rank"))
 
 

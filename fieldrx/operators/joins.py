@@ -1,12 +1,14 @@
 """Joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.storage import checkpoint_sized
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a derived ``table`` with one row per key.
@@ -19,6 +21,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(F.broadcast(table) if is_small else table, list(keys), how)
 
 
+def key_filter(keys: DataFrame) -> Transform:
+    """A filter, for use on several tables, that keeps the rows matching a row of ``keys``."""
+    distinct, is_small = checkpoint_sized(keys.distinct())
+    wanted = F.broadcast(distinct) if is_small else distinct
+    return lambda rows: rows.join(wanted, keys.columns, "left_semi")
+
+
 def join_within_days(
     anchors: DataFrame,
     events: DataFrame,
@@ -35,7 +44,7 @@ def join_within_days(
     """
     first, last = offsets
 
-    def span(day: str, offset: int = 0):
+    def span(day: str, offset: int = 0) -> Column:
         return F.floor((F.unix_date(day) + offset) / (last - first + 1))
 
     spans = F.sequence(span(anchor_day, first), span(anchor_day, last))

@@ -8,7 +8,7 @@ needed to tell the next slice where to start.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldrx.operators.joins import lookup
@@ -45,7 +45,9 @@ def number_rows(
 
     in_order = _slices(df, groups, order).sortWithinPartitions(*groups, *order)
     sliced = checkpoint(in_order.withColumn("_position", F.monotonically_increasing_id()))
-    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.min("_position").alias("_from"))
+    sizes = sliced.groupBy("_slice").agg(
+        F.count("*").alias("_rows"), F.min("_position").alias("_from")
+    )
     shifts = sizes.select("_slice", (_earlier_slices("_rows") - F.col("_from")).alias("_shift"))
     numbered = lookup(sliced, shifts, ["_slice"])
     return numbered.select(*df.columns, (F.col("_position") + F.col("_shift") + start).alias(name))
@@ -74,27 +76,37 @@ def rank_descending(df: DataFrame, value: str, ranks: Mapping[str, Sequence[str]
     large tie has to be sorted.
     """
     df, is_small = checkpoint_sized(df)
-    order = [F.desc(value)]
     if is_small:
-        return df.withColumns(
-            {
-                name: F.rank().over(Window.partitionBy(*groups).orderBy(*order)).cast("long")
-                for name, groups in ranks.items()
-            }
-        )
+        places = {name: F.rank().over(_contest(groups, value)) for name, groups in ranks.items()}
+        return df.withColumns({name: place.cast("long") for name, place in places.items()})
 
     keys = [*dict.fromkeys(column for groups in ranks.values() for column in groups), value]
-    ties = checkpoint(df.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    ties = _rank_ties(df.groupBy(*keys).agg(F.count("*").alias("_rows")), value, ranks)
+    tie = F.struct(*keys).alias("_tie")
+    return lookup(df.select("*", tie), ties.select(tie, *ranks), ["_tie"]).drop("_tie")
+
+
+def _rank_ties(ties: DataFrame, value: str, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Rank rows that each stand for ``_rows`` equal ones."""
+    ties, is_small = checkpoint_sized(ties)
     ranked = ties
     for name, groups in ranks.items():
-        counts = ties.groupBy(*groups, value).agg(F.sum("_rows").alias("_rows"))
-        above = total_before(counts, groups, order, "_rows", "_above")
-        tie = F.struct(*groups, value)
-        places = above.select(tie.alias("_tie"), (F.col("_above") + 1).alias(name))
-        ranked = ranked.withColumn("_tie", tie).join(places, "_tie")
-
-    tie = F.struct(*keys).alias("_tie")
-    return lookup(df.select("*", tie), ranked.select(tie, *ranks), ["_tie"]).drop("_tie")
+        if is_small:
+            contest = _contest(groups, value)
+            equals = contest.rangeBetween(Window.currentRow, Window.currentRow)
+            above = F.sum("_rows").over(contest) - F.sum("_rows").over(equals)
+            ranked = ranked.withColumn(name, above + 1)
+        else:
+            counts = ties.groupBy(*groups, value).agg(F.sum("_rows").alias("_rows"))
+            totals = total_before(counts, groups, [F.desc(value)], "_rows", "_above")
+            tie = F.struct(*groups, value)
+            places = totals.select(tie.alias("_tie"), (F.col("_above") + 1).alias(name))
+            ranked = ranked.withColumn("_tie", tie).join(places, "_tie").drop("_tie")
+    return ranked
+
+
+def _contest(groups: Sequence[str], value: str) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(F.desc(value))
 
 
 def _slices(df: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:

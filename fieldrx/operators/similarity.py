@@ -6,31 +6,33 @@ from pyspark.sql import functions as F
 from fieldrx.storage import checkpoint
 
 
-def similar_texts(records: DataFrame, block: str, text: str, max_edits: int) -> DataFrame:
-    """The pairs of different texts of one ``block`` that are at most ``max_edits`` edits apart.
+def similar_texts(texts: DataFrame, block: str, text: str, max_edits: int) -> DataFrame:
+    """The pairs of texts of one ``block`` that are at most ``max_edits`` edits apart.
 
-    Returns ``block``, ``text_a``, ``text_b`` and ``distance``, each pair once. Two such texts
-    become equal when at most ``max_edits`` characters are deleted from each, so every distinct
-    text is joined on its deletion variants. Only texts that are nearly equal share a variant,
+    ``texts`` has one row per block and text. Each pair is returned once, as the two rows in the
+    structs ``a`` and ``b`` and their ``distance``.
+
+    Two such texts become equal when at most ``max_edits`` characters are deleted from each, so the
+    texts are joined on their deletion variants. Only texts that are nearly equal share a variant,
     which keeps the work in line with the input and the result, however crowded a block is.
     """
-    spark = records.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = records.select(block, F.col(text).alias("text")).distinct().repartition(tasks)
-    texts = checkpoint(distinct.withColumn("id", F.monotonically_increasing_id()))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = checkpoint(
+        texts.repartition(tasks).selectExpr("monotonically_increasing_id() AS id", "struct(*) AS row")
+    )
 
     # Deletions go from left to right, and one past the end stands for deleting nothing more.
-    variants = texts.selectExpr(block, "id", "text", "1 AS at")
+    variants = numbered.selectExpr("id", f"row.{block} AS block", f"row.{text} AS text", "1 AS at")
     for _ in range(max_edits):
         variants = variants.withColumn("at", F.expr("explode(sequence(at, length(text) + 1))"))
         variants = variants.withColumn("text", F.expr("overlay(text, '', at, 1)"))
-    keys = variants.select("id", F.xxhash64(block, "text").alias("variant"))
+    keys = variants.select("id", F.xxhash64("block", "text").alias("variant"))
 
     met = keys.toDF("id_a", "variant").join(keys.toDF("id_b", "variant").hint("merge"), "variant")
     candidates = met.where("id_a < id_b").select("id_a", "id_b").distinct()
     return (
-        candidates.join(texts.toDF(block, "text_a", "id_a"), "id_a")
-        .join(texts.toDF(block, "text_b", "id_b"), ["id_b", block])
-        .select(block, "text_a", "text_b", F.levenshtein("text_a", "text_b").alias("distance"))
-        .where(F.col("distance") <= max_edits)
+        candidates.join(numbered.toDF("id_a", "a"), "id_a")
+        .join(numbered.toDF("id_b", "b"), "id_b")
+        .select("a", "b", F.levenshtein(f"a.{text}", f"b.{text}").alias("distance"))
+        .where(f"a.{block} = b.{block} AND distance <= {max_edits}")
     )

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import total
+from fieldrx.functions.amounts import from_thousandths, thousandths, total
 from fieldrx.functions.periods import Period, week_ending
 from fieldrx.functions.products import is_focus, is_one_of
 from fieldrx.settings import Settings
@@ -50,17 +50,11 @@ def weekly_totals(facts: DataFrame, settings: Settings, *measures: Column) -> Da
 def conditional_totals(
     facts: DataFrame, conditions: Mapping[str, Column], keys: Sequence[str] = ("rel_id",)
 ) -> DataFrame:
-    """One ``trx`` total per named condition, all in a single pass; null where no fact meets it.
-
-    The sums are kept in whole thousandths. That is as exact as decimals, and more than twice as
-    fast once there are a dozen of them.
-    """
-    counted = facts.withColumn("_units", F.expr("coalesce(bigint(trx * 1000), 0)"))
+    """One ``trx`` total per named condition, all in a single pass; null where no fact meets it."""
     units = F.col("_units")
-    sums = counted.groupBy(*keys).agg(
-        *(F.sum(F.when(condition, units)).alias(name) for name, condition in conditions.items())
-    )
-    return sums.selectExpr(*keys, *(f"`{name}` * 0.001 AS `{name}`" for name in conditions))
+    by_key = facts.withColumn("_units", thousandths("trx")).groupBy(*keys)
+    sums = by_key.agg(*(F.sum(F.when(met, units)).alias(name) for name, met in conditions.items()))
+    return sums.selectExpr(*keys, *map(from_thousandths, conditions))
 
 
 def prescriber_volumes(rx: DataFrame, settings: Settings) -> DataFrame:

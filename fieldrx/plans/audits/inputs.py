@@ -20,23 +20,22 @@ def source_integrity_audit(
     The checks cover different tables, so a failing row is stored as JSON under its check's name.
     """
     tables = Tables(spark, data_dir)
-    checks = _failing_rows(tables)
-    failures = (
-        rows.select(F.lit(name).alias("check_name"), F.to_json(F.struct("*")).alias("record"))
-        for table_checks in checks.values()
-        for name, rows in table_checks.items()
-    )
+    checks = _flag_failures(tables)
+    failures, sizes = [], []
+    for name, flagged in checks.items():
+        table = getattr(tables, name)
+        names = [column for column in flagged.columns if column not in table.columns]
+        failed = F.array_compact(F.array(*(F.when(F.col(check), check) for check in names)))
+        record = F.to_json(F.struct(*table.columns)).alias("record")
+        at_fault = flagged.where(" OR ".join(names))
+        failures.append(at_fault.select(F.explode(failed).alias("check_name"), record))
+        size = table.agg(F.count("*").alias("checked_rows"))
+        sizes.append(size.select(F.explode(F.lit(names)).alias("check_name"), "checked_rows"))
+
     path = f"{output_folder(spark, output_dir)}/failing_rows"
     stored = store_table(reduce(DataFrame.union, failures), path, ["check_name"])
-
-    sizes = (
-        getattr(tables, table)
-        .agg(F.count("*").alias("checked_rows"))
-        .select(F.explode(F.lit(list(table_checks))).alias("check_name"), "checked_rows")
-        for table, table_checks in checks.items()
-    )
-    failed = stored.groupBy("check_name").agg(F.count("*").alias("failed_rows"))
-    summary = reduce(DataFrame.union, sizes).join(failed, "check_name", "left").fillna(0)
+    counts = stored.groupBy("check_name").agg(F.count("*").alias("failed_rows"))
+    summary = reduce(DataFrame.union, sizes).join(counts, "check_name", "left").fillna(0)
     return summary.withColumn("passed", F.col("failed_rows") == 0)
 
 
@@ -70,41 +69,38 @@ def plan_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("rel_id", F.inline(issues)).dropna(subset="issue")
 
 
-def _failing_rows(tables: Tables) -> dict[str, dict[str, DataFrame]]:
-    """The rows that fail each check, by table and check name."""
-    rx, master, plan, calls = tables.rx_facts, tables.prescribers, tables.call_plan, tables.call_log
-    zips = tables.zip_alignment
-    codes = zips.groupBy("territory").agg(F.count_distinct("terr_number").alias("codes"))
+def _flag_failures(tables: Tables) -> dict[str, DataFrame]:
+    """Each checked table with one more column per check, which is true where a row fails it."""
+    rx, master, calls = tables.rx_facts, tables.prescribers, tables.call_log
+    zips, pcp_zips = tables.zip_alignment, tables.zip_alignment_pcp
+    ids = master.select("rel_id")
+
+    # Unknown ids are sought among the distinct ones. If they are few, no fact is shuffled.
+    unknown = rx.select("rel_id").distinct().join(ids, "rel_id", "left_anti")
+    facts = lookup(rx, unknown.withColumn("rx_prescriber", F.lit(True)), ["rel_id"])
+    plan = _flag_missing(tables.call_plan, "rel_id", ids, "plan_prescriber")
+    log = _flag_missing(calls, "account_id", ids, "call_account")
+    log = _flag_missing(log, "parent_call_id", calls.select("call_id"), "call_parent")
+    is_shared = (F.count_distinct("terr_number") > 1).alias("territory_name")
     return {
-        "rx_facts": {
-            "rx_prescriber": _unknown_prescribers(rx, master),
-            "rx_complete": rx.where("product IS NULL OR rx_date IS NULL OR trx IS NULL"),
-        },
-        "prescribers": {
-            "prescriber_zip": _dangling(master, "zip", zips, "zip"),
-            "prescriber_flag": master.where(~is_visible() & ~is_restricted()),
-        },
-        "call_plan": {
-            "plan_prescriber": _dangling(plan, "rel_id", master, "rel_id"),
-            "plan_zip": _dangling(plan, "zip", tables.zip_alignment_pcp, "zip"),
-        },
-        "call_log": {
-            "call_account": _dangling(calls, "account_id", master, "rel_id"),
-            "call_parent": _dangling(
-                calls.dropna(subset="parent_call_id"), "parent_call_id", calls, "call_id"
-            ),
-        },
-        "zip_alignment": {
-            "territory_name": zips.join(codes.where("codes > 1"), "territory", "left_semi"),
-        },
+        "rx_facts": facts.withColumns(
+            {
+                "rx_prescriber": F.expr("rx_prescriber OR rel_id IS NULL"),
+                "rx_complete": F.expr("product IS NULL OR rx_date IS NULL OR trx IS NULL"),
+            }
+        ),
+        "prescribers": _flag_missing(master, "zip", zips.select("zip"), "prescriber_zip").withColumn(
+            "prescriber_flag", ~is_visible() & ~is_restricted()
+        ),
+        "call_plan": _flag_missing(plan, "zip", pcp_zips.select("zip"), "plan_zip"),
+        "call_log": log.withColumn(
+            "call_parent", F.expr("call_parent AND parent_call_id IS NOT NULL")
+        ),
+        "zip_alignment": zips.join(zips.groupBy("territory").agg(is_shared), "territory", "left"),
     }
 
 
-def _dangling(rows: DataFrame, column: str, target: DataFrame, key: str) -> DataFrame:
-    return rows.join(target.select(F.col(key).alias(column)), column, "left_anti")
-
-
-def _unknown_prescribers(rx: DataFrame, prescribers: DataFrame) -> DataFrame:
-    """Unknown ids are sought among the distinct ones. If they are few, no fact is shuffled."""
-    unknown = _dangling(rx.select("rel_id").distinct(), "rel_id", prescribers, "rel_id")
-    return lookup(rx, unknown, ["rel_id"], "left_semi").unionByName(rx.where("rel_id IS NULL"))
+def _flag_missing(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, which is true where ``column`` is null or not among the unique ``keys``."""
+    found = keys.toDF(column).withColumn(flag, F.lit(False))
+    return rows.join(found, column, "left").fillna({flag: True})

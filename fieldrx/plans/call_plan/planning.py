@@ -40,7 +40,6 @@ def call_plan_refresh(
     """Store a plan with current areas and market volumes, and with recent focus writers added.
 
     No target is dropped. Returns each one's area, volume and ``outcome``: added, moved or kept.
-    ``output_dir`` may be ``data_dir``, because the new plan is complete before the old one goes.
     """
     tables = Tables(spark, data_dir)
     plan = tables.call_plan

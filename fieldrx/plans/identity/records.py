@@ -12,8 +12,10 @@ from fieldrx.operators.similarity import similar_texts
 from fieldrx.operators.volumes import focus_totals
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sources.tables import Tables
+from fieldrx.storage import checkpoint
 
 REGISTRIES = ("npi", "dea_number")
+RECORDS_PER_TILE = 500
 
 
 def prescriber_identity_clusters(
@@ -47,18 +49,30 @@ def prescriber_identity_clusters(
 
 
 def similar_prescriber_records(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """All pairs of records in one ZIP whose names differ by at most ``max_edits`` characters."""
+    """All pairs of records in one ZIP whose names differ by at most ``max_edits`` characters.
+
+    The search runs on distinct names. The records that share a name are dealt into tiles of
+    bounded size, so that no single task has to list all the pairs of a common one.
+    """
     name = F.concat(folded("first_name"), F.lit(" "), folded("last_name")).alias("name")
     master = Tables(spark, data_dir).prescribers
     records = master.select("rel_id", non_empty("zip").alias("zip"), name).dropna()
-
-    shared = records.groupBy("zip", "name").count().where("count > 1")
-    names = similar_texts(records, "zip", "name", max_edits).union(
-        shared.selectExpr("zip", "name", "name", "0")
+    names = records.groupBy("zip", "name").agg(F.count("*").alias("records"))
+    names = checkpoint(names.withColumn("tiles", F.ceil(F.col("records") / RECORDS_PER_TILE)))
+    tiled = lookup(records, names.where("tiles > 1"), ["zip", "name"]).selectExpr(
+        "rel_id", "zip", "name", "coalesce(pmod(hash(rel_id), tiles), 0) AS tile"
     )
-    pairs = names.join(records.toDF("a", "zip", "text_a"), ["zip", "text_a"]).join(
-        records.toDF("b", "zip", "text_b"), ["zip", "text_b"]
+
+    equal = names.where("records > 1").selectExpr("struct(*) AS a", "struct(*) AS b", "0")
+    pairs = (
+        similar_texts(names, "zip", "name", max_edits)
+        .union(equal)
+        .selectExpr("*", "a.zip", "a.name AS name_a", "b.name AS name_b")
+        .withColumn("tile_a", F.expr("explode(sequence(0, a.tiles - 1))"))
+        .withColumn("tile_b", F.expr("explode(sequence(0, b.tiles - 1))"))
+        .join(tiled.toDF("one", "zip", "name_a", "tile_a"), ["zip", "name_a", "tile_a"])
+        .join(tiled.toDF("other", "zip", "name_b", "tile_b"), ["zip", "name_b", "tile_b"])
     )
-    return pairs.where("distance > 0 OR a < b").selectExpr(
-        "least(a, b) AS rel_id_a", "greatest(a, b) AS rel_id_b", "zip", "distance"
+    return pairs.where("distance > 0 OR one < other").selectExpr(
+        "least(one, other) AS rel_id_a", "greatest(one, other) AS rel_id_b", "zip", "distance"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldrx.functions.periods import Period
 from fieldrx.operators.calls import count_calls, join_calls
 from fieldrx.operators.volumes import conditional_totals, focus_facts
-from fieldrx.plans.models.features import FEATURES, prescriber_snapshots, quarter_ends
+from fieldrx.plans.models.features import FEATURES, prescriber_snapshots
 from fieldrx.plans.models.linear import LinearModel, common_specialties
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
@@ -68,7 +68,7 @@ def call_uplift(
     on two earlier quarters, and stored with its calibration on the last, which is 1 if it holds.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    today, held_back, *earlier = cutoffs = quarter_ends(settings, 0, 1, 2, 3)
+    today, held_back, *earlier = cutoffs = [0, 1, 2, 3]
     is_past = F.col("cutoff").isin(earlier)
     snapshots = prescriber_snapshots(tables, settings, cutoffs).selectExpr(
         *("rel_id", "cutoff", "specialty", "calls_quarter", *FEATURES),

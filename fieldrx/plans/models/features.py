@@ -1,83 +1,97 @@
-"""What was known about each prescriber on a given day, and what happened in the next quarter."""
+"""What was known about each prescriber at the end of a quarter, and what happened in the next."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldrx.functions.amounts import from_thousandths, thousandths
+from fieldrx.functions.periods import Period, through
 from fieldrx.functions.products import is_focus, is_one_of
 from fieldrx.operators.calls import account_calls
-from fieldrx.operators.volumes import conditional_totals
 from fieldrx.settings import Settings
 from fieldrx.sources.tables import Tables
 
-VOLUMES = (
-    *("focus_month", "focus_quarter", "focus_half_year", "focus_year"),
-    *("rival_quarter", "rival_year", "other_year"),
-)
-CALLS = ("calls_month", "calls_quarter", "calls_half_year")
-FEATURES = (*(f"log_{name}" for name in VOLUMES + CALLS), "tier", "planned", "decile")
+# Each figure sums one kind of activity over quarters of some ages; the latest known has age 0.
+HISTORY = {
+    "focus_month": ("late_focus", "= 0"),
+    "focus_quarter": ("focus", "= 0"),
+    "focus_half_year": ("focus", "BETWEEN 0 AND 1"),
+    "focus_year": ("focus", "BETWEEN 0 AND 3"),
+    "rival_quarter": ("rival", "= 0"),
+    "rival_year": ("rival", "BETWEEN 0 AND 3"),
+    "other_year": ("other", "BETWEEN 0 AND 3"),
+    "calls_month": ("late_calls", "= 0"),
+    "calls_quarter": ("calls", "= 0"),
+    "calls_half_year": ("calls", "BETWEEN 0 AND 1"),
+    "past_scripts": ("scripts", ">= 0"),
+}
+OUTCOMES = {
+    "next_scripts": ("scripts", "= -1"),
+    "next_trx": ("focus", "= -1"),
+    "next_calls": ("calls", "= -1"),
+}
+FEATURES = (*(f"log_{name}" for name in HISTORY), "tier", "planned", "decile")
 
 MIDDLE_TIER = 2.5
+LATE_DAYS = 28
 
 
-def prescriber_snapshots(tables: Tables, settings: Settings, cutoffs: Sequence[date]) -> DataFrame:
-    """One row per prescriber and ``cutoff``, from a single pass over the facts and the calls.
+def prescriber_snapshots(tables: Tables, settings: Settings, cutoffs: Sequence[int]) -> DataFrame:
+    """One row per prescriber and ``cutoff``, which counts the quarters back from the data week.
 
-    ``FEATURES``, ``specialty`` and ``ever_wrote`` use only rows dated up to the cutoff. The columns
-    named ``next_...`` describe the quarter after it and must only ever serve as outcomes.
+    ``HISTORY``, ``FEATURES`` and ``specialty`` use only rows dated up to the cutoff. ``OUTCOMES``
+    describe the quarter after it and must never serve as features.
     """
-    quarter, year = settings.quarter_weeks, settings.year_weeks
-    focus, script = is_focus(settings), is_focus(settings) & (F.col("trx") > 0)
-    rival, other = is_one_of(settings.rival_products), ~is_one_of(settings.market_products)
-    ahead = F.col("age").between(-7 * quarter, -1)
-
-    def within(weeks: int) -> Column:
-        return F.col("age").between(0, 7 * weeks - 1)
-
-    def aged(rows: DataFrame, day: str) -> DataFrame:
-        return _per_cutoff(rows, cutoffs).withColumn("age", F.datediff("cutoff", day))
-
-    in_any_year = F.col("rx_date") > min(cutoffs) - timedelta(weeks=year)
-    volumes = conditional_totals(
-        aged(tables.rx_facts.where(focus | in_any_year), "rx_date"),
-        {
-            "focus_month": focus & within(4),
-            "focus_quarter": focus & within(quarter),
-            "focus_half_year": focus & within(2 * quarter),
-            "focus_year": focus & within(year),
-            "rival_quarter": rival & within(quarter),
-            "rival_year": rival & within(year),
-            "other_year": other & within(year),
-            "past_scripts": script & (F.col("age") >= 0),
-            "next_scripts": script & ahead,
-            "next_trx": focus & ahead,
-        },
-        ["rel_id", "cutoff"],
+    figures = HISTORY | OUTCOMES
+    each_cutoff = F.explode(F.lit(list(cutoffs))).alias("cutoff")
+    sums = (
+        F.expr(f"sum(if(quarter - cutoff {ages}, {kind}, 0)) AS {name}")
+        for name, (kind, ages) in figures.items()
     )
-    windows = dict(zip(CALLS, map(within, (4, quarter, 2 * quarter))), next_calls=ahead)
-    by_account = aged(account_calls(tables.call_log), "call_date").groupBy("rel_id", "cutoff")
-    calls = by_account.agg(*(F.count_if(when).alias(name) for name, when in windows.items()))
-
+    quarters = _quarterly_activity(tables, settings, oldest=max(cutoffs) + 4)
     plan = tables.call_plan.selectExpr("rel_id", "1D AS planned", "decile")
     profiles = tables.prescribers.select("rel_id", "specialty", "tier").join(plan, "rel_id", "left")
+
+    # Both sides are shuffled by prescriber before they are repeated for each cutoff.
+    activity = quarters.repartition("rel_id").select("*", each_cutoff).groupBy("rel_id", "cutoff")
     return (
-        _per_cutoff(profiles.fillna({"tier": MIDDLE_TIER}), cutoffs)
-        .join(volumes, ["rel_id", "cutoff"], "left")
-        .join(calls, ["rel_id", "cutoff"], "left")
+        profiles.repartition("rel_id")
+        .select("*", each_cutoff)
+        .join(activity.agg(*sums), ["rel_id", "cutoff"], "left")
+        .fillna({"tier": MIDDLE_TIER})
         .fillna(0)
-        .selectExpr(
-            "*",
-            "past_scripts > 0 AS ever_wrote",
-            *(f"log1p(greatest({name}, 0)) AS log_{name}" for name in VOLUMES + CALLS),
-        )
+        .selectExpr(*profiles.columns, "cutoff", *map(from_thousandths, figures))
+        .selectExpr("*", *(f"log1p(greatest({name}, 0)) AS log_{name}" for name in HISTORY))
     )
 
 
-def quarter_ends(settings: Settings, *quarters_back: int) -> list[date]:
-    return [settings.weeks_earlier(n * settings.quarter_weeks).data_week for n in quarters_back]
-
+def _quarterly_activity(tables: Tables, settings: Settings, oldest: int) -> DataFrame:
+    """Facts and calls in thousandths per prescriber and quarter; older ones count as ``oldest``."""
+    days = 7 * settings.quarter_weeks
+    detailed = Period.weeks_ending(settings.data_week, oldest * settings.quarter_weeks)
+    focus = is_focus(settings)
+    wanted = detailed.covers("rx_date") | (focus & through("rx_date", settings.data_week))
+    facts = tables.rx_facts.where(wanted).select(
+        "rel_id", F.col("rx_date").alias("day"), "product", thousandths("trx").alias("units")
+    )
+    calls = account_calls(tables.call_log, detailed).selectExpr(
+        "rel_id", "call_date AS day", "true AS is_call", "1000L AS units"
+    )
 
-def _per_cutoff(rows: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    return rows.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+    age, is_call = F.datediff(F.lit(settings.data_week), "day"), F.col("is_call")
+    is_late = age % days < LATE_DAYS
+    kinds = {
+        "focus": focus,
+        "late_focus": focus & is_late,
+        "scripts": focus & (F.col("units") > 0),
+        "rival": is_one_of(settings.rival_products),
+        "other": ~is_one_of(settings.market_products),
+        "calls": is_call,
+        "late_calls": is_call & is_late,
+    }
+    quarter = F.least(F.floor(age / days), F.lit(oldest)).alias("quarter")
+    events = facts.unionByName(calls, allowMissingColumns=True).dropna(subset="rel_id")
+    return events.groupBy("rel_id", quarter).agg(
+        *(F.sum(F.when(counts, F.col("units"))).alias(kind) for kind, counts in kinds.items())
+    )

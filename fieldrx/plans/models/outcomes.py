@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import ratio, total
 from fieldrx.operators.ranking import total_before
-from fieldrx.plans.models.features import FEATURES, prescriber_snapshots, quarter_ends
+from fieldrx.plans.models.features import FEATURES, prescriber_snapshots
 from fieldrx.plans.models.linear import LinearModel, common_specialties
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
@@ -33,7 +33,7 @@ class Outcome:
     happened: str
 
 
-ADOPTION = Outcome("adoption", candidates="NOT ever_wrote", happened="next_scripts > 0")
+ADOPTION = Outcome("adoption", candidates="past_scripts = 0", happened="next_scripts > 0")
 LAPSE = Outcome("lapse", candidates="focus_quarter > 0", happened="next_trx <= 0")
 
 
@@ -59,15 +59,14 @@ def score_prescribers(
 ) -> DataFrame:
     """Score the candidates of the data week with the model that a backtest stored."""
     model = LinearModel.load(tables.spark, f"{model_dir}/{outcome.name}_model")
-    today = prescriber_snapshots(tables, settings, [settings.data_week])
+    today = prescriber_snapshots(tables, settings, [0])
     return today.where(outcome.candidates).select("rel_id", _chance(model).alias("score"))
 
 
 def backtest(tables: Tables, outcome: Outcome, settings: Settings, folder: str) -> DataFrame:
     """Fit and store a model, store its quality on the last quarter, and return its scores."""
-    cutoffs = quarter_ends(settings, 1, 2, 3)
-    candidates = prescriber_snapshots(tables, settings, cutoffs).where(outcome.candidates)
-    is_past = F.col("cutoff") < cutoffs[0]
+    candidates = prescriber_snapshots(tables, settings, [1, 2, 3]).where(outcome.candidates)
+    is_past = F.col("cutoff") > 1
     kept = ("rel_id", "cutoff", "focus_quarter", "specialty", *FEATURES)
     rows, seen = checkpoint_measured(
         candidates.selectExpr(*kept, f"{outcome.happened} AS happened"),

@@ -44,7 +44,7 @@ def lookalike_targets(
     data_dir: str,
     settings: Settings = DEFAULTS,
     neighbours: int = 3,
-    slack: float = 0.5,
+    slack: float = 1.0,
 ) -> DataFrame:
     """For each writer of rival products only, the focus writers who otherwise prescribe most alike.
 

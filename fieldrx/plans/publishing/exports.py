@@ -10,11 +10,19 @@ from fieldrx.operators.geography import AREA_NAME
 from fieldrx.plans.writers.reports import build_writer_rows
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sinks.csv_files import read_sheet_csv, write_sheet_csv
-from fieldrx.sinks.tables import read_table, write_area_reports
+from fieldrx.sinks.tables import read_area_reports, write_area_reports
 from fieldrx.sources.tables import Tables
 from fieldrx.storage import output_folder
 
 
+def area_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the writer lists of all three levels as Parquet, in a folder per week and area."""
+    path = f"{output_folder(spark, output_dir)}/area_reports"
+    return publish_area_reports(Tables(spark, data_dir), path, settings)
+
+
 def publish_area_reports(
     tables: Tables, path: str, settings: Settings = DEFAULTS, levels: Sequence[str] = LEVELS
 ) -> DataFrame:
@@ -24,7 +32,7 @@ def publish_area_reports(
     """
     rows = build_writer_rows(tables, settings, levels)
     write_area_reports(rows, path, settings.data_week)
-    return read_table(tables.spark, path, rows.schema)
+    return read_area_reports(tables.spark, path, rows.schema)
 
 
 def spreadsheet_text_export(

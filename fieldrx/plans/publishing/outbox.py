@@ -58,8 +58,18 @@ def recipient_precedence(
     return preferred_recipients(areas, roster, tables.area_roster, settings.mail)
 
 
-def build_writer_messages(tables: Tables, areas: DataFrame, settings: Settings) -> DataFrame:
-    """Districts and territories go to their owner, and regions to head office."""
-    owned = roster_recipients(areas, tables.area_roster)
-    addressed = fixed_recipients(owned, "region", settings.mail.region_to, settings.mail.region_cc)
+def build_writer_messages(
+    tables: Tables, areas: DataFrame, settings: Settings, roster_file: bool = False
+) -> DataFrame:
+    """Districts and territories go to their owner, and regions to head office.
+
+    With ``roster_file``, every area's recipient is chosen as in ``recipient_precedence``.
+    """
+    mail = settings.mail
+    if roster_file:
+        _, roster = current_roster(tables.roster_files, SALES_ROSTER)
+        owned, region_to = preferred_recipients(areas, roster, tables.area_roster, mail), ()
+    else:
+        owned, region_to = roster_recipients(areas, tables.area_roster), mail.region_to
+    addressed = fixed_recipients(owned, "region", region_to, mail.region_cc)
     return delivery_outbox(addressed, tables.report_templates, settings)

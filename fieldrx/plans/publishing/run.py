@@ -27,6 +27,7 @@ from fieldrx.settings import Settings
 from fieldrx.sinks.tables import read_table, store_table, store_week, week_folder
 from fieldrx.sinks.workbooks import ROWS_PER_TAB, read_receipts, sheet_blocks, write_workbooks
 from fieldrx.sources.files import scan_files
+from fieldrx.sources.tables import InputError
 from fieldrx.storage import (
     checkpoint,
     checkpoint_measured,
@@ -50,6 +51,8 @@ class RunOptions:
         test_to: Address every message to these recipients instead of the real ones.
         headings_only: Write sheets without rows, to try out templates and addressing quickly.
         resume: Finish the week's latest run instead of starting a new one.
+        one_region: For a writer run, treat the whole country as a single region.
+        roster_file: For a writer run, let the newest roster workbook override the database roster.
         rows_per_tab: The number of rows after which a sheet continues on another tab.
     """
 
@@ -59,6 +62,8 @@ class RunOptions:
     test_to: tuple[str, ...] = ()
     headings_only: bool = False
     resume: bool = False
+    one_region: bool = False
+    roster_file: bool = False
     rows_per_tab: int = ROWS_PER_TAB
 
     def __post_init__(self) -> None:
@@ -116,9 +121,9 @@ class Run(RunRecord):
         self.settings, self.options = settings, options
         self.attempt = len(list_names(spark, self.receipts)) + 1
 
-        content = repr((settings, options.headings_only, options.test_to))
+        content = repr((settings, options.headings_only, options.one_region, options.test_to))
         if read_text(spark, f"{self.receipts}/attempt=1/_started") not in (None, content):
-            raise ValueError("the run to resume was started with other settings")
+            raise InputError("the run to resume was started with other settings")
         create_text(spark, f"{self.receipts}/attempt={self.attempt}/_started", content)
         make_folder(spark, self.workbooks)
 

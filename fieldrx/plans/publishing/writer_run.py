@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from fieldrx.functions.naming import writer_file_name
 from fieldrx.operators.calls import count_calls
 from fieldrx.operators.cohorts import NEW_WRITER_COLUMNS
-from fieldrx.operators.geography import AREA_KEY, AREA_NAME, area_hierarchy, at_levels, scope_run
+from fieldrx.operators.geography import (
+    AREA_KEY,
+    AREA_NAME,
+    area_hierarchy,
+    as_one_region,
+    at_levels,
+    scope_run,
+)
 from fieldrx.operators.layout import (
     FIRST_DATA_ROW,
     NEW_WRITER_TEMPLATE,
@@ -25,6 +32,7 @@ from fieldrx.plans.publishing.outbox import build_writer_messages
 from fieldrx.plans.publishing.run import Run, RunOptions, RunRecord, SheetContent, with_recipient
 from fieldrx.plans.writers.detail import build_detail
 from fieldrx.plans.writers.reports import build_new_writer_rows
+from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sinks.workbooks import rows_on_sheet
 from fieldrx.sources.calendar import month_labels, with_calendar
@@ -68,6 +76,8 @@ def weekly_writer_run(
     tables = Tables(spark, data_dir)
     tables.require(*WORKBOOK_INPUTS, "area_roster")
     settings = with_calendar(settings, tables)
+    if options.one_region:
+        tables = tables.replacing(zip_alignment=as_one_region(tables.zip_alignment))
     run = Run(spark, f"{output_folder(spark, output_dir)}/writers", settings, options)
     published = publish_workbooks(run, tables, area_hierarchy(tables.zip_alignment))
 
@@ -75,7 +85,7 @@ def weekly_writer_run(
         templates = tables.report_templates
         messages = rehearsal_outbox(published.areas, templates, settings, options.test_to)
     else:
-        messages = build_writer_messages(tables, published.areas, settings)
+        messages = build_writer_messages(tables, published.areas, settings, options.roster_file)
     outbox = run.queue(messages, published.receipts)
     return run.store_manifest(_manifest(published, outbox, settings))
 
@@ -169,8 +179,11 @@ def publish_workbooks(run: Run, tables: Tables, areas: DataFrame) -> Publication
     stored_areas = run.table("areas", lambda: areas)
 
     def build_rows() -> DataFrame:
-        detail = run.table("ranked_detail", lambda: build_detail(tables, settings))
-        calls = run.table("call_counts", lambda: count_calls(tables.call_log, settings.quarter))
+        detail, calls = side_by_side(
+            run.spark,
+            lambda: run.table("ranked_detail", lambda: build_detail(tables, settings)),
+            lambda: run.table("call_counts", lambda: count_calls(tables.call_log, settings.quarter)),
+        )
         writers = describe_writers(detail, tables.prescribers, calls, settings)
         return writer_rows(writers, stored_areas, settings)
 
@@ -178,9 +191,13 @@ def publish_workbooks(run: Run, tables: Tables, areas: DataFrame) -> Publication
         unordered = build_new_writer_rows(tables, stored_areas, settings)
         return number_sheet_rows(unordered, ["last_name", "rel_id"])
 
-    rows = run.table("writer_rows", build_rows)
-    new_rows = run.table("new_writer_rows", build_new_rows)
-    sheets = run.table("sheets", lambda: writer_sheets(stored_areas, new_rows, settings))
+    def plan_sheets() -> tuple[DataFrame, DataFrame]:
+        new = run.table("new_writer_rows", build_new_rows)
+        return new, run.table("sheets", lambda: writer_sheets(stored_areas, new, settings))
+
+    rows, (new_rows, sheets) = side_by_side(
+        run.spark, lambda: run.table("writer_rows", build_rows), plan_sheets
+    )
     contents = [
         SheetContent(WRITER_TEMPLATE, rows, writer_columns(settings)),
         SheetContent(NEW_WRITER_TEMPLATE, new_rows, NEW_WRITER_COLUMNS),

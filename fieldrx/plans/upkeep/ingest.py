@@ -11,7 +11,7 @@ from fieldrx.operators.recipients import is_valid_recipient
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
 from fieldrx.sources.database import Database, scan_database_table
-from fieldrx.sources.deliveries import read_deliveries
+from fieldrx.sources.deliveries import FACTS, read_deliveries
 from fieldrx.sources.rosters import FIELD_ROSTER, read_rosters
 from fieldrx.sources.schemas import SCHEMAS
 from fieldrx.sources.tables import Tables
@@ -21,6 +21,7 @@ from fieldrx.storage import checkpoint, output_folder
 MAP_COLUMN_NAMES = {"terr number": "terr_number", "dist number": "dist_number"}
 
 ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
 
 
 def extract_database(
@@ -63,46 +64,47 @@ def delivery_outcome(settings: Settings) -> Column:
     )
 
 
-def ingest_deliveries(
-    spark: SparkSession,
-    inbox: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    multiline: bool = False,
-) -> DataFrame:
-    """Add the inbox's new files to ``accepted``, split by month, and to ``quarantine``.
+class DeliveredFacts:
+    """The vendor's rows as ingested so far: ``status=accepted`` by month, and a quarantine.
 
-    Each table is the file sink of a stream that remembers what it has read, so a file counts
-    exactly once however often the job is run or interrupted. Returns the rows and volume of all
-    deliveries so far per day of arrival and outcome.
+    The folder is the file sink of a stream that remembers what it has read. A delivery is thus
+    parsed once, its good and bad rows are committed together, and it counts exactly once however
+    often the job is run or interrupted.
     """
-    folder = output_folder(spark, output_dir)
-    rows = read_deliveries(spark, inbox, multiline).withColumn("outcome", delivery_outcome(settings))
-    is_good = F.col("outcome") == ACCEPTED
-    good = rows.where(is_good).drop("unparsable", "outcome")
-    writers = {
-        "accepted": good.withColumn("rx_month", month_label("rx_date")).writeStream.partitionBy(
-            "rx_month"
-        ),
-        "quarantine": rows.where(~is_good).writeStream,
-    }
-    streams = [
-        writer.trigger(availableNow=True).start(
-            f"{folder}/{name}", "parquet", checkpointLocation=f"{folder}/progress/{name}"
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        self.spark, self.folder, self.settings = spark, folder, settings
+
+    def ingest(self, inbox: str, multiline: bool = False) -> None:
+        """Validate and store the files of ``inbox`` that have not been seen before."""
+        is_good = F.col("outcome") == ACCEPTED
+        rows = (
+            read_deliveries(self.spark, inbox, multiline)
+            .withColumn("outcome", delivery_outcome(self.settings))
+            .withColumn("status", F.when(is_good, ACCEPTED).otherwise(QUARANTINED))
+            .withColumn("rx_month", F.when(is_good, month_label("rx_date")).otherwise("none"))
         )
-        for name, writer in writers.items()
-    ]
-    try:
-        for stream in streams:
-            stream.awaitTermination()
-    finally:
-        for stream in streams:
-            stream.stop()
-
-    accepted, rejected = (spark.read.schema(rows.schema).parquet(f"{folder}/{n}") for n in writers)
-    stored = accepted.withColumn("outcome", F.lit(ACCEPTED)).select(*rows.columns).union(rejected)
-    by_day = stored.groupBy(F.col("loaded_at").cast("date").alias("load_date"), "outcome")
-    return as_doubles(by_day.agg(F.count("*").alias("row_count"), total().alias("trx")))
+        writer = rows.writeStream.partitionBy("status", "rx_month").trigger(availableNow=True)
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
+        writer.start(f"{self.folder}/rows", "parquet").awaitTermination()
+
+    def accepted(self) -> DataFrame:
+        """The good rows, in the shape of ``rx_facts`` plus ``rx_month``."""
+        return self._stored().where(F.col("status") == ACCEPTED).select(*FACTS.names, "rx_month")
+
+    def quarantined(self) -> DataFrame:
+        """The rejected rows with their ``outcome``, and the text of those that are unparsable."""
+        return self._stored().where(F.col("status") == QUARANTINED).drop("status", "rx_month")
+
+    def summary(self) -> DataFrame:
+        """The rows and volume of all deliveries per day of arrival and outcome."""
+        day = F.col("loaded_at").cast("date").alias("load_date")
+        by_day = self._stored().groupBy(day, "outcome")
+        return as_doubles(by_day.agg(F.count("*").alias("row_count"), total().alias("trx")))
+
+    def _stored(self) -> DataFrame:
+        added = "unparsable STRING, outcome STRING, status STRING, rx_month STRING"
+        return self.spark.read.schema(f"{FACTS.toDDL()}, {added}").parquet(f"{self.folder}/rows")
 
 
 def roster_workbook_ingest(

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldrx.operators.joins import Transform
 from fieldrx.operators.ranking import first_per_key
 from fieldrx.storage import checkpoint_measured, create_text, list_names, read_text, small_rows
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 class KeyedTable:
     """A stored table with one row per non-null key, which one writer changes in named batches.
@@ -42,10 +41,9 @@ class KeyedTable:
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` may select by key columns before versions are compared."""
         folders = self._live_folders()
-        changes = self._scan(folders)
-        changes = narrow(changes) if narrow else changes
-        current = self._newest(changes) if len(folders) > 1 else changes.where("NOT _deleted")
-        return current.drop("_version", "_deleted")
+        parts = [self._scan(folders[:1]), *([self._scan(folders[1:])] if folders[1:] else [])]
+        current = self._overlay(*(narrow(part) if narrow else part for part in parts))
+        return current.selectExpr(*self.schema.names)
 
     def upsert(self, batch: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and delete the keys of ``replacing`` that they lack."""
@@ -56,7 +54,8 @@ class KeyedTable:
             both = changes.unionByName(self._as_changes(replacing, deleted=True))
             changes = first_per_key(both, self.keys, ["_deleted"])
         if len(folders) >= self.max_folders:
-            changes, folders = self._newest(self._scan(folders).unionByName(changes)), []
+            later = self._scan(folders[1:]).unionByName(changes)
+            changes, folders = self._overlay(self._scan(folders[:1]), later), []
         self._commit(batch, changes, folders)
 
     def merge(self, batch: str, rows: DataFrame, combine: Transform) -> None:
@@ -108,8 +107,12 @@ class KeyedTable:
         paths = (f"{self.path}/data/{name}" for name in folders)
         return self.spark.read.schema(self._file_schema).parquet(*paths)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, self.keys, [F.desc("_version")]).where("NOT _deleted")
+    def _overlay(self, base: DataFrame, later: DataFrame | None = None) -> DataFrame:
+        """Apply ``later`` changes to the first folder, which stays unshuffled while they are few."""
+        if later is not None:
+            newest = first_per_key(later, self.keys, [F.desc("_version")])
+            base = base.join(later, self.keys, "left_anti").unionByName(newest)
+        return base.where("NOT _deleted")
 
     def _as_changes(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)

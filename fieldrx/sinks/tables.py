@@ -43,10 +43,15 @@ def store_week(
     return stored.withColumn("data_week", F.lit(data_week)).selectExpr(*df.columns)
 
 
-def write_area_reports(rows: DataFrame, path: str, data_week: date) -> DataFrame:
+def write_area_reports(rows: DataFrame, path: str, data_week: date) -> None:
     """Publish sheet rows in a folder per week, level and area. Unlike a sheet, it has no limit.
 
     A rerun replaces its whole week, not just the areas it has rows for. Otherwise an area that
     late reversals have emptied would keep its old rows.
     """
-    return store_week(rows, path, data_week, AREA_NAME)
+    store_week(rows, path, data_week, AREA_NAME)
+
+
+def read_area_reports(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All published weeks. A folder cannot tell an empty name from null, but no name is null."""
+    return read_table(spark, path, schema).fillna({"area_name": ""})

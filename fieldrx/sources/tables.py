@@ -1,10 +1,12 @@
 """Input tables, read under their declared schemas."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fieldrx.session import side_by_side
 from fieldrx.sources.schemas import SCHEMAS
 
 
@@ -58,5 +60,4 @@ class Tables:
 
     def require(self, *names: str) -> None:
         """Open the named tables now, so that a job fails on a bad input before it writes."""
-        for name in names:
-            getattr(self, name)
+        side_by_side(self.spark, *(partial(getattr, self, name) for name in names))

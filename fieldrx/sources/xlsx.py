@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterator
 from decimal import Decimal
 from functools import cache
 from typing import IO
-from xml.etree.ElementTree import Element, ParseError, iterparse, parse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, parse
 from zipfile import BadZipFile, ZipFile
 
 Value = str | Decimal | bool
@@ -37,20 +37,29 @@ def tab_rows(
     column_of = cache(_column_index)
     with ZipFile(file) as book:
         tab_part, shared = _find_tab(book, tab)
-        row_no, table = 0, None
-        for event, element in iterparse(book.open(tab_part), ("start", "end")):
-            if table is None:
-                table = element if element.tag.endswith("}sheetData") else None
-            elif event == "end" and element.tag.endswith("}row"):
-                row_no = int(element.get("r", row_no + 1))
-                values, column = {}, -1
-                for cell in element:
-                    letters = cell.get("r", "").rstrip("0123456789")
-                    column = column_of(letters) if letters else column + 1
-                    if columns is None or column in columns:
-                        values[column] = _value(cell, shared)
-                yield row_no, {key: value for key, value in values.items() if value is not None}
-                table.clear()
+        row_no = 0
+        for row in _row_elements(book.open(tab_part)):
+            row_no = int(row.get("r", row_no + 1))
+            values, column = {}, -1
+            for cell in row:
+                letters = cell.get("r", "").rstrip("0123456789")
+                column = column_of(letters) if letters else column + 1
+                if columns is None or column in columns:
+                    values[column] = _value(cell, shared)
+            yield row_no, {at: value for at, value in values.items() if value is not None}
+
+
+def _row_elements(part: IO[bytes]) -> Iterator[Element]:
+    """Parse a tab piece by piece, handing over and forgetting each row once it is complete."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    while piece := part.read(16_384):
+        parser.feed(piece)
+        for table in document.iterfind("*/{*}sheetData"):
+            yield from table[:-1]
+            del table[:-1]
+    parser.close()
+    yield from document.iterfind("*/{*}sheetData/*")
 
 
 def _find_tab(book: ZipFile, tab: int | str) -> tuple[str, list[str]]:
@@ -76,7 +85,7 @@ def _value(cell: Element, shared: list[str]) -> Value | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         return _text(cell[-1]) if len(cell) else None
-    raw = cell.findtext("{*}v")
+    raw = cell.findtext(cell.tag.removesuffix("c") + "v")
     if not raw or kind == "e":
         return None
     if kind == "s":
@@ -88,8 +97,8 @@ def _value(cell: Element, shared: list[str]) -> Value | None:
 
 def _text(item: Element) -> str:
     """A string item's text, with rich-text runs joined and phonetic hints left out."""
-    pieces = (part for part in item if not part.tag.endswith("}rPh"))
-    text = "".join(t.text or "" for part in pieces for t in part.iter() if t.tag.endswith("}t"))
+    runs = [run for part in item if not part.tag.endswith("}rPh") for run in part.iter()]
+    text = "".join([run.text or "" for run in runs if run.tag.endswith("}t")])
     if "_x" not in text:
         return text
     units = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)

@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="fieldrx-")
-    spark.conf.set(CHECKPOINT_DIR, folder)
+    spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldrx.functions.amounts import as_doubles
 from fieldrx.functions.periods import week_ending
 from fieldrx.operators.calls import account_calls
-from fieldrx.operators.joins import join_within_days, lookup
+from fieldrx.operators.joins import join_within_days, key_filter, lookup
 from fieldrx.operators.sessions import number_sessions, time_slot
 from fieldrx.operators.volumes import focus_facts
 from fieldrx.settings import DEFAULTS, Settings
@@ -96,11 +96,10 @@ class CallFollowUps(StreamJob):
 
         days_before = F.sequence(F.date_sub("rx_date", self.days), F.date_sub("rx_date", 1))
         day = F.explode(F.coalesce(days_before, F.array("call_date"))).alias("call_date")
-        changed = events.select("rel_id", day).distinct()
-        calls = checkpoint(self.calls.read(lambda table: lookup(table, changed, visit, "left_semi")))
+        touched, changed = key_filter(events.select("rel_id")), events.select("rel_id", day)
+        calls, scripts = self.calls.read(touched), self.scripts.read(touched)
 
-        visits = calls.select(*visit).distinct()
-        scripts = self.scripts.read(lambda table: table.join(visits, "rel_id", "left_semi"))
+        visits = calls.select(*visit).distinct().join(changed.distinct(), visit, "left_semi")
         near = join_within_days(visits, scripts, "rel_id", "call_date", "rx_date", (1, self.days))
         followed = near.groupBy(*visit).agg(
             F.min("rx_date").alias("first_rx_date"),
@@ -150,8 +149,7 @@ class RepSessions(StreamJob):
         ]
         slot = time_slot("first_call", self.gap).alias("slot")
         new = checkpoint(rows.groupBy("rep_id", slot).agg(*joined))
-        reps = new.select("rep_id").distinct()
-        stored = self.sessions.read(lambda table: table.join(reps, "rep_id", "left_semi"))
+        stored = self.sessions.read(key_filter(new.select("rep_id")))
 
         spans = number_sessions(new.unionByName(stored, True), ["rep_id"], self.gap)
         new_slots = F.count("slot").over(Window.partitionBy("rep_id", "session_no"))

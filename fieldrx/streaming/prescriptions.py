@@ -8,6 +8,7 @@ from fieldrx.functions.periods import week_ending
 from fieldrx.functions.products import is_focus
 from fieldrx.operators.cohorts import mark_new_weeks
 from fieldrx.operators.geography import align_prescribers, credit_areas
+from fieldrx.operators.joins import key_filter
 from fieldrx.operators.privacy import mask_restricted, split_by_privacy
 from fieldrx.operators.ranking import top_per_group
 from fieldrx.operators.volumes import focus_facts, market_basket, weekly_totals
@@ -106,10 +107,7 @@ class NewWriterAlerts(StreamJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         changes = checkpoint(weekly_totals(rows, self.settings))
         self.weeks.accumulate(batch, changes)
-
-        def touched(table: DataFrame) -> DataFrame:
-            return table.join(changes.select("rel_id").distinct(), "rel_id", "left_semi")
-
+        touched = key_filter(changes.select("rel_id"))
         alerts = mark_new_weeks(self.weeks.read(touched), self.settings).where("is_new")
         self.alerts.upsert(batch, alerts, replacing=self.alerts.read(touched))
 

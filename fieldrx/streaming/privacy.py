@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.operators.changes import invalid_updates, valid_updates
-from fieldrx.operators.joins import lookup
+from fieldrx.operators.joins import key_filter
 from fieldrx.operators.privacy import is_restricted
 from fieldrx.sinks.tables import store_batch
 from fieldrx.sources.tables import Tables
@@ -41,16 +41,15 @@ class RestrictedPrescribers(StreamJob):
         new = valid_updates(rows).withColumn("restricts", is_restricted() & ~F.col("is_deleted"))
         self.updates.upsert(batch, new.select(*self.updates.schema.names).distinct())
 
-        ids = new.select("rel_id").distinct()
-        seen = self.updates.read(lambda table: lookup(table, ids, ["rel_id"], "left_semi"))
+        touched = key_filter(new.select("rel_id"))
+        seen = self.updates.read(touched)
         decided = seen.groupBy("rel_id").agg(
             F.max(F.struct("effective_date", "update_id", "restricts")).alias("latest"),
             F.count("*").alias("updates_seen"),
         )
         listed = decided.select("*", "latest.*").where("restricts")
         listed = listed.join(self.at_start, "rel_id", "left").fillna({"newly_restricted": True})
-        before = self.restricted.read(lambda table: table.join(ids, "rel_id", "left_semi"))
-        self.restricted.upsert(batch, listed, replacing=before)
+        self.restricted.upsert(batch, listed, replacing=self.restricted.read(touched))
 
     def result(self) -> DataFrame:
         return self.restricted.read()

@@ -5,6 +5,7 @@ import pytest
 
 from fieldrx.session import build_session
 from fieldrx.storage import SMALL_ROWS
+from tests.awkward_data import write_awkward_tables
 from tests.support import spark_conf
 
 
@@ -43,3 +44,13 @@ def as_if_large(spark):
 def either_size(request):
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)

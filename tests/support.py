@@ -1,9 +1,10 @@
 """Builders for small inputs, and comparisons of results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -74,6 +75,14 @@ def by_key(df: DataFrame, key: str, column: str) -> dict:
     return dict(pairs)
 
 
+def final_plan(df: DataFrame) -> str:
+    """Run ``df`` and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -81,6 +90,12 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir) -> list[tuple]:
+    """The rows of a query as sorted tuples."""
+    columns = (column.to_pylist() for column in run_sql(sql, data_dir).columns)
+    return sorted(zip(*columns), key=_sort_key)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
     """The result has the SQL's columns, types and rows, up to the rounding of doubles."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
