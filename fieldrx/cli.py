@@ -66,11 +66,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report, a weekly run or an analysis."""
     job = JOBS[args.job]
-    switches = {f.name: _frozen(getattr(args, f.name)) for f in fields(RunOptions) if f.name in args}
+    names = [field.name for field in fields(RunOptions)]
+    switches = {name: _frozen(value) for name, value in vars(args).items() if name in names}
     if switches and "options" not in signature(job).parameters:
         raise InputError(f"{args.job} takes none of the switches of a weekly run")
-    offered = {"output_dir": args.output_dir, "options": RunOptions(**switches)}
-    return _call(job, spark=spark, data_dir=args.data_dir, settings=_settings(spark, args), **offered)
+    offered = {"settings": _settings(spark, args), "options": RunOptions(**switches)}
+    return _call(job, spark=spark, data_dir=args.data_dir, output_dir=args.output_dir, **offered)
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:

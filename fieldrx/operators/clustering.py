@@ -33,7 +33,8 @@ def fit_centres(points: DataFrame, columns: Sequence[str], count: int) -> np.nda
     """Seed ``count`` centres and refine them by passes over all ``points``, a stored frame."""
     steps = int(GRID_CELLS ** (1 / len(columns)))
     cells = points.groupBy(*(F.round(F.col(name) * steps) for name in columns))
-    summary = sorted(cells.agg(_mean(columns), F.count("*").alias("n")).select("mean", "n").collect())
+    weighted = cells.agg(_mean(columns), F.count("*").alias("n"))
+    summary = sorted(weighted.select("mean", "n").collect())
     if not summary:
         return np.zeros((count, len(columns)))
     centres = previous = _seed(*map(np.array, zip(*summary)), count)

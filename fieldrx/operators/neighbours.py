@@ -10,14 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fieldrx.operators.ranking import top_per_group
 from fieldrx.storage import checkpoint, checkpoint_measured
 
 POINTS_PER_CELL = 2_000
-QUERIES_PER_TASK = 4_000
+QUERIES_PER_TASK = 2_000
 SAMPLE_PER_CELL = 50
 MAX_SAMPLE = 500_000
 
@@ -124,7 +124,7 @@ def _search_cells(
         shares(points, 2 * points_per_cell, "down"), "cell"
     )
 
-    def tiles(side: DataFrame, dealt: str, repeated: str):
+    def tiles(side: DataFrame, dealt: str, repeated: str) -> GroupedData:
         placed = side.join(grid, "cell").withColumn(dealt, F.pmod(F.hash("id"), F.col(dealt)))
         copies = placed.withColumn(repeated, _each_below(repeated))
         # Fresh aliases keep the two sides apart when both derive from one frame.
@@ -132,6 +132,7 @@ def _search_cells(
         return copies.select(*columns).groupBy(*grid.columns)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("id")
         left, right = (_matrix(side["vector"].combine_chunks()) for side in (asking, offered))
         keep = min(count, len(right))
         closeness = (right**2).sum(axis=1) - 2 * left @ right.T
@@ -142,7 +143,7 @@ def _search_cells(
         return pa.table(columns, ["id", "neighbour", "distance"])
 
     paired = tiles(queries, "across", "down").cogroup(tiles(points, "down", "across"))
-    return paired.applyInArrow(lambda left, right: search(left, right.sort_by("id")), _MATCHES)
+    return paired.applyInArrow(search, _MATCHES)
 
 
 def _each_below(column: str) -> Column:

@@ -53,18 +53,25 @@ def number_rows(
     return numbered.select(*df.columns, (F.col("_position") + F.col("_shift") + start).alias(name))
 
 
+def sum_before(weight: str, groups: Sequence[str], order: Order) -> Column:
+    """The sum of ``weight`` over earlier rows as a plain window, for groups of bounded size."""
+    window = Window.partitionBy(*groups).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(weight).over(so_far) - F.col(weight)
+
+
 def total_before(
     df: DataFrame, groups: Sequence[str], order: Order, weight: str, name: str
 ) -> DataFrame:
     """Add the sum of ``weight`` over the group's earlier rows. ``order`` should leave no ties."""
     df, is_small = checkpoint_sized(df)
     if is_small:
-        return df.withColumn(name, _sum_before(weight, groups, order))
+        return df.withColumn(name, sum_before(weight, groups, order))
 
     sliced = checkpoint(_slices(df, groups, order))
     totals = sliced.groupBy("_slice").agg(F.sum(weight).alias("_total"))
     offsets = totals.select("_slice", _earlier_slices("_total").alias("_offset"))
-    running = F.col("_offset") + _sum_before(weight, ["_slice"], order)
+    running = F.col("_offset") + sum_before(weight, ["_slice"], order)
     return lookup(sliced, offsets, ["_slice"]).select(*df.columns, running.alias(name))
 
 
@@ -120,10 +127,4 @@ def _slices(df: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
 
 
 def _earlier_slices(weight: str) -> Column:
-    return _sum_before(weight, ["_slice.group"], ["_slice.number"])
-
-
-def _sum_before(weight: str, groups: Sequence[str], order: Order) -> Column:
-    window = Window.partitionBy(*groups).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(weight).over(so_far) - F.col(weight)
+    return sum_before(weight, ["_slice.group"], ["_slice.number"])

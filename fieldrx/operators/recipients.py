@@ -20,7 +20,7 @@ MIN_ADDRESS_LENGTH = 4
 
 
 def roster_recipients(areas: DataFrame, area_roster: DataFrame) -> DataFrame:
-    """Add ``email`` from the database roster. Its rows have no order, so the lowest address wins."""
+    """Add ``email`` from the database roster. It has no order, so the lowest address wins."""
     owned_area = F.coalesce(
         *(
             F.when(

@@ -17,15 +17,14 @@ def similar_texts(texts: DataFrame, block: str, text: str, max_edits: int) -> Da
     which keeps the work in line with the input and the result, however crowded a block is.
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.repartition(tasks)
     numbered = checkpoint(
-        texts.repartition(tasks).selectExpr("monotonically_increasing_id() AS id", "struct(*) AS row")
+        dealt.selectExpr("monotonically_increasing_id() AS id", "struct(*) AS row")
     )
 
-    # Deletions go from left to right, and one past the end stands for deleting nothing more.
     variants = numbered.selectExpr("id", f"row.{block} AS block", f"row.{text} AS text", "1 AS at")
     for _ in range(max_edits):
-        variants = variants.withColumn("at", F.expr("explode(sequence(at, length(text) + 1))"))
-        variants = variants.withColumn("text", F.expr("overlay(text, '', at, 1)"))
+        variants = _delete_one(variants)
     keys = variants.select("id", F.xxhash64("block", "text").alias("variant"))
 
     met = keys.toDF("id_a", "variant").join(keys.toDF("id_b", "variant").hint("merge"), "variant")
@@ -36,3 +35,13 @@ def similar_texts(texts: DataFrame, block: str, text: str, max_edits: int) -> Da
         .select("a", "b", F.levenshtein(f"a.{text}", f"b.{text}").alias("distance"))
         .where(f"a.{block} = b.{block} AND distance <= {max_edits}")
     )
+
+
+def _delete_one(variants: DataFrame) -> DataFrame:
+    """Each way to delete a character from position ``at`` on; past the end, nothing is deleted.
+
+    Of a run of equal characters only the first is tried, as the others give the same variant.
+    """
+    positions = variants.selectExpr("*", "explode(sequence(at, length(text) + 1)) AS next")
+    distinct = positions.where("next = at OR substr(text, next, 1) <> substr(text, next - 1, 1)")
+    return distinct.selectExpr("id", "block", "overlay(text, '', next, 1) AS text", "next AS at")

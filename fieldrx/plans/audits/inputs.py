@@ -78,6 +78,7 @@ def _flag_failures(tables: Tables) -> dict[str, DataFrame]:
     # Unknown ids are sought among the distinct ones. If they are few, no fact is shuffled.
     unknown = rx.select("rel_id").distinct().join(ids, "rel_id", "left_anti")
     facts = lookup(rx, unknown.withColumn("rx_prescriber", F.lit(True)), ["rel_id"])
+    records = _flag_missing(master, "zip", zips.select("zip"), "prescriber_zip")
     plan = _flag_missing(tables.call_plan, "rel_id", ids, "plan_prescriber")
     log = _flag_missing(calls, "account_id", ids, "call_account")
     log = _flag_missing(log, "parent_call_id", calls.select("call_id"), "call_parent")
@@ -89,9 +90,7 @@ def _flag_failures(tables: Tables) -> dict[str, DataFrame]:
                 "rx_complete": F.expr("product IS NULL OR rx_date IS NULL OR trx IS NULL"),
             }
         ),
-        "prescribers": _flag_missing(master, "zip", zips.select("zip"), "prescriber_zip").withColumn(
-            "prescriber_flag", ~is_visible() & ~is_restricted()
-        ),
+        "prescribers": records.withColumn("prescriber_flag", ~is_visible() & ~is_restricted()),
         "call_plan": _flag_missing(plan, "zip", pcp_zips.select("zip"), "plan_zip"),
         "call_log": log.withColumn(
             "call_parent", F.expr("call_parent AND parent_call_id IS NOT NULL")

@@ -1,6 +1,7 @@
 -- Control totals for each week and month of the reporting calendar.
 WITH weeks AS (
-    SELECT week_number::INTEGER AS n, strptime(week_ending, '%Y%m%d')::DATE AS ending FROM data_weeks
+    SELECT week_number::INTEGER AS n, strptime(week_ending, '%Y%m%d')::DATE AS ending
+    FROM data_weeks
 ), today AS (
     SELECT ending FROM weeks WHERE n = 52
 ), periods(period_kind, period_no, label, first_day, last_day) AS (

@@ -14,7 +14,8 @@ WITH totals AS (
     SELECT s.*, h.trx AS earlier,
            median(h.trx) OVER (PARTITION BY s.terr_number, s.week_ending) AS baseline
     FROM series s
-    JOIN series h ON h.terr_number = s.terr_number AND s.week_ending - h.week_ending BETWEEN 7 AND 91
+    JOIN series h
+        ON h.terr_number = s.terr_number AND s.week_ending - h.week_ending BETWEEN 7 AND 91
     WHERE s.week_ending >= DATE '2023-06-17'
 ), norms AS (
     SELECT terr_number, week_ending, trx, baseline, median(abs(earlier - baseline)) AS spread

@@ -1,6 +1,6 @@
 """Keeping the call plan current, and judging whom it reaches and misses."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import as_doubles, ratio, total
@@ -70,7 +70,7 @@ def call_plan_refresh(
 
 
 def call_plan_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per territory and tier: how many targets were called last quarter, how often, and who wrote."""
+    """Per territory and tier: how many targets were called last quarter, and how many wrote."""
     tables = Tables(spark, data_dir)
     called = join_calls(tables.call_plan, count_calls(tables.call_log, settings.quarter))
     volumes = focus_totals(tables.rx_facts, settings, settings.quarter)
@@ -95,7 +95,7 @@ def call_plan_reach(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def off_plan_opportunities(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, per_territory: int = 25
 ) -> DataFrame:
-    """Each territory's biggest writers of rival products who are neither planned nor being called."""
+    """Each territory's biggest writers of rival products who are neither planned nor called."""
     tables = Tables(spark, data_dir)
     unplanned = tables.prescribers.where(is_visible()).join(tables.call_plan, "rel_id", "left_anti")
     missed = unplanned.join(count_calls(tables.call_log, settings.quarter), "rel_id", "left_anti")
@@ -113,7 +113,7 @@ def off_plan_opportunities(
 def sales_force_overlap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The prescribers, targets and focus volume that each pair of the forces' territories shares."""
+    """The prescribers, targets and focus volume that the two forces' territories share."""
     tables = Tables(spark, data_dir)
     planned = tables.call_plan.select("rel_id", F.lit(True).alias("is_planned"))
     main = tables.zip_alignment.select("zip", _territory_code().alias("main_terr_number"))
@@ -136,5 +136,5 @@ def sales_force_overlap(
     return as_doubles(overlaps.withColumn("share_of_main", ratio(F.col("focus_trx"), main_total)))
 
 
-def _territory_code():
+def _territory_code() -> Column:
     return F.coalesce(non_empty("terr_number"), F.lit(UNASSIGNED_CODE))

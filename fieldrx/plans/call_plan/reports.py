@@ -32,7 +32,7 @@ def recent_rx_summary(
 ) -> DataFrame:
     """Store each id's focus activity of the last quarter, with its primary-care area."""
     tables = Tables(spark, data_dir)
-    placed = tables.prescribers.select("rel_id", "zip").join(tables.zip_alignment_pcp, "zip", "left")
+    placed = tables.prescribers.join(tables.zip_alignment_pcp, "zip", "left")
     summary = recent_activity(tables.rx_facts, settings).join(placed, "rel_id", "left")
     summary = summary.select(
         *("rel_id", "trx", "nrx", "first_week", "last_week"),
@@ -62,7 +62,7 @@ def call_plan_area_reports(
 def strict_privacy_call_plan(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
-    """The national list in which neither figures nor position tell what a restricted target wrote."""
+    """The national list, where neither figures nor position tell what a restricted target wrote."""
     strict = replace(settings, strict_privacy=True)
     targets = build_targets(Tables(spark, data_dir), strict, stored_dir)
     rows = call_plan_rows(targets, [NATIONAL], ["restricted", "long_decile", *ACTIVITY])

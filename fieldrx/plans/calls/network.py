@@ -22,8 +22,10 @@ def call_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans = children.join(parents, "parent", "left_anti")
 
     followers = traced.dropna(subset="root").selectExpr("root", "1 AS calls", "false AS is_orphan")
-    chains = followers.union(orphans.selectExpr("id", "0", "true")).groupBy("root")
-    chains = chains.agg(F.sum("calls").alias("followers"), F.bool_or("is_orphan").alias("is_orphan"))
+    members = followers.union(orphans.selectExpr("id AS root", "0 AS calls", "true AS is_orphan"))
+    chains = members.groupBy("root").agg(
+        F.sum("calls").alias("followers"), F.bool_or("is_orphan").alias("is_orphan")
+    )
 
     rooted = calls.join(traced.withColumn("is_child", F.lit(True)), "id", "left").selectExpr(
         "id", "if(is_child, root, id) AS root", "if(is_child, depth, 0) AS depth"

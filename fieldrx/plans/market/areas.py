@@ -17,7 +17,7 @@ from fieldrx.storage import checkpoint
 
 
 def area_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Writers, volume, share, trend and calls of every territory, district and region, and in all."""
+    """Writers, volume, share, trend and calls at every level, from territory to nation."""
     tables = Tables(spark, data_dir)
     calls = count_calls(tables.call_log, settings.quarter)
     amounts = ["focus_trx", "market_trx", "focus_quarter", "calls"]

@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, where an exact answer would shuffle or sort everything."""
+"""Estimates from summaries of fixed size, where exact answers would cost far more."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,8 @@ def approx_writer_counts(
     placed = credit_areas(
         by_writer, tables.prescribers, tables.zip_alignment, ["district"], keep_unknown=True
     )
-    sketches = placed.groupBy("product", "district", month_label("month").alias("report_month")).agg(
+    cells = placed.groupBy("product", "district", month_label("month").alias("report_month"))
+    sketches = cells.agg(
         F.sum("fact_rows").alias("fact_rows"),
         F.hll_sketch_agg(F.xxhash64("rel_id"), HLL_PRECISION).alias("sketch"),
     )

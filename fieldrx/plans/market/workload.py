@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import as_doubles, total
+from fieldrx.operators.ranking import sum_before
 from fieldrx.operators.volumes import market_basket
 from fieldrx.settings import DEFAULTS, UNASSIGNED_CODE, Settings
 from fieldrx.sources.tables import Tables
 from fieldrx.storage import checkpoint
 
+DISTRICT = ["dist_number"]
 TERRITORY = ["dist_number", "terr_number"]
 
 
@@ -42,9 +44,10 @@ def propose_moves(zips: DataFrame) -> DataFrame:
     laid end to end, as are the moved ZIPs, and each ZIP goes where it starts. A receiver can thus
     pass the mean by one ZIP at most.
 
-    Loads are multiplied by the district's number of territories, which keeps the mean exact.
+    Loads are multiplied by the district's number of territories, which keeps the mean exact. The
+    windows hold ZIPs, so the size of the map bounds them.
     """
-    district = Window.partitionBy("dist_number")
+    district = Window.partitionBy(*DISTRICT)
     size = F.count("*").over(district).cast("int")
     territories = (
         zips.groupBy(*TERRITORY)
@@ -57,21 +60,18 @@ def propose_moves(zips: DataFrame) -> DataFrame:
         )
     )
 
-    def before(column: str, window: Window):
-        return F.sum(column).over(window) - F.col(column)
-
     busiest_first = [F.desc("weight"), "zip"]
     moved = (
         zips.join(territories, TERRITORY)
         .withColumn("weight", F.col("workload") * F.col("size"))
-        .withColumn("given", before("weight", Window.partitionBy(*TERRITORY).orderBy(*busiest_first)))
+        .withColumn("given", sum_before("weight", TERRITORY, busiest_first))
         .where("surplus - given > margin")
-        .select("zip", "dist_number", before("weight", district.orderBy(*busiest_first)).alias("at"))
+        .select("zip", *DISTRICT, sum_before("weight", DISTRICT, busiest_first).alias("at"))
     )
     rooms = (
         territories.where("surplus < 0")
-        .selectExpr("dist_number", "terr_number AS receiver", "-surplus AS room")
-        .withColumn("start", before("room", district.orderBy(F.desc("room"), "receiver")))
+        .selectExpr(*DISTRICT, "terr_number AS receiver", "-surplus AS room")
+        .withColumn("start", sum_before("room", DISTRICT, [F.desc("room"), "receiver"]))
     )
-    fitting = moved.join(rooms, "dist_number").where("start <= at AND at < start + room")
+    fitting = moved.join(rooms, DISTRICT).where("start <= at AND at < start + room")
     return fitting.select("zip", "receiver")

@@ -43,12 +43,11 @@ def territory_volume_forecast(
     )
     factors = growth_factors([float(national[str(week)]) for week in past_weeks], length)
 
-    levels = (
-        weeks.where(through("week_ending", known.data_week))
-        .groupBy("terr_number")
-        .agg((total("trx", known.quarter.covers("week_ending")).cast("double") / length).alias("mean"))
-    )
-    horizon = levels.select("*", F.posexplode(settings.quarter.week_endings()).alias("at", "week_ending"))
+    mean = total("trx", known.quarter.covers("week_ending")).cast("double") / length
+    history = weeks.where(through("week_ending", known.data_week))
+    levels = history.groupBy("terr_number").agg(mean.alias("mean"))
+    coming_weeks = F.posexplode(settings.quarter.week_endings()).alias("at", "week_ending")
+    horizon = levels.select("*", coming_weeks)
     forecasts = as_doubles(horizon.join(weeks, ["terr_number", "week_ending"], "left").fillna(0))
     forecasts = forecasts.withColumnRenamed("trx", "actual_trx").withColumn(
         "forecast_trx", F.greatest("mean", F.lit(0.0)) * F.get(F.lit(factors), "at")

@@ -23,7 +23,9 @@ def prescriber_segments(
     segments: int = 5,
 ) -> DataFrame:
     """Segment the prescribers by their mix of product classes, and store centres and sizes."""
-    classes = {f"{name}_share": is_one_of(codes) for name, codes in settings.product_classes.items()}
+    classes = {
+        f"{name}_share": is_one_of(codes) for name, codes in settings.product_classes.items()
+    }
     volumes = conditional_totals(_scripts(Tables(spark, data_dir), settings), classes)
     # Dividing whole numbers gives equal mixes exactly equal shares, whatever their volume.
     whole = sum(map(F.col, classes)) * 1000
@@ -68,7 +70,10 @@ def lookalike_targets(
     targets = profiles.where("NOT is_writer").drop("is_writer")
     writers = profiles.where("is_writer").drop("is_writer")
     return nearest_neighbours(targets, writers, neighbours, slack).selectExpr(
-        "id AS rel_id", "int(neighbour_no) AS neighbour_no", "neighbour AS writer_rel_id", "distance"
+        "id AS rel_id",
+        "int(neighbour_no) AS neighbour_no",
+        "neighbour AS writer_rel_id",
+        "distance",
     )
 
 

@@ -13,6 +13,7 @@ from fieldrx.operators.recipients import fixed_recipients, geo_recipients, redir
 from fieldrx.operators.targets import CALL_PLAN_COLUMNS, NATIONAL, call_plan_rows, fan_out_targets
 from fieldrx.plans.call_plan.reports import build_targets
 from fieldrx.plans.publishing.run import Run, RunOptions, SheetContent, with_recipient
+from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.workbooks import rows_on_sheet
 from fieldrx.sources.calendar import current_data_week
@@ -50,24 +51,34 @@ def publish_call_plan(
         raise ValueError(f"choose at least one of the levels {', '.join(CALL_PLAN_LEVELS)}")
 
     run = Run(spark, f"{output_folder(spark, output_dir)}/call_plan", settings, options)
-    areas = run.table("areas", lambda: _areas(tables, settings))
-    targets = run.table("targets", lambda: build_targets(tables, settings))
+    areas, targets = side_by_side(
+        spark,
+        lambda: run.table("areas", lambda: _areas(tables, settings)),
+        lambda: run.table("targets", lambda: build_targets(tables, settings)),
+    )
     sheets = as_sheet_source(at_levels(areas, levels), CALL_PLAN_TEMPLATE).withColumns(
         {"sheet_no": F.lit(1), "sheet_name": safe_area_name("area_name")}
     )
     content = SheetContent(CALL_PLAN_TEMPLATE, call_plan_rows(targets, levels), CALL_PLAN_COLUMNS)
-    receipts = run.publish(sheets, [content], tables.report_templates)
-
-    if options.test_to:
-        addressed = redirect_recipients(areas, options.test_to)
-    else:
-        _, roster = current_roster(tables.roster_files, FIELD_ROSTER)
-        owned = geo_recipients(areas, roster)
-        addressed = fixed_recipients(owned, NATIONAL, settings.mail.national_to)
+    receipts, addressed = side_by_side(
+        spark,
+        lambda: run.publish(sheets, [content], tables.report_templates),
+        lambda: _address(areas, tables, settings, options),
+    )
     outbox = run.queue(call_plan_outbox(addressed, settings), receipts)
     return run.store_manifest(_manifest(with_recipient(areas, outbox), targets, receipts, settings))
 
 
+def _address(
+    areas: DataFrame, tables: Tables, settings: Settings, options: RunOptions
+) -> DataFrame:
+    """The nation goes to a fixed list, and the other areas to their owner in the newest roster."""
+    if options.test_to:
+        return redirect_recipients(areas, options.test_to)
+    _, roster = current_roster(tables.roster_files, FIELD_ROSTER)
+    return fixed_recipients(geo_recipients(areas, roster), NATIONAL, settings.mail.national_to)
+
+
 def _areas(tables: Tables, settings: Settings) -> DataFrame:
     nation = single_area(tables.spark, NATIONAL, NATIONAL, NATIONAL)
     areas = primary_care_areas(tables.zip_alignment_pcp).unionByName(nation)

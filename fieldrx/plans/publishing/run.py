@@ -85,7 +85,9 @@ class SheetContent:
 class RunRecord:
     """What the latest run of a week has stored so far."""
 
-    def __init__(self, spark: SparkSession, folder: str, data_week: date, new: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, data_week: date, new: bool = False
+    ) -> None:
         self.spark, self.folder, self.data_week = spark, folder, data_week
         self.workbooks = f"{folder}/workbooks"
         self.outbox = week_folder(f"{folder}/outbox", data_week)
@@ -96,10 +98,11 @@ class RunRecord:
 
     def stored_table(self, name: str) -> DataFrame | None:
         """A table of the run, or None if it has not been written in full."""
-        schema = read_text(self.spark, f"{self.state}/{name}.json")
+        path = f"{self.state}/{name}"
+        schema = read_text(self.spark, f"{path}.json")
         if schema is None:
             return None
-        return read_table(self.spark, f"{self.state}/{name}", StructType.fromJson(json.loads(schema)))
+        return read_table(self.spark, path, StructType.fromJson(json.loads(schema)))
 
     def finished_workbooks(self) -> DataFrame:
         """The receipts, with their ``attempt``, of the files that are still there in full."""
@@ -116,7 +119,9 @@ class RunRecord:
 class Run(RunRecord):
     """One attempt at publishing one week. Whatever it finishes, a later attempt can build on."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings, options: RunOptions):
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: Settings, options: RunOptions
+    ) -> None:
         super().__init__(spark, folder, settings.data_week, new=not options.resume)
         self.settings, self.options = settings, options
         self.attempt = len(list_names(spark, self.receipts)) + 1

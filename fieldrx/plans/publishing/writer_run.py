@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrx.functions.naming import writer_file_name
-from fieldrx.operators.calls import count_calls
 from fieldrx.operators.cohorts import NEW_WRITER_COLUMNS
 from fieldrx.operators.geography import (
     AREA_KEY,
@@ -30,7 +29,7 @@ from fieldrx.operators.recipients import redirect_recipients
 from fieldrx.operators.writers import HIERARCHY_RANKS, describe_writers, writer_columns, writer_rows
 from fieldrx.plans.publishing.outbox import build_writer_messages
 from fieldrx.plans.publishing.run import Run, RunOptions, RunRecord, SheetContent, with_recipient
-from fieldrx.plans.writers.detail import build_detail
+from fieldrx.plans.writers.detail import build_call_counts, build_detail
 from fieldrx.plans.writers.reports import build_new_writer_rows
 from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
@@ -182,7 +181,7 @@ def publish_workbooks(run: Run, tables: Tables, areas: DataFrame) -> Publication
         detail, calls = side_by_side(
             run.spark,
             lambda: run.table("ranked_detail", lambda: build_detail(tables, settings)),
-            lambda: run.table("call_counts", lambda: count_calls(tables.call_log, settings.quarter)),
+            lambda: run.table("call_counts", lambda: build_call_counts(tables, settings)),
         )
         writers = describe_writers(detail, tables.prescribers, calls, settings)
         return writer_rows(writers, stored_areas, settings)

@@ -13,9 +13,11 @@ from fieldrx.operators.layout import (
     as_sheet_source,
     writer_sheets,
 )
+from fieldrx.operators.privacy import FLAG
 from fieldrx.operators.writers import nameable_writers, select_writers, territory_rank
 from fieldrx.plans.writers.detail import build_volumes
 from fieldrx.plans.writers.reports import build_new_writer_rows
+from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sources.tables import Tables
 from fieldrx.storage import checkpoint
@@ -37,11 +39,15 @@ def workbook_sheets(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """The file name, sheets and row counts of every workbook, without writing any of them."""
     tables = Tables(spark, data_dir)
     areas = checkpoint(geography.area_hierarchy(tables.zip_alignment))
-    volumes = build_volumes(tables, settings).select(*LEVELS, "pdrp_indicator", "focus_trx")
-    listed = select_writers(nameable_writers(territory_rank(volumes), settings), areas, settings)
-    new = checkpoint(_sheet_sizes(build_new_writer_rows(tables, areas, settings)))
+    volumes = build_volumes(tables, settings).select(*LEVELS, FLAG, "focus_trx")
+    ranked, new = side_by_side(
+        spark,
+        lambda: territory_rank(volumes),
+        lambda: checkpoint(_sheet_sizes(build_new_writer_rows(tables, areas, settings))),
+    )
+    listed = _sheet_sizes(select_writers(nameable_writers(ranked, settings), areas, settings))
 
-    sizes = as_sheet_source(_sheet_sizes(listed), WRITER_TEMPLATE).unionByName(
+    sizes = as_sheet_source(listed, WRITER_TEMPLATE).unionByName(
         as_sheet_source(new, NEW_WRITER_TEMPLATE)
     )
     sheets = writer_sheets(areas, new, settings)

@@ -26,6 +26,16 @@ def build_detail(tables: Tables, settings: Settings) -> DataFrame:
     return rank_detail(build_volumes(tables, settings), settings)
 
 
+def build_call_counts(tables: Tables, settings: Settings) -> DataFrame:
+    return count_calls(
+        tables.call_log,
+        settings.quarter,
+        F.count_distinct("rep_id").alias("reps"),
+        F.min("call_date_time").alias("first_call"),
+        F.max("call_date_time").alias("last_call"),
+    )
+
+
 def ranked_detail(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,13 +52,7 @@ def call_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store each account's number of calls and of calling reps in the last quarter."""
-    counts = count_calls(
-        Tables(spark, data_dir).call_log,
-        settings.quarter,
-        F.count_distinct("rep_id").alias("reps"),
-        F.min("call_date_time").alias("first_call"),
-        F.max("call_date_time").alias("last_call"),
-    )
+    counts = build_call_counts(Tables(spark, data_dir), settings)
     return store_table(counts, f"{output_folder(spark, output_dir)}/call_counts")
 
 

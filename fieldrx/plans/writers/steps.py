@@ -18,7 +18,7 @@ from fieldrx.sources.tables import Tables
 
 
 def trailing_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The year's focus and market volume, share and this week's volume of every id, known or not."""
+    """The year's volumes and share and this week's volume of every id, known or not."""
     shown = ("focus_trx", "market_trx", market_share().alias("share"), "focus_trx_this_week")
     return as_doubles(_volumes(spark, data_dir, settings).select("rel_id", *shown))
 
@@ -30,7 +30,7 @@ def volume_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     for kind in ("focus", "market"):
         quarter, year = f"{kind}_quarter", f"{kind}_trx"
         columns += [
-            (F.col(quarter).cast("double") / settings.quarter_weeks).alias(f"{kind}_recent_average"),
+            (F.expr(f"double({quarter})") / settings.quarter_weeks).alias(f"{kind}_recent_average"),
             (F.expr(f"double({year} - {quarter})") / earlier_weeks).alias(f"{kind}_prior_average"),
             trend(quarter, year, settings).alias(f"{kind}_trend"),
         ]
@@ -51,7 +51,7 @@ def prescriber_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prescriber_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best address of every prescriber: the call plan's if they are in it, else the vendor's."""
+    """Every prescriber's best address: the call plan's if they are in it, else the vendor's."""
     tables = Tables(spark, data_dir)
     resolved = resolve_address(tables.prescribers, tables.call_plan)
     return resolved.select("rel_id", *ADDRESS, "in_call_plan")

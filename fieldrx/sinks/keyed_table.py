@@ -59,21 +59,11 @@ class KeyedTable:
         self._commit(batch, changes, folders)
 
     def merge(self, batch: str, rows: DataFrame, combine: Transform) -> None:
-        """Upsert ``rows`` after ``combine`` has reduced them and their stored rows to one per key.
-
-        Only the range of the first key column that the batch touches is read.
-        """
+        """Upsert ``rows``, one per key, after ``combine`` has joined each with its stored row."""
         if self.has_applied(batch):
             return
         if self._live_folders():
-            first = self.keys[0]
-            new, seen = checkpoint_measured(
-                rows.select(*self.schema.names), count=F.count("*"), low=F.min(first), high=F.max(first)
-            )
-            touched = new.select(*self.keys)
-            touched = F.broadcast(touched) if seen["count"] <= small_rows(self.spark) else touched
-            in_range = F.col(first).between(seen["low"], seen["high"])
-            old = self.read(lambda df: df.where(in_range).join(touched, self.keys, "left_semi"))
+            new, old = self._with_stored(rows.select(*self.schema.names))
             rows = combine(old.unionByName(new))
         self.upsert(batch, rows)
 
@@ -93,6 +83,15 @@ class KeyedTable:
         names = set(list_names(self.spark, f"{self.path}/data")) - set(self._live_folders())
         return [f"{self.path}/data/{name}" for name in sorted(names)]
 
+    def _with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``rows`` and the stored rows of their keys, read from their range of the first key."""
+        first = self.keys[0]
+        rows, seen = checkpoint_measured(rows, n=F.count("*"), low=F.min(first), high=F.max(first))
+        keys = rows.select(*self.keys)
+        keys = F.broadcast(keys) if seen["n"] <= small_rows(self.spark) else keys
+        in_range = F.col(first).between(seen["low"], seen["high"])
+        return rows, self.read(lambda df: df.where(in_range).join(keys, self.keys, "left_semi"))
+
     def _log(self) -> list[str]:
         return list_names(self.spark, f"{self.path}/_log")
 
@@ -108,7 +107,7 @@ class KeyedTable:
         return self.spark.read.schema(self._file_schema).parquet(*paths)
 
     def _overlay(self, base: DataFrame, later: DataFrame | None = None) -> DataFrame:
-        """Apply ``later`` changes to the first folder, which stays unshuffled while they are few."""
+        """Apply ``later`` changes to the first folder, which is not shuffled if they are few."""
         if later is not None:
             newest = first_per_key(later, self.keys, [F.desc("_version")])
             base = base.join(later, self.keys, "left_anti").unionByName(newest)

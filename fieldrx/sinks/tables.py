@@ -22,7 +22,7 @@ def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a stored table. The schema keeps a partition value such as ``01`` from turning into 1."""
+    """Read a stored table. The schema keeps a partition value such as ``01`` from becoming 1."""
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 

@@ -13,6 +13,7 @@ from xml.sax.saxutils import quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
 
 MAX_TAB_NAME = 31
+RESERVED_TAB_NAME = "History"
 
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _SHEETS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -42,7 +43,7 @@ def compress(xml: str, last: bool = False) -> Block:
 
 def tab_name(wanted: str, taken: Sequence[str]) -> str:
     """The closest name to ``wanted`` that a spreadsheet accepts beside the tabs ``taken``."""
-    used = {name.casefold() for name in taken}
+    used = {name.casefold() for name in (*taken, RESERVED_TAB_NAME)}
     for copy in count(1):
         suffix = f" ({copy})" if copy > 1 else ""
         room = 2 * (MAX_TAB_NAME - len(suffix))

@@ -21,11 +21,12 @@ def read_deliveries(spark: SparkSession, inbox: str, multiline: bool = False) ->
     """Stream the files of a folder as typed facts; ``rx_date`` is delivered as ``yyyyMMdd``.
 
     A row with the wrong number of fields, or with a field that is not of its type, is kept, and
-    ``unparsable`` then holds what was delivered. ``multiline`` allows line breaks inside quoted
-    values, at the price that a file can no longer be split between tasks.
+    ``unparsable`` then holds what was delivered. Other headings than the expected ones stop the
+    stream. ``multiline`` allows line breaks inside quoted values, at the price that a file can no
+    longer be split between tasks.
     """
     as_text = ", ".join(f"{name} STRING" for name in [*FACTS.names, "malformed"])
-    text = spark.readStream.options(**CSV_DIALECT).csv(
+    text = spark.readStream.options(**CSV_DIALECT, enforceSchema=False).csv(
         inbox, schema=as_text, multiLine=multiline, columnNameOfCorruptRecord="malformed"
     )
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in FACTS}

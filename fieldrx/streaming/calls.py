@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fieldrx.functions.amounts import as_doubles
 from fieldrx.functions.periods import week_ending
 from fieldrx.operators.calls import account_calls
-from fieldrx.operators.joins import join_within_days, key_filter, lookup
+from fieldrx.operators.joins import key_filter, lookup
 from fieldrx.operators.sessions import number_sessions, time_slot
 from fieldrx.operators.volumes import focus_facts
 from fieldrx.settings import DEFAULTS, Settings
+from fieldrx.sinks.tables import read_table, store_batch
 from fieldrx.storage import checkpoint
 from fieldrx.streaming.job import StreamJob
 
@@ -58,8 +59,8 @@ class CallFollowUps(StreamJob):
     """The calls that focus prescriptions followed within ``days``, from both streams.
 
     A join of the two streams would pair every call of a large clinic with every script near it.
-    Instead scripts are kept as daily totals, and a batch recomputes only the days of an account on
-    which it adds a call or that precede a script which it adds.
+    Instead each account has a diary with one row a day. A batch recomputes the days that it
+    affects from that diary, and hands their figures to the calls of those days.
     """
 
     def __init__(
@@ -67,51 +68,58 @@ class CallFollowUps(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.settings, self.days = settings, days
-        amounts = "fact_rows BIGINT, trx DECIMAL(28, 3)"
-        self.calls = self.table(
-            "calls", "call_date DATE, rel_id STRING, call_id STRING", ["call_date", "rel_id", "call_id"]
-        )
-        self.scripts = self.table(
-            "scripts", f"rx_date DATE, rel_id STRING, {amounts}", ["rx_date", "rel_id"]
+        self.diary = self.table(
+            "diary",
+            "day DATE, account_id STRING, calls BIGINT, fact_rows BIGINT, trx DECIMAL(28, 3)",
+            keys=["day", "account_id"],
         )
         self.matches = self.table(
-            "matches", f"call_id STRING, account_id STRING, first_rx_date DATE, {amounts}", ["call_id"]
+            "matches",
+            """call_id STRING, account_id STRING, first_rx_date DATE,
+            fact_rows BIGINT, trx DECIMAL(28, 3)""",
+            keys=["call_id"],
         )
 
     def prepare(self, call_log: DataFrame, facts: DataFrame) -> DataFrame:
-        calls = account_calls(call_log).select("rel_id", "call_date", "call_id")
+        calls = account_calls(call_log).selectExpr("account_id", "call_date AS day", "call_id")
         scripts = focus_facts(facts, self.settings).where("trx > 0")
-        dated = scripts.select("rel_id", "rx_date", "trx").dropna()
+        dated = scripts.selectExpr("rel_id AS account_id", "rx_date AS day", "trx").dropna()
         return calls.unionByName(dated, allowMissingColumns=True)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        visit = ["rel_id", "call_date"]
-        events = checkpoint(
-            rows.groupBy(*visit, "call_id", "rx_date").agg(
-                F.count("*").alias("fact_rows"), F.sum("trx").alias("trx")
-            )
-        )
-        self.calls.upsert(batch, events.dropna(subset="call_id"))
-        self.scripts.accumulate(batch, events.dropna(subset="rx_date"))
-
-        days_before = F.sequence(F.date_sub("rx_date", self.days), F.date_sub("rx_date", 1))
-        day = F.explode(F.coalesce(days_before, F.array("call_date"))).alias("call_date")
-        touched, changed = key_filter(events.select("rel_id")), events.select("rel_id", day)
-        calls, scripts = self.calls.read(touched), self.scripts.read(touched)
-
-        visits = calls.select(*visit).distinct().join(changed.distinct(), visit, "left_semi")
-        near = join_within_days(visits, scripts, "rel_id", "call_date", "rx_date", (1, self.days))
-        followed = near.groupBy(*visit).agg(
-            F.min("rx_date").alias("first_rx_date"),
-            F.sum("fact_rows").alias("fact_rows"),
+        rows = checkpoint(rows)
+        new_calls = rows.dropna(subset="call_id").drop("trx")
+        store_batch(new_calls, f"{self.folder}/calls", batch)
+        entries = rows.groupBy(*self.diary.keys).agg(
+            F.count("call_id").alias("calls"),
+            F.count("trx").alias("fact_rows"),
             F.sum("trx").alias("trx"),
         )
-        matches = lookup(calls, followed, visit, "inner")
-        self.matches.upsert(batch, matches.withColumnRenamed("rel_id", "account_id"))
+        self.diary.accumulate(batch, entries)
+
+        calls = read_table(self.spark, f"{self.folder}/calls", new_calls.schema)
+        followed = self._followed_days(entries.select(*self.diary.keys))
+        self.matches.upsert(batch, lookup(calls, followed, self.diary.keys, "inner"))
 
     def result(self) -> DataFrame:
         return as_doubles(self.matches.read())
 
+    def _followed_days(self, changed: DataFrame) -> DataFrame:
+        """The scripts after each call day that is, or is shortly before, a ``changed`` day."""
+        diary = self.diary.read(key_filter(changed.select("account_id")))
+        marked = diary.unionByName(changed.withColumn("changed", F.lit(True)), True)
+        in_time = Window.partitionBy("account_id").orderBy(F.unix_date("day"))
+        after = in_time.rangeBetween(1, self.days)
+        figures = marked.select(
+            *self.diary.keys,
+            "calls",
+            F.max("changed").over(in_time.rangeBetween(0, self.days)).alias("affected"),
+            F.min(F.when(F.col("fact_rows") > 0, F.col("day"))).over(after).alias("first_rx_date"),
+            F.sum("fact_rows").over(after).alias("fact_rows"),
+            F.sum("trx").over(after).alias("trx"),
+        )
+        return figures.where("affected AND calls > 0 AND fact_rows > 0")
+
 
 class RepSessions(StreamJob):
     """Each rep's stretches of field work: calls that follow one another within ``gap``.

@@ -15,8 +15,8 @@ from fieldrx.streaming.job import StreamJob
 class RestrictedPrescribers(StreamJob):
     """The prescribers whose figures must be masked, so that an opt-out takes effect at once.
 
-    The list starts from the master. The job remembers every valid update, so that a resent one is
-    not counted again and a late, older one does not undo a newer one.
+    The list starts from the master. The job remembers the ids of all updates, to know one that is
+    resent, and each prescriber's deciding update, so that a late, older one cannot undo it.
     """
 
     def __init__(self, tables: Tables, folder: str) -> None:
@@ -24,10 +24,18 @@ class RestrictedPrescribers(StreamJob):
         self.at_start = tables.prescribers.where(is_restricted()).selectExpr(
             "rel_id", "false AS newly_restricted"
         )
-        update = "rel_id STRING, update_id BIGINT, effective_date DATE"
-        self.updates = self.table("updates", f"{update}, restricts BOOLEAN", ["rel_id", "update_id"])
+        self.seen = self.table("seen", "update_id BIGINT", keys=["update_id"])
+        self.decisions = self.table(
+            "decisions",
+            """rel_id STRING, updates_seen BIGINT,
+            latest STRUCT<effective_date DATE, update_id BIGINT, restricts BOOLEAN>""",
+            keys=["rel_id"],
+        )
         self.restricted = self.table(
-            "restricted", f"{update}, updates_seen BIGINT, newly_restricted BOOLEAN", ["rel_id"]
+            "restricted",
+            """rel_id STRING, update_id BIGINT, effective_date DATE,
+            updates_seen BIGINT, newly_restricted BOOLEAN""",
+            keys=["rel_id"],
         )
 
     def prepare(self, updates: DataFrame) -> DataFrame:
@@ -36,20 +44,22 @@ class RestrictedPrescribers(StreamJob):
         return updates
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        rows = checkpoint(rows)
         store_batch(invalid_updates(rows), f"{self.folder}/quarantine", batch)
-        new = valid_updates(rows).withColumn("restricts", is_restricted() & ~F.col("is_deleted"))
-        self.updates.upsert(batch, new.select(*self.updates.schema.names).distinct())
-
-        touched = key_filter(new.select("rel_id"))
-        seen = self.updates.read(touched)
-        decided = seen.groupBy("rel_id").agg(
-            F.max(F.struct("effective_date", "update_id", "restricts")).alias("latest"),
+        restricts = (is_restricted() & ~F.col("is_deleted")).alias("restricts")
+        valid = valid_updates(rows).select("rel_id", "effective_date", "update_id", restricts)
+        new = checkpoint(valid.distinct().join(self.seen.read(), "update_id", "left_anti"))
+        by_prescriber = new.groupBy("rel_id").agg(
             F.count("*").alias("updates_seen"),
+            F.max(F.struct("effective_date", "update_id", "restricts")).alias("latest"),
         )
-        listed = decided.select("*", "latest.*").where("restricts")
-        listed = listed.join(self.at_start, "rel_id", "left").fillna({"newly_restricted": True})
+        self.decisions.accumulate(batch, by_prescriber, latest=F.max)
+
+        touched = key_filter(new.select("rel_id"))
+        decided = self.decisions.read(touched).select("*", "latest.*").where("restricts")
+        listed = decided.join(self.at_start, "rel_id", "left").fillna({"newly_restricted": True})
         self.restricted.upsert(batch, listed, replacing=self.restricted.read(touched))
+        # This comes last, so that a batch which is offered again finds the same updates new.
+        self.seen.upsert(batch, new)
 
     def result(self) -> DataFrame:
         return self.restricted.read()

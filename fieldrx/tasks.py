@@ -31,8 +31,13 @@ class TaskFolder:
         A task that is lost or run twice can therefore never leave a partial file under that name.
         """
         draft = f"{self.path}/.{uuid4().hex}"
-        with self.filesystem.open_output_stream(draft, compression=None) as stream:
-            yield stream
+        stream = self.filesystem.open_output_stream(draft, compression=None)
+        try:
+            with stream:
+                yield stream
+        except Exception:
+            self.filesystem.delete_file(draft)
+            raise
         self.filesystem.move(draft, f"{self.path}/{name}")
 
 

@@ -11,20 +11,23 @@ DATA_WEEK = date(2024, 6, 14)
 TEXTS = [
     *(None, "", " ", "Ames", "ames", " Ames ", "Amos", "Zed", "Éclair", "\U0001f642", "ｚ"),
     *("0012", "=1+1", "#note", "null", "a,b", 'say "hi"', '"', "back\\slash", "<b>&amp;</b>"),
-    *("two\nlines", "cr\ronly", "crlf\r\nend", "tab\t", "bell\x07", "_x0041_", "_x0041\x01", "x" * 255),
+    *("two\nlines", "cr\ronly", "crlf\r\nend", "tab\t", "bell\x07", "_x0041_", "_x0041\x01"),
+    "x" * 255,
 ]
 FLAGS = [None] * 6 + ["Y"] * 4 + ["N", "y", "Y ", ""]
-PRODUCTS = ["RA1"] * 12 + ["RA2", "RA3", "RA6", "LA1", "OR2", "CG1", "OLD1", "ra1", "RA1 ", "", None]
+FAULTY_PRODUCTS = ["ra1", "RA1 ", "", None]
+PRODUCTS = ["RA1"] * 12 + ["RA2", "RA3", "RA6", "LA1", "OR2", "CG1", "OLD1"] + FAULTY_PRODUCTS
 AMOUNTS = [1] * 6 + [2, 0, -1, -3, "0.5", "0.001", "0.999", 52, 53, "123456789.125", None]
 EDGES = [-1, 0, 0, 6, 7, 90, 91, 181, 182, 363, 364, 454, 455, 727, 728]
+LONG_NAME = "A: [very] long name with a * and a ?"
 
 # Region, district and territory, each with its code.
 PATHS = [
     ("Eastmark", "01", "Harbor Metro", "011", "Core/Docks", "0111"),
     ("Eastmark", "01", "Harbor Metro", "011", "Twin", "0112"),
     ("Eastmark", "01", "Harbor Metro", "011", "Twin", None),
-    ("Eastmark", "01", "O'Öre & {data_week}", "012", "A: [very] long name with a * and a ? in it", "0121"),
-    ("Eastmark", None, "O'Öre & {data_week}", "012", "A: [very] long name with a * and a ? too", "0122"),
+    ("Eastmark", "01", "O'Öre & {data_week}", "012", f"{LONG_NAME} in it", "0121"),
+    ("Eastmark", None, "O'Öre & {data_week}", "012", f"{LONG_NAME} too", "0122"),
     ("West/South", "02", "01", "021", "Twin", "0211"),
     ("West/South", "02", "01", "021", "*Unassigned", "0"),
     ("West/South", "02", "", "022", "", ""),
@@ -33,7 +36,11 @@ PATHS = [
     (None, None, "Harbor Metro", "011", "Stray", "0113"),
     ("*Unassigned", "0", "Nowhere", "9", None, None),
 ]
-PRIMARY_CARE = [("P/1", "71", "North", "70"), ("P2", "72", "North", "70"), ("P2", "81", "South", "80")]
+PRIMARY_CARE = [
+    ("P/1", "71", "North", "70"),
+    ("P2", "72", "North", "70"),
+    ("P2", "81", "South", "80"),
+]
 
 
 def write_awkward_tables(folder: Path, seed: int) -> str:

@@ -19,12 +19,15 @@ def data_dir(request, data_root, awkward_dir) -> str:
 
 def test_writer_counts(spark, data_dir):
     exact = expand("""
-        SELECT product, coalesce(area, 'ALL'), coalesce(label, 'ALL'), count(*), count(DISTINCT rel_id)
-        FROM (SELECT *, coalesce(district, '*Unassigned') AS area, strftime(rx_date, '%Y%m') AS label
+        SELECT product, coalesce(area, 'ALL'), coalesce(label, 'ALL'),
+               count(*), count(DISTINCT rel_id)
+        FROM (SELECT *, coalesce(district, '*Unassigned') AS area,
+                     strftime(rx_date, '%Y%m') AS label
               FROM ${market_facts} LEFT JOIN ${placed_prescribers} USING (rel_id))
         WHERE trx > 0 AND rel_id IS NOT NULL AND rx_date IS NOT NULL
         GROUP BY product, CUBE (area, label)""")
-    expected, found = sql_rows(exact, data_dir), values(sketches.approx_writer_counts(spark, data_dir))
+    expected = sql_rows(exact, data_dir)
+    found = values(sketches.approx_writer_counts(spark, data_dir))
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert [row[4] for row in found] == pytest.approx([row[4] for row in expected], rel=0.03, abs=1)
 

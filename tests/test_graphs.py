@@ -94,6 +94,9 @@ def test_every_near_pair_is_found_in_a_crowded_zip(spark, tmp_path, monkeypatch)
     def name() -> str:
         return "".join(draw.choices("aAé\U0001f642", k=draw.randint(1, 4)))
 
-    people = [{"rel_id": str(n), "first_name": name(), "last_name": name(), "zip": "1"} for n in range(200)]
+    people = [
+        {"rel_id": str(n), "first_name": name(), "last_name": name(), "zip": "1"}
+        for n in range(200)
+    ]
     data = write_tables(tmp_path, prescribers=people)
     assert values(similar_prescriber_records(spark, data)) == near_pairs(data)

@@ -67,7 +67,8 @@ def test_outcome_models(spark, sample_dir, past_only_dir, tmp_path, job, outcome
 
     auc = area_under_curve([row[-2] for row in rows], list(scores.values()))
     assert auc >= least_auc
-    assert spark.read.parquet(f"{tmp_path}/{outcome.name}_quality").first().auc == pytest.approx(auc)
+    reported = spark.read.parquet(f"{tmp_path}/{outcome.name}_quality").first()
+    assert reported.auc == pytest.approx(auc)
     assert by_key(job(spark, past_only_dir), "rel_id", "score") == scores
 
     at_cutoff = Settings(data_week=date(2024, 3, 15))
@@ -80,7 +81,9 @@ def test_a_prescriber_is_scored_even_when_there_is_nothing_to_learn_from(spark,
     assert values(outcomes.adoption_propensity(spark, data)) == [("a", False, pytest.approx(0.25))]
 
 
-def test_the_forecast_uses_only_the_past_and_holds_its_own(spark, sample_dir, past_only_dir, tmp_path):
+def test_the_forecast_uses_only_the_past_and_holds_its_own(
+    spark, sample_dir, past_only_dir, tmp_path
+):
     rows = values(territory_volume_forecast(spark, sample_dir, output_dir=str(tmp_path)))
     exact = expand(f"""
         SELECT terr_number, friday, sum(if(week_ending = friday, trx, 0))::DOUBLE,
@@ -133,7 +136,8 @@ def test_nearly_equal_mixes_still_fill_the_segments(spark, tmp_path, mixes):
         for size in (1, 3)
         for product, trx in (("RA2", 10_000), ("OR1", mix))
     ]
-    rows = values(prescriber_segments(spark, write_tables(tmp_path, rx_facts=facts)), "rel_id", "segment")
+    data = write_tables(tmp_path, rx_facts=facts)
+    rows = values(prescriber_segments(spark, data), "rel_id", "segment")
     assert len({segment for _, segment in rows}) == len({(i[0], s) for i, s in rows}) == mixes
 
 
@@ -142,7 +146,9 @@ def test_the_neighbour_search_is_exact_without_slack(spark):
     points = np.vstack([random.normal(size=(400, 3)).round(1), np.zeros((200, 3))])
     queries = np.vstack([random.normal(size=(150, 3)), np.zeros((4500, 3))])
     frames = [
-        spark.createDataFrame(pd.DataFrame({"id": map(str, range(len(rows))), "vector": rows.tolist()}))
+        spark.createDataFrame(
+            pd.DataFrame({"id": map(str, range(len(rows))), "vector": rows.tolist()})
+        )
         for rows in (queries, points)
     ]
     found = nearest_neighbours(*frames, 3, points_per_cell=20).toPandas().astype({"id": int})
@@ -155,7 +161,8 @@ def test_the_neighbour_search_is_exact_without_slack(spark):
 
 def test_lookalikes_are_almost_always_the_true_nearest(spark, data_root):
     data = str(data_root / "sf0.1")
-    sums = ", ".join(f"sum(if(product = '{p}', trx, 0))::DOUBLE" for p in Settings().classified_products)
+    products = Settings().classified_products
+    sums = ", ".join(f"sum(if(product = '{code}', trx, 0))::DOUBLE" for code in products)
     exact = f"""SELECT rel_id, {sums} FROM rx_facts JOIN prescribers USING (rel_id)
         WHERE trx > 0 AND pdrp_indicator IS NULL AND {YEAR} GROUP BY rel_id"""
     profiles = {row[0]: np.log1p(row[1:]) for row in sql_rows(exact, data)}
@@ -180,7 +187,8 @@ def test_a_target_gets_all_writers_if_there_are_fewer_than_three(spark, tmp_path
         prescribers=[{"rel_id": name} for name in ("target", "writer")],
         rx_facts=[fact("target", "2024-01-01", 1, "RA2"), fact("writer", "2024-01-01", 1)],
     )
-    assert values(lookalike_targets(spark, data)) == [("target", 1, "writer", pytest.approx(np.log(2)))]
+    distance = pytest.approx(np.log(2))
+    assert values(lookalike_targets(spark, data)) == [("target", 1, "writer", distance)]
 
 
 def test_the_response_fit_is_exact_or_absent(spark, tmp_path):

@@ -123,7 +123,10 @@ def test_a_quick_trial_has_headings_only_and_goes_to_the_test_recipient(
 ):
     options = RunOptions(levels=("region", "district"), headings_only=True)
     assert scoped_trial_run(spark, awkward_dir, output_dir=str(tmp_path), options=options).isEmpty()
-    shapes = {file: {n: len(tab) for n, tab in tabs.items()} for file, tabs in workbooks(tmp_path).items()}
+    shapes = {
+        file: {name: len(tab) for name, tab in tabs.items()}
+        for file, tabs in workbooks(tmp_path).items()
+    }
     assert shapes == {
         "Writers region 2024-06-14 Eastmark.xlsx": {"Eastmark": 1, "District Harbor Metro": 1},
         "Writers District 2024-06-14 Harbor Metro.xlsx": {"District Harbor Metro": 1},
@@ -149,9 +152,9 @@ def test_republishing_replaces_its_whole_week_and_no_other(spark, tmp_path):
     districts = {"a": "Öst/01 ", "b": "007"}
     data = write_tables(
         tmp_path / "data",
-        zip_alignment=[{"zip": i, "region": "R", "district": name} for i, name in districts.items()],
+        zip_alignment=[{"zip": i, "region": "R", "district": d} for i, d in districts.items()],
         prescribers=[{"rel_id": i, "zip": i} for i in districts],
-        rx_facts=[fact("a", "2024-06-01", 1), fact("b", "2024-06-01", 2), fact("a", "2024-06-02", -1)],
+        rx_facts=[fact(i, "2024-06-01", trx) for i, trx in [("a", 1), ("b", 2), ("a", -1)]],
     )
     final, path, settings = Tables(spark, data), str(tmp_path / "out"), Settings()
     early = final.replacing(rx_facts=final.rx_facts.where("trx > 0"))
@@ -165,7 +168,9 @@ def test_republishing_replaces_its_whole_week_and_no_other(spark, tmp_path):
     ]
 
 
-def test_the_text_export_is_one_ordered_file_per_territory(spark, awkward_dir, tmp_path, as_if_large):
+def test_the_text_export_is_one_ordered_file_per_territory(
+    spark, awkward_dir, tmp_path, as_if_large
+):
     rows = spreadsheet_text_export(spark, awkward_dir, output_dir=str(tmp_path))
     files = list(tmp_path.rglob("*.csv"))
     assert len(files) == rows.select("territory").distinct().count()

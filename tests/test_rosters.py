@@ -49,7 +49,8 @@ def test_rows_keep_their_numbers_and_bad_files_are_listed(spark, tmp_path):
         roster_file("a/Field Roster cut.xlsx", good[:200]),
         roster_file("a/Field Roster shifted.xlsx", workbook_bytes({"Field": {11: HEADINGS}})),
     ]
-    ingested = roster_workbook_ingest(spark, write_tables(tmp_path, roster_files=files), str(tmp_path))
+    data = write_tables(tmp_path, roster_files=files)
+    ingested = roster_workbook_ingest(spark, data, str(tmp_path))
     assert values(ingested.drop("file_path")) == [
         (13, "7101", " a@example.com", True),
         (15, "007", "12345", False),
@@ -69,7 +70,8 @@ def test_the_sample_rosters_read_as_a_plain_reader_reads_them(spark, sample_dir)
             rows = next(iter(read_workbook(file["content"]).values()))
         except BadZipFile:
             continue
-        if re.match(FIELD_ROSTER.file_pattern, file["file_name"]) and {*HEADINGS} <= {*rows.get(12, [])}:
+        has_headings = set(HEADINGS) <= set(rows.get(12, []))
+        if has_headings and re.match(FIELD_ROSTER.file_pattern, file["file_name"]):
             for number, row in rows.items():
                 cells = [dict(enumerate(row)).get(rows[12].index(name)) for name in HEADINGS]
                 texts = [str(int(cell)) if isinstance(cell, float) else cell for cell in cells]
@@ -80,14 +82,17 @@ def test_the_sample_rosters_read_as_a_plain_reader_reads_them(spark, sample_dir)
 
 
 def test_the_topmost_row_of_the_newest_roster_decides(spark, tmp_path):
-    newest = field_roster([1, "n/a"], [1, "late@example.com"], ["2", "two@example.com"], ["", "x@y.z"])
+    newest = field_roster(
+        [1, "n/a"], [1, "late@example.com"], ["2", "two@example.com"], ["", "blank@example.com"]
+    )
     older = field_roster([3, "gone@example.com"])
     files = [
         roster_file("b/Field Roster 2020.xlsx", newest),
         roster_file("a/Field Roster 2030.xlsx", older),
         roster_file("c/field roster.xlsx", older, "2024-07-01"),
     ]
-    data = write_tables(tmp_path, roster_files=files, zip_alignment_pcp=pcp_map("1", "2", "3", "02", ""))
+    zips = pcp_map("1", "2", "3", "02", "")
+    data = write_tables(tmp_path, roster_files=files, zip_alignment_pcp=zips)
     recipients = current_roster_recipients(spark, data)
     assert set(values(recipients, "file_path")) == {("b/Field Roster 2020.xlsx",)}
     assert values(recipients, "area_code", "source_row", "email") == [
@@ -100,7 +105,7 @@ def test_the_topmost_row_of_the_newest_roster_decides(spark, tmp_path):
 
 
 @pytest.mark.parametrize("present, warning", [(True, "is unreadable"), (False, "No roster file")])
-def test_without_a_usable_newest_roster_nobody_is_addressed(spark, tmp_path, caplog, present, warning):
+def test_without_a_usable_roster_nobody_is_addressed(spark, tmp_path, caplog, present, warning):
     files = [
         roster_file("Field Roster old.xlsx", field_roster([1, "gone@example.com"]), "2024-01-01"),
         roster_file("Field Roster new.xlsx", b"made-up bytes, not a workbook"),
@@ -139,7 +144,7 @@ def test_the_workbook_comes_before_the_database_and_the_default_last(spark, tmp_
 
 
 def test_the_newest_file_is_found_in_a_real_folder(spark, tmp_path):
-    for name, changed in {"Field Roster b.xlsx": 1, "Field Roster a.xlsx": 2, "Other.xlsx": 3}.items():
+    for changed, name in enumerate(["Field Roster b.xlsx", "Field Roster a.xlsx", "Other.xlsx"]):
         (tmp_path / name).write_bytes(field_roster())
         os.utime(tmp_path / name, (changed, changed))
     newest = latest_file(scan_files(spark, str(tmp_path)), FIELD_ROSTER.file_pattern)
@@ -150,7 +155,8 @@ def test_the_call_plan_run_writes_each_areas_list_for_its_owner(spark, sample_di
     manifest = weekly_call_plan_run(spark, sample_dir, output_dir=str(tmp_path)).collect()
     rows = run_sql(definition("call_plan_area_reports"), sample_dir).to_pylist()
     nation = {"area_level": "national", "area_name": "national"}
-    rows += [row | nation for row in run_sql(definition("call_plan_report"), sample_dir).to_pylist()]
+    national_list = run_sql(definition("call_plan_report"), sample_dir).to_pylist()
+    rows += [row | nation for row in national_list]
     owners = {row[:3]: row.email for row in current_roster_recipients(spark, sample_dir).collect()}
     owners["national", "national", "national"] = "national.leads@example.com"
 

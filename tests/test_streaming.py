@@ -1,6 +1,7 @@
 """The streaming jobs, each fed a few deliveries and started anew for every one."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +28,8 @@ class Feed:
         self.deliveries += 1
         for name, rows in zip(self.names, tables):
             (self.folder / name).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, rows), self.folder / name / f"{self.deliveries}.parquet")
+            path = self.folder / name / f"{self.deliveries}.parquet"
+            pq.write_table(arrow_table(name, rows), path)
         if crash:
             self._crash()
         return self._run()
@@ -54,14 +56,14 @@ def tables(spark, tmp_path) -> Tables:
     flags = {"a": None, "b": None, "hidden": "Y"}
     data = write_tables(
         tmp_path / "static",
-        prescribers=[{"rel_id": i, "zip": "1", "pdrp_indicator": flag} for i, flag in flags.items()],
+        prescribers=[{"rel_id": i, "zip": "1", "pdrp_indicator": flags[i]} for i in flags],
         zip_alignment=[{"zip": "1", "territory": "T", "terr_number": "01"}],
     )
     return Tables(spark, data)
 
 
 def test_territory_volume_takes_late_facts_and_unknown_ids(spark, tables, tmp_path):
-    feed = Feed(spark, tmp_path, lambda folder: TerritoryVolume(tables, folder), "rx_facts")
+    feed = Feed(spark, tmp_path, partial(TerritoryVolume, tables), "rx_facts")
     feed.deliver([fact("a", "2023-01-06", 1), fact(None, "2024-06-10", 2, "RA2")])
     volume = feed.deliver([fact("b", "2022-12-31", 3, "RA3"), fact("a", None, 9)], crash=True)
     assert values(volume) == [
@@ -71,16 +73,16 @@ def test_territory_volume_takes_late_facts_and_unknown_ids(spark, tables, tmp_pa
 
 
 def test_a_reversal_promotes_a_writer_who_was_not_among_the_leaders(spark, tables, tmp_path):
-    top_two = Settings(top_rank=2)
-    feed = Feed(spark, tmp_path, lambda folder: TerritoryLeaders(tables, folder, top_two), "rx_facts")
-    leaders = feed.deliver([fact(i, "2024-06-10", n) for i, n in {"hidden": 9, "a": 5, "b": 1}.items()])
+    top_two = partial(TerritoryLeaders, tables, settings=Settings(top_rank=2))
+    feed, volumes = Feed(spark, tmp_path, top_two, "rx_facts"), {"hidden": 9, "a": 5, "b": 1}
+    leaders = feed.deliver([fact(rel_id, "2024-06-10", trx) for rel_id, trx in volumes.items()])
     assert by_key(leaders, "rel_id", "territory_rank") == {"hidden": None, "a": 2}
     leaders = feed.deliver([fact("a", "2023-07-01", -5)], crash=True)
     assert by_key(leaders, "rel_id", "focus_trx") == {"hidden": None, "b": 1}
 
 
 def test_new_writer_alerts_are_withdrawn_and_moved(spark, tmp_path, either_size):
-    feed = Feed(spark, tmp_path, lambda folder: NewWriterAlerts(spark, folder), "rx_facts")
+    feed = Feed(spark, tmp_path, partial(NewWriterAlerts, spark), "rx_facts")
     alerts = feed.deliver([*(fact(i, "2024-06-14", 1) for i in "abc"), fact("b", "2024-06-07", 1)])
     assert values(alerts, "week_ending") == [(date(2024, 6, day),) for day in (7, 14, 14)]
     late = [fact("a", "2022-06-24", 1), fact("b", "2024-06-07", "-0.1"), fact("c", "2022-06-17", 2)]
@@ -93,7 +95,7 @@ def test_new_writer_alerts_are_withdrawn_and_moved(spark, tmp_path, either_size)
 
 
 def test_a_call_counts_in_thirteen_weeks_however_late_it_is_entered(spark, tmp_path):
-    feed = Feed(spark, tmp_path, lambda folder: RollingCallCounts(spark, folder), "call_log")
+    feed = Feed(spark, tmp_path, partial(RollingCallCounts, spark), "call_log")
     feed.deliver([call("1", "a", "2024-06-15"), call("2", None, "2024-06-15")])
     feed.deliver([call("3", "a", "2024-06-14 23:59")], crash=True)
     counts = by_key(feed.deliver([call("4", "a", "2024-06-08")]), "data_week", "calls")
@@ -102,7 +104,7 @@ def test_a_call_counts_in_thirteen_weeks_however_late_it_is_entered(spark, tmp_p
 
 
 def test_calls_and_scripts_meet_whichever_arrives_first(spark, tmp_path):
-    feed = Feed(spark, tmp_path, lambda folder: CallFollowUps(spark, folder), "call_log", "rx_facts")
+    feed = Feed(spark, tmp_path, partial(CallFollowUps, spark), "call_log", "rx_facts")
     scripts = [fact("a", f"2024-06-{day:02}", day) for day in (1, 15, 15, 16)]
     assert values(feed.deliver([call("early", "b", "2024-06-01 23:00")], scripts)) == []
     more = [fact("b", "2024-06-02", 1), fact("b", "2024-06-03", -1), fact("a", "2024-06-15", 1)]
@@ -116,7 +118,7 @@ def test_a_late_call_bridges_two_sessions(spark, tmp_path):
     def calls(*times, **more):
         return [call(time, time=f"2024-06-10 {time}", rep_id="r", **more) for time in times]
 
-    feed = Feed(spark, tmp_path, lambda folder: RepSessions(spark, folder), "call_log")
+    feed = Feed(spark, tmp_path, partial(RepSessions, spark), "call_log")
     assert feed.deliver(calls("09:00", "12:00", "13:30:01", call_status="Submitted")).count() == 3
     assert values(feed.deliver(calls("10:30", "08:00"), crash=True)) == [
         ("r", datetime(2024, 6, 10, 8), datetime(2024, 6, 10, 12), 4, 2),
@@ -129,8 +131,9 @@ def test_the_restricted_list_follows_the_latest_effective_update(spark, tables,
         row = {"update_id": number, "rel_id": rel_id, "change_type": change, "pdrp_indicator": flag}
         return row | {"effective_date": f"2024-01-0{day}"}
 
-    feed = Feed(spark, tmp_path, lambda folder: RestrictedPrescribers(tables, folder), "prescriber_updates")
-    listed = feed.deliver([update(1, "a", 5, "Y"), update(2, "b", 1, "Y"), update(3, "b", 9, None, "?")])
+    feed = Feed(spark, tmp_path, partial(RestrictedPrescribers, tables), "prescriber_updates")
+    invalid = update(3, "b", 9, None, change="amend")
+    listed = feed.deliver([update(1, "a", 5, "Y"), update(2, "b", 1, "Y"), invalid])
     assert by_key(listed, "rel_id", "updates_seen") == {"a": 1, "b": 1, "hidden": 0}
     later = [update(1, "a", 5, "Y"), update(4, "a", 4, None), update(5, "b", 1, "Y", "delete")]
     assert values(feed.deliver([*later, update(6, "hidden", 2, "Y")], crash=True)) == [

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,17 +91,27 @@ def test_deliveries_are_validated_and_count_once(spark, tmp_path):
         delivered.ingest(str(inbox))
         delivered.ingest(str(inbox))
 
-    row = ("007", "RA1", date(2024, 5, 31), Decimal("-1.5"), None, datetime(2024, 6, 5, 2), "202405")
+    loaded_at = datetime(2024, 6, 5, 2)
+    row = ("007", "RA1", date(2024, 5, 31), Decimal("-1.5"), None, loaded_at, "202405")
     assert values(delivered.accepted()) == [row, row]
     rejected = by_key(delivered.quarantined(), "rel_id", "outcome")
     assert list(rejected.values()) == [outcomes[line] for line in bad]
     assert "20240230" in by_key(delivered.quarantined(), "rel_id", "unparsable")["f"]
     assert delivered.summary().agg(F.sum("row_count")).first()[0] == len(outcomes) + 1
 
+    (inbox / "swapped.csv").write_text(f"{heading.replace('trx,nrx', 'nrx,trx')}\n{good}")
+    with pytest.raises(StreamingQueryException):
+        delivered.ingest(str(inbox))
+    assert values(delivered.accepted()) == [row, row]
+
 
 def test_weekly_totals_follow_late_rows_reversals_and_replays(spark, tmp_path, either_size):
     batches = {
-        "one": [fact("a", "2024-06-07", 2), fact("a", "2024-06-08", 5), fact(None, "2024-06-08", 1)],
+        "one": [
+            fact("a", "2024-06-07", 2),
+            fact("a", "2024-06-08", 5),
+            fact(None, "2024-06-08", 1),
+        ],
         "empty": [],
         "two": [fact("a", "2024-06-01", -2, loaded_at="2024-07-01"), fact("a", None, 1)],
     }
@@ -121,9 +132,15 @@ def test_the_master_does_not_depend_on_the_order_of_its_updates(spark, tmp_path,
 
     batches = [
         [update(1, "a", "delete", 5), update(2, "b", "upsert", 1, "Two"), update(3, "c", "fix", 1)],
-        [update(4, "a", "upsert", 4, "Late"), update(5, "b", "upsert", 1), update(6, "c", "delete", None)],
+        [
+            update(4, "a", "upsert", 4, "Late"),
+            update(5, "b", "upsert", 1),
+            update(6, "c", "delete", None),
+            update(7, "new", "upsert", 2, "New"),
+            update(7, "new", "upsert", 2, "New"),
+            update(8, "nobody", "delete", 2),
+        ],
     ]
-    batches[1] += [update(7, "new", "upsert", 2, "New")] * 2 + [update(8, "nobody", "delete", 2)]
     master = PrescriberMaster(spark, str(tmp_path))
     master.open_with(frame(spark, "prescribers", [{"rel_id": i, "city": "Old"} for i in "abc"]))
     for number in order:
@@ -161,4 +178,5 @@ def test_checks_store_the_rows_that_they_find(spark, awkward_dir, tmp_path):
     assert values(read(f"{folder}/call_log_without_duplicates")) == values(kept)
 
     unmatched = call_account_matching(spark, awkward_dir, folder).where("matched_by = 'none'")
-    assert values(read(f"{folder}/unmatched_calls")) == values(calls.join(unmatched, "call_id", "semi"))
+    to_look_at = calls.join(unmatched, "call_id", "left_semi")
+    assert values(read(f"{folder}/unmatched_calls")) == values(to_look_at)

@@ -16,11 +16,12 @@ MAP = [{"zip": "1", "region": "R", "district": "D", "territory": "T"}]
 
 def company(folder, totals: dict, flags: dict | None = None, **more) -> str:
     """One territory, whose prescribers wrote the given focus volumes in the data week."""
+    flags = flags or {}
     return write_tables(
         folder,
         zip_alignment=MAP,
         prescribers=[
-            {"rel_id": name, "last_name": name, "zip": "1", "pdrp_indicator": (flags or {}).get(name)}
+            {"rel_id": name, "last_name": name, "zip": "1", "pdrp_indicator": flags.get(name)}
             for name in totals
         ],
         rx_facts=[fact(name, "2024-06-10", trx) for name, trx in totals.items()],
@@ -56,10 +57,15 @@ def test_months_may_reach_back_further_than_the_year(spark, tmp_path):
     data = write_tables(
         tmp_path,
         prescribers=[{"rel_id": "a"}, {"rel_id": "too early"}],
-        rx_facts=[fact("a", "2023-06-01", 3), fact("a", "2024-05-31", 1), fact("too early", "2023-06-01", 1)],
+        rx_facts=[
+            fact("a", "2023-06-01", 3),
+            fact("a", "2024-05-31", 1),
+            fact("too early", "2023-06-01", 1),
+        ],
     )
     ranked = detail.ranked_detail(spark, data, Settings(data_week=date(2024, 5, 31)))
-    assert values(ranked, "rel_id", "region", "focus_trx", "focus_202306") == [("a", "*Unassigned", 1, 3)]
+    shown = ("rel_id", "region", "focus_trx", "focus_202306")
+    assert values(ranked, *shown) == [("a", "*Unassigned", 1, 3)]
 
 
 def test_calls_count_through_the_whole_last_day(spark, tmp_path):
@@ -71,7 +77,8 @@ def test_calls_count_through_the_whole_last_day(spark, tmp_path):
 def test_ties_share_a_rank_and_masked_rows_follow_in_name_order(spark, tmp_path, either_size):
     totals = {"z": 9, "b": 7, "a": 7, "c": 3, "m": 1, "n": 8, "idle": 0}
     data = company(tmp_path, totals, {"z": "Y", "m": "Y", "n": "N"})
-    assert values(reports.region_report(spark, data), "row_no", "rel_id", "region_rank", "share") == [
+    report = reports.region_report(spark, data)
+    assert values(report, "row_no", "rel_id", "region_rank", "share") == [
         (2, "a", 3, 1),
         (3, "b", 3, 1),
         (4, "c", 5, 1),
@@ -100,15 +107,20 @@ def test_territory_sheets_select_by_rank_and_not_by_volume(spark, tmp_path):
 
 
 def test_a_writer_is_new_after_103_weeks_without_a_whole_script(spark, tmp_path):
-    earlier = {"back": ("2022-06-17", 1), "not yet": ("2022-06-18", 1), "dabbled": ("2024-01-01", "0.9")}
+    earlier = {
+        "back": ("2022-06-17", 1),
+        "not yet": ("2022-06-18", 1),
+        "dabbled": ("2024-01-01", "0.9"),
+    }
     facts = [fact(name, *before) for name, before in earlier.items()]
     facts += [fact(name, "2024-06-08", 1) for name in earlier]
     facts += [fact("halves", "2024-06-14", "0.5")] * 2 + [fact("half", "2024-06-14", "0.5")]
+    ids = {row["rel_id"] for row in facts}
     data = write_tables(
         tmp_path,
         rx_facts=facts,
         zip_alignment=MAP,
-        prescribers=[{"rel_id": i, "zip": "1", "city": "Vendor"} for i in {f["rel_id"] for f in facts}],
+        prescribers=[{"rel_id": i, "zip": "1", "city": "Vendor"} for i in ids],
         call_plan=[{"rel_id": "back", "zip": "1"}],
     )
     new = reports.new_this_week_report(spark, data).where("area_level = 'district'")

@@ -91,7 +91,7 @@ def read_workbook(file: Path | bytes) -> Tabs:
 
 
 def as_cells(values) -> list:
-    """A row's values as ``read_workbook`` returns them: dates as text, no empty cells at the end."""
+    """Values as ``read_workbook`` returns them: dates as text, no empty cells at the end."""
     cells = [value.isoformat() if isinstance(value, date) else value for value in values]
     while cells and cells[-1] is None:
         cells.pop()
