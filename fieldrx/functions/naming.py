@@ -10,7 +10,7 @@ from html import escape
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldrx.settings import Settings
+from fieldrx.settings import LEVELS, Settings
 
 # Fixed wording: the new-writer tab, the subject line and the warning on a redirected message.
 NEW_WRITER_SHEET = "New This Week"
@@ -32,7 +32,7 @@ def writer_file_name(settings: Settings) -> Column:
     return F.format_string(
         "%s %s %s %s.xlsx",
         F.lit(settings.file_prefix),
-        F.when(level == "region", level).otherwise(F.initcap(level)),
+        F.when(level == "region", level).otherwise(_level_title()),
         F.lit(settings.data_week.isoformat()),
         F.when(level == "territory", in_district).otherwise(name),
     )
@@ -67,7 +67,7 @@ def label_month_columns(headings: Column, settings: Settings) -> Column:
 
 def message_subject(settings: Settings) -> Column:
     week = F.lit(settings.data_week.isoformat())
-    return F.format_string(SUBJECT, F.initcap("area_level"), "area_name", week)
+    return F.format_string(SUBJECT, _level_title(), "area_name", week)
 
 
 def message_body(template: Column, settings: Settings) -> Column:
@@ -80,3 +80,8 @@ def message_body(template: Column, settings: Settings) -> Column:
 
 def redirect_banner(test_to: Sequence[str]) -> Column:
     return F.lit(BANNER.format(items="".join(f"<li>{escape(to)}</li>" for to in test_to)))
+
+
+def _level_title() -> Column:
+    # Not ``initcap``, whose first call costs every executor seconds to build its Unicode tables.
+    return F.coalesce(*(F.when(F.col("area_level") == level, level.title()) for level in LEVELS))

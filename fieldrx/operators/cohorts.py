@@ -12,9 +12,17 @@ from fieldrx.settings import Settings
 
 ADDRESS = ("address", "city", "state", "zip")
 NEW_WRITER_COLUMNS = (
-    *("region", "district", "territory", "pdrp_indicator", "last_name", "first_name"),
+    "region",
+    "district",
+    "territory",
+    "pdrp_indicator",
+    "last_name",
+    "first_name",
     *ADDRESS,
-    *("specialty", "in_call_plan", "npi", "data_week"),
+    "specialty",
+    "in_call_plan",
+    "npi",
+    "data_week",
 )
 
 

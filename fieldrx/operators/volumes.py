@@ -34,12 +34,6 @@ def focus_totals(rx: DataFrame, settings: Settings, period: Period) -> DataFrame
     return focus_facts(rx, settings, period).groupBy("rel_id").agg(total().alias("focus_trx"))
 
 
-def positive_totals(facts: DataFrame, by: Column | str) -> DataFrame:
-    """``trx`` per prescriber and ``by``, where reversals leave it above 0."""
-    totals = facts.dropna(subset="rel_id").groupBy("rel_id", by).agg(total().alias("trx"))
-    return totals.where(F.col("trx") > 0)
-
-
 def weekly_totals(facts: DataFrame, settings: Settings, *measures: Column) -> DataFrame:
     """``trx`` and further ``measures`` per prescriber and ``week_ending``."""
     week = week_ending("rx_date", settings.data_week).alias("week_ending")
@@ -48,13 +42,34 @@ def weekly_totals(facts: DataFrame, settings: Settings, *measures: Column) -> Da
 
 
 def conditional_totals(
-    facts: DataFrame, conditions: Mapping[str, Column], keys: Sequence[str] = ("rel_id",)
+    facts: DataFrame,
+    conditions: Mapping[str, Column],
+    keys: Sequence[str] = ("rel_id",),
+    **measures: Column,
 ) -> DataFrame:
-    """One ``trx`` total per named condition, all in a single pass; null where no fact meets it."""
-    units = F.col("_units")
+    """One ``trx`` total per named condition, null where no fact meets it, and further ``measures``.
+
+    A column per week or product, in place of a row, leaves the result partitioned by prescriber.
+    The facts are then shuffled once, and a join on ``rel_id`` does not move them again.
+    """
+    sums = {name: F.sum(F.when(met, F.col("_units"))) for name, met in conditions.items()}
     by_key = facts.withColumn("_units", thousandths("trx")).groupBy(*keys)
-    sums = by_key.agg(*(F.sum(F.when(met, units)).alias(name) for name, met in conditions.items()))
-    return sums.selectExpr(*keys, *map(from_thousandths, conditions))
+    totals = by_key.agg(*(value.alias(name) for name, value in (sums | measures).items()))
+    return totals.selectExpr(*keys, *map(from_thousandths, conditions), *measures)
+
+
+def product_totals(rx: DataFrame, products: Sequence[str], period: Period) -> DataFrame:
+    """``by_product`` per prescriber: a map from each of ``products`` to its ``trx``."""
+    conditions = {f"trx_{at}": F.col("product") == code for at, code in enumerate(products)}
+    totals = conditional_totals(facts_of(rx, products, period), conditions)
+    by_product = F.map_from_arrays(F.lit(list(products)), F.array(*conditions))
+    return totals.select("rel_id", by_product.alias("by_product"))
+
+
+def written_products(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``product`` of its ``by_product`` whose ``trx`` is above 0."""
+    entries = rows.select("*", F.explode_outer("by_product").alias("product", "trx"))
+    return entries.where(F.col("trx") > 0).drop("by_product")
 
 
 def prescriber_volumes(rx: DataFrame, settings: Settings) -> DataFrame:
@@ -91,13 +106,20 @@ def monthly_volume(rx: DataFrame, settings: Settings) -> DataFrame:
 
 def recent_activity(rx: DataFrame, settings: Settings) -> DataFrame:
     """The last quarter's focus totals per prescriber, with the first and last week above 0."""
-    facts = focus_facts(rx, settings, settings.quarter)
-    weeks = weekly_totals(facts, settings, total("nrx").alias("nrx"))
-    active_week = F.when(F.col("trx") > 0, F.col("week_ending"))
-    return weeks.groupBy("rel_id").agg(
-        total("trx").alias("trx"),
-        total("nrx").alias("nrx"),
-        F.min(active_week).alias("first_week"),
-        F.max(active_week).alias("last_week"),
-        total("trx", F.col("week_ending") == settings.data_week).alias("trx_this_week"),
+    weeks = {
+        f"week_{back}": settings.weeks_earlier(back).week for back in range(settings.quarter_weeks)
+    }
+    totals = conditional_totals(
+        focus_facts(rx, settings, settings.quarter).where("rel_id IS NOT NULL"),
+        {"trx": F.lit(True)} | {name: week.covers("rx_date") for name, week in weeks.items()},
+        nrx=total("nrx"),
+    )
+    active_weeks = F.array(*(F.when(F.col(name) > 0, week.last) for name, week in weeks.items()))
+    return totals.select(
+        "rel_id",
+        "trx",
+        "nrx",
+        F.array_min(active_weeks).alias("first_week"),
+        F.array_max(active_weeks).alias("last_week"),
+        F.coalesce("week_0", F.lit(0)).alias("trx_this_week"),
     )

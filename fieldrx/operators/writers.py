@@ -29,8 +29,17 @@ from fieldrx.settings import LEVELS, Settings
 HIERARCHY_RANKS = {f"{level}_rank": LEVELS[: depth + 1] for depth, level in enumerate(LEVELS)}
 
 IDENTITY = (
-    *("last_name", "first_name", "middle_initial", "title"),
-    *("address1", "address2", "city", "state", "zip", "specialty", "tier"),
+    "last_name",
+    "first_name",
+    "middle_initial",
+    "title",
+    "address1",
+    "address2",
+    "city",
+    "state",
+    "zip",
+    "specialty",
+    "tier",
 )
 INDICATORS = ("share", "trend", "market_trend")
 

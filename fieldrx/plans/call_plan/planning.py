@@ -85,10 +85,15 @@ def call_plan_reach(spark: SparkSession, data_dir: str, settings: Settings = DEF
         F.count_if(wrote & F.col("calls").isNotNull()).alias("reached_writers"),
     )
     return counts.select(
-        *("terr_number", "tier", "targets", "calls", "reached"),
+        "terr_number",
+        "tier",
+        "targets",
+        "calls",
+        "reached",
         ratio(F.col("reached"), F.col("targets")).alias("reach"),
         ratio(F.col("calls"), F.col("reached")).alias("frequency"),
-        *("writers", "reached_writers"),
+        "writers",
+        "reached_writers",
     )
 
 

@@ -35,8 +35,15 @@ def recent_rx_summary(
     placed = tables.prescribers.join(tables.zip_alignment_pcp, "zip", "left")
     summary = recent_activity(tables.rx_facts, settings).join(placed, "rel_id", "left")
     summary = summary.select(
-        *("rel_id", "trx", "nrx", "first_week", "last_week"),
-        *(F.col("zip").alias("zip_code"), "territory", "district", "trx_this_week"),
+        "rel_id",
+        "trx",
+        "nrx",
+        "first_week",
+        "last_week",
+        F.col("zip").alias("zip_code"),
+        "territory",
+        "district",
+        "trx_this_week",
     )
     return store_table(as_doubles(summary), f"{output_folder(spark, output_dir)}/recent_rx_summary")
 

@@ -60,7 +60,8 @@ def duplicate_calls(
     spans = slots.withColumn("first_call", F.col("first.call_date_time"))
     visit = Window.partitionBy(*pair, "session_no")
     visits = number_sessions(spans, pair, gap).select(
-        *(*pair, "slot"),
+        *pair,
+        "slot",
         F.min("first").over(visit).alias("kept"),
         F.sum("calls").over(visit).alias("visit_size"),
     )

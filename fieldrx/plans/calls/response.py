@@ -33,7 +33,11 @@ def last_call_before_adoption(
     earlier = F.expr("account_id = rel_id AND call_date < first_rx_date")
     courted = adopters.join(days, earlier, "left").groupBy("rel_id", "first_rx_date")
     return courted.agg(total("calls").alias("calls_before"), F.max("last").alias("last")).select(
-        *("rel_id", "first_rx_date", "calls_before", "last.call_id", "last.rep_id"),
+        "rel_id",
+        "first_rx_date",
+        "calls_before",
+        "last.call_id",
+        "last.rep_id",
         F.datediff("first_rx_date", F.col("last.call_date_time").cast("date")).alias("days_to_rx"),
     )
 
@@ -66,6 +70,9 @@ def call_response_windows(
     volumes = near.groupBy(*visit).agg(*(value.alias(name) for name, value in windows.items()))
     responses = lookup(calls, as_doubles(volumes), visit).fillna(0.0)
     return responses.select(
-        *("call_id", F.col("rel_id").alias("account_id"), "call_date", *windows),
+        "call_id",
+        F.col("rel_id").alias("account_id"),
+        "call_date",
+        *windows,
         (F.date_add("call_date", days) <= settings.data_week).alias("is_complete"),
     )

@@ -37,7 +37,11 @@ def area_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     lowest_named = (F.when(F.col(level).isNotNull(), level) for level in reversed(LEVELS))
     scorecard = scores.select(
         F.coalesce(*lowest_named, F.lit("national")).alias("area_level"),
-        *(*LEVELS, "prescriber_count", "writers", "focus_trx", "market_trx"),
+        *LEVELS,
+        "prescriber_count",
+        "writers",
+        "focus_trx",
+        "market_trx",
         market_share().alias("share"),
         trend("focus_quarter", "focus_trx", settings).alias("trend"),
         "calls",
@@ -66,7 +70,11 @@ def product_share_by_month(
     in_time = Window.partitionBy("district", "product").orderBy("month")
     follows_on = F.lag("month").over(in_time) == F.add_months("month", -1)
     shares = rows.withColumn("share", ratio(F.col("trx"), market)).select(
-        *("district", month_label("month").alias("report_month"), "product", "trx", "share"),
+        "district",
+        month_label("month").alias("report_month"),
+        "product",
+        "trx",
+        "share",
         F.when(follows_on, F.lag("share").over(in_time)).alias("previous_share"),
     )
     return as_doubles(shares)

@@ -14,8 +14,8 @@ from fieldrx.operators.volumes import (
     conditional_totals,
     facts_of,
     focus_facts,
-    market_basket,
-    positive_totals,
+    product_totals,
+    written_products,
 )
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sinks.tables import store_table
@@ -26,9 +26,9 @@ from fieldrx.storage import checkpoint, output_folder
 def top_writers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each territory's top ten writers of the focus product and of every rival, ties included."""
     tables = Tables(spark, data_dir)
-    totals = positive_totals(market_basket(tables.rx_facts, settings, settings.year), "product")
+    totals = product_totals(tables.rx_facts, settings.market_products, settings.year)
     placed = totals.join(align_prescribers(tables.prescribers, tables.zip_alignment), "rel_id")
-    entries = placed.select("rel_id", "product", *LEVELS, FLAG, "trx")
+    entries = written_products(placed).select("rel_id", "product", *LEVELS, FLAG, "trx")
     contest, order = ["product", *LEVELS], [F.desc("trx")]
     top = top_per_group(entries, contest, order, settings.top_rank, "writer_rank", ties=True)
     return as_doubles(top)
@@ -57,7 +57,10 @@ def rank_history_backfill(
     week_before = Window.partitionBy("rel_id").orderBy("back").rangeBetween(1, 1)
     history = ranked.select(
         F.date_sub(F.lit(settings.data_week), F.col("back") * 7).alias("data_week"),
-        *("rel_id", *LEVELS, "focus_trx", "territory_rank"),
+        "rel_id",
+        *LEVELS,
+        "focus_trx",
+        "territory_rank",
         F.max("territory_rank").over(week_before).alias("previous_rank"),
     )
     path = f"{output_folder(spark, output_dir)}/rank_history"
@@ -71,7 +74,8 @@ def market_deciles(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     total is taken over the distinct volumes and then joined back.
     """
     facts = facts_of(Tables(spark, data_dir).rx_facts, settings.classified_products, settings.year)
-    writers = checkpoint(positive_totals(facts, product_class(settings).alias("product_class")))
+    by_class = facts.groupBy("rel_id", product_class(settings).alias("product_class"))
+    writers = checkpoint(by_class.agg(total().alias("trx")).where("rel_id IS NOT NULL AND trx > 0"))
     step = ["product_class", "trx"]
     steps = checkpoint(writers.groupBy(*step).agg(F.sum("trx").alias("volume")))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.periods import month_label
 from fieldrx.operators.geography import credit_areas
-from fieldrx.operators.volumes import market_basket, positive_totals
+from fieldrx.operators.volumes import market_basket, product_totals, written_products
 from fieldrx.settings import ALL, DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
 from fieldrx.sources.tables import Tables
@@ -63,8 +63,9 @@ def approx_volume_percentiles(
 ) -> DataFrame:
     """The median and upper percentiles of a writer's yearly volume, as a guide to tier cut-offs."""
     tables = Tables(spark, data_dir)
-    totals = positive_totals(market_basket(tables.rx_facts, settings, settings.year), "product")
-    writers = totals.join(tables.prescribers.fillna({"specialty": "unknown"}), "rel_id")
+    totals = product_totals(tables.rx_facts, settings.market_products, settings.year)
+    master = tables.prescribers.fillna({"specialty": "unknown"})
+    writers = written_products(totals.join(master, "rel_id"))
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx(
         F.col("trx").cast("double"), list(quantiles.values()), PERCENTILE_ACCURACY

@@ -71,7 +71,8 @@ def propose_moves(zips: DataFrame) -> DataFrame:
     rooms = (
         territories.where("surplus < 0")
         .selectExpr(*DISTRICT, "terr_number AS receiver", "-surplus AS room")
-        .withColumn("start", sum_before("room", DISTRICT, [F.desc("room"), "receiver"]))
+        .withColumn("at", sum_before("room", DISTRICT, [F.desc("room"), "receiver"]))
     )
-    fitting = moved.join(rooms, DISTRICT).where("start <= at AND at < start + room")
-    return fitting.select("zip", "receiver")
+    line = moved.unionByName(rooms, allowMissingColumns=True)
+    last_room = F.last("receiver", ignorenulls=True).over(district.orderBy("at", "zip"))
+    return line.select("zip", last_room.alias("receiver")).where("zip IS NOT NULL")

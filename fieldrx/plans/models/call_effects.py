@@ -71,7 +71,11 @@ def call_uplift(
     today, held_back, *earlier = cutoffs = [0, 1, 2, 3]
     is_past = F.col("cutoff").isin(earlier)
     snapshots = prescriber_snapshots(tables, settings, cutoffs).selectExpr(
-        *("rel_id", "cutoff", "specialty", "calls_quarter", *FEATURES),
+        "rel_id",
+        "cutoff",
+        "specialty",
+        "calls_quarter",
+        *FEATURES,
         "log1p(greatest(next_trx, 0)) AS volume",
         "log1p(next_calls) AS effort",
     )

@@ -93,6 +93,12 @@ def _manifest(
     active = by_area.agg(F.count("trx").alias("rows_with_trx"))
     counted = areas.join(files, "file_name").join(active, list(AREA_NAME), "left")
     return counted.fillna({"rows_with_trx": 0}).select(
-        *(*AREA_NAME, "area_code", F.lit(settings.data_week).alias("data_week"), "file_name"),
-        *("row_count", "rows_with_trx", "recipient", "subject"),
+        *AREA_NAME,
+        "area_code",
+        F.lit(settings.data_week).alias("data_week"),
+        "file_name",
+        "row_count",
+        "rows_with_trx",
+        "recipient",
+        "subject",
     )

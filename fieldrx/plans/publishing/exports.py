@@ -54,6 +54,14 @@ def spreadsheet_text_export(
     schema = rows.drop(*AREA_NAME).schema
     write_sheet_csv(rows, schema.names, folder)
     return read_sheet_csv(spark, folder, schema).select(
-        *("rel_id", "territory", "row_no", "last_name", "address1", "address2"),
-        *("zip", "npi", "data_week", "focus_trx"),
+        "rel_id",
+        "territory",
+        "row_no",
+        "last_name",
+        "address1",
+        "address2",
+        "zip",
+        "npi",
+        "data_week",
+        "focus_trx",
     )

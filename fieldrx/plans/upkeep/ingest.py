@@ -43,8 +43,14 @@ def extract_database(
     calls = store_table(calls, f"{folder}/call_log.parquet")
     zips = store_table(zips, f"{folder}/zip_alignment_pcp.parquet")
     return calls.join(zips, calls.zip_code == zips.zip, "left").select(
-        *("call_id", "account_id", "call_date_time", "call_status", "zip_code", "custom_1"),
-        *("terr_number", "dist_number"),
+        "call_id",
+        "account_id",
+        "call_date_time",
+        "call_status",
+        "zip_code",
+        "custom_1",
+        "terr_number",
+        "dist_number",
     )
 
 

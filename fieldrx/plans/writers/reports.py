@@ -58,8 +58,17 @@ def national_writer_report(
     tables = Tables(spark, data_dir)
     detail, calls = _detail_and_calls(tables, settings, stored_dir)
     return build_national_rows(detail, tables.prescribers, calls, settings).select(
-        *("rel_id", "area_name", F.lit(NATION_CODE).alias("area_code"), "row_no", "national_rank"),
-        *("district", "territory", "calls", "share", "trend", "focus_trx"),
+        "rel_id",
+        "area_name",
+        F.lit(NATION_CODE).alias("area_code"),
+        "row_no",
+        "national_rank",
+        "district",
+        "territory",
+        "calls",
+        "share",
+        "trend",
+        "focus_trx",
     )
 
 

@@ -87,7 +87,13 @@ def write_workbooks(sheets: DataFrame, blocks: DataFrame, folder: str, receipts:
                 stream.write(json.dumps(receipt).encode())
 
     parts = sheets.join(blocks, list(SHEET_SOURCE), "left").select(
-        *("file_name", "sheet_no", "sheet_name", "rows_before", "block_no", "rows", "block"),
+        "file_name",
+        "sheet_no",
+        "sheet_name",
+        "rows_before",
+        "block_no",
+        "rows",
+        "block",
         F.when(F.coalesce("block_no", F.lit(0)) == 0, heading_xml("headings")).alias("headings"),
     )
     by_file = parts.repartition(spark.sparkContext.defaultParallelism, "file_name")

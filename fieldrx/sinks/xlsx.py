@@ -20,8 +20,13 @@ _SHEETS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats"
 
-_LOOKS_ESCAPED = re.compile("_(?=x[0-9A-Fa-f]{4})")
-_NOT_IN_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+# The characters that XML cannot hold, or would turn into a line feed, and how a sheet spells them.
+_ESCAPES = {
+    chr(code).encode(): b"&#13;" if chr(code) == "\r" else b"_x%04X_" % code
+    for code in (*range(0x20), 0xFFFE, 0xFFFF)
+    if chr(code) not in "\t\n"
+}
+_LOOKS_ESCAPED = re.compile(b"_(?=x[0-9A-Fa-f]{4})")
 _NOT_IN_TAB_NAME = re.compile(r"[\[\]:*?/\\\x00-\x1f]|^'|'$")
 
 
@@ -34,8 +39,7 @@ class Block(NamedTuple):
 
 
 def compress(xml: str, last: bool = False) -> Block:
-    escaped = _LOOKS_ESCAPED.sub("_x005F_", xml).replace("\r", "&#13;")
-    raw = _NOT_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", escaped).encode()
+    raw = _escape(xml.encode())
     deflater = zlib.compressobj(level=2, wbits=-zlib.MAX_WBITS)
     data = deflater.compress(raw) + deflater.flush(zlib.Z_FINISH if last else zlib.Z_SYNC_FLUSH)
     return Block(data, len(raw), zlib.crc32(raw))
@@ -113,6 +117,16 @@ class WorkbookWriter:
         archive.start_dir = archive.fp.tell()
 
 
+def _escape(xml: bytes) -> bytes:
+    """Hardly any block needs this, and a plain search finds that out much faster than a pattern."""
+    if b"_" in xml:
+        xml = _LOOKS_ESCAPED.sub(b"_x005F_", xml)
+    for character, spelling in _ESCAPES.items():
+        if character[:1] in xml:
+            xml = xml.replace(character, spelling)
+    return xml
+
+
 def _content_type(part: str, kind: str) -> str:
     media_type = f"{_MEDIA}-officedocument.spreadsheetml.{kind}+xml"
     return f'<Override PartName="/xl/{part}" ContentType="{media_type}"/>'
