@@ -17,6 +17,12 @@ def total(column: str = "trx", where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def fact_total(column: str = "trx", where: Column | None = None) -> Column:
+    """``total`` for the counts of raw facts, which are many enough to be worth adding faster."""
+    units = thousandths(column) if where is None else F.when(where, thousandths(column))
+    return F.coalesce(F.sum(units), F.lit(0)) * F.expr("0.001")
+
+
 def thousandths(column: str) -> Column:
     """A count as a whole number, 0 for null. Sums of these are as exact as decimals, and faster."""
     return F.expr(f"coalesce(bigint(`{column}` * 1000), 0)")

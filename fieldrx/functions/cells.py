@@ -1,4 +1,4 @@
-"""Rows rendered as the XML of an .xlsx sheet."""
+"""Rows rendered as the XML of an .xlsx sheet, and cells read back from that XML."""
 
 from collections.abc import Sequence
 
@@ -18,6 +18,22 @@ def heading_xml(headings: str) -> Column:
     return _row("1", f"transform({headings}, (h, i) -> {_cell('i', '1', 'h', StringType())})")
 
 
+def row_line(xml: str) -> Column:
+    """The number on its tab of the rendered row in the column ``xml``."""
+    return F.substring_index(F.substring_index(xml, '"', 2), '"', -1).cast("long")
+
+
+def cell_text(xml: str, index: int) -> Column:
+    """The value at position ``index`` (from 0) of a rendered row; null if it has no such cell."""
+    letters = (chr(64 + index // 26) if index >= 26 else "") + chr(65 + index % 26)
+    # The match keeps the closing bracket before the value, which tells empty text from no match.
+    found = F.regexp_extract(xml, rf'<c r="{letters}\d+"[^>]*>(?:<v|<is><t[^>]*)(>[^<]*)', 1)
+    text = F.substr(F.nullif(found, F.lit("")), F.lit(2))
+    for entity, character in {"&lt;": "<", "&gt;": ">", "&#13;": "\r", "&amp;": "&"}.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
+
+
 def _row(line: str, cells: str) -> Column:
     return F.expr(f"""concat_ws('', '<row r="', {line}, '">', {cells}, '</row>')""")
 

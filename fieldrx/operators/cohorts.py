@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import total
+from fieldrx.functions.amounts import fact_total
 from fieldrx.functions.periods import Period, weeks_between
 from fieldrx.operators.geography import align_prescribers, by_listed_area
 from fieldrx.operators.privacy import is_restricted
@@ -85,5 +85,5 @@ def new_writers_by_area(
 def sunset_writers(rx: DataFrame, settings: Settings) -> DataFrame:
     """``retired_trx`` per id that wrote a retired product in the data week."""
     facts = facts_of(rx, settings.retired_products, settings.week)
-    totals = facts.groupBy("rel_id").agg(total().alias("retired_trx"))
+    totals = facts.groupBy("rel_id").agg(fact_total().alias("retired_trx"))
     return totals.where(F.col("retired_trx") > 0)

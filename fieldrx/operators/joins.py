@@ -1,31 +1,64 @@
 """Joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldrx.storage import checkpoint_sized
-
-Transform = Callable[[DataFrame], DataFrame]
+from fieldrx.storage import broadcast_if_small, checkpoint_measured, size_in_bytes
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a derived ``table`` with one row per key.
 
     Adaptive execution cannot split a skewed join that sits directly on an aggregation, so the
-    table is checkpointed first. That also counts it: a small one is broadcast, and ``rows`` is
+    table is checkpointed first. That also measures it: a small one is broadcast, and ``rows`` is
     then not shuffled at all.
     """
-    table, is_small = checkpoint_sized(table)
-    return rows.join(F.broadcast(table) if is_small else table, list(keys), how)
+    table, measured = checkpoint_measured(table, size=size_in_bytes(table.schema))
+    return rows.join(broadcast_if_small(table, measured["size"]), list(keys), how)
+
+
+class KeyFilter:
+    """Selects from large tables by the keys of a smaller frame, such as one batch of changes.
+
+    The frame is computed once, on first use. That also finds the range of its first key, which
+    lets a scan skip files, and the size of its keys, which are broadcast if they are few.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._source, self.keys = rows, list(keys)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._stored[0]
+
+    @property
+    def bounds(self) -> tuple[Column, Column]:
+        """The lowest and highest value of the first key; both null if there are no rows."""
+        return F.lit(self._stored[1]["low"]), F.lit(self._stored[1]["high"])
+
+    def matching(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the keys."""
+        return self.sharing(table.where(F.col(self.keys[0]).between(*self.bounds)), *self.keys)
+
+    def sharing(self, table: DataFrame, *columns: str) -> DataFrame:
+        """The rows of ``table`` that agree with one of the keys in just these ``columns``."""
+        return table.join(self._values(columns), list(columns), "left_semi")
+
+    def excluding(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have none of the keys."""
+        return table.join(self._values(self.keys), self.keys, "left_anti")
 
+    def _values(self, columns: Sequence[str]) -> DataFrame:
+        return broadcast_if_small(self.rows.select(*columns), self._stored[1]["size"])
 
-def key_filter(keys: DataFrame) -> Transform:
-    """A filter, for use on several tables, that keeps the rows matching a row of ``keys``."""
-    distinct, is_small = checkpoint_sized(keys.distinct())
-    wanted = F.broadcast(distinct) if is_small else distinct
-    return lambda rows: rows.join(wanted, keys.columns, "left_semi")
+    @cached_property
+    def _stored(self) -> tuple[DataFrame, dict[str, Any]]:
+        first, size = self.keys[0], size_in_bytes(self._source.schema[key] for key in self.keys)
+        return checkpoint_measured(self._source, size=size, low=F.min(first), high=F.max(first))
 
 
 def join_within_days(

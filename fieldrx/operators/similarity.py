@@ -1,42 +1,91 @@
-"""An exact join on edit distance that never compares all texts of a block."""
+"""An exact join on edit distance that never compares all texts of a block.
+
+Two searches share the work. Most texts are settled by a dozen keys each, made of pieces of the
+text. Where too many texts share a piece, such as a common first name in a crowded ZIP, they go on
+to a search with about a hundred keys each, which only nearly equal texts can share.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldrx.operators.joins import lookup
 from fieldrx.storage import checkpoint
 
+# The texts that share a piece are compared directly if they are no more than this many.
+TEXTS_PER_PIECE = 64
+
 
 def similar_texts(texts: DataFrame, block: str, text: str, max_edits: int) -> DataFrame:
     """The pairs of texts of one ``block`` that are at most ``max_edits`` edits apart.
 
     ``texts`` has one row per block and text. Each pair is returned once, as the two rows in the
     structs ``a`` and ``b`` and their ``distance``.
-
-    Two such texts become equal when at most ``max_edits`` characters are deleted from each, so the
-    texts are joined on their deletion variants. Only texts that are nearly equal share a variant,
-    which keeps the work in line with the input and the result, however crowded a block is.
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.repartition(tasks)
+    dealt = texts.repartition(tasks, block, text)
     numbered = checkpoint(
         dealt.selectExpr("monotonically_increasing_id() AS id", "struct(*) AS row")
     )
+    plain = numbered.selectExpr("id", f"row.{block} AS block", f"row.{text} AS text")
 
-    variants = numbered.selectExpr("id", f"row.{block} AS block", f"row.{text} AS text", "1 AS at")
-    for _ in range(max_edits):
-        variants = _delete_one(variants)
-    keys = variants.select("id", F.xxhash64("block", "text").alias("variant"))
-
-    met = keys.toDF("id_a", "variant").join(keys.toDF("id_b", "variant").hint("merge"), "variant")
-    candidates = met.where("id_a < id_b").select("id_a", "id_b").distinct()
+    pieces = _pieces(plain, max_edits)
+    crowds = pieces.groupBy("piece").count().where(F.col("count") > TEXTS_PER_PIECE)
+    pieces = lookup(pieces, crowds, ["piece"])
+    crowded = pieces.where("count IS NOT NULL").select(*plain.columns).repartition(tasks, "id")
+    candidates = _sharing_a_piece(pieces.where("count IS NULL"), max_edits).union(
+        _sharing_a_variant(crowded.distinct(), max_edits)
+    )
     return (
-        candidates.join(numbered.toDF("id_a", "a"), "id_a")
+        candidates.distinct()
+        .join(numbered.toDF("id_a", "a"), "id_a")
         .join(numbered.toDF("id_b", "b"), "id_b")
         .select("a", "b", F.levenshtein(f"a.{text}", f"b.{text}").alias("distance"))
         .where(f"a.{block} = b.{block} AND distance <= {max_edits}")
     )
 
 
+def _pieces(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Repeat each text for every ``piece`` that it could share with a similar, no longer text.
+
+    Cut a text into ``max_edits + 1`` parts, and one of them survives the edits. The places where
+    it can then lie in the other text are those of Pass-Join (Li, Deng, Wang and Feng, 2011).
+    """
+    parts = max_edits + 1
+    places = (
+        f"({longer}, {part}, {shift})"
+        for longer in range(parts)
+        for part in range(parts)
+        for shift in range(-part, part + 1)
+        if abs(longer - shift) <= max_edits - part
+    )
+    placed = texts.selectExpr("*", f"inline(array({', '.join(places)})) AS (longer, part, shift)")
+    size = "(length(text) - longer)"
+    start, end = f"part * {size} div {parts}", f"(part + 1) * {size} div {parts}"
+    content = f"substr(text, {start} + shift + 1, {end} - {start})"
+    return placed.selectExpr(
+        *texts.columns,
+        f"xxhash64(block, {size}, part, {content}) AS piece",
+        "longer = 0 AND shift = 0 AS is_own",
+    )
+
+
+def _sharing_a_piece(pieces: DataFrame, max_edits: int) -> DataFrame:
+    owners = pieces.where("is_own").selectExpr("piece", "id AS owner", "text AS owner_text")
+    met = pieces.join(owners.hint("merge"), "piece")
+    near = met.where(f"id <> owner AND levenshtein(text, owner_text, {max_edits}) >= 0")
+    return near.selectExpr("least(id, owner) AS id_a", "greatest(id, owner) AS id_b")
+
+
+def _sharing_a_variant(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Two similar texts become equal when at most ``max_edits`` characters are cut from each."""
+    variants = texts.withColumn("at", F.lit(1))
+    for _ in range(max_edits):
+        variants = _delete_one(variants)
+    keys = variants.select("id", F.xxhash64("block", "text").alias("variant"))
+    met = keys.toDF("id_a", "variant").join(keys.toDF("id_b", "variant").hint("merge"), "variant")
+    return met.where("id_a < id_b").select("id_a", "id_b")
+
+
 def _delete_one(variants: DataFrame) -> DataFrame:
     """Each way to delete a character from position ``at`` on; past the end, nothing is deleted.
 

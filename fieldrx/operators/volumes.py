@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import from_thousandths, thousandths, total
+from fieldrx.functions.amounts import fact_total, from_thousandths, thousandths
 from fieldrx.functions.periods import Period, week_ending
 from fieldrx.functions.products import is_focus, is_one_of
 from fieldrx.settings import Settings
@@ -31,14 +31,14 @@ def focus_facts(rx: DataFrame, settings: Settings, period: Period | None = None)
 
 def focus_totals(rx: DataFrame, settings: Settings, period: Period) -> DataFrame:
     """``focus_trx`` per ``rel_id`` with a focus fact in the period."""
-    return focus_facts(rx, settings, period).groupBy("rel_id").agg(total().alias("focus_trx"))
+    return focus_facts(rx, settings, period).groupBy("rel_id").agg(fact_total().alias("focus_trx"))
 
 
-def weekly_totals(facts: DataFrame, settings: Settings, *measures: Column) -> DataFrame:
-    """``trx`` and further ``measures`` per prescriber and ``week_ending``."""
+def weekly_totals(facts: DataFrame, settings: Settings) -> DataFrame:
+    """``trx`` per prescriber and ``week_ending``."""
     week = week_ending("rx_date", settings.data_week).alias("week_ending")
     keyed = facts.where("rel_id IS NOT NULL AND rx_date IS NOT NULL")
-    return keyed.groupBy("rel_id", week).agg(total().alias("trx"), *measures)
+    return keyed.groupBy("rel_id", week).agg(fact_total().alias("trx"))
 
 
 def conditional_totals(
@@ -112,7 +112,7 @@ def recent_activity(rx: DataFrame, settings: Settings) -> DataFrame:
     totals = conditional_totals(
         focus_facts(rx, settings, settings.quarter).where("rel_id IS NOT NULL"),
         {"trx": F.lit(True)} | {name: week.covers("rx_date") for name, week in weeks.items()},
-        nrx=total("nrx"),
+        nrx=fact_total("nrx"),
     )
     active_weeks = F.array(*(F.when(F.col(name) > 0, week.last) for name, week in weeks.items()))
     return totals.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles, ratio, total
+from fieldrx.functions.amounts import as_doubles, fact_total, ratio, total
 from fieldrx.functions.periods import Period, parse_compact_date, week_ending, weeks_between
 from fieldrx.functions.products import is_focus
 from fieldrx.operators.geography import align_prescribers, credit_areas
@@ -33,8 +33,8 @@ def reporting_period_totals(
 
     by_writer = dated.groupBy(*key, "rel_id").agg(
         F.count("*").alias("fact_rows"),
-        total("trx", is_focus(settings)).alias("focus_trx"),
-        total().alias("market_trx"),
+        fact_total("trx", is_focus(settings)).alias("focus_trx"),
+        fact_total().alias("market_trx"),
     )
     totals = by_writer.groupBy(*key).agg(
         *(total(name).alias(name) for name in ("fact_rows", "focus_trx", "market_trx")),
@@ -79,7 +79,7 @@ def late_data_restatement(
     week = week_ending("rx_date", settings.data_week)
     lag = F.greatest(weeks_between(week, F.col("loaded_at").cast("date")), F.lit(0))
     arrivals = facts.groupBy("product", week.alias("week_ending"), lag.alias("lag_weeks")).agg(
-        F.count("*").alias("fact_rows"), total().alias("trx")
+        F.count("*").alias("fact_rows"), fact_total().alias("trx")
     )
     same_week = Window.partitionBy("product", "week_ending")
     known = F.sum("trx").over(same_week.orderBy("lag_weeks"))

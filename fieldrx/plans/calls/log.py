@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.periods import month_label
 from fieldrx.functions.text import folded, non_empty, registry_number
-from fieldrx.operators.joins import lookup
+from fieldrx.operators.joins import KeyFilter, lookup
 from fieldrx.operators.sessions import number_sessions, time_slot
 from fieldrx.settings import UNASSIGNED_CODE
 from fieldrx.sinks.tables import store_table
@@ -67,17 +67,16 @@ def duplicate_calls(
     )
 
     repeated = lookup(calls, visits.where("visit_size > 1"), [*pair, "slot"], "inner")
-    duplicates = checkpoint(
-        repeated.where("call_id <> kept.call_id").selectExpr(
-            "call_id",
-            "kept.call_id AS kept_call_id",
-            "bigint(call_date_time - kept.call_date_time) AS seconds_after",
-            "visit_size",
-        )
+    extra = repeated.where("call_id <> kept.call_id").selectExpr(
+        "call_id",
+        "kept.call_id AS kept_call_id",
+        "bigint(call_date_time - kept.call_date_time) AS seconds_after",
+        "visit_size",
     )
-    cleaned = call_log.join(duplicates, "call_id", "left_anti")
-    store_table(cleaned, f"{output_folder(spark, output_dir)}/call_log_without_duplicates")
-    return duplicates
+    duplicates = KeyFilter(extra, ["call_id"])
+    path = f"{output_folder(spark, output_dir)}/call_log_without_duplicates"
+    store_table(duplicates.excluding(call_log), path)
+    return duplicates.rows
 
 
 def call_account_matching(

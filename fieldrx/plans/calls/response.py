@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles, total
+from fieldrx.functions.amounts import as_doubles, fact_total, total
 from fieldrx.functions.periods import through
 from fieldrx.functions.products import is_focus
 from fieldrx.operators.calls import account_calls
@@ -56,7 +56,7 @@ def call_response_windows(
     daily = (
         market_basket(tables.rx_facts, settings)
         .groupBy("rel_id", "rx_date")
-        .agg(total("trx", is_focus(settings)).alias("focus"), total().alias("market"))
+        .agg(fact_total("trx", is_focus(settings)).alias("focus"), fact_total().alias("market"))
     )
     visits = calls.select(*visit).distinct()
     near = join_within_days(visits, daily, "rel_id", "call_date", "rx_date", (-days, days))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles, market_share, ratio, total, trend
+from fieldrx.functions.amounts import as_doubles, fact_total, market_share, ratio, total, trend
 from fieldrx.functions.periods import month_label
 from fieldrx.operators.calls import count_calls, join_calls
 from fieldrx.operators.changes import prescriber_versions
@@ -90,24 +90,25 @@ def point_in_time_credit(
     """
     tables = Tables(spark, data_dir)
     versions = prescriber_versions(tables.prescribers, tables.prescriber_updates, ["zip"])
-    stays = align_prescribers(versions, tables.zip_alignment, ["terr_number"])
-    stay = F.struct("valid_from", "valid_to", "terr_number")
-    # A prescriber has at most one version a day, so the calendar bounds the list.
-    itineraries = stays.groupBy("rel_id").agg(F.collect_list(stay).alias("stays"))
+    stays = checkpoint(align_prescribers(versions, tables.zip_alignment, ["terr_number"]))
 
-    def territory_on(day: Column) -> Column:
-        def covers(stay: Column) -> Column:
-            begun = stay.valid_from.isNull() | (stay.valid_from <= day)
-            return begun & (stay.valid_to.isNull() | (day < stay.valid_to))
+    def stayed_on(day: Column) -> Column:
+        start, end = F.col("valid_from"), F.col("valid_to")
+        return (start.isNull() | (start <= day)) & (end.isNull() | (day < end))
 
-        return F.coalesce(F.get(F.filter("stays", covers), 0).terr_number, F.lit(UNASSIGNED_CODE))
+    origins = stays.selectExpr("rel_id AS mover", "valid_from", "valid_to", "terr_number AS origin")
+    current = stays.where(stayed_on(F.lit(settings.data_week)))
+    homes = current.selectExpr("rel_id", "terr_number AS home")
 
-    facts = market_basket(tables.rx_facts, settings, settings.year)
-    daily = facts.groupBy("rel_id", "product", "rx_date").agg(total().alias("trx"))
-    by_move = daily.join(itineraries, "rel_id", "left").groupBy(
-        "product",
-        territory_on(F.col("rx_date")).alias("origin"),
-        territory_on(F.lit(settings.data_week)).alias("home"),
+    # A prescriber has at most one version and one total a day, so the calendar bounds the join.
+    by_move = (
+        market_basket(tables.rx_facts, settings, settings.year)
+        .groupBy("rel_id", "product", "rx_date")
+        .agg(fact_total().alias("trx"))
+        .join(homes, "rel_id", "left")
+        .join(origins, (F.col("mover") == F.col("rel_id")) & stayed_on(F.col("rx_date")), "left")
+        .fillna(UNASSIGNED_CODE, ["origin", "home"])
+        .groupBy("product", "origin", "home")
     )
     credits = by_move.agg(total().alias("trx")).selectExpr(
         "product", "stack(2, origin, trx, NULL, home, NULL, trx) AS (terr_number, dated, current)"

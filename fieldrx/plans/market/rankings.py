@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles, total
+from fieldrx.functions.amounts import as_doubles, fact_total
 from fieldrx.functions.periods import Period
 from fieldrx.functions.products import product_class
 from fieldrx.operators.geography import align_prescribers, credit_areas
@@ -75,7 +75,8 @@ def market_deciles(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     facts = facts_of(Tables(spark, data_dir).rx_facts, settings.classified_products, settings.year)
     by_class = facts.groupBy("rel_id", product_class(settings).alias("product_class"))
-    writers = checkpoint(by_class.agg(total().alias("trx")).where("rel_id IS NOT NULL AND trx > 0"))
+    volumes = by_class.agg(fact_total().alias("trx"))
+    writers = checkpoint(volumes.where("rel_id IS NOT NULL AND trx > 0"))
     step = ["product_class", "trx"]
     steps = checkpoint(writers.groupBy(*step).agg(F.sum("trx").alias("volume")))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles, total
+from fieldrx.functions.amounts import as_doubles, fact_total, total
 from fieldrx.operators.ranking import sum_before
 from fieldrx.operators.volumes import market_basket
 from fieldrx.settings import DEFAULTS, UNASSIGNED_CODE, Settings
@@ -24,7 +24,7 @@ def territory_rebalance(
     """
     tables = Tables(spark, data_dir)
     scripts = market_basket(tables.rx_facts, settings, settings.year).where("trx > 0")
-    by_writer = scripts.groupBy("rel_id").agg(total().alias("trx"))
+    by_writer = scripts.groupBy("rel_id").agg(fact_total().alias("trx"))
     by_zip = by_writer.join(tables.prescribers, "rel_id").groupBy("zip")
     loads = by_zip.agg(total().cast("decimal(18, 3)").alias("workload"))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import from_thousandths, thousandths
+from fieldrx.functions.amounts import thousandths
 from fieldrx.functions.periods import Period, through
 from fieldrx.functions.products import is_focus, is_one_of
 from fieldrx.operators.calls import account_calls
@@ -46,22 +46,23 @@ def prescriber_snapshots(tables: Tables, settings: Settings, cutoffs: Sequence[i
     figures = HISTORY | OUTCOMES
     each_cutoff = F.explode(F.lit(list(cutoffs))).alias("cutoff")
     sums = (
-        F.expr(f"sum(if(quarter - cutoff {ages}, {kind}, 0)) AS {name}")
+        F.expr(f"sum(if(quarter - cutoff {ages}, {kind}, 0)) / 1000 AS {name}")
         for name, (kind, ages) in figures.items()
     )
     quarters = _quarterly_activity(tables, settings, oldest=max(cutoffs) + 4)
     plan = tables.call_plan.selectExpr("rel_id", "1D AS planned", "decile")
     profiles = tables.prescribers.select("rel_id", "specialty", "tier").join(plan, "rel_id", "left")
 
-    # Both sides are shuffled by prescriber before they are repeated for each cutoff.
-    activity = quarters.repartition("rel_id").select("*", each_cutoff).groupBy("rel_id", "cutoff")
+    # The join leaves the rows partitioned by prescriber, so their copies per cutoff are summed in
+    # place and never shuffled.
     return (
         profiles.repartition("rel_id")
+        .join(quarters, "rel_id", "left")
         .select("*", each_cutoff)
-        .join(activity.agg(*sums), ["rel_id", "cutoff"], "left")
+        .groupBy(*profiles.columns, "cutoff")
+        .agg(*sums)
         .fillna({"tier": MIDDLE_TIER})
         .fillna(0)
-        .selectExpr(*profiles.columns, "cutoff", *map(from_thousandths, figures))
         .selectExpr("*", *(f"log1p(greatest({name}, 0)) AS log_{name}" for name in HISTORY))
     )
 

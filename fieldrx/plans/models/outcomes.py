@@ -50,8 +50,7 @@ def lapse_risk(
 ) -> DataFrame:
     """The chance that each writer of a quarter ago would stop, and whether they did."""
     tested = backtest(Tables(spark, data_dir), LAPSE, settings, output_folder(spark, output_dir))
-    recent = "double(focus_quarter) AS recent_trx"
-    return tested.selectExpr("rel_id", recent, "happened AS lapsed", "score")
+    return tested.selectExpr("rel_id", "focus_quarter AS recent_trx", "happened AS lapsed", "score")
 
 
 def score_prescribers(

@@ -177,11 +177,14 @@ class Run(RunRecord):
 
         marker = f"{self.state}/outbox-opened"
         if read_text(self.spark, marker) is None:
-            store_table(ready.limit(0), self.outbox)
+            if list_names(self.spark, self.outbox):
+                store_table(ready.limit(0), self.outbox)
             create_text(self.spark, marker, "")
-        queued = self.queued_messages()
-        same_area = [ready[name].eqNullSafe(queued[name]) for name in AREA_KEY]
-        ready.join(queued, same_area, "left_anti").write.mode("append").parquet(self.outbox)
+        else:
+            queued = self.queued_messages()
+            same_area = [ready[name].eqNullSafe(queued[name]) for name in AREA_KEY]
+            ready = ready.join(queued, same_area, "left_anti")
+        ready.write.mode("append").parquet(self.outbox)
         return self.queued_messages()
 
     def store_manifest(self, manifest: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles, total
+from fieldrx.functions.amounts import as_doubles, fact_total
 from fieldrx.functions.periods import month_label
 from fieldrx.functions.products import is_one_of
 from fieldrx.functions.text import non_empty
@@ -106,7 +106,7 @@ class DeliveredFacts:
         """The rows and volume of all deliveries per day of arrival and outcome."""
         day = F.col("loaded_at").cast("date").alias("load_date")
         by_day = self._stored().groupBy(day, "outcome")
-        return as_doubles(by_day.agg(F.count("*").alias("row_count"), total().alias("trx")))
+        return as_doubles(by_day.agg(F.count("*").alias("row_count"), fact_total().alias("trx")))
 
     def _stored(self) -> DataFrame:
         added = "unparsable STRING, outcome STRING, status STRING, rx_month STRING"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles, total
+from fieldrx.functions.amounts import as_doubles, fact_total
 from fieldrx.functions.periods import week_ending
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.keyed_table import KeyedTable
@@ -37,8 +37,8 @@ class WeeklyTotals:
         week = week_ending("rx_date", self.settings.data_week).alias("week_ending")
         by_week = facts.where(has_key).groupBy("rel_id", "product", week)
         totals = by_week.agg(
-            total("trx").alias("trx"),
-            total("nrx").alias("nrx"),
+            fact_total("trx").alias("trx"),
+            fact_total("nrx").alias("nrx"),
             F.count("*").alias("fact_rows"),
             F.max("loaded_at").alias("last_loaded_at"),
         )

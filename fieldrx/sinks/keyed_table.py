@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldrx.operators.joins import Transform
+from fieldrx.operators.joins import KeyFilter
 from fieldrx.operators.ranking import first_per_key
-from fieldrx.storage import checkpoint_measured, create_text, list_names, read_text, small_rows
+from fieldrx.storage import create_text, list_names, read_text
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
@@ -21,6 +23,8 @@ class KeyedTable:
     one small log file. Until that file exists readers see the table as it was, and once it exists
     the same batch is ignored. Reading takes each key's newest row. After ``max_folders`` batches
     the folders are folded into one. Nothing is ever deleted; see ``unused_folders``.
+
+    Files are sorted by the first key. Make that the date, and a batch skips the history before it.
     """
 
     def __init__(
@@ -41,9 +45,13 @@ class KeyedTable:
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` may select by key columns before versions are compared."""
         folders = self._live_folders()
-        parts = [self._scan(folders[:1]), *([self._scan(folders[1:])] if folders[1:] else [])]
-        current = self._overlay(*(narrow(part) if narrow else part for part in parts))
-        return current.selectExpr(*self.schema.names)
+        if len(folders) <= 1:
+            current = narrow(self._scan(folders)) if narrow else self._scan(folders)
+        elif narrow:
+            current = self._newest(narrow(self._scan(folders)))
+        else:
+            current = self._overlay(self._scan(folders[:1]), self._scan(folders[1:]))
+        return current.where("NOT _deleted").selectExpr(*self.schema.names)
 
     def upsert(self, batch: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and delete the keys of ``replacing`` that they lack."""
@@ -55,23 +63,29 @@ class KeyedTable:
             changes = first_per_key(both, self.keys, ["_deleted"])
         if len(folders) >= self.max_folders:
             later = self._scan(folders[1:]).unionByName(changes)
-            changes, folders = self._overlay(self._scan(folders[:1]), later), []
+            changes = self._overlay(self._scan(folders[:1]), later).where("NOT _deleted")
+            folders = []
         self._commit(batch, changes, folders)
 
-    def merge(self, batch: str, rows: DataFrame, combine: Transform) -> None:
-        """Upsert ``rows``, one per key, after ``combine`` has joined each with its stored row."""
-        if self.has_applied(batch):
-            return
-        if self._live_folders():
-            new, old = self._with_stored(rows.select(*self.schema.names))
-            rows = combine(old.unionByName(new))
-        self.upsert(batch, rows)
+    def merge(self, batch: str, rows: DataFrame, combine: Transform) -> KeyFilter:
+        """Upsert ``rows``, one per key, after ``combine`` has joined each with its stored row.
 
-    def accumulate(self, batch: str, rows: DataFrame, **functions: Callable[[str], Column]) -> None:
+        Returns a filter for the batch's keys, with which dependent tables can follow suit.
+        """
+        new = KeyFilter(rows.select(*self.schema.names), self.keys)
+        if not self.has_applied(batch):
+            if self._live_folders():
+                rows = combine(self.read(new.matching).unionByName(new.rows))
+            self.upsert(batch, rows)
+        return new
+
+    def accumulate(
+        self, batch: str, rows: DataFrame, **functions: Callable[[str], Column]
+    ) -> KeyFilter:
         """Merge partial aggregates. Columns are summed unless ``functions`` names another way."""
         values = [name for name in self.schema.names if name not in self.keys]
         measures = [functions.get(name, F.sum)(name).alias(name) for name in values]
-        self.merge(batch, rows, lambda both: both.groupBy(*self.keys).agg(*measures))
+        return self.merge(batch, rows, lambda both: both.groupBy(*self.keys).agg(*measures))
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -83,15 +97,6 @@ class KeyedTable:
         names = set(list_names(self.spark, f"{self.path}/data")) - set(self._live_folders())
         return [f"{self.path}/data/{name}" for name in sorted(names)]
 
-    def _with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``rows`` and the stored rows of their keys, read from their range of the first key."""
-        first = self.keys[0]
-        rows, seen = checkpoint_measured(rows, n=F.count("*"), low=F.min(first), high=F.max(first))
-        keys = rows.select(*self.keys)
-        keys = F.broadcast(keys) if seen["n"] <= small_rows(self.spark) else keys
-        in_range = F.col(first).between(seen["low"], seen["high"])
-        return rows, self.read(lambda df: df.where(in_range).join(keys, self.keys, "left_semi"))
-
     def _log(self) -> list[str]:
         return list_names(self.spark, f"{self.path}/_log")
 
@@ -106,12 +111,12 @@ class KeyedTable:
         paths = (f"{self.path}/data/{name}" for name in folders)
         return self.spark.read.schema(self._file_schema).parquet(*paths)
 
-    def _overlay(self, base: DataFrame, later: DataFrame | None = None) -> DataFrame:
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.keys, [F.desc("_version")])
+
+    def _overlay(self, base: DataFrame, later: DataFrame) -> DataFrame:
         """Apply ``later`` changes to the first folder, which is not shuffled if they are few."""
-        if later is not None:
-            newest = first_per_key(later, self.keys, [F.desc("_version")])
-            base = base.join(later, self.keys, "left_anti").unionByName(newest)
-        return base.where("NOT _deleted")
+        return base.join(later, self.keys, "left_anti").unionByName(self._newest(later))
 
     def _as_changes(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
@@ -120,6 +125,6 @@ class KeyedTable:
     def _commit(self, batch: str, changes: DataFrame, kept: Sequence[str]) -> None:
         version = f"{len(self._log()):09}"
         folder = f"{version}-{uuid4().hex}"
-        changes.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/data/{folder}")
+        changes.sortWithinPartitions(self.keys[0]).write.parquet(f"{self.path}/data/{folder}")
         entry = f"{self.path}/_log/{version}-{quote(batch, safe='')}"
         create_text(self.spark, entry, json.dumps([*kept, folder]))

@@ -3,10 +3,12 @@
 from collections.abc import Iterator, Mapping
 from decimal import Decimal
 from io import BytesIO
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from fieldrx.functions.cells import cell_text, row_line
 from fieldrx.sources import xlsx
 from fieldrx.storage import qualified
 from fieldrx.tasks import TaskFolder, flat_map_rows
@@ -32,10 +34,13 @@ def read_workbooks(
             return [(file["file_path"], None, problem, *[None, None] * len(wanted))]
 
         try:
-            rows = dict(xlsx.tab_rows(BytesIO(file["content"]), tab))
+            content = BytesIO(file["content"])
+            top = dict(takewhile(lambda row: row[0] <= header_row, xlsx.tab_rows(content, tab)))
+            from_right = sorted(top.get(header_row, {}).items(), reverse=True)
+            leftmost = {heading: at for at, heading in from_right if heading in wanted}
+            rows = dict(xlsx.tab_rows(content, tab, set(leftmost.values())))
         except xlsx.UNREADABLE as error:
             return failure(f"unreadable: {error!r}")
-        leftmost = {cell: at for at, cell in sorted(rows.get(header_row, {}).items(), reverse=True)}
         if missing := [heading for heading in wanted if heading not in leftmost]:
             return failure(f"headless: row {header_row} lacks {', '.join(missing)}")
 
@@ -51,24 +56,22 @@ def read_workbooks(
 
 
 def read_tabs(tabs: DataFrame, folder: str, columns: Mapping[str, int]) -> DataFrame:
-    """Stream ``columns`` (name -> position from 0) as text from large workbooks in ``folder``.
+    """Read ``columns`` (name -> position from 0) as text from the workbooks of a weekly run.
 
-    ``tabs`` names the tabs by ``file_name`` and ``tab_no`` (from 0), and each is read on its own.
-    Its columns are repeated on every row, followed by the row's number on the tab as ``line``.
+    ``tabs`` names the tabs by ``file_name`` in ``folder`` and ``tab_no`` (from 0). Its columns are
+    repeated on every row, followed by the row's number on the tab as ``line``. Each tab is streamed
+    on its own, so the row limit of a tab bounds the work of a step.
     """
     uri = qualified(tabs.sparkSession, folder)
-    schema = StructType(list(tabs.schema)).add("line", "long")
-    for name in columns:
-        schema.add(name, "string")
-    positions = list(columns.values())
 
     def read_tab(tab: dict) -> Iterator[tuple]:
         with TaskFolder(uri).open(tab["file_name"]) as file:
-            for line, cells in xlsx.tab_rows(file, tab["tab_no"], set(positions)):
-                yield (*tab.values(), line, *(_as_text(cells.get(at)) for at in positions))
+            yield from ((*tab.values(), xml) for xml in xlsx.rendered_rows(file, tab["tab_no"]))
 
-    cores = tabs.sparkSession.sparkContext.defaultParallelism
-    return flat_map_rows(tabs.repartition(2 * cores), read_tab, schema)
+    dealt = tabs.repartition(2 * tabs.sparkSession.sparkContext.defaultParallelism)
+    rows = flat_map_rows(dealt, read_tab, StructType(list(tabs.schema)).add("xml", "string"))
+    cells = (cell_text("xml", position).alias(name) for name, position in columns.items())
+    return rows.select(*tabs.columns, row_line("xml").alias("line"), *cells)
 
 
 def _as_text(value: xlsx.Value | None) -> str | None:

@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Collection, Iterator
 from decimal import Decimal
 from functools import cache
+from io import TextIOWrapper
 from typing import IO
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, parse
 from zipfile import BadZipFile, ZipFile
@@ -49,6 +50,15 @@ def tab_rows(
             yield row_no, {at: value for at, value in values.items() if value is not None}
 
 
+def rendered_rows(file: IO[bytes], tab: int) -> Iterator[str]:
+    """Yield the XML of each row of a tab that this library has written, without parsing it."""
+    with ZipFile(file) as book:
+        part, rest = TextIOWrapper(book.open(_find_tab(book, tab)[0]), "utf-8", newline="\n"), ""
+        while piece := part.read(2**20):
+            *rows, rest = (rest + piece).split("</row>")
+            yield from (_unescape(row[row.index("<row ") :]) for row in rows)
+
+
 def _row_elements(part: IO[bytes]) -> Iterator[Element]:
     """Parse a tab piece by piece, handing over and forgetting each row once it is complete."""
     builder = TreeBuilder()
@@ -98,8 +108,12 @@ def _value(cell: Element, shared: list[str]) -> Value | None:
 def _text(item: Element) -> str:
     """A string item's text, with rich-text runs joined and phonetic hints left out."""
     runs = [run for part in item if not part.tag.endswith("}rPh") for run in part.iter()]
-    text = "".join([run.text or "" for run in runs if run.tag.endswith("}t")])
-    if "_x" not in text:
+    return _unescape("".join([run.text or "" for run in runs if run.tag.endswith("}t")]))
+
+
+def _unescape(text: str) -> str:
+    """Restore the characters that XML cannot hold, which a sheet spells like ``_x0007_``."""
+    if "_" not in text:
         return text
     units = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
     return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")

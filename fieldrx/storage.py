@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterable
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# A frame counted at no more than this many rows may be broadcast or sorted by a single task.
+# A frame counted at no more than this many rows may be sorted by a single task.
 SMALL_ROWS = "spark.fieldrx.smallRows"
 DEFAULT_SMALL_ROWS = 100_000
 
+# A frame measured at no more than this many bytes may be broadcast.
+BROADCAST_BYTES = "spark.fieldrx.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -70,6 +76,16 @@ def small_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_ROWS, str(DEFAULT_SMALL_ROWS)))
 
 
+def size_in_bytes(fields: Iterable[StructField]) -> Column:
+    """The aggregate that measures some columns: eight bytes a value, plus the length of texts."""
+    return F.expr(f"coalesce(sum({_row_bytes(fields)}), 0)")
+
+
+def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
+    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(df) if measured_bytes <= limit else df
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, resolved the way Spark's own readers resolve it."""
     filesystem, location = _locate(spark, path)
@@ -115,6 +131,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def _row_bytes(fields: Iterable[StructField], parent: str = "") -> str:
+    terms = ["8L"]
+    for field in fields:
+        name = f"{parent}`{field.name}`"
+        terms.append("8")
+        if isinstance(field.dataType, StructType):
+            terms.append(_row_bytes(field.dataType, f"{name}."))
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            terms.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(field.dataType, (ArrayType, MapType)):
+            raise TypeError(f"cannot measure the collection {name}")
+    return " + ".join(terms)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles
+from fieldrx.functions.amounts import as_doubles, fact_total
 from fieldrx.functions.periods import week_ending
 from fieldrx.operators.calls import account_calls
-from fieldrx.operators.joins import key_filter, lookup
+from fieldrx.operators.joins import KeyFilter, lookup
 from fieldrx.operators.sessions import number_sessions, time_slot
 from fieldrx.operators.volumes import focus_facts
 from fieldrx.settings import DEFAULTS, Settings
@@ -87,26 +87,27 @@ class CallFollowUps(StreamJob):
         return calls.unionByName(dated, allowMissingColumns=True)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        rows = checkpoint(rows)
         new_calls = rows.dropna(subset="call_id").drop("trx")
-        store_batch(new_calls, f"{self.folder}/calls", batch)
+        store_batch(new_calls.sortWithinPartitions("day"), f"{self.folder}/calls", batch)
         entries = rows.groupBy(*self.diary.keys).agg(
             F.count("call_id").alias("calls"),
             F.count("trx").alias("fact_rows"),
-            F.sum("trx").alias("trx"),
+            fact_total().alias("trx"),
         )
-        self.diary.accumulate(batch, entries)
+        changed = self.diary.accumulate(batch, entries)
 
-        calls = read_table(self.spark, f"{self.folder}/calls", new_calls.schema)
-        followed = self._followed_days(entries.select(*self.diary.keys))
+        first, last = changed.bounds
+        is_near = F.col("day").between(F.date_sub(first, self.days), F.date_add(last, self.days))
+        diary = self.diary.read(lambda table: changed.sharing(table.where(is_near), "account_id"))
+        calls = read_table(self.spark, f"{self.folder}/calls", new_calls.schema).where(is_near)
+        followed = self._followed_days(diary, changed.rows.select(*self.diary.keys))
         self.matches.upsert(batch, lookup(calls, followed, self.diary.keys, "inner"))
 
     def result(self) -> DataFrame:
         return as_doubles(self.matches.read())
 
-    def _followed_days(self, changed: DataFrame) -> DataFrame:
+    def _followed_days(self, diary: DataFrame, changed: DataFrame) -> DataFrame:
         """The scripts after each call day that is, or is shortly before, a ``changed`` day."""
-        diary = self.diary.read(key_filter(changed.select("account_id")))
         marked = diary.unionByName(changed.withColumn("changed", F.lit(True)), True)
         in_time = Window.partitionBy("account_id").orderBy(F.unix_date("day"))
         after = in_time.rangeBetween(1, self.days)
@@ -124,7 +125,8 @@ class CallFollowUps(StreamJob):
 class RepSessions(StreamJob):
     """Each rep's stretches of field work: calls that follow one another within ``gap``.
 
-    A late entry can extend a stored session or bridge two, which are then replaced by one.
+    A late entry can extend a stored session or bridge two, which are then replaced by one. A batch
+    looks only at its own reps' sessions, and skips those that ended well before its first call.
     """
 
     def __init__(
@@ -136,7 +138,7 @@ class RepSessions(StreamJob):
             "sessions",
             """rep_id STRING, first_call TIMESTAMP_NTZ, last_call TIMESTAMP_NTZ,
             calls BIGINT, submitted BIGINT""",
-            keys=["rep_id", "first_call"],
+            keys=["last_call", "rep_id"],
         )
 
     def prepare(self, call_log: DataFrame) -> DataFrame:
@@ -156,10 +158,13 @@ class RepSessions(StreamJob):
             F.sum("submitted").alias("submitted"),
         ]
         slot = time_slot("first_call", self.gap).alias("slot")
-        new = checkpoint(rows.groupBy("rep_id", slot).agg(*joined))
-        stored = self.sessions.read(key_filter(new.select("rep_id")))
+        slots = rows.groupBy("rep_id", slot).agg(*joined)
+        new = KeyFilter(slots.selectExpr("*", "date(first_call) AS day"), ["day", "rep_id"])
+        in_reach = F.col("last_call") >= F.date_sub(new.bounds[0], self.gap.days + 1)
+        stored = self.sessions.read(lambda table: new.sharing(table.where(in_reach), "rep_id"))
 
-        spans = number_sessions(new.unionByName(stored, True), ["rep_id"], self.gap)
+        both = new.rows.unionByName(stored, allowMissingColumns=True)
+        spans = number_sessions(both, ["rep_id"], self.gap)
         new_slots = F.count("slot").over(Window.partitionBy("rep_id", "session_no"))
         changed = checkpoint(spans.withColumn("new_slots", new_slots).where("new_slots > 0"))
         merged = changed.groupBy("rep_id", "session_no").agg(*joined)

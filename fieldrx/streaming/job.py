@@ -13,8 +13,8 @@ from fieldrx.sources.schemas import SCHEMAS
 def stream_table(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in ``inbox`` under the schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Stream the Parquet files that arrive anywhere below ``inbox`` as the table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

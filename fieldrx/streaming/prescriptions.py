@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles, market_share, total
+from fieldrx.functions.amounts import as_doubles, fact_total, market_share, total
 from fieldrx.functions.periods import week_ending
 from fieldrx.functions.products import is_focus
 from fieldrx.operators.cohorts import mark_new_weeks
 from fieldrx.operators.geography import align_prescribers, credit_areas
-from fieldrx.operators.joins import key_filter
 from fieldrx.operators.privacy import mask_restricted, split_by_privacy
 from fieldrx.operators.ranking import top_per_group
 from fieldrx.operators.volumes import focus_facts, market_basket, weekly_totals
 from fieldrx.operators.writers import active_writers
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sources.tables import Tables
-from fieldrx.storage import checkpoint
 from fieldrx.streaming.job import StreamJob
 
 
@@ -40,8 +38,8 @@ class TerritoryVolume(StreamJob):
         week = week_ending("rx_date", self.settings.data_week).alias("week_ending")
         by_writer = rows.groupBy("rel_id", week).agg(
             F.count("*").alias("fact_rows"),
-            total("trx", is_focus(self.settings)).alias("focus_trx"),
-            total().alias("market_trx"),
+            fact_total("trx", is_focus(self.settings)).alias("focus_trx"),
+            fact_total().alias("market_trx"),
         )
         master, zips = self.tables.prescribers, self.tables.zip_alignment
         placed = credit_areas(by_writer, master, zips, ["terr_number"], keep_unknown=True)
@@ -74,7 +72,7 @@ class TerritoryLeaders(StreamJob):
         return in_year.where("rel_id IS NOT NULL").select("rel_id", "trx")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.totals.accumulate(batch, rows.groupBy("rel_id").agg(total().alias("focus_trx")))
+        self.totals.accumulate(batch, rows.groupBy("rel_id").agg(fact_total().alias("focus_trx")))
         placed = align_prescribers(self.tables.prescribers, self.tables.zip_alignment)
         writers = self.totals.read().where(active_writers()).join(placed, "rel_id")
         order, limit = [F.desc("focus_trx")], self.settings.top_rank
@@ -105,9 +103,11 @@ class NewWriterAlerts(StreamJob):
         return focus_facts(facts, self.settings).select("rel_id", "rx_date", "trx")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        changes = checkpoint(weekly_totals(rows, self.settings))
-        self.weeks.accumulate(batch, changes)
-        touched = key_filter(changes.select("rel_id"))
+        changed = self.weeks.accumulate(batch, weekly_totals(rows, self.settings))
+
+        def touched(table: DataFrame) -> DataFrame:
+            return changed.sharing(table, "rel_id")
+
         alerts = mark_new_weeks(self.weeks.read(touched), self.settings).where("is_new")
         self.alerts.upsert(batch, alerts, replacing=self.alerts.read(touched))
 

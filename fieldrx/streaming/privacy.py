@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.operators.changes import invalid_updates, valid_updates
-from fieldrx.operators.joins import key_filter
+from fieldrx.operators.joins import KeyFilter
 from fieldrx.operators.privacy import is_restricted
 from fieldrx.sinks.tables import store_batch
 from fieldrx.sources.tables import Tables
-from fieldrx.storage import checkpoint
 from fieldrx.streaming.job import StreamJob
 
 
@@ -47,19 +46,19 @@ class RestrictedPrescribers(StreamJob):
         store_batch(invalid_updates(rows), f"{self.folder}/quarantine", batch)
         restricts = (is_restricted() & ~F.col("is_deleted")).alias("restricts")
         valid = valid_updates(rows).select("rel_id", "effective_date", "update_id", restricts)
-        new = checkpoint(valid.distinct().join(self.seen.read(), "update_id", "left_anti"))
+        sent = KeyFilter(valid.distinct(), ["update_id"])
+        new = sent.rows.join(self.seen.read(sent.matching), "update_id", "left_anti")
         by_prescriber = new.groupBy("rel_id").agg(
             F.count("*").alias("updates_seen"),
             F.max(F.struct("effective_date", "update_id", "restricts")).alias("latest"),
         )
-        self.decisions.accumulate(batch, by_prescriber, latest=F.max)
+        changed = self.decisions.accumulate(batch, by_prescriber, latest=F.max)
 
-        touched = key_filter(new.select("rel_id"))
-        decided = self.decisions.read(touched).select("*", "latest.*").where("restricts")
+        decided = self.decisions.read(changed.matching).select("*", "latest.*").where("restricts")
         listed = decided.join(self.at_start, "rel_id", "left").fillna({"newly_restricted": True})
-        self.restricted.upsert(batch, listed, replacing=self.restricted.read(touched))
+        self.restricted.upsert(batch, listed, replacing=self.restricted.read(changed.matching))
         # This comes last, so that a batch which is offered again finds the same updates new.
-        self.seen.upsert(batch, new)
+        self.seen.upsert(batch, sent.rows)
 
     def result(self) -> DataFrame:
         return self.restricted.read()

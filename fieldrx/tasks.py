@@ -56,6 +56,6 @@ def flat_map_rows(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if it has too few splits for costly per-row work."""
+    """Deal a scan's rows out to all cores if it has too few files for costly per-row work."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df

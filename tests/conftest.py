@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from fieldrx.session import build_session
-from fieldrx.storage import SMALL_ROWS
+from fieldrx.storage import BROADCAST_BYTES, SMALL_ROWS
 from tests.awkward_data import write_awkward_tables
 from tests.support import spark_conf
 
@@ -34,6 +34,7 @@ def as_if_large(spark):
     """Make small inputs take the paths that large ones do: sliced sorts and shuffled joins."""
     conf = {
         SMALL_ROWS: "3",
+        BROADCAST_BYTES: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
