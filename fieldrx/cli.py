@@ -12,13 +12,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldrx.jobs import JOBS
+from fieldrx.jobs import JOB_GROUPS, JOBS
+from fieldrx.operators.privacy import apply_opt_outs
+from fieldrx.plans.models.outcomes import ADOPTION, LAPSE, score_prescribers
 from fieldrx.plans.publishing.run import PUBLISHING_ORDER, RunOptions
+from fieldrx.plans.publishing.writer_run import writer_run_status
 from fieldrx.plans.upkeep.ingest import DeliveredFacts, extract_database
 from fieldrx.plans.upkeep.master import PrescriberMaster
 from fieldrx.plans.upkeep.totals import WeeklyTotals
 from fieldrx.session import build_session
 from fieldrx.settings import MailSettings, Settings
+from fieldrx.sinks.keyed_table import KeyedTable
 from fieldrx.sinks.tables import store_table
 from fieldrx.sources.calendar import current_data_week, reporting_calendar
 from fieldrx.sources.database import Database
@@ -41,14 +45,14 @@ STREAMS = {
     "rep_sessions": (RepSessions, ["call_log"]),
     "privacy_flags": (RestrictedPrescribers, ["prescriber_updates"]),
 }
+OUTCOMES = {outcome.name: outcome for outcome in (ADOPTION, LAPSE)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command is None:
-        for name, job in JOBS.items():
-            print(f"{name:30}{getdoc(job).splitlines()[0]}")
+        print(getdoc(JOBS[args.job]) if args.job else _job_list())
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -71,7 +75,19 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     if switches and "options" not in signature(job).parameters:
         raise InputError(f"{args.job} takes none of the switches of a weekly run")
     offered = {"settings": _settings(spark, args), "options": RunOptions(**switches)}
-    return _call(job, spark=spark, data_dir=args.data_dir, output_dir=args.output_dir, **offered)
+    return _call(job, spark=spark, data=_tables(spark, args), output_dir=args.output_dir, **offered)
+
+
+def status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far the week's latest writer run has come, unfinished areas first."""
+    areas = writer_run_status(spark, args.output_dir, _settings(spark, args).data_week)
+    return areas.orderBy("published_in", "file_name")
+
+
+def score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score the coming quarter with the model that adoption_propensity or lapse_risk stored."""
+    outcome, settings = OUTCOMES[args.outcome], _settings(spark, args)
+    return score_prescribers(_tables(spark, args), outcome, settings, args.model_dir)
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -138,7 +154,9 @@ def calendar(spark: SparkSession, args: Namespace) -> DataFrame:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("fieldrx", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the jobs that 'run' knows.").set_defaults(command=None)
+    listing = commands.add_parser("list", help="List the jobs that 'run' knows, or describe one.")
+    listing.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
+    listing.set_defaults(command=None)
 
     def add(command, *required: str) -> ArgumentParser:
         sub = commands.add_parser(command.__name__.replace("_", "-"), help=getdoc(command))
@@ -161,6 +179,15 @@ def _parser() -> ArgumentParser:
     for switch in ("headings-only", "resume", "one-region", "roster-file"):
         weekly.add_argument(f"--{switch}", action="store_true")
 
+    add(status, "data-dir", "output-dir")
+    scoring = add(score, "data-dir", "model-dir")
+    scoring.add_argument("outcome", choices=OUTCOMES)
+    for sub in (job, scoring):
+        stores = sub.add_argument_group("stored tables to use in place of those of the data folder")
+        stores.add_argument("--facts", metavar="DIR", help="the folder that 'ingest' keeps")
+        stores.add_argument("--master", metavar="DIR", help="the folder that 'merge-master' keeps")
+        stores.add_argument("--opt-outs", metavar="DIR", help="that of 'stream privacy_flags'")
+
     streaming = add(stream, "data-dir", "inbox", "output-dir")
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch this often, as in '1 hour'")
@@ -174,6 +201,36 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _job_list() -> str:
+    lines = []
+    for subject, jobs in JOB_GROUPS.items():
+        purposes = (f"  {job.__name__:30}{getdoc(job).splitlines()[0]}" for job in jobs)
+        lines += [subject, *purposes, ""]
+    return "\n".join(lines)
+
+
+def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    """The data folder's tables, except for those that the command line takes from a store."""
+    tables = Tables(spark, args.data_dir)
+    if args.facts:
+        tables = tables.replacing(rx_facts=DeliveredFacts(spark, args.facts).accepted())
+    if args.master:
+        master = PrescriberMaster(spark, args.master)
+        _require(master.table)
+        tables = tables.replacing(prescribers=master.read())
+    if args.opt_outs:
+        opt_outs = RestrictedPrescribers(tables, args.opt_outs).restricted
+        _require(opt_outs)
+        tables = tables.replacing(prescribers=apply_opt_outs(tables.prescribers, opt_outs.read()))
+    return tables
+
+
+def _require(table: KeyedTable) -> None:
+    """A mistyped folder would otherwise read as an empty table, and so mask nobody."""
+    if not table.exists():
+        raise InputError(f"there is no stored table in {table.path}")
+
+
 def _settings(spark: SparkSession, args: Namespace) -> Settings:
     """The week comes from the command line, else the settings file, else the calendar table."""
     chosen = _frozen(_read_toml(args.settings)) if args.settings else {}

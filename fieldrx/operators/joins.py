@@ -21,6 +21,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(broadcast_if_small(table, measured["size"]), list(keys), how)
 
 
+def flag_unknown(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, which is true where ``column`` has a value that ``known`` lacks.
+
+    ``known`` has a single column. It is compared with the distinct values only, so neither a hot
+    value nor the nulls are shuffled, and if few values are unknown, no row is.
+    """
+    values = rows.select(column).dropna().distinct()
+    unknown = values.join(known.toDF(column), column, "left_anti").withColumn(flag, F.lit(True))
+    return lookup(rows, unknown, [column]).fillna({flag: False})
+
+
 class KeyFilter:
     """Selects from large tables by the keys of a smaller frame, such as one batch of changes.
 

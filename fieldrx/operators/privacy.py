@@ -27,6 +27,13 @@ def is_prominent(settings: Settings) -> Column:
     return (F.col("territory_rank") <= settings.top_rank) | (F.col("focus_trx") > yearly_scripts)
 
 
+def apply_opt_outs(prescribers: DataFrame, opt_outs: DataFrame) -> DataFrame:
+    """Restrict the prescribers listed in ``opt_outs``. Nobody's restriction is lifted."""
+    listed = opt_outs.select("rel_id", F.lit(RESTRICTED).alias("_opt_out"))
+    flagged = prescribers.join(listed, "rel_id", "left")
+    return flagged.withColumn(FLAG, F.coalesce("_opt_out", FLAG)).drop("_opt_out")
+
+
 def split_by_privacy(rows: DataFrame) -> DataFrame:
     """Add ``section``: 0 for visible rows and 1 for restricted ones, which follow them.
 

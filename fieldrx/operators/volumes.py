@@ -13,11 +13,15 @@ from fieldrx.functions.amounts import fact_total, from_thousandths, thousandths
 from fieldrx.functions.periods import Period, week_ending
 from fieldrx.functions.products import is_focus, is_one_of
 from fieldrx.settings import Settings
+from fieldrx.sources.schemas import FACT_MONTH
 
 
 def facts_of(rx: DataFrame, products: Iterable[str], period: Period | None = None) -> DataFrame:
     """The facts of some products, and of a period if one is given."""
     facts = rx.where(is_one_of(products))
+    if period and FACT_MONTH in rx.columns:
+        month = F.col(FACT_MONTH).cast("string")
+        facts = facts.where(month.between(f"{period.first:%Y%m}", f"{period.last:%Y%m}"))
     return facts.where(period.covers("rx_date")) if period else facts
 
 

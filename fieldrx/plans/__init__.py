@@ -1,6 +1,11 @@
-"""Complete jobs, from the input tables in ``data_dir`` to a result.
+"""Complete jobs, from the input tables to a result.
 
-Every job is called as ``job(spark, data_dir)`` and takes optional ``settings``. One that stores
-something also takes an ``output_dir``; without one it uses a fresh folder under
-``spark.checkpoint.dir``. The ``.sql`` file beside a job states the same result in plain SQL.
+Every job is called as ``job(spark, data)``, where ``data`` is a data folder or a ``Tables`` object,
+and takes optional ``settings``. One that stores something also takes an ``output_dir``; without one
+it uses a fresh folder under ``spark.checkpoint.dir``. The ``.sql`` file beside a job states the
+same result in plain SQL.
+
+In all jobs, "the year" and "the quarter" are the 52 and the 13 weeks that end with the data week.
+Facts add up as they were delivered: a repeated row counts again, a negative one is a reversal and
+a missing amount is 0. Every recorded call counts, whatever its status.
 """

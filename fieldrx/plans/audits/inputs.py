@@ -5,21 +5,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.operators.joins import lookup
+from fieldrx.operators.joins import flag_unknown
 from fieldrx.operators.privacy import FLAG, is_restricted, is_visible
+from fieldrx.session import side_by_side
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
 
 
 def source_integrity_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Count broken links, missing values and odd flags or names, and store the rows at fault.
 
     The checks cover different tables, so a failing row is stored as JSON under its check's name.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
+    tables.require("rx_facts", "prescribers", "call_plan", "call_log", "zip_alignment")
     checks = _flag_failures(tables)
     failures, sizes = [], []
     for name, flagged in checks.items():
@@ -39,12 +41,12 @@ def source_integrity_audit(
     return summary.withColumn("passed", F.col("failed_rows") == 0)
 
 
-def plan_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_master_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The call-plan entries that disagree with the master or the map, one row per disagreement.
 
     A privacy flag that the plan has missed is the urgent kind.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     master = tables.prescribers.select("rel_id", F.struct(FLAG, "npi", "zip").alias("master"))
     zips = tables.zip_alignment_pcp.select("zip", F.struct("terr_number").alias("map"))
     entries = tables.call_plan.join(master, "rel_id", "left").join(zips, "zip", "left")
@@ -75,13 +77,15 @@ def _flag_failures(tables: Tables) -> dict[str, DataFrame]:
     zips, pcp_zips = tables.zip_alignment, tables.zip_alignment_pcp
     ids = master.select("rel_id")
 
-    # Unknown ids are sought among the distinct ones. If they are few, no fact is shuffled.
-    unknown = rx.select("rel_id").distinct().join(ids, "rel_id", "left_anti")
-    facts = lookup(rx, unknown.withColumn("rx_prescriber", F.lit(True)), ["rel_id"])
+    def flag_calls() -> DataFrame:
+        by_account = flag_unknown(calls, "account_id", ids, "call_account")
+        return flag_unknown(by_account, "parent_call_id", calls.select("call_id"), "call_parent")
+
+    facts, log = side_by_side(
+        tables.spark, lambda: flag_unknown(rx, "rel_id", ids, "rx_prescriber"), flag_calls
+    )
     records = _flag_missing(master, "zip", zips.select("zip"), "prescriber_zip")
     plan = _flag_missing(tables.call_plan, "rel_id", ids, "plan_prescriber")
-    log = _flag_missing(calls, "account_id", ids, "call_account")
-    log = _flag_missing(log, "parent_call_id", calls.select("call_id"), "call_parent")
     is_shared = (F.count_distinct("terr_number") > 1).alias("territory_name")
     return {
         "rx_facts": facts.withColumns(
@@ -92,9 +96,7 @@ def _flag_failures(tables: Tables) -> dict[str, DataFrame]:
         ),
         "prescribers": records.withColumn("prescriber_flag", ~is_visible() & ~is_restricted()),
         "call_plan": _flag_missing(plan, "zip", pcp_zips.select("zip"), "plan_zip"),
-        "call_log": log.withColumn(
-            "call_parent", F.expr("call_parent AND parent_call_id IS NOT NULL")
-        ),
+        "call_log": log.withColumn("call_account", F.expr("call_account OR account_id IS NULL")),
         "zip_alignment": zips.join(zips.groupBy("territory").agg(is_shared), "territory", "left"),
     }
 

@@ -12,15 +12,20 @@ from fieldrx.operators.volumes import focus_totals, market_basket, weekly_totals
 from fieldrx.operators.writers import active_writers, territory_rank
 from fieldrx.settings import DEFAULTS, LEVELS, UNASSIGNED, Settings
 from fieldrx.sources.calendar import with_calendar
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint_measured
 
 
 def reporting_period_totals(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Facts, volumes and writers for every week and month of the reporting calendar."""
-    tables = Tables(spark, data_dir)
+    """Facts, volumes and writers for every week and month of the reporting calendar.
+
+    These are the control totals to compare with the vendor's. They count all market facts, whether
+    or not their prescriber is known, and a period without facts shows 0. Months are cut off at the
+    end of the current week.
+    """
+    tables = Tables.of(spark, data)
     settings = with_calendar(settings, tables)
     periods, span = checkpoint_measured(
         _periods(tables, settings), first=F.min("first_day"), last=F.max("last_day")
@@ -44,10 +49,16 @@ def reporting_period_totals(
 
 
 def report_reconciliation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """All of the year's focus volume, by whether the region reports show, mask or lose it."""
-    tables = Tables(spark, data_dir)
+    """All of the year's focus volume, by whether the region reports show, mask or lose it.
+
+    Each id's volume takes the first outcome that applies: ``no_id``, ``not_in_master``,
+    ``unassigned``, ``no_volume``, ``visible``, ``other_flag``, ``masked`` or
+    ``restricted_unlisted``. The rows add up to the vendor's total, so any gap to the reports is
+    accounted for.
+    """
+    tables = Tables.of(spark, data)
     master = align_prescribers(tables.prescribers, tables.zip_alignment)
     master = master.select("rel_id", *LEVELS, FLAG, F.lit(True).alias("is_known"))
     totals = focus_totals(tables.rx_facts, settings, settings.year).join(master, "rel_id", "left")
@@ -69,13 +80,13 @@ def report_reconciliation(
 
 
 def late_data_restatement(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How each product's weekly volume built up as deliveries came in, week by week of delay.
 
     ``completeness`` at lag 0 is how much of the final figure a fresh report showed.
     """
-    facts = market_basket(Tables(spark, data_dir).rx_facts, settings).dropna(subset="rx_date")
+    facts = market_basket(Tables.of(spark, data).rx_facts, settings).dropna(subset="rx_date")
     week = week_ending("rx_date", settings.data_week)
     lag = F.greatest(weeks_between(week, F.col("loaded_at").cast("date")), F.lit(0))
     arrivals = facts.groupBy("product", week.alias("week_ending"), lag.alias("lag_weeks")).agg(
@@ -88,14 +99,14 @@ def late_data_restatement(
 
 
 def weekly_volume_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, spreads: int = 5
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, spreads: int = 5
 ) -> DataFrame:
     """Flag the territory weeks whose market volume is far from that of the quarter before.
 
     The norm is a median and its spread a median distance, so one faulty delivery does not hide
     the next. A week without facts counts as 0, which is how a missing delivery shows up.
     """
-    tables, history = Tables(spark, data_dir), settings.quarter_weeks
+    tables, history = Tables.of(spark, data), settings.quarter_weeks
     period = Period.weeks_ending(settings.data_week, settings.year_weeks + history)
     weeks = weekly_totals(market_basket(tables.rx_facts, settings, period), settings)
     placed = credit_areas(weeks, tables.prescribers, tables.zip_alignment, ["terr_number"])

@@ -13,7 +13,7 @@ from fieldrx.operators.ranking import top_per_group
 from fieldrx.operators.volumes import conditional_totals, focus_totals, market_basket
 from fieldrx.settings import DEFAULTS, UNASSIGNED_CODE, Settings
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint, output_folder
 
 # Call-plan column -> column of the primary-care map.
@@ -35,13 +35,13 @@ FROM_MASTER = {
 
 
 def call_plan_refresh(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store a plan with current areas and market volumes, and with recent focus writers added.
 
     No target is dropped. Returns each one's area, volume and ``outcome``: added, moved or kept.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     plan = tables.call_plan
     volumes = conditional_totals(
         market_basket(tables.rx_facts, settings, settings.year),
@@ -69,9 +69,14 @@ def call_plan_refresh(
     return refreshed.select("rel_id", "zip", *AREA_COLUMNS, "mkt_trx", "outcome")
 
 
-def call_plan_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per territory and tier: how many targets were called last quarter, and how many wrote."""
-    tables = Tables(spark, data_dir)
+def call_plan_reach(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per territory and tier: how many targets were called last quarter, and how many wrote.
+
+    ``reach`` is the part of the targets that had a call, and ``frequency`` the calls per target
+    reached. ``writers`` have focus volume above 0 in the same quarter; ``reached_writers`` were
+    also called.
+    """
+    tables = Tables.of(spark, data)
     called = join_calls(tables.call_plan, count_calls(tables.call_log, settings.quarter))
     volumes = focus_totals(tables.rx_facts, settings, settings.quarter)
     targets = called.join(volumes, "rel_id", "left").fillna({"tier": 0})
@@ -98,10 +103,15 @@ def call_plan_reach(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def off_plan_opportunities(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, per_territory: int = 25
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, per_territory: int = 25
 ) -> DataFrame:
-    """Each territory's biggest writers of rival products who are neither planned nor called."""
-    tables = Tables(spark, data_dir)
+    """Each territory's biggest writers of rival products who are neither planned nor called.
+
+    These are the candidates for the next plan: prescribers without a privacy flag, outside the plan
+    and without a call last quarter. ``priority`` orders them by the year's rival volume, down to
+    ``per_territory``.
+    """
+    tables = Tables.of(spark, data)
     unplanned = tables.prescribers.where(is_visible()).join(tables.call_plan, "rel_id", "left_anti")
     missed = unplanned.join(count_calls(tables.call_log, settings.quarter), "rel_id", "left_anti")
     volumes = conditional_totals(
@@ -116,10 +126,15 @@ def off_plan_opportunities(
 
 
 def sales_force_overlap(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The prescribers, targets and focus volume that the two forces' territories share."""
-    tables = Tables(spark, data_dir)
+    """The prescribers, targets and focus volume that the two forces' territories share.
+
+    Every prescriber is placed by ZIP in both maps and counted in that one pair of territories.
+    ``share_of_main`` is the pair's part of the main territory's focus volume in the year, which
+    tells a rep which primary-care colleagues matter most.
+    """
+    tables = Tables.of(spark, data)
     planned = tables.call_plan.select("rel_id", F.lit(True).alias("is_planned"))
     main = tables.zip_alignment.select("zip", _territory_code().alias("main_terr_number"))
     pcp = tables.zip_alignment_pcp.select("zip", _territory_code().alias("pcp_terr_number"))

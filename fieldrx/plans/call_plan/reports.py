@@ -23,15 +23,21 @@ from fieldrx.operators.targets import (
 from fieldrx.operators.volumes import recent_activity
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
 
 
 def recent_rx_summary(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each id's focus activity of the last quarter, with its primary-care area."""
-    tables = Tables(spark, data_dir)
+    """Store each id's focus activity of the last quarter, with its primary-care area.
+
+    This is the table that the call-plan reports are cut from. ``first_week`` and ``last_week`` end
+    the earliest and latest week whose volume is above 0. An id that the master or the map does not
+    know stays, without an area. Nothing is masked.
+    """
+    tables = Tables.of(spark, data)
+    tables.require("rx_facts", "prescribers", "zip_alignment_pcp")
     placed = tables.prescribers.join(tables.zip_alignment_pcp, "zip", "left")
     summary = recent_activity(tables.rx_facts, settings).join(placed, "rel_id", "left")
     summary = summary.select(
@@ -49,29 +55,42 @@ def recent_rx_summary(
 
 
 def call_plan_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stored_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
-    """Every planned prescriber in one national list, the busiest recent writers first."""
-    targets = build_targets(Tables(spark, data_dir), settings, stored_dir)
+    """Every planned prescriber in one national list, the busiest recent writers first.
+
+    ``trx`` is the last quarter's focus volume, null without any focus fact. Ties go by decile, then
+    territory and name. ``row_no`` is the sheet row, from 2. Restricted targets' figures are shown
+    unless ``strict_privacy`` is set.
+    """
+    targets = build_targets(Tables.of(spark, data), settings, stored_dir)
     return call_plan_rows(targets, [NATIONAL]).drop(*AREA_NAME)
 
 
 def call_plan_area_reports(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stored_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
-    """The national list split into a sheet per district and territory that is still on the map."""
-    tables = Tables(spark, data_dir)
+    """The national list split into a sheet per district and territory that is still on the map.
+
+    A target belongs to the areas that the plan names, whatever its ZIP. Each sheet keeps the
+    national order and numbers its own rows from 2.
+    """
+    tables = Tables.of(spark, data)
     rows = call_plan_rows(build_targets(tables, settings, stored_dir), ["district", "territory"])
     on_map = filter_geography(rows, primary_care_areas(tables.zip_alignment_pcp))
     return on_map.select("area_level", "rel_id", "area_name", "row_no", *CALL_PLAN_COLUMNS)
 
 
 def strict_privacy_call_plan(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stored_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
-    """The national list, where neither figures nor position tell what a restricted target wrote."""
+    """The national list, where neither figures nor position tell what a restricted target wrote.
+
+    A target is restricted if either the plan or the master says so. Its figures are blanked before
+    the list is sorted, so it stands among those who wrote nothing.
+    """
     strict = replace(settings, strict_privacy=True)
-    targets = build_targets(Tables(spark, data_dir), strict, stored_dir)
+    targets = build_targets(Tables.of(spark, data), strict, stored_dir)
     rows = call_plan_rows(targets, [NATIONAL], ["restricted", "long_decile", *ACTIVITY])
     return rows.drop(*AREA_NAME)
 
@@ -80,6 +99,7 @@ def build_targets(tables: Tables, settings: Settings, stored_dir: str | None = N
     if stored_dir:
         recent = tables.spark.read.parquet(f"{stored_dir}/recent_rx_summary")
     else:
+        tables.require("rx_facts", "call_plan")
         recent = recent_activity(tables.rx_facts, settings)
     targets = join_recent_rx(project_call_plan(tables.call_plan), recent)
     return mask_targets(targets, tables.prescribers) if settings.strict_privacy else targets

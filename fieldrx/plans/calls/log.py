@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.periods import month_label
 from fieldrx.functions.text import folded, non_empty, registry_number
-from fieldrx.operators.joins import KeyFilter, lookup
+from fieldrx.operators.joins import KeyFilter, flag_unknown, lookup
 from fieldrx.operators.sessions import number_sessions, time_slot
 from fieldrx.settings import UNASSIGNED_CODE
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint, output_folder
 
 TOPIC_COLUMNS = tuple(f"detail_{position}" for position in range(1, 11))
 
 
-def detail_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per territory and month: how often each topic was presented, to whom, and how early."""
-    calls = Tables(spark, data_dir).call_log.where("call_date_time IS NOT NULL")
+def detail_topic_mix(spark: SparkSession, data: Data) -> DataFrame:
+    """Per territory and month: how often each topic was presented, to whom, and how early.
+
+    Topics compare without regard to case or outer spaces, and count once per call, where they first
+    come up. ``lead_calls`` are the calls that opened with the topic.
+    """
+    calls = Tables.of(spark, data).call_log.where("call_date_time IS NOT NULL")
     listed = calls.fillna({"territory": UNASSIGNED_CODE}).select(
         "territory",
         month_label("call_date_time").alias("call_month"),
@@ -39,7 +43,7 @@ def detail_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_calls(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     output_dir: str | None = None,
     gap: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
@@ -48,7 +52,7 @@ def duplicate_calls(
     A rep's calls on one account belong to one visit as long as each follows the last within
     ``gap``. The visit's first call is kept, and each of the others is returned.
     """
-    call_log, pair = Tables(spark, data_dir).call_log, ["account_id", "rep_id"]
+    call_log, pair = Tables.of(spark, data).call_log, ["account_id", "rep_id"]
     calls = call_log.dropna(subset=[*pair, "call_date_time"]).select(
         *pair, "call_id", "call_date_time", time_slot("call_date_time", gap).alias("slot")
     )
@@ -80,17 +84,18 @@ def duplicate_calls(
 
 
 def call_account_matching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Attach every call to a prescriber by account, else registry number, else name and ZIP.
 
     A rule that fits several prescribers decides nothing. The calls that no rule settles are
     stored for someone to look at.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     calls, master = tables.call_log, tables.prescribers
-    accounts = master.select(F.col("rel_id").alias("account_id"))
-    known = calls.join(accounts, "account_id", "left_semi").selectExpr(
+    flagged = flag_unknown(calls, "account_id", master.select("rel_id"), "is_unknown")
+    is_stray = F.col("is_unknown") | F.col("account_id").isNull()
+    known = flagged.where(~is_stray).selectExpr(
         "call_id", "account_id AS rel_id", "'account' AS matched_by"
     )
 
@@ -101,7 +106,7 @@ def call_account_matching(
             [folded("first_name"), folded("last_name"), non_empty("zip")],
         ),
     }
-    strays = calls.join(accounts, "account_id", "left_anti")
+    strays = flagged.where(is_stray)
     for rule, (call_key, master_key) in rules.items():
         strays = _with_sole_match(strays, call_key, master, master_key, f"by_{rule}")
     strays = checkpoint(strays.withColumn("rel_id", F.coalesce(*(f"by_{rule}" for rule in rules))))

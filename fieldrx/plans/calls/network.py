@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from fieldrx.operators.graphs import follow_links, page_rank
 from fieldrx.operators.joins import lookup
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 
 GROUP_CALL = "Group Detail"
 
 
-def call_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_chain_roots(spark: SparkSession, data: Data) -> DataFrame:
     """Trace every call back to the one that started its chain, however deep.
 
     A chain is ``orphaned`` if its first call names a parent that is not in the log. A call whose
     parents go in a circle has no root, and its status is ``loop``.
     """
-    calls = Tables(spark, data_dir).call_log.selectExpr("call_id AS id", "parent_call_id AS parent")
+    calls = Tables.of(spark, data).call_log.selectExpr("call_id AS id", "parent_call_id AS parent")
     children, parents = calls.dropna(subset="parent"), calls.selectExpr("id AS parent")
     traced = follow_links(children.join(parents, "parent", "left_semi"))
     orphans = children.join(parents, "parent", "left_anti")
@@ -42,10 +42,15 @@ def call_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_influence(
-    spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 0.01
+    spark: SparkSession, data: Data, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """Find local opinion leaders by their PageRank among the accounts that share group calls."""
-    calls = Tables(spark, data_dir).call_log
+    """Find local opinion leaders by their PageRank among the accounts that share group calls.
+
+    Two accounts are peers if one attended a group call whose parent call is the other's. Only
+    accounts with a peer are scored. Their ``influence`` adds up to 1, and each is within the
+    relative ``tolerance`` of the exact value.
+    """
+    calls = Tables.of(spark, data).call_log
     guests = calls.where(F.col("call_type") == GROUP_CALL).selectExpr(
         "account_id AS a", "parent_call_id AS call_id"
     )

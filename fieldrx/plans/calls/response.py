@@ -10,17 +10,17 @@ from fieldrx.operators.calls import account_calls
 from fieldrx.operators.joins import join_within_days, lookup
 from fieldrx.operators.volumes import focus_facts, market_basket
 from fieldrx.settings import DEFAULTS, Settings
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 
 
 def last_call_before_adoption(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each writer's first focus prescription, the last call before it and the calls it took.
 
     Calls are reduced to one row per account and day first, so the calendar bounds the join.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     scripts = focus_facts(tables.rx_facts, settings).where(F.col("trx") > 0)
     by_writer = scripts.where(through("rx_date", settings.data_week)).groupBy("rel_id")
     adopters = by_writer.agg(F.min("rx_date").alias("first_rx_date")).dropna(subset="rel_id")
@@ -43,14 +43,14 @@ def last_call_before_adoption(
 
 
 def call_response_windows(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: int = 28
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, days: int = 28
 ) -> DataFrame:
     """For every call, the account's focus and market volume in the weeks before and after it.
 
     The figures are computed once per account and day, from daily totals, and then handed to that
     day's calls. ``is_complete`` tells whether the later window has ended by the data week.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     visit = ["rel_id", "call_date"]
     calls = account_calls(tables.call_log).select("call_id", *visit)
     daily = (

@@ -11,7 +11,7 @@ from fieldrx.operators.privacy import is_restricted
 from fieldrx.operators.similarity import similar_texts
 from fieldrx.operators.volumes import focus_totals
 from fieldrx.settings import DEFAULTS, Settings
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint
 
 REGISTRIES = ("npi", "dea_number")
@@ -19,14 +19,14 @@ RECORDS_PER_TILE = 500
 
 
 def prescriber_identity_clusters(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group the ids that registry numbers connect, with each group's volume and privacy status.
 
     The holders of a number are linked to the lowest of them, not to each other, so a number that
     many share adds only as many links as it has holders.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     master = tables.prescribers
     numbers = master.select("rel_id", *(registry_number(name).alias(name) for name in REGISTRIES))
     held = numbers.unpivot("rel_id", None, "registry", "number").dropna()
@@ -48,14 +48,14 @@ def prescriber_identity_clusters(
     return lookup(members, as_doubles(clusters), ["cluster_id"]).select("rel_id", *clusters.columns)
 
 
-def similar_prescriber_records(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def similar_prescriber_records(spark: SparkSession, data: Data, max_edits: int = 2) -> DataFrame:
     """All pairs of records in one ZIP whose names differ by at most ``max_edits`` characters.
 
     The search runs on distinct names. The records that share a name are dealt into tiles of
     bounded size, so that no single task has to list all the pairs of a common one.
     """
     name = F.concat(folded("first_name"), F.lit(" "), folded("last_name")).alias("name")
-    master = Tables(spark, data_dir).prescribers
+    master = Tables.of(spark, data).prescribers
     records = master.select("rel_id", non_empty("zip").alias("zip"), name).dropna()
     names = records.groupBy("zip", "name").agg(F.count("*").alias("records"))
     names = checkpoint(names.withColumn("tiles", F.ceil(F.col("records") / RECORDS_PER_TILE)))

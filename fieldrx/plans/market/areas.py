@@ -12,13 +12,17 @@ from fieldrx.operators.volumes import conditional_totals, market_basket
 from fieldrx.operators.writers import active_writers
 from fieldrx.plans.writers.detail import build_volumes
 from fieldrx.settings import ALL, DEFAULTS, LEVELS, UNASSIGNED_CODE, Settings
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint
 
 
-def area_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Writers, volume, share, trend and calls at every level, from territory to nation."""
-    tables = Tables(spark, data_dir)
+def area_scorecard(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Writers, volume, share, trend and calls at every level, from territory to nation.
+
+    It covers all known market writers of the year, whatever their flag and including the
+    unassigned, so children add up to their parent. Names below a row's own level read ``ALL``.
+    """
+    tables = Tables.of(spark, data)
     calls = count_calls(tables.call_log, settings.quarter)
     amounts = ["focus_trx", "market_trx", "focus_quarter", "calls"]
     by_territory = join_calls(build_volumes(tables, settings), calls).groupBy(*LEVELS)
@@ -50,10 +54,14 @@ def area_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def product_share_by_month(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every market product's monthly volume and share per district, next to the month before."""
-    tables, products = Tables(spark, data_dir), settings.market_products
+    """Every market product's monthly volume and share per district, next to the month before.
+
+    A month with any market fact has a row for each product, so its shares add up to 1. Facts that
+    cannot be placed count as unassigned. ``previous_share`` is null after a month without facts.
+    """
+    tables, products = Tables.of(spark, data), settings.market_products
     facts = market_basket(tables.rx_facts, settings).where(F.col("rx_date") <= settings.data_week)
     conditions = {f"trx_{at}": F.col("product") == code for at, code in enumerate(products)}
     by_writer = conditional_totals(
@@ -81,14 +89,14 @@ def product_share_by_month(
 
 
 def point_in_time_credit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each territory's volume by where the writers practised on the day, and by where they are now.
 
     The reports use today's address, so a prescriber who moves takes a year's volume along. The
     two columns show who gains and loses by that.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     versions = prescriber_versions(tables.prescribers, tables.prescriber_updates, ["zip"])
     stays = checkpoint(align_prescribers(versions, tables.zip_alignment, ["terr_number"]))
 

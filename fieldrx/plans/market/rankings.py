@@ -19,13 +19,17 @@ from fieldrx.operators.volumes import (
 )
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint, output_folder
 
 
-def top_writers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each territory's top ten writers of the focus product and of every rival, ties included."""
-    tables = Tables(spark, data_dir)
+def top_writers(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each territory's top ten writers of the focus product and of every rival, ties included.
+
+    Prescribers compete with their volume of the year, if it is above 0. The privacy flag is passed
+    on but nothing is masked, so the list is for head office only.
+    """
+    tables = Tables.of(spark, data)
     totals = product_totals(tables.rx_facts, settings.market_products, settings.year)
     placed = totals.join(align_prescribers(tables.prescribers, tables.zip_alignment), "rel_id")
     entries = written_products(placed).select("rel_id", "product", *LEVELS, FLAG, "trx")
@@ -35,13 +39,13 @@ def top_writers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def rank_history_backfill(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the territory ranks of each week of the last quarter, beside those of the week before.
 
     The ranks are recomputed from today's facts, in a single pass for all weeks.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     back = range(settings.quarter_weeks + 1)
     years = {f"back_{weeks}": settings.weeks_earlier(weeks).year for weeks in back}
     facts = focus_facts(tables.rx_facts, settings, Period.spanning(*years.values()))
@@ -67,13 +71,13 @@ def rank_history_backfill(
     return store_table(history.where(settings.quarter.covers("data_week")), path, ["data_week"])
 
 
-def market_deciles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def market_deciles(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Each writer's national decile in every product class, where 10 holds the biggest writers.
 
     A decile is a tenth of the volume, not of the writers, and equal volumes share one. The running
     total is taken over the distinct volumes and then joined back.
     """
-    facts = facts_of(Tables(spark, data_dir).rx_facts, settings.classified_products, settings.year)
+    facts = facts_of(Tables.of(spark, data).rx_facts, settings.classified_products, settings.year)
     by_class = facts.groupBy("rel_id", product_class(settings).alias("product_class"))
     volumes = by_class.agg(fact_total().alias("trx"))
     writers = checkpoint(volumes.where("rel_id IS NOT NULL AND trx > 0"))

@@ -8,7 +8,7 @@ from fieldrx.operators.geography import credit_areas
 from fieldrx.operators.volumes import market_basket, product_totals, written_products
 from fieldrx.settings import ALL, DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
@@ -22,14 +22,14 @@ MERGE_GROUPS = 64
 
 
 def approx_writer_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Distinct writers per product, district and month, and over all districts or months.
 
     Distinct counts do not add up, so a HyperLogLog sketch is stored per product, district and
     month. Any wider count follows from those by ``combine_writer_sketches``, without the facts.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     scripts = market_basket(tables.rx_facts, settings).where(
         "trx > 0 AND rel_id IS NOT NULL AND rx_date IS NOT NULL"
     )
@@ -59,10 +59,15 @@ def combine_writer_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_volume_percentiles(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The median and upper percentiles of a writer's yearly volume, as a guide to tier cut-offs."""
-    tables = Tables(spark, data_dir)
+    """The median and upper percentiles of a writer's yearly volume, as a guide to tier cut-offs.
+
+    There is a row per specialty and market product, and one per product for ``ALL`` specialties.
+    Only volumes above 0 count. ``writers`` is exact, and each percentile is a real volume near the
+    true position.
+    """
+    tables = Tables.of(spark, data)
     totals = product_totals(tables.rx_facts, settings.market_products, settings.year)
     master = tables.prescribers.fillna({"specialty": "unknown"})
     writers = written_products(totals.join(master, "rel_id"))
@@ -78,7 +83,7 @@ def approx_volume_percentiles(
 
 
 def approx_heavy_prescribers(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, share: float = 0.002
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, share: float = 0.002
 ) -> DataFrame:
     """The ids that swamp a product's feed, such as clinics that report under one number.
 
@@ -86,7 +91,7 @@ def approx_heavy_prescribers(
     frequent-items sketch of m counters errs by at most 3.5 / m of the rows, so 14 / ``share``
     counters keep the error within a quarter of ``share``, and the cut lies at three quarters.
     """
-    facts = market_basket(Tables(spark, data_dir).rx_facts, settings).where("rel_id IS NOT NULL")
+    facts = market_basket(Tables.of(spark, data).rx_facts, settings).where("rel_id IS NOT NULL")
     counters, most = round(14 / share), round(2 / share)
     grouped = facts.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
     partial = grouped.groupBy("product", "group").agg(

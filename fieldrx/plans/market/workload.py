@@ -7,7 +7,7 @@ from fieldrx.functions.amounts import as_doubles, fact_total, total
 from fieldrx.operators.ranking import sum_before
 from fieldrx.operators.volumes import market_basket
 from fieldrx.settings import DEFAULTS, UNASSIGNED_CODE, Settings
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint
 
 DISTRICT = ["dist_number"]
@@ -15,14 +15,14 @@ TERRITORY = ["dist_number", "terr_number"]
 
 
 def territory_rebalance(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Propose a territory for every ZIP, such that no territory is left overloaded.
 
     A territory is overloaded if its market volume exceeds its district's mean by more than the
     district's busiest ZIP. Only such territories give ZIPs away. Adjacency is not considered.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     scripts = market_basket(tables.rx_facts, settings, settings.year).where("trx > 0")
     by_writer = scripts.groupBy("rel_id").agg(fact_total().alias("trx"))
     by_zip = by_writer.join(tables.prescribers, "rel_id").groupBy("zip")

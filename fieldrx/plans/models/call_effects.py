@@ -1,34 +1,23 @@
-"""What calls have to do with the focus volume that follows them."""
+"""How a quarter's focus volume goes with the calls and the volume before it."""
 
-import logging
 from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrx.functions.periods import Period
 from fieldrx.operators.calls import count_calls, join_calls
 from fieldrx.operators.volumes import conditional_totals, focus_facts
-from fieldrx.plans.models.features import FEATURES, prescriber_snapshots
-from fieldrx.plans.models.linear import LinearModel, common_specialties
 from fieldrx.settings import DEFAULTS, Settings
-from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
-from fieldrx.storage import checkpoint_measured, output_folder
-
-logger = logging.getLogger(__name__)
+from fieldrx.sources.tables import Data, Tables
 
 MIN_OBSERVATIONS = 30
 
-# The features on which the effect of a call may depend.
-EFFECT_FEATURES = ("log_focus_year", "log_rival_year", "tier")
-
 
 def call_response_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per specialty, regress the last quarter's focus volume on the calls and volume before it.
 
@@ -36,7 +25,7 @@ def call_response_model(
     solved in fractions, because beside one huge clinic doubles cannot tell a fit that is nearly
     singular from one that has no unique solution.
     """
-    tables, before = Tables(spark, data_dir), settings.weeks_earlier(settings.quarter_weeks).quarter
+    tables, before = Tables.of(spark, data), settings.weeks_earlier(settings.quarter_weeks).quarter
     facts = focus_facts(tables.rx_facts, settings, Period.spanning(before, settings.quarter))
     volumes = conditional_totals(
         facts, {"prior": before.covers("rx_date"), "later": settings.quarter.covers("rx_date")}
@@ -54,75 +43,6 @@ def call_response_model(
     return solved.select("specialty", "observations", "fit.*")
 
 
-def call_uplift(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
-) -> DataFrame:
-    """The extra focus prescriptions that one more call next quarter would bring, per prescriber.
-
-    Reps call those who write anyway, so a plain comparison overstates the effect. Following the
-    R-learner (Nie and Wager, 2021), a quarter's volume and its calls are first predicted from what
-    was known before it; the effect is then fitted to how unexpected volume follows unexpected
-    calls. Both are taken as logs, so large clinics do not dominate and further calls bring less.
-
-    The estimate is causal only as far as reps know nothing that the features do not. It is fitted
-    on two earlier quarters, and stored with its calibration on the last, which is 1 if it holds.
-    """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    today, held_back, *earlier = cutoffs = [0, 1, 2, 3]
-    is_past = F.col("cutoff").isin(earlier)
-    snapshots = prescriber_snapshots(tables, settings, cutoffs).selectExpr(
-        "rel_id",
-        "cutoff",
-        "specialty",
-        "calls_quarter",
-        *FEATURES,
-        "log1p(greatest(next_trx, 0)) AS volume",
-        "log1p(next_calls) AS effort",
-    )
-    rows, seen = checkpoint_measured(snapshots, examples=F.count_if(is_past))
-
-    volume = effort = effect = LinearModel()
-    if seen["examples"]:
-        past, specialties = rows.where(is_past), common_specialties(tables.prescribers)
-        ridge = LinearRegression(regParam=1e-3, solver="normal")
-        volume = LinearModel.fit(ridge, past, F.col("volume"), FEATURES, specialties)
-        effort = LinearModel.fit(ridge, past, F.col("effort"), FEATURES, specialties)
-        effect = _fit_effect(ridge, _surprises(past, volume, effort))
-    for name, model in {"volume": volume, "effort": effort, "effect": effect}.items():
-        model.save(spark, f"{folder}/uplift_{name}_model")
-
-    tested = _surprises(rows.where(F.col("cutoff") == held_back), volume, effort)
-    calibration = F.regr_slope("extra_volume", effect.predict() * F.col("extra_effort"))
-    quality = store_table(tested.agg(calibration.alias("calibration")), f"{folder}/uplift_quality")
-    logger.info("The uplift model on the held-back quarter: %s", quality.first())
-
-    expected = F.expm1(F.greatest(volume.predict(), F.lit(0.0)))
-    one_more_call = F.log((F.col("calls_quarter") + 2) / (F.col("calls_quarter") + 1))
-    return rows.where(F.col("cutoff") == today).select(
-        "rel_id",
-        F.col("calls_quarter").alias("recent_calls"),
-        expected.alias("expected_trx"),
-        ((1 + expected) * F.expm1(effect.predict() * one_more_call)).alias("uplift"),
-    )
-
-
-def _surprises(rows: DataFrame, volume: LinearModel, effort: LinearModel) -> DataFrame:
-    return rows.withColumns(
-        {
-            "extra_volume": F.col("volume") - volume.predict(),
-            "extra_effort": F.col("effort") - effort.predict(),
-        }
-    )
-
-
-def _fit_effect(ridge: LinearRegression, surprises: DataFrame) -> LinearModel:
-    """Fit ``extra_volume = effect(features) * extra_effort`` for an effect that is linear."""
-    scaled = {name: F.col(name) * F.col("extra_effort") for name in EFFECT_FEATURES}
-    terms, label = ["extra_effort", *scaled], F.col("extra_volume")
-    weights = LinearModel.fit(ridge, surprises.withColumns(scaled), label, terms).weights
-    return LinearModel(weights["extra_effort"], {name: weights[name] for name in scaled})
-
-
 def _least_squares(sums: list[Decimal]) -> tuple[float, float, float, float] | None:
     """Solve ``y = intercept + per_call * c + per_prior * v`` from the sums of their products."""
     n, c, v, y, cc, cv, cy, vv, vy, yy = map(Fraction, sums)

@@ -13,7 +13,7 @@ from fieldrx.operators.geography import credit_areas
 from fieldrx.operators.volumes import focus_facts, weekly_totals
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint_measured, output_folder
 
 logger = logging.getLogger(__name__)
@@ -23,14 +23,14 @@ DAMPING = 0.7
 
 
 def territory_volume_forecast(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Forecast the last quarter from the one before, and store the error beside a flat forecast's.
 
     A territory's own weeks are too noisy to show a trend. Its level is therefore its mean week,
     and the trend is that of the whole country, which fades over the horizon.
     """
-    tables, length = Tables(spark, data_dir), settings.quarter_weeks
+    tables, length = Tables.of(spark, data), settings.quarter_weeks
     known = settings.weeks_earlier(length)
     facts = focus_facts(tables.rx_facts, settings).where(through("rx_date", settings.data_week))
     placed = credit_areas(

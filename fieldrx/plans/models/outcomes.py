@@ -18,7 +18,7 @@ from fieldrx.plans.models.features import FEATURES, prescriber_snapshots
 from fieldrx.plans.models.linear import LinearModel, common_specialties
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint_measured, output_folder
 
 logger = logging.getLogger(__name__)
@@ -38,18 +38,28 @@ LAPSE = Outcome("lapse", candidates="focus_quarter > 0", happened="next_trx <= 0
 
 
 def adoption_propensity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """The chance that each non-writer of a quarter ago would start, and whether they did."""
-    tested = backtest(Tables(spark, data_dir), ADOPTION, settings, output_folder(spark, output_dir))
+    """The chance that each non-writer of a quarter ago would start, and whether they did.
+
+    The candidates had never written the focus product by then. The fitted model is stored as
+    ``adoption_model``, for ``score_prescribers``, and its quality on the last quarter as
+    ``adoption_quality``.
+    """
+    tested = backtest(Tables.of(spark, data), ADOPTION, settings, output_folder(spark, output_dir))
     return tested.selectExpr("rel_id", "happened AS adopted", "score")
 
 
 def lapse_risk(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """The chance that each writer of a quarter ago would stop, and whether they did."""
-    tested = backtest(Tables(spark, data_dir), LAPSE, settings, output_folder(spark, output_dir))
+    """The chance that each writer of a quarter ago would stop, and whether they did.
+
+    The candidates had focus volume, ``recent_trx``, in the quarter before the last, and lapsed if
+    they had none in the last. The model and its quality are stored as ``lapse_model`` and
+    ``lapse_quality``.
+    """
+    tested = backtest(Tables.of(spark, data), LAPSE, settings, output_folder(spark, output_dir))
     return tested.selectExpr("rel_id", "focus_quarter AS recent_trx", "happened AS lapsed", "score")
 
 

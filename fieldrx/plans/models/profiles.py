@@ -11,22 +11,26 @@ from fieldrx.operators.privacy import is_visible
 from fieldrx.operators.volumes import conditional_totals, facts_of
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint, output_folder
 
 
 def prescriber_segments(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     segments: int = 5,
 ) -> DataFrame:
-    """Segment the prescribers by their mix of product classes, and store centres and sizes."""
+    """Segment the prescribers by their mix of product classes, and store centres and sizes.
+
+    A mix is each class's share of the prescriber's positive volume in the year. The segments come
+    from k-means on those shares, and the same facts always give the same segments.
+    """
     classes = {
         f"{name}_share": is_one_of(codes) for name, codes in settings.product_classes.items()
     }
-    volumes = conditional_totals(_scripts(Tables(spark, data_dir), settings), classes)
+    volumes = conditional_totals(_scripts(Tables.of(spark, data), settings), classes)
     # Dividing whole numbers gives equal mixes exactly equal shares, whatever their volume.
     whole = sum(map(F.col, classes)) * 1000
     shares = (ratio(F.col(name) * 1000, whole).alias(name) for name in classes)
@@ -43,7 +47,7 @@ def prescriber_segments(
 
 def lookalike_targets(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     settings: Settings = DEFAULTS,
     neighbours: int = 3,
     slack: float = 1.0,
@@ -53,7 +57,7 @@ def lookalike_targets(
     A profile holds the log of the yearly volume of every other product. ``slack`` trades a little
     accuracy for a much smaller search; 0 makes it exact.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     others = [code for code in settings.classified_products if code != settings.focus_product]
     axes = {f"trx_{at}": F.col("product") == code for at, code in enumerate(others)}
     roles = {"focus": is_focus(settings), "rival": is_one_of(settings.rival_products)}

@@ -18,29 +18,34 @@ from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.workbooks import rows_on_sheet
 from fieldrx.sources.calendar import current_data_week
 from fieldrx.sources.rosters import FIELD_ROSTER, current_roster
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
 
 CALL_PLAN_LEVELS = (NATIONAL, "district", "territory")
 
 
 def weekly_call_plan_run(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the call-plan report at all three levels, and return a manifest row per area."""
+    """Publish the call-plan report at all three levels, and return a manifest row per area.
+
+    Each area gets a workbook of one sheet. The national one goes to a fixed list, and the others to
+    their owner in the newest roster workbook. The manifest gives each area's file, its rows, how
+    many of them have volume, and its recipient. ``publish_call_plan`` offers the switches.
+    """
     options = RunOptions(levels=CALL_PLAN_LEVELS)
-    return publish_call_plan(spark, data_dir, settings, output_dir, options)
+    return publish_call_plan(spark, data, settings, output_dir, options)
 
 
 def publish_call_plan(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     options: RunOptions = RunOptions(),
 ) -> DataFrame:
     """Publish the current week's call-plan report, by default for the nation only."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     tables.require("call_plan", "rx_facts", "zip_alignment_pcp", "roster_files", "report_templates")
     settings = replace(settings, data_week=current_data_week(tables.data_weeks))
     if options.headings_only:

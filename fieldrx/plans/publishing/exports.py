@@ -11,16 +11,16 @@ from fieldrx.plans.writers.reports import build_writer_rows
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sinks.csv_files import read_sheet_csv, write_sheet_csv
 from fieldrx.sinks.tables import read_area_reports, write_area_reports
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
 
 
 def area_reports(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the writer lists of all three levels as Parquet, in a folder per week and area."""
     path = f"{output_folder(spark, output_dir)}/area_reports"
-    return publish_area_reports(Tables(spark, data_dir), path, settings)
+    return publish_area_reports(Tables.of(spark, data), path, settings)
 
 
 def publish_area_reports(
@@ -36,14 +36,14 @@ def publish_area_reports(
 
 
 def spreadsheet_text_export(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Write each territory's report as a CSV file, and read the files back as proof.
 
     CSV has no cell types, so ZIP, registry number and week get the leading apostrophe that makes
     a spreadsheet keep them as text.
     """
-    rows = build_writer_rows(Tables(spark, data_dir), settings, ["territory"]).withColumns(
+    rows = build_writer_rows(Tables.of(spark, data), settings, ["territory"]).withColumns(
         {
             "zip": as_text_cell(F.col("zip")),
             "npi": as_text_cell(F.col("npi")),

@@ -14,34 +14,47 @@ from fieldrx.operators.recipients import (
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_week
 from fieldrx.sources.rosters import FIELD_ROSTER, SALES_ROSTER, current_roster
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint, output_folder
 
 
 def writer_outbox(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the week's message for every area that has a recipient."""
-    tables = Tables(spark, data_dir)
+    """Store the week's message for every area that has a recipient.
+
+    Regions go to head office, and districts and territories to their owner in the database roster.
+    The body is the level's template with the area and week filled in, and the attachment is the
+    area's workbook. Nothing is sent.
+    """
+    tables = Tables.of(spark, data)
     messages = build_writer_messages(tables, area_hierarchy(tables.zip_alignment), settings)
     path = f"{output_folder(spark, output_dir)}/writer_outbox"
     return store_week(messages, path, settings.data_week)
 
 
 def redirected_outbox(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a rehearsal of the mailing: a sample of the messages, for test recipients only."""
-    tables = Tables(spark, data_dir)
+    """Store a rehearsal of the mailing: a sample of the messages, for test recipients only.
+
+    The sample is every region, the first district and its first territory. A banner above each body
+    names the test recipients. No roster is read, so no real address can slip in.
+    """
+    tables = Tables.of(spark, data)
     areas = checkpoint(area_hierarchy(tables.zip_alignment))
     messages = rehearsal_outbox(areas, tables.report_templates, settings, settings.mail.test_to)
     path = f"{output_folder(spark, output_dir)}/redirected_outbox"
     return store_week(messages, path, settings.data_week)
 
 
-def current_roster_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The owner of each primary-care area, with the roster file and row that name them."""
-    tables = Tables(spark, data_dir)
+def current_roster_recipients(spark: SparkSession, data: Data) -> DataFrame:
+    """The owner of each primary-care area, with the roster file and row that name them.
+
+    Only the newest field roster counts, and in it the topmost row with the area's code. If that row
+    holds no usable address, the area has no recipient. A missing or unreadable roster is logged.
+    """
+    tables = Tables.of(spark, data)
     path, roster = current_roster(tables.roster_files, FIELD_ROSTER)
     owned = geo_recipients(primary_care_areas(tables.zip_alignment_pcp), roster)
     file_path = F.lit(path).cast("string").alias("file_path")
@@ -49,10 +62,14 @@ def current_roster_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recipient_precedence(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each main-force area's recipient when the roster workbook overrides the database roster."""
-    tables = Tables(spark, data_dir)
+    """Each main-force area's recipient when the roster workbook overrides the database roster.
+
+    ``source`` tells who won: the newest sales roster ``file`` (territories only), the ``database``,
+    the ``default`` (regions only) or ``none``.
+    """
+    tables = Tables.of(spark, data)
     _, roster = current_roster(tables.roster_files, SALES_ROSTER)
     areas = area_hierarchy(tables.zip_alignment)
     return preferred_recipients(areas, roster, tables.area_roster, settings.mail)

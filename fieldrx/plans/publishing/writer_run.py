@@ -35,7 +35,7 @@ from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sinks.workbooks import rows_on_sheet
 from fieldrx.sources.calendar import month_labels, with_calendar
-from fieldrx.sources.tables import InputError, Tables
+from fieldrx.sources.tables import Data, InputError, Tables
 from fieldrx.sources.workbooks import read_tabs
 from fieldrx.storage import output_folder
 
@@ -62,7 +62,7 @@ class Publication:
 
 def weekly_writer_run(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     options: RunOptions = RunOptions(),
@@ -72,7 +72,7 @@ def weekly_writer_run(
     The week and months come from the calendar tables. With ``options.test_to`` the run is a
     rehearsal: all files are written, and a sample of the messages goes to those recipients.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     tables.require(*WORKBOOK_INPUTS, "area_roster")
     settings = with_calendar(settings, tables)
     if options.one_region:
@@ -115,7 +115,7 @@ def writer_run_status(spark: SparkSession, output_dir: str, data_week: date) ->
 
 def scoped_trial_run(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     options: RunOptions = RunOptions(),
@@ -125,7 +125,7 @@ def scoped_trial_run(
     The scope applies after ranking, so the figures are those of a full run. Leaving
     ``territory`` out of ``options.levels`` also leaves the territory sheets out.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     tables.require(*WORKBOOK_INPUTS)
     settings = replace(settings, report_months=month_labels(tables.report_months))
     areas = at_levels(area_hierarchy(tables.zip_alignment), _levels(options))
@@ -141,13 +141,17 @@ def scoped_trial_run(
 
 def render_workbooks(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     options: RunOptions = RunOptions(),
 ) -> DataFrame:
-    """Write every area's workbook, without messages, and read the writer sheets back as proof."""
-    tables = Tables(spark, data_dir)
+    """Write every area's workbook, without messages, and read the writer sheets back as proof.
+
+    The result has a row for each data row of every own and child sheet, as found in the .xlsx
+    files. Its columns are those that a spreadsheet is most apt to spoil or that must be masked.
+    """
+    tables = Tables.of(spark, data)
     tables.require(*WORKBOOK_INPUTS)
     settings = replace(settings, report_months=month_labels(tables.report_months))
     run = Run(spark, f"{output_folder(spark, output_dir)}/writers", settings, options)

@@ -13,8 +13,8 @@ from fieldrx.sinks.tables import store_table
 from fieldrx.sources.database import Database, scan_database_table
 from fieldrx.sources.deliveries import FACTS, read_deliveries
 from fieldrx.sources.rosters import FIELD_ROSTER, read_rosters
-from fieldrx.sources.schemas import SCHEMAS
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.schemas import FACT_MONTH, SCHEMAS
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint, output_folder
 
 # The source database spells the map's code columns with a space.
@@ -88,19 +88,19 @@ class DeliveredFacts:
             read_deliveries(self.spark, inbox, multiline)
             .withColumn("outcome", delivery_outcome(self.settings))
             .withColumn("status", F.when(is_good, ACCEPTED).otherwise(QUARANTINED))
-            .withColumn("rx_month", F.when(is_good, month_label("rx_date")).otherwise("none"))
+            .withColumn(FACT_MONTH, F.when(is_good, month_label("rx_date")).otherwise("none"))
         )
-        writer = rows.writeStream.partitionBy("status", "rx_month").trigger(availableNow=True)
+        writer = rows.writeStream.partitionBy("status", FACT_MONTH).trigger(availableNow=True)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         writer.start(f"{self.folder}/rows", "parquet").awaitTermination()
 
     def accepted(self) -> DataFrame:
         """The good rows, in the shape of ``rx_facts`` plus ``rx_month``."""
-        return self._stored().where(F.col("status") == ACCEPTED).select(*FACTS.names, "rx_month")
+        return self._stored().where(F.col("status") == ACCEPTED).select(*FACTS.names, FACT_MONTH)
 
     def quarantined(self) -> DataFrame:
         """The rejected rows with their ``outcome``, and the text of those that are unparsable."""
-        return self._stored().where(F.col("status") == QUARANTINED).drop("status", "rx_month")
+        return self._stored().where(F.col("status") == QUARANTINED).drop("status", FACT_MONTH)
 
     def summary(self) -> DataFrame:
         """The rows and volume of all deliveries per day of arrival and outcome."""
@@ -109,16 +109,20 @@ class DeliveredFacts:
         return as_doubles(by_day.agg(F.count("*").alias("row_count"), fact_total().alias("trx")))
 
     def _stored(self) -> DataFrame:
-        added = "unparsable STRING, outcome STRING, status STRING, rx_month STRING"
+        added = f"unparsable STRING, outcome STRING, status STRING, {FACT_MONTH} STRING"
         return self.spark.read.schema(f"{FACTS.toDDL()}, {added}").parquet(f"{self.folder}/rows")
 
 
 def roster_workbook_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the rows of every field roster, and list the files that could not be used and why."""
+    """Store the rows of every field roster, and list the files that could not be used and why.
+
+    A row holds an area's id and its owner's address as text, with the file and sheet row that they
+    came from. Files are parsed in parallel, and a damaged one does not stop the others.
+    """
     folder = output_folder(spark, output_dir)
-    parsed = checkpoint(read_rosters(Tables(spark, data_dir).roster_files, FIELD_ROSTER))
+    parsed = checkpoint(read_rosters(Tables.of(spark, data).roster_files, FIELD_ROSTER))
     problems = parsed.dropna(subset="problem").select("file_path", "problem")
     store_table(problems, f"{folder}/roster_problems")
     rows = parsed.where(F.col("problem").isNull()).select(

@@ -14,7 +14,7 @@ from fieldrx.operators.privacy import FLAG
 from fieldrx.sinks.keyed_table import KeyedTable
 from fieldrx.sinks.tables import store_batch, store_table
 from fieldrx.sources.schemas import MASTER_COLUMNS, SCHEMAS
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
 
 
@@ -49,13 +49,13 @@ class PrescriberMaster:
 
 
 def prescriber_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Store where each prescriber practised and how they were flagged, from day to day.
 
     Those two values decide whose sheet a prescriber is on and what it shows, so this is what it
     takes to explain or rerun a past report.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     history = prescriber_versions(tables.prescribers, tables.prescriber_updates, ["zip", FLAG])
     return store_table(history, f"{output_folder(spark, output_dir)}/prescriber_history")

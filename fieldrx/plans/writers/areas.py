@@ -19,13 +19,18 @@ from fieldrx.plans.writers.detail import build_volumes
 from fieldrx.plans.writers.reports import build_new_writer_rows
 from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint
 
 
-def area_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reported areas with their parent, their place among siblings and their size."""
-    tables = Tables(spark, data_dir)
+def area_hierarchy(spark: SparkSession, data: Data) -> DataFrame:
+    """The reported areas with their parent, their place among siblings and their size.
+
+    Every named region, district and territory of the map is reported, except for unassigned regions
+    and districts and what lies below them. ``area_no`` orders siblings by name, which is the order
+    of their tabs. The size is given in ZIPs and in prescribers.
+    """
+    tables = Tables.of(spark, data)
     residents = tables.prescribers.groupBy("zip").agg(F.count("*").alias("residents"))
     areas = geography.area_hierarchy(
         tables.zip_alignment.join(residents, "zip", "left"),
@@ -35,9 +40,13 @@ def area_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.select(*AREA_KEY, "area_no", "zip_count", "prescriber_count")
 
 
-def workbook_sheets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The file name, sheets and row counts of every workbook, without writing any of them."""
-    tables = Tables(spark, data_dir)
+def workbook_sheets(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """The file name, sheets and row counts of every workbook, without writing any of them.
+
+    A workbook opens on the area's ``own`` sheet, even if that is empty. The ``new`` writers follow
+    if there are any, and then a ``child`` sheet for each area one level down.
+    """
+    tables = Tables.of(spark, data)
     areas = checkpoint(geography.area_hierarchy(tables.zip_alignment))
     volumes = build_volumes(tables, settings).select(*LEVELS, FLAG, "focus_trx")
     ranked, new = side_by_side(

@@ -14,11 +14,12 @@ from fieldrx.operators.writers import aligned_volumes, rank_detail
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
 from fieldrx.sources.calendar import month_labels
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
 
 
 def build_volumes(tables: Tables, settings: Settings) -> DataFrame:
+    tables.require("rx_facts", "prescribers", "zip_alignment")
     return aligned_volumes(tables.rx_facts, tables.prescribers, tables.zip_alignment, settings)
 
 
@@ -37,34 +38,38 @@ def build_call_counts(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def ranked_detail(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store each market writer's yearly and monthly volumes, share, trends and ranks.
 
     This is the table that all writer reports are cut from. It is not masked, so it is for head
     office only.
     """
-    detail = build_detail(Tables(spark, data_dir), settings)
+    detail = build_detail(Tables.of(spark, data), settings)
     return store_table(detail, f"{output_folder(spark, output_dir)}/ranked_detail")
 
 
 def call_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each account's number of calls and of calling reps in the last quarter."""
-    counts = build_call_counts(Tables(spark, data_dir), settings)
+    """Store each account's number of calls and of calling reps in the last quarter.
+
+    The times of the first and last call are kept too. An account is counted whether or not the
+    master knows it. The writer sheets take their ``calls`` column from this table.
+    """
+    counts = build_call_counts(Tables.of(spark, data), settings)
     return store_table(counts, f"{output_folder(spark, output_dir)}/call_counts")
 
 
 def labelled_month_volumes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each prescriber's focus volume under every month heading of the writer sheet.
 
     The template counts months back from the newest. This shows which calendar month, and which
     figure, each of those headings stands for this week.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     settings = replace(settings, report_months=month_labels(tables.report_months))
     template = tables.report_templates.where(F.col("template_name") == WRITER_TEMPLATE)
     headings = template.select(F.posexplode("header_cells").alias("position", "cell")).select(

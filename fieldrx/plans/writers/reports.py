@@ -13,6 +13,7 @@ from fieldrx.functions.amounts import as_doubles
 from fieldrx.operators.calls import count_calls
 from fieldrx.operators.cohorts import new_writers_by_area, sunset_writers
 from fieldrx.operators.geography import AREA_NAME, align_prescribers, area_hierarchy, by_listed_area
+from fieldrx.operators.joins import lookup
 from fieldrx.operators.privacy import FLAG, mask_restricted
 from fieldrx.operators.ranking import rank_descending
 from fieldrx.operators.writers import (
@@ -24,38 +25,56 @@ from fieldrx.operators.writers import (
 )
 from fieldrx.plans.writers.detail import build_detail
 from fieldrx.settings import DEFAULTS, NATION, NATION_CODE, Settings
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 
 
 def region_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stored_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
-    """Each region's writers of the focus product in rank order; restricted ones masked and last."""
-    rows = build_writer_rows(Tables(spark, data_dir), settings, ["region"], stored_dir)
+    """Each region's writers of the focus product in rank order; restricted ones masked and last.
+
+    A sheet lists the region's prescribers with focus volume in the year, each with ranks, last
+    quarter's calls, master record, share, trends and volumes. A restricted prescriber appears only
+    if prominent, without ranks or volumes. ``row_no`` is the sheet row, from 2 under the headings.
+    """
+    rows = build_writer_rows(Tables.of(spark, data), settings, ["region"], stored_dir)
     return rows.drop(*AREA_NAME)
 
 
 def district_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stored_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
-    """Each district's writers of the focus product, in the order that their region shows them."""
-    rows = build_writer_rows(Tables(spark, data_dir), settings, ["district"], stored_dir)
+    """Each district's writers of the focus product, in the order that their region shows them.
+
+    Columns, selection and masking are those of ``region_report``. Districts of one name share a
+    sheet, and a district outside any reported region has none.
+    """
+    rows = build_writer_rows(Tables.of(spark, data), settings, ["district"], stored_dir)
     return rows.drop(*AREA_NAME)
 
 
 def territory_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stored_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
-    """Each territory's market writers, including those whom the rep has yet to win over."""
-    rows = build_writer_rows(Tables(spark, data_dir), settings, ["territory"], stored_dir)
+    """Each territory's market writers, including those whom the rep has yet to win over.
+
+    Unlike the levels above, a territory sheet needs no focus volume, only a territory rank short of
+    ``territory_rank_limit``. Columns, order and masking are those of ``region_report``.
+    """
+    rows = build_writer_rows(Tables.of(spark, data), settings, ["territory"], stored_dir)
     return rows.drop(*AREA_NAME)
 
 
 def national_writer_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stored_dir: str | None = None
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
-    """The whole country's writers as one ranked list, for a sales force without regions."""
-    tables = Tables(spark, data_dir)
+    """The whole country's writers as one ranked list, for a sales force without regions.
+
+    ``national_rank`` compares all market writers by the year's focus volume. Selection and masking
+    are those of ``region_report``, except that prescribers whom the map cannot place are listed
+    too.
+    """
+    tables = Tables.of(spark, data)
     detail, calls = _detail_and_calls(tables, settings, stored_dir)
     return build_national_rows(detail, tables.prescribers, calls, settings).select(
         "rel_id",
@@ -73,17 +92,28 @@ def national_writer_report(
 
 
 def new_this_week_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each area's prescribers who wrote the focus product this week after two years without."""
-    tables = Tables(spark, data_dir)
+    """Each area's prescribers who wrote the focus product this week after two years without.
+
+    A week counts once its focus volume reaches a whole prescription. A new writer is placed by the
+    call plan's address if they are in the plan, else by the vendor's, and has a row at each level
+    whose area gets a workbook. Restricted ones are listed unless ``strict_privacy`` is set.
+    """
+    tables = Tables.of(spark, data)
     return build_new_writer_rows(tables, area_hierarchy(tables.zip_alignment), settings)
 
 
-def sunset_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each area's prescribers who still wrote a retired product this week, and so need a visit."""
-    tables = Tables(spark, data_dir)
-    writers = tables.prescribers.join(sunset_writers(tables.rx_facts, settings), "rel_id")
+def sunset_report(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each area's prescribers who still wrote a retired product this week, and so need a visit.
+
+    A prescriber whose retired volume is above 0 has a row at each level whose area gets a workbook.
+    Restricted ones are listed without that volume.
+    """
+    tables = Tables.of(spark, data)
+    tables.require("rx_facts", "prescribers", "zip_alignment")
+    volumes = sunset_writers(tables.rx_facts, settings)
+    writers = lookup(tables.prescribers, volumes, ["rel_id"], "inner")
     placed = align_prescribers(mask_restricted(writers, ["retired_trx"]), tables.zip_alignment)
     rows = by_listed_area(placed, area_hierarchy(tables.zip_alignment))
     shown = ("last_name", "first_name", FLAG, "retired_trx")
@@ -109,6 +139,7 @@ def build_national_rows(
 
 
 def build_new_writer_rows(tables: Tables, areas: DataFrame, settings: Settings) -> DataFrame:
+    tables.require("rx_facts", "prescribers", "call_plan")
     return new_writers_by_area(
         tables.rx_facts, tables.prescribers, tables.call_plan, tables.zip_alignment, areas, settings
     )
@@ -120,4 +151,5 @@ def _detail_and_calls(
     if stored_dir:
         read = tables.spark.read.parquet
         return read(f"{stored_dir}/ranked_detail"), read(f"{stored_dir}/call_counts")
+    tables.require("rx_facts", "prescribers", "zip_alignment", "call_log")
     return build_detail(tables, settings), count_calls(tables.call_log, settings.quarter)

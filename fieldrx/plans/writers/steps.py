@@ -14,16 +14,16 @@ from fieldrx.operators.privacy import FLAG, is_prominent, is_restricted, is_visi
 from fieldrx.operators.writers import active_writers, ranked_writers, territory_rank
 from fieldrx.plans.writers.detail import build_volumes
 from fieldrx.settings import DEFAULTS, LEVEL_CODES, LEVELS, Settings
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import Data, Tables
 
 
-def trailing_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def trailing_totals(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """The year's volumes and share and this week's volume of every id, known or not."""
     shown = ("focus_trx", "market_trx", market_share().alias("share"), "focus_trx_this_week")
-    return as_doubles(_volumes(spark, data_dir, settings).select("rel_id", *shown))
+    return as_doubles(_volumes(spark, data, settings).select("rel_id", *shown))
 
 
-def volume_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def volume_trends(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Every id's focus and market trend, beside the two weekly averages that each one compares."""
     earlier_weeks = settings.year_weeks - settings.quarter_weeks
     columns = []
@@ -34,35 +34,35 @@ def volume_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
             (F.expr(f"double({year} - {quarter})") / earlier_weeks).alias(f"{kind}_prior_average"),
             trend(quarter, year, settings).alias(f"{kind}_trend"),
         ]
-    return _volumes(spark, data_dir, settings).select("rel_id", *columns)
+    return _volumes(spark, data, settings).select("rel_id", *columns)
 
 
-def monthly_volumes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_volumes(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Every focus writer's volume with a column per report month, oldest first."""
-    return as_doubles(volumes.monthly_volume(Tables(spark, data_dir).rx_facts, settings))
+    return as_doubles(volumes.monthly_volume(Tables.of(spark, data).rx_facts, settings))
 
 
-def prescriber_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def prescriber_alignment(spark: SparkSession, data: Data) -> DataFrame:
     """The region, district and territory in which every prescriber's ZIP places them."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     columns = [column for level in LEVELS for column in (level, LEVEL_CODES[level])]
     placed = align_prescribers(tables.prescribers, tables.zip_alignment, columns)
     return placed.select("rel_id", "zip", *columns)
 
 
-def prescriber_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def prescriber_addresses(spark: SparkSession, data: Data) -> DataFrame:
     """Every prescriber's best address: the call plan's if they are in it, else the vendor's."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     resolved = resolve_address(tables.prescribers, tables.call_plan)
     return resolved.select("rel_id", *ADDRESS, "in_call_plan")
 
 
-def listing_reasons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def listing_reasons(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """For every prescriber and level, how their area's sheet shows them or why it does not.
 
     This answers the question that reps ask most: why is this doctor not on my list?
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     ranked = territory_rank(build_volumes(tables, settings).select("rel_id", *LEVELS, "focus_trx"))
     placed = align_prescribers(tables.prescribers, tables.zip_alignment)
     everyone = placed.select("rel_id", FLAG, *LEVELS).join(ranked.drop(*LEVELS), "rel_id", "left")
@@ -87,6 +87,6 @@ def _listing_reason(settings: Settings) -> Column:
     )
 
 
-def _volumes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    facts = Tables(spark, data_dir).rx_facts.where("rel_id IS NOT NULL")
+def _volumes(spark: SparkSession, data: Data, settings: Settings) -> DataFrame:
+    facts = Tables.of(spark, data).rx_facts.where("rel_id IS NOT NULL")
     return volumes.prescriber_volumes(facts, settings)

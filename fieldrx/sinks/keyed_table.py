@@ -39,6 +39,9 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema)
         self._file_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN"
 
+    def exists(self) -> bool:
+        return bool(self._log())
+
     def has_applied(self, batch: str) -> bool:
         return any(entry.partition("-")[2] == quote(batch, safe="") for entry in self._log())
 

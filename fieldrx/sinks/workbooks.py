@@ -6,14 +6,14 @@ copies compressed blocks, holding those of one tab at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
 from itertools import groupby
-from operator import attrgetter
+from operator import itemgetter
 from typing import IO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +22,7 @@ from fieldrx.functions.cells import heading_xml, row_xml
 from fieldrx.operators.layout import FIRST_DATA_ROW, SHEET_SOURCE
 from fieldrx.sinks import xlsx
 from fieldrx.storage import make_folder, qualified
-from fieldrx.tasks import TaskFolder
+from fieldrx.tasks import Record, TaskFolder, map_rows
 
 # A tab has 1,048,576 rows, of which the first holds the headings.
 ROWS_PER_TAB = 1_048_575
@@ -77,14 +77,15 @@ def write_workbooks(sheets: DataFrame, blocks: DataFrame, folder: str, receipts:
     make_folder(spark, receipts)
     folder_uri, receipts_uri = qualified(spark, folder), qualified(spark, receipts)
 
-    def write_files(parts: Iterable[Row]) -> None:
-        for file_name, file_parts in groupby(parts, attrgetter("file_name")):
+    def write_files(parts: Iterable[Record]) -> Iterator[tuple[str]]:
+        for file_name, file_parts in groupby(parts, itemgetter("file_name")):
             with TaskFolder(folder_uri).create(file_name) as stream:
                 tabs = _write_tabs(stream, file_parts)
                 receipt = {"file_name": file_name, "length": stream.tell(), "tabs": tabs}
             receipt_name = f"{sha256(file_name.encode()).hexdigest()}.json"
             with TaskFolder(receipts_uri).create(receipt_name) as stream:
                 stream.write(json.dumps(receipt).encode())
+            yield (file_name,)
 
     parts = sheets.join(blocks, list(SHEET_SOURCE), "left").select(
         "file_name",
@@ -98,7 +99,8 @@ def write_workbooks(sheets: DataFrame, blocks: DataFrame, folder: str, receipts:
     )
     by_file = parts.repartition(spark.sparkContext.defaultParallelism, "file_name")
     in_order = by_file.sortWithinPartitions("file_name", "sheet_no", "rows_before", "block_no")
-    in_order.foreachPartition(write_files)
+    written = map_rows(in_order, write_files, StructType().add("file_name", "string"))
+    written.write.format("noop").mode("overwrite").save()
 
 
 def read_receipts(spark: SparkSession, receipts: str, *partition_columns: str) -> DataFrame:
@@ -111,13 +113,13 @@ def rows_on_sheet(sheet_no: int) -> Column:
     return F.aggregate(tabs, F.lit(0).cast("long"), lambda rows, tab: rows + tab.rows)
 
 
-def _write_tabs(stream: IO[bytes], parts: Iterable[Row]) -> list[dict]:
+def _write_tabs(stream: IO[bytes], parts: Iterable[Record]) -> list[dict]:
     workbook, tabs = xlsx.WorkbookWriter(stream), []
-    for (sheet_no, rows_before), group in groupby(parts, attrgetter("sheet_no", "rows_before")):
+    for (sheet_no, rows_before), group in groupby(parts, itemgetter("sheet_no", "rows_before")):
         tab = list(group)
-        blocks = [xlsx.Block(*part.block) for part in tab if part.block]
-        workbook.add_tab(tab[0].sheet_name, tab[0].headings, blocks)
-        rows = sum(part.rows or 0 for part in tab)
+        blocks = [xlsx.Block(**part["block"]) for part in tab if part["block"]]
+        workbook.add_tab(tab[0]["sheet_name"], tab[0]["headings"], blocks)
+        rows = sum(part["rows"] or 0 for part in tab)
         tabs.append({"sheet_no": sheet_no, "rows_before": rows_before or 0, "rows": rows})
     workbook.close()
     return tabs

@@ -34,5 +34,5 @@ def read_deliveries(spark: SparkSession, inbox: str, multiline: bool = False) ->
     parsed = text.withColumns({**typed, "delivered": F.struct(*FACTS.names)})
 
     lost = " OR ".join(f"(delivered.{name} IS NOT NULL AND {name} IS NULL)" for name in typed)
-    unparsable = F.coalesce("malformed", F.when(F.expr(lost), F.to_json("delivered")))
+    unparsable = F.coalesce("malformed", F.when(F.expr(lost), F.col("delivered").cast("string")))
     return parsed.select(*FACTS.names, unparsable.alias("unparsable"))

@@ -10,6 +10,9 @@ DATE = T.DateType()
 DOUBLE = T.DoubleType()
 TIME = T.TimestampNTZType()
 
+# The optional partition column of ``rx_facts``: the month of ``rx_date`` as ``yyyyMM``.
+FACT_MONTH = "rx_month"
+
 
 def _table(columns: str, **types: T.DataType) -> T.StructType:
     """A schema of the named columns, which are text unless ``types`` says otherwise."""

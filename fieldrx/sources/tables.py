@@ -1,5 +1,7 @@
 """Input tables, read under their declared schemas."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 from functools import partial
 
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldrx.session import side_by_side
-from fieldrx.sources.schemas import SCHEMAS
+from fieldrx.sources.schemas import FACT_MONTH, SCHEMAS
 
 
 class InputError(ValueError):
@@ -35,18 +37,23 @@ def bind_schema(
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return bind_schema(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name], name)
+    return _as_input(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
 
 
 class Tables:
     """The input tables of one folder as attributes, each opened when it is first used.
 
-    A frame passed by name, for example from a database, takes the place of the folder's table.
+    A frame passed by name takes the place of the folder's table. That is how a report runs on the
+    ingested facts, the merged master or a database table.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, **frames: DataFrame) -> None:
         self.spark, self.data_dir = spark, data_dir
-        self._opened = {name: bind_schema(df, SCHEMAS[name], name) for name, df in frames.items()}
+        self._opened = {name: _as_input(df, name) for name, df in frames.items()}
+
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data) -> Tables:
+        return data if isinstance(data, cls) else cls(spark, data)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -55,9 +62,19 @@ class Tables:
             self._opened[name] = scan_table(self.spark, self.data_dir, name)
         return self._opened[name]
 
-    def replacing(self, **frames: DataFrame) -> "Tables":
+    def replacing(self, **frames: DataFrame) -> Tables:
         return Tables(self.spark, self.data_dir, **(self._opened | frames))
 
     def require(self, *names: str) -> None:
-        """Open the named tables now, so that a job fails on a bad input before it writes."""
-        side_by_side(self.spark, *(partial(getattr, self, name) for name in names))
+        """Open the named tables now and all at once, so that a bad input stops a job early."""
+        closed = (name for name in names if name not in self._opened)
+        side_by_side(self.spark, *(partial(getattr, self, name) for name in closed))
+
+
+Data = str | Tables
+
+
+def _as_input(df: DataFrame, name: str) -> DataFrame:
+    """Bind an input table. Facts that are split by month keep that column, for scans to skip by."""
+    month = [df.schema[FACT_MONTH]] if name == "rx_facts" and FACT_MONTH in df.columns else []
+    return bind_schema(df, StructType([*SCHEMAS[name], *month]), name)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import islice
+from itertools import chain, islice
 from typing import Any
 from uuid import uuid4
 
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 BATCH_ROWS = 10_000
 
+Record = dict[str, Any]
+
 
 class TaskFolder:
     """A folder on shared storage, as seen from inside a task, where Hadoop's client is absent."""
@@ -41,20 +43,27 @@ class TaskFolder:
         self.filesystem.move(draft, f"{self.path}/{name}")
 
 
-def flat_map_rows(
-    df: DataFrame, expand: Callable[[dict[str, Any]], Iterable[tuple]], schema: StructType
+def map_rows(
+    df: DataFrame, transform: Callable[[Iterator[Record]], Iterable[tuple]], schema: StructType
 ) -> DataFrame:
-    """Replace each row by the rows that ``expand`` yields, streamed in bounded Arrow batches."""
+    """Stream each partition's rows through ``transform``, in Arrow batches of bounded size."""
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (out for batch in batches for row in batch.to_pylist() for out in expand(row))
+        rows = iter(transform(row for batch in batches for row in batch.to_pylist()))
         while chunk := list(islice(rows, BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
 
 
+def flat_map_rows(
+    df: DataFrame, expand: Callable[[Record], Iterable[tuple]], schema: StructType
+) -> DataFrame:
+    """Replace each row by the rows that ``expand`` yields."""
+    return map_rows(df, lambda rows: chain.from_iterable(map(expand, rows)), schema)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a scan's rows out to all cores if it has too few files for costly per-row work."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -11,8 +11,9 @@ from tests.support import spark_conf
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session in which, as on a cluster, a failed task is tried again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

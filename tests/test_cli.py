@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from fieldrx.cli import main
+from fieldrx.plans.models.linear import LinearModel
 from fieldrx.sources.tables import Tables
 from tests.awkward_data import calendar_tables
 from tests.support import fact, frame, values, write_tables
@@ -14,6 +15,8 @@ from tests.support import fact, frame, values, write_tables
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert "region_report                 Each region's writers" in capsys.readouterr().out
+    main(["list", "region_report"])
+    assert "A restricted prescriber appears only if" in capsys.readouterr().out.replace("\n", " ")
 
 
 @pytest.mark.parametrize("week, trx", [([], 3), (["--data-week", "2024-06-07"], 1)])
@@ -33,6 +36,9 @@ def test_switches_reach_a_weekly_run_and_no_other_job(spark, awkward_dir, tmp_pa
     assert set(values(outbox, "area_level", "to_address", "data_week")) == {
         ("region", "qa@example.com", date(2024, 6, 14))
     }
+    main(["status", *common[:4], "--save", f"{tmp_path}/status"])
+    progress = values(spark.read.parquet(f"{tmp_path}/status"), "area_level", "published_in")
+    assert set(progress) == {("region", 1), ("district", None), ("territory", None)}
     with pytest.raises(SystemExit):
         main(["run", "top_writers", *common])
     assert "takes none of the switches" in capsys.readouterr().err
@@ -67,3 +73,49 @@ def test_a_stream_and_a_merge_agree_on_the_same_facts(spark, tmp_path):
         main([name, *arguments, *folders])
         result = spark.read.parquet(folders[-1])
         assert values(result, "rel_id", "week_ending", "trx") == [("a", date(2024, 6, 14), 2)]
+
+
+def test_a_report_runs_on_ingested_facts_the_merged_master_and_new_opt_outs(spark, tmp_path):
+    update = {"change_type": "upsert", "effective_date": "2024-06-01", "zip": "1"}
+    data = write_tables(
+        tmp_path / "data",
+        zip_alignment=[{"zip": "1", "region": "R"}],
+        prescribers=[{"rel_id": "shy", "zip": "1"}],
+        prescriber_updates=[update | {"update_id": 1, "rel_id": "new"}],
+        **calendar_tables(),
+    )
+    opt_out = update | {"update_id": 2, "rel_id": "shy", "pdrp_indicator": "Y"}
+    frame(spark, "prescriber_updates", [opt_out]).write.parquet(f"{tmp_path}/prescriber_updates")
+    lines = [f"{rel_id},RA1,20240610,2,1,2024-06-19" for rel_id in ("new", "shy")]
+    (tmp_path / "csv").mkdir()
+    heading = "rel_id,product,rx_date,trx,nrx,loaded_at"
+    (tmp_path / "csv" / "week.csv").write_text("\n".join([heading, *lines]))
+
+    feed = f"{data}/prescriber_updates.parquet"
+    stores = {
+        "facts": ["ingest", "--inbox", f"{tmp_path}/csv"],
+        "master": ["merge-master", "--data-dir", data, "--batch", "june", "--input", feed],
+        "opt-outs": ["stream", "privacy_flags", "--data-dir", data, "--inbox", str(tmp_path)],
+    }
+    report = ["run", "region_report", "--data-dir", data, "--save", f"{tmp_path}/report"]
+    for name, command in stores.items():
+        main([*command, "--output-dir", f"{tmp_path}/{name}"])
+        report += [f"--{name}", f"{tmp_path}/{name}"]
+    with pytest.raises(SystemExit):
+        main([*report, "--opt-outs", f"{tmp_path}/mistyped"])
+    main(report)
+    rows = spark.read.parquet(f"{tmp_path}/report")
+    assert values(rows, "rel_id", "row_no", "focus_trx") == [("new", 2, 2), ("shy", 3, None)]
+
+
+def test_a_stored_model_scores_the_coming_quarter(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        prescribers=[{"rel_id": "writer"}, {"rel_id": "other"}],
+        rx_facts=[fact("writer", "2024-06-10", 1)],
+        **calendar_tables(),
+    )
+    LinearModel(weights={"log_focus_quarter": -1.0}).save(spark, f"{tmp_path}/lapse_model")
+    folders = ["--data-dir", data, "--model-dir", str(tmp_path), "--save", f"{tmp_path}/scores"]
+    main(["score", "lapse", *folders])
+    assert values(spark.read.parquet(folders[-1])) == [("writer", pytest.approx(1 / 3))]

@@ -87,7 +87,9 @@ def test_every_near_pair_of_records_is_found(spark, data_dir):
     assert values(similar_prescriber_records(spark, data_dir)) == near_pairs(data_dir)
 
 
-def test_every_near_pair_is_found_in_a_crowded_zip(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("crowd", [0, 20, 10**6], ids=["by variants", "by both", "by pieces"])
+def test_every_near_pair_is_found_in_a_crowded_zip(spark, tmp_path, monkeypatch, crowd):
+    monkeypatch.setattr("fieldrx.operators.similarity.TEXTS_PER_PIECE", crowd)
     monkeypatch.setattr("fieldrx.plans.identity.records.RECORDS_PER_TILE", 2)
     draw = random.Random(0)
 

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -12,9 +13,10 @@ from fieldrx import Settings
 from fieldrx.definitions import expand
 from fieldrx.operators.neighbours import nearest_neighbours
 from fieldrx.plans.models import outcomes
-from fieldrx.plans.models.call_effects import call_response_model, call_uplift
+from fieldrx.plans.models.call_effects import call_response_model
 from fieldrx.plans.models.forecast import growth_factors, territory_volume_forecast
 from fieldrx.plans.models.profiles import lookalike_targets, prescriber_segments
+from fieldrx.plans.models.uplift import allocate_calls, call_allocation, call_uplift
 from fieldrx.sources.tables import Tables
 from tests.support import by_key, call, fact, run_sql, spark_conf, sql_rows, values, write_tables
 
@@ -228,3 +230,29 @@ def test_uplift_finds_a_planted_effect_although_reps_favour_big_writers(spark, t
     found = by_key(call_uplift(spark, data), "rel_id", "uplift")
     error = np.mean([abs(found[rel_id] - uplift) for rel_id, uplift in true_uplift.items()])
     assert error <= 0.1 + 0.2 * np.mean(list(true_uplift.values()))
+
+
+def test_no_other_allocation_of_a_territorys_calls_gains_more(spark, either_size):
+    people = {"a": (5, 1.0, 0.2), "b": (0, 9.0, 0.5), "c": (1, 4.0, 0.3), "d": (2, 50.0, -0.1)}
+    rows = [*((i, "T", *figures) for i, figures in people.items()), ("e", "idle", 0, 9.0, 0.5)]
+    columns = ["rel_id", "terr_number", "recent_calls", "expected_trx", "elasticity"]
+    plan = values(allocate_calls(spark.createDataFrame(rows, columns), most_calls=4))
+
+    def gain(calls) -> float:
+        return sum(
+            (1 + trx) * (((n + 1) / (recent + 1)) ** elasticity - 1)
+            for n, (recent, trx, elasticity) in zip(calls, people.values())
+        )
+
+    best = max((calls for calls in product(range(5), repeat=4) if sum(calls) <= 8), key=gain)
+    assert [row[3] for row in plan] == [*best, 0]
+    assert sum(row[4] for row in plan) == pytest.approx(gain(best))
+
+
+def test_an_allocation_covers_everyone_and_keeps_each_budget(spark, awkward_dir):
+    plan = call_allocation(spark, awkward_dir).toPandas()
+    everyone = sql_rows("SELECT rel_id FROM prescribers", awkward_dir)
+    assert sorted(zip(plan.rel_id)) == everyone and np.isfinite(plan.expected_gain).all()
+    territories = plan.groupby("terr_number")[["planned_calls", "recent_calls"]].sum()
+    assert (territories.planned_calls <= territories.recent_calls).all()
+    assert plan.planned_calls.between(0, 13).all()

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from fieldrx import Settings
+from fieldrx.functions.periods import month_label
 from fieldrx.jobs import JOBS
 from fieldrx.plans.writers.detail import build_volumes
 from fieldrx.sources.tables import Tables
-from tests.support import final_plan, spark_conf
+from tests.support import final_plan, spark_conf, values
 
 
 @pytest.fixture(autouse=True)
@@ -35,6 +36,17 @@ def test_all_report_volumes_come_from_one_narrow_filtered_scan(spark, sample_dir
     assert "partial_sum" in plan.partition("Exchange hashpartitioning")[2]
 
 
+def test_facts_that_are_split_by_month_are_read_from_the_years_months(spark, awkward_dir, tmp_path):
+    plain = Tables(spark, awkward_dir)
+    by_month = plain.rx_facts.withColumn("rx_month", month_label("rx_date"))
+    by_month.write.parquet(f"{tmp_path}/facts", partitionBy="rx_month")
+    split = plain.replacing(rx_facts=spark.read.parquet(f"{tmp_path}/facts"))
+
+    volumes = build_volumes(split, Settings())
+    assert re.search(r"PartitionFilters: \[[^]]*>= 202306[^]]*<= 202406", final_plan(volumes))
+    assert values(volumes) == values(build_volumes(plain, Settings()))
+
+
 @pytest.mark.parametrize(
     "name",
     [

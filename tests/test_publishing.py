@@ -1,11 +1,13 @@
 """The weekly runs, checked against the files that they leave behind."""
 
 import csv
+import os
 import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from fieldrx import Settings
 from fieldrx.definitions import definition
@@ -19,6 +21,7 @@ from fieldrx.plans.publishing.writer_run import (
     weekly_writer_run,
     writer_run_status,
 )
+from fieldrx.sinks import workbooks as sink
 from fieldrx.sources.tables import InputError, Tables
 from tests.awkward_data import DATA_WEEK, calendar_tables
 from tests.support import assert_matches_sql, fact, run_sql, values, write_tables
@@ -108,6 +111,29 @@ def test_a_resumed_run_equals_an_uninterrupted_one(
         weekly_writer_run(spark, awkward_dir, Settings(strict_privacy=True), str(tmp_path), resume)
 
 
+def test_a_worker_that_dies_inside_a_file_leaves_no_partial_workbook(spark, tmp_path, monkeypatch):
+    write_tabs = sink._write_tabs
+
+    def die_at_first(stream, parts):
+        if TaskContext.get().attemptNumber() == 0:
+            stream.write(b"half a file")
+            os._exit(1)
+        return write_tabs(stream, parts)
+
+    monkeypatch.setattr(sink, "_write_tabs", die_at_first)
+    source = ("'list' AS template_name", "'region' AS source_level", "'R' AS source_name")
+    sheet = ("'R.xlsx' AS file_name", "1 AS sheet_no", "'R' AS sheet_name", "array('N') headings")
+    blocks = sink.sheet_blocks(spark.range(2, 5000).selectExpr(*source, "id row_no", "id"), ["id"])
+    sheets = spark.range(1).selectExpr(*source, *sheet)
+    sink.write_workbooks(sheets, blocks, f"{tmp_path}/files", f"{tmp_path}/receipts")
+
+    abandoned, finished = sorted((tmp_path / "files").iterdir())
+    assert abandoned.name.startswith(".")
+    assert read_workbook(finished) == {"R": {1: ["N"], **{n: [n] for n in range(2, 5000)}}}
+    receipts = sink.read_receipts(spark, f"{tmp_path}/receipts")
+    assert values(receipts, "file_name", "length") == [("R.xlsx", finished.stat().st_size)]
+
+
 def test_long_sheets_continue_on_further_tabs(spark, awkward_dir, tmp_path):
     options = RunOptions(rows_per_tab=7)
     rows = render_workbooks(spark, awkward_dir, output_dir=str(tmp_path), options=options)

@@ -4,9 +4,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fieldrx.operators.joins import join_within_days, lookup
+from fieldrx.operators.joins import KeyFilter, join_within_days, lookup
 from fieldrx.operators.ranking import number_rows, rank_descending, top_per_group, total_before
-from fieldrx.storage import SMALL_ROWS
+from fieldrx.storage import BROADCAST_BYTES, SMALL_ROWS
 from tests.support import by_key, final_plan, spark_conf, values
 
 ROWS = st.lists(
@@ -73,6 +73,23 @@ def test_a_lookup_splits_a_hot_key_although_its_table_is_an_aggregate(spark, as_
         assert "skew=true" in final_plan(joined)
 
 
+def test_a_lookup_table_is_broadcast_by_its_bytes_and_not_its_rows(spark, as_if_large):
+    rows = spark.range(10)
+    with spark_conf(spark, {BROADCAST_BYTES: "1000"}):
+        for length, broadcast in [(10, True), (100, False)]:
+            table = rows.selectExpr("id", f"struct(repeat('x', {length}) AS text) AS note")
+            assert ("Broadcast" in final_plan(lookup(rows, table, ["id"]))) is broadcast
+
+
+def test_a_key_filter_hands_its_range_to_the_scan(spark, tmp_path, either_size):
+    spark.range(100).write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    some, none = KeyFilter(spark.range(40, 50, 9), ["id"]), KeyFilter(table.where("id < 0"), ["id"])
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in final_plan(some.matching(table))
+    assert values(some.matching(table)) == [(40,), (49,)] and some.excluding(table).count() == 98
+    assert none.matching(table).isEmpty() and none.excluding(table).count() == 100
+
+
 def test_a_top_list_is_trimmed_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS area", "id div 4 AS value")
     top = top_per_group(rows, ["area"], [F.desc("value")], 3, "place", ties=True)

@@ -114,6 +114,17 @@ def test_calls_and_scripts_meet_whichever_arrives_first(spark, tmp_path):
     ]
 
 
+def test_a_batch_reaches_back_and_ahead_for_the_whole_follow_up_window(spark, tmp_path):
+    feed = Feed(spark, tmp_path, partial(CallFollowUps, spark), "call_log", "rx_facts")
+    calls = [call("older", "a", "2024-05-31"), call("edge", "a", "2024-06-01")]
+    feed.deliver(calls, [fact("a", "2024-06-02", 1), fact("a", "2024-06-29", 4)])
+    assert values(feed.deliver([call("new", "a", "2024-06-15")], [fact("a", "2024-06-15", 2)])) == [
+        ("edge", "a", date(2024, 6, 2), 2, 3),
+        ("new", "a", date(2024, 6, 29), 1, 4),
+        ("older", "a", date(2024, 6, 2), 1, 1),
+    ]
+
+
 def test_a_late_call_bridges_two_sessions(spark, tmp_path):
     def calls(*times, **more):
         return [call(time, time=f"2024-06-10 {time}", rep_id="r", **more) for time in times]
