@@ -75,7 +75,8 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     if switches and "options" not in signature(job).parameters:
         raise InputError(f"{args.job} takes none of the switches of a weekly run")
     offered = {"settings": _settings(spark, args), "options": RunOptions(**switches)}
-    return _call(job, spark=spark, data=_tables(spark, args), output_dir=args.output_dir, **offered)
+    folders = {"output_dir": args.output_dir, "stored_dir": args.stored_dir}
+    return _call(job, spark=spark, data=_tables(spark, args), **folders, **offered)
 
 
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -171,6 +172,7 @@ def _parser() -> ArgumentParser:
     job = add(run, "data-dir")
     job.add_argument("job", choices=JOBS, metavar="JOB")
     job.add_argument("--output-dir", help="where the job stores its tables and files")
+    job.add_argument("--stored-dir", help="cut a report from the summary tables stored here")
     weekly = job.add_argument_group("switches of a weekly run", argument_default=SUPPRESS)
     weekly.add_argument("--levels", nargs="+", choices=PUBLISHING_ORDER)
     weekly.add_argument("--message-levels", nargs="+", choices=PUBLISHING_ORDER)

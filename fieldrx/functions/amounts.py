@@ -1,7 +1,7 @@
 """Arithmetic on prescription counts.
 
-Counts are fractions, and ties and thresholds decide who is listed. They are therefore added as
-decimals and become doubles only in a finished result.
+Counts are fractions, and ties and thresholds decide who is listed. They are therefore added
+exactly, and become doubles only when nothing more is to be added to them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,9 +28,9 @@ def thousandths(column: str) -> Column:
     return F.expr(f"coalesce(bigint(`{column}` * 1000), 0)")
 
 
-def from_thousandths(column: str) -> str:
-    """The select item that turns a sum of ``thousandths`` back into a decimal."""
-    return f"`{column}` * 0.001 AS `{column}`"
+def from_thousandths(column: str, as_decimal: bool) -> str:
+    """The select item that turns a sum of ``thousandths`` into a decimal or the nearest double."""
+    return f"`{column}` {'* 0.001' if as_decimal else '/ 1000'} AS `{column}`"
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldrx.functions.amounts import fact_total
 from fieldrx.functions.periods import Period, weeks_between
 from fieldrx.operators.geography import align_prescribers, by_listed_area
+from fieldrx.operators.joins import KeyFilter
 from fieldrx.operators.privacy import is_restricted
 from fieldrx.operators.volumes import facts_of, focus_facts, weekly_totals
 from fieldrx.settings import Settings
@@ -76,8 +77,9 @@ def new_writers_by_area(
     """The rows of the areas' new-writer sheets, placed by each writer's best address."""
     if settings.strict_privacy:
         prescribers = prescribers.where(~is_restricted())
-    new = prescribers.join(new_writers(rx, settings), "rel_id", "left_semi")
-    placed = align_prescribers(resolve_address(new, call_plan), alignment)
+    new = KeyFilter(new_writers(rx, settings), ["rel_id"])
+    addressed = resolve_address(new.matching(prescribers), new.matching(call_plan))
+    placed = align_prescribers(addressed, alignment)
     rows = by_listed_area(placed.withColumn("data_week", F.lit(settings.data_week)), areas)
     return rows.select("area_level", "rel_id", "area_name", *NEW_WRITER_COLUMNS)
 

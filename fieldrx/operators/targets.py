@@ -38,7 +38,7 @@ def project_call_plan(call_plan: DataFrame) -> DataFrame:
 
 def join_recent_rx(targets: DataFrame, recent: DataFrame) -> DataFrame:
     """Add the last quarter's activity, which stays null for a target without focus facts."""
-    activity = recent.selectExpr("rel_id", "double(trx) AS trx", "last_week AS last_rx_week")
+    activity = recent.selectExpr("rel_id", "trx", "last_week AS last_rx_week")
     return targets.join(activity, "rel_id", "left")
 
 

@@ -4,7 +4,7 @@ Every operator here aggregates before anything is joined. Each task adds up its
 hot prescriber, so what is shuffled does not depend on how the facts are spread over ids.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,17 +49,21 @@ def conditional_totals(
     facts: DataFrame,
     conditions: Mapping[str, Column],
     keys: Sequence[str] = ("rel_id",),
+    decimals: Collection[str] = (),
     **measures: Column,
 ) -> DataFrame:
     """One ``trx`` total per named condition, null where no fact meets it, and further ``measures``.
 
     A column per week or product, in place of a row, leaves the result partitioned by prescriber.
     The facts are then shuffled once, and a join on ``rel_id`` does not move them again.
+
+    The totals are doubles, except for the ``decimals``, which a caller can go on adding exactly.
     """
     sums = {name: F.sum(F.when(met, F.col("_units"))) for name, met in conditions.items()}
     by_key = facts.withColumn("_units", thousandths("trx")).groupBy(*keys)
     totals = by_key.agg(*(value.alias(name) for name, value in (sums | measures).items()))
-    return totals.selectExpr(*keys, *map(from_thousandths, conditions), *measures)
+    amounts = (from_thousandths(name, name in decimals) for name in conditions)
+    return totals.selectExpr(*keys, *amounts, *measures)
 
 
 def product_totals(rx: DataFrame, products: Sequence[str], period: Period) -> DataFrame:
@@ -85,19 +89,20 @@ def prescriber_volumes(rx: DataFrame, settings: Settings) -> DataFrame:
     """
     focus, months = is_focus(settings), settings.months.values()
     in_year, in_quarter = settings.year.covers("rx_date"), settings.quarter.covers("rx_date")
-    conditions = {
+    for_trends = {
         "focus_trx": focus & in_year,
         "market_trx": in_year,
         "focus_quarter": focus & in_quarter,
         "market_quarter": in_quarter,
-        "focus_trx_this_week": focus & settings.week.covers("rx_date"),
     }
+    conditions = for_trends | {"focus_trx_this_week": focus & settings.week.covers("rx_date")}
     for name, month in zip(settings.month_columns, months):
         conditions[name] = focus & month.covers("rx_date")
 
     # At the end of a month, the twelve months reach back a little further than the 52 weeks.
     facts = market_basket(rx, settings, Period.spanning(settings.year, *months))
-    return conditional_totals(facts, conditions).dropna(subset="market_trx").fillna(0)
+    totals = conditional_totals(facts, conditions, decimals=for_trends)
+    return totals.dropna(subset="market_trx").fillna(0)
 
 
 def monthly_volume(rx: DataFrame, settings: Settings) -> DataFrame:

@@ -60,7 +60,7 @@ def call_plan_refresh(
     refreshed = targets.join(zips, "zip", "left").withColumns(
         {
             **{name: area[name] for name in AREA_COLUMNS},
-            "mkt_trx": F.coalesce("market", F.lit(0)).cast("double"),
+            "mkt_trx": F.coalesce("market", F.lit(0.0)),
             "outcome": F.when(~F.col("planned"), "added").when(moved, "moved").otherwise("kept"),
         }
     )
@@ -122,7 +122,7 @@ def off_plan_opportunities(
     placed = credit_areas(writers, missed, tables.zip_alignment, ["terr_number"])
     order = [F.desc("rival_trx"), "rel_id"]
     best = top_per_group(placed, ["terr_number"], order, per_territory, "priority")
-    return as_doubles(best.select("rel_id", "terr_number", "priority", "rival_trx", "focus_trx"))
+    return best.select("rel_id", "terr_number", "priority", "rival_trx", "focus_trx")
 
 
 def sales_force_overlap(

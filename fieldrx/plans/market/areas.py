@@ -64,9 +64,8 @@ def product_share_by_month(
     tables, products = Tables.of(spark, data), settings.market_products
     facts = market_basket(tables.rx_facts, settings).where(F.col("rx_date") <= settings.data_week)
     conditions = {f"trx_{at}": F.col("product") == code for at, code in enumerate(products)}
-    by_writer = conditional_totals(
-        facts.withColumn("month", F.trunc("rx_date", "month")), conditions, ["rel_id", "month"]
-    )
+    dated = facts.withColumn("month", F.trunc("rx_date", "month"))
+    by_writer = conditional_totals(dated, conditions, ["rel_id", "month"], decimals=conditions)
     placed = credit_areas(
         by_writer, tables.prescribers, tables.zip_alignment, ["district"], keep_unknown=True
     )

@@ -34,8 +34,7 @@ def top_writers(spark: SparkSession, data: Data, settings: Settings = DEFAULTS)
     placed = totals.join(align_prescribers(tables.prescribers, tables.zip_alignment), "rel_id")
     entries = written_products(placed).select("rel_id", "product", *LEVELS, FLAG, "trx")
     contest, order = ["product", *LEVELS], [F.desc("trx")]
-    top = top_per_group(entries, contest, order, settings.top_rank, "writer_rank", ties=True)
-    return as_doubles(top)
+    return top_per_group(entries, contest, order, settings.top_rank, "writer_rank", ties=True)
 
 
 def rank_history_backfill(
@@ -51,7 +50,7 @@ def rank_history_backfill(
     facts = focus_facts(tables.rx_facts, settings, Period.spanning(*years.values()))
     totals = conditional_totals(facts, {name: y.covers("rx_date") for name, y in years.items()})
 
-    placed = credit_areas(as_doubles(totals), tables.prescribers, tables.zip_alignment)
+    placed = credit_areas(totals, tables.prescribers, tables.zip_alignment)
     weekly = placed.select(
         "rel_id", *LEVELS, F.posexplode(F.array(*years)).alias("back", "focus_trx")
     )

@@ -72,9 +72,7 @@ def approx_volume_percentiles(
     master = tables.prescribers.fillna({"specialty": "unknown"})
     writers = written_products(totals.join(master, "rel_id"))
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx(
-        F.col("trx").cast("double"), list(quantiles.values()), PERCENTILE_ACCURACY
-    )
+    estimates = F.percentile_approx("trx", list(quantiles.values()), PERCENTILE_ACCURACY)
     groups = writers.groupingSets([["specialty", "product"], ["product"]], "specialty", "product")
     return groups.agg(
         F.count("*").alias("writers"),

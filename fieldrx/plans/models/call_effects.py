@@ -27,9 +27,8 @@ def call_response_model(
     """
     tables, before = Tables.of(spark, data), settings.weeks_earlier(settings.quarter_weeks).quarter
     facts = focus_facts(tables.rx_facts, settings, Period.spanning(before, settings.quarter))
-    volumes = conditional_totals(
-        facts, {"prior": before.covers("rx_date"), "later": settings.quarter.covers("rx_date")}
-    )
+    quarters = {"prior": before.covers("rx_date"), "later": settings.quarter.covers("rx_date")}
+    volumes = conditional_totals(facts, quarters, decimals=quarters)
     called = join_calls(tables.prescribers, count_calls(tables.call_log, before))
     observations = called.join(volumes, "rel_id", "left").fillna(0).fillna({"specialty": "unknown"})
 

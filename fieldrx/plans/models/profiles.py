@@ -30,7 +30,8 @@ def prescriber_segments(
     classes = {
         f"{name}_share": is_one_of(codes) for name, codes in settings.product_classes.items()
     }
-    volumes = conditional_totals(_scripts(Tables.of(spark, data), settings), classes)
+    scripts = _scripts(Tables.of(spark, data), settings)
+    volumes = conditional_totals(scripts, classes, decimals=classes)
     # Dividing whole numbers gives equal mixes exactly equal shares, whatever their volume.
     whole = sum(map(F.col, classes)) * 1000
     shares = (ratio(F.col(name) * 1000, whole).alias(name) for name in classes)

@@ -22,8 +22,8 @@ class WeeklyTotals:
         self.table = KeyedTable(
             spark,
             f"{folder}/totals",
-            """rel_id STRING, product STRING, week_ending DATE, trx DECIMAL(28, 3),
-            nrx DECIMAL(28, 3), fact_rows BIGINT, last_loaded_at TIMESTAMP_NTZ""",
+            """rel_id STRING, product STRING, week_ending DATE, trx DECIMAL(18, 3),
+            nrx DECIMAL(18, 3), fact_rows BIGINT, last_loaded_at TIMESTAMP_NTZ""",
             keys=["week_ending", "rel_id", "product"],
         )
 

@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.functions.amounts import as_doubles
 from fieldrx.functions.naming import heading_month
 from fieldrx.operators.calls import count_calls
 from fieldrx.operators.layout import WRITER_TEMPLATE
@@ -76,7 +75,7 @@ def labelled_month_volumes(
         (F.col("position") + 1).cast("long").alias("column_no"),
         heading_month(F.col("cell"), settings).alias("month"),
     )
-    wide = as_doubles(monthly_volume(tables.rx_facts, settings)).toDF("rel_id", *settings.months)
+    wide = monthly_volume(tables.rx_facts, settings).toDF("rel_id", *settings.months)
     volumes = wide.unpivot("rel_id", None, "month", "focus_trx")
     heading = F.concat_ws(" ", F.lit(settings.focus_label), "month").alias("heading")
     return volumes.join(headings, "month").select("rel_id", "column_no", heading, "focus_trx")

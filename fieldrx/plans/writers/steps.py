@@ -39,7 +39,7 @@ def volume_trends(spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 
 def monthly_volumes(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Every focus writer's volume with a column per report month, oldest first."""
-    return as_doubles(volumes.monthly_volume(Tables.of(spark, data).rx_facts, settings))
+    return volumes.monthly_volume(Tables.of(spark, data).rx_facts, settings)
 
 
 def prescriber_alignment(spark: SparkSession, data: Data) -> DataFrame:

@@ -70,13 +70,13 @@ class CallFollowUps(StreamJob):
         self.settings, self.days = settings, days
         self.diary = self.table(
             "diary",
-            "day DATE, account_id STRING, calls BIGINT, fact_rows BIGINT, trx DECIMAL(28, 3)",
+            "day DATE, account_id STRING, calls BIGINT, fact_rows BIGINT, trx DECIMAL(18, 3)",
             keys=["day", "account_id"],
         )
         self.matches = self.table(
             "matches",
             """call_id STRING, account_id STRING, first_rx_date DATE,
-            fact_rows BIGINT, trx DECIMAL(28, 3)""",
+            fact_rows BIGINT, trx DECIMAL(18, 3)""",
             keys=["call_id"],
         )
 

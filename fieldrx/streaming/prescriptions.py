@@ -59,7 +59,7 @@ class TerritoryLeaders(StreamJob):
     def __init__(self, tables: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(tables.spark, folder)
         self.tables, self.settings = tables, settings
-        self.totals = self.table("totals", "rel_id STRING, focus_trx DECIMAL(28, 3)", ["rel_id"])
+        self.totals = self.table("totals", "rel_id STRING, focus_trx DECIMAL(18, 3)", ["rel_id"])
         self.leaders = self.table(
             "leaders",
             """rel_id STRING, region STRING, district STRING, territory STRING,
@@ -95,7 +95,7 @@ class NewWriterAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder)
         self.settings = settings
-        schema = "rel_id STRING, week_ending DATE, trx DECIMAL(28, 3)"
+        schema = "rel_id STRING, week_ending DATE, trx DECIMAL(18, 3)"
         self.weeks = self.table("weeks", schema, ["week_ending", "rel_id"])
         self.alerts = self.table("alerts", schema, ["rel_id", "week_ending"])
 

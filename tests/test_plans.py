@@ -7,10 +7,13 @@ import pytest
 from fieldrx import Settings
 from fieldrx.functions.periods import month_label
 from fieldrx.jobs import JOBS
+from fieldrx.operators.cohorts import new_writers
 from fieldrx.plans.writers.detail import build_volumes
 from fieldrx.sources.tables import Tables
 from tests.support import final_plan, spark_conf, values
 
+UNSCALABLE = re.compile("Python|InArrow|InPandas|Cartesian|Broadcast|SinglePartition")
+
 
 @pytest.fixture(autouse=True)
 def untruncated_plans(spark):
@@ -50,7 +53,6 @@ def test_facts_that_are_split_by_month_are_read_from_the_years_months(spark, awk
 @pytest.mark.parametrize(
     "name",
     [
-        "new_this_week_report",
         "top_writers",
         "lapsed_writers",
         "product_switching",
@@ -60,6 +62,15 @@ def test_facts_that_are_split_by_month_are_read_from_the_years_months(spark, awk
     ],
 )
 def test_a_job_scans_the_facts_once_without_python_or_pairing(spark, sample_dir, as_if_large, name):
-    plan = final_plan(JOBS[name](spark, sample_dir))
+    assert_one_plain_scan(final_plan(JOBS[name](spark, sample_dir)))
+
+
+def test_new_writers_are_found_in_one_scan_that_the_report_reuses(spark, sample_dir, as_if_large):
+    assert_one_plain_scan(final_plan(new_writers(Tables(spark, sample_dir).rx_facts, Settings())))
+    report = final_plan(JOBS["new_this_week_report"](spark, sample_dir))
+    assert not fact_scans(report) and not UNSCALABLE.search(report)
+
+
+def assert_one_plain_scan(plan: str) -> None:
     assert len(fact_scans(plan)) == 1
-    assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast|SinglePartition", plan)
+    assert not UNSCALABLE.search(plan)

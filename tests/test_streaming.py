@@ -131,6 +131,7 @@ def test_a_late_call_bridges_two_sessions(spark, tmp_path):
 
     feed = Feed(spark, tmp_path, partial(RepSessions, spark), "call_log")
     assert feed.deliver(calls("09:00", "12:00", "13:30:01", call_status="Submitted")).count() == 3
+    assert feed.deliver([]).count() == 3
     assert values(feed.deliver(calls("10:30", "08:00"), crash=True)) == [
         ("r", datetime(2024, 6, 10, 8), datetime(2024, 6, 10, 12), 4, 2),
         ("r", *[datetime(2024, 6, 10, 13, 30, 1)] * 2, 1, 1),
