@@ -8,9 +8,6 @@ from fieldrx.storage import BROADCAST_BYTES, SMALL_ROWS
 from tests.awkward_data import write_awkward_tables
 from tests.support import spark_conf
 
-# The tests run thousands of tiny plans, on which the optimizing compiler never pays off.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +17,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
