@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField
 
 
+def cell_values(fields: Sequence[StructField]) -> list[str]:
+    """Select items that replace the columns ``fields`` by the text of their cells."""
+    return [f"{_value(f'`{field.name}`', field.dataType)} AS `{field.name}`" for field in fields]
+
+
 def row_xml(fields: Sequence[StructField], line: str) -> Column:
-    """The columns ``fields`` as the sheet row whose number is in the column ``line``."""
-    cells = (_cell(str(at), line, f"`{f.name}`", f.dataType) for at, f in enumerate(fields))
+    """The ``cell_values`` of ``fields`` as the sheet row whose number is in the column ``line``."""
+    cells = (
+        _cell(str(index), line, f"`{field.name}`", field.dataType)
+        for index, field in enumerate(fields)
+    )
     return _row(line, ", ".join(cells))
 
 
 def heading_xml(headings: str) -> Column:
     """The array column ``headings`` as the first row of a sheet."""
-    return _row("1", f"transform({headings}, (h, i) -> {_cell('i', '1', 'h', StringType())})")
+    cell = _cell("index", "1", _value("heading", StringType()), StringType())
+    return _row("1", f"transform({headings}, (heading, index) -> {cell})")
 
 
 def row_line(xml: str) -> Column:
@@ -25,10 +34,9 @@ def row_line(xml: str) -> Column:
 
 def cell_text(xml: str, index: int) -> Column:
     """The value at position ``index`` (from 0) of a rendered row; null if it has no such cell."""
-    letters = (chr(64 + index // 26) if index >= 26 else "") + chr(65 + index % 26)
     # The match keeps the closing bracket before the value, which tells empty text from no match.
-    found = F.regexp_extract(xml, rf'<c r="{letters}\d+"[^>]*>(?:<v|<is><t[^>]*)(>[^<]*)', 1)
-    text = F.substr(F.nullif(found, F.lit("")), F.lit(2))
+    pattern = f"""concat({_opening(str(index))}, '[0-9]+"[^>]*>(?:<v|<is><t[^>]*)(>[^<]*)')"""
+    text = F.expr(f"substr(nullif(regexp_extract({xml}, {pattern}), ''), 2)")
     for entity, character in {"&lt;": "<", "&gt;": ">", "&#13;": "\r", "&amp;": "&"}.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text
@@ -38,18 +46,28 @@ def _row(line: str, cells: str) -> Column:
     return F.expr(f"""concat_ws('', '<row r="', {line}, '">', {cells}, '</row>')""")
 
 
+def _value(column: str, kind: DataType) -> str:
+    if isinstance(kind, StringType):
+        return f"replace(replace(replace({column}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+    return f"string(int({column}))" if isinstance(kind, BooleanType) else f"string({column})"
+
+
+def _opening(index: str) -> str:
+    """SQL for the start of a cell, up to its column letters."""
+    letters = f"if({index} < 26, '', chr(64 + {index} div 26)), chr(65 + {index} % 26)"
+    return f"""concat_ws('', '<c r="', {letters})"""
+
+
 def _cell(index: str, line: str, value: str, kind: DataType) -> str:
     """SQL for one cell. It is null for a null value, which leaves the cell out.
 
     Anything that is not a number or a truth value is a text cell, so a spreadsheet neither strips
     its leading zeros nor runs it as a formula.
     """
-    letters = f"if({index} < 26, '', chr(64 + {index} div 26)), chr(65 + {index} % 26)"
     if isinstance(kind, BooleanType):
-        body = f"""'" t="b"><v>', int({value}), '</v></c>'"""
+        before, after = '" t="b"><v>', "</v></c>"
     elif isinstance(kind, NumericType):
-        body = f"""'"><v>', {value}, '</v></c>'"""
+        before, after = '"><v>', "</v></c>"
     else:
-        text = f"replace(replace(replace({value}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-        body = f"""'" t="inlineStr"><is><t xml:space="preserve">', {text}, '</t></is></c>'"""
-    return f"""concat('<c r="', {letters}, {line}, {body})"""
+        before, after = '" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+    return f"concat({_opening(index)}, {line}, '{before}', {value}, '{after}')"

@@ -22,7 +22,7 @@ from fieldrx.operators.targets import (
 )
 from fieldrx.operators.volumes import recent_activity
 from fieldrx.settings import DEFAULTS, Settings
-from fieldrx.sinks.tables import store_table
+from fieldrx.sinks.tables import read_week, store_week
 from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
 
@@ -51,7 +51,8 @@ def recent_rx_summary(
         "district",
         "trx_this_week",
     )
-    return store_table(as_doubles(summary), f"{output_folder(spark, output_dir)}/recent_rx_summary")
+    path = f"{output_folder(spark, output_dir)}/recent_rx_summary"
+    return store_week(as_doubles(summary), path, settings.data_week)
 
 
 def call_plan_report(
@@ -97,7 +98,7 @@ def strict_privacy_call_plan(
 
 def build_targets(tables: Tables, settings: Settings, stored_dir: str | None = None) -> DataFrame:
     if stored_dir:
-        recent = tables.spark.read.parquet(f"{stored_dir}/recent_rx_summary")
+        recent = read_week(tables.spark, f"{stored_dir}/recent_rx_summary", settings.data_week)
     else:
         tables.require("rx_facts", "call_plan")
         recent = recent_activity(tables.rx_facts, settings)

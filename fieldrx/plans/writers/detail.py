@@ -11,7 +11,7 @@ from fieldrx.operators.layout import WRITER_TEMPLATE
 from fieldrx.operators.volumes import monthly_volume
 from fieldrx.operators.writers import aligned_volumes, rank_detail
 from fieldrx.settings import DEFAULTS, Settings
-from fieldrx.sinks.tables import store_table
+from fieldrx.sinks.tables import store_week
 from fieldrx.sources.calendar import month_labels
 from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
@@ -45,7 +45,8 @@ def ranked_detail(
     office only.
     """
     detail = build_detail(Tables.of(spark, data), settings)
-    return store_table(detail, f"{output_folder(spark, output_dir)}/ranked_detail")
+    path = f"{output_folder(spark, output_dir)}/ranked_detail"
+    return store_week(detail, path, settings.data_week)
 
 
 def call_counts(
@@ -57,7 +58,7 @@ def call_counts(
     master knows it. The writer sheets take their ``calls`` column from this table.
     """
     counts = build_call_counts(Tables.of(spark, data), settings)
-    return store_table(counts, f"{output_folder(spark, output_dir)}/call_counts")
+    return store_week(counts, f"{output_folder(spark, output_dir)}/call_counts", settings.data_week)
 
 
 def labelled_month_volumes(

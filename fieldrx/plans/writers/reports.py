@@ -25,6 +25,7 @@ from fieldrx.operators.writers import (
 )
 from fieldrx.plans.writers.detail import build_detail
 from fieldrx.settings import DEFAULTS, NATION, NATION_CODE, Settings
+from fieldrx.sinks.tables import read_week
 from fieldrx.sources.tables import Data, Tables
 
 
@@ -149,7 +150,9 @@ def _detail_and_calls(
     tables: Tables, settings: Settings, stored_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     if stored_dir:
-        read = tables.spark.read.parquet
-        return read(f"{stored_dir}/ranked_detail"), read(f"{stored_dir}/call_counts")
+        return (
+            read_week(tables.spark, f"{stored_dir}/ranked_detail", settings.data_week),
+            read_week(tables.spark, f"{stored_dir}/call_counts", settings.data_week),
+        )
     tables.require("rx_facts", "prescribers", "zip_alignment", "call_log")
     return build_detail(tables, settings), count_calls(tables.call_log, settings.quarter)

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldrx.operators.geography import AREA_NAME
 
+ROWS_PER_BLOCK = 2_000
+
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -23,13 +25,27 @@ _NULL_MARKER = "\uffff\ufffe"
 def write_sheet_csv(rows: DataFrame, columns: Sequence[str], folder: str) -> None:
     """Replace ``folder`` with one file per area, in ``row_no`` order.
 
-    A file has a single writer, which streams its rows from a sort that spills to disk.
+    Rows are formatted and ordered in blocks of bounded size all over the cluster, which leaves the
+    one task that must write a file only to lay its blocks end to end.
     """
-    ordered = rows.repartition(*AREA_NAME).sortWithinPartitions(*AREA_NAME, "row_no")
-    writer = ordered.select(*AREA_NAME, *columns).write.mode("overwrite").partitionBy(*AREA_NAME)
-    writer.options(**_DIALECT, maxRecordsPerFile=0, partitionOverwriteMode="static").csv(folder)
+    block_no = F.floor(F.col("row_no") / ROWS_PER_BLOCK)
+    line = F.struct("row_no", F.to_csv(F.struct(*columns), _DIALECT).alias("text"))
+    blocks = (
+        rows.withColumn("block_no", block_no)
+        .repartition(*AREA_NAME, "block_no")
+        .groupBy(*AREA_NAME, "block_no")
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    )
+    headings = F.when(F.col("block_no") == 0, ",".join(columns))
+    in_order = (
+        blocks.select(*AREA_NAME, "block_no", F.concat_ws("\n", headings, "lines.text"))
+        .repartition(*AREA_NAME)
+        .sortWithinPartitions(*AREA_NAME, "block_no")
+    )
+    writer = in_order.drop("block_no").write.mode("overwrite").partitionBy(*AREA_NAME)
+    writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").text(folder)
 
 
 def read_sheet_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    reader = spark.read.schema(schema).options(**_DIALECT, recursiveFileLookup=True)
+    reader = spark.read.schema(schema).options(**_DIALECT, header=True, recursiveFileLookup=True)
     return reader.csv(folder, multiLine=True, nullValue=_NULL_MARKER, mode="FAILFAST")

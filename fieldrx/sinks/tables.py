@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldrx.operators.geography import AREA_NAME
+from fieldrx.sources.tables import InputError
+from fieldrx.storage import list_names
 
 
 def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -43,6 +45,14 @@ def store_week(
     return stored.withColumn("data_week", F.lit(data_week)).selectExpr(*df.columns)
 
 
+def read_week(spark: SparkSession, path: str, data_week: date) -> DataFrame:
+    """One week of a table that ``store_week`` keeps. No other week can stand in for it."""
+    folder = week_folder(path, data_week)
+    if not list_names(spark, folder):
+        raise InputError(f"{path} has not been stored for the week ending {data_week}")
+    return spark.read.parquet(folder)
+
+
 def write_area_reports(rows: DataFrame, path: str, data_week: date) -> None:
     """Publish sheet rows in a folder per week, level and area. Unlike a sheet, it has no limit.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldrx.functions.cells import heading_xml, row_xml
+from fieldrx.functions.cells import cell_values, heading_xml, row_xml
 from fieldrx.operators.layout import FIRST_DATA_ROW, SHEET_SOURCE
 from fieldrx.sinks import xlsx
 from fieldrx.storage import make_folder, qualified
@@ -42,6 +42,7 @@ def sheet_blocks(
 
     A sheet too long for a tab continues on further tabs; ``rows_before`` tells them apart.
     """
+    fields = [rows.schema[name] for name in columns]
     on_tab = f"((row_no - {FIRST_DATA_ROW}) % {rows_per_tab})"
     placed = rows.selectExpr(
         *SHEET_SOURCE,
@@ -49,11 +50,12 @@ def sheet_blocks(
         f"{on_tab} div {ROWS_PER_BLOCK} AS block_no",
         f"string({on_tab} + {FIRST_DATA_ROW}) AS line",
         "row_no",
-        *columns,
+        *cell_values(fields),
     )
     key = [*SHEET_SOURCE, "rows_before", "block_no"]
-    xml = row_xml([rows.schema[name] for name in columns], "line")
-    rendered = placed.repartition(*key).select(*key, "row_no", xml.alias("xml"))
+    # The markup is added after the shuffle. That keeps the shuffle small, and each stage's
+    # generated code short enough for the JVM to compile.
+    rendered = placed.repartition(*key).select(*key, "row_no", row_xml(fields, "line").alias("xml"))
     schema = StructType([*placed.select(*key).schema, *StructType.fromDDL(_BLOCK)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 

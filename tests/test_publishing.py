@@ -195,8 +195,9 @@ def test_republishing_replaces_its_whole_week_and_no_other(spark, tmp_path):
 
 
 def test_the_text_export_is_one_ordered_file_per_territory(
-    spark, awkward_dir, tmp_path, as_if_large
+    spark, awkward_dir, tmp_path, as_if_large, monkeypatch
 ):
+    monkeypatch.setattr("fieldrx.sinks.csv_files.ROWS_PER_BLOCK", 5)
     rows = spreadsheet_text_export(spark, awkward_dir, output_dir=str(tmp_path))
     files = list(tmp_path.rglob("*.csv"))
     assert len(files) == rows.select("territory").distinct().count()

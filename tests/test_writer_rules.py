@@ -9,6 +9,7 @@ from fieldrx import Settings
 from fieldrx.definitions import definition
 from fieldrx.plans.call_plan import reports as call_plan
 from fieldrx.plans.writers import detail, reports, steps
+from fieldrx.sources.tables import InputError
 from tests.support import assert_matches_sql, by_key, call, fact, values, write_tables
 
 MAP = [{"zip": "1", "region": "R", "district": "D", "territory": "T"}]
@@ -160,3 +161,5 @@ def test_reports_can_read_the_stored_tables(spark, awkward_dir, tmp_path):
     for job in (reports.territory_report, call_plan.call_plan_report):
         report = job(spark, awkward_dir, stored_dir=str(tmp_path))
         assert_matches_sql(report, definition(job.__name__), awkward_dir)
+        with pytest.raises(InputError, match="not been stored for the week ending 2024-06-07"):
+            job(spark, awkward_dir, Settings().weeks_earlier(1), stored_dir=str(tmp_path))
