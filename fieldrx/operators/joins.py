@@ -11,7 +11,7 @@ from fieldrx.storage import broadcast_if_small, checkpoint_measured, size_in_byt
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a derived ``table`` with one row per key.
+    """Join ``rows``, in which a key may be hot, to a derived ``table`` with few rows per key.
 
     Adaptive execution cannot split a skewed join that sits directly on an aggregation, so the
     table is checkpointed first. That also measures it: a small one is broadcast, and ``rows`` is

@@ -31,8 +31,10 @@ def similar_texts(texts: DataFrame, block: str, text: str, max_edits: int) -> Da
     pieces = _pieces(plain, max_edits)
     crowds = pieces.groupBy("piece").count().where(F.col("count") > TEXTS_PER_PIECE)
     pieces = lookup(pieces, crowds, ["piece"])
+    # These rows are small for the work that they cause, so Spark must not merge their partitions.
+    quiet = pieces.where("count IS NULL").repartition(tasks, "piece")
     crowded = pieces.where("count IS NOT NULL").select(*plain.columns).repartition(tasks, "id")
-    candidates = _sharing_a_piece(pieces.where("count IS NULL"), max_edits).union(
+    candidates = _sharing_a_piece(quiet, max_edits).union(
         _sharing_a_variant(crowded.distinct(), max_edits)
     )
     return (
@@ -72,7 +74,8 @@ def _pieces(texts: DataFrame, max_edits: int) -> DataFrame:
 def _sharing_a_piece(pieces: DataFrame, max_edits: int) -> DataFrame:
     owners = pieces.where("is_own").selectExpr("piece", "id AS owner", "text AS owner_text")
     met = pieces.join(owners.hint("merge"), "piece")
-    near = met.where(f"id <> owner AND levenshtein(text, owner_text, {max_edits}) >= 0")
+    once = "length(text) > length(owner_text) OR id < owner"
+    near = met.where(f"({once}) AND levenshtein(text, owner_text, {max_edits}) >= 0")
     return near.selectExpr("least(id, owner) AS id_a", "greatest(id, owner) AS id_b")
 
 

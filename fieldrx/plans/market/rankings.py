@@ -85,7 +85,7 @@ def market_deciles(spark: SparkSession, data: Data, settings: Settings = DEFAULT
 
     classes = steps.groupBy("product_class").agg(F.sum("volume").alias("whole"))
     running = total_before(steps, ["product_class"], [F.desc("trx")], "volume", "above")
-    deciles = running.join(classes, "product_class").selectExpr(
+    deciles = lookup(running, classes, ["product_class"]).selectExpr(
         *step, "int(10 - (above * 10) div whole) AS decile"
     )
     return as_doubles(lookup(writers, deciles, step).select("rel_id", *step, "decile"))

@@ -29,12 +29,14 @@ from fieldrx.sinks.workbooks import ROWS_PER_TAB, read_receipts, sheet_blocks, w
 from fieldrx.sources.files import scan_files
 from fieldrx.sources.tables import InputError
 from fieldrx.storage import (
+    broadcast_if_small,
     checkpoint,
     checkpoint_measured,
     create_text,
     list_names,
     make_folder,
     read_text,
+    size_in_bytes,
 )
 
 PUBLISHING_ORDER = ("territory", "district", "region", "national")
@@ -152,11 +154,14 @@ class Run(RunRecord):
         if self.attempt > 1:
             sheets = sheets.join(self.finished_workbooks(), "file_name", "left_anti")
         sheets, pending = checkpoint_measured(
-            self._with_headings(sheets, contents, templates), levels=F.collect_set("area_level")
+            self._with_headings(sheets, contents, templates),
+            levels=F.collect_set("area_level"),
+            size=size_in_bytes(sheets.schema[name] for name in SHEET_SOURCE),
         )
         levels = [level for level in PUBLISHING_ORDER if level in pending["levels"]]
         if levels:
-            rendered = (self._render(content, sheets) for content in contents)
+            sources = broadcast_if_small(sheets.select(*SHEET_SOURCE), pending["size"])
+            rendered = (self._render(content, sources) for content in contents)
             blocks = checkpoint(reduce(DataFrame.unionByName, rendered))
             receipts = f"{self.receipts}/attempt={self.attempt}"
             for level in levels:
@@ -190,9 +195,9 @@ class Run(RunRecord):
     def store_manifest(self, manifest: DataFrame) -> DataFrame:
         return store_week(manifest, f"{self.folder}/manifest", self.settings.data_week)
 
-    def _render(self, content: SheetContent, sheets: DataFrame) -> DataFrame:
+    def _render(self, content: SheetContent, sources: DataFrame) -> DataFrame:
         rows = as_sheet_source(content.rows, content.template_name)
-        needed = rows.join(sheets, list(SHEET_SOURCE), "left_semi")
+        needed = rows.join(sources, list(SHEET_SOURCE), "left_semi")
         return sheet_blocks(needed, content.columns, self.options.rows_per_tab)
 
     def _with_headings(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldrx.operators.geography import AREA_NAME
+from fieldrx.storage import change_suffixes
 
 ROWS_PER_BLOCK = 2_000
 
@@ -44,6 +45,7 @@ def write_sheet_csv(rows: DataFrame, columns: Sequence[str], folder: str) -> Non
     )
     writer = in_order.drop("block_no").write.mode("overwrite").partitionBy(*AREA_NAME)
     writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").text(folder)
+    change_suffixes(rows.sparkSession, folder, ".txt", ".csv")
 
 
 def read_sheet_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldrx.functions.cells import cell_values, heading_xml, row_xml
+from fieldrx.operators.joins import lookup
 from fieldrx.operators.layout import FIRST_DATA_ROW, SHEET_SOURCE
 from fieldrx.sinks import xlsx
 from fieldrx.storage import make_folder, qualified
@@ -89,16 +90,11 @@ def write_workbooks(sheets: DataFrame, blocks: DataFrame, folder: str, receipts:
                 stream.write(json.dumps(receipt).encode())
             yield (file_name,)
 
-    parts = sheets.join(blocks, list(SHEET_SOURCE), "left").select(
-        "file_name",
-        "sheet_no",
-        "sheet_name",
-        "rows_before",
-        "block_no",
-        "rows",
-        "block",
-        F.when(F.coalesce("block_no", F.lit(0)) == 0, heading_xml("headings")).alias("headings"),
-    )
+    headings = heading_xml("headings").alias("headings")
+    placed = sheets.select(*SHEET_SOURCE, "file_name", "sheet_no", "sheet_name", headings)
+    openings = placed.selectExpr("*", "0L AS rows_before", "-1L AS block_no")
+    filled = lookup(blocks, placed, SHEET_SOURCE, "inner")
+    parts = openings.unionByName(filled, allowMissingColumns=True)
     by_file = parts.repartition(spark.sparkContext.defaultParallelism, "file_name")
     in_order = by_file.sortWithinPartitions("file_name", "sheet_no", "rows_before", "block_no")
     written = map_rows(in_order, write_files, StructType().add("file_name", "string"))
@@ -122,6 +118,6 @@ def _write_tabs(stream: IO[bytes], parts: Iterable[Record]) -> list[dict]:
         blocks = [xlsx.Block(**part["block"]) for part in tab if part["block"]]
         workbook.add_tab(tab[0]["sheet_name"], tab[0]["headings"], blocks)
         rows = sum(part["rows"] or 0 for part in tab)
-        tabs.append({"sheet_no": sheet_no, "rows_before": rows_before or 0, "rows": rows})
+        tabs.append({"sheet_no": sheet_no, "rows_before": rows_before, "rows": rows})
     workbook.close()
     return tabs

@@ -3,7 +3,7 @@
 import posixpath
 import re
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from decimal import Decimal
 from functools import cache
 from io import TextIOWrapper
@@ -28,12 +28,10 @@ UNREADABLE = (
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
-def tab_rows(
-    file: IO[bytes], tab: int | str, columns: Collection[int] | None = None
-) -> Iterator[tuple[int, dict[int, Value]]]:
+def tab_rows(file: IO[bytes], tab: int | str) -> Iterator[tuple[int, dict[int, Value]]]:
     """Yield the number of each row (from 1) and its values by column (from 0).
 
-    ``tab`` is a name or a position from 0. Empty cells and those outside ``columns`` are left out.
+    ``tab`` is a name or a position from 0. Empty cells are left out.
     """
     column_of = cache(_column_index)
     with ZipFile(file) as book:
@@ -45,8 +43,7 @@ def tab_rows(
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789")
                 column = column_of(letters) if letters else column + 1
-                if columns is None or column in columns:
-                    values[column] = _value(cell, shared)
+                values[column] = _value(cell, shared)
             yield row_no, {at: value for at, value in values.items() if value is not None}
 
 
@@ -56,7 +53,7 @@ def rendered_rows(file: IO[bytes], tab: int) -> Iterator[str]:
         part, rest = TextIOWrapper(book.open(_find_tab(book, tab)[0]), "utf-8", newline="\n"), ""
         while piece := part.read(2**20):
             *rows, rest = (rest + piece).split("</row>")
-            yield from (_unescape(row[row.index("<row ") :]) for row in rows)
+            yield from (_unescape(row[row.index("<row ") :]) + "</row>" for row in rows)
 
 
 def _row_elements(part: IO[bytes]) -> Iterator[Element]:

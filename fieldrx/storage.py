@@ -106,6 +106,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files below ``folder`` whose name ends in ``old`` the ending ``new``."""
+    filesystem, location = _locate(spark, folder)
+    listing, paths = filesystem.listFiles(location, True), []
+    while listing.hasNext():
+        paths.append(listing.next().getPath())
+    for path in paths:
+        name = path.toString()
+        if name.endswith(old):
+            _, target = _locate(spark, name.removesuffix(old) + new)
+            if not filesystem.rename(path, target):
+                raise OSError(f"could not rename {name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is no such file."""
     filesystem, location = _locate(spark, path)

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fieldrx.sinks.xlsx import WorkbookWriter, compress, tab_name
-from fieldrx.sources.xlsx import tab_rows
+from fieldrx.sources.xlsx import rendered_rows, tab_rows
 from tests.workbook_files import read_workbook, workbook_bytes
 
 TEXT = st.lists(st.text() | st.sampled_from(["_x", "0041", "_", "\r"])).map("".join)
@@ -25,6 +25,8 @@ def test_blocks_compressed_apart_make_one_valid_tab(texts):
 
     assert read_workbook(file.getvalue()) == {'A & "B"': {n: [t] for n, t in enumerate(texts, 1)}}
     assert list(tab_rows(file, 0)) == [(n, {0: text}) for n, text in enumerate(texts, 1)]
+    written = [cell.format(n, escape(text, {"\r": "&#13;"})) for n, text in enumerate(texts, 1)]
+    assert list(rendered_rows(file, 0)) == written
 
 
 @given(st.lists(st.text() | st.sampled_from(["x" * 40, "X" * 41, "\U0001f642" * 20, "'a'", ""])))
@@ -42,5 +44,4 @@ def test_a_tab_is_found_by_position_or_name_and_streamed_whole():
     long = {number: [None, number] for number in range(1, 3000, 2)}
     file = BytesIO(workbook_bytes({"First": {3: [("ri", "ch"), None, 1.5]}, "Long": long}))
     assert list(tab_rows(file, 0)) == [(3, {0: "rich", 2: Decimal("1.5")})]
-    assert list(tab_rows(file, 0, columns={2})) == [(3, {2: Decimal("1.5")})]
     assert list(tab_rows(file, "Long")) == [(number, {1: number}) for number in long]
