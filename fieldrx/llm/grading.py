@@ -1,7 +1,7 @@
 """Predict a document's quality grade from its text, by ordinal regression on graded ratings.
 
-The features are hashed: a text's words, without case and punctuation, and statements about its form,
-such as that over a third of its words open with a capital. Scoring shuffles nothing.
+The features are hashed: a text's words without case and punctuation, their stems, and statements
+about its form, such as that over a third of its words open with a capital. Scoring shuffles nothing.
 """
 
 import string
@@ -9,10 +9,10 @@ import string
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh32_intdigest
 
 from fieldrx.llm.batches import annotate, per_worker
-from fieldrx.llm.hashing import SHAPES, word_tokens
+from fieldrx.llm.hashing import SHAPES, word_blocks, word_tokens
 from fieldrx.llm.ordinal_regression import OrdinalModel, fit_ordinal
 
 TOXIC, JUNK, GOOD = 0, 1, 2
@@ -21,12 +21,13 @@ MAX_RATINGS = 10_000
 MAX_FEATURES = 5_000_000
 MIN_TAIL = 0.5
 
+STEM_BYTES = 6
 SHARE_STEPS = np.array([0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 LENGTH_STEPS = np.array([5, 10, 15, 20, 30, 50, 100])
 
 _PUNCTUATION = string.punctuation.encode()
 _STATEMENTS = (SHAPES + 2) * len(SHARE_STEPS) + len(LENGTH_STEPS)
-_FORM = np.array([xxh3_64_intdigest(b"form %d" % at) >> 1 for at in range(_STATEMENTS)])
+_FORM = np.array([xxh32_intdigest(b"form %d" % at) for at in range(_STATEMENTS)], np.uint32)
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
@@ -89,11 +90,17 @@ def grade_documents(
 
 
 def text_features(text: bytes) -> np.ndarray:
-    """The distinct 32-bit hashes of a text's words and of the true statements about its form."""
+    """The distinct 32-bit hashes of a text's words and stems and of what is true of its form."""
     tokens = word_tokens(text)
     triples = np.sort(tokens[:-2] + 3 * tokens[1:-1] + 7 * tokens[2:])
     repeats = [np.count_nonzero(run[1:] == run[:-1]) for run in (tokens, triples)]
     counts = np.append(np.bincount(tokens & SHAPES - 1, minlength=SHAPES), repeats)
     is_true = np.append(counts[:, None] > SHARE_STEPS * len(tokens), len(tokens) < LENGTH_STEPS)
-    words = word_tokens(text.lower().translate(None, _PUNCTUATION))
-    return np.unique((np.append(words, _FORM[is_true]) >> 32).astype(np.int32))
+    features = _FORM[is_true]
+    for block in word_blocks(text):
+        lowered = block.decode(errors="replace").lower().encode()
+        words = set(lowered.translate(None, _PUNCTUATION).split())
+        words.update([word[:STEM_BYTES] for word in words])
+        features = np.append(features, np.fromiter(map(xxh32_intdigest, words), np.uint32))
+    features = np.sort(features.view(np.int32))
+    return features[np.append(True, features[1:] != features[:-1])]

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-PENALTY = 1.5
+PENALTY = 1.0
+RELAXED = 0.05
+FITS = 2
 TOLERANCE = 1e-5
 NEW_FEATURES_PER_SWEEP = 8
 
@@ -30,11 +32,12 @@ class OrdinalModel:
         return float(self.weights[places[self.features[places] == features[inside]]].sum())
 
 
-def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, penalty: float = PENALTY) -> OrdinalModel:
-    """Maximise the likelihood less ``penalty`` times the weights' absolute sum.
+def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
+    """Fit a relaxed lasso, by coordinate descent with Newton steps.
 
-    This is coordinate descent by Newton steps. Each sweep also takes up the unused features with
-    the steepest gradients. The loss is convex, and the fit ends when a sweep no longer lowers it.
+    A feature's L1 penalty grows with the root of its frequency, as its chance correlations do. The
+    features that survive are then fitted again under a fraction of it, so that a rare but telling
+    word gets its full weight. Each fit is convex, and ends when a sweep no longer lowers its loss.
     """
     levels, level = np.unique(grades, return_inverse=True)
     if len(levels) < 2:
@@ -43,19 +46,20 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, penalty: float = PEN
     listed = np.concatenate(rows)
     order = np.argsort(listed, kind="stable")
     holders = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])[order]
-    features, starts = np.unique(listed[order], return_index=True)
-    ends = np.append(starts[1:], len(holders))
-
-    fit, weights, before = _Fit(level), np.zeros(len(features)), np.inf
-    while before - (loss := fit.loss() + penalty * np.abs(weights).sum()) > TOLERANCE * len(rows):
-        before = loss
-        pull = np.abs(np.add.reduceat(fit.slopes(slice(None))[0][holders], starts)) * (weights == 0)
-        wanted = np.flatnonzero(pull > penalty)
-        room = max(NEW_FEATURES_PER_SWEEP, np.count_nonzero(weights) // 2)
-        for feature in [*wanted[np.argsort(-pull[wanted])[:room]], *np.flatnonzero(weights)]:
-            held_by = holders[starts[feature] : ends[feature]]
-            weights[feature] = fit.move_weight(held_by, weights[feature], penalty)
-        fit.move_thresholds()
+    features, starts, counts = np.unique(listed[order], return_index=True, return_counts=True)
+
+    fit, weights, penalties = _Fit(level), np.zeros(len(features)), PENALTY * np.sqrt(counts)
+    for _ in range(FITS):
+        in_force, before = np.where(weights == 0, penalties, RELAXED * penalties), np.inf
+        while before - (loss := fit.loss() + in_force @ np.abs(weights)) > TOLERANCE * len(rows):
+            before, used = loss, np.flatnonzero(weights)
+            pull = np.abs(np.add.reduceat(fit.slopes(slice(None))[0][holders], starts)) / in_force
+            wanted = np.flatnonzero((pull > 1) & (weights == 0))
+            steepest = wanted[np.argsort(-pull[wanted])[: NEW_FEATURES_PER_SWEEP + len(used) // 2]]
+            for feature in [*steepest, *used]:
+                held_by = holders[starts[feature] : starts[feature] + counts[feature]]
+                weights[feature] = fit.move_weight(held_by, weights[feature], in_force[feature])
+            fit.move_thresholds()
     return OrdinalModel(features[weights != 0], weights[weights != 0], fit.edges[1:-1], levels)
 
 
