@@ -4,16 +4,17 @@ The expressions read the ``area_level``, ``parent_name`` and ``area_name`` of an
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from fieldrx.settings import LEVELS, Settings
 
-# Fixed wording: the new-writer tab, the subject line and the warning on a redirected message.
+# Fixed wording: two tab names, the subject line and the warning on a redirected message.
 NEW_WRITER_SHEET = "New This Week"
+SUNSET_SHEET = "Sunsetted This Week"
 SUBJECT = "%s %s Writers for Week Ending %s"
 BANNER = (
     "<h3>This email is for testing and is only being sent to these recipients:<ul>{items}</ul></h3>"
@@ -29,12 +30,11 @@ def writer_file_name(settings: Settings) -> Column:
     """A writer workbook's name. A territory's includes its district, as territory names recur."""
     level, name = F.col("area_level"), safe_area_name("area_name")
     in_district = F.concat_ws("-", safe_area_name("parent_name"), name)
-    return F.format_string(
-        "%s %s %s %s.xlsx",
-        F.lit(settings.file_prefix),
-        F.when(level == "region", level).otherwise(_level_title()),
-        F.lit(settings.data_week.isoformat()),
-        F.when(level == "territory", in_district).otherwise(name),
+    prefix = F.lit(settings.file_prefix)
+    title = F.when(level == "region", level).otherwise(_level_title())
+    area = F.when(level == "territory", in_district).otherwise(name)
+    return _own_file_name(
+        lambda week: F.format_string("%s %s %s %s.xlsx", prefix, title, week, area), settings
     )
 
 
@@ -45,7 +45,9 @@ def writer_sheet_name() -> Column:
 
 def call_plan_file_name(settings: Settings) -> Column:
     name = F.when(F.col("area_level") != "national", safe_area_name("area_name"))
-    return F.concat_ws("-", "area_level", name, F.lit(f"{settings.data_week}.xlsx"))
+    return _own_file_name(
+        lambda week: F.concat(F.concat_ws("-", "area_level", name, week), F.lit(".xlsx")), settings
+    )
 
 
 def heading_month(heading: Column, settings: Settings) -> Column:
@@ -82,6 +84,17 @@ def redirect_banner(test_to: Sequence[str]) -> Column:
     return F.lit(BANNER.format(items="".join(f"<li>{escape(to)}</li>" for to in test_to)))
 
 
+def _own_file_name(named: Callable[[Column], Column], settings: Settings) -> Column:
+    """Number the files of areas whose different names, like A/B and A-B, would give one file name.
+
+    The first in order keeps it, and the others get ``_2`` and so on after the week. This is a
+    window, so apply it to all areas before selecting any.
+    """
+    week = F.lit(settings.data_week.isoformat())
+    place = F.dense_rank().over(Window.partitionBy(named(week)).orderBy("area_name"))
+    return named(F.concat_ws("_", week, F.nullif(place, F.lit(1))))
+
+
 def _level_title() -> Column:
     # Not ``initcap``, whose first call costs every executor seconds to build its Unicode tables.
     return F.coalesce(*(F.when(F.col("area_level") == level, level.title()) for level in LEVELS))

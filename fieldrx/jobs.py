@@ -8,13 +8,16 @@ from fieldrx.plans.identity import records
 from fieldrx.plans.market import areas as market_areas
 from fieldrx.plans.market import dynamics, rankings, sketches, workload
 from fieldrx.plans.models import call_effects, forecast, outcomes, profiles, uplift
-from fieldrx.plans.publishing import call_plan_run, exports, outbox, writer_run
+from fieldrx.plans.publishing import call_plan_run, exports, feeds, outbox, reissue, writer_run
 from fieldrx.plans.upkeep import ingest, master
 from fieldrx.plans.writers import areas, detail, reports, steps
 
 JOB_GROUPS = {
     "Weekly runs and their outputs": (
         writer_run.weekly_writer_run,
+        feeds.feeds_to_reports_run,
+        writer_run.sunset_workbooks,
+        reissue.reissue_after_opt_outs,
         writer_run.scoped_trial_run,
         writer_run.render_workbooks,
         call_plan_run.publish_call_plan,

@@ -25,6 +25,7 @@ NEW_WRITER_COLUMNS = (
     "npi",
     "data_week",
 )
+SUNSET_COLUMNS = ("rel_id", "last_name", "first_name", "pdrp_indicator", "retired_trx")
 
 
 def has_whole_script() -> Column:
@@ -79,7 +80,7 @@ def new_writers_by_area(
         prescribers = prescribers.where(~is_restricted())
     new = KeyFilter(new_writers(rx, settings), ["rel_id"])
     addressed = resolve_address(new.matching(prescribers), new.matching(call_plan))
-    placed = align_prescribers(addressed, alignment)
+    placed = align_prescribers(addressed, alignment, region=settings.unplaced_region)
     rows = by_listed_area(placed.withColumn("data_week", F.lit(settings.data_week)), areas)
     return rows.select("area_level", "rel_id", "area_name", *NEW_WRITER_COLUMNS)
 

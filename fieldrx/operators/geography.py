@@ -18,11 +18,14 @@ AREA_NAME = ("area_level", "area_name")
 
 
 def align_prescribers(
-    prescribers: DataFrame, alignment: DataFrame, columns: Sequence[str] = LEVELS
+    prescribers: DataFrame,
+    alignment: DataFrame,
+    columns: Sequence[str] = LEVELS,
+    region: str = UNASSIGNED,
 ) -> DataFrame:
-    """Add the map's ``columns`` by exact ZIP. Whatever the map lacks becomes unassigned."""
+    """Add the map's ``columns`` by exact ZIP. What it lacks becomes unassigned, or ``region``."""
     aligned = prescribers.join(alignment.select("zip", *columns), "zip", "left")
-    return aligned.fillna(_unassigned(columns))
+    return aligned.fillna(_unassigned(columns, region))
 
 
 def credit_areas(
@@ -76,6 +79,10 @@ def area_hierarchy(alignment: DataFrame, measures: Sequence[Column] = ()) -> Dat
     )
 
 
+def has_regions(alignment: DataFrame) -> bool:
+    return not exclude_unassigned(alignment, "region").isEmpty()
+
+
 def as_one_region(alignment: DataFrame) -> DataFrame:
     """The map of a sales force without regions, in which the whole country plays the only one."""
     return alignment.withColumns({"region": F.lit(NATION), "reg_number": F.lit(NATION_CODE)})
@@ -147,5 +154,6 @@ def by_listed_area(rows: DataFrame, areas: DataFrame) -> DataFrame:
     return filter_geography(fan_out_areas(rows, LEVELS), areas)
 
 
-def _unassigned(columns: Sequence[str]) -> dict[str, str]:
-    return {name: UNASSIGNED if name in LEVELS else UNASSIGNED_CODE for name in columns}
+def _unassigned(columns: Sequence[str], region: str = UNASSIGNED) -> dict[str, str]:
+    names = dict.fromkeys(LEVELS, UNASSIGNED) | {"region": region}
+    return {name: names.get(name, UNASSIGNED_CODE) for name in columns}

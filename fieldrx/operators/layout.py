@@ -1,12 +1,22 @@
 """Which sheets a workbook has, and where a row stands on its sheet."""
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldrx.functions.naming import NEW_WRITER_SHEET, writer_file_name, writer_sheet_name
-from fieldrx.operators.geography import AREA_KEY, AREA_NAME, filter_geography, parent_level
+from fieldrx.functions import naming
+from fieldrx.operators.geography import (
+    AREA_KEY,
+    AREA_NAME,
+    area_hierarchy,
+    filter_geography,
+    parent_level,
+)
 from fieldrx.operators.ranking import Order, number_rows
 from fieldrx.settings import Settings
+from fieldrx.storage import small_rows
 
 FIRST_DATA_ROW = 2
 
@@ -16,11 +26,41 @@ SHEET_SOURCE = ("template_name", "source_level", "source_name")
 WRITER_TEMPLATE = "writer_sheet"
 NEW_WRITER_TEMPLATE = "new_writer_sheet"
 CALL_PLAN_TEMPLATE = "call_plan_sheet"
+SUNSET_TEMPLATE = "sunset_sheet"
+
+# The kind and name of the sheets that follow an area's own if they have rows, in their order.
+EXTRA_SHEETS = {
+    NEW_WRITER_TEMPLATE: ("new", naming.NEW_WRITER_SHEET),
+    SUNSET_TEMPLATE: ("sunset", naming.SUNSET_SHEET),
+}
 
 
-def number_sheet_rows(rows: DataFrame, order: Order) -> DataFrame:
+def number_sheet_rows(rows: DataFrame, order: Order, count: int | None = None) -> DataFrame:
     """Add ``row_no``, a row's position on its area's sheet, starting under the headings."""
-    return number_rows(rows, AREA_NAME, order, "row_no", FIRST_DATA_ROW)
+    return number_rows(rows, AREA_NAME, order, "row_no", FIRST_DATA_ROW, count)
+
+
+def number_by_name(rows: DataFrame) -> DataFrame:
+    return number_sheet_rows(rows, ["last_name", "rel_id"])
+
+
+def lay_out(
+    people: DataFrame,
+    count: int,
+    to_sheets: Callable[[DataFrame], DataFrame],
+    sort_columns: Sequence[str],
+    descending: int = 0,
+) -> DataFrame:
+    """Repeat each of at most ``count`` stored ``people`` for their sheets, and number the rows.
+
+    The first ``descending`` of the sort columns descend. If there are many people, only those
+    columns are sorted, and the rest of each row is joined on afterwards by its ``rel_id``.
+    """
+    order = [*map(F.desc, sort_columns[:descending]), *sort_columns[descending:]]
+    if count <= small_rows(people.sparkSession):
+        return number_sheet_rows(to_sheets(people), order, count)
+    places = number_sheet_rows(to_sheets(people).select(*AREA_NAME, *sort_columns), order, count)
+    return people.join(places.select(*AREA_NAME, "rel_id", "row_no"), "rel_id")
 
 
 def as_sheet_source(rows: DataFrame, template_name: str) -> DataFrame:
@@ -29,21 +69,28 @@ def as_sheet_source(rows: DataFrame, template_name: str) -> DataFrame:
     return rows.withColumns(dict(zip(SHEET_SOURCE, source)))
 
 
-def areas_with_new_writers(areas: DataFrame, new_writer_rows: DataFrame) -> DataFrame:
-    return filter_geography(areas, new_writer_rows.select(*AREA_NAME).distinct())
+def workbook_areas(alignment: DataFrame, settings: Settings) -> DataFrame:
+    """The areas that get a writer workbook, with its ``file_name``."""
+    return area_hierarchy(alignment).withColumn("file_name", naming.writer_file_name(settings))
+
+
+def areas_with_rows(areas: DataFrame, rows: DataFrame) -> DataFrame:
+    return filter_geography(areas, rows.select(*AREA_NAME).distinct())
 
 
-def writer_sheets(areas: DataFrame, new_writer_rows: DataFrame, settings: Settings) -> DataFrame:
-    """The sheets of each area's workbook: its own, new writers if any, then its children's.
+def writer_sheets(areas: DataFrame, extra_rows: Mapping[str, DataFrame]) -> DataFrame:
+    """The sheets of each area's workbook: its own, the extra ones with rows, then its children's.
 
     The list starts from the areas, not from their rows, so an empty area still gets a workbook.
     """
+
+    def extra(template: str) -> DataFrame:
+        kind, name = map(F.lit, EXTRA_SHEETS[template])
+        having = as_sheet_source(areas_with_rows(areas, extra_rows[template]), template)
+        return having.withColumns({"sheet_name": name, "sheet_kind": kind})
+
     own = as_sheet_source(areas, WRITER_TEMPLATE).withColumns(
-        {"sheet_name": writer_sheet_name(), "sheet_kind": F.lit("own")}
-    )
-    with_new = areas_with_new_writers(areas, new_writer_rows)
-    new = as_sheet_source(with_new, NEW_WRITER_TEMPLATE).withColumns(
-        {"sheet_name": F.lit(NEW_WRITER_SHEET), "sheet_kind": F.lit("new")}
+        {"sheet_name": naming.writer_sheet_name(), "sheet_kind": F.lit("own")}
     )
     offered_to_parent = own.select(
         parent_level().alias("area_level"),
@@ -52,14 +99,16 @@ def writer_sheets(areas: DataFrame, new_writer_rows: DataFrame, settings: Settin
         "sheet_name",
         F.lit("child").alias("sheet_kind"),
     )
-    sheets = own.unionByName(new).unionByName(areas.join(offered_to_parent, list(AREA_NAME)))
+    children = areas.join(offered_to_parent, list(AREA_NAME))
+    sheets = reduce(DataFrame.unionByName, [own, *map(extra, extra_rows), children])
 
-    kind_order = F.array_position(F.lit(["own", "new", "child"]), F.col("sheet_kind"))
+    kinds = ["own", *(kind for kind, _ in EXTRA_SHEETS.values()), "child"]
+    kind_order = F.array_position(F.lit(kinds), F.col("sheet_kind"))
     workbook = Window.partitionBy(*AREA_KEY).orderBy(kind_order, "source_name")
     return sheets.select(
         *AREA_KEY,
         F.row_number().over(workbook).cast("long").alias("sheet_no"),
-        writer_file_name(settings).alias("file_name"),
+        "file_name",
         "sheet_name",
         "sheet_kind",
         *SHEET_SOURCE,

@@ -24,7 +24,6 @@ def delivery_outbox(addressed: DataFrame, templates: DataFrame, settings: Settin
         subject=naming.message_subject(settings),
         body=naming.message_body(F.col("template"), settings),
         content_type=F.lit("text/html"),
-        attachment=naming.writer_file_name(settings),
     )
 
 
@@ -36,7 +35,6 @@ def call_plan_outbox(addressed: DataFrame, settings: Settings) -> DataFrame:
         subject=F.lit(settings.mail.call_plan_subject),
         body=F.lit(settings.mail.call_plan_body),
         content_type=F.lit("text/plain"),
-        attachment=naming.call_plan_file_name(settings),
     )
 
 
@@ -63,5 +61,5 @@ def sample_areas(areas: DataFrame) -> DataFrame:
 
 
 def _messages(addressed: DataFrame, settings: Settings, **parts: Column) -> DataFrame:
-    worded = addressed.withColumns({"sender": F.lit(settings.mail.sender), **parts})
-    return worded.dropna(subset="to_address").select(*MESSAGE.names)
+    fixed = {"sender": F.lit(settings.mail.sender), "attachment": F.col("file_name")}
+    return addressed.withColumns(fixed | parts).dropna(subset="to_address").select(*MESSAGE.names)

@@ -4,6 +4,9 @@ A plain window sorts each group in one task, and a region or the whole country i
 that. The operators here count their input first. A small one gets the plain window. A larger one
 is range-partitioned into slices that are sorted side by side; only each slice's total is then
 needed to tell the next slice where to start.
+
+Counting means storing the input. A caller whose input is already cheap to read again, and who knows
+that it has at most so many ``rows``, passes that number instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldrx.operators.joins import lookup
-from fieldrx.storage import checkpoint, checkpoint_sized
+from fieldrx.storage import checkpoint, checkpoint_counted, small_rows
 
 Order = Sequence[Column | str]
 
@@ -35,11 +38,16 @@ def top_per_group(
 
 
 def number_rows(
-    df: DataFrame, groups: Sequence[str], order: Order, name: str, start: int = 1
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    name: str,
+    start: int = 1,
+    rows: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from ``start``. ``order`` should leave no ties."""
-    df, is_small = checkpoint_sized(df)
-    if is_small:
+    df, rows = _counted(df, rows)
+    if rows <= small_rows(df.sparkSession):
         number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return df.withColumn(name, number.cast("long") + (start - 1))
 
@@ -61,11 +69,16 @@ def sum_before(weight: str, groups: Sequence[str], order: Order) -> Column:
 
 
 def total_before(
-    df: DataFrame, groups: Sequence[str], order: Order, weight: str, name: str
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    weight: str,
+    name: str,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``weight`` over the group's earlier rows. ``order`` should leave no ties."""
-    df, is_small = checkpoint_sized(df)
-    if is_small:
+    df, rows = _counted(df, rows)
+    if rows <= small_rows(df.sparkSession):
         return df.withColumn(name, sum_before(weight, groups, order))
 
     sliced = checkpoint(_slices(df, groups, order))
@@ -75,41 +88,56 @@ def total_before(
     return lookup(sliced, offsets, ["_slice"]).select(*df.columns, running.alias(name))
 
 
-def rank_descending(df: DataFrame, value: str, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
+def rank_descending(
+    df: DataFrame, value: str, ranks: Mapping[str, Sequence[str]], rows: int | None = None
+) -> DataFrame:
     """Add one rank column per entry of ``ranks``, which maps its name to its grouping columns.
 
     A rank is 1 plus the number of rows in the group with a greater ``value``. A large input is
     ranked through its distinct values and their counts, so that neither a large group nor a
     large tie has to be sorted.
     """
-    df, is_small = checkpoint_sized(df)
-    if is_small:
+    df, rows = _counted(df, rows)
+    if rows <= small_rows(df.sparkSession):
         places = {name: F.rank().over(_contest(groups, value)) for name, groups in ranks.items()}
         return df.withColumns({name: place.cast("long") for name, place in places.items()})
 
     keys = [*dict.fromkeys(column for groups in ranks.values() for column in groups), value]
-    ties = _rank_ties(df.groupBy(*keys).agg(F.count("*").alias("_rows")), value, ranks)
     tie = F.struct(*keys).alias("_tie")
-    return lookup(df.select("*", tie), ties.select(tie, *ranks), ["_tie"]).drop("_tie")
-
-
-def _rank_ties(ties: DataFrame, value: str, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Rank rows that each stand for ``_rows`` equal ones."""
-    ties, is_small = checkpoint_sized(ties)
-    ranked = ties
-    for name, groups in ranks.items():
-        if is_small:
-            contest = _contest(groups, value)
-            equals = contest.rangeBetween(Window.currentRow, Window.currentRow)
-            above = F.sum("_rows").over(contest) - F.sum("_rows").over(equals)
-            ranked = ranked.withColumn(name, above + 1)
-        else:
-            counts = ties.groupBy(*groups, value).agg(F.sum("_rows").alias("_rows"))
-            totals = total_before(counts, groups, [F.desc(value)], "_rows", "_above")
-            tie = F.struct(*groups, value)
-            places = totals.select(tie.alias("_tie"), (F.col("_above") + 1).alias(name))
-            ranked = ranked.withColumn("_tie", tie).join(places, "_tie").drop("_tie")
-    return ranked
+    ties = _rank_ties(df.groupBy(*keys).agg(F.count("*").alias("_rows")), value, ranks, tie)
+    return lookup(df.select("*", tie), ties, ["_tie"]).drop("_tie")
+
+
+def _counted(df: DataFrame, rows: int | None) -> tuple[DataFrame, int]:
+    return checkpoint_counted(df) if rows is None else (df, rows)
+
+
+def _rank_ties(
+    ties: DataFrame, value: str, ranks: Mapping[str, Sequence[str]], tie: Column
+) -> DataFrame:
+    """Each ``tie``, which stands for ``_rows`` equal rows, with its ranks."""
+    ties, count = checkpoint_counted(ties)
+    if count <= small_rows(ties.sparkSession):
+        contests = {name: _contest(groups, value) for name, groups in ranks.items()}
+        through = (F.sum("_rows").over(contest) for contest in contests.values())
+        equal = (F.sum("_rows").over(contest.rangeBetween(0, 0)) for contest in contests.values())
+        return ties.select(tie, *((a - b + 1).alias(n) for n, a, b in zip(ranks, through, equal)))
+
+    # The contests of all ranks are sorted in one go, each under its name and its own keys.
+    keys = [column for column in ties.columns if column not in (value, "_rows")]
+
+    def contest(name: str) -> Column:
+        own = (F.when(F.lit(key in ranks[name]), F.col(key)).alias(key) for key in keys)
+        return F.struct(F.lit(name).alias("_rank"), *own)
+
+    entered = F.explode(F.array(*map(contest, ranks))).alias("_contest")
+    entries = ties.select(tie, F.struct(value).alias(value), "_rows", entered)
+    steps = entries.groupBy("_contest", value).agg(F.sum("_rows").alias("_equal"))
+    bound = count * len(ranks)
+    steps = total_before(steps, ["_contest"], [F.desc(value)], "_equal", "_above", bound)
+    place = {name: F.when(F.col("_contest._rank") == name, F.col("_above") + 1) for name in ranks}
+    placed = entries.join(steps, ["_contest", value]).groupBy("_tie")
+    return placed.agg(*(F.max(place[name]).alias(name) for name in ranks))
 
 
 def _contest(groups: Sequence[str], value: str) -> WindowSpec:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.functions.text import non_empty, whole_number
-from fieldrx.operators.geography import AREA_KEY
 from fieldrx.operators.ranking import first_per_key
 from fieldrx.settings import MailSettings
 
@@ -79,7 +78,7 @@ def preferred_recipients(
     }
     sources = (F.when(email.isNotNull(), source) for source, email in candidates.items())
     return offered.select(
-        *AREA_KEY,
+        *areas.columns,
         F.coalesce(*candidates.values()).alias("email"),
         F.coalesce(*sources, F.lit("none")).alias("source"),
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.operators.geography import AREA_NAME, fan_out_areas
-from fieldrx.operators.layout import number_sheet_rows
+from fieldrx.operators.layout import lay_out
 from fieldrx.operators.privacy import FLAG, is_restricted, mask_restricted
+from fieldrx.storage import checkpoint_counted
 
 NATIONAL = "national"
 
@@ -30,6 +31,9 @@ PLAN_COLUMNS = {
 ACTIVITY = ("trx", "last_rx_week")
 CALL_PLAN_COLUMNS = (*PLAN_COLUMNS, *ACTIVITY, "pdrp")
 
+# The sheet order, of which the first two descend.
+CALL_PLAN_ORDER = ("trx", "long_decile", "territory", "last_name", "rel_id")
+
 
 def project_call_plan(call_plan: DataFrame) -> DataFrame:
     shown = (f"{source} AS {name}" for name, source in PLAN_COLUMNS.items())
@@ -49,19 +53,20 @@ def mask_targets(targets: DataFrame, prescribers: DataFrame) -> DataFrame:
     return mask_restricted(flagged, ACTIVITY, F.col("restricted"))
 
 
-def order_call_plan(rows: DataFrame) -> DataFrame:
-    order = [F.desc("trx"), F.desc("long_decile"), "territory", "last_name", "rel_id"]
-    return number_sheet_rows(rows, order)
-
-
 def fan_out_targets(targets: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Repeat each target for the nation or for the areas that the plan names, whatever the map."""
     return fan_out_areas(targets.withColumn(NATIONAL, F.lit(NATIONAL)), levels).drop(NATIONAL)
 
 
 def call_plan_rows(
-    targets: DataFrame, levels: Sequence[str], columns: Sequence[str] = CALL_PLAN_COLUMNS
+    targets: DataFrame,
+    levels: Sequence[str],
+    columns: Sequence[str] = CALL_PLAN_COLUMNS,
+    is_stored: bool = False,
 ) -> DataFrame:
     """The finished sheet rows of the targets at ``levels``."""
-    numbered = order_call_plan(fan_out_targets(targets, levels))
+    targets, count = (targets, targets.count()) if is_stored else checkpoint_counted(targets)
+    numbered = lay_out(
+        targets, count, lambda rows: fan_out_targets(rows, levels), CALL_PLAN_ORDER, descending=2
+    )
     return numbered.select(*AREA_NAME, "rel_id", "row_no", *columns)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import as_doubles, market_share, trend
-from fieldrx.operators.calls import join_calls
 from fieldrx.operators.geography import (
     AREA_NAME,
     align_prescribers,
@@ -19,7 +18,7 @@ from fieldrx.operators.geography import (
     fan_out_areas,
     filter_geography,
 )
-from fieldrx.operators.layout import number_sheet_rows
+from fieldrx.operators.layout import lay_out, number_sheet_rows
 from fieldrx.operators.privacy import FLAG, eligible_restricted, mask_restricted, split_by_privacy
 from fieldrx.operators.ranking import rank_descending
 from fieldrx.operators.volumes import prescriber_volumes
@@ -41,6 +40,7 @@ IDENTITY = (
     "specialty",
     "tier",
 )
+RECORD = (*IDENTITY, "npi")
 INDICATORS = ("share", "trend", "market_trend")
 
 
@@ -63,31 +63,40 @@ def masked_columns(settings: Settings) -> list[str]:
 def aligned_volumes(
     rx: DataFrame, prescribers: DataFrame, alignment: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The volumes of the known prescribers, with their privacy flag and their areas."""
-    placed = align_prescribers(prescribers, alignment).select("rel_id", *LEVELS, FLAG)
-    return placed.join(prescriber_volumes(rx, settings), "rel_id")
+    """The volumes of the known prescribers, with their privacy flag, master record and areas."""
+    placed = align_prescribers(prescribers, alignment, region=settings.unplaced_region)
+    known = placed.select("rel_id", *LEVELS, FLAG, *RECORD)
+    return known.join(prescriber_volumes(rx, settings), "rel_id")
 
 
 def territory_rank(rows: DataFrame) -> DataFrame:
     return rank_descending(rows, "focus_trx", {"territory_rank": LEVELS})
 
 
-def hierarchy_ranks(rows: DataFrame) -> DataFrame:
-    return rank_descending(rows, "focus_trx", HIERARCHY_RANKS)
+def hierarchy_ranks(rows: DataFrame, count: int | None = None) -> DataFrame:
+    return rank_descending(rows, "focus_trx", HIERARCHY_RANKS, count)
 
 
-def rank_detail(volumes: DataFrame, settings: Settings) -> DataFrame:
-    """Add share, trends and ranks to aligned volumes. Nothing is selected or masked yet."""
-    keys, amounts = ["rel_id", *LEVELS, FLAG], volume_columns(settings)
+def writer_figures(volumes: DataFrame, settings: Settings) -> DataFrame:
+    """Aligned volumes as a sheet shows them, with share and trends."""
     figures = volumes.select(
-        *keys,
+        "rel_id",
+        *LEVELS,
+        FLAG,
+        *RECORD,
         market_share().alias("share"),
         trend("focus_quarter", "focus_trx", settings).alias("trend"),
         trend("market_quarter", "market_trx", settings).alias("market_trend"),
-        *amounts,
+        *volume_columns(settings),
     )
-    ranked = hierarchy_ranks(as_doubles(figures))
-    return ranked.select(*keys, *HIERARCHY_RANKS, *INDICATORS, *amounts)
+    return as_doubles(figures)
+
+
+def rank_detail(volumes: DataFrame, settings: Settings) -> DataFrame:
+    """Add share, trends and ranks to aligned volumes. Nothing is selected or masked yet."""
+    ranked = hierarchy_ranks(writer_figures(volumes, settings).drop(*RECORD))
+    figures = [*INDICATORS, *volume_columns(settings)]
+    return ranked.select("rel_id", *LEVELS, FLAG, *HIERARCHY_RANKS, *figures)
 
 
 def active_writers() -> Column:
@@ -105,13 +114,9 @@ def nameable_writers(detail: DataFrame, settings: Settings) -> DataFrame:
     return eligible_restricted(split_by_privacy(detail), settings)
 
 
-def describe_writers(
-    detail: DataFrame, prescribers: DataFrame, call_counts: DataFrame, settings: Settings
-) -> DataFrame:
-    """The nameable prescribers with their master record and call count."""
-    records = prescribers.select("rel_id", *IDENTITY, "npi")
-    described = join_calls(nameable_writers(detail, settings).join(records, "rel_id"), call_counts)
-    return described.withColumn("data_week", F.lit(settings.data_week))
+def with_current_records(detail: DataFrame, prescribers: DataFrame) -> DataFrame:
+    """Stored detail with today's master record. The flag too, as an opt-out may have come since."""
+    return detail.drop(FLAG).join(prescribers.select("rel_id", FLAG, *RECORD), "rel_id")
 
 
 def select_writers(
@@ -126,19 +131,32 @@ def select_writers(
     return filter_geography(fan_out_areas(writers, levels, selection), at_levels(areas, levels))
 
 
-def order_writers(rows: DataFrame, rank: str = "region_rank") -> DataFrame:
-    """Number masked rows per sheet: the visible ones by rank, then the restricted ones by name."""
-    return number_sheet_rows(rows, ["section", rank, "last_name", "rel_id"])
+def sheet_order(rank: str = "region_rank") -> list[str]:
+    """The order of masked rows: the visible ones by rank, then the restricted ones by name."""
+    return ["section", rank, "last_name", "rel_id"]
+
+
+def order_writers(rows: DataFrame) -> DataFrame:
+    return number_sheet_rows(rows, sheet_order())
 
 
 def project_writers(rows: DataFrame, settings: Settings) -> DataFrame:
-    return rows.select(*AREA_NAME, "rel_id", "row_no", *writer_columns(settings))
+    dated = rows.withColumn("data_week", F.lit(settings.data_week))
+    return dated.select(*AREA_NAME, "rel_id", "row_no", *writer_columns(settings))
 
 
 def writer_rows(
-    writers: DataFrame, areas: DataFrame, settings: Settings, levels: Sequence[str] = LEVELS
+    writers: DataFrame,
+    count: int,
+    areas: DataFrame,
+    settings: Settings,
+    levels: Sequence[str] = LEVELS,
 ) -> DataFrame:
-    """The finished sheet rows of described writers, for all ``areas`` at ``levels``."""
-    selected = select_writers(writers, areas, settings, levels)
-    numbered = order_writers(mask_restricted(selected, masked_columns(settings)))
-    return project_writers(numbered, settings)
+    """The finished sheet rows of ``count`` stored, ranked writers, for ``areas`` at ``levels``."""
+    hidden = masked_columns(settings)
+
+    def to_sheets(people: DataFrame) -> DataFrame:
+        return mask_restricted(select_writers(people, areas, settings, levels), ["region_rank"])
+
+    numbered = lay_out(nameable_writers(writers, settings), count, to_sheets, sheet_order())
+    return project_writers(mask_restricted(numbered, hidden), settings)

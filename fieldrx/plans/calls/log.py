@@ -17,6 +17,8 @@ from fieldrx.storage import checkpoint, output_folder
 
 TOPIC_COLUMNS = tuple(f"detail_{position}" for position in range(1, 11))
 
+CLEANED_CALLS = "call_log_without_duplicates"
+
 
 def detail_topic_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Per territory and month: how often each topic was presented, to whom, and how early.
@@ -78,7 +80,7 @@ def duplicate_calls(
         "visit_size",
     )
     duplicates = KeyFilter(extra, ["call_id"])
-    path = f"{output_folder(spark, output_dir)}/call_log_without_duplicates"
+    path = f"{output_folder(spark, output_dir)}/{CLEANED_CALLS}"
     store_table(duplicates.excluding(call_log), path)
     return duplicates.rows
 

@@ -12,7 +12,7 @@ from fieldrx.operators.messages import call_plan_outbox
 from fieldrx.operators.recipients import fixed_recipients, geo_recipients, redirect_recipients
 from fieldrx.operators.targets import CALL_PLAN_COLUMNS, NATIONAL, call_plan_rows, fan_out_targets
 from fieldrx.plans.call_plan.reports import build_targets
-from fieldrx.plans.publishing.run import Run, RunOptions, SheetContent, with_recipient
+from fieldrx.plans.publishing.run import Run, RunOptions, SheetContent, job_folder, with_recipient
 from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.workbooks import rows_on_sheet
@@ -55,7 +55,8 @@ def publish_call_plan(
     if not levels:
         raise ValueError(f"choose at least one of the levels {', '.join(CALL_PLAN_LEVELS)}")
 
-    run = Run(spark, f"{output_folder(spark, output_dir)}/call_plan", settings, options)
+    folder = job_folder(output_folder(spark, output_dir), "call_plan", options)
+    run = Run(spark, folder, settings, options, levels)
     areas, targets = side_by_side(
         spark,
         lambda: run.table("areas", lambda: _areas(tables, settings)),
@@ -64,7 +65,8 @@ def publish_call_plan(
     sheets = as_sheet_source(at_levels(areas, levels), CALL_PLAN_TEMPLATE).withColumns(
         {"sheet_no": F.lit(1), "sheet_name": safe_area_name("area_name")}
     )
-    content = SheetContent(CALL_PLAN_TEMPLATE, call_plan_rows(targets, levels), CALL_PLAN_COLUMNS)
+    rows = call_plan_rows(targets, levels, is_stored=True)
+    content = SheetContent(CALL_PLAN_TEMPLATE, rows, CALL_PLAN_COLUMNS)
     receipts, addressed = side_by_side(
         spark,
         lambda: run.publish(sheets, [content], tables.report_templates),

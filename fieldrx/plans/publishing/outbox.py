@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrx.operators.geography import AREA_NAME, area_hierarchy, primary_care_areas
+from fieldrx.operators.layout import workbook_areas
 from fieldrx.operators.messages import delivery_outbox, rehearsal_outbox
 from fieldrx.operators.recipients import (
     fixed_recipients,
@@ -28,7 +29,8 @@ def writer_outbox(
     area's workbook. Nothing is sent.
     """
     tables = Tables.of(spark, data)
-    messages = build_writer_messages(tables, area_hierarchy(tables.zip_alignment), settings)
+    areas = workbook_areas(tables.zip_alignment, settings)
+    messages = build_writer_messages(tables, areas, settings)
     path = f"{output_folder(spark, output_dir)}/writer_outbox"
     return store_week(messages, path, settings.data_week)
 
@@ -42,7 +44,7 @@ def redirected_outbox(
     names the test recipients. No roster is read, so no real address can slip in.
     """
     tables = Tables.of(spark, data)
-    areas = checkpoint(area_hierarchy(tables.zip_alignment))
+    areas = checkpoint(workbook_areas(tables.zip_alignment, settings))
     messages = rehearsal_outbox(areas, tables.report_templates, settings, settings.mail.test_to)
     path = f"{output_folder(spark, output_dir)}/redirected_outbox"
     return store_week(messages, path, settings.data_week)

@@ -3,13 +3,15 @@
 A job's folder holds::
 
     workbooks/                     the .xlsx files of all weeks
-    outbox/data_week=.../          the messages, for a mailer to pick up
+    outbox/data_week=.../          the messages by ``area_level``, for a mailer to pick up
     manifest/data_week=.../        one row per published area
-    runs/<week>/<number>/          a run's tables (not masked) and a receipt per finished workbook
+    runs/<week>/<number>/          a run's tables, their revisions and a receipt per workbook
 """
 
 import json
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -22,7 +24,7 @@ from fieldrx.functions.naming import label_month_columns
 from fieldrx.operators.geography import AREA_KEY, at_levels
 from fieldrx.operators.layout import SHEET_SOURCE, as_sheet_source
 from fieldrx.operators.messages import MESSAGE
-from fieldrx.operators.ranking import first_per_key, top_per_group
+from fieldrx.operators.ranking import first_per_key
 from fieldrx.settings import Settings
 from fieldrx.sinks.tables import read_table, store_table, store_week, week_folder
 from fieldrx.sinks.workbooks import ROWS_PER_TAB, read_receipts, sheet_blocks, write_workbooks
@@ -35,12 +37,20 @@ from fieldrx.storage import (
     create_text,
     list_names,
     make_folder,
+    output_folder,
     read_text,
+    retire,
     size_in_bytes,
 )
 
+logger = logging.getLogger(__name__)
+
 PUBLISHING_ORDER = ("territory", "district", "region", "national")
 
+# The table of the workbooks that a revision has outdated, and how a message about one begins.
+REISSUED = "reissued"
+CORRECTION = "Correction "
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -54,6 +64,7 @@ class RunOptions:
         headings_only: Write sheets without rows, to try out templates and addressing quickly.
         resume: Finish the week's latest run instead of starting a new one.
         one_region: For a writer run, treat the whole country as a single region.
+        sunset_tab: For a writer run, add a sheet of those who still wrote a retired product.
         roster_file: For a writer run, let the newest roster workbook override the database roster.
         rows_per_tab: The number of rows after which a sheet continues on another tab.
     """
@@ -65,6 +76,7 @@ class RunOptions:
     headings_only: bool = False
     resume: bool = False
     one_region: bool = False
+    sunset_tab: bool = False
     roster_file: bool = False
     rows_per_tab: int = ROWS_PER_TAB
 
@@ -84,6 +96,12 @@ class SheetContent:
     columns: Sequence[str]
 
 
+def job_folder(output_dir: str, job: str, options: RunOptions) -> str:
+    """Where a job publishes. A try-out gets a folder of its own, away from the real week."""
+    headings_only, rehearsal = options.headings_only, bool(options.test_to)
+    return f"{output_dir}/{job}" + "_headings" * headings_only + "_rehearsal" * rehearsal
+
+
 class RunRecord:
     """What the latest run of a week has stored so far."""
 
@@ -99,17 +117,21 @@ class RunRecord:
         self.receipts = f"{self.state}/receipts"
 
     def stored_table(self, name: str) -> DataFrame | None:
-        """A table of the run, or None if it has not been written in full."""
-        path = f"{self.state}/{name}"
-        schema = read_text(self.spark, f"{path}.json")
-        if schema is None:
-            return None
-        return read_table(self.spark, path, StructType.fromJson(json.loads(schema)))
+        """A table of the run as last revised, or None if it has not been written in full."""
+        revised = (f"{self.state}/revisions/{attempt}" for attempt in reversed(self._revisions()))
+        for folder in (*revised, self.state):
+            if schema := read_text(self.spark, f"{folder}/{name}.json"):
+                fields = StructType.fromJson(json.loads(schema))
+                return read_table(self.spark, f"{folder}/{name}", fields)
+        return None
 
     def finished_workbooks(self) -> DataFrame:
-        """The receipts, with their ``attempt``, of the files that are still there in full."""
+        """The receipts, with their ``attempt``, of the files that are whole and up to date."""
         receipts = read_receipts(self.spark, self.receipts, "attempt INT")
         newest = first_per_key(receipts, ["file_name"], [F.desc("attempt")])
+        if (reissued := self.stored_table(REISSUED)) is not None:
+            dated = newest.join(reissued, "file_name", "left")
+            newest = dated.where("since IS NULL OR attempt >= since").select(*newest.columns)
         files = scan_files(self.spark, self.workbooks, f"*{self.data_week}*")
         return newest.join(files, ["file_name", "length"], "left_semi")
 
@@ -117,18 +139,37 @@ class RunRecord:
         make_folder(self.spark, self.outbox)
         return read_table(self.spark, self.outbox, MESSAGE)
 
+    def has_open_revision(self) -> bool:
+        """Whether the latest revision has yet to reach the workbooks, outbox and manifest."""
+        closed = list_names(self.spark, f"{self.state}/revisions-closed")
+        return any(str(attempt) not in closed for attempt in self._revisions()[-1:])
+
+    def _revisions(self) -> list[int]:
+        """The attempts that have revised the run's tables."""
+        return sorted(map(int, list_names(self.spark, f"{self.state}/revisions-made")))
+
 
 class Run(RunRecord):
-    """One attempt at publishing one week. Whatever it finishes, a later attempt can build on."""
+    """One attempt at publishing one week at some ``levels``, which leaves the others as they are.
+
+    Whatever it finishes, a later attempt can build on.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, settings: Settings, options: RunOptions
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings,
+        options: RunOptions,
+        levels: Sequence[str],
+        resume: bool = False,
     ) -> None:
-        super().__init__(spark, folder, settings.data_week, new=not options.resume)
-        self.settings, self.options = settings, options
+        super().__init__(spark, folder, settings.data_week, new=not (resume or options.resume))
+        self.settings, self.options, self.levels = settings, options, list(levels)
         self.attempt = len(list_names(spark, self.receipts)) + 1
 
-        content = repr((settings, options.headings_only, options.one_region, options.test_to))
+        switches = (options.headings_only, options.one_region, options.sunset_tab, options.test_to)
+        content = repr((settings, *switches))
         if read_text(spark, f"{self.receipts}/attempt=1/_started") not in (None, content):
             raise InputError("the run to resume was started with other settings")
         create_text(spark, f"{self.receipts}/attempt={self.attempt}/_started", content)
@@ -140,60 +181,112 @@ class Run(RunRecord):
         All workbooks of a run thus show the same figures, even if facts arrive between attempts.
         """
         stored = self.stored_table(name)
-        if stored is None:
-            stored = store_table(build(), f"{self.state}/{name}")
-            create_text(self.spark, f"{self.state}/{name}.json", stored.schema.json())
-        return stored
+        return self._store(f"{self.state}/{name}", build()) if stored is None else stored
+
+    @contextmanager
+    def revision(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+        """Gives a function that stores tables by name. They replace the run's all at once."""
+        folder = f"{self.state}/revisions/{self.attempt}"
+        yield lambda name, rows: self._store(f"{folder}/{name}", rows)
+        create_text(self.spark, f"{self.state}/revisions-made/{self.attempt}", "")
+
+    def reissuing(self, files: DataFrame) -> DataFrame:
+        """The table ``REISSUED`` for a revision that outdates these ``file_name`` values."""
+        since, revision = f"{self.attempt} AS since", f"{len(self._revisions()) + 1} AS revision"
+        outdated = files.selectExpr("file_name", since, revision)
+        if (earlier := self.stored_table(REISSUED)) is not None:
+            outdated = outdated.union(earlier)
+        return first_per_key(outdated, ["file_name"], [F.desc("since")])
+
+    def close_revision(self) -> None:
+        create_text(self.spark, f"{self.state}/revisions-closed/{self._revisions()[-1]}", "")
 
     def publish(
         self, sheets: DataFrame, contents: Sequence[SheetContent], templates: DataFrame
     ) -> DataFrame:
         """Write the unfinished workbooks, children before parents, and return all receipts."""
-        # Namesakes share a file name, and the first of them stands for all.
-        sheets = top_per_group(sheets, ["file_name"], AREA_KEY, 1, "place", ties=True)
+        # Only namesakes share a file name, and they have the same sheets.
+        shared = ("file_name", "area_level", "sheet_no", "sheet_name", *SHEET_SOURCE)
+        sheets = sheets.select(*shared).distinct()
         if self.attempt > 1:
             sheets = sheets.join(self.finished_workbooks(), "file_name", "left_anti")
         sheets, pending = checkpoint_measured(
             self._with_headings(sheets, contents, templates),
             levels=F.collect_set("area_level"),
+            warnings=F.collect_set("warning"),
             size=size_in_bytes(sheets.schema[name] for name in SHEET_SOURCE),
         )
+        for warning in sorted(pending["warnings"]):
+            logger.warning("The template %s", warning)
         levels = [level for level in PUBLISHING_ORDER if level in pending["levels"]]
         if levels:
             sources = broadcast_if_small(sheets.select(*SHEET_SOURCE), pending["size"])
             rendered = (self._render(content, sources) for content in contents)
-            blocks = checkpoint(reduce(DataFrame.unionByName, rendered))
+            blocks = self._by_level(reduce(DataFrame.unionByName, rendered))
             receipts = f"{self.receipts}/attempt={self.attempt}"
             for level in levels:
-                write_workbooks(at_levels(sheets, [level]), blocks, self.workbooks, receipts)
+                own_and_children = PUBLISHING_ORDER[: PUBLISHING_ORDER.index(level) + 1][-2:]
+                needed = blocks.where(F.col("source_level").isin(*own_and_children))
+                write_workbooks(at_levels(sheets, [level]), needed, self.workbooks, receipts)
         return checkpoint(self.finished_workbooks())
 
     def queue(self, messages: DataFrame, receipts: DataFrame) -> DataFrame:
         """Queue the messages whose attachment has a receipt, and return the week's outbox.
 
-        A new run replaces the week's messages. Further attempts only add those still missing, so
-        a mailer that watches the folder never sees a message twice.
+        A new run replaces the week's messages at its levels. Further attempts only add those still
+        missing, so a mailer that watches the folder never sees a message twice.
         """
         if not self.options.queue_messages:
             return messages.limit(0)
+        levels = [level for level in self.levels if level in self.options.message_levels]
         attached = receipts.selectExpr("file_name AS attachment")
-        wanted = at_levels(messages, self.options.message_levels)
-        ready = wanted.join(attached, "attachment", "left_semi").select(*messages.columns)
-
-        marker = f"{self.state}/outbox-opened"
-        if read_text(self.spark, marker) is None:
-            if list_names(self.spark, self.outbox):
-                store_table(ready.limit(0), self.outbox)
-            create_text(self.spark, marker, "")
-        else:
-            queued = self.queued_messages()
-            same_area = [ready[name].eqNullSafe(queued[name]) for name in AREA_KEY]
-            ready = ready.join(queued, same_area, "left_anti")
-        ready.write.mode("append").parquet(self.outbox)
-        return self.queued_messages()
+        ready = at_levels(messages, levels).join(attached, "attachment", "left_semi")
+
+        opened = list_names(self.spark, f"{self.state}/outbox-levels")
+        for level in set(levels) - set(opened):
+            retire(self.spark, f"{self.outbox}/area_level={level}")
+            create_text(self.spark, f"{self.state}/outbox-levels/{level}", "")
+        self._add_messages(self._not_queued(ready) if opened else ready)
+        return self._first_messages()
+
+    def queue_corrections(self) -> DataFrame:
+        """Repeat each reissued workbook's message as a correction, and return the originals."""
+        reissued = self.stored_table(REISSUED).withColumnRenamed("file_name", "attachment")
+        subject = F.format_string(f"{CORRECTION}%d: %s", "revision", "subject")
+        repeated = self._first_messages().join(reissued, "attachment")
+        if self.options.queue_messages:
+            self._add_messages(self._not_queued(repeated.withColumn("subject", subject)))
+        return self._first_messages()
 
     def store_manifest(self, manifest: DataFrame) -> DataFrame:
-        return store_week(manifest, f"{self.folder}/manifest", self.settings.data_week)
+        """Replace the week's manifest rows at the run's levels, and return those."""
+        path, week = f"{self.folder}/manifest", self.settings.data_week
+        rows = at_levels(manifest, self.levels)
+        if list_names(self.spark, week_folder(path, week)):
+            earlier = read_table(self.spark, week_folder(path, week), rows.schema)
+            rows = rows.union(earlier.where(~F.col("area_level").isin(self.levels)))
+        return at_levels(store_week(rows, path, week), self.levels)
+
+    def _store(self, path: str, rows: DataFrame) -> DataFrame:
+        stored = store_table(rows, path)
+        create_text(self.spark, f"{path}.json", stored.schema.json())
+        return stored
+
+    def _first_messages(self) -> DataFrame:
+        return self.queued_messages().where(~F.col("subject").rlike(rf"^{CORRECTION}\d+: "))
+
+    def _not_queued(self, messages: DataFrame) -> DataFrame:
+        key = F.struct(*AREA_KEY, "subject").alias("key")
+        queued = self.queued_messages().select(key)
+        return messages.select("*", key).join(queued, "key", "left_anti")
+
+    def _add_messages(self, messages: DataFrame) -> None:
+        messages.select(*MESSAGE.names).write.parquet(self.outbox, "append", "area_level")
+
+    def _by_level(self, blocks: DataFrame) -> DataFrame:
+        path = output_folder(self.spark)
+        blocks.write.parquet(path, partitionBy="source_level", compression="none")
+        return read_table(self.spark, path, blocks.schema)
 
     def _render(self, content: SheetContent, sources: DataFrame) -> DataFrame:
         rows = as_sheet_source(content.rows, content.template_name)
@@ -203,15 +296,21 @@ class Run(RunRecord):
     def _with_headings(
         self, sheets: DataFrame, contents: Sequence[SheetContent], templates: DataFrame
     ) -> DataFrame:
-        """Add the template's ``headings``, or the column names if it does not fit the columns."""
+        """Add the template's ``headings``, or else the column names, and a ``warning`` if due."""
         template = F.col("template_name")
         names = F.coalesce(
             *(F.when(template == c.template_name, F.lit(list(c.columns))) for c in contents)
         )
+        found, wanted = F.coalesce(F.array_size("header_cells"), F.lit(0)), F.size(names)
         labelled = label_month_columns(F.col("header_cells"), self.settings)
-        headings = F.when(F.size("header_cells") == F.size(names), labelled).otherwise(names)
+        warning = F.format_string("%s has %d headings for %d columns", template, found, wanted)
         cells = templates.select("template_name", "header_cells")
-        return sheets.join(cells, "template_name", "left").withColumn("headings", headings)
+        return sheets.join(cells, "template_name", "left").withColumns(
+            {
+                "headings": F.when(found > 0, labelled).otherwise(names),
+                "warning": F.when(found != wanted, warning),
+            }
+        )
 
 
 def with_recipient(areas: DataFrame, outbox: DataFrame) -> DataFrame:

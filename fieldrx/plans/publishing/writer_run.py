@@ -1,44 +1,57 @@
 """The weekly writer job: a workbook and a message for every region, district and territory."""
 
+from __future__ import annotations
+
+import logging
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.functions.naming import writer_file_name
-from fieldrx.operators.cohorts import NEW_WRITER_COLUMNS
+from fieldrx.operators.cohorts import NEW_WRITER_COLUMNS, SUNSET_COLUMNS
 from fieldrx.operators.geography import (
     AREA_KEY,
     AREA_NAME,
-    area_hierarchy,
     as_one_region,
     at_levels,
+    has_regions,
     scope_run,
 )
 from fieldrx.operators.layout import (
     FIRST_DATA_ROW,
     NEW_WRITER_TEMPLATE,
+    SUNSET_TEMPLATE,
     WRITER_TEMPLATE,
-    number_sheet_rows,
+    number_by_name,
+    workbook_areas,
     writer_sheets,
 )
 from fieldrx.operators.messages import delivery_outbox, rehearsal_outbox
 from fieldrx.operators.privacy import is_restricted, is_visible
 from fieldrx.operators.recipients import redirect_recipients
-from fieldrx.operators.writers import HIERARCHY_RANKS, describe_writers, writer_columns, writer_rows
+from fieldrx.operators.writers import HIERARCHY_RANKS, writer_columns, writer_rows
 from fieldrx.plans.publishing.outbox import build_writer_messages
-from fieldrx.plans.publishing.run import Run, RunOptions, RunRecord, SheetContent, with_recipient
-from fieldrx.plans.writers.detail import build_call_counts, build_detail
-from fieldrx.plans.writers.reports import build_new_writer_rows
+from fieldrx.plans.publishing.run import (
+    Run,
+    RunOptions,
+    RunRecord,
+    SheetContent,
+    job_folder,
+    with_recipient,
+)
+from fieldrx.plans.writers.reports import build_new_writer_rows, build_sunset_rows, build_writers
 from fieldrx.session import side_by_side
-from fieldrx.settings import DEFAULTS, LEVELS, Settings
+from fieldrx.settings import DEFAULTS, LEVELS, NATION, Settings
 from fieldrx.sinks.workbooks import rows_on_sheet
 from fieldrx.sources.calendar import month_labels, with_calendar
 from fieldrx.sources.tables import Data, InputError, Tables
 from fieldrx.sources.workbooks import read_tabs
 from fieldrx.storage import output_folder
 
+logger = logging.getLogger(__name__)
+
 WORKBOOK_INPUTS = (
     "rx_facts",
     "prescribers",
@@ -48,16 +61,60 @@ WORKBOOK_INPUTS = (
     "report_templates",
 )
 
+# The table of a run that holds the rows of each kind of sheet.
+SHEET_TABLES = {
+    WRITER_TEMPLATE: "writer_rows",
+    NEW_WRITER_TEMPLATE: "new_writer_rows",
+    SUNSET_TEMPLATE: "sunset_rows",
+}
+
 
 @dataclass(frozen=True)
 class Publication:
-    """A run's stored tables, and the receipts of its finished workbooks."""
+    """A run's stored tables, with the numbered rows of its sheets by template."""
 
+    record: RunRecord
     areas: DataFrame
-    rows: DataFrame
-    new_rows: DataFrame
     sheets: DataFrame
-    receipts: DataFrame
+    sheet_rows: dict[str, DataFrame]
+
+    @classmethod
+    def stored_by(cls, record: RunRecord) -> Publication:
+        found = {template: record.stored_table(name) for template, name in SHEET_TABLES.items()}
+        rows = {template: table for template, table in found.items() if table is not None}
+        sheets = record.stored_table("sheets")
+        if sheets is None or WRITER_TEMPLATE not in rows:
+            raise InputError(f"the latest run for {record.data_week} has to be resumed first")
+        return cls(record, record.stored_table("areas"), sheets, rows)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sheet_rows[WRITER_TEMPLATE]
+
+    def contents(self, settings: Settings) -> list[SheetContent]:
+        shown = _sheet_columns(settings)
+        return [SheetContent(name, rows, shown[name]) for name, rows in self.sheet_rows.items()]
+
+    def read_back(self, template: str, columns: tuple[str, ...], settings: Settings) -> DataFrame:
+        """Some columns of one kind of sheet, with each row's place, as found in the files."""
+        listed = self.record.finished_workbooks().selectExpr(
+            "file_name", "array_max(tabs.sheet_no) sheet_count", "posexplode(tabs) (tab_no, tab)"
+        )
+        tabs = listed.select("file_name", "sheet_count", "tab_no", "tab.*").join(
+            self.sheets.where(F.col("template_name") == template),
+            ["file_name", "sheet_no"],
+            "left_semi",
+        )
+        positions = {name: _sheet_columns(settings)[template].index(name) for name in columns}
+        cells = read_tabs(tabs, self.record.workbooks, positions)
+        schema = self.sheet_rows[template].schema
+        return cells.where(F.col("line") >= FIRST_DATA_ROW).select(
+            "file_name",
+            "sheet_no",
+            "sheet_count",
+            (F.col("rows_before") + F.col("line")).alias("row_no"),
+            *(F.col(name).cast(schema[name].dataType) for name in columns),
+        )
 
 
 def weekly_writer_run(
@@ -70,23 +127,58 @@ def weekly_writer_run(
     """Publish the current week's workbooks and messages, and return a manifest row per area.
 
     The week and months come from the calendar tables. With ``options.test_to`` the run is a
-    rehearsal: all files are written, and a sample of the messages goes to those recipients.
+    rehearsal: all files are written, and a sample of the messages goes to those recipients. If the
+    map names no region, the whole country is published as one, with a warning.
     """
-    tables = Tables.of(spark, data)
+    root = output_folder(spark, output_dir)
+    return publish_week(Tables.of(spark, data), settings, root, options)[1].drop("best_rank")
+
+
+def publish_week(
+    tables: Tables, settings: Settings, output_dir: str, options: RunOptions = RunOptions()
+) -> tuple[Publication, DataFrame]:
+    """Do the weekly writer run. Its stored manifest also has each own sheet's ``best_rank``."""
     tables.require(*WORKBOOK_INPUTS, "area_roster")
-    settings = with_calendar(settings, tables)
-    if options.one_region:
+    settings, is_regional = side_by_side(
+        tables.spark,
+        lambda: with_calendar(settings, tables),
+        lambda: has_regions(tables.zip_alignment),
+    )
+    run = _start(tables, settings, job_folder(output_dir, "writers", options), options)
+    if not is_regional:
+        logger.warning("The map has no regions, so the country is published as one")
+    if options.one_region or not is_regional:
         tables = tables.replacing(zip_alignment=as_one_region(tables.zip_alignment))
-    run = Run(spark, f"{output_folder(spark, output_dir)}/writers", settings, options)
-    published = publish_workbooks(run, tables, area_hierarchy(tables.zip_alignment))
+        settings = replace(settings, unplaced_region=NATION)
+    areas = workbook_areas(tables.zip_alignment, settings)
+    published, receipts = publish_workbooks(run, tables, areas, settings)
 
     if options.test_to:
         templates = tables.report_templates
         messages = rehearsal_outbox(published.areas, templates, settings, options.test_to)
     else:
         messages = build_writer_messages(tables, published.areas, settings, options.roster_file)
-    outbox = run.queue(messages, published.receipts)
-    return run.store_manifest(_manifest(published, outbox, settings))
+    outbox = run.queue(messages, receipts)
+    return published, run.store_manifest(build_manifest(published, receipts, outbox, settings))
+
+
+def sunset_workbooks(
+    spark: SparkSession,
+    data: Data,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    options: RunOptions = RunOptions(),
+) -> DataFrame:
+    """Publish the week with the tab of retired-product writers, and read those tabs back as proof.
+
+    An area gets the tab, after its own and its new writers' sheet, only if ``sunset_report`` has
+    rows for it. They stand in name order.
+    """
+    root, options = output_folder(spark, output_dir), replace(options, sunset_tab=True)
+    published, _ = publish_week(Tables.of(spark, data), settings, root, options)
+    rel_id, *shown = SUNSET_COLUMNS
+    found = published.read_back(SUNSET_TEMPLATE, SUNSET_COLUMNS, settings)
+    return found.select("file_name", rel_id, "sheet_no", "sheet_count", *shown)
 
 
 def writer_run_status(spark: SparkSession, output_dir: str, data_week: date) -> DataFrame:
@@ -128,13 +220,13 @@ def scoped_trial_run(
     tables = Tables.of(spark, data)
     tables.require(*WORKBOOK_INPUTS)
     settings = replace(settings, report_months=month_labels(tables.report_months))
-    areas = at_levels(area_hierarchy(tables.zip_alignment), _levels(options))
-    run = Run(spark, f"{output_folder(spark, output_dir)}/trial", settings, options)
+    run = _start(tables, settings, f"{output_folder(spark, output_dir)}/trial", options)
+    areas = at_levels(workbook_areas(tables.zip_alignment, settings), run.levels)
     in_scope = scope_run(areas, settings.trial_region, settings.trial_district)
-    published = publish_workbooks(run, tables, in_scope)
+    published, receipts = publish_workbooks(run, tables, in_scope, settings)
 
     addressed = redirect_recipients(published.areas, options.test_to or settings.mail.test_to[:1])
-    run.queue(delivery_outbox(addressed, tables.report_templates, settings), published.receipts)
+    run.queue(delivery_outbox(addressed, tables.report_templates, settings), receipts)
     figures = (*HIERARCHY_RANKS, "calls", "focus_trx")
     return published.rows.select("area_level", "rel_id", "area_name", "row_no", *figures)
 
@@ -154,83 +246,75 @@ def render_workbooks(
     tables = Tables.of(spark, data)
     tables.require(*WORKBOOK_INPUTS)
     settings = replace(settings, report_months=month_labels(tables.report_months))
-    run = Run(spark, f"{output_folder(spark, output_dir)}/writers", settings, options)
-    published = publish_workbooks(run, tables, area_hierarchy(tables.zip_alignment))
-
-    listed = published.receipts.select("file_name", F.posexplode("tabs").alias("tab_no", "tab"))
-    tabs = listed.select("file_name", "tab_no", "tab.sheet_no", "tab.rows_before").join(
-        published.sheets.where(F.col("template_name") == WRITER_TEMPLATE),
-        ["file_name", "sheet_no"],
-        "left_semi",
-    )
+    folder = job_folder(output_folder(spark, output_dir), "writers", options)
+    run = _start(tables, settings, folder, options)
+    areas = workbook_areas(tables.zip_alignment, settings)
+    published, _ = publish_workbooks(run, tables, areas, settings)
     proof = ("last_name", "address1", "zip", "npi", "region_rank", "focus_trx")
-    positions = {name: writer_columns(settings).index(name) for name in proof}
-    cells = read_tabs(tabs, run.workbooks, positions).where(F.col("line") >= FIRST_DATA_ROW)
-    return cells.select(
-        "file_name",
-        "sheet_no",
-        (F.col("rows_before") + F.col("line")).alias("row_no"),
-        *(F.col(name).cast(published.rows.schema[name].dataType) for name in proof),
-    )
+    return published.read_back(WRITER_TEMPLATE, proof, settings).drop("sheet_count")
 
 
-def publish_workbooks(run: Run, tables: Tables, areas: DataFrame) -> Publication:
-    """Store the run's tables and write the workbooks of ``areas``."""
-    settings = run.settings
+def publish_workbooks(
+    run: Run, tables: Tables, areas: DataFrame, settings: Settings
+) -> tuple[Publication, DataFrame]:
+    """Store the run's tables, write the workbooks of ``areas`` and return their receipts too."""
     if run.options.headings_only:
         tables = tables.replacing(rx_facts=tables.rx_facts.limit(0))
     stored_areas = run.table("areas", lambda: areas)
+    builders = {NEW_WRITER_TEMPLATE: build_new_writer_rows}
+    if run.options.sunset_tab:
+        builders[SUNSET_TEMPLATE] = build_sunset_rows
 
     def build_rows() -> DataFrame:
-        detail, calls = side_by_side(
-            run.spark,
-            lambda: run.table("ranked_detail", lambda: build_detail(tables, settings)),
-            lambda: run.table("call_counts", lambda: build_call_counts(tables, settings)),
-        )
-        writers = describe_writers(detail, tables.prescribers, calls, settings)
-        return writer_rows(writers, stored_areas, settings)
+        return writer_rows(*build_writers(tables, settings), stored_areas, settings)
 
-    def build_new_rows() -> DataFrame:
-        unordered = build_new_writer_rows(tables, stored_areas, settings)
-        return number_sheet_rows(unordered, ["last_name", "rel_id"])
+    def build_extra(template: str) -> DataFrame:
+        return number_by_name(builders[template](tables, stored_areas, settings))
 
-    def plan_sheets() -> tuple[DataFrame, DataFrame]:
-        new = run.table("new_writer_rows", build_new_rows)
-        return new, run.table("sheets", lambda: writer_sheets(stored_areas, new, settings))
+    def plan_sheets() -> tuple[dict[str, DataFrame], DataFrame]:
+        extra = {t: run.table(SHEET_TABLES[t], partial(build_extra, t)) for t in builders}
+        return extra, run.table("sheets", lambda: writer_sheets(stored_areas, extra))
 
-    rows, (new_rows, sheets) = side_by_side(
-        run.spark, lambda: run.table("writer_rows", build_rows), plan_sheets
+    rows, (extra_rows, sheets) = side_by_side(
+        run.spark, lambda: run.table(SHEET_TABLES[WRITER_TEMPLATE], build_rows), plan_sheets
     )
-    contents = [
-        SheetContent(WRITER_TEMPLATE, rows, writer_columns(settings)),
-        SheetContent(NEW_WRITER_TEMPLATE, new_rows, NEW_WRITER_COLUMNS),
-    ]
-    wanted = at_levels(sheets, _levels(run.options))
-    receipts = run.publish(wanted, contents, tables.report_templates)
-    return Publication(stored_areas, rows, new_rows, sheets, receipts)
+    published = Publication(run, stored_areas, sheets, {WRITER_TEMPLATE: rows, **extra_rows})
+    wanted = at_levels(sheets, run.levels)
+    return published, run.publish(wanted, published.contents(settings), tables.report_templates)
 
 
-def _levels(options: RunOptions) -> tuple[str, ...]:
-    return LEVELS if options.levels is None else options.levels
-
-
-def _manifest(published: Publication, outbox: DataFrame, settings: Settings) -> DataFrame:
-    files = published.receipts.select(
-        "file_name", F.array_max("tabs.sheet_no").alias("sheet_count")
-    )
+def build_manifest(
+    published: Publication, receipts: DataFrame, outbox: DataFrame, settings: Settings
+) -> DataFrame:
+    files = receipts.select("file_name", F.array_max("tabs.sheet_no").alias("sheet_count"))
     listed = published.rows.groupBy(*AREA_NAME).agg(
         F.count_if(is_visible()).alias("visible_rows"),
         F.count_if(is_restricted()).alias("masked_rows"),
+        F.min("region_rank").alias("best_rank"),
     )
-    new = published.new_rows.groupBy(*AREA_NAME).agg(F.count("*").alias("new_writer_rows"))
+    new_rows = published.sheet_rows[NEW_WRITER_TEMPLATE]
+    new = new_rows.groupBy(*AREA_NAME).agg(F.count("*").alias("new_writer_rows"))
     counts = ["visible_rows", "masked_rows", "new_writer_rows"]
+    figures = ["sheet_count", *counts, "best_rank"]
     return (
         with_recipient(published.areas, outbox)
         .withColumn("data_week", F.lit(settings.data_week))
-        .withColumn("file_name", writer_file_name(settings))
         .join(files, "file_name")
         .join(listed, list(AREA_NAME), "left")
         .join(new, list(AREA_NAME), "left")
         .fillna(0, counts)
-        .select(*AREA_KEY, "data_week", "file_name", "sheet_count", *counts, "recipient")
+        .select(*AREA_KEY, "data_week", "file_name", *figures, "recipient")
     )
+
+
+def _start(tables: Tables, settings: Settings, folder: str, options: RunOptions) -> Run:
+    levels = LEVELS if options.levels is None else options.levels
+    return Run(tables.spark, folder, settings, options, levels)
+
+
+def _sheet_columns(settings: Settings) -> dict[str, tuple[str, ...]]:
+    return {
+        WRITER_TEMPLATE: tuple(writer_columns(settings)),
+        NEW_WRITER_TEMPLATE: NEW_WRITER_COLUMNS,
+        SUNSET_TEMPLATE: SUNSET_COLUMNS,
+    }

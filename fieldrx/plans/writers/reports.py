@@ -10,23 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import as_doubles
-from fieldrx.operators.calls import count_calls
-from fieldrx.operators.cohorts import new_writers_by_area, sunset_writers
+from fieldrx.operators.calls import count_calls, join_calls
+from fieldrx.operators.cohorts import SUNSET_COLUMNS, new_writers_by_area, sunset_writers
 from fieldrx.operators.geography import AREA_NAME, align_prescribers, area_hierarchy, by_listed_area
 from fieldrx.operators.joins import lookup
-from fieldrx.operators.privacy import FLAG, mask_restricted
+from fieldrx.operators.layout import lay_out
+from fieldrx.operators.privacy import mask_restricted
 from fieldrx.operators.ranking import rank_descending
 from fieldrx.operators.writers import (
     active_writers,
-    describe_writers,
+    hierarchy_ranks,
     masked_columns,
-    order_writers,
+    nameable_writers,
+    sheet_order,
+    with_current_records,
+    writer_figures,
     writer_rows,
 )
-from fieldrx.plans.writers.detail import build_detail
+from fieldrx.plans.writers.detail import build_volumes
 from fieldrx.settings import DEFAULTS, NATION, NATION_CODE, Settings
 from fieldrx.sinks.tables import read_week
 from fieldrx.sources.tables import Data, Tables
+from fieldrx.storage import checkpoint_counted
 
 
 def region_report(
@@ -75,9 +80,8 @@ def national_writer_report(
     are those of ``region_report``, except that prescribers whom the map cannot place are listed
     too.
     """
-    tables = Tables.of(spark, data)
-    detail, calls = _detail_and_calls(tables, settings, stored_dir)
-    return build_national_rows(detail, tables.prescribers, calls, settings).select(
+    writers, count = build_writers(Tables.of(spark, data), settings, stored_dir)
+    return build_national_rows(writers, count, settings).select(
         "rel_id",
         "area_name",
         F.lit(NATION_CODE).alias("area_code"),
@@ -113,30 +117,55 @@ def sunset_report(spark: SparkSession, data: Data, settings: Settings = DEFAULTS
     """
     tables = Tables.of(spark, data)
     tables.require("rx_facts", "prescribers", "zip_alignment")
+    return build_sunset_rows(tables, area_hierarchy(tables.zip_alignment), settings)
+
+
+def build_sunset_rows(tables: Tables, areas: DataFrame, settings: Settings) -> DataFrame:
     volumes = sunset_writers(tables.rx_facts, settings)
     writers = lookup(tables.prescribers, volumes, ["rel_id"], "inner")
-    placed = align_prescribers(mask_restricted(writers, ["retired_trx"]), tables.zip_alignment)
-    rows = by_listed_area(placed, area_hierarchy(tables.zip_alignment))
-    shown = ("last_name", "first_name", FLAG, "retired_trx")
-    return as_doubles(rows.select("area_level", "rel_id", "area_name", *shown))
+    masked = mask_restricted(writers, ["retired_trx"])
+    placed = align_prescribers(masked, tables.zip_alignment, region=settings.unplaced_region)
+    rel_id, *shown = SUNSET_COLUMNS
+    rows = by_listed_area(placed, areas).select("area_level", rel_id, "area_name", *shown)
+    return as_doubles(rows)
+
+
+def build_writers(
+    tables: Tables, settings: Settings, stored_dir: str | None = None
+) -> tuple[DataFrame, int]:
+    """Every market writer's record, figures, calls and ranks, and how many writers there are.
+
+    The wide rows are stored once, here. Ranking and numbering store only the columns they sort by.
+    """
+    if stored_dir:
+        detail, calls = (
+            read_week(tables.spark, f"{stored_dir}/{name}", settings.data_week)
+            for name in ("ranked_detail", "call_counts")
+        )
+        current = with_current_records(detail, tables.prescribers)
+        return checkpoint_counted(join_calls(current, calls))
+    tables.require("rx_facts", "prescribers", "zip_alignment", "call_log")
+    figures = writer_figures(build_volumes(tables, settings), settings)
+    calls = count_calls(tables.call_log, settings.quarter)
+    writers, count = checkpoint_counted(join_calls(figures, calls))
+    return hierarchy_ranks(writers, count), count
 
 
 def build_writer_rows(
     tables: Tables, settings: Settings, levels: Sequence[str], stored_dir: str | None = None
 ) -> DataFrame:
-    detail, calls = _detail_and_calls(tables, settings, stored_dir)
-    writers = describe_writers(detail, tables.prescribers, calls, settings)
-    return writer_rows(writers, area_hierarchy(tables.zip_alignment), settings, levels)
+    writers, count = build_writers(tables, settings, stored_dir)
+    return writer_rows(writers, count, area_hierarchy(tables.zip_alignment), settings, levels)
 
 
-def build_national_rows(
-    detail: DataFrame, prescribers: DataFrame, calls: DataFrame, settings: Settings
-) -> DataFrame:
-    nation = detail.withColumns({"area_level": F.lit("national"), "area_name": F.lit(NATION)})
-    ranked = rank_descending(nation, "focus_trx", {"national_rank": AREA_NAME})
-    writers = describe_writers(ranked.where(active_writers()), prescribers, calls, settings)
-    masked = mask_restricted(writers, ["national_rank", *masked_columns(settings)])
-    return order_writers(masked, "national_rank")
+def build_national_rows(writers: DataFrame, count: int, settings: Settings) -> DataFrame:
+    def to_sheet(people: DataFrame) -> DataFrame:
+        return people.withColumns({"area_level": F.lit("national"), "area_name": F.lit(NATION)})
+
+    ranked = rank_descending(to_sheet(writers), "focus_trx", {"national_rank": AREA_NAME}, count)
+    listed = nameable_writers(ranked.where(active_writers()).drop(*AREA_NAME), settings)
+    masked = mask_restricted(listed, ["national_rank", *masked_columns(settings)])
+    return lay_out(masked, count, to_sheet, sheet_order("national_rank"))
 
 
 def build_new_writer_rows(tables: Tables, areas: DataFrame, settings: Settings) -> DataFrame:
@@ -144,15 +173,3 @@ def build_new_writer_rows(tables: Tables, areas: DataFrame, settings: Settings)
     return new_writers_by_area(
         tables.rx_facts, tables.prescribers, tables.call_plan, tables.zip_alignment, areas, settings
     )
-
-
-def _detail_and_calls(
-    tables: Tables, settings: Settings, stored_dir: str | None
-) -> tuple[DataFrame, DataFrame]:
-    if stored_dir:
-        return (
-            read_week(tables.spark, f"{stored_dir}/ranked_detail", settings.data_week),
-            read_week(tables.spark, f"{stored_dir}/call_counts", settings.data_week),
-        )
-    tables.require("rx_facts", "prescribers", "zip_alignment", "call_log")
-    return build_detail(tables, settings), count_calls(tables.call_log, settings.quarter)

@@ -57,6 +57,7 @@ class Settings:
         list_all_restricted: List restricted prescribers, masked, whatever their rank or volume.
         strict_privacy: Also hide restricted prescribers' share, trends and call-plan figures,
             and keep them off the new-writer sheets.
+        unplaced_region: The region on the writer sheets of those whom the map cannot place.
         trial_region, trial_district: The areas that a trial run covers.
     """
 
@@ -81,6 +82,7 @@ class Settings:
 
     file_prefix: str = "Writers"
     focus_label: str = "Focus"
+    unplaced_region: str = UNASSIGNED
     trial_region: str = "Eastmark"
     trial_district: str = "Harbor Metro"
     mail: MailSettings = MailSettings()

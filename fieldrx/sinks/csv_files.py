@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldrx.operators.geography import AREA_NAME
-from fieldrx.storage import change_suffixes
+from fieldrx.storage import beside, change_suffixes, swap_in
 
 ROWS_PER_BLOCK = 2_000
 
@@ -43,9 +43,11 @@ def write_sheet_csv(rows: DataFrame, columns: Sequence[str], folder: str) -> Non
         .repartition(*AREA_NAME)
         .sortWithinPartitions(*AREA_NAME, "block_no")
     )
-    writer = in_order.drop("block_no").write.mode("overwrite").partitionBy(*AREA_NAME)
-    writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").text(folder)
-    change_suffixes(rows.sparkSession, folder, ".txt", ".csv")
+    staged = beside(folder, "staged")
+    writer = in_order.drop("block_no").write.partitionBy(*AREA_NAME)
+    writer.options(maxRecordsPerFile=0).text(staged)
+    change_suffixes(rows.sparkSession, staged, ".txt", ".csv")
+    swap_in(rows.sparkSession, staged, folder)
 
 
 def read_sheet_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -10,17 +10,25 @@ from pyspark.sql.types import StructType
 
 from fieldrx.operators.geography import AREA_NAME
 from fieldrx.sources.tables import InputError
-from fieldrx.storage import list_names
+from fieldrx.storage import beside, list_names, swap_in
 
 
 def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the table at ``path`` and return that table."""
+    """Write ``df`` as the table at ``path`` and return that table.
+
+    An earlier table stays in place until the new one is complete, so ``df`` may read from it.
+    """
+    swap_in(df.sparkSession, stage_table(df, path, partition_by), path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
+def stage_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` to a hidden folder beside ``path``, and return that folder."""
     # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
     laid_out = df.hint("rebalance", *partition_by) if partition_by else df
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
-    return read_table(df.sparkSession, path, df.schema)
+    staged = beside(path, "staged")
+    laid_out.write.parquet(staged, partitionBy=list(partition_by))
+    return staged
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -30,7 +38,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def store_batch(df: DataFrame, path: str, batch: str) -> None:
     """Store one batch's rows in a table split by ``batch``, where a replay leaves one copy."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={quote(batch, safe='')}")
+    folder = f"{path}/batch={quote(batch, safe='')}"
+    swap_in(df.sparkSession, stage_table(df, folder), folder)
 
 
 def week_folder(path: str, data_week: date) -> str:

@@ -66,10 +66,9 @@ def write_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[s
     return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
 
 
-def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint ``df`` and tell whether it turned out to be small."""
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     stored, measured = checkpoint_measured(df, rows=F.count("*"))
-    return stored, measured["rows"] <= small_rows(df.sparkSession)
+    return stored, measured["rows"]
 
 
 def small_rows(spark: SparkSession) -> int:
@@ -106,6 +105,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def beside(path: str, purpose: str) -> str:
+    """A new name in a hidden folder next to ``path``, which readers of either pass over."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{purpose}/{name.replace('=', '-')}-{uuid4().hex}"
+
+
+def swap_in(spark: SparkSession, staged: str, path: str) -> None:
+    """Give the finished folder ``staged`` the name ``path``, and ``retire`` what was there."""
+    retired = retire(spark, path)
+    try:
+        _rename(spark, staged, path)
+    except OSError:
+        if retired:
+            _rename(spark, retired, path)
+        raise
+
+
+def retire(spark: SparkSession, path: str) -> str | None:
+    """Take ``path`` out of use but keep it under ``.replaced``, from where it can be restored."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    retired = beside(path, "replaced")
+    make_folder(spark, retired.rpartition("/")[0])
+    _rename(spark, path, retired)
+    return retired
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made in this run, under a name of its own."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files below ``folder`` whose name ends in ``old`` the ending ``new``."""
     filesystem, location = _locate(spark, folder)
@@ -115,9 +148,7 @@ def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> Non
     for path in paths:
         name = path.toString()
         if name.endswith(old):
-            _, target = _locate(spark, name.removesuffix(old) + new)
-            if not filesystem.rename(path, target):
-                raise OSError(f"could not rename {name}")
+            _rename(spark, name, name.removesuffix(old) + new)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -159,6 +190,12 @@ def _row_bytes(fields: Iterable[StructField], parent: str = "") -> str:
     return " + ".join(terms)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, location = _locate(spark, source)
+    if not filesystem.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -71,6 +71,15 @@ def test_new_writers_are_found_in_one_scan_that_the_report_reuses(spark, sample_
     assert not fact_scans(report) and not UNSCALABLE.search(report)
 
 
+@pytest.mark.parametrize("name", ["region_report", "national_writer_report", "call_plan_report"])
+def test_a_large_report_stores_wide_rows_once(spark, awkward_dir, as_if_large, monkeypatch, name):
+    frames, stored = type(spark.range(0)), []
+    store = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda df: stored.append(df) or store(df))
+    JOBS[name](spark, awkward_dir)
+    assert sum(len(df.columns) > 10 for df in stored) == 1
+
+
 def assert_one_plain_scan(plan: str) -> None:
     assert len(fact_scans(plan)) == 1
     assert not UNSCALABLE.search(plan)

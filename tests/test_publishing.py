@@ -8,9 +8,11 @@ from datetime import date
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from fieldrx import Settings
 from fieldrx.definitions import definition
+from fieldrx.operators.messages import MESSAGE
 from fieldrx.operators.writers import writer_columns
 from fieldrx.plans.publishing import run
 from fieldrx.plans.publishing.exports import publish_area_reports, spreadsheet_text_export
@@ -33,7 +35,7 @@ def workbooks(folder) -> dict:
 
 
 def outbox(spark, folder):
-    return spark.read.parquet(str(next(folder.glob("*/outbox")))).drop("data_week")
+    return spark.read.parquet(str(next(folder.glob("*/outbox")))).select(*MESSAGE.names)
 
 
 @pytest.fixture(scope="module")
@@ -100,12 +102,12 @@ def test_a_resumed_run_equals_an_uninterrupted_one(
     written = [path.stat().st_mtime_ns for path in intact]
     resume = RunOptions(resume=True)
     weekly_writer_run(spark, awkward_dir, output_dir=str(tmp_path), options=resume)
-    queued = set(tmp_path.glob("writers/outbox/*/*.parquet"))
+    queued = set(tmp_path.glob("writers/outbox/*/*/*.parquet"))
     weekly_writer_run(spark, awkward_dir, output_dir=str(tmp_path), options=resume)
 
     assert workbooks(tmp_path) == workbooks(published[0])
     assert [path.stat().st_mtime_ns for path in intact] == written
-    assert all(path.exists() for path in queued)
+    assert queued and all(path.exists() for path in queued)
     assert_matches_sql(outbox(spark, tmp_path), definition("writer_outbox"), awkward_dir)
     with pytest.raises(InputError, match="other settings"):
         weekly_writer_run(spark, awkward_dir, Settings(strict_privacy=True), str(tmp_path), resume)
@@ -167,6 +169,16 @@ def test_a_force_without_regions_gets_a_national_workbook(spark, awkward_dir, tm
     assert not (tmp_path / "writers" / "outbox").exists()
 
 
+def test_a_map_without_regions_is_noticed(spark, awkward_dir, tmp_path, caplog):
+    tables, options = Tables(spark, awkward_dir), RunOptions(levels=("region",))
+    regionless = tables.zip_alignment.withColumn("region", F.lit(None))
+    tables = tables.replacing(zip_alignment=regionless)
+    (nation,) = weekly_writer_run(spark, tables, Settings(), str(tmp_path), options).collect()
+    everyone = run_sql(definition("national_writer_report"), awkward_dir)
+    assert nation.visible_rows + nation.masked_rows == everyone.num_rows
+    assert "no regions" in caplog.text
+
+
 def test_a_run_stops_before_writing_if_the_current_week_is_missing(spark, tmp_path):
     data = write_tables(tmp_path / "data", data_weeks=calendar_tables()["data_weeks"][:-1])
     with pytest.raises(InputError, match="no valid week 52"):
