@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import as_doubles, fact_total
-from fieldrx.functions.periods import week_ending
+from fieldrx.functions.periods import month_label, week_ending
 from fieldrx.settings import DEFAULTS, Settings
-from fieldrx.sinks.keyed_table import KeyedTable
+from fieldrx.sinks.batched_table import BatchedTable, added_up
 from fieldrx.sinks.tables import store_batch
 
 
@@ -14,17 +14,19 @@ class WeeklyTotals:
     """A stored table of totals per prescriber, product and week.
 
     A delivery is added to the weeks of its own dates, so late rows and reversals restate them.
-    Earlier deliveries are never read again, and one that is offered twice counts once.
+    It is stored as partial totals, which are added up on reading and now and then by month. A merge
+    therefore costs what its delivery costs, however late its rows. One offered twice counts once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.folder, self.settings = folder, settings
-        self.table = KeyedTable(
+        self.table = BatchedTable(
             spark,
             f"{folder}/totals",
             """rel_id STRING, product STRING, week_ending DATE, trx DECIMAL(18, 3),
             nrx DECIMAL(18, 3), fact_rows BIGINT, last_loaded_at TIMESTAMP_NTZ""",
-            keys=["week_ending", "rel_id", "product"],
+            added_up(["rel_id", "product", "week_ending"], last_loaded_at=F.max),
+            part=month_label("week_ending"),
         )
 
     def apply(self, batch: str, facts: DataFrame) -> None:
@@ -42,7 +44,7 @@ class WeeklyTotals:
             F.count("*").alias("fact_rows"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        self.table.accumulate(batch, totals, last_loaded_at=F.max)
+        self.table.append(batch, totals)
 
     def read(self) -> DataFrame:
         return as_doubles(self.table.read())

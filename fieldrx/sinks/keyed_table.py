@@ -1,9 +1,6 @@
-"""Upserts and deletes on plain Parquet, for clusters that have no table format installed."""
+"""Upserts and deletes on a table that grows by batches."""
 
-import json
 from collections.abc import Callable, Sequence
-from urllib.parse import quote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,64 +8,45 @@ from pyspark.sql.types import StructType
 
 from fieldrx.operators.joins import KeyFilter
 from fieldrx.operators.ranking import first_per_key
-from fieldrx.storage import create_text, list_names, read_text
+from fieldrx.sinks.batched_table import BatchedTable, Transform, added_up
 
-Transform = Callable[[DataFrame], DataFrame]
 
-
-class KeyedTable:
-    """A stored table with one row per non-null key, which one writer changes in named batches.
-
-    A batch writes only the rows it changes, into a folder of its own, and then commits by adding
-    one small log file. Until that file exists readers see the table as it was, and once it exists
-    the same batch is ignored. Reading takes each key's newest row. After ``max_folders`` batches
-    the folders are folded into one. Nothing is ever deleted; see ``unused_folders``.
+class KeyedTable(BatchedTable):
+    """One row per non-null key. A batch writes only what it changes, and the newest row counts.
 
     Files are sorted by the first key. Make that the date, and a batch skips the history before it.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        max_folders: int = 16,
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout
     ) -> None:
-        self.spark, self.path, self.keys, self.max_folders = spark, path, list(keys), max_folders
-        self.schema = StructType.fromDDL(schema)
-        self._file_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN"
-
-    def exists(self) -> bool:
-        return bool(self._log())
-
-    def has_applied(self, batch: str) -> bool:
-        return any(entry.partition("-")[2] == quote(batch, safe="") for entry in self._log())
+        versioned = f"{schema}, _version BIGINT, _deleted BOOLEAN"
+        super().__init__(spark, path, versioned, self._current, **layout)
+        self.schema, self.keys = StructType.fromDDL(schema), list(keys)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` may select by key columns before versions are compared."""
-        folders = self._live_folders()
-        if len(folders) <= 1:
-            current = narrow(self._scan(folders)) if narrow else self._scan(folders)
+        parts = self.parts().values()
+        oldest = self.scan([folders[0] for folders in parts])
+        newer = [folder for folders in parts for folder in folders[1:]]
+        if not newer:
+            current = narrow(oldest) if narrow else oldest
         elif narrow:
-            current = self._newest(narrow(self._scan(folders)))
+            current = self._current(narrow(self.scan(self.folders())))
         else:
-            current = self._overlay(self._scan(folders[:1]), self._scan(folders[1:]))
+            # The bulk of the table is not shuffled if the changes are few.
+            changes = self.scan(newer)
+            current = oldest.join(changes, self.keys, "left_anti")
+            current = current.unionByName(self._current(changes))
         return current.where("NOT _deleted").selectExpr(*self.schema.names)
 
     def upsert(self, batch: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and delete the keys of ``replacing`` that they lack."""
-        if self.has_applied(batch):
-            return
-        changes, folders = self._as_changes(rows), self._live_folders()
-        if replacing is not None and folders:
+        changes = self._as_changes(rows)
+        if replacing is not None and self.folders():
             both = changes.unionByName(self._as_changes(replacing, deleted=True))
             changes = first_per_key(both, self.keys, ["_deleted"])
-        if len(folders) >= self.max_folders:
-            later = self._scan(folders[1:]).unionByName(changes)
-            changes = self._overlay(self._scan(folders[:1]), later).where("NOT _deleted")
-            folders = []
-        self._commit(batch, changes, folders)
+        self.append(batch, changes)
 
     def merge(self, batch: str, rows: DataFrame, combine: Transform) -> KeyFilter:
         """Upsert ``rows``, one per key, after ``combine`` has joined each with its stored row.
@@ -77,7 +55,7 @@ class KeyedTable:
         """
         new = KeyFilter(rows.select(*self.schema.names), self.keys)
         if not self.has_applied(batch):
-            if self._live_folders():
+            if self.folders():
                 rows = combine(self.read(new.matching).unionByName(new.rows))
             self.upsert(batch, rows)
         return new
@@ -85,49 +63,20 @@ class KeyedTable:
     def accumulate(
         self, batch: str, rows: DataFrame, **functions: Callable[[str], Column]
     ) -> KeyFilter:
-        """Merge partial aggregates. Columns are summed unless ``functions`` names another way."""
-        values = [name for name in self.schema.names if name not in self.keys]
-        measures = [functions.get(name, F.sum)(name).alias(name) for name in values]
-        return self.merge(batch, rows, lambda both: both.groupBy(*self.keys).agg(*measures))
+        """Merge partial aggregates in the way of ``added_up``."""
+        return self.merge(batch, rows, added_up(self.keys, **functions))
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_applied(batch):
-            self._commit(batch, self._as_changes(rows), [])
-
-    def unused_folders(self) -> list[str]:
-        """The folders that a retention job may remove while no batch is being written."""
-        names = set(list_names(self.spark, f"{self.path}/data")) - set(self._live_folders())
-        return [f"{self.path}/data/{name}" for name in sorted(names)]
+            self.commit(batch, self._as_changes(rows), self.part, self.folders())
 
-    def _log(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_log")
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.keys, [F.desc("_version")]).where("NOT _deleted")
 
-    def _live_folders(self) -> list[str]:
-        log = self._log()
-        return json.loads(read_text(self.spark, f"{self.path}/_log/{log[-1]}")) if log else []
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            nulls = (f"NULL AS {name}" for name in self.schema.names)
-            return self._as_changes(self.spark.range(1).selectExpr(*nulls).limit(0))
-        paths = (f"{self.path}/data/{name}" for name in folders)
-        return self.spark.read.schema(self._file_schema).parquet(*paths)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, [F.desc("_version")])
-
-    def _overlay(self, base: DataFrame, later: DataFrame) -> DataFrame:
-        """Apply ``later`` changes to the first folder, which is not shuffled if they are few."""
-        return base.join(later, self.keys, "left_anti").unionByName(self._newest(later))
+    def _in_order(self, rows: DataFrame, *leading: str) -> DataFrame:
+        return rows.sortWithinPartitions(*leading, self.keys[0])
 
     def _as_changes(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         return rows.selectExpr(*typed, f"{len(self._log())}L AS _version", f"{deleted} AS _deleted")
-
-    def _commit(self, batch: str, changes: DataFrame, kept: Sequence[str]) -> None:
-        version = f"{len(self._log()):09}"
-        folder = f"{version}-{uuid4().hex}"
-        changes.sortWithinPartitions(self.keys[0]).write.parquet(f"{self.path}/data/{folder}")
-        entry = f"{self.path}/_log/{version}-{quote(batch, safe='')}"
-        create_text(self.spark, entry, json.dumps([*kept, folder]))

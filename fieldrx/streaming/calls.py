@@ -2,17 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import as_doubles, fact_total
-from fieldrx.functions.periods import week_ending
+from fieldrx.functions.periods import month_label, week_ending
 from fieldrx.operators.calls import account_calls
 from fieldrx.operators.joins import KeyFilter, lookup
 from fieldrx.operators.sessions import number_sessions, time_slot
 from fieldrx.operators.volumes import focus_facts
 from fieldrx.settings import DEFAULTS, Settings
-from fieldrx.sinks.tables import read_table, store_batch
+from fieldrx.sinks.batched_table import BatchedTable
 from fieldrx.storage import checkpoint
 from fieldrx.streaming.job import StreamJob
 
@@ -59,8 +59,9 @@ class CallFollowUps(StreamJob):
     """The calls that focus prescriptions followed within ``days``, from both streams.
 
     A join of the two streams would pair every call of a large clinic with every script near it.
-    Instead each account has a diary with one row a day. A batch recomputes the days that it
-    affects from that diary, and hands their figures to the calls of those days.
+    Instead Spark's state store holds, for each account and span of ``days`` days, the scripts that
+    follow each of those days. A batch stores its calls and the changed figures of the days that
+    have calls, and reads nothing that is stored. All calls of a day share its figures.
     """
 
     def __init__(
@@ -68,58 +69,52 @@ class CallFollowUps(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.settings, self.days = settings, days
-        self.diary = self.table(
-            "diary",
-            "day DATE, account_id STRING, calls BIGINT, fact_rows BIGINT, trx DECIMAL(18, 3)",
-            keys=["day", "account_id"],
-        )
+        day, month = "day DATE, account_id STRING", month_label("day")
+        self.calls = BatchedTable(spark, f"{folder}/calls", f"{day}, call_id STRING", part=month)
         self.matches = self.table(
             "matches",
-            """call_id STRING, account_id STRING, first_rx_date DATE,
-            fact_rows BIGINT, trx DECIMAL(18, 3)""",
-            keys=["call_id"],
+            f"{day}, first_rx_date DATE, fact_rows BIGINT, trx DECIMAL(18, 3)",
+            keys=["day", "account_id"],
+            part=month,
         )
 
     def prepare(self, call_log: DataFrame, facts: DataFrame) -> DataFrame:
-        calls = account_calls(call_log).selectExpr("account_id", "call_date AS day", "call_id")
+        """A script counts in its own span and the one before. A call marks its day in its span, and
+        also passes through under a key of its own."""
+        span = f"floor(unix_date(day) / {self.days})"
+        twice = "explode(array(call_id, NULL)) AS call_id"
+        calls = account_calls(call_log).selectExpr("account_id", "call_date AS day", twice)
+        calls = calls.selectExpr("*", f"{span} AS span")
         scripts = focus_facts(facts, self.settings).where("trx > 0")
-        dated = scripts.selectExpr("rel_id AS account_id", "rx_date AS day", "trx").dropna()
-        return calls.unionByName(dated, allowMissingColumns=True)
+        scripts = scripts.selectExpr("rel_id AS account_id", "rx_date AS day", "trx").dropna()
+        scripts = scripts.selectExpr("*", f"explode(array({span} - 1, {span})) AS span")
+        events = calls.unionByName(scripts, allowMissingColumns=True)
+        events = events.withColumn("place", F.expr(f"unix_date(day) - span * {self.days}"))
+
+        def figures(place: int) -> Column:
+            is_script = F.col("trx").isNotNull()
+            follows = is_script & F.col("place").between(place + 1, place + self.days)
+            return F.struct(
+                F.count_if(~is_script & (F.col("place") == place)).alias("calls"),
+                F.min(F.when(follows, F.col("day"))).alias("first_rx_date"),
+                F.count_if(follows).alias("fact_rows"),
+                fact_total("trx", follows).alias("trx"),
+            )
+
+        by_span = events.groupBy("account_id", "span", "call_id")
+        return by_span.agg(F.array(*map(figures, range(self.days))).alias("days"))
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        new_calls = rows.dropna(subset="call_id").drop("trx")
-        store_batch(new_calls.sortWithinPartitions("day"), f"{self.folder}/calls", batch)
-        entries = rows.groupBy(*self.diary.keys).agg(
-            F.count("call_id").alias("calls"),
-            F.count("trx").alias("fact_rows"),
-            fact_total().alias("trx"),
-        )
-        changed = self.diary.accumulate(batch, entries)
-
-        first, last = changed.bounds
-        is_near = F.col("day").between(F.date_sub(first, self.days), F.date_add(last, self.days))
-        diary = self.diary.read(lambda table: changed.sharing(table.where(is_near), "account_id"))
-        calls = read_table(self.spark, f"{self.folder}/calls", new_calls.schema).where(is_near)
-        followed = self._followed_days(diary, changed.rows.select(*self.diary.keys))
-        self.matches.upsert(batch, lookup(calls, followed, self.diary.keys, "inner"))
+        day = F.expr(f"date_from_unix_date(int(span * {self.days} + pos)) AS day")
+        days = rows.select("*", F.posexplode("days")).select(day, "account_id", "call_id", "col.*")
+        called = checkpoint(days.where("calls > 0 AND (call_id IS NOT NULL OR fact_rows > 0)"))
+        self.matches.upsert(batch, called.where("call_id IS NULL"))
+        self.calls.append(batch, called.where("call_id IS NOT NULL"))
 
     def result(self) -> DataFrame:
-        return as_doubles(self.matches.read())
-
-    def _followed_days(self, diary: DataFrame, changed: DataFrame) -> DataFrame:
-        """The scripts after each call day that is, or is shortly before, a ``changed`` day."""
-        marked = diary.unionByName(changed.withColumn("changed", F.lit(True)), True)
-        in_time = Window.partitionBy("account_id").orderBy(F.unix_date("day"))
-        after = in_time.rangeBetween(1, self.days)
-        figures = marked.select(
-            *self.diary.keys,
-            "calls",
-            F.max("changed").over(in_time.rangeBetween(0, self.days)).alias("affected"),
-            F.min(F.when(F.col("fact_rows") > 0, F.col("day"))).over(after).alias("first_rx_date"),
-            F.sum("fact_rows").over(after).alias("fact_rows"),
-            F.sum("trx").over(after).alias("trx"),
-        )
-        return figures.where("affected AND calls > 0 AND fact_rows > 0")
+        followed = lookup(self.calls.read(), self.matches.read(), self.matches.keys, "inner")
+        figures = ("first_rx_date", "fact_rows", "trx")
+        return as_doubles(followed.select("call_id", "account_id", *figures))
 
 
 class RepSessions(StreamJob):

@@ -54,5 +54,5 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str], **layout) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, **layout)

@@ -1,19 +1,23 @@
 """Jobs on the stream of ``rx_facts``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import as_doubles, fact_total, market_share, total
-from fieldrx.functions.periods import week_ending
+from fieldrx.functions.periods import month_label, week_ending
 from fieldrx.functions.products import is_focus
-from fieldrx.operators.cohorts import mark_new_weeks
+from fieldrx.operators.cohorts import has_whole_script
 from fieldrx.operators.geography import align_prescribers, credit_areas
-from fieldrx.operators.privacy import mask_restricted, split_by_privacy
+from fieldrx.operators.joins import KeyFilter
+from fieldrx.operators.privacy import FLAG, mask_restricted, split_by_privacy
 from fieldrx.operators.ranking import top_per_group
 from fieldrx.operators.volumes import focus_facts, market_basket, weekly_totals
 from fieldrx.operators.writers import active_writers
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sources.tables import Tables
+from fieldrx.storage import checkpoint
 from fieldrx.streaming.job import StreamJob
 
 
@@ -73,8 +77,7 @@ class TerritoryLeaders(StreamJob):
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         self.totals.accumulate(batch, rows.groupBy("rel_id").agg(fact_total().alias("focus_trx")))
-        placed = align_prescribers(self.tables.prescribers, self.tables.zip_alignment)
-        writers = self.totals.read().where(active_writers()).join(placed, "rel_id")
+        writers = self.totals.read().where(active_writers()).join(self._placed, "rel_id")
         order, limit = [F.desc("focus_trx")], self.settings.top_rank
         top = top_per_group(writers, LEVELS, order, limit, "territory_rank", ties=True)
         masked = mask_restricted(split_by_privacy(top), ["territory_rank", "focus_trx"])
@@ -83,33 +86,69 @@ class TerritoryLeaders(StreamJob):
     def result(self) -> DataFrame:
         return self.leaders.read()
 
+    @cached_property
+    def _placed(self) -> DataFrame:
+        """The master in its areas, as it was when the job was started."""
+        placed = align_prescribers(self.tables.prescribers, self.tables.zip_alignment)
+        return checkpoint(placed.select("rel_id", *LEVELS, FLAG))
+
 
 class NewWriterAlerts(StreamJob):
     """Every week in which a prescriber became a new writer.
 
     A late script can show that a writer was not new after all, and a reversal can undo a start
-    or make a later week the start. So the alerts of every prescriber in a batch are worked out
-    again from their weekly totals.
+    or make a later week the start. Spark's state store keeps the weekly totals and hands over those
+    that a batch changes. Whether a week is a start then follows from a bitmap of the prescriber's
+    active weeks, so the stored totals are read only for the few starts that move to another week.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder)
-        self.settings = settings
+        # An era's weeks fit one integer, and only its first active week can be a start.
+        self.settings, self.era_weeks = settings, min(63, settings.new_writer_weeks)
         schema = "rel_id STRING, week_ending DATE, trx DECIMAL(18, 3)"
-        self.weeks = self.table("weeks", schema, ["week_ending", "rel_id"])
+        month = month_label("week_ending")
+        self.weeks = self.table("weeks", schema, ["week_ending", "rel_id"], part=month)
+        self.eras = self.table("eras", "rel_id STRING, era LONG, active LONG", ["rel_id", "era"])
         self.alerts = self.table("alerts", schema, ["rel_id", "week_ending"])
 
     def prepare(self, facts: DataFrame) -> DataFrame:
-        return focus_facts(facts, self.settings).select("rel_id", "rx_date", "trx")
+        return weekly_totals(focus_facts(facts, self.settings), self.settings)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        changed = self.weeks.accumulate(batch, weekly_totals(rows, self.settings))
-
-        def touched(table: DataFrame) -> DataFrame:
-            return changed.sharing(table, "rel_id")
-
-        alerts = mark_new_weeks(self.weeks.read(touched), self.settings).where("is_new")
-        self.alerts.upsert(batch, alerts, replacing=self.alerts.read(touched))
+        changed = KeyFilter(rows, ["rel_id"])
+        self.weeks.upsert(batch, changed.rows)
+        self.eras.upsert(batch, self._bitmaps(changed.rows, self.eras.read(changed.matching)))
+
+        earlier, keys = self.alerts.read(changed.matching), self.weeks.keys
+        starts = self._starts(self.eras.read(changed.matching))
+        starts = starts.join(changed.rows, keys, "left").withColumnRenamed("trx", "now")
+        starts = starts.join(earlier, keys, "left").selectExpr(*keys, "coalesce(now, trx) AS trx")
+        starts = checkpoint(starts)
+        moved = self.weeks.read(KeyFilter(starts.where("trx IS NULL"), keys).matching)
+        self.alerts.upsert(batch, starts.dropna().unionByName(moved), replacing=earlier)
 
     def result(self) -> DataFrame:
         return as_doubles(self.alerts.read())
+
+    def _bitmaps(self, totals: DataFrame, stored: DataFrame) -> DataFrame:
+        """The ``stored`` bitmaps with the bits of the weeks in ``totals`` set or cleared."""
+        week_no = (F.datediff("week_ending", F.lit(self.settings.data_week)) / 7).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(week_no, self.era_weeks))
+        changes = totals.groupBy("rel_id", F.floor(week_no / self.era_weeks).alias("era")).agg(
+            F.bit_or(bit).alias("touched"),
+            F.bit_or(F.when(has_whole_script(), bit).otherwise(0)).alias("raised"),
+        )
+        both = changes.join(stored, self.eras.keys, "left")
+        return both.selectExpr(*self.eras.keys, "(nvl(active, 0) & ~touched) | raised AS active")
+
+    def _starts(self, eras: DataFrame) -> DataFrame:
+        in_use = eras.where("active <> 0").selectExpr(
+            "rel_id",
+            f"era * {self.era_weeks} + length(bin(active & -active)) - 1 AS first",
+            f"era * {self.era_weeks} + length(bin(active)) - 1 AS last",
+        )
+        pause = F.col("first") - F.lag("last").over(Window.partitionBy("rel_id").orderBy("first"))
+        is_new = F.coalesce(pause >= self.settings.new_writer_weeks, F.lit(True)).alias("is_new")
+        week = F.date_add(F.lit(self.settings.data_week), (F.col("first") * 7).cast("int"))
+        return in_use.select("rel_id", week.alias("week_ending"), is_new).where("is_new")
