@@ -5,6 +5,7 @@ seeds come from a grid summary of bounded size, and all sums are exact, so the s
 give the same segments.
 """
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 GRID_CELLS = 200_000
 SEEDINGS = 12
-MAX_PASSES = 50
+SEEDING_PASSES = 50
 
 # The centres are final once a pass moves fewer than this part of the points.
 SETTLED = 0.005
@@ -30,7 +31,10 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def fit_centres(points: DataFrame, columns: Sequence[str], count: int) -> np.ndarray:
-    """Seed ``count`` centres and refine them by passes over all ``points``, a stored frame."""
+    """Seed ``count`` centres and refine them by passes over all ``points``, a stored frame.
+
+    A pass that moves a point lowers the sum of squared distances, so the centres always settle.
+    """
     steps = int(GRID_CELLS ** (1 / len(columns)))
     cells = points.groupBy(*(F.round(F.col(name) * steps) for name in columns))
     weighted = cells.agg(_mean(columns), F.count("*").alias("n"))
@@ -39,7 +43,7 @@ def fit_centres(points: DataFrame, columns: Sequence[str], count: int) -> np.nda
         return np.zeros((count, len(columns)))
     centres = previous = _seed(*map(np.array, zip(*summary)), count)
 
-    for done in range(MAX_PASSES):
+    for done in itertools.count():
         placed = points.select(
             *columns,
             nearest_centre(columns, centres).alias("nearest"),
@@ -56,14 +60,13 @@ def fit_centres(points: DataFrame, columns: Sequence[str], count: int) -> np.nda
         can_split = bool(unused) and max(row.spread for row in found) > 1e-20
         moved = sum(row.moved for row in found) / sum(row.n for row in found)
         if done and moved <= SETTLED and not can_split:
-            break
+            return centres
         previous, centres = centres, centres.copy()
         for row in found:
             centres[row.segment - 1] = row.mean
         if can_split:
             farthest = placed.orderBy(F.desc("nearest.distance"), *columns).select(*columns).first()
             centres[unused[0]] = farthest
-    return centres
 
 
 def _mean(columns: Sequence[str]) -> Column:
@@ -85,7 +88,7 @@ def _seed(cells: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
             centres = np.vstack([centres, random.choice(cells, p=chances)])
             pull = weights * distances(centres).min(axis=1)
         assigned = None
-        for _ in range(MAX_PASSES):
+        for _ in range(SEEDING_PASSES):
             before, assigned = assigned, distances(centres).argmin(axis=1)
             if np.array_equal(before, assigned):
                 break

@@ -1,11 +1,12 @@
 """A nearest-neighbour join between two large sets of vectors.
 
-A k-d tree, fitted to a bounded sample, cuts the space into cells. Each query first searches its
+A k-d tree, fitted to bounded samples, cuts the space into cells. Each query first searches its
 own cell, which tells how far away its neighbours can be at most, and then only the other cells
 within that distance. Spark shuffles points and queries by cell, and a task compares one bounded
 share of a cell's queries with one bounded share of its points.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ SAMPLE_PER_CELL = 50
 MAX_SAMPLE = 500_000
 
 _MATCHES = "id STRING, neighbour STRING, distance DOUBLE"
+_SUBTREE = "cell INT, axis ARRAY<BIGINT>, cut ARRAY<DOUBLE>, below ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,24 @@ class CellTree:
             nodes.append(node)
         return cls(*map(np.array, zip(*nodes)))
 
+    def grafted(self, subtrees: Mapping[int, "CellTree"]) -> "CellTree":
+        """This tree with some of its cells replaced by the trees that split them further."""
+        nodes = list(zip(self.axis, self.cut, self.below))
+        for cell, tree in sorted(subtrees.items()):
+            nodes[cell], *rest = zip(tree.axis, tree.cut, tree.below + len(nodes) - 1)
+            nodes += rest
+        return CellTree(*map(np.array, zip(*nodes)))
+
+    def search(self, vector: Column | str, radius: Column | str) -> Column:
+        """``cells_within`` as a column."""
+
+        @F.arrow_udf("array<int>")
+        def cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            found = self.cells_within(_matrix(vectors), radii.to_numpy())
+            return pa.array(found, pa.list_(pa.int32()))
+
+        return cells(vector, radius)
+
     def cells_within(self, vectors: np.ndarray, radii: np.ndarray) -> list[list[int]]:
         """For each vector, its own cell and every cell that is nearer than its radius."""
         found: list[list[int]] = [[] for _ in vectors]
@@ -86,18 +106,13 @@ def nearest_neighbours(
     points, size = checkpoint_measured(needed, rows=F.count("*"))
     tree = _fit_tree(points, size["rows"], points_per_cell, count)
 
-    @F.arrow_udf("array<int>")
-    def cells_within(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        cells = tree.cells_within(_matrix(vectors), radii.to_numpy())
-        return pa.array(cells, pa.list_(pa.int32()))
-
-    home = cells_within("vector", F.lit(0.0))[0]
+    home = tree.search("vector", F.lit(0.0))[0]
     points = checkpoint(points.withColumn("cell", home))
     queries = checkpoint(queries.withColumn("cell", home))
     nearby = checkpoint(_search_cells(queries, points, count, points_per_cell))
 
     radii = nearby.groupBy("id").agg((F.max("distance") / (1 + slack)).alias("radius"))
-    others = F.array_remove(cells_within("vector", "radius"), F.col("cell"))
+    others = F.array_remove(tree.search("vector", "radius"), F.col("cell"))
     probes = checkpoint(queries.join(radii, "id").withColumn("cell", F.explode_outer(others)))
     further = _search_cells(probes.dropna(subset="cell"), points, count, points_per_cell)
     order = ["distance", "neighbour"]
@@ -105,11 +120,27 @@ def nearest_neighbours(
 
 
 def _fit_tree(points: DataFrame, size: int, points_per_cell: int, count: int) -> CellTree:
-    """Every cell gets at least ``count`` points, so a query's own cell gives a true bound."""
-    fraction = min(1.0, SAMPLE_PER_CELL / points_per_cell, MAX_SAMPLE / max(size, 1))
-    drawn = points.where(F.pmod(F.xxhash64("id"), 2**40) < fraction * 2**40)
-    sample = _matrix(drawn.toArrow().sort_by("id")["vector"].combine_chunks())
-    return CellTree.fit(sample, min(SAMPLE_PER_CELL, points_per_cell), count)
+    """Grow the tree in layers. In each, the executors split every cell by a denser sample of it.
+
+    No sample is much above ``MAX_SAMPLE``, and cells stay equally small however many points there
+    are. Every cell gets at least ``count`` points, so a query's own cell gives a true bound.
+    """
+    largest = min(SAMPLE_PER_CELL, points_per_cell)
+
+    def split(rows: pa.Table) -> pa.Table:
+        sample = _matrix(rows.sort_by("id")["vector"].combine_chunks())
+        nodes = {name: [part] for name, part in vars(CellTree.fit(sample, largest, count)).items()}
+        return pa.table({"cell": rows["cell"][:1], **nodes})
+
+    tree = CellTree.fit(np.zeros((0, 0)), largest, count)
+    drawn, final = 0.0, largest / points_per_cell
+    while drawn < final:
+        drawn = min(final, drawn * MAX_SAMPLE / largest or MAX_SAMPLE / max(size, 1))
+        sample = points.where(F.pmod(F.xxhash64("id"), 2**40) < drawn * 2**40)
+        by_cell = sample.withColumn("cell", tree.search("vector", F.lit(0.0))[0]).groupBy("cell")
+        subtrees = by_cell.applyInArrow(split, _SUBTREE).collect()
+        tree = tree.grafted({cell: CellTree(*map(np.array, nodes)) for cell, *nodes in subtrees})
+    return tree
 
 
 def _search_cells(

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrx.sinks.tables import store_table
 
-MAX_SPECIALTIES = 30
-
 # MLlib adds partial sums in the order in which tasks finish. Rounding the weights removes the
 # last-digit noise of that, so the same input gives the same scores.
 WEIGHT_DIGITS = 5
@@ -22,7 +21,7 @@ WEIGHT_DIGITS = 5
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a weight per feature column and an offset per common specialty."""
+    """An intercept, a weight per feature column and an offset per specialty."""
 
     intercept: float = 0.0
     weights: dict[str, float] = field(default_factory=dict)
@@ -35,12 +34,23 @@ class LinearModel:
         rows: DataFrame,
         label: Column,
         features: Sequence[str],
-        specialties: Sequence[str] = (),
+        by_specialty: bool = False,
     ) -> LinearModel:
-        flags = (F.col("specialty").eqNullSafe(name).cast("double") for name in specialties)
-        vector = array_to_vector(F.array(*features, *flags).cast("array<double>"))
-        examples = rows.select(label.cast("double").alias("label"), vector.alias("features"))
-        model = estimator.fit(examples)
+        """With ``by_specialty``, every specialty among ``rows`` is a sparse feature of its own."""
+        rows, inputs, specialties = rows.withColumn("label", label.cast("double")), [*features], []
+        if by_specialty:
+            coding = {"handleInvalid": "keep", "stringOrderType": "alphabetAsc"}
+            # MLlib refuses an empty name, which a specialty may have.
+            rows = rows.withColumn("name", F.concat(F.lit("_"), "specialty"))
+            indexer = StringIndexer(inputCol="name", outputCol="code", **coding).fit(rows)
+            specialties = [name[1:] for name in indexer.labelsArray[0]]
+        if specialties:
+            # The last code is that of a null specialty, which gets no feature.
+            rows = indexer.transform(rows)
+            rows = OneHotEncoder(inputCol="code", outputCol="flags").fit(rows).transform(rows)
+            inputs.append("flags")
+        examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+        model = estimator.fit(examples.select("label", "features"))
         weights = [round(float(weight), WEIGHT_DIGITS) for weight in model.coefficients.toArray()]
         return cls(
             round(model.intercept, WEIGHT_DIGITS),
@@ -50,8 +60,9 @@ class LinearModel:
 
     def predict(self) -> Column:
         terms = (f"{weight}D * {name}" for name, weight in sorted(self.weights.items()))
-        offsets = (F.when(F.col("specialty") == name, by) for name, by in self.specialties.items())
-        return F.expr(" + ".join([f"{self.intercept}D", *terms])) + F.coalesce(*offsets, F.lit(0.0))
+        offsets = F.from_json(F.lit(json.dumps(self.specialties)), "map<string, double>")
+        offset = F.coalesce(F.try_element_at(offsets, F.col("specialty")), F.lit(0.0))
+        return F.expr(" + ".join([f"{self.intercept}D", *terms])) + offset
 
     def save(self, spark: SparkSession, path: str) -> None:
         terms = [
@@ -68,10 +79,3 @@ class LinearModel:
         for kind, name, weight in spark.read.parquet(path).collect():
             terms[kind][name] = weight
         return cls(terms["intercept"][""], terms["feature"], terms["specialty"])
-
-
-def common_specialties(prescribers: DataFrame) -> list[str]:
-    """The specialties that get an offset of their own. Rarer ones share the intercept."""
-    counts = prescribers.dropna(subset="specialty").groupBy("specialty").count()
-    commonest = counts.orderBy(F.desc("count"), "specialty").take(MAX_SPECIALTIES)
-    return [row.specialty for row in commonest]

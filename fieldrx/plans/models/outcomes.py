@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldrx.functions.amounts import ratio, total
 from fieldrx.operators.ranking import total_before
 from fieldrx.plans.models.features import FEATURES, prescriber_snapshots
-from fieldrx.plans.models.linear import LinearModel, common_specialties
+from fieldrx.plans.models.linear import LinearModel
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
 from fieldrx.sources.tables import Data, Tables
@@ -84,9 +84,8 @@ def backtest(tables: Tables, outcome: Outcome, settings: Settings, folder: str)
     )
     if seen["yes"] and seen["no"]:
         estimator = LogisticRegression(regParam=0.03, tol=1e-5)
-        specialties = common_specialties(tables.prescribers)
         past = rows.where(is_past)
-        model = LinearModel.fit(estimator, past, F.col("happened"), FEATURES, specialties)
+        model = LinearModel.fit(estimator, past, F.col("happened"), FEATURES, by_specialty=True)
     else:
         model = LinearModel(intercept=math.log((seen["yes"] + 1) / (seen["no"] + 1)))
     model.save(tables.spark, f"{folder}/{outcome.name}_model")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from fieldrx.operators.geography import credit_areas
 from fieldrx.operators.joins import lookup
-from fieldrx.operators.ranking import number_rows
+from fieldrx.operators.ranking import first_per_key, number_rows
 from fieldrx.plans.models.features import FEATURES, prescriber_snapshots
-from fieldrx.plans.models.linear import LinearModel, common_specialties
+from fieldrx.plans.models.linear import LinearModel
 from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
@@ -30,6 +30,13 @@ logger = logging.getLogger(__name__)
 # The features on which the effect of a call may depend.
 EFFECT_FEATURES = ("log_focus_year", "log_rival_year", "tier")
 
+# The search for a territory's least worthwhile gain: so many passes of so many steps each.
+SEARCH_PASSES = 2
+SEARCH_STEPS = 32
+
+# Within these bounds every call gains something, and less than the one before it.
+ELASTICITY_RANGE = (1e-6, 0.999)
+
 
 def call_uplift(
     spark: SparkSession, data: Data, settings: Settings = DEFAULTS, output_dir: str | None = None
@@ -50,8 +57,9 @@ def call_allocation(
 ) -> DataFrame:
     """Spread each territory's calls for next quarter over the prescribers where they bring most.
 
-    A territory has as many calls to give as it made last quarter, and nobody gets more than one a
-    week. ``expected_gain`` is the change in volume that the uplift model expects from the plan.
+    A territory has as many calls to give as it made last quarter. Nobody gets more than one a week
+    unless they already do, so the plan is never worse than carrying on as before. ``expected_gain``
+    is the change in volume that the uplift model expects from it.
     """
     tables = Tables.of(spark, data)
     effects = estimate_effects(tables, settings, output_folder(spark, output_dir))
@@ -76,11 +84,11 @@ def estimate_effects(tables: Tables, settings: Settings, folder: str) -> DataFra
 
     volume = effort = effect = LinearModel()
     if seen["examples"]:
-        past, specialties = rows.where(is_past), common_specialties(tables.prescribers)
+        past = rows.where(is_past)
         volume, effort = side_by_side(
             tables.spark,
-            lambda: LinearModel.fit(_ridge(), past, F.col("volume"), FEATURES, specialties),
-            lambda: LinearModel.fit(_ridge(), past, F.col("effort"), FEATURES, specialties),
+            lambda: LinearModel.fit(_ridge(), past, F.col("volume"), FEATURES, by_specialty=True),
+            lambda: LinearModel.fit(_ridge(), past, F.col("effort"), FEATURES, by_specialty=True),
         )
         effect = _fit_effect(_surprises(past, volume, effort))
     for name, model in {"volume": volume, "effort": effort, "effect": effect}.items():
@@ -101,26 +109,81 @@ def estimate_effects(tables: Tables, settings: Settings, folder: str) -> DataFra
 def allocate_calls(effects: DataFrame, most_calls: int) -> DataFrame:
     """Hand out each ``terr_number``'s recent calls anew, one by one, to where the next gains most.
 
-    With the elasticity held at 1 or less, no call gains more than the one before it, which makes
-    this the best allocation. Calls that would gain nothing are left over.
+    Each prescriber may have ``most_calls``, or their recent number if that is more. No call gains
+    as much as the one before it, so the best allocation grants all calls above some gain. A search
+    narrows that threshold down, and only the calls left in doubt are listed and ranked. Calls that
+    would gain nothing are left over.
     """
-    effects = effects.withColumn("elasticity", F.least("elasticity", F.lit(1.0)))
+    lowest, highest = ELASTICITY_RANGE
+    effects = effects.withColumn("elasticity", F.least("elasticity", F.lit(highest)))
+    budgets = effects.groupBy("terr_number").agg(F.sum("recent_calls").alias("budget"))
+    bidders = effects.where(F.col("elasticity") >= lowest).withColumn(
+        "most", F.greatest("recent_calls", F.lit(most_calls))
+    )
+    bids = lookup(bidders, _thresholds(bidders, budgets), ["terr_number"]).withColumns(
+        {"sure": _calls_gaining(F.col("high")), "possible": _calls_gaining(F.col("low"))}
+    )
+
     call_no = F.col("call_no")
-    offers = (
-        effects.where(F.col("elasticity") > 0)
-        .withColumn("call_no", F.explode(F.sequence(F.lit(1), F.lit(most_calls))))
-        .select("terr_number", "rel_id", call_no, _gain(call_no - 1, call_no).alias("gain"))
+    in_doubt = (
+        bids.where("possible > sure AND spare > 0")
+        .withColumn("call_no", F.expr("explode(sequence(sure + 1, possible))"))
+        .withColumn("gain", _gain(call_no - 1, call_no))
+        .select("terr_number", "rel_id", "spare", "call_no", "gain")
     )
-    ranked = number_rows(offers, ["terr_number"], [F.desc("gain"), "call_no", "rel_id"], "place")
-    budgets = effects.groupBy("terr_number").agg(F.sum("recent_calls").alias("budget"))
-    granted = lookup(ranked, budgets, ["terr_number"]).where("place <= budget")
-    planned = granted.groupBy("rel_id").agg(F.count("*").alias("planned_calls"))
+    ranked = number_rows(in_doubt, ["terr_number"], [F.desc("gain"), "call_no", "rel_id"], "place")
+    won = ranked.where("place <= spare").selectExpr("rel_id", "1L AS sure")
+    granted = bids.select("rel_id", "sure").union(won)
+    planned = granted.groupBy("rel_id").agg(F.sum("sure").alias("planned_calls"))
 
     everyone = effects.join(planned, "rel_id", "left").fillna({"planned_calls": 0})
     gain = _gain(F.col("recent_calls"), F.col("planned_calls")).alias("expected_gain")
     return everyone.select("rel_id", "terr_number", "recent_calls", "planned_calls", gain)
 
 
+def _thresholds(bidders: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per territory, two logs of gains: the budget covers all calls from ``high`` with some to
+    ``spare``, and none of those is needed below ``low``."""
+    most, step = F.col("most"), F.col("step")
+    bounds = bidders.groupBy("terr_number").agg(
+        (F.log(F.min(_gain(most - 1, most))) - 1).alias("low"),
+        (F.log(F.max(_gain(F.lit(0), F.lit(1)))) + 1).alias("high"),
+    )
+    bounds = bounds.join(budgets, "terr_number")
+
+    def level(steps: Column) -> Column:
+        return F.col("low") * (1 - steps / SEARCH_STEPS) + F.col("high") * (steps / SEARCH_STEPS)
+
+    for _ in range(SEARCH_PASSES):
+        trials = lookup(bidders, bounds, ["terr_number"]).withColumn(
+            "step", F.explode(F.sequence(F.lit(1), F.lit(SEARCH_STEPS)))
+        )
+        demand = trials.groupBy("terr_number", "low", "high", "budget", "step").agg(
+            F.sum(_calls_gaining(level(step))).alias("calls")
+        )
+        bounds = first_per_key(demand.where("calls <= budget"), ["terr_number"], ["step"]).select(
+            "terr_number",
+            level(step - 1).alias("low"),
+            level(step).alias("high"),
+            "budget",
+            F.expr("budget - calls AS spare"),
+        )
+    return bounds
+
+
+def _calls_gaining(log_gain: Column) -> Column:
+    """How many of a prescriber's possible calls each gain at least that much.
+
+    A call's gain is the slope of the response somewhere along it, so the point at which the slope
+    has fallen that far settles all calls but one.
+    """
+    elasticity, scale = F.col("elasticity"), F.log1p("expected_trx")
+    log_slope = scale - elasticity * F.log1p("recent_calls") + F.log(elasticity)
+    calls = F.floor(F.least(F.exp((log_slope - log_gain) / (1 - elasticity)), "most"))
+    falls_short = (calls > 0) & (_gain(calls - 1, calls) < F.exp(log_gain))
+    return calls - falls_short.cast("long")
+
+
 def _gain(from_calls: Column, to_calls: Column) -> Column:
     """The change in a prescriber's expected volume from one number of calls to another."""
 
@@ -131,7 +194,7 @@ def _gain(from_calls: Column, to_calls: Column) -> Column:
 
 
 def _ridge() -> LinearRegression:
-    return LinearRegression(regParam=1e-3, solver="normal")
+    return LinearRegression(regParam=1e-3)
 
 
 def _surprises(rows: DataFrame, volume: LinearModel, effort: LinearModel) -> DataFrame:

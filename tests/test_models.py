@@ -8,13 +8,16 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from fieldrx import Settings
 from fieldrx.definitions import expand
+from fieldrx.operators import neighbours
 from fieldrx.operators.neighbours import nearest_neighbours
 from fieldrx.plans.models import outcomes
 from fieldrx.plans.models.call_effects import call_response_model
 from fieldrx.plans.models.forecast import growth_factors, territory_volume_forecast
+from fieldrx.plans.models.linear import LinearModel
 from fieldrx.plans.models.profiles import lookalike_targets, prescriber_segments
 from fieldrx.plans.models.uplift import allocate_calls, call_allocation, call_uplift
 from fieldrx.sources.tables import Tables
@@ -244,7 +247,8 @@ def test_no_other_allocation_of_a_territorys_calls_gains_more(spark, either_size
             for n, (recent, trx, elasticity) in zip(calls, people.values())
         )
 
-    best = max((calls for calls in product(range(5), repeat=4) if sum(calls) <= 8), key=gain)
+    choices = product(*(range(max(4, recent) + 1) for recent, _, _ in people.values()))
+    best = max((calls for calls in choices if sum(calls) <= 8), key=gain)
     assert [row[3] for row in plan] == [*best, 0]
     assert sum(row[4] for row in plan) == pytest.approx(gain(best))
 
@@ -253,6 +257,32 @@ def test_an_allocation_covers_everyone_and_keeps_each_budget(spark, awkward_dir)
     plan = call_allocation(spark, awkward_dir).toPandas()
     everyone = sql_rows("SELECT rel_id FROM prescribers", awkward_dir)
     assert sorted(zip(plan.rel_id)) == everyone and np.isfinite(plan.expected_gain).all()
-    territories = plan.groupby("terr_number")[["planned_calls", "recent_calls"]].sum()
+    territories = plan.groupby("terr_number").sum(numeric_only=True)
     assert (territories.planned_calls <= territories.recent_calls).all()
-    assert plan.planned_calls.between(0, 13).all()
+    assert territories.planned_calls.sum() > 0 and (territories.expected_gain >= -1e-9).all()
+    assert plan.planned_calls.between(0, plan.recent_calls.clip(lower=13)).all()
+
+
+def test_a_large_clinic_keeps_the_calls_that_pay_and_ties_use_the_budget_up(spark):
+    rows = [("clinic", "T", 10**6, 1e9, 0.5), *((f"p{n}", "T", 0, 1e5, 1.0) for n in range(3))]
+    rows += [(f"t{n}", "tied", calls, 1.0, 0.5) for n, calls in enumerate([0, 0, 3])]
+    columns = ["rel_id", "terr_number", "recent_calls", "expected_trx", "elasticity"]
+    plan = allocate_calls(spark.createDataFrame(rows, columns), most_calls=13)
+    planned = by_key(plan, "rel_id", "planned_calls")
+    assert list(planned.values()) == [10**6 - 39, 13, 13, 13, 2, 1, 0]
+
+
+def test_the_rarest_of_many_specialties_gets_its_own_effect(spark):
+    rows = [(f"s{n:02}", float(x), 2.0 * x + 5 * (n == 0)) for n in range(40) for x in range(n + 3)]
+    examples = spark.createDataFrame([*rows, (None, 1.0, 2.0)], ["specialty", "x", "y"]).coalesce(2)
+    model = LinearModel.fit(LinearRegression(regParam=1e-3), examples, examples.y, ["x"], True)
+    assert len(model.specialties) == 40
+    assert all(abs(got - y) < 0.1 for y, got in values(examples, "y", model.predict()))
+
+
+def test_cells_stay_small_when_one_sample_cannot_cover_the_points(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE", 300)
+    points = np.random.default_rng(0).normal(size=(20_000, 3))
+    table = pd.DataFrame({"id": map(str, range(len(points))), "vector": points.tolist()})
+    tree = neighbours._fit_tree(spark.createDataFrame(table), len(points), 100, 3)
+    assert np.bincount(np.ravel(tree.cells_within(points, np.zeros(len(points))))).max() < 200
