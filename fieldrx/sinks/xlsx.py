@@ -5,16 +5,20 @@ compress the blocks of one sheet, leaving the task that writes the file only to
 """
 
 import re
+import struct
 import zlib
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 from typing import IO, NamedTuple
 from xml.sax.saxutils import quoteattr
-from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
 
 MAX_TAB_NAME = 31
 RESERVED_TAB_NAME = "History"
 
+# From this size or position on, an archive needs the ZIP64 records.
+ZIP64_FROM = _SEE_ZIP64 = 0xFFFFFFFF
+
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _SHEETS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -61,7 +65,8 @@ class WorkbookWriter:
     """Writes tabs one after the other to a stream that need not be seekable."""
 
     def __init__(self, stream: IO[bytes]) -> None:
-        self._archive = ZipFile(stream, "w")
+        self._stream, self._position = stream, 0
+        self._directory: list[bytes] = []
         self._tabs: list[str] = []
 
     def add_tab(self, name: str, heading_xml: str, blocks: Sequence[Block]) -> None:
@@ -97,24 +102,37 @@ class WorkbookWriter:
         }
         for name, xml in parts.items():
             self._add_part(name, [compress(xml, last=True)])
-        self._archive.close()
+
+        start, members, size = self._position, len(self._directory), sum(map(len, self._directory))
+        self._write(*self._directory)
+        if start >= ZIP64_FROM:
+            ending = struct.pack("<Q2H2L4Q", 44, 45, 45, 0, 0, members, members, size, start)
+            self._write(b"PK\6\6", ending, b"PK\6\7", struct.pack("<LQL", 0, start + size, 1))
+            start = _SEE_ZIP64
+        self._write(b"PK\5\6", struct.pack("<4H2LH", 0, 0, members, members, size, start, 0))
 
     def _add_part(self, name: str, blocks: Sequence[Block]) -> None:
-        entry = ZipInfo(name)
-        entry.compress_type, entry.CRC = ZIP_DEFLATED, 0
-        for block in blocks:
-            entry.CRC = _append_crc(entry.CRC, block)
-            entry.file_size += block.size
-            entry.compress_size += len(block.data)
-
-        # ZipFile has no call for data that is already compressed, so the member is written
-        # directly and then registered for the directory that ZipFile adds on closing.
-        archive = self._archive
-        entry.header_offset = archive.fp.tell()
-        for data in (entry.FileHeader(), *(block.data for block in blocks)):
-            archive.fp.write(data)
-        archive.filelist.append(entry)
-        archive.start_dir = archive.fp.tell()
+        """Write the records of the ZIP format directly: ``zipfile`` takes no compressed data."""
+        figures = [sum(b.size for b in blocks), sum(len(b.data) for b in blocks), self._position]
+        version, local, central = 20, b"", b""
+        if max(figures) >= ZIP64_FROM:
+            local = struct.pack("<2H2Q", 1, 16, *figures[:2])
+            central = struct.pack("<2H3Q", 1, 24, *figures)
+            version, figures = 45, [_SEE_ZIP64] * 3
+        (size, packed, position), path = figures, name.encode()
+
+        # Deflated, and dated 1 January 1980 so that equal contents give equal files.
+        crc = reduce(_append_crc, blocks, 0)
+        entry = struct.pack("<5H3LH", version, 0, 8, 0, 0x21, crc, packed, size, len(path))
+        self._write(b"PK\3\4", entry, struct.pack("<H", len(local)), path, local)
+        self._write(*(block.data for block in blocks))
+        made_by, place = struct.pack("<H", version), struct.pack("<H10xL", len(central), position)
+        self._directory.append(b"".join([b"PK\1\2", made_by, entry, place, path, central]))
+
+    def _write(self, *pieces: bytes) -> None:
+        for piece in pieces:
+            self._stream.write(piece)
+            self._position += len(piece)
 
 
 def _escape(xml: bytes) -> bytes:

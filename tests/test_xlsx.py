@@ -4,6 +4,7 @@ from decimal import Decimal
 from io import BytesIO
 from xml.sax.saxutils import escape
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -45,3 +46,13 @@ def test_a_tab_is_found_by_position_or_name_and_streamed_whole():
     file = BytesIO(workbook_bytes({"First": {3: [("ri", "ch"), None, 1.5]}, "Long": long}))
     assert list(tab_rows(file, 0)) == [(3, {0: "rich", 2: Decimal("1.5")})]
     assert list(tab_rows(file, "Long")) == [(number, {1: number}) for number in long]
+
+
+@pytest.mark.parametrize("limit", [0, 300])
+def test_an_archive_beyond_the_size_limit_gets_zip64_records(monkeypatch, limit):
+    monkeypatch.setattr("fieldrx.sinks.xlsx.ZIP64_FROM", limit)
+    file = BytesIO()
+    writer = WorkbookWriter(file)
+    writer.add_tab("A", '<row r="1"><c r="A1"><v>7</v></c></row>', [])
+    writer.close()
+    assert b"PK\6\6" in file.getvalue() and read_workbook(file.getvalue()) == {"A": {1: [7]}}
