@@ -17,19 +17,22 @@ from fieldrx.operators.privacy import apply_opt_outs
 from fieldrx.plans.models.outcomes import ADOPTION, LAPSE, score_prescribers
 from fieldrx.plans.publishing.run import PUBLISHING_ORDER, RunOptions
 from fieldrx.plans.publishing.writer_run import writer_run_status
-from fieldrx.plans.upkeep.ingest import DeliveredFacts, extract_database
+from fieldrx.plans.upkeep.fact_store import FactStore
+from fieldrx.plans.upkeep.ingest import DeliveredFacts
 from fieldrx.plans.upkeep.master import PrescriberMaster
+from fieldrx.plans.upkeep.snapshot import control_totals, snapshot_database
+from fieldrx.plans.upkeep.templates import store_templates, template_contents
 from fieldrx.plans.upkeep.totals import WeeklyTotals
 from fieldrx.session import build_session
 from fieldrx.settings import MailSettings, Settings
-from fieldrx.sinks.keyed_table import KeyedTable
+from fieldrx.sinks.batched_table import BatchedTable
 from fieldrx.sinks.tables import store_table
 from fieldrx.sources.calendar import current_data_week, reporting_calendar
 from fieldrx.sources.database import Database
 from fieldrx.sources.files import scan_files
 from fieldrx.sources.schemas import SCHEMAS
 from fieldrx.sources.tables import InputError, Tables, bind_schema
-from fieldrx.sources.templates import load_templates
+from fieldrx.sources.templates import load_sheet_templates, load_templates
 from fieldrx.streaming.calls import CallFollowUps, RepSessions, RollingCallCounts
 from fieldrx.streaming.job import stream_table
 from fieldrx.streaming.prescriptions import NewWriterAlerts, TerritoryLeaders, TerritoryVolume
@@ -110,9 +113,18 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def extract(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the call log and the primary-care map from the source database."""
+    """Copy input tables from the source database, and show their control totals."""
     database = Database(**_read_toml(args.database))
-    return extract_database(spark, database, args.call_table, args.map_table, args.output_dir)
+    wanted = {table.partition("=")[0]: table.split("=", 1)[-1] for table in args.tables}
+    return control_totals(snapshot_database(spark, database, wanted, args.output_dir))
+
+
+def store_facts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land one Parquet batch in the fact store, regroup it by month and archive old facts."""
+    store, settings = FactStore(spark, args.output_dir), _settings(spark, args)
+    store.land(args.batch, _read_batch(spark, args.input, "rx_facts"))
+    store.compact(settings.data_week, settings.new_writer_weeks)
+    return store.summary()
 
 
 def merge_totals(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,9 +149,16 @@ def load_rosters(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def load_messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Turn a folder of HTML messages into the table report_templates."""
-    templates = load_templates(spark, args.input)
-    return store_table(templates, f"{args.output_dir}/report_templates.parquet")
+    """Load a folder of HTML messages into the table report_templates."""
+    stored = store_templates(load_templates(spark, args.input), args.output_dir)
+    return template_contents(stored, _settings(spark, args))
+
+
+def load_headings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load sheet headings from template workbooks into the table report_templates."""
+    sheets = {template: (file, tab) for template, file, tab in args.sheet}
+    stored = store_templates(load_sheet_templates(spark, args.input, sheets), args.output_dir)
+    return template_contents(stored, _settings(spark, args))
 
 
 def calendar(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -187,6 +206,7 @@ def _parser() -> ArgumentParser:
     for sub in (job, scoring):
         stores = sub.add_argument_group("stored tables to use in place of those of the data folder")
         stores.add_argument("--facts", metavar="DIR", help="the folder that 'ingest' keeps")
+        stores.add_argument("--fact-store", metavar="DIR", help="that of 'store-facts'")
         stores.add_argument("--master", metavar="DIR", help="the folder that 'merge-master' keeps")
         stores.add_argument("--opt-outs", metavar="DIR", help="that of 'stream privacy_flags'")
 
@@ -194,11 +214,16 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch this often, as in '1 hour'")
     add(ingest, "inbox", "output-dir").add_argument("--multiline", action="store_true")
-    add(extract, "database", "call-table", "map-table", "output-dir")
+    copying = add(extract, "database", "output-dir")
+    copying.add_argument("tables", nargs="+", metavar="TABLE[=NAME_IN_DATABASE]")
+    add(store_facts, "data-dir", "batch", "input", "output-dir")
     add(merge_totals, "batch", "input", "output-dir")
     add(merge_master, "data-dir", "batch", "input", "output-dir")
     add(load_rosters, "input", "output-dir")
     add(load_messages, "input", "output-dir")
+    add(load_headings, "input", "output-dir").add_argument(
+        "--sheet", nargs=3, action="append", required=True, metavar=("TEMPLATE", "FILE", "TAB")
+    )
     add(calendar, "output-dir")
     return parser
 
@@ -216,6 +241,10 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     tables = Tables(spark, args.data_dir)
     if args.facts:
         tables = tables.replacing(rx_facts=DeliveredFacts(spark, args.facts).accepted())
+    if args.fact_store:
+        store = FactStore(spark, args.fact_store)
+        _require(store.table)
+        tables = tables.replacing(rx_facts=store.facts())
     if args.master:
         master = PrescriberMaster(spark, args.master)
         _require(master.table)
@@ -227,7 +256,7 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     return tables
 
 
-def _require(table: KeyedTable) -> None:
+def _require(table: BatchedTable) -> None:
     """A mistyped folder would otherwise read as an empty table, and so mask nobody."""
     if not table.exists():
         raise InputError(f"there is no stored table in {table.path}")

@@ -1,4 +1,4 @@
-"""Loading from the source database, the vendor's deliveries and the roster folder."""
+"""Loading from the vendor's deliveries and the roster folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,56 +10,21 @@ from fieldrx.functions.text import non_empty
 from fieldrx.operators.recipients import is_valid_recipient
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
-from fieldrx.sources.database import Database, scan_database_table
 from fieldrx.sources.deliveries import FACTS, read_deliveries
 from fieldrx.sources.rosters import FIELD_ROSTER, read_rosters
-from fieldrx.sources.schemas import FACT_MONTH, SCHEMAS
+from fieldrx.sources.schemas import FACT_MONTH
 from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint, output_folder
 
-# The source database spells the map's code columns with a space.
-MAP_COLUMN_NAMES = {"terr number": "terr_number", "dist number": "dist_number"}
-
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
-def extract_database(
-    spark: SparkSession,
-    database: Database,
-    call_table: str,
-    map_table: str,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Copy the call log and the primary-care map into a data folder, replacing earlier extracts.
-
-    Returns, from the copies, each call with the primary-care area of its ZIP.
-    """
-    folder = output_folder(spark, output_dir)
-    calls = scan_database_table(spark, database, call_table, SCHEMAS["call_log"], key="call_id")
-    zips = scan_database_table(
-        spark, database, map_table, SCHEMAS["zip_alignment_pcp"], renames=MAP_COLUMN_NAMES
-    )
-    calls = store_table(calls, f"{folder}/call_log.parquet")
-    zips = store_table(zips, f"{folder}/zip_alignment_pcp.parquet")
-    return calls.join(zips, calls.zip_code == zips.zip, "left").select(
-        "call_id",
-        "account_id",
-        "call_date_time",
-        "call_status",
-        "zip_code",
-        "custom_1",
-        "terr_number",
-        "dist_number",
-    )
-
-
 def delivery_outcome(settings: Settings) -> Column:
-    """The first reason to reject a delivered row. Reversals, zeros and repeats are legal."""
+    """The first reason to reject a parsed row. Reversals, zeros and repeats are legal."""
     known = {*settings.classified_products, *settings.market_products, *settings.retired_products}
     return (
-        F.when(F.col("unparsable").isNotNull(), "unparsable")
-        .when(non_empty("rel_id").isNull(), "no_prescriber")
+        F.when(non_empty("rel_id").isNull(), "no_prescriber")
         .when(F.col("rx_date").isNull(), "no_date")
         .when(F.col("trx").isNull(), "no_amount")
         .when(F.col("product").isNull() | ~is_one_of(sorted(known)), "unknown_product")
@@ -84,9 +49,10 @@ class DeliveredFacts:
     def ingest(self, inbox: str, multiline: bool = False) -> None:
         """Validate and store the files of ``inbox`` that have not been seen before."""
         is_good = F.col("outcome") == ACCEPTED
+        unparsable = F.when(F.col("unparsable").isNotNull(), "unparsable")
         rows = (
             read_deliveries(self.spark, inbox, multiline)
-            .withColumn("outcome", delivery_outcome(self.settings))
+            .withColumn("outcome", F.coalesce(unparsable, delivery_outcome(self.settings)))
             .withColumn("status", F.when(is_good, ACCEPTED).otherwise(QUARANTINED))
             .withColumn(FACT_MONTH, F.when(is_good, month_label("rx_date")).otherwise("none"))
         )

@@ -1,18 +1,60 @@
-"""Message templates kept as HTML files."""
+"""Templates kept as files: messages as HTML, and sheet headings as the first row of a workbook."""
+
+import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldrx.operators.ranking import first_per_key
 from fieldrx.sources.files import scan_files
+from fieldrx.sources.workbooks import read_first_rows
+from fieldrx.storage import checkpoint
+
+logger = logging.getLogger(__name__)
 
 
-def load_templates(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's ``.html`` files as rows of ``report_templates``.
+def load_templates(spark: SparkSession, folder: str, files: str = "*.html") -> DataFrame:
+    """A folder's message ``files`` as rows of ``report_templates``.
 
-    The first word of a file's name, in lower case, says which level it is for.
+    The first word of a file's name, in lower case, says which level it is for, and of several files
+    for a level the newest counts. One that is not UTF-8 is reported and left out.
     """
-    return scan_files(spark, folder, "*.html").select(
-        F.lower(F.regexp_extract("file_name", "^[A-Za-z]+", 0)).alias("template_name"),
-        F.col("content").cast("string").alias("body"),
+    name = F.lower(F.regexp_extract("file_name", "^[A-Za-z]+", 0))
+    body = F.col("content").cast("string")
+    messages = _newest(scan_files(spark, folder, files).withColumn("template_name", name)).select(
+        "template_name",
+        body.alias("body"),
         F.lit(None).cast("array<string>").alias("header_cells"),
+        F.when(~F.is_valid_utf8(body), "the file is not UTF-8").alias("problem"),
+    )
+    return _without_problems(messages)
+
+
+def load_sheet_templates(
+    spark: SparkSession, folder: str, sheets: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Rows of ``report_templates`` for ``sheets``, given as template name -> (file name, tab name).
+
+    A template whose file or tab is missing or unreadable is reported and left out.
+    """
+    wanted = spark.createDataFrame(
+        [(name, *place) for name, place in sheets.items()],
+        "template_name STRING, file_name STRING, tab STRING",
+    )
+    files = _newest(wanted.join(scan_files(spark, folder), "file_name", "left"))
+    rows = read_first_rows(files.select("template_name", "tab", "content"))
+    return _without_problems(
+        rows.selectExpr("template_name", "string(NULL) AS body", "cells AS header_cells", "problem")
     )
+
+
+def _newest(files: DataFrame) -> DataFrame:
+    return first_per_key(files, ["template_name"], [F.desc("created_at"), F.desc("file_path")])
+
+
+def _without_problems(templates: DataFrame) -> DataFrame:
+    templates = checkpoint(templates)
+    for row in templates.dropna(subset="problem").select("template_name", "problem").collect():
+        logger.warning("The template %s was not loaded: %s", *row)
+    return templates.where(F.col("problem").isNull()).drop("problem")

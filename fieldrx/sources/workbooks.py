@@ -3,9 +3,10 @@
 from collections.abc import Iterator, Mapping
 from decimal import Decimal
 from io import BytesIO
+from itertools import islice
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from fieldrx.functions.cells import cell_text, row_line
 from fieldrx.sources import xlsx
@@ -51,6 +52,27 @@ def read_workbooks(
     return flat_map_rows(files.select("file_path", "content"), read_file, schema)
 
 
+def read_first_rows(files: DataFrame) -> DataFrame:
+    """Replace each row's ``content`` by the ``cells`` of the first row of its ``tab``, as text.
+
+    An empty cell before the last filled one is null. Without cells, ``problem`` says why.
+    """
+    schema = StructType(list(files.drop("content").schema))
+    schema.add("cells", ArrayType(StringType())).add("problem", "string")
+
+    def read_file(file: dict) -> list[tuple]:
+        content, cells, problem = file.pop("content"), {}, "the first row is empty"
+        try:
+            cells = dict(islice(xlsx.tab_rows(BytesIO(content), file["tab"]), 1)).get(1)
+        except xlsx.UNREADABLE as error:
+            problem = f"unreadable: {error!r}" if content else "the file is missing or empty"
+        if not cells:
+            return [(*file.values(), None, problem)]
+        return [(*file.values(), [_as_text(cells.get(at)) for at in range(max(cells) + 1)], None)]
+
+    return flat_map_rows(files, read_file, schema)
+
+
 def read_tabs(tabs: DataFrame, folder: str, columns: Mapping[str, int]) -> DataFrame:
     """Read ``columns`` (name -> position from 0) as text from the workbooks of a weekly run.
 

@@ -10,6 +10,7 @@ from fieldrx.plans.models.linear import LinearModel
 from fieldrx.sources.tables import Tables
 from tests.awkward_data import calendar_tables
 from tests.support import fact, frame, values, write_tables
+from tests.workbook_files import workbook_bytes
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -32,10 +33,12 @@ def test_a_job_takes_its_week_and_settings_from_the_command_line(spark, tmp_path
 def test_switches_reach_a_weekly_run_and_no_other_job(spark, awkward_dir, tmp_path, capsys):
     common = ["--data-dir", awkward_dir, "--output-dir", str(tmp_path), "--levels", "region"]
     main(["run", "weekly_writer_run", *common, "--headings-only", "--test-to", "qa@example.com"])
-    outbox = spark.read.parquet(f"{tmp_path}/writers/outbox")
+    outbox = spark.read.parquet(f"{tmp_path}/writers_headings_rehearsal/outbox")
     assert set(values(outbox, "area_level", "to_address", "data_week")) == {
         ("region", "qa@example.com", date(2024, 6, 14))
     }
+    assert not (tmp_path / "writers").exists()
+    main(["run", "weekly_writer_run", *common])
     main(["status", *common[:4], "--save", f"{tmp_path}/status"])
     progress = values(spark.read.parquet(f"{tmp_path}/status"), "area_level", "published_in")
     assert set(progress) == {("region", 1), ("district", None), ("territory", None)}
@@ -44,16 +47,29 @@ def test_switches_reach_a_weekly_run_and_no_other_job(spark, awkward_dir, tmp_pa
     assert "takes none of the switches" in capsys.readouterr().err
 
 
-def test_the_small_tables_can_be_built_from_folders_and_a_date(spark, tmp_path):
+def test_the_small_tables_can_be_built_from_folders_and_a_date(spark, tmp_path, caplog):
     source, data = tmp_path / "source", str(tmp_path / "data")
     source.mkdir()
     (source / "Region message.html").write_text("Hej {region} ·\n", encoding="utf-8")
-    main(["load-messages", "--input", str(source), "--output-dir", data])
-    main(["load-rosters", "--input", str(source), "--output-dir", data])
+    folders = ["--input", str(source), "--output-dir", data]
+    main(["load-rosters", *folders])
+    headings = [" Név\n", None, "Focus C1"]
+    (source / "book.xlsx").write_bytes(workbook_bytes({"Empty": {}, "Template": {1: headings}}))
+    main(["load-headings", *folders, "--sheet", "writer_sheet", "book.xlsx", "Template"])
+    main(["load-messages", *folders])
+    main(["load-messages", *folders])
+    missing = ["--sheet", "writer_sheet", "book.xlsx", "Gone", "--sheet", "other", "gone.xlsx", "A"]
+    main(["load-headings", *folders, *missing, "--save", f"{tmp_path}/contents"])
+    assert caplog.text.count("was not loaded") == 2
+    shown = values(spark.read.parquet(f"{tmp_path}/contents"), "column_no", "shown")
+    assert shown == list(enumerate(["Hej {region} ·\n", *headings[:2], "Focus 202406"]))
     main(["calendar", "--data-week", "2024-06-14", "--output-dir", data])
 
     tables = Tables(spark, data)
-    assert values(tables.report_templates) == [("region", "Hej {region} ·\n", None)]
+    assert values(tables.report_templates) == [
+        ("region", "Hej {region} ·\n", None),
+        ("writer_sheet", None, headings),
+    ]
     assert values(tables.roster_files, "file_name") == [("Region message.html",)]
     for name, rows in calendar_tables().items():
         assert values(getattr(tables, name)) == values(frame(spark, name, rows))

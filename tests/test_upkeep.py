@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 from fieldrx.plans.audits.inputs import source_integrity_audit
 from fieldrx.plans.call_plan.planning import call_plan_refresh
 from fieldrx.plans.calls.log import call_account_matching, duplicate_calls
-from fieldrx.plans.upkeep.ingest import MAP_COLUMN_NAMES, DeliveredFacts, extract_database
+from fieldrx.plans.upkeep.fact_store import FactStore
+from fieldrx.plans.upkeep.ingest import DeliveredFacts
 from fieldrx.plans.upkeep.master import PrescriberMaster
+from fieldrx.plans.upkeep.snapshot import MAP_COLUMN_NAMES, extract_database, snapshot_database
 from fieldrx.plans.upkeep.totals import WeeklyTotals
 from fieldrx.sources.database import Database, scan_database_table
 from fieldrx.sources.schemas import SCHEMAS
@@ -59,6 +61,62 @@ def test_an_extract_equals_its_source_however_it_is_divided(spark, awkward_dir,
         scan_database_table(spark, database, "zips", SCHEMAS["zip_alignment_pcp"])
 
 
+def test_a_snapshot_is_replaced_only_when_every_table_is_complete(
+    spark, database, tmp_path, monkeypatch
+):
+    months, roster = [{"report_month": "202406"}], [{"level1_code": "1"}] * 2
+    frame(spark, "area_roster", roster).write.jdbc(database.url, "owners")
+    frame(spark, "report_months", months).write.jdbc(database.url, "months")
+    wanted, folder = {"area_roster": "owners", "report_months": "months"}, str(tmp_path / "copy")
+    snapshot_database(spark, database, wanted, folder)
+
+    frame(spark, "area_roster", roster).write.jdbc(database.url, "owners", "append")
+    monkeypatch.setattr("fieldrx.plans.upkeep.snapshot.count_database_rows", lambda *_: 4)
+    with pytest.raises(InputError, match="months has 4 rows, but 1 were copied"):
+        snapshot_database(spark, database, wanted, folder)
+    assert Tables(spark, folder).area_roster.count() == 2
+
+
+def test_compaction_rewrites_only_the_months_that_change(spark, tmp_path):
+    days = ["2022-06-17", "2022-06-18", "2024-05-01", "2024-05-01", "2024-06-01", None]
+    facts = [fact("a", day, 1, loaded_at=f"2024-06-1{at}") for at, day in enumerate(days)]
+    store, week = FactStore(spark, str(tmp_path)), date(2024, 6, 14)
+    store.land("first", frame(spark, "rx_facts", facts))
+    store.compact(week, 104)
+    before = store.table.parts()
+    assert not list(tmp_path.rglob("part=landed*"))
+
+    store = FactStore(spark, str(tmp_path))
+    for batch in ("late", "late"):
+        store.land(batch, frame(spark, "rx_facts", facts[2:3]))
+    assert store.facts().count() == 7
+    store.compact(date(2024, 6, 21), 104)
+    after = store.table.parts()
+    store.compact(date(2024, 6, 21), 104)
+    assert store.table.parts() == after and {len(folders) for folders in after.values()} == {1}
+    untouched = [part for part in after if after[part] == before[part]]
+    assert untouched == ["active-202406", "active-undated"]
+    assert values(store.summary(), "section", "rx_month", "fact_rows") == [
+        ("active", "202405", 3),
+        ("active", "202406", 1),
+        ("active", "undated", 1),
+        ("archive", "202206", 2),
+    ]
+
+
+def test_a_merge_reads_no_stored_totals_and_compacts_by_month(spark, tmp_path, monkeypatch):
+    totals, scanned = WeeklyTotals(spark, str(tmp_path)), []
+    scan, totals.table.max_folders = totals.table.scan, 2
+    monkeypatch.setattr(totals.table, "scan", lambda names: scanned.extend(names) or scan(names))
+    late, current = fact("a", "2023-06-09", 1), fact("a", "2024-06-14", 1)
+    for batch, facts in enumerate([[late, current], [current]]):
+        totals.apply(str(batch), frame(spark, "rx_facts", facts))
+    assert not scanned
+    totals.apply("2", frame(spark, "rx_facts", [late, current]))
+    assert [folder[-6:] for folder in scanned] == ["202406"] * 2
+    assert list(by_key(totals.read(), "week_ending", "trx").values()) == [2, 3]
+
+
 def test_a_database_timestamp_keeps_its_wall_clock_time(spark, database):
     view = "(VALUES TIMESTAMP('2024-06-14 23:59:59.999999')) AS calls(made)"
     with spark_conf(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
