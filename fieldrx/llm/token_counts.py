@@ -1,40 +1,70 @@
 """Count the tokens of a SentencePiece BPE model without producing them.
 
-Texts are cut into chunks of equal length, wherever that falls. Each chunk is a map from the state in
-which the transducer enters it to the state in which it leaves and the tokens emitted on the way.
+Texts are cut into chunks of equal length, wherever that falls. Each chunk is a map from the state
+in which the transducer enters it to the state in which it leaves and the tokens emitted on the way.
 The maps of all chunks are worked out side by side, and since composing maps is associative, a
-prefix scan of logarithmic depth gives the count up to every chunk. One long text thus keeps as many
-lanes busy as many short ones. Nothing is shuffled.
+prefix scan of logarithmic depth gives the count up to every chunk.
+
+The same holds one level up. A long text is dealt over many tasks in segments, each task reduces its
+segment to one map, and a further scan composes those. No other text is shuffled.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fieldrx.llm.batches import annotate, per_worker
 from fieldrx.llm.transducer import END_OF_TEXT, START, CountingTransducer
+from fieldrx.storage import write_measured
 
 CHUNK_SYMBOLS = 128
+SEGMENT_SYMBOLS = 2**16
 SCAN_SYMBOLS = 2**19
 SPACE = "▁"
 
-_PROBES = ["  Two  spaces,\ta ﬁ ligature, 1234 and \U0001f9ea\n", "uncharacteristically", " "]
+_PROBES = ["  Two  spaces,\ta \ufb01 ligature, 1234 and \U0001f9ea\n", "uncharacteristically", " "]
 
+# A map as it travels between processes, which number their states differently: its head, its count
+# and the text pending at its exit, if it has one.
+PortableMap = tuple[str, int, str | None]
 
-def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
+
+def count_tokens(docs: DataFrame, model_path: str, segment: int = SEGMENT_SYMBOLS) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens``, without begin or end tokens. A null text has none.
 
     The model must leave text as it is, but for a leading space, and fall back to bytes.
     """
     transducer = per_worker(docs.sparkSession, CountingTransducer, piece_scores(model_path))
 
-    def describe(texts: list[bytes]) -> zip:
+    def count_or_cut(texts: list[bytes]) -> zip:
         decoded = [text.decode(errors="replace") for text in texts]
-        return zip(map(len, texts), count_texts(transducer(), decoded))
+        short = [text if len(text) <= segment else "" for text in decoded]
+        cut = (_cut(f" {text}", segment) if len(text) > segment else [] for text in decoded)
+        return zip(map(len, texts), count_texts(transducer(), short), cut)
+
+    def reduce_segments(texts: list[bytes]) -> list[PortableMap]:
+        return [segment_map(transducer(), text.decode()) for text in texts]
 
-    return annotate(docs, describe, "n_bytes long, n_tokens long")
+    @F.udf("long", useArrow=True)
+    def compose(maps: list) -> int:
+        return count_segments(transducer(), [tuple(one)[1:] for one in maps])
+
+    rows = annotate(docs, count_or_cut, "n_bytes long, whole long, segments array<string>")
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    rows, _ = write_measured(rows, rows=F.count("*"))
+    segments = rows.select("row", F.posexplode("segments").alias("place", "text"))
+    dealt, fields = segments.repartition("row", "place"), "head string, count long, exit string"
+    maps = annotate(dealt, reduce_segments, fields, ["row", "place"]).groupBy("row")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "head", "count", "exit")))
+    totals = maps.agg(in_order.alias("maps")).select("row", compose("maps").alias("composed"))
+    n_tokens = F.coalesce("composed", "whole").alias("n_tokens")
+    return rows.join(totals, "row", "left").select("doc_id", "n_bytes", n_tokens)
 
 
 def piece_scores(model_path: str) -> dict[str, float]:
@@ -56,19 +86,37 @@ def count_texts(
     stream, marks = "".join(marked), np.cumsum([len(text) for text in marked]) - 1
     totals, state, count = [], START, 0
     for offset in range(0, len(stream), SCAN_SYMBOLS):
-        part = stream[offset : offset + SCAN_SYMBOLS].replace(" ", SPACE)
-        symbols = np.frombuffer(part.encode("utf-32-le"), "<u4").copy()
-        ends = marks[(marks >= offset) & (marks < offset + len(part))] - offset
+        symbols = _symbols(stream[offset : offset + SCAN_SYMBOLS])
+        ends = marks[(marks >= offset) & (marks < offset + len(symbols))] - offset
         symbols[ends] = END_OF_TEXT
-        edges = np.union1d(np.arange(0, len(part), chunk), [*(ends + 1), len(part)])
+        edges = np.union1d(np.arange(0, len(symbols), chunk), [*(ends + 1), len(symbols)])
 
-        maps = StateMaps.of_chunks(transducer, symbols, edges, transducer.make_room(state))
-        maps.scan()
+        state = transducer.make_room(state)
+        maps = StateMaps.of_chunks(transducer, symbols, edges).entered_in(state).scanned()
         totals += (count + maps.count[edges.searchsorted(ends + 1)]).tolist()
         state, count = int(maps.exit[-1]), count + int(maps.count[-1])
     return np.diff(totals, prepend=0).tolist()
 
 
+def segment_map(transducer: CountingTransducer, text: str) -> PortableMap:
+    """The composition of the maps of a segment's chunks."""
+    transducer.make_room(START)
+    edges = np.append(np.arange(0, len(text), CHUNK_SYMBOLS), len(text))
+    maps = StateMaps.of_chunks(transducer, _symbols(text), edges).scanned()
+    pending = transducer.pending[maps.exit[-1]] if maps.exit[-1] >= 0 else None
+    return text[: maps.head_end[-1]], int(maps.count[-1]), pending
+
+
+def count_segments(transducer: CountingTransducer, segments: Sequence[PortableMap]) -> int:
+    """The tokens of a text, from the maps of its segments in order."""
+    heads, counts, pending = zip(*segments, ("\0", 0, None))
+    symbols, edges = _symbols("".join(heads)), np.cumsum([0, *map(len, heads)])
+    symbols[-1] = END_OF_TEXT
+    exits = np.array([-1 if text is None else transducer.state(text) for text in pending])
+    maps = StateMaps(transducer, symbols, edges[:-1], edges[1:], np.array(counts), exits)
+    return int(maps.entered_in(START).scanned().count[-1])
+
+
 @dataclass
 class StateMaps:
     """The maps of consecutive stretches of ``symbols``, one entry of each array for each.
@@ -87,18 +135,22 @@ class StateMaps:
 
     @classmethod
     def of_chunks(
-        cls, transducer: CountingTransducer, symbols: np.ndarray, edges: np.ndarray, entry: int
-    ) -> "StateMaps":
-        """The map that sends every state to ``entry``, then one for each chunk between ``edges``."""
+        cls, transducer: CountingTransducer, symbols: np.ndarray, edges: np.ndarray
+    ) -> StateMaps:
+        """A map for each chunk between two ``edges``."""
         starts, ends = edges[:-1], edges[1:]
         resets = np.append(transducer.resets(symbols), len(symbols))
         head_ends = np.minimum(resets[resets.searchsorted(starts)], ends)
         exits, counts = transducer.run(np.full(len(starts), START), symbols, head_ends, ends)
         exits[head_ends == ends] = -1
-        columns = zip((0, 0, 0, entry), (starts, head_ends, counts, exits))
-        return cls(transducer, symbols, *(np.append(first, rest) for first, rest in columns))
+        return cls(transducer, symbols, starts.copy(), head_ends, counts, exits)
 
-    def scan(self) -> None:
+    def entered_in(self, state: int) -> StateMaps:
+        """These maps after one that sends every state to ``state``."""
+        columns = (self.head_start, self.head_end, self.count, self.exit)
+        return StateMaps(self.transducer, self.symbols, *map(np.append, (0, 0, 0, state), columns))
+
+    def scanned(self) -> StateMaps:
         """Replace each map by its composition with all earlier ones, in Brent and Kung's order."""
         size = len(self.exit)
         strides = [2**level for level in range((size - 1).bit_length())]
@@ -106,6 +158,7 @@ class StateMaps:
         for first, stride in sweeps:
             later = np.arange(first, size, 2 * stride)
             self._compose(later - stride, later)
+        return self
 
     def _compose(self, earlier: np.ndarray, later: np.ndarray) -> None:
         has_exit = self.exit[earlier] >= 0
@@ -119,3 +172,11 @@ class StateMaps:
         self.exit[entered[~resetting]] = states[~resetting]
         self.head_end[entered] = self.head_end[known]
         self.head_start[later] = self.head_start[earlier]
+
+
+def _symbols(text: str) -> np.ndarray:
+    return np.frombuffer(text.replace(" ", SPACE).encode("utf-32-le"), "<u4").copy()
+
+
+def _cut(text: str, size: int) -> list[str]:
+    return [text[start : start + size] for start in range(0, len(text), size)]

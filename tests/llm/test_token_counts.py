@@ -8,8 +8,8 @@ from sentencepiece import SentencePieceProcessor
 
 from fieldrx.llm import queries, token_counts, transducer
 from fieldrx.llm.corpus import tokenizer_file
-from fieldrx.llm.token_counts import count_texts, piece_scores
-from tests.llm.corpora import prose
+from fieldrx.llm.token_counts import count_texts, count_tokens, piece_scores
+from tests.llm.corpora import frame, odd_rows, prose
 from tests.support import values
 
 PIECES = [*" \n\t\0▁aeé日🧪1.-=*", " " * 7, "the", "ing", "tion", "inter", "<s>", "<0x41>", "-----"]
@@ -49,6 +49,13 @@ def test_runs_without_a_reset_across_scans_and_a_full_table(model, machine, monk
     assert max(map(len, machine.pending)) < 64
 
 
+def test_long_texts_are_counted_in_segments_on_many_tasks(spark, model):
+    rows = [row for row in odd_rows() if len(row[1] or "") < 4_000] + [(99, " " * 500 + "x")]
+    counts = count_tokens(frame(spark, rows), tokenizer_file(queries.COUNTING_TOKENIZER), 131)
+    expected = [(doc_id, len(model.encode(text or ""))) for doc_id, text in rows]
+    assert Counter(values(counts, "doc_id", "n_tokens")) == Counter(expected)
+
+
 def test_the_report_equals_the_library(spark, corpus_dir, rows, model):
     counts = [(i, len((text or "").encode()), len(model.encode(text or ""))) for i, text in rows]
     found = values(queries.token_counts(spark, corpus_dir))
