@@ -1,7 +1,8 @@
 """Predict a document's quality grade from its text, by ordinal regression on graded ratings.
 
 The features are hashed: a text's words without case and punctuation, their stems, and statements
-about its form, such as that over a third of its words open with a capital. Scoring shuffles nothing.
+about its form, such as that over a third of its words open with a capital.
+Scoring shuffles nothing.
 """
 
 import string

@@ -16,7 +16,8 @@ _BYTE_HASHES = np.array([xxh3_64_intdigest(bytes([byte])) >> 32 for byte in rang
 
 def _byte_kinds(*patterns: bytes) -> np.ndarray:
     """For each byte, the number of the first pattern that it matches."""
-    matches = [[bool(re.match(p, bytes([byte]), re.DOTALL)) for p in patterns] for byte in range(256)]
+    every_byte = (bytes([value]) for value in range(256))
+    matches = [[bool(re.match(p, byte, re.DOTALL)) for p in patterns] for byte in every_byte]
     return np.argmax(matches, axis=1).astype(np.uint8)
 
 

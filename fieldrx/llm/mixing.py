@@ -188,7 +188,7 @@ def _number_within_lanes(rows: DataFrame) -> DataFrame:
     bucket = F.coalesce(F.pmod("draw", F.ceil(F.sqrt("docs"))), "draw")
     rows = rows.withColumn("bucket", bucket)
     sizes = rows.where(F.col("lane").isNotNull()).groupBy("lane", "bucket").count()
-    firsts = sizes.select("lane", "bucket", sum_before("count", ["lane"], ["bucket"]).alias("first"))
+    firsts = sizes.withColumn("first", sum_before("count", ["lane"], ["bucket"])).drop("count")
     rest = F.to_json(F.col("row").dropFields("text"))
     place = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("draw", rest))
     return lookup(rows, firsts, ["lane", "bucket"]).withColumn("number", F.col("first") + place - 1)

@@ -1,6 +1,6 @@
 """Cumulative-link regression on sparse binary features.
 
-A row's score is the sum of its features' weights, and P(grade <= k) = sigmoid(threshold[k] - score).
+A row's score adds up its features' weights, and P(grade <= k) = sigmoid(threshold[k] - score).
 All grades share the weights, and the thresholds ascend.
 """
 

@@ -28,7 +28,7 @@ _KINDS = sum(np.arange(256) * spacing >= 256 for spacing in SPACINGS).astype(np.
 
 
 class Occurrence(NamedTuple):
-    """A phrase in a text: ``passage`` is its ``cut`` bytes and as much more as its windows reach."""
+    """A phrase in a text: ``passage`` is its ``cut`` bytes and as far on as its windows reach."""
 
     trigger: int
     start: int

@@ -69,7 +69,8 @@ def _duplicate_lines(text: Column, _words: Column) -> Column:
 
 
 def _odd_word_length(_text: Column, words: Column) -> Column:
-    return let(F.try_divide(word_chars(words), F.size(words)), lambda n: ~n.between(*MEAN_WORD_CHARS))
+    mean_length = F.try_divide(word_chars(words), F.size(words))
+    return let(mean_length, lambda mean: ~mean.between(*MEAN_WORD_CHARS))
 
 
 def _few_plain_words(_text: Column, words: Column) -> Column:

@@ -1,6 +1,6 @@
 """Remove every passage that occurs twice in a corpus, by suffix arrays over a prefix-free parse.
 
-Equal windows share a trigger, so the corpus's suffix array falls into independent shards by trigger.
+Equal windows share a trigger, so the suffix array falls into independent shards by trigger.
 
 1. Triggers are counted. The windows of a trigger that occurs once are unique without any sorting.
 2. The phrases of all other triggers go to their shards, where the dictionary's and the parse's

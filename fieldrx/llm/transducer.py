@@ -32,7 +32,7 @@ _NO_MERGE = float("-inf")
 
 
 class CountingTransducer:
-    """Counts for ``scores``: the best-scored piece merges first, and unknown characters as bytes."""
+    """The piece with the best of ``scores`` merges first. Unknown characters count as bytes."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self.scores = scores

@@ -1,7 +1,7 @@
 """A vantage-point tree for the largest inner products, searched by many queries at once.
 
-Inner products are no metric, so the vectors are scaled into the unit ball and lifted onto the sphere
-by one more coordinate. A query lies on its equator, and is the nearer the larger its product.
+Inner products are no metric, so the vectors are scaled into the unit ball and lifted onto a sphere
+by one more coordinate. A query lies on its equator, where a larger product is a shorter distance.
 """
 
 from dataclasses import dataclass

@@ -62,8 +62,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def documents(rows: list[tuple], clashing: bool = True) -> pa.Table:
     records = [
-        dict(zip(DOCUMENTS.names, (doc_id, text, None, _source(doc_id), text and len(text) or None)))
-        for doc_id, text in rows
+        {"doc_id": i, "text": text, "source": _source(i), "n_chars": len(text) if text else None}
+        for i, text in rows
     ]
     table = pa.Table.from_pylist(records, DOCUMENTS)
     for name in CLASHING if clashing else ():

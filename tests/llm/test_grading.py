@@ -15,7 +15,8 @@ def test_planted_weights_and_thresholds_are_recovered():
     present = rng.random((20_000, len(weights))) < 0.4
     grades = 10 * thresholds.searchsorted(present @ weights + rng.logistic(size=len(present)))
     model = fit_ordinal([np.flatnonzero(row) for row in present], grades)
-    assert [model.score(np.array([one])) for one in range(7)] == pytest.approx([*weights, 0], abs=0.1)
+    found = [model.score(np.array([feature])) for feature in range(7)]
+    assert found == pytest.approx([*weights, 0], abs=0.1)
     assert model.thresholds == pytest.approx(thresholds, abs=0.15)
     assert model.grades.tolist() == [0, 10, 20, 30, 40]
 

@@ -98,7 +98,8 @@ def test_the_report_equals_a_plain_scan(spark, corpus_dir, rows):
     def expected(doc_id, text):
         spans = scanned(text or "")
         kinds, listed = Counter(span[0] for span in spans), ["%s:%d:%d" % span for span in spans]
-        return doc_id, *map(kinds.__getitem__, PATTERNS), sha256(",".join(listed).encode()).hexdigest()
+        digest = sha256(",".join(listed).encode()).hexdigest()
+        return doc_id, *(kinds[kind] for kind in PATTERNS), digest
 
     report = queries.personal_data(spark, corpus_dir).collect()
     assert Counter(row[:6] for row in report) == Counter(expected(*row) for row in rows)

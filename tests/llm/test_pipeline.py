@@ -47,5 +47,5 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
     vectors = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
-    folder = write_corpus(tmp_path, [], labels=labels.empty_table(), embeddings=vectors.empty_table())
-    assert job(spark, folder).collect() == []
+    others = {"labels": labels.empty_table(), "embeddings": vectors.empty_table()}
+    assert job(spark, write_corpus(tmp_path, [], **others)).collect() == []

@@ -18,7 +18,8 @@ def test_the_gradient_equals_finite_differences():
     contexts, classes = rng.integers(6, size=(9, len(OFFSETS))), rng.integers(4, size=9)
 
     def loss(change):
-        return -WindowNetwork(6, 4, network.weights + change).log_probabilities(contexts, classes).sum()
+        changed = WindowNetwork(6, 4, network.weights + change)
+        return -changed.log_probabilities(contexts, classes).sum()
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.weights))]
     assert network.gradient(contexts, classes) == pytest.approx(slopes, abs=1e-4)

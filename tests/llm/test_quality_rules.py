@@ -48,10 +48,10 @@ def test_the_measures_equal_counting_by_hand(spark, corpus_dir, rows):
 def test_each_rule_at_its_boundary(spark):
     words = [f"w{n}" for n in range(100)]
     texts = {
-        None: [words[:50], words[:75] + words[:25], [f"{word}#" for word in words[:10]] + words[10:]],
+        None: [words[:50], words[:75] + words[:25], [f"{w}#" for w in words[:10]] + words[10:]],
         "short": [words[:49]],
         "repetitive": [words[:74] + words[:26]],
-        "many_symbols": [[f"{word}#" for word in words[:11]] + words[11:]],
+        "many_symbols": [[f"{w}#" for w in words[:11]] + words[11:]],
         "duplicate_lines": [words + ["\nmenu\nmenu\nmenu\nmenu"]],
         "odd_word_length": [[word * 6 for word in words]],
         "few_plain_words": [[word.upper() for word in words[:51]] + words[51:]],
@@ -85,5 +85,5 @@ def test_the_rules_agree_with_the_labels(spark, sample_dir):
         read_table(spark, sample_dir, "labels"), "doc_id"
     )
     kept = F.avg(F.col("kept").cast("int")).alias("kept")
-    shares = by_key(labelled.where("NOT base_failed").groupBy("quality").agg(kept), "quality", "kept")
+    shares = dict(values(labelled.where("NOT base_failed").groupBy("quality").agg(kept)))
     assert shares[0] < 0.05 and shares[1] > 0.99

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ def fingerprint(text):
 
 
 def all_close(prints, distance):
-    return {(a, b) for a in prints for b in prints if a < b and ((a ^ b) & MASK).bit_count() <= distance}
+    pairs = combinations(sorted(prints), 2)
+    return {(a, b) for a, b in pairs if ((a ^ b) & MASK).bit_count() <= distance}
 
 
 def components(nodes, links):
@@ -49,7 +51,7 @@ def test_the_trie_finds_each_close_pair_once(monkeypatch, distance):
     monkeypatch.setattr(hamming_trie, "FRONTIER_PAIRS", 500)
     prints = clustered(distance, 600)
     portions = close_pairs(np.array(prints), np.array([0]), distance)
-    found = [sorted((prints[a], prints[b])) for left, right in portions for a, b in zip(left, right)]
+    found = [sorted((prints[a], prints[b])) for portion in portions for a, b in zip(*portion)]
     assert Counter(map(tuple, found)) == Counter(all_close(prints, distance))
 
 
