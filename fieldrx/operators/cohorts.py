@@ -28,9 +28,9 @@ NEW_WRITER_COLUMNS = (
 SUNSET_COLUMNS = ("rel_id", "last_name", "first_name", "pdrp_indicator", "retired_trx")
 
 
-def has_whole_script() -> Column:
+def has_whole_script(trx: Column | None = None) -> Column:
     """Whether a week's total amounts to a prescription. Projected fractions alone do not."""
-    return F.col("trx") >= 1
+    return (F.col("trx") if trx is None else trx) >= 1
 
 
 def new_writers(rx: DataFrame, settings: Settings) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import as_doubles, fact_total, market_share, total
-from fieldrx.functions.periods import month_label, week_ending
+from fieldrx.functions.periods import week_ending, weeks_between
 from fieldrx.functions.products import is_focus
 from fieldrx.operators.cohorts import has_whole_script
 from fieldrx.operators.geography import align_prescribers, credit_areas
 from fieldrx.operators.joins import KeyFilter
 from fieldrx.operators.privacy import FLAG, mask_restricted, split_by_privacy
 from fieldrx.operators.ranking import top_per_group
-from fieldrx.operators.volumes import focus_facts, market_basket, weekly_totals
+from fieldrx.operators.volumes import focus_facts, market_basket
 from fieldrx.operators.writers import active_writers
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sources.tables import Tables
@@ -97,58 +97,48 @@ class NewWriterAlerts(StreamJob):
     """Every week in which a prescriber became a new writer.
 
     A late script can show that a writer was not new after all, and a reversal can undo a start
-    or make a later week the start. Spark's state store keeps the weekly totals and hands over those
-    that a batch changes. Whether a week is a start then follows from a bitmap of the prescriber's
-    active weeks, so the stored totals are read only for the few starts that move to another week.
+    or make a later week the start. Spark's state store keeps the weekly totals, in eras no longer
+    than the look-back, and hands over the eras that a batch changes. Only an era's first active
+    week can be a start, so that and its last active week are all that is stored and read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder)
-        # An era's weeks fit one integer, and only its first active week can be a start.
-        self.settings, self.era_weeks = settings, min(63, settings.new_writer_weeks)
-        schema = "rel_id STRING, week_ending DATE, trx DECIMAL(18, 3)"
-        month = month_label("week_ending")
-        self.weeks = self.table("weeks", schema, ["week_ending", "rel_id"], part=month)
-        self.eras = self.table("eras", "rel_id STRING, era LONG, active LONG", ["rel_id", "era"])
-        self.alerts = self.table("alerts", schema, ["rel_id", "week_ending"])
+        self.settings = settings
+        self.era_weeks = min(settings.year_weeks, settings.new_writer_weeks)
+        first_week = "rel_id STRING, era BIGINT, week_ending DATE, trx DECIMAL(18, 3)"
+        self.eras = self.table("eras", f"{first_week}, last_week DATE", ["rel_id", "era"])
+        self.alerts = self.table("alerts", first_week, ["rel_id", "era"])
 
     def prepare(self, facts: DataFrame) -> DataFrame:
-        return weekly_totals(focus_facts(facts, self.settings), self.settings)
+        week_no = F.ceil(F.datediff("rx_date", F.lit(self.settings.data_week)) / 7)
+        keyed = focus_facts(facts, self.settings).dropna(subset=["rel_id", "rx_date"])
+        placed = keyed.withColumns(
+            {"era": F.floor(week_no / self.era_weeks), "place": F.pmod(week_no, self.era_weeks)}
+        )
+        totals = (fact_total("trx", F.col("place") == place) for place in range(self.era_weeks))
+        return placed.groupBy(*self.eras.keys).agg(F.array(*totals).alias("totals"))
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        changed = KeyFilter(rows, ["rel_id"])
-        self.weeks.upsert(batch, changed.rows)
-        self.eras.upsert(batch, self._bitmaps(changed.rows, self.eras.read(changed.matching)))
-
-        earlier, keys = self.alerts.read(changed.matching), self.weeks.keys
-        starts = self._starts(self.eras.read(changed.matching))
-        starts = starts.join(changed.rows, keys, "left").withColumnRenamed("trx", "now")
-        starts = starts.join(earlier, keys, "left").selectExpr(*keys, "coalesce(now, trx) AS trx")
-        starts = checkpoint(starts)
-        moved = self.weeks.read(KeyFilter(starts.where("trx IS NULL"), keys).matching)
-        self.alerts.upsert(batch, starts.dropna().unionByName(moved), replacing=earlier)
+        def dated(trx: Column, place: Column) -> Column:
+            days = ((F.col("era") * self.era_weeks + place) * 7).cast("int")
+            week = F.date_add(F.lit(self.settings.data_week), days)
+            return F.struct(week.alias("week_ending"), trx.alias("trx"))
+
+        active = F.filter(F.transform("totals", dated), lambda week: has_whole_script(week.trx))
+        ends = (F.array_min(active).alias("first"), F.array_max(active).alias("last"))
+        spans = rows.select(*self.eras.keys, *ends).selectExpr(
+            *self.eras.keys, "first.*", "last.week_ending AS last_week"
+        )
+        changed = KeyFilter(spans, ["rel_id"])
+        self.eras.upsert(batch, changed.rows)
+
+        earlier = Window.partitionBy("rel_id").orderBy("era")
+        pause = weeks_between(F.lag("last_week").over(earlier), "week_ending")
+        is_new = F.coalesce(pause >= self.settings.new_writer_weeks, F.lit(True))
+        eras = checkpoint(self.eras.read(changed.matching))
+        starts = eras.dropna().withColumn("is_new", is_new).where("is_new")
+        self.alerts.upsert(batch, starts, replacing=eras)
 
     def result(self) -> DataFrame:
-        return as_doubles(self.alerts.read())
-
-    def _bitmaps(self, totals: DataFrame, stored: DataFrame) -> DataFrame:
-        """The ``stored`` bitmaps with the bits of the weeks in ``totals`` set or cleared."""
-        week_no = (F.datediff("week_ending", F.lit(self.settings.data_week)) / 7).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(week_no, self.era_weeks))
-        changes = totals.groupBy("rel_id", F.floor(week_no / self.era_weeks).alias("era")).agg(
-            F.bit_or(bit).alias("touched"),
-            F.bit_or(F.when(has_whole_script(), bit).otherwise(0)).alias("raised"),
-        )
-        both = changes.join(stored, self.eras.keys, "left")
-        return both.selectExpr(*self.eras.keys, "(nvl(active, 0) & ~touched) | raised AS active")
-
-    def _starts(self, eras: DataFrame) -> DataFrame:
-        in_use = eras.where("active <> 0").selectExpr(
-            "rel_id",
-            f"era * {self.era_weeks} + length(bin(active & -active)) - 1 AS first",
-            f"era * {self.era_weeks} + length(bin(active)) - 1 AS last",
-        )
-        pause = F.col("first") - F.lag("last").over(Window.partitionBy("rel_id").orderBy("first"))
-        is_new = F.coalesce(pause >= self.settings.new_writer_weeks, F.lit(True)).alias("is_new")
-        week = F.date_add(F.lit(self.settings.data_week), (F.col("first") * 7).cast("int"))
-        return in_use.select("rel_id", week.alias("week_ending"), is_new).where("is_new")
+        return as_doubles(self.alerts.read().drop("era"))
