@@ -197,7 +197,7 @@ def _parser() -> ArgumentParser:
     weekly.add_argument("--message-levels", nargs="+", choices=PUBLISHING_ORDER)
     weekly.add_argument("--no-messages", dest="queue_messages", action="store_false")
     weekly.add_argument("--test-to", nargs="+", metavar="ADDRESS")
-    for switch in ("headings-only", "resume", "one-region", "roster-file"):
+    for switch in ("headings-only", "resume", "one-region", "sunset-tab", "roster-file"):
         weekly.add_argument(f"--{switch}", action="store_true")
 
     add(status, "data-dir", "output-dir")
