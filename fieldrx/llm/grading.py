@@ -15,6 +15,7 @@ from xxhash import xxh32_intdigest
 from fieldrx.llm.batches import annotate, per_worker
 from fieldrx.llm.hashing import SHAPES, word_blocks, word_tokens
 from fieldrx.llm.ordinal_regression import OrdinalModel, fit_ordinal
+from fieldrx.storage import checkpoint_counted
 
 TOXIC, JUNK, GOOD = 0, 1, 2
 
@@ -51,7 +52,9 @@ def train_grader(
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
     rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id")
-    sample = rated.agg(F.min("grade").alias("grade")).orderBy(*draw).limit(max_ratings)
+    rated, count = checkpoint_counted(rated.agg(F.min("grade").alias("grade")))
+    thinned = rated.where(F.hash("doc_id") % max(count // (2 * max_ratings), 1) == 0)
+    sample = thinned.orderBy(*draw).limit(max_ratings)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def describe(group: list[bytes]) -> list[tuple]:
