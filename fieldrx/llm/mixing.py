@@ -84,10 +84,8 @@ def _schedule(
     resolution: int = RESOLUTION,
     seed: int = 0,
 ) -> DataFrame:
-    identity = F.col("doc_id").cast("string")
-    if "text" in docs.columns:
-        identity = F.coalesce(identity, F.col("text").cast("string"))
-    rows = docs.select(_origin(), F.xxhash64(F.lit(seed), identity).alias("draw"), whole_row(docs))
+    identity = [name for name in ("doc_id", "text") if name in docs.columns]
+    rows = docs.select(_origin(), F.xxhash64(F.lit(seed), *identity).alias("draw"), whole_row(docs))
 
     sources = _assign_lanes(rows.groupBy("origin").count(), weights, resolution)
     lanes = sources.groupBy("lane").agg(
