@@ -9,7 +9,6 @@ Only digests and shared chunks are shuffled; moving the texts would cost more th
 """
 
 import re
-from array import array
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -23,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from fieldrx.llm.batches import GROUP_BYTES, Batches, annotate, per_worker, text_groups, with_utf8
 from fieldrx.llm.hashing import rolling_hashes, word_blocks
+from fieldrx.llm.word_ids import WordIds
 
 HASH_BYTES = 16
 MEAN_CHUNK_BYTES = 512
@@ -30,10 +30,8 @@ MIN_CHUNK_BYTES = 64
 
 SHARED_BYTES = 2**24
 RECENT_CHUNK_BYTES = 2**23
-RECENT_WORDS = 600_000
-MAX_REMEMBERED_WORD_BYTES = 48
 
-_PROBE = "It's  a\ttest,\n\nof 12 Wörter:  x ́y. "
+_PROBE = "It's  a\ttest,\n\nof 12 Wörter:\u00a0 x \u0301y. "
 
 # A chunk's encoding: where its first and its last whole word end, the ids of that first word, and
 # the ids of the whole words after it. A chunk without a whole word has None.
@@ -107,7 +105,7 @@ def encode_shared_chunks(docs: DataFrame, definition: str, limit: int) -> dict[b
 
 
 def content_chunks(text: bytes) -> Iterator[bytes]:
-    """Cut after every ``HASH_BYTES`` whose hash is low, unless another such place came shortly before."""
+    """Cut after any ``HASH_BYTES`` with a low hash, unless another such place came just before."""
     cuts = [np.zeros(1, np.int64)]
     for start in range(0, len(text), GROUP_BYTES):
         hashes = rolling_hashes(text[start : start + GROUP_BYTES + HASH_BYTES - 1], HASH_BYTES)
@@ -124,7 +122,9 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = _WordIds(self.tokenizer)
+        self.words = WordIds(self.tokenizer)
+        every_id = range(max(self.tokenizer.get_vocab().values()) + 1)
+        self.tokens = np.array([self.tokenizer.id_to_token(at) for at in every_id], object)
         self.shared, self.recent, self.recent_bytes = shared, {}, 0
         # Where white space is kept, a word owns the space before it and must end in plain ASCII,
         # because any other byte might belong to a wide space.
@@ -149,7 +149,10 @@ class ChunkEncoder:
         return b"".join([*parts, self.encode_words(text[settled:])])
 
     def decode(self, ids: bytes) -> str:
-        return self.tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
+        numbers = np.frombuffer(ids, "<u4")
+        if self.tokenizer.decoder is None:
+            return " ".join(self.tokens.take(numbers).tolist())
+        return self.tokenizer.decode(numbers.tolist(), skip_special_tokens=False)
 
     def encode_chunk(self, chunk: bytes) -> Encoding:
         opening = self.word_end.search(chunk)
@@ -176,21 +179,5 @@ class ChunkEncoder:
         return encoding
 
 
-class _WordIds(dict):
-    """The packed ids of a word, merged by the tokenizer when it is first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        encoded = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-        ids = array("I", encoded.ids).tobytes()
-        if len(self) >= RECENT_WORDS:
-            self.clear()
-        if len(word) <= MAX_REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-
 def _identity(chunk: bytes) -> tuple[int, int]:
     return xxh3_64_intdigest(chunk) >> 1, len(chunk)
