@@ -10,7 +10,7 @@ Only digests and shared chunks are shuffled; moving the texts would cost more th
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,10 @@ from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
 from fieldrx.llm.batches import GROUP_BYTES, Batches, annotate, per_worker, text_groups, with_utf8
+from fieldrx.llm.frequent import commonest
 from fieldrx.llm.hashing import rolling_hashes, word_blocks
 from fieldrx.llm.word_ids import WordIds
+from fieldrx.storage import write_measured
 
 HASH_BYTES = 16
 MEAN_CHUNK_BYTES = 512
@@ -81,10 +83,9 @@ def encode_shared_chunks(docs: DataFrame, definition: str, limit: int) -> dict[b
     listed = annotate(docs, describe, "chunks array<struct<digest: long, size: long>>", keep=[])
     counts = listed.select(F.inline("chunks")).groupBy("digest", "size").count()
     common = counts.where((F.col("count") > 1) & F.col("size").between(MIN_CHUNK_BYTES, limit))
-    best = common.orderBy(F.desc("count"), F.desc("size"), "digest").drop("count")
-    best = best.limit(limit // (MEAN_CHUNK_BYTES // 2)).collect()
-    totals = accumulate(row.size for row in best)
-    chosen = [tuple(row) for row, total in zip(best, totals) if total <= limit]
+    common, _ = write_measured(common, rows=F.count("*"))
+    best = commonest(common, "digest", F.col("size"), limit).toArrow()
+    chosen = list(zip(best["digest"].to_pylist(), best["size"].to_pylist()))
     if not chosen:
         return {}
     wanted = per_worker(docs.sparkSession, frozenset, chosen)
