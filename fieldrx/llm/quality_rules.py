@@ -110,8 +110,11 @@ def keep_good_documents(
     return docs.where(cascade(order_rules(docs, rules, sample_rows)).isNull())
 
 
-def cascade(rules: Sequence[Rule]) -> Column:
-    """The name of the first rule that rejects the text. Later rules are not evaluated."""
+def cascade(rules: Sequence[Rule], words: Column | None = None) -> Column:
+    """The name of the first rule that rejects the text. Later rules are not evaluated.
+
+    A caller that has already split the text passes its ``words``.
+    """
     text = text_or_empty()
 
     def first_broken(words: Column) -> Column:
@@ -120,7 +123,7 @@ def cascade(rules: Sequence[Rule]) -> Column:
             verdict = verdict.when(rule.rejects(text, words), rule.name)
         return verdict
 
-    return let(split_words(text), first_broken)
+    return let(split_words(text) if words is None else words, first_broken)
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> list[Rule]:

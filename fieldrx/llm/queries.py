@@ -13,6 +13,7 @@ from fieldrx.llm.personal_data import PATTERN_KINDS, find_personal_data
 from fieldrx.llm.pseudo_likelihood import score_documents, train_model
 from fieldrx.llm.repeats import remove_repeats
 from fieldrx.llm.simhash import near_duplicate_groups
+from fieldrx.llm.text_measures import let
 from fieldrx.llm.token_counts import count_tokens
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -87,22 +88,25 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The measures already settle the rules on length and repetition, so the cascade runs the others.
     """
-    docs, text, words = _documents(spark, data_dir), text_or_empty(), F.col("words")
+    docs, text = _documents(spark, data_dir), text_or_empty()
     rules = quality_rules.order_rules(docs, quality_rules.STYLE_RULES, quality_rules.SAMPLE_ROWS)
-    lines = text_measures.worded_lines(text)
-    measures = {
-        "n_words": F.size(words),
-        "word_chars": text_measures.word_chars(words),
-        "n_symbols": text_measures.symbol_count(text),
-        "n_dup_lines": text_measures.let(lines, text_measures.duplicate_count),
-        "n_repeat_words": text_measures.repeated_word_count(words),
-    }
-    measured = docs.select("doc_id", "text", text_measures.split_words(text).alias("words"))
-    measured = measured.withColumns({name: value.cast("long") for name, value in measures.items()})
+
+    def findings(words: Column) -> Column:
+        measures = {
+            "n_words": F.size(words),
+            "word_chars": text_measures.word_chars(words),
+            "n_symbols": text_measures.symbol_count(text),
+            "n_dup_lines": let(text_measures.worded_lines(text), text_measures.duplicate_count),
+            "n_repeat_words": text_measures.repeated_word_count(words),
+        }
+        passed = quality_rules.cascade(rules, words).isNull().alias("passed")
+        return F.struct(*(n.cast("long").alias(name) for name, n in measures.items()), passed)
+
+    # No filter on the result is pushed through ``inline``, so nothing is measured twice.
+    found = docs.select("doc_id", F.inline(F.array(let(text_measures.split_words(text), findings))))
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = quality_rules.is_short(n_words) | quality_rules.is_repetitive(n_repeated, n_words)
-    kept = ~failed & quality_rules.cascade(rules).isNull()
-    return measured.select("doc_id", *measures, failed.alias("base_failed"), kept.alias("kept"))
+    return found.withColumns({"base_failed": failed, "kept": ~failed & found.passed}).drop("passed")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

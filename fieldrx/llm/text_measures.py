@@ -9,6 +9,8 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
 
+_PLACE_BITS = 31
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``.
@@ -42,22 +44,38 @@ def duplicate_count(items: Column) -> Column:
 def repeated_word_count(words: Column) -> Column:
     """How many words lie in a window of ``WINDOW_WORDS`` that the text has more than once.
 
-    Sorting puts equal windows side by side, so that a long text costs n log n.
+    Sorting puts equal windows side by side, so that a long text costs n log n. They are sorted by
+    hash first, and only the few that share one are compared as text. Bind ``words`` with
+    ``let``, as it is used once for every word.
     """
     offsets = range(WINDOW_WORDS)
 
-    def window(at: Column) -> Column:
-        joined = F.concat_ws(" ", *(F.get(words, at + offset) for offset in offsets))
-        return F.struct(joined.alias("words"), at.alias("at"))
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at + offset) for offset in offsets]
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS) + at
+
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    suspects = _sharing(F.transform(starts, hashed), lambda one: F.shiftright(one, _PLACE_BITS))
+    repeated = _sharing(F.transform(suspects, spelled), lambda one: one["words"])
+    places = F.transform(repeated, lambda one: F.array(*(one["at"] + n for n in offsets)))
+    covered = F.size(F.array_distinct(F.flatten(places)))
+    return F.when(F.size(words) >= WINDOW_WORDS, covered).otherwise(0)
+
+
+def _sharing(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they must sort first, some other item has too."""
 
-    def covered(windows: Column) -> Column:
+    def with_twin(ordered: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["words"] for step in (-1, 1))
-            return (one["words"] == before) | (one["words"] == after)
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(one) == before) | (key(one) == after)
 
-        repeated = F.filter(windows, has_twin)
-        places = F.transform(repeated, lambda one: F.array(*(one["at"] + n for n in offsets)))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    return F.when(F.size(words) >= WINDOW_WORDS, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(items), with_twin)
