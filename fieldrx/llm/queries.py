@@ -128,3 +128,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
+
+
+JOBS = (
+    personal_data,
+    pseudo_likelihood,
+    nearest_neighbours,
+    token_counts,
+    repeated_passages,
+    quality_grades,
+    source_mixture,
+    rule_verdicts,
+    near_duplicates,
+    bpe_round_trip,
+)

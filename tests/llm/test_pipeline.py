@@ -5,22 +5,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fieldrx.llm import queries
+from fieldrx.llm.__main__ import main
 from fieldrx.llm.corpus import tokenizer_file
 from tests.llm.corpora import odd_rows, prose, write_corpus
 
-JOBS = [
-    queries.personal_data,
-    queries.pseudo_likelihood,
-    queries.nearest_neighbours,
-    queries.token_counts,
-    queries.repeated_passages,
-    queries.quality_grades,
-    queries.source_mixture,
-    queries.rule_verdicts,
-    queries.near_duplicates,
-    queries.bpe_round_trip,
-    corpus_pipeline.run,
-]
+JOBS = [*queries.JOBS, corpus_pipeline.run]
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -49,3 +38,8 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     vectors = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
     others = {"labels": labels.empty_table(), "embeddings": vectors.empty_table()}
     assert job(spark, write_corpus(tmp_path, [], **others)).collect() == []
+
+
+def test_the_command_line_saves_a_report(spark, corpus_dir, rows, tmp_path):
+    main(["personal_data", "--data-dir", corpus_dir, "--save", f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").count() == len(rows)

@@ -1,8 +1,10 @@
 import re
 from collections import Counter
 
+import duckdb
 from pyspark.sql import functions as F
 
+from fieldrx.definitions import definition
 from fieldrx.llm import queries
 from fieldrx.llm.corpus import read_table
 from fieldrx.llm.quality_rules import (
@@ -45,6 +47,14 @@ def test_the_measures_equal_counting_by_hand(spark, corpus_dir, rows):
     assert Counter(values(kept, "doc_id")) == Counter(row[:1] for row in found if row.kept)
 
 
+def test_the_report_equals_its_sql_definition(spark, corpus_dir):
+    with duckdb.connect() as database:
+        stored = database.read_parquet(f"{corpus_dir}/documents.parquet")
+        stored.select("doc_id, text").create_view("documents")
+        expected = database.execute(definition("rule_verdicts")).fetchall()
+    assert Counter(values(queries.rule_verdicts(spark, corpus_dir))) == Counter(expected)
+
+
 def test_each_rule_at_its_boundary(spark):
     words = [f"w{n}" for n in range(100)]
     texts = {
