@@ -5,6 +5,7 @@ The operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldrx.llm.bpe import encode_documents
 from fieldrx.llm.corpus import read_table, tokenizer_file
@@ -37,8 +38,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``doc_id``, ``n_tokens`` and packed ``ids``."""
-    return encode_documents(docs, tokenizer_file(ENCODING_TOKENIZER))
+    """Give each document's packed ``ids``, with digests of them and of the text they decode to."""
+    encoded = encode_documents(docs, tokenizer_file(ENCODING_TOKENIZER), decode=True)
+    digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("ids", "decoded")}
+    return encoded.withColumns(digests).drop("decoded")
 
 
 STAGES = [
