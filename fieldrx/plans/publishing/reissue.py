@@ -49,6 +49,9 @@ def reissue_after_opt_outs(
     any facts, rewrites only the workbooks that change and queues a correction for each. It returns
     and stores each sheet row that had shown such a prescriber, and whether they are now ``masked``
     on another row or ``removed``. With no new opt-out it only finishes an interrupted correction.
+
+    If the latest run covered only some levels, what the other levels' workbooks show is not known,
+    so they are all reissued.
     """
     tables = Tables.of(spark, data)
     settings = with_calendar(settings, tables)
@@ -63,14 +66,17 @@ def reissue_after_opt_outs(
         for name, rows in before.sheet_rows.items()
     )
     exposed = checkpoint(reduce(DataFrame.union, unmasked).join(restricted, "rel_id", "left_semi"))
-    is_current = exposed.isEmpty()
+    unknown = manifest.select("file_name").join(record.finished_workbooks(), "file_name", "anti")
+    changed = before.sheets.join(exposed, list(SHEET_SOURCE), "left_semi").select("file_name")
+    outdated = checkpoint(changed.union(unknown))
+    is_current = outdated.isEmpty()
     if is_current and not record.has_open_revision():
         return _shown_before(exposed, before.sheets, before.rows)
 
     levels = [row.area_level for row in manifest.select("area_level").distinct().collect()]
     run = Run(spark, folder, settings, options, levels, resume=True)
     if not is_current:
-        _revise(run, before, exposed, restricted)
+        _revise(run, before, exposed, restricted, outdated)
     after = Publication.stored_by(run)
     contents = after.contents(settings)
     receipts = run.publish(at_levels(after.sheets, levels), contents, tables.report_templates)
@@ -79,7 +85,9 @@ def reissue_after_opt_outs(
     return run.stored_table(SHOWN)
 
 
-def _revise(run: Run, before: Publication, exposed: DataFrame, restricted: DataFrame) -> None:
+def _revise(
+    run: Run, before: Publication, exposed: DataFrame, restricted: DataFrame, outdated: DataFrame
+) -> None:
     settings = run.settings
 
     def flagged(rows: DataFrame) -> DataFrame:
@@ -107,8 +115,7 @@ def _revise(run: Run, before: Publication, exposed: DataFrame, restricted: DataF
         stored = {name: store(SHEET_TABLES[name], rows) for name, rows in corrected.items()}
         store(SHOWN, _shown_before(exposed, before.sheets, stored.pop(WRITER_TEMPLATE)))
         store("sheets", writer_sheets(before.areas, stored))
-        changed = before.sheets.join(exposed, list(SHEET_SOURCE), "left_semi")
-        store(REISSUED, run.reissuing(changed.select("file_name")))
+        store(REISSUED, run.reissuing(outdated))
 
 
 def _shown_before(exposed: DataFrame, sheets: DataFrame, corrected: DataFrame) -> DataFrame:
