@@ -66,9 +66,10 @@ def reissue_after_opt_outs(
         for name, rows in before.sheet_rows.items()
     )
     exposed = checkpoint(reduce(DataFrame.union, unmasked).join(restricted, "rel_id", "left_semi"))
-    unknown = manifest.select("file_name").join(record.finished_workbooks(), "file_name", "anti")
-    changed = before.sheets.join(exposed, list(SHEET_SOURCE), "left_semi").select("file_name")
-    outdated = checkpoint(changed.union(unknown))
+    outdated = before.sheets.join(exposed, list(SHEET_SOURCE), "left_semi").select("file_name")
+    if not record.has_open_revision():
+        unknown = manifest.join(record.finished_workbooks(), "file_name", "left_anti")
+        outdated = checkpoint(outdated.union(unknown.select("file_name")))
     is_current = outdated.isEmpty()
     if is_current and not record.has_open_revision():
         return _shown_before(exposed, before.sheets, before.rows)

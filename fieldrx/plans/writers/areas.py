@@ -11,6 +11,7 @@ from fieldrx.operators.layout import (
     SHEET_SOURCE,
     WRITER_TEMPLATE,
     as_sheet_source,
+    workbook_areas,
     writer_sheets,
 )
 from fieldrx.operators.privacy import FLAG
@@ -47,7 +48,7 @@ def workbook_sheets(spark: SparkSession, data: Data, settings: Settings = DEFAUL
     if there are any, and then a ``child`` sheet for each area one level down.
     """
     tables = Tables.of(spark, data)
-    areas = checkpoint(geography.area_hierarchy(tables.zip_alignment))
+    areas = checkpoint(workbook_areas(tables.zip_alignment, settings))
     volumes = build_volumes(tables, settings).select(*LEVELS, FLAG, "focus_trx")
     ranked, new = side_by_side(
         spark,
@@ -59,7 +60,7 @@ def workbook_sheets(spark: SparkSession, data: Data, settings: Settings = DEFAUL
     sizes = as_sheet_source(listed, WRITER_TEMPLATE).unionByName(
         as_sheet_source(new, NEW_WRITER_TEMPLATE)
     )
-    sheets = writer_sheets(areas, new, settings)
+    sheets = writer_sheets(areas, {NEW_WRITER_TEMPLATE: new})
     sized = sheets.join(sizes.drop(*AREA_NAME), list(SHEET_SOURCE), "left")
     return sized.drop(*SHEET_SOURCE).fillna({"row_count": 0})
 

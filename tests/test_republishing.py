@@ -138,6 +138,15 @@ def test_a_corrected_week_equals_a_fresh_run(spark, data, tmp_path, monkeypatch,
     assert reissue().isEmpty() and written("*") == everything
 
 
+def test_a_correction_reaches_the_levels_that_the_latest_run_left_out(spark, data, tmp_path):
+    current, regions = opted_out(spark, data, "ann"), RunOptions(levels=("region",))
+    weekly_writer_run(spark, data, output_dir=str(tmp_path))
+    weekly_writer_run(spark, current, output_dir=str(tmp_path), options=regions)
+    reissue_after_opt_outs(spark, current, output_dir=str(tmp_path))
+    tabs = workbooks(tmp_path / "writers")["Writers Territory 2024-06-14_2 D-A-B.xlsx"]
+    assert names_on(tabs["A-B"]) == ["bob", "cy", "ann"]
+
+
 def test_reports_from_stored_tables_mask_a_later_opt_out(spark, data, tmp_path):
     detail.ranked_detail(spark, data, output_dir=str(tmp_path))
     detail.call_counts(spark, data, output_dir=str(tmp_path))
