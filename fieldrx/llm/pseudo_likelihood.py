@@ -18,16 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.llm.batches import Batches, annotate, per_worker, text_groups, with_utf8
+from fieldrx.llm.frequent import commonest
 from fieldrx.llm.hashing import SHAPES, word_tokens
 from fieldrx.llm.window_network import OFFSETS, REACH, WindowNetwork
 from fieldrx.storage import write_measured
 
 # The so many commonest words have their own class, their own embedding and a broadcast count.
-CLASS_WORDS = 48
+CLASS_WORDS = 32
 EMBEDDED_WORDS = 4_096
 FREQUENT_WORDS = 2**18
 
-CLASSES = CLASS_WORDS + 3 * SHAPES
+CLASSES = CLASS_WORDS + 2 * SHAPES
 INPUTS = EMBEDDED_WORDS + CLASSES + 1
 EDGE = INPUTS - 1
 
@@ -43,8 +44,8 @@ class Vocabulary:
         self.frequent = pd.Index(tokens)
         rank = np.append(np.arange(len(tokens)), np.full(SHAPES, np.iinfo(np.int64).max))
         shape = np.append(tokens % SHAPES, np.arange(SHAPES))
-        band = np.where(rank < len(tokens), rank >= EMBEDDED_WORDS, 2)
-        self.classes = np.where(rank < CLASS_WORDS, rank, CLASS_WORDS + band * SHAPES + shape)
+        shared_class = CLASS_WORDS + SHAPES * (rank >= EMBEDDED_WORDS) + shape
+        self.classes = np.where(rank < CLASS_WORDS, rank, shared_class)
         self.inputs = np.where(rank < EMBEDDED_WORDS, rank, EMBEDDED_WORDS + self.classes)
 
         rare_counts = shape_counts - np.bincount(tokens % SHAPES, counts, SHAPES)
@@ -68,7 +69,7 @@ class MaskedWords:
         self.entries = vocabulary.entries(self.tokens)
         self._classes = vocabulary.classes.take(self.entries)
         self._places = np.arange(len(self.tokens)) + REACH * (self.texts + 1)
-        self._inputs = np.full(len(self.tokens) + REACH * (len(texts) + 1), EDGE, np.int32)
+        self._inputs = np.full(len(self.tokens) + REACH * (len(texts) + 1), EDGE)
         self._inputs[self._places] = vocabulary.inputs.take(self.entries)
 
     def examples(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,7 +100,8 @@ def train_model(
     are averaged by their numbers of words. The weights thus depend a little on the partitioning.
     """
     counts, _ = write_measured(_count_words(docs), rows=F.count("*"))
-    top = counts.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
+    top = commonest(counts, "token", F.lit(1), frequent_words).toArrow()
+    top = top.sort_by([("count", "descending"), ("token", "ascending")])
     by_shape = dict(counts.groupBy(F.pmod("token", F.lit(SHAPES))).sum("count").collect())
     shape_counts = np.array([by_shape.get(shape, 0) for shape in range(SHAPES)])
     tables = top["token"].to_numpy(), top["count"].to_numpy(), shape_counts

@@ -6,27 +6,28 @@ import numpy as np
 
 REACH = 2
 EMBEDDING = 8
-HIDDEN = 32
+HIDDEN = 24
+
+# Bounded logits neither overflow nor give subnormal odds, on which arithmetic is many times slower.
+MAX_LOGIT = 25.0
 
 OFFSETS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
 
 
 class WindowNetwork:
-    """Embeddings of the neighbours, one rectified layer and a softmax, in one flat ``weights``."""
+    """Embeddings of the neighbours, one rectified layer and a softmax, in one flat ``weights``.
+
+    The first hidden unit is always 1, which makes its outgoing weights the softmax's bias.
+    """
 
     def __init__(self, inputs: int, classes: int, weights: np.ndarray | None = None) -> None:
-        shapes = [
-            (inputs, EMBEDDING),
-            (HIDDEN, len(OFFSETS) * EMBEDDING),
-            (HIDDEN, 1),
-            (classes, HIDDEN),
-            (classes, 1),
-        ]
-        ends = np.cumsum(np.prod(shapes, axis=1))
-        self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights.copy()
-        self.embeddings, self.inner, self.inner_bias, self.outer, self.outer_bias = (
-            part.reshape(shape) for part, shape in zip(np.split(self.weights, ends[:-1]), shapes)
-        )
+        inner_from = inputs * EMBEDDING
+        outer_from = inner_from + HIDDEN * len(OFFSETS) * EMBEDDING
+        size = outer_from + classes * HIDDEN
+        self.weights = np.zeros(size, np.float32) if weights is None else weights.copy()
+        self.embeddings = self.weights[:inner_from].reshape(inputs, EMBEDDING)
+        self.inner = self.weights[inner_from:outer_from].reshape(HIDDEN, -1)
+        self.outer = self.weights[outer_from:].reshape(classes, HIDDEN)
 
     @classmethod
     def untrained(cls, inputs: int, class_counts: np.ndarray, seed: int) -> "WindowNetwork":
@@ -34,50 +35,42 @@ class WindowNetwork:
         network, random = cls(inputs, len(class_counts)), np.random.default_rng(seed)
         network.embeddings[:] = random.normal(0, 0.1, network.embeddings.shape)
         network.inner[:] = random.normal(0, network.inner.shape[1] ** -0.5, network.inner.shape)
-        network.outer_bias[:, 0] = np.log(class_counts / class_counts.sum())
+        network.outer[:, 0] = np.log(class_counts / class_counts.mean())
         return network
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The log-probability of each class, given its row of neighbours at ``OFFSETS``."""
-        logits = self._forward(contexts)[2]
-        chosen = logits[classes, np.arange(len(classes))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        odds = self._forward(contexts)[2]
+        return np.log(odds[classes, np.arange(len(classes))] / odds.sum(axis=0))
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, laid out like ``weights``."""
         window, hidden, error = self._forward(contexts)
-        np.exp(error, out=error)
         error *= 1 / error.sum(axis=0)
         error[classes, np.arange(len(classes))] -= 1
         inner_error = self.outer.T @ error
         inner_error *= hidden > 0
+        inner_error[0] = 0
 
-        slope = WindowNetwork(len(self.embeddings), len(self.outer))
-        slope.outer[:], slope.outer_bias[:, 0] = error @ hidden.T, error.sum(axis=1)
-        slope.inner[:], slope.inner_bias[:, 0] = inner_error @ window, inner_error.sum(axis=1)
         cells = contexts.T[:, None, :] * EMBEDDING + np.arange(EMBEDDING)[:, None]
-        np.add.at(slope.embeddings.ravel(), cells.ravel(), (self.inner.T @ inner_error).ravel())
-        return slope.weights
+        window_error = self.inner.T @ inner_error
+        embeddings = np.bincount(cells.ravel(), window_error.ravel(), self.embeddings.size)
+        slopes = [embeddings, inner_error @ window, error @ hidden.T]
+        return np.concatenate(slopes, axis=None, dtype=self.weights.dtype)
 
     def fit(self, examples: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
-        """Take one Adam step for each batch of examples, and return how many tokens they held."""
-        mean, square, seen = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
+        """Take an RMSProp step for each batch of examples, and return how many tokens they held."""
+        square, seen = np.zeros_like(self.weights), 0
         for step, (contexts, classes) in enumerate(examples, 1):
-            # The offset keeps the moments of unused embeddings from decaying into slow subnormals.
-            slope = self.gradient(contexts, classes) + np.float32(1e-12)
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            unbiased_rate = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            self.weights -= unbiased_rate * mean / (np.sqrt(square) + 1e-3)
+            slope = self.gradient(contexts, classes)
+            square += max(1 / step, 0.01) * (slope * slope + 1e-4 - square)
+            self.weights -= rate * slope / np.sqrt(square)
             seen += len(classes)
         return seen
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         window = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = self.inner @ window.T
-        hidden += self.inner_bias
-        np.maximum(hidden, 0, out=hidden)
+        hidden = np.maximum(self.inner @ window.T, 0)
+        hidden[0] = 1
         logits = self.outer @ hidden
-        logits += self.outer_bias
-        logits -= logits.max(axis=0)
-        return window, hidden, logits
+        return window, hidden, np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
