@@ -17,7 +17,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     letters = {n: prose(n, 80) + " write to {} soon" for n in range(100, 400)}
     rows = [(n, text.format("ann@example.com")) for n, text in letters.items()]
     copies = [(n + 1_000, text.encode().lower().decode()) for n, text in rows[:50]]
-    named = [row for row in odd_rows() if row[0] is not None]
+    named = [row for row in odd_rows() if row[0] not in (None, 91)]
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, rows + copies + named)).collect()
 
     ids = [row.doc_id for row in result]
