@@ -46,9 +46,10 @@ def drop_near_duplicates(
     rows, classes = _classify(docs, shingle_words, max_distance)
     members = rows.join(classes.drop("doc_id"), "fingerprint")
     leaders = first_per_key(members, ["root"], [F.asc_nulls_last("key.doc_id"), "key.digest"])
-    keyed = docs.select(row_key().alias("key"), whole_row(docs))
+    # With exactly the stored key's type, the window and the join share one shuffle of the texts.
+    keyed = docs.select(row_key().cast(rows.schema["key"].dataType).alias("key"), whole_row(docs))
     rest = F.to_json(F.col("row").dropFields("text"))
-    return first_per_key(keyed, ["key"], [rest]).join(leaders, "key", "left_semi").select("row.*")
+    return first_per_key(keyed, ["key"], [rest]).join(leaders.select("key"), "key").select("row.*")
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
