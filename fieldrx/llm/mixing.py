@@ -5,8 +5,8 @@ at slot floor(j / w) and due before slot ceil((j + 1) / w), and each slot goes t
 with the earliest deadline. After any number of slots, every source is then less than one block from
 its share.
 
-Weights are whole numbers of slots in a cycle, at whose end no source is ahead or behind. So one
-cycle is scheduled, and every block finds its slot from that by arithmetic, in parallel.
+The blocks are scheduled from counts alone. The documents are shuffled once, into buckets that
+number them and hold the slots of their blocks.
 """
 
 from collections.abc import Mapping
@@ -15,16 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldrx.llm.corpus import whole_row
-from fieldrx.llm.text_measures import let
-from fieldrx.operators.joins import lookup
+from fieldrx.llm.deadlines import earliest_deadline_first
 from fieldrx.operators.ranking import sum_before
-from fieldrx.storage import checkpoint, checkpoint_measured
+from fieldrx.storage import broadcast_if_small, checkpoint, checkpoint_measured, size_in_bytes
 
 BLOCK_DOCS = 4
-RESOLUTION = 3_000
 TEMPERATURE = 2.0
 MAX_BOOST = 2.0
 
+# Shares are counted in so many parts. That is as fine as a double, and exact for simple fractions.
+PARTS = 720_720 * 10**9
+MIN_SHARE = 1e-9
+
 SCHEDULE = ("weight", "block", "release", "deadline", "slot", "position", "selected")
 
 
@@ -64,62 +66,51 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, **options: int) -> Dat
     """Every row of ``docs`` with the columns ``SCHEDULE``, which replace any of the same name.
 
     ``weights`` has a ``source`` and a ``weight`` on any scale. The result's ``weight`` is the
-    share of slots, rounded to about 1 / ``resolution``. ``block`` counts a source's blocks of
-    ``block_docs`` documents from 0 in an order drawn from ``seed``; only the last may be short.
-    ``position`` orders the documents of the mixture. The mixture ends where a source would need a
-    block that it lacks, and later rows are not ``selected``.
-
-    Sources too light for a slot in each cycle are scheduled as one, or with the heaviest source if
-    they are too light even together. Rows of a source without a positive weight have no slot and
-    are not selected. Repeated rows each get a position of their own.
+    source's share, at least ``MIN_SHARE``. ``block`` counts a source's blocks of ``block_docs``
+    documents from 0 in an order drawn from ``seed``; only the last may be short. Equal deadlines go
+    by the source's name. ``position`` orders the documents of the mixture. The mixture ends where a
+    source would need a block that it lacks, and later rows are not ``selected``.
+
+    Rows of a source without a positive weight have no slot and are not selected, and the weight of
+    a source without rows is ignored. Repeated rows each get a position of their own.
     """
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in SCHEDULE]
     return _schedule(docs, weights, **options).select(*kept, *SCHEDULE)
 
 
 def _schedule(
-    docs: DataFrame,
-    weights: DataFrame,
-    block_docs: int = BLOCK_DOCS,
-    resolution: int = RESOLUTION,
-    seed: int = 0,
+    docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS, seed: int = 0
 ) -> DataFrame:
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
     rows = docs.select(_origin(), F.xxhash64(F.lit(seed), *identity).alias("draw"), whole_row(docs))
+    sources = _shares(rows.groupBy("origin").agg(F.count("*").alias("docs")), weights)
+    sources = sources.withColumn("blocks", _div(F.col("docs") + block_docs - 1, block_docs))
+    sources, total = checkpoint_measured(
+        sources,
+        parts=F.sum("parts"),
+        longest=F.max((F.col("blocks") + 2) / F.col("parts")),
+        bytes=size_in_bytes(sources.schema),
+    )
+    whole, by_origin = total["parts"] or 1, broadcast_if_small(sources, total["bytes"])
 
-    sources = _assign_lanes(rows.groupBy("origin").count(), weights, resolution)
-    lanes = sources.groupBy("lane").agg(
-        F.sum("count").alias("docs"),
-        F.greatest(F.round(F.sum("slots")).cast("long"), F.lit(1)).alias("turns"),
+    # A source of n rows is sorted in sqrt(n) separate buckets.
+    bucket = F.coalesce(F.pmod("draw", F.ceil(F.sqrt("docs"))), "draw")
+    rows = rows.join(by_origin, "origin", "left").withColumn("bucket", bucket)
+    pieces = _pieces(rows.where(F.col("parts").isNotNull()), block_docs)
+
+    # Each source also asks for one block more than it has. The first of those ends the mixture.
+    present = pieces.where(F.col("block") * block_docs >= F.col("first"))
+    blocks = present.select("origin", "parts", "block", F.lit(False).alias("lacking")).union(
+        sources.select("origin", "parts", "blocks", F.lit(True))
     )
-    lanes, cycle = checkpoint_measured(lanes, slots=F.sum("turns"))
-    period = cycle["slots"] or 1
-    # A cycle has at most 1.5 * resolution slots, and no more lanes than slots.
-    turns = F.broadcast(checkpoint(_one_cycle(lanes, period)))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        blocks = blocks.withColumn("turn", F.col("block") % F.col("turns"))
-        slot = F.expr(f"block div turns * {period} + offset")
-        return blocks.join(turns, ["lane", "turn"], "left").withColumn("slot", slot)
-
-    lacking = lanes.withColumn("block", F.expr(f"(docs + {block_docs - 1}) div {block_docs}"))
-    end = with_slot(lacking).agg(F.min("slot")).first()[0] or 0
-
-    routes = sources.join(F.broadcast(lanes), "lane").select("origin", "lane", "docs", "turns")
-    numbered = _number_within_lanes(lookup(rows, routes, ["origin"]))
-    number = F.when(F.col("lane").isNotNull(), F.col("number"))
-    blocks = numbered.withColumn("number", number).withColumn(
-        "block", F.expr(f"number div {block_docs}")
+    slots, mixture = checkpoint_measured(
+        earliest_deadline_first(_jobs(blocks, whole), int((total["longest"] or 1) * whole) + 1),
+        end=F.min(F.when(F.col("lacking"), F.col("slot"))),
     )
-    return with_slot(blocks).select(
-        "row",
-        (F.col("turns") / period).alias("weight"),
-        "block",
-        _release(F.col("block"), F.col("turns"), period).alias("release"),
-        _deadline(F.col("block"), F.col("turns"), period).alias("deadline"),
-        "slot",
-        (F.col("slot") * block_docs + F.col("number") % block_docs).alias("position"),
-        F.coalesce(F.col("slot") < end, F.lit(False)).alias("selected"),
+    timing = F.struct("weight", "release", "deadline", "slot").alias("timing")
+    timed = pieces.join(slots.select("job.*", timing), ["origin", "block"])
+    return _seat(rows, timed, block_docs).withColumn(
+        "selected", F.coalesce(F.col("slot") < F.lit(mixture["end"]), F.lit(False))
     )
 
 
@@ -127,66 +118,62 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
-def _release(block: Column, turns: Column, period: int) -> Column:
-    return F.call_function("div", block * period, turns)
-
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
-def _deadline(block: Column, turns: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + turns - 1, turns)
 
-
-def _assign_lanes(sizes: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
-    """Each weighted source with the ``slots`` that it earns in a cycle and its ``lane``."""
+def _shares(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each source that has both ``docs`` and a weight, with its share in ``parts``."""
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < float("inf")))
     targets = usable.groupBy(_origin()).agg(F.sum(weight).alias("weight"))
-    own = F.to_json("origin")
-    sources, total = checkpoint_measured(
-        sizes.join(targets, "origin"),
-        weight=F.sum("weight"),
-        heaviest=F.max(F.struct("weight", own.alias("lane")))["lane"],
+    sources, total = checkpoint_measured(sizes.join(targets, "origin"), weight=F.sum("weight"))
+    share = F.greatest(F.col("weight") / (total["weight"] or 1), F.lit(MIN_SHARE))
+    return sources.select("origin", "docs", F.rint(share * PARTS).cast("long").alias("parts"))
+
+
+def _pieces(rows: DataFrame, block_docs: int) -> DataFrame:
+    """A row for each ``block`` that a ``bucket`` has rows of, with the bucket's ``first`` number."""
+    sizes = rows.groupBy("origin", "parts", "bucket").count()
+    buckets = sizes.withColumn("first", sum_before("count", ["origin"], ["bucket"]))
+    first, last = F.col("first"), F.col("first") + F.col("count") - 1
+    blocks = F.sequence(_div(first, block_docs), _div(last, block_docs))
+    # A bucket is one row that unfolds into many, so it gets a number of tasks that won't shrink.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = checkpoint(buckets.repartition(tasks, "origin", "bucket"))
+    return dealt.withColumn("block", F.explode(blocks))
+
+
+def _jobs(blocks: DataFrame, whole: int) -> DataFrame:
+    """The window of each block, in exact arithmetic, for shares out of ``whole`` parts."""
+    parts, earned = F.col("parts"), F.col("block").cast("decimal(19, 0)") * whole
+    return blocks.select(
+        F.struct("origin", "block").alias("job"),
+        _div(earned, parts).alias("release"),
+        _div(earned + whole + parts - 1, parts).alias("deadline"),
+        (parts / whole).alias("weight"),
+        "lacking",
     )
-    sources = sources.withColumn("slots", F.col("weight") * resolution / (total["weight"] or 1))
-    is_light = F.col("slots") < 1
-    light_slots = sources.where(is_light).agg(F.sum("slots")).first()[0] or 0
-    shared = F.lit("light" if light_slots >= 1 else total["heaviest"])
-    return sources.withColumn("lane", F.when(is_light, shared).otherwise(own))
 
 
-def _one_cycle(lanes: DataFrame, period: int) -> DataFrame:
-    """The ``offset`` in the cycle of each ``turn`` of each ``lane``, earliest deadline first."""
+def _seat(rows: DataFrame, pieces: DataFrame, block_docs: int) -> DataFrame:
+    """Number the rows and give each its block's ``timing``.
 
-    def serve(state: Column, slot: Column) -> Column:
-        def bid(block: Column, place: Column) -> Column:
-            turns = F.get("lanes", place)["turns"]
-            due = F.struct(_deadline(block, turns, period), place.alias("place"))
-            return F.when(_release(block, turns, period) <= slot, due)
-
-        def grant(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, at: n + (at == winner).cast("long"))
-            order = F.concat(state["order"], F.array(winner))
-            return F.struct(served.alias("served"), order.alias("order"))
-
-        return let(F.array_min(F.transform(state["served"], bid))["place"], grant)
-
-    idle = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), F.size("lanes")).alias("served"),
-        F.array().cast("array<int>").alias("order"),
+    The pieces are sorted in among the rows, since a join by block would shuffle the texts again.
+    """
+    both = rows.select("origin", "bucket", "draw", "row").unionByName(
+        pieces.select("origin", "bucket", "first", "block", "timing"), allowMissingColumns=True
     )
-    together = lanes.agg(F.sort_array(F.collect_list(F.struct("lane", "turns"))).alias("lanes"))
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), idle, serve)["order"]
-    named = F.transform(order, lambda place: F.get("lanes", place)["lane"])
-    slots = together.select(F.posexplode(named).alias("offset", "lane"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    return slots.withColumn("turn", turn.cast("long"))
-
-
-def _number_within_lanes(rows: DataFrame) -> DataFrame:
-    """Number each lane's rows from 0. A lane of n rows is sorted in sqrt(n) separate buckets."""
-    bucket = F.coalesce(F.pmod("draw", F.ceil(F.sqrt("docs"))), "draw")
-    rows = rows.withColumn("bucket", bucket)
-    sizes = rows.where(F.col("lane").isNotNull()).groupBy("lane", "bucket").count()
-    firsts = sizes.withColumn("first", sum_before("count", ["lane"], ["bucket"])).drop("count")
     rest = F.to_json(F.col("row").dropFields("text"))
-    place = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("draw", rest))
-    return lookup(rows, firsts, ["lane", "bucket"]).withColumn("number", F.col("first") + place - 1)
+    in_bucket = Window.partitionBy("origin", "bucket").orderBy(F.asc_nulls_first("draw"), rest)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = F.first("first").over(so_far) + F.count("draw").over(so_far) - 1
+    position = F.col("timing.slot") * block_docs + F.col("number") % block_docs
+    return (
+        both.withColumn("number", number)
+        .withColumn("block", F.coalesce("block", _div(F.col("number"), block_docs)))
+        .withColumn("timing", F.max("timing").over(Window.partitionBy("origin", "bucket", "block")))
+        .where(F.col("draw").isNotNull())
+        .select("row", "block", "timing.*", position.alias("position"))
+    )

@@ -1,12 +1,17 @@
+import random
 import re
 from collections import Counter
 from fractions import Fraction
+from math import ceil, floor
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from fieldrx.llm.deadlines import earliest_deadline_first
 from fieldrx.llm.mixing import fixed_weights, mix_sources, schedule_sources, tempered_weights
 from tests.llm.corpora import frame, odd_rows
-from tests.support import by_key, final_plan
+from tests.support import by_key, final_plan, values
 
 
 def sources(spark, sizes):
@@ -14,11 +19,37 @@ def sources(spark, sizes):
     return spark.range(1).select(F.posexplode(F.lit(names)).alias("doc_id", "source"))
 
 
+def slot_by_slot(windows):
+    """The slot of each job, given its release and deadline."""
+    waiting, slots, slot = dict(windows), {}, 0
+    while waiting:
+        slot = max(slot, min(release for release, _ in waiting.values()))
+        _, job = min((due, job) for job, (release, due) in waiting.items() if release <= slot)
+        slots[job], slot = slot, slot + 1
+        del waiting[job]
+    return slots
+
+
+@pytest.mark.parametrize("tier_levels, busy_slots", [(3, 512), (4, 400), (10, 500)])
+def test_the_tree_of_windows_equals_serving_slot_by_slot(spark, tier_levels, busy_slots):
+    rng = random.Random(tier_levels)
+
+    def slack():
+        return rng.randrange(rng.choice([1, 3, 20, 300]))
+
+    # Windows around distinct slots can always be met.
+    taken = enumerate(rng.sample(range(512), busy_slots))
+    windows = {job: (max(at - slack(), 0), min(at + 1 + slack(), 512)) for job, at in taken}
+    table = pa.table([list(windows), *zip(*windows.values())], ["job", "release", "deadline"])
+    schedule = earliest_deadline_first(spark.createDataFrame(table), 512, tier_levels)
+    assert values(schedule, "job", "slot") == sorted(slot_by_slot(windows).items())
+
+
 def test_no_source_is_ever_a_block_from_its_share(spark):
     # Sorting by deadline alone would let the heavy source run four blocks ahead here.
     weights = {"heavy": 50, "a": 13, "b": 11, "c": 10, "d": 9, None: 7}
     docs = sources(spark, dict.fromkeys(weights, 100) | {"heavy": 700, "unwanted": 5})
-    schedule = schedule_sources(docs, fixed_weights(spark, weights), block_docs=3, resolution=100)
+    schedule = schedule_sources(docs, fixed_weights(spark, weights), block_docs=3)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(schedule))
     rows = schedule.collect()
     assert sorted(row.doc_id for row in rows) == list(range(1_205))
@@ -37,15 +68,27 @@ def test_no_source_is_ever_a_block_from_its_share(spark):
     assert served["a"] == 34 and len(slots) > 200
 
 
-def test_sources_too_light_for_a_slot_are_still_mixed_in(spark):
-    docs = sources(spark, {"big": 60, "other": 30} | {f"tiny{n}": 1 for n in range(10)})
-    pooled = schedule_sources(docs, tempered_weights(docs, 1), block_docs=1, resolution=10)
-    assert pooled.where("selected").count() == 100
+def test_light_sources_and_uneven_weights_keep_their_own_bound(spark):
+    sizes = {"big": 3_000, "other": 700} | {f"tiny{n}": 1 + n % 3 for n in range(40)}
+    targets = {name: size**1.01 for name, size in sizes.items()}
+    shares = {name: target / sum(targets.values()) for name, target in targets.items()}
+    docs = spark.createDataFrame(pa.table({"source": [*Counter(sizes).elements()]}))
+    docs = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    rows = schedule_sources(docs, fixed_weights(spark, targets), block_docs=1).collect()
+    assert {row.source: row.weight for row in rows} == pytest.approx(shares, abs=1e-13)
 
-    docs = docs.where("doc_id <= 90")
-    riding = schedule_sources(docs, tempered_weights(docs, 1), block_docs=1, resolution=9)
-    weights = by_key(riding.select("source", "weight").distinct(), "source", "weight")
-    assert weights == {"big": 2 / 3, "tiny0": 2 / 3, "other": 1 / 3}
+    asked_for = [(name, block) for name, size in sizes.items() for block in range(size + 1)]
+    windows = {(n, b): (floor(b / shares[n]), ceil((b + 1) / shares[n])) for n, b in asked_for}
+    slots = slot_by_slot(windows)
+    end = min(slots.pop(lacking) for lacking in sizes.items())
+    found = {(r.source, r.block): (r.release, r.deadline, r.slot, r.selected) for r in rows}
+    assert found == {job: (*windows[job], slot, slot < end) for job, slot in slots.items()}
+
+    mixture, served = sorted((row.slot, row.source) for row in rows if row.selected), Counter()
+    for time, (_, source) in enumerate(mixture, 1):
+        served[source] += 1
+        assert all(abs(served[name] - share * time) < 1 for name, share in shares.items())
+    assert len(rows) == sum(sizes.values()) and served["big"] == sizes["big"]
 
 
 def test_tempering_flattens_sizes_but_bounds_the_boost(spark):
