@@ -110,6 +110,38 @@ def keep_good_documents(
     return docs.where(cascade(order_rules(docs, rules, sample_rows)).isNull())
 
 
+def measure_documents(
+    docs: DataFrame, rules: Sequence[Rule] = STYLE_RULES, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
+    """``doc_id`` and the basic measures of every row, all 0 for a null text, and its verdict.
+
+    ``base_failed`` tells a short or repetitive text, and ``kept`` one that passes those two rules
+    and ``rules``. Once the measures are taken the two cost nothing, so they lead the cascade.
+    """
+    text, ordered = text_or_empty(), order_rules(docs, rules, sample_rows)
+
+    def findings(words: Column, n_repeated: Column) -> Column:
+        measures = {
+            "n_words": F.size(words),
+            "word_chars": word_chars(words),
+            "n_symbols": symbol_count(text),
+            "n_dup_lines": let(worded_lines(text), duplicate_count),
+            "n_repeat_words": n_repeated,
+        }
+        failed = is_short(F.size(words)) | is_repetitive(n_repeated, F.size(words))
+        return F.struct(
+            *(measure.cast("long").alias(name) for name, measure in measures.items()),
+            failed.alias("base_failed"),
+            cascade([Rule("base", lambda *_: failed), *ordered], words).isNull().alias("kept"),
+        )
+
+    def measured(words: Column) -> Column:
+        return let(repeated_word_count(words), lambda n_repeated: findings(words, n_repeated))
+
+    # No filter on the result is pushed through ``inline``, so nothing is measured twice.
+    return docs.select("doc_id", F.inline(F.array(let(split_words(text), measured))))
+
+
 def cascade(rules: Sequence[Rule], words: Column | None = None) -> Column:
     """The name of the first rule that rejects the text. Later rules are not evaluated.
 

@@ -6,14 +6,13 @@ Bulky outputs such as token ids appear as SHA-256 digests, so that two runs are
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.llm import grading, mixing, nearest, quality_rules, text_measures
+from fieldrx.llm import grading, mixing, nearest, quality_rules
 from fieldrx.llm.bpe import encode_documents
-from fieldrx.llm.corpus import read_table, text_or_empty, tokenizer_file
+from fieldrx.llm.corpus import read_table, tokenizer_file
 from fieldrx.llm.personal_data import PATTERN_KINDS, find_personal_data
 from fieldrx.llm.pseudo_likelihood import score_documents, train_model
 from fieldrx.llm.repeats import remove_repeats
 from fieldrx.llm.simhash import near_duplicate_groups
-from fieldrx.llm.text_measures import let
 from fieldrx.llm.token_counts import count_tokens
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -84,29 +83,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic measures, and whether the quality rules keep it.
-
-    The measures already settle the rules on length and repetition, so the cascade runs the others.
-    """
-    docs, text = _documents(spark, data_dir), text_or_empty()
-    rules = quality_rules.order_rules(docs, quality_rules.STYLE_RULES, quality_rules.SAMPLE_ROWS)
-
-    def findings(words: Column) -> Column:
-        measures = {
-            "n_words": F.size(words),
-            "word_chars": text_measures.word_chars(words),
-            "n_symbols": text_measures.symbol_count(text),
-            "n_dup_lines": let(text_measures.worded_lines(text), text_measures.duplicate_count),
-            "n_repeat_words": text_measures.repeated_word_count(words),
-        }
-        passed = quality_rules.cascade(rules, words).isNull().alias("passed")
-        return F.struct(*(n.cast("long").alias(name) for name, n in measures.items()), passed)
-
-    # No filter on the result is pushed through ``inline``, so nothing is measured twice.
-    found = docs.select("doc_id", F.inline(F.array(let(text_measures.split_words(text), findings))))
-    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = quality_rules.is_short(n_words) | quality_rules.is_repetitive(n_repeated, n_words)
-    return found.withColumns({"base_failed": failed, "kept": ~failed & found.passed}).drop("passed")
+    """Each document's basic measures, and whether the quality rules keep it."""
+    return quality_rules.measure_documents(_documents(spark, data_dir))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
