@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,8 +8,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fieldrx.llm import queries
 from fieldrx.llm.__main__ import main
-from fieldrx.llm.corpus import tokenizer_file
+from fieldrx.llm.corpus import read_table, tokenizer_file
 from tests.llm.corpora import odd_rows, prose, write_corpus
+from tests.support import values
 
 JOBS = [*queries.JOBS, corpus_pipeline.run]
 
@@ -32,6 +35,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert np.frombuffer(row.ids, "<u4").tolist() == expected and row.n_tokens == len(expected)
 
 
+def test_every_stage_takes_null_and_shared_ids_and_clashing_columns(spark, tmp_path):
+    folder = write_corpus(tmp_path, odd_rows())
+    docs, kept = read_table(spark, folder, "documents"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, folder)
+        assert name == "bpe_encoding" or result.dtypes == docs.dtypes
+        kept[name] = Counter(doc_id for (doc_id,) in values(result, "doc_id"))
+
+    # Id 90 is a repeated row, and two different texts share id 91.
+    everyone = Counter(doc_id for doc_id, _ in odd_rows())
+    assert [kept["quality_rules"][doc_id] for doc_id in (0, 90, 91, None)] == [0, 2, 2, 2]
+    assert [kept["near_duplicates"][doc_id] for doc_id in (0, 90, 91, None)] == [1, 1, 2, 1]
+    assert kept["personal_data"] == kept["bpe_encoding"] == everyone
+    assert kept["source_mixture"] <= everyone and kept["source_mixture"][None] == 3
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
