@@ -1,13 +1,14 @@
 """Group near-duplicate documents by SimHash.
 
 Documents with one fingerprint are merged before any search, so a group of copies costs one leaf
-in the tries. Texts are shuffled only to drop the duplicates.
+in the tries. Its rows learn their group through a salted join. Texts are shuffled only to drop the
+duplicates.
 """
 
 from itertools import islice, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -22,6 +23,7 @@ from fieldrx.storage import write_measured
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SEED = 42
+SALTS = 1_024
 
 
 def near_duplicate_groups(
@@ -33,10 +35,13 @@ def near_duplicate_groups(
     links reach; that is null only if all of them are. Texts without words have fingerprint 0.
     """
     rows, classes = _classify(docs, shingle_words, max_distance)
-    leaders = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    components = classes.join(leaders, "root").select("fingerprint", "component_id")
-    components, _ = write_measured(components, rows=F.count("*"))
-    return rows.join(components, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
+    classes = classes.withColumn("salt", _salt("fingerprint"))
+    leaders = classes.groupBy("root").agg(
+        F.min("least.key.doc_id").alias("component_id"), F.collect_set("salt").alias("salts")
+    )
+    components = _join_salted(classes, leaders, "root")
+    groups = _join_salted(rows, components, "fingerprint")
+    return groups.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -44,8 +49,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group: that with the least id, and once even if it is repeated."""
     rows, classes = _classify(docs, shingle_words, max_distance)
-    members = rows.join(classes.drop("doc_id"), "fingerprint")
-    leaders = first_per_key(members, ["root"], [F.asc_nulls_last("key.doc_id"), "key.digest"])
+    leaders = classes.groupBy("root").agg(F.min("least")["key"].alias("key"))
     # With exactly the stored key's type, the window and the join share one shuffle of the texts.
     keyed = docs.select(row_key().cast(rows.schema["key"].dataType).alias("key"), whole_row(docs))
     rest = F.to_json(F.col("row").dropFields("text"))
@@ -72,19 +76,30 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def _classify(
     docs: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and ``fingerprint``; each fingerprint's least ``doc_id`` and ``root``.
+    """Each row's ``key``, ``salt`` and ``fingerprint``; and each fingerprint's ``root``.
 
-    Both are stored tables, so Spark can split a join on a fingerprint that many rows share.
+    A fingerprint also has the ``salts`` of its rows and the ``least`` of their keys, null ids last.
     """
 
     def describe(texts: list[bytes]) -> list[tuple]:
         return [(simhash(text, shingle_words),) for text in texts]
 
     rows = annotate(docs, describe, "fingerprint long", [row_key().alias("key")])
-    rows, _ = write_measured(rows, rows=F.count("*"))
-    distinct = rows.groupBy("fingerprint").agg(F.min("key.doc_id").alias("doc_id"))
+    rows, _ = write_measured(rows.withColumn("salt", _salt("key")), rows=F.count("*"))
+    least = F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")).alias("least")
+    distinct = rows.groupBy("fingerprint").agg(least, F.collect_set("salt").alias("salts"))
     distinct, _ = write_measured(distinct, rows=F.count("*"))
     roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
     classes = distinct.join(roots, "fingerprint", "left")
     classes = classes.withColumn("root", F.coalesce("root", "fingerprint"))
     return rows, write_measured(classes, rows=F.count("*"))[0]
+
+
+def _salt(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SALTS)).cast("short")
+
+
+def _join_salted(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join each member to its group, which is copied only to the ``salts`` of its members."""
+    copies = groups.withColumn("salt", F.explode("salts")).drop("salts")
+    return members.join(copies, [key, "salt"])
