@@ -2,8 +2,8 @@
 
 Every job starts in the slot of its release. A range of n slots keeps the n most urgent of its jobs
 and passes the others on to the first slot after it. Doing so for the right halves of a binary tree
-over the slots from the leaves up, and then for the left halves from the root down, gives exactly the
-schedule of serving the slots one by one (Dekel and Sahni, 1984).
+over the slots from the leaves up, and then for the left halves from the root down, gives exactly
+the schedule of serving the slots one by one (Dekel and Sahni, 1984).
 
 The levels are taken in tiers, each with one shuffle a direction. Only the jobs that are due beyond
 their stretch of slots go on to the next tier, where all the others are one row with their ``load``.

@@ -133,7 +133,7 @@ def _shares(sizes: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _pieces(rows: DataFrame, block_docs: int) -> DataFrame:
-    """A row for each ``block`` that a ``bucket`` has rows of, with the bucket's ``first`` number."""
+    """Each ``block`` that a ``bucket`` has rows of, with the bucket's ``first`` number."""
     sizes = rows.groupBy("origin", "parts", "bucket").count()
     buckets = sizes.withColumn("first", sum_before("count", ["origin"], ["bucket"]))
     first, last = F.col("first"), F.col("first") + F.col("count") - 1
