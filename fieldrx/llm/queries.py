@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from fieldrx.llm import grading, mixing, nearest, quality_rules
 from fieldrx.llm.bpe import encode_documents
 from fieldrx.llm.corpus import read_table, tokenizer_file
+from fieldrx.llm.hard_negatives import mine_hard_negatives
+from fieldrx.llm.licences import scan_licences
+from fieldrx.llm.periodic_runs import collapse_runs, most_repeated
 from fieldrx.llm.personal_data import PATTERN_KINDS, find_personal_data
 from fieldrx.llm.pseudo_likelihood import score_documents, train_model
 from fieldrx.llm.repeats import remove_repeats
@@ -104,6 +107,49 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triplets for every hundredth embedding, with negatives that score like positives."""
+    return triplet_report(read_table(spark, data_dir, "embeddings"))
+
+
+def triplet_report(vectors: DataFrame, every: int = 100) -> DataFrame:
+    return mine_hard_negatives(vectors, F.col("vec_id") % every == 0)
+
+
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence family, and which licences it names or quotes."""
+    return scan_licences(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's most repeated run of words, and digests of all runs and of what is left."""
+    return run_report(_documents(spark, data_dir))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = collapse_runs(docs).withColumn("best", most_repeated(F.col("runs")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -119,4 +165,7 @@ JOBS = (
     rule_verdicts,
     near_duplicates,
     bpe_round_trip,
+    hard_negatives,
+    licences,
+    periodic_runs,
 )

@@ -16,6 +16,9 @@ DOCUMENTS = pa.schema(
         "n_chars": pa.int64(),
     }
 )
+EMBEDDINGS = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+)
 
 # Names that the operators use for their own columns.
 CLASHING = """row key utf8 count words spans fingerprint root component_id start end trigger score

@@ -9,7 +9,7 @@ import corpus_pipeline
 from fieldrx.llm import queries
 from fieldrx.llm.__main__ import main
 from fieldrx.llm.corpus import read_table, tokenizer_file
-from tests.llm.corpora import odd_rows, prose, write_corpus
+from tests.llm.corpora import EMBEDDINGS, odd_rows, prose, write_corpus
 from tests.support import values
 
 JOBS = [*queries.JOBS, corpus_pipeline.run]
@@ -54,8 +54,7 @@ def test_every_stage_takes_null_and_shared_ids_and_clashing_columns(spark, tmp_p
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
-    vectors = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
-    others = {"labels": labels.empty_table(), "embeddings": vectors.empty_table()}
+    others = {"labels": labels.empty_table(), "embeddings": EMBEDDINGS.empty_table()}
     assert job(spark, write_corpus(tmp_path, [], **others)).collect() == []
 
 
