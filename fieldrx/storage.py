@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,9 @@ DEFAULT_SMALL_ROWS = 100_000
 BROADCAST_BYTES = "spark.fieldrx.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+# While several tables of a folder are being replaced, this file says where the earlier ones go.
+SWAP_JOURNAL = "_swapping"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -80,9 +84,12 @@ def size_in_bytes(fields: Iterable[StructField]) -> Column:
     return F.expr(f"coalesce(sum({_row_bytes(fields)}), 0)")
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(df) if measured_bytes <= limit else df
+    return F.broadcast(df) if measured_bytes <= broadcast_bytes(df.sparkSession) else df
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -91,11 +98,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, but unescaped, as a table's location is given."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a bookkeeping folder, without hidden files; none if it is missing."""
     filesystem, location = _locate(spark, folder)
@@ -122,12 +140,39 @@ def swap_in(spark: SparkSession, staged: str, path: str) -> None:
         raise
 
 
-def retire(spark: SparkSession, path: str) -> str | None:
-    """Take ``path`` out of use but keep it under ``.replaced``, from where it can be restored."""
-    filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
+def swap_together(spark: SparkSession, folder: str, staged: Mapping[str, str]) -> None:
+    """Give several finished folders their names in ``folder``, either all of them or none.
+
+    A failure undoes the swaps made so far. If the process is killed instead, ``settled_path`` goes
+    on finding the earlier folders, and the next call puts them back first.
+    """
+    _undo_swaps(spark, folder)
+    in_use = {name for name in staged if exists(spark, f"{folder}/{name}")}
+    journal = {name: beside(name, "replaced") if name in in_use else None for name in staged}
+    create_text(spark, f"{folder}/{SWAP_JOURNAL}", json.dumps(journal))
+    try:
+        for name, finished in staged.items():
+            if name in in_use:
+                retire(spark, f"{folder}/{name}", f"{folder}/{journal[name]}")
+            _rename(spark, finished, f"{folder}/{name}")
+        retire(spark, f"{folder}/{SWAP_JOURNAL}")
+    except Exception:
+        _undo_swaps(spark, folder)
+        raise
+
+
+def settled_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where ``name`` is as the last completed ``swap_together`` in ``folder`` left it."""
+    earlier = _open_swaps(spark, folder).get(name)
+    has_moved = earlier and exists(spark, f"{folder}/{earlier}")
+    return f"{folder}/{earlier if has_moved else name}"
+
+
+def retire(spark: SparkSession, path: str, retired: str | None = None) -> str | None:
+    """Take ``path`` out of use but keep it, by default under ``.replaced``, to be restored from."""
+    if not exists(spark, path):
         return None
-    retired = beside(path, "replaced")
+    retired = retired or beside(path, "replaced")
     make_folder(spark, retired.rpartition("/")[0])
     _rename(spark, path, retired)
     return retired
@@ -190,6 +235,19 @@ def _row_bytes(fields: Iterable[StructField], parent: str = "") -> str:
     return " + ".join(terms)
 
 
+def _open_swaps(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    return json.loads(read_text(spark, f"{folder}/{SWAP_JOURNAL}") or "{}")
+
+
+def _undo_swaps(spark: SparkSession, folder: str) -> None:
+    for name, earlier in _open_swaps(spark, folder).items():
+        if earlier is None:
+            retire(spark, f"{folder}/{name}")
+        elif exists(spark, f"{folder}/{earlier}"):
+            swap_in(spark, f"{folder}/{earlier}", f"{folder}/{name}")
+    retire(spark, f"{folder}/{SWAP_JOURNAL}")
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _locate(spark, source)
     if not filesystem.rename(location, _locate(spark, target)[1]):
