@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldrx.storage import broadcast_if_small, checkpoint_measured, size_in_bytes
+from fieldrx.operators import bloom
+from fieldrx.storage import broadcast_bytes, broadcast_if_small, checkpoint_measured, size_in_bytes
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -46,6 +47,10 @@ class KeyFilter:
     def rows(self) -> DataFrame:
         return self._stored[0]
 
+    @property
+    def count(self) -> int:
+        return self._stored[1]["count"]
+
     @property
     def bounds(self) -> tuple[Column, Column]:
         """The lowest and highest value of the first key; both null if there are no rows."""
@@ -55,6 +60,19 @@ class KeyFilter:
         """The rows of ``table`` that have one of the keys."""
         return self.sharing(table.where(F.col(self.keys[0]).between(*self.bounds)), *self.keys)
 
+    def thinning(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the keys and maybe others, without a shuffle.
+
+        Keys too many to broadcast are sent as a Bloom filter. If even that would be too large,
+        only the range of the first key thins the table.
+        """
+        limit = broadcast_bytes(table.sparkSession)
+        if self._stored[1]["size"] <= limit:
+            return self.matching(table)
+        in_range = table.where(F.col(self.keys[0]).between(*self.bounds))
+        rows = bloom.filter_rows(self.count, limit)
+        return bloom.might_match(in_range, self.rows.select(*self.keys), rows) if rows else in_range
+
     def sharing(self, table: DataFrame, *columns: str) -> DataFrame:
         """The rows of ``table`` that agree with one of the keys in just these ``columns``."""
         return table.join(self._values(columns), list(columns), "left_semi")
@@ -69,7 +87,8 @@ class KeyFilter:
     @cached_property
     def _stored(self) -> tuple[DataFrame, dict[str, Any]]:
         first, size = self.keys[0], size_in_bytes(self._source.schema[key] for key in self.keys)
-        return checkpoint_measured(self._source, size=size, low=F.min(first), high=F.max(first))
+        ends = {"low": F.min(first), "high": F.max(first)}
+        return checkpoint_measured(self._source, count=F.count("*"), size=size, **ends)
 
 
 def join_within_days(

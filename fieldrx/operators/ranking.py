@@ -9,7 +9,7 @@ Counting means storing the input. A caller whose input is already cheap to read
 that it has at most so many ``rows``, passes that number instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from fieldrx.storage import checkpoint, checkpoint_counted, small_rows
 
 Order = Sequence[Column | str]
 
+# ``F.min`` or ``F.max``, and the column that it is taken of.
+Extreme = tuple[Callable[[Column], Column], Column]
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Keep the first row of each key."""
@@ -108,6 +111,44 @@ def rank_descending(
     return lookup(df.select("*", tie), ties, ["_tie"]).drop("_tie")
 
 
+def running_extremes(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    lesser: Mapping[str, Extreme],
+    greater: Mapping[str, Extreme],
+    rows: int | None = None,
+) -> DataFrame:
+    """Add the named extremes over the group's rows with a ``lesser`` and a ``greater`` ``value``.
+
+    No two rows of a group should have the same value. Where there is no such row, they are null.
+    """
+    df, rows = _counted(df, rows)
+    extremes = {**lesser, **greater}
+
+    def others(name: str, partition: Sequence[str], order: str) -> WindowSpec:
+        window = Window.partitionBy(*partition).orderBy(order if name in lesser else F.desc(order))
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def within(partition: Sequence[str]) -> dict[str, Column]:
+        return {n: pick(of).over(others(n, partition, value)) for n, (pick, of) in extremes.items()}
+
+    if rows <= small_rows(df.sparkSession):
+        return df.withColumns(within(groups))
+
+    sliced = checkpoint(_slices(df, groups, [value]))
+    own = sliced.groupBy("_slice").agg(*(pick(of).alias(n) for n, (pick, of) in extremes.items()))
+    beyond = (
+        pick(name).over(others(name, ["_slice.group"], "_slice.number")).alias(f"_{name}")
+        for name, (pick, _) in extremes.items()
+    )
+    both = (
+        (F.least if extremes[name][0] is F.min else F.greatest)(near, f"_{name}").alias(name)
+        for name, near in within(["_slice"]).items()
+    )
+    return lookup(sliced, own.select("_slice", *beyond), ["_slice"]).select(*df.columns, *both)
+
+
 def _counted(df: DataFrame, rows: int | None) -> tuple[DataFrame, int]:
     return checkpoint_counted(df) if rows is None else (df, rows)
 

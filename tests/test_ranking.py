@@ -5,7 +5,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldrx.operators.joins import KeyFilter, join_within_days, lookup
-from fieldrx.operators.ranking import number_rows, rank_descending, top_per_group, total_before
+from fieldrx.operators.ranking import (
+    number_rows,
+    rank_descending,
+    running_extremes,
+    top_per_group,
+    total_before,
+)
 from fieldrx.storage import BROADCAST_BYTES, SMALL_ROWS
 from tests.support import by_key, final_plan, spark_conf, values
 
@@ -102,3 +108,18 @@ def test_a_range_join_finds_every_pair_once(spark):
     pairs = join_within_days(days, days.toDF("key", "other"), "key", "day", "other", (-3, 14))
     counts = by_key(pairs.groupBy("days_after").count(), "days_after", "count")
     assert counts == {offset: 80 - abs(offset) for offset in range(-3, 15)}
+
+
+def test_running_extremes_look_at_all_lesser_and_greater_values(spark, either_size):
+    rows = [(group, value, value * 7 % 11 or None) for group in ("a", None) for value in range(40)]
+    found = running_extremes(
+        spark.createDataFrame(rows, "team STRING, value INT, x INT"),
+        ["team"],
+        "value",
+        lesser={"most": (F.max, F.col("x"))},
+        greater={"least": (F.min, F.col("x") + F.col("value"))},
+    )
+    for _, value, _, most, least in found.collect():
+        assert most == max((x for _, v, x in rows if x and v < value), default=None)
+        assert least == min((x + v for _, v, x in rows if x and v > value), default=None)
+    assert found.count() == len(rows)
