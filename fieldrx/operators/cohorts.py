@@ -34,11 +34,19 @@ def has_whole_script(trx: Column | None = None) -> Column:
 
 
 def new_writers(rx: DataFrame, settings: Settings) -> DataFrame:
-    """The ids for which the data week is the only week of the look-back with a focus script."""
-    look_back = Period.weeks_ending(settings.data_week, settings.new_writer_weeks)
-    weeks = weekly_totals(focus_facts(rx, settings, look_back), settings).where(has_whole_script())
-    started = weeks.groupBy("rel_id").agg(F.min("week_ending").alias("first_week"))
-    return started.where(F.col("first_week") == settings.data_week).select("rel_id")
+    """The ids for which the data week is the only week of the look-back with a focus script.
+
+    The data week's writers are found first. Earlier facts are thinned to theirs as they are read,
+    so what is shuffled follows the number of those writers and not the size of the history.
+    """
+
+    def writers(facts: DataFrame) -> DataFrame:
+        return weekly_totals(facts, settings).where(has_whole_script()).select("rel_id")
+
+    current = KeyFilter(writers(focus_facts(rx, settings, settings.week)), ["rel_id"])
+    before = Period.weeks_ending(settings.weeks_earlier(1).data_week, settings.new_writer_weeks - 1)
+    established = writers(current.thinning(focus_facts(rx, settings, before)))
+    return current.rows.join(established, "rel_id", "left_anti")
 
 
 def mark_new_weeks(weeks: DataFrame, settings: Settings) -> DataFrame:
@@ -68,7 +76,7 @@ def resolve_address(prescribers: DataFrame, call_plan: DataFrame) -> DataFrame:
 
 
 def new_writers_by_area(
-    rx: DataFrame,
+    new_ids: DataFrame,
     prescribers: DataFrame,
     call_plan: DataFrame,
     alignment: DataFrame,
@@ -78,7 +86,7 @@ def new_writers_by_area(
     """The rows of the areas' new-writer sheets, placed by each writer's best address."""
     if settings.strict_privacy:
         prescribers = prescribers.where(~is_restricted())
-    new = KeyFilter(new_writers(rx, settings), ["rel_id"])
+    new = KeyFilter(new_ids, ["rel_id"])
     addressed = resolve_address(new.matching(prescribers), new.matching(call_plan))
     placed = align_prescribers(addressed, alignment, region=settings.unplaced_region)
     rows = by_listed_area(placed.withColumn("data_week", F.lit(settings.data_week)), areas)

@@ -21,7 +21,6 @@ from fieldrx.operators.geography import (
 from fieldrx.operators.layout import lay_out, number_sheet_rows
 from fieldrx.operators.privacy import FLAG, eligible_restricted, mask_restricted, split_by_privacy
 from fieldrx.operators.ranking import rank_descending
-from fieldrx.operators.volumes import prescriber_volumes
 from fieldrx.settings import LEVELS, Settings
 
 # Each rank compares the prescribers who share an area and all the areas above it.
@@ -60,13 +59,12 @@ def masked_columns(settings: Settings) -> list[str]:
     return [*HIERARCHY_RANKS, *volume_columns(settings), *indicators]
 
 
-def aligned_volumes(
-    rx: DataFrame, prescribers: DataFrame, alignment: DataFrame, settings: Settings
+def place_volumes(
+    volumes: DataFrame, prescribers: DataFrame, alignment: DataFrame, settings: Settings
 ) -> DataFrame:
     """The volumes of the known prescribers, with their privacy flag, master record and areas."""
     placed = align_prescribers(prescribers, alignment, region=settings.unplaced_region)
-    known = placed.select("rel_id", *LEVELS, FLAG, *RECORD)
-    return known.join(prescriber_volumes(rx, settings), "rel_id")
+    return placed.select("rel_id", *LEVELS, FLAG, *RECORD).join(volumes, "rel_id")
 
 
 def territory_rank(rows: DataFrame) -> DataFrame:

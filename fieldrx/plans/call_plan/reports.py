@@ -23,6 +23,7 @@ from fieldrx.operators.targets import (
 from fieldrx.operators.volumes import recent_activity
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import read_week, store_week
+from fieldrx.sources.buckets import into_buckets
 from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
 
@@ -52,7 +53,7 @@ def recent_rx_summary(
         "trx_this_week",
     )
     path = f"{output_folder(spark, output_dir)}/recent_rx_summary"
-    return store_week(as_doubles(summary), path, settings.data_week)
+    return store_week(as_doubles(summary), path, settings.data_week, buckets=tables.buckets)
 
 
 def call_plan_report(
@@ -101,6 +102,6 @@ def build_targets(tables: Tables, settings: Settings, stored_dir: str | None = N
         recent = read_week(tables.spark, f"{stored_dir}/recent_rx_summary", settings.data_week)
     else:
         tables.require("rx_facts", "call_plan")
-        recent = recent_activity(tables.rx_facts, settings)
+        recent = into_buckets(recent_activity(tables.rx_facts, settings), tables.buckets)
     targets = join_recent_rx(project_call_plan(tables.call_plan), recent)
     return mask_targets(targets, tables.prescribers) if settings.strict_privacy else targets

@@ -5,13 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldrx.functions.amounts import as_doubles
 from fieldrx.functions.naming import heading_month
 from fieldrx.operators.calls import count_calls
 from fieldrx.operators.layout import WRITER_TEMPLATE
-from fieldrx.operators.volumes import monthly_volume
-from fieldrx.operators.writers import aligned_volumes, rank_detail
-from fieldrx.settings import DEFAULTS, Settings
+from fieldrx.operators.privacy import FLAG
+from fieldrx.operators.volumes import monthly_volume, prescriber_volumes
+from fieldrx.operators.writers import hierarchy_ranks, place_volumes, rank_detail
+from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sinks.tables import store_week
+from fieldrx.sources.buckets import into_buckets
 from fieldrx.sources.calendar import month_labels
 from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import output_folder
@@ -19,7 +22,14 @@ from fieldrx.storage import output_folder
 
 def build_volumes(tables: Tables, settings: Settings) -> DataFrame:
     tables.require("rx_facts", "prescribers", "zip_alignment")
-    return aligned_volumes(tables.rx_facts, tables.prescribers, tables.zip_alignment, settings)
+    volumes = into_buckets(prescriber_volumes(tables.rx_facts, settings), tables.buckets)
+    return place_volumes(volumes, tables.prescribers, tables.zip_alignment, settings)
+
+
+def build_ranks(tables: Tables, settings: Settings) -> DataFrame:
+    """Each market writer's areas, flag, ``focus_trx`` and ranks, and none of the other figures."""
+    volumes = build_volumes(tables, settings).select("rel_id", *LEVELS, FLAG, "focus_trx")
+    return hierarchy_ranks(as_doubles(volumes))
 
 
 def build_detail(tables: Tables, settings: Settings) -> DataFrame:
@@ -44,9 +54,9 @@ def ranked_detail(
     This is the table that all writer reports are cut from. It is not masked, so it is for head
     office only.
     """
-    detail = build_detail(Tables.of(spark, data), settings)
-    path = f"{output_folder(spark, output_dir)}/ranked_detail"
-    return store_week(detail, path, settings.data_week)
+    tables, path = Tables.of(spark, data), f"{output_folder(spark, output_dir)}/ranked_detail"
+    detail = build_detail(tables, settings)
+    return store_week(detail, path, settings.data_week, buckets=tables.buckets)
 
 
 def call_counts(
@@ -57,8 +67,9 @@ def call_counts(
     The times of the first and last call are kept too. An account is counted whether or not the
     master knows it. The writer sheets take their ``calls`` column from this table.
     """
-    counts = build_call_counts(Tables.of(spark, data), settings)
-    return store_week(counts, f"{output_folder(spark, output_dir)}/call_counts", settings.data_week)
+    tables, path = Tables.of(spark, data), f"{output_folder(spark, output_dir)}/call_counts"
+    counts = build_call_counts(tables, settings)
+    return store_week(counts, path, settings.data_week, buckets=tables.buckets)
 
 
 def labelled_month_volumes(

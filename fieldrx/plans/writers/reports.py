@@ -2,6 +2,7 @@
 
 Each report builds what it needs from the raw tables. Given ``stored_dir``, the folder into which
 ``ranked_detail`` and ``call_counts`` were stored, it reads those instead of the facts and calls.
+If the week was closed into that folder, the new writers come from there too.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,12 @@ from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import as_doubles
 from fieldrx.operators.calls import count_calls, join_calls
-from fieldrx.operators.cohorts import SUNSET_COLUMNS, new_writers_by_area, sunset_writers
+from fieldrx.operators.cohorts import (
+    SUNSET_COLUMNS,
+    new_writers,
+    new_writers_by_area,
+    sunset_writers,
+)
 from fieldrx.operators.geography import AREA_NAME, align_prescribers, area_hierarchy, by_listed_area
 from fieldrx.operators.joins import lookup
 from fieldrx.operators.layout import lay_out
@@ -29,7 +35,8 @@ from fieldrx.operators.writers import (
 )
 from fieldrx.plans.writers.detail import build_volumes
 from fieldrx.settings import DEFAULTS, NATION, NATION_CODE, Settings
-from fieldrx.sinks.tables import read_week
+from fieldrx.sinks.tables import has_week, read_week
+from fieldrx.sources.buckets import into_buckets
 from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint_counted
 
@@ -97,7 +104,7 @@ def national_writer_report(
 
 
 def new_this_week_report(
-    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
     """Each area's prescribers who wrote the focus product this week after two years without.
 
@@ -106,7 +113,7 @@ def new_this_week_report(
     whose area gets a workbook. Restricted ones are listed unless ``strict_privacy`` is set.
     """
     tables = Tables.of(spark, data)
-    return build_new_writer_rows(tables, area_hierarchy(tables.zip_alignment), settings)
+    return build_new_writer_rows(tables, area_hierarchy(tables.zip_alignment), settings, stored_dir)
 
 
 def sunset_report(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -146,7 +153,7 @@ def build_writers(
         return checkpoint_counted(join_calls(current, calls))
     tables.require("rx_facts", "prescribers", "zip_alignment", "call_log")
     figures = writer_figures(build_volumes(tables, settings), settings)
-    calls = count_calls(tables.call_log, settings.quarter)
+    calls = into_buckets(count_calls(tables.call_log, settings.quarter), tables.buckets)
     writers, count = checkpoint_counted(join_calls(figures, calls))
     return hierarchy_ranks(writers, count), count
 
@@ -168,8 +175,14 @@ def build_national_rows(writers: DataFrame, count: int, settings: Settings) -> D
     return lay_out(masked, count, to_sheet, sheet_order("national_rank"))
 
 
-def build_new_writer_rows(tables: Tables, areas: DataFrame, settings: Settings) -> DataFrame:
+def build_new_writer_rows(
+    tables: Tables, areas: DataFrame, settings: Settings, stored_dir: str | None = None
+) -> DataFrame:
     tables.require("rx_facts", "prescribers", "call_plan")
+    if stored_dir and has_week(tables.spark, f"{stored_dir}/new_writers", settings.data_week):
+        new = read_week(tables.spark, f"{stored_dir}/new_writers", settings.data_week)
+    else:
+        new = new_writers(tables.rx_facts, settings)
     return new_writers_by_area(
-        tables.rx_facts, tables.prescribers, tables.call_plan, tables.zip_alignment, areas, settings
+        new, tables.prescribers, tables.call_plan, tables.zip_alignment, areas, settings
     )

@@ -9,24 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldrx.operators.geography import AREA_NAME
+from fieldrx.sources.buckets import read_parquet, write_buckets
 from fieldrx.sources.tables import InputError
 from fieldrx.storage import beside, list_names, swap_in
 
 
-def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), buckets: int = 0
+) -> DataFrame:
     """Write ``df`` as the table at ``path`` and return that table.
 
-    An earlier table stays in place until the new one is complete, so ``df`` may read from it.
+    An earlier table stays in place until the new one is complete, so ``df`` may read from it. A
+    table with a row per prescriber can have ``buckets`` in place of partitions.
     """
-    swap_in(df.sparkSession, stage_table(df, path, partition_by), path)
-    return read_table(df.sparkSession, path, df.schema)
+    spark = df.sparkSession
+    swap_in(spark, stage_table(df, path, partition_by, buckets), path)
+    return read_parquet(spark, path) if buckets else read_table(spark, path, df.schema)
 
 
-def stage_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def stage_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), buckets: int = 0
+) -> str:
     """Write ``df`` to a hidden folder beside ``path``, and return that folder."""
+    staged = beside(path, "staged")
+    if buckets:
+        write_buckets(df, staged, buckets)
+        return staged
     # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
     laid_out = df.hint("rebalance", *partition_by) if partition_by else df
-    staged = beside(path, "staged")
     laid_out.write.parquet(staged, partitionBy=list(partition_by))
     return staged
 
@@ -47,19 +57,22 @@ def week_folder(path: str, data_week: date) -> str:
 
 
 def store_week(
-    df: DataFrame, path: str, data_week: date, partition_by: Sequence[str] = ()
+    df: DataFrame, path: str, data_week: date, partition_by: Sequence[str] = (), buckets: int = 0
 ) -> DataFrame:
     """Replace one week of a table that is split by ``data_week``, and return that week."""
-    stored = store_table(df.drop("data_week"), week_folder(path, data_week), partition_by)
+    stored = store_table(df.drop("data_week"), week_folder(path, data_week), partition_by, buckets)
     return stored.withColumn("data_week", F.lit(data_week)).selectExpr(*df.columns)
 
 
+def has_week(spark: SparkSession, path: str, data_week: date) -> bool:
+    return bool(list_names(spark, week_folder(path, data_week)))
+
+
 def read_week(spark: SparkSession, path: str, data_week: date) -> DataFrame:
     """One week of a table that ``store_week`` keeps. No other week can stand in for it."""
-    folder = week_folder(path, data_week)
-    if not list_names(spark, folder):
+    if not has_week(spark, path, data_week):
         raise InputError(f"{path} has not been stored for the week ending {data_week}")
-    return spark.read.parquet(folder)
+    return read_parquet(spark, week_folder(path, data_week))
 
 
 def write_area_reports(rows: DataFrame, path: str, data_week: date) -> None:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldrx.session import side_by_side
+from fieldrx.sources.buckets import bucket_count, read_parquet
 from fieldrx.sources.schemas import FACT_MONTH, SCHEMAS
+from fieldrx.storage import settled_path
+
+# The inputs with a row per prescriber, of which a mart keeps bucketed copies.
+MART_INPUTS = ("prescribers", "call_plan")
 
 
 class InputError(ValueError):
@@ -35,9 +40,13 @@ def bind_schema(
     return df.select(*(df[field.name].cast(field.dataType).alias(field.name) for field in schema))
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return settled_path(spark, data_dir, f"{name}.parquet")
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return _as_input(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    return _as_input(read_parquet(spark, table_path(spark, data_dir, name)), name)
 
 
 class Tables:
@@ -48,7 +57,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, **frames: DataFrame) -> None:
-        self.spark, self.data_dir = spark, data_dir
+        self.spark, self.data_dir, self._master_dir = spark, data_dir, data_dir
         self._opened = {name: _as_input(df, name) for name, df in frames.items()}
 
     @classmethod
@@ -63,7 +72,21 @@ class Tables:
         return self._opened[name]
 
     def replacing(self, **frames: DataFrame) -> Tables:
-        return Tables(self.spark, self.data_dir, **(self._opened | frames))
+        tables = Tables(self.spark, self.data_dir, **(self._opened | frames))
+        tables._master_dir = self._master_dir
+        return tables
+
+    def with_mart(self, folder: str) -> Tables:
+        """These tables, but with the bucketed master and plan that lie in ``folder``."""
+        copies = {name: scan_table(self.spark, folder, name) for name in MART_INPUTS}
+        tables = self.replacing(**copies)
+        tables._master_dir = folder
+        return tables
+
+    @cached_property
+    def buckets(self) -> int:
+        """The stored master's number of buckets, or 0. Summaries are stored with as many."""
+        return bucket_count(self.spark, table_path(self.spark, self._master_dir, "prescribers"))
 
     def require(self, *names: str) -> None:
         """Open the named tables now and all at once, so that a bad input stops a job early."""
