@@ -33,6 +33,15 @@ class Period:
     def until(self, last: date) -> Period:
         return Period(self.first, min(self.last, last))
 
+    def overlaps(self, other: Period) -> bool:
+        return self.first <= other.last and other.first <= self.last
+
+    def without(self, other: Period) -> list[Period]:
+        """The parts of this period before and after ``other``, where there are any."""
+        day = timedelta(days=1)
+        parts = self.until(other.first - day), Period(max(self.first, other.last + day), self.last)
+        return [part for part in parts if part.first <= part.last]
+
     def covers(self, column: str) -> Column:
         """Whether a date or timestamp falls in the period, in a form that reaches the scan."""
         end = self.last + timedelta(days=1)

@@ -5,6 +5,7 @@ hot prescriber, so what is shuffled does not depend on how the facts are spread
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,16 @@ from fieldrx.sources.schemas import FACT_MONTH
 def facts_of(rx: DataFrame, products: Iterable[str], period: Period | None = None) -> DataFrame:
     """The facts of some products, and of a period if one is given."""
     facts = rx.where(is_one_of(products))
-    if period and FACT_MONTH in rx.columns:
+    return dated_within(facts, period) if period else facts
+
+
+def dated_within(rx: DataFrame, *periods: Period) -> DataFrame:
+    """The facts of any of the periods. If they are split by month, no other month is opened."""
+    if FACT_MONTH in rx.columns:
         month = F.col(FACT_MONTH).cast("string")
-        facts = facts.where(month.between(f"{period.first:%Y%m}", f"{period.last:%Y%m}"))
-    return facts.where(period.covers("rx_date")) if period else facts
+        months = (month.between(f"{one.first:%Y%m}", f"{one.last:%Y%m}") for one in periods)
+        rx = rx.where(reduce(Column.__or__, months, F.lit(False)))
+    return rx.where(reduce(Column.__or__, (one.covers("rx_date") for one in periods), F.lit(False)))
 
 
 def market_basket(rx: DataFrame, settings: Settings, period: Period | None = None) -> DataFrame:

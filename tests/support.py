@@ -83,6 +83,20 @@ def final_plan(df: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df`` and return how many rows its exchanges wrote."""
+    df.collect()
+    total, pending = 0, [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def run_sql(sql: str, data_dir) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
