@@ -34,6 +34,7 @@ from fieldrx.sources.tables import Data, Tables
 from fieldrx.storage import checkpoint, output_folder
 
 SHOWN = "shown_before"
+SHOWN_EARLIER = "shown_by_earlier_runs"
 
 
 def reissue_after_opt_outs(
@@ -51,7 +52,8 @@ def reissue_after_opt_outs(
     on another row or ``removed``. With no new opt-out it only finishes an interrupted correction.
 
     If the latest run covered only some levels, what the other levels' workbooks show is not known,
-    so they are all reissued.
+    so they are all reissued. What the week's earlier runs had shown of restricted prescribers, in
+    files since replaced or withdrawn, is stored beside the result as ``shown_by_earlier_runs``.
     """
     tables = Tables.of(spark, data)
     settings = with_calendar(settings, tables)
@@ -61,11 +63,7 @@ def reissue_after_opt_outs(
     before = Publication.stored_by(record)
     restricted = tables.prescribers.where(is_restricted()).select("rel_id", FLAG)
 
-    unmasked = (
-        as_sheet_source(rows.where(is_visible()), name).select(*SHEET_SOURCE, "rel_id", "row_no")
-        for name, rows in before.sheet_rows.items()
-    )
-    exposed = checkpoint(reduce(DataFrame.union, unmasked).join(restricted, "rel_id", "left_semi"))
+    exposed = checkpoint(_exposed(before, restricted))
     outdated = before.sheets.join(exposed, list(SHEET_SOURCE), "left_semi").select("file_name")
     if not record.has_open_revision():
         unknown = manifest.join(record.finished_workbooks(), "file_name", "left_anti")
@@ -117,6 +115,25 @@ def _revise(
         store(SHOWN, _shown_before(exposed, before.sheets, stored.pop(WRITER_TEMPLATE)))
         store("sheets", writer_sheets(before.areas, stored))
         store(REISSUED, run.reissuing(outdated))
+        if earlier := [one for one in run.earlier_runs() if not one.own_receipts().isEmpty()]:
+            shown = (_shown_by(record, restricted) for record in earlier)
+            store(SHOWN_EARLIER, reduce(DataFrame.union, shown))
+
+
+def _exposed(published: Publication, restricted: DataFrame) -> DataFrame:
+    unmasked = (
+        as_sheet_source(rows.where(is_visible()), name).select(*SHEET_SOURCE, "rel_id", "row_no")
+        for name, rows in published.sheet_rows.items()
+    )
+    return reduce(DataFrame.union, unmasked).join(restricted, "rel_id", "left_semi")
+
+
+def _shown_by(record: RunRecord, restricted: DataFrame) -> DataFrame:
+    published = Publication.stored_by(record)
+    written = published.sheets.join(record.own_receipts(), "file_name", "left_semi")
+    places = _exposed(published, restricted).join(written, list(SHEET_SOURCE))
+    run = F.lit(record.number).alias("run")
+    return places.select(run, "file_name", "sheet_no", "rel_id", "row_no").distinct()
 
 
 def _shown_before(exposed: DataFrame, sheets: DataFrame, corrected: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ A job's folder holds::
     outbox/data_week=.../          the messages by ``area_level``, for a mailer to pick up
     manifest/data_week=.../        one row per published area
     runs/<week>/<number>/          a run's tables, their revisions and a receipt per workbook
+    runs/<week>/<number>/withdrawn/   the week's workbooks that the run's manifest no longer lists
 """
 
 import json
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +27,15 @@ from fieldrx.operators.layout import SHEET_SOURCE, as_sheet_source
 from fieldrx.operators.messages import MESSAGE
 from fieldrx.operators.ranking import first_per_key
 from fieldrx.settings import Settings
-from fieldrx.sinks.tables import read_table, store_table, store_week, week_folder
-from fieldrx.sinks.workbooks import ROWS_PER_TAB, read_receipts, sheet_blocks, write_workbooks
+from fieldrx.sinks.tables import has_week, read_table, store_table, store_week, week_folder
+from fieldrx.sinks.workbooks import (
+    ROWS_PER_TAB,
+    block_digests,
+    read_receipts,
+    sheet_blocks,
+    workbook_digests,
+    write_workbooks,
+)
 from fieldrx.sources.files import scan_files
 from fieldrx.sources.tables import InputError
 from fieldrx.storage import (
@@ -35,10 +43,12 @@ from fieldrx.storage import (
     checkpoint,
     checkpoint_measured,
     create_text,
+    exists,
     list_names,
     make_folder,
     output_folder,
     read_text,
+    remove_own_folder,
     retire,
     size_in_bytes,
 )
@@ -51,6 +61,11 @@ PUBLISHING_ORDER = ("territory", "district", "region", "national")
 REISSUED = "reissued"
 CORRECTION = "Correction "
 
+# The table of the receipts that a changes-only run takes over from earlier runs, and how a message
+# about a workbook that it rewrote begins.
+UNCHANGED = "unchanged"
+UPDATE = "Update "
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -63,6 +78,8 @@ class RunOptions:
         test_to: Address every message to these recipients instead of the real ones.
         headings_only: Write sheets without rows, to try out templates and addressing quickly.
         resume: Finish the week's latest run instead of starting a new one.
+        changes_only: Leave alone the workbooks that would come out as they are, and the messages
+            already queued. Only the owners of rewritten workbooks get a further one.
         one_region: For a writer run, treat the whole country as a single region.
         sunset_tab: For a writer run, add a sheet of those who still wrote a retired product.
         roster_file: For a writer run, let the newest roster workbook override the database roster.
@@ -75,6 +92,7 @@ class RunOptions:
     test_to: tuple[str, ...] = ()
     headings_only: bool = False
     resume: bool = False
+    changes_only: bool = False
     one_region: bool = False
     sunset_tab: bool = False
     roster_file: bool = False
@@ -94,6 +112,7 @@ class SheetContent:
     template_name: str
     rows: DataFrame
     columns: Sequence[str]
+    default_headings: Sequence[str] = ()
 
 
 def job_folder(output_dir: str, job: str, options: RunOptions) -> str:
@@ -102,20 +121,27 @@ def job_folder(output_dir: str, job: str, options: RunOptions) -> str:
     return f"{output_dir}/{job}" + "_headings" * headings_only + "_rehearsal" * rehearsal
 
 
+def run_numbers(spark: SparkSession, folder: str, data_week: date) -> list[int]:
+    return sorted(map(int, list_names(spark, f"{folder}/runs/{data_week}")))
+
+
 class RunRecord:
-    """What the latest run of a week has stored so far."""
+    """What one run of a week has stored so far; by default the latest."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, data_week: date, new: bool = False
+        self, spark: SparkSession, folder: str, data_week: date, number: int | None = None
     ) -> None:
         self.spark, self.folder, self.data_week = spark, folder, data_week
         self.workbooks = f"{folder}/workbooks"
         self.outbox = week_folder(f"{folder}/outbox", data_week)
-        runs = f"{folder}/runs/{data_week}"
-        latest = max(map(int, list_names(spark, runs)), default=0)
-        self.state = f"{runs}/{latest + 1 if new or not latest else latest}"
+        self.number = number or max(run_numbers(spark, folder, data_week), default=1)
+        self.state = f"{folder}/runs/{data_week}/{self.number}"
         self.receipts = f"{self.state}/receipts"
 
+    def earlier_runs(self) -> list["RunRecord"]:
+        week = self.spark, self.folder, self.data_week
+        return [RunRecord(*week, number) for number in run_numbers(*week) if number < self.number]
+
     def stored_table(self, name: str) -> DataFrame | None:
         """A table of the run as last revised, or None if it has not been written in full."""
         revised = (f"{self.state}/revisions/{attempt}" for attempt in reversed(self._revisions()))
@@ -125,15 +151,31 @@ class RunRecord:
                 return read_table(self.spark, f"{folder}/{name}", fields)
         return None
 
+    def own_receipts(self) -> DataFrame:
+        return read_receipts(self.spark, self.receipts, "attempt INT")
+
+    def week_receipts(self) -> DataFrame:
+        """A receipt, with its ``run``, for each file that this or an earlier run wrote."""
+        issued = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("issued_at")
+        receipts = (
+            run.own_receipts().select("*", issued, F.lit(run.number).alias("run"))
+            for run in (*self.earlier_runs(), self)
+        )
+        return reduce(DataFrame.union, receipts)
+
     def finished_workbooks(self) -> DataFrame:
-        """The receipts, with their ``attempt``, of the files that are whole and up to date."""
-        receipts = read_receipts(self.spark, self.receipts, "attempt INT")
+        """The receipts of the files that are whole and up to date, with their ``attempt``.
+
+        That is 0 for a file which an earlier run wrote and this one found unchanged.
+        """
+        receipts = self.own_receipts()
+        if (unchanged := self.stored_table(UNCHANGED)) is not None:
+            receipts = receipts.unionByName(unchanged)
         newest = first_per_key(receipts, ["file_name"], [F.desc("attempt")])
         if (reissued := self.stored_table(REISSUED)) is not None:
             dated = newest.join(reissued, "file_name", "left")
             newest = dated.where("since IS NULL OR attempt >= since").select(*newest.columns)
-        files = scan_files(self.spark, self.workbooks, f"*{self.data_week}*")
-        return newest.join(files, ["file_name", "length"], "left_semi")
+        return newest.join(self._files(), ["file_name", "length"], "left_semi")
 
     def queued_messages(self) -> DataFrame:
         make_folder(self.spark, self.outbox)
@@ -144,6 +186,9 @@ class RunRecord:
         closed = list_names(self.spark, f"{self.state}/revisions-closed")
         return any(str(attempt) not in closed for attempt in self._revisions()[-1:])
 
+    def _files(self) -> DataFrame:
+        return scan_files(self.spark, self.workbooks, f"*{self.data_week}*")
+
     def _revisions(self) -> list[int]:
         """The attempts that have revised the run's tables."""
         return sorted(map(int, list_names(self.spark, f"{self.state}/revisions-made")))
@@ -164,7 +209,9 @@ class Run(RunRecord):
         levels: Sequence[str],
         resume: bool = False,
     ) -> None:
-        super().__init__(spark, folder, settings.data_week, new=not (resume or options.resume))
+        latest = max(run_numbers(spark, folder, settings.data_week), default=0)
+        is_new = not (latest and (resume or options.resume))
+        super().__init__(spark, folder, settings.data_week, latest + is_new)
         self.settings, self.options, self.levels = settings, options, list(levels)
         self.attempt = len(list_names(spark, self.receipts)) + 1
 
@@ -175,6 +222,11 @@ class Run(RunRecord):
         create_text(spark, f"{self.receipts}/attempt={self.attempt}/_started", content)
         make_folder(spark, self.workbooks)
 
+        # However a run is resumed, it stays the kind that it started as.
+        if is_new and options.changes_only:
+            create_text(spark, f"{self.state}/changes-only", "")
+        self.changes_only = exists(spark, f"{self.state}/changes-only") and self.number > 1
+
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and store a table, unless an earlier attempt has.
 
@@ -192,7 +244,8 @@ class Run(RunRecord):
 
     def reissuing(self, files: DataFrame) -> DataFrame:
         """The table ``REISSUED`` for a revision that outdates these ``file_name`` values."""
-        since, revision = f"{self.attempt} AS since", f"{len(self._revisions()) + 1} AS revision"
+        made = sum(len(run._revisions()) for run in (*self.earlier_runs(), self))
+        since, revision = f"{self.attempt} AS since", f"{made + 1} AS revision"
         outdated = files.selectExpr("file_name", since, revision)
         if (earlier := self.stored_table(REISSUED)) is not None:
             outdated = outdated.union(earlier)
@@ -207,11 +260,13 @@ class Run(RunRecord):
         """Write the unfinished workbooks, children before parents, and return all receipts."""
         # Only namesakes share a file name, and they have the same sheets.
         shared = ("file_name", "area_level", "sheet_no", "sheet_name", *SHEET_SOURCE)
-        sheets = sheets.select(*shared).distinct()
-        if self.attempt > 1:
+        sheets = self._with_headings(sheets.select(*shared).distinct(), contents, templates)
+        if self.changes_only and not self.has_open_revision():
+            sheets = self._as_updates(checkpoint(sheets), contents)
+        if self.attempt > 1 or self.changes_only:
             sheets = sheets.join(self.finished_workbooks(), "file_name", "left_anti")
         sheets, pending = checkpoint_measured(
-            self._with_headings(sheets, contents, templates),
+            sheets,
             levels=F.collect_set("area_level"),
             warnings=F.collect_set("warning"),
             size=size_in_bytes(sheets.schema[name] for name in SHEET_SOURCE),
@@ -221,59 +276,114 @@ class Run(RunRecord):
         levels = [level for level in PUBLISHING_ORDER if level in pending["levels"]]
         if levels:
             sources = broadcast_if_small(sheets.select(*SHEET_SOURCE), pending["size"])
-            rendered = (self._render(content, sources) for content in contents)
-            blocks = self._by_level(reduce(DataFrame.unionByName, rendered))
-            receipts = f"{self.receipts}/attempt={self.attempt}"
-            for level in levels:
-                own_and_children = PUBLISHING_ORDER[: PUBLISHING_ORDER.index(level) + 1][-2:]
-                needed = blocks.where(F.col("source_level").isin(*own_and_children))
-                write_workbooks(at_levels(sheets, [level]), needed, self.workbooks, receipts)
+            self._write(sheets, self._blocks(sheet_blocks, contents, sources), levels)
         return checkpoint(self.finished_workbooks())
 
     def queue(self, messages: DataFrame, receipts: DataFrame) -> DataFrame:
-        """Queue the messages whose attachment has a receipt, and return the week's outbox.
+        """Queue the messages whose attachment has a receipt, and return each area's latest.
 
-        A new run replaces the week's messages at its levels. Further attempts only add those still
-        missing, so a mailer that watches the folder never sees a message twice.
+        A new run replaces the week's messages at its levels. Further attempts and changes-only runs
+        just add those still missing, so a mailer that watches the folder never sees one twice.
         """
         if not self.options.queue_messages:
             return messages.limit(0)
         levels = [level for level in self.levels if level in self.options.message_levels]
-        attached = receipts.selectExpr("file_name AS attachment")
-        ready = at_levels(messages, levels).join(attached, "attachment", "left_semi")
+        attached = receipts.selectExpr("file_name AS attachment", "update_no")
+        update = F.concat(F.lit(UPDATE), "update_no", F.lit(": "), "subject")
+        ready = at_levels(messages, levels).join(attached, "attachment")
+        ready = ready.withColumn("subject", F.coalesce(update, "subject"))
 
         opened = list_names(self.spark, f"{self.state}/outbox-levels")
-        for level in set(levels) - set(opened):
+        for level in () if self.changes_only else set(levels) - set(opened):
             retire(self.spark, f"{self.outbox}/area_level={level}")
             create_text(self.spark, f"{self.state}/outbox-levels/{level}", "")
-        self._add_messages(self._not_queued(ready) if opened else ready)
-        return self._first_messages()
+        self._add_messages(self._not_queued(ready) if opened or self.changes_only else ready)
+        return self._latest_messages()
 
     def queue_corrections(self) -> DataFrame:
         """Repeat each reissued workbook's message as a correction, and return the originals."""
         reissued = self.stored_table(REISSUED).withColumnRenamed("file_name", "attachment")
         subject = F.format_string(f"{CORRECTION}%d: %s", "revision", "subject")
-        repeated = self._first_messages().join(reissued, "attachment")
+        repeated = self._latest_messages().join(reissued, "attachment")
         if self.options.queue_messages:
             self._add_messages(self._not_queued(repeated.withColumn("subject", subject)))
-        return self._first_messages()
+        return self._latest_messages()
 
     def store_manifest(self, manifest: DataFrame) -> DataFrame:
-        """Replace the week's manifest rows at the run's levels, and return those."""
+        """Replace the week's manifest rows at the run's levels, and return those.
+
+        A workbook of the week that the manifest then lacks, as when an area has been renamed, is
+        moved from the shared folder to the run's own.
+        """
         path, week = f"{self.folder}/manifest", self.settings.data_week
         rows = at_levels(manifest, self.levels)
-        if list_names(self.spark, week_folder(path, week)):
+        if has_week(self.spark, path, week):
             earlier = read_table(self.spark, week_folder(path, week), rows.schema)
             rows = rows.union(earlier.where(~F.col("area_level").isin(self.levels)))
-        return at_levels(store_week(rows, path, week), self.levels)
+        stored = store_week(rows, path, week)
+        if self.number > 1:
+            unlisted = self.week_receipts().select("file_name").subtract(stored.select("file_name"))
+            for (name,) in unlisted.toLocalIterator():
+                retire(self.spark, f"{self.workbooks}/{name}", f"{self.state}/withdrawn/{name}")
+        return at_levels(stored, self.levels)
+
+    def _as_updates(self, sheets: DataFrame, contents: Sequence[SheetContent]) -> DataFrame:
+        """Take over unchanged files' receipts, and give files written before an ``update_no``.
+
+        A receipt vouches for a file only if that has its length and has not been touched since.
+        """
+        earlier = self.week_receipts().where(F.col("run") < self.number)
+        newest_first = [F.desc("run"), F.desc("attempt")]
+        latest = checkpoint(first_per_key(earlier, ["file_name"], newest_first))
+
+        def unchanged() -> DataFrame:
+            intact = latest.join(self._files(), ["file_name", "length"])
+            digests = workbook_digests(sheets, self._blocks(block_digests, contents, sheets))
+            same = intact.where("created_at <= issued_at").join(digests, ["file_name", "digest"])
+            return same.withColumn("attempt", F.lit(0)).select(*self.own_receipts().columns)
+
+        self.table(UNCHANGED, unchanged)
+        updates = latest.select("file_name", F.lit(self.number - 1).alias("update_no"))
+        return sheets.join(updates, "file_name", "left")
+
+    def _blocks(
+        self, render: Callable[..., DataFrame], contents: Sequence[SheetContent], sheets: DataFrame
+    ) -> DataFrame:
+        """What ``render`` makes of the rows that any of the ``sheets`` shows."""
+
+        def rendered(content: SheetContent) -> DataFrame:
+            rows = as_sheet_source(content.rows, content.template_name)
+            needed = rows.join(sheets, list(SHEET_SOURCE), "left_semi")
+            return render(needed, content.columns, self.options.rows_per_tab)
+
+        return reduce(DataFrame.unionByName, map(rendered, contents))
+
+    def _write(self, sheets: DataFrame, blocks: DataFrame, levels: Sequence[str]) -> None:
+        scratch, receipts = output_folder(self.spark), f"{self.receipts}/attempt={self.attempt}"
+        try:
+            blocks.write.parquet(scratch, partitionBy="source_level", compression="none")
+            blocks = read_table(self.spark, scratch, blocks.schema)
+            for level in levels:
+                own_and_children = PUBLISHING_ORDER[: PUBLISHING_ORDER.index(level) + 1][-2:]
+                needed = blocks.where(F.col("source_level").isin(*own_and_children))
+                write_workbooks(at_levels(sheets, [level]), needed, self.workbooks, receipts)
+        finally:
+            remove_own_folder(self.spark, scratch)
 
     def _store(self, path: str, rows: DataFrame) -> DataFrame:
         stored = store_table(rows, path)
         create_text(self.spark, f"{path}.json", stored.schema.json())
         return stored
 
-    def _first_messages(self) -> DataFrame:
-        return self.queued_messages().where(~F.col("subject").rlike(rf"^{CORRECTION}\d+: "))
+    def _latest_messages(self) -> DataFrame:
+        """Each area's last message but for corrections, with its subject as first worded."""
+        regular = self.queued_messages().where(~F.col("subject").rlike(rf"^{CORRECTION}\d+: "))
+        if self.number == 1:
+            return regular
+        prefix = rf"^{UPDATE}(\d+): "
+        update_no = F.regexp_extract("subject", prefix, 1).try_cast("int")
+        latest = first_per_key(regular, AREA_KEY, [update_no.desc()])
+        return latest.withColumn("subject", F.regexp_replace("subject", prefix, ""))
 
     def _not_queued(self, messages: DataFrame) -> DataFrame:
         key = F.struct(*AREA_KEY, "subject").alias("key")
@@ -283,32 +393,29 @@ class Run(RunRecord):
     def _add_messages(self, messages: DataFrame) -> None:
         messages.select(*MESSAGE.names).write.parquet(self.outbox, "append", "area_level")
 
-    def _by_level(self, blocks: DataFrame) -> DataFrame:
-        path = output_folder(self.spark)
-        blocks.write.parquet(path, partitionBy="source_level", compression="none")
-        return read_table(self.spark, path, blocks.schema)
-
-    def _render(self, content: SheetContent, sources: DataFrame) -> DataFrame:
-        rows = as_sheet_source(content.rows, content.template_name)
-        needed = rows.join(sources, list(SHEET_SOURCE), "left_semi")
-        return sheet_blocks(needed, content.columns, self.options.rows_per_tab)
-
     def _with_headings(
         self, sheets: DataFrame, contents: Sequence[SheetContent], templates: DataFrame
     ) -> DataFrame:
-        """Add the template's ``headings``, or else the column names, and a ``warning`` if due."""
+        """Add the template's ``headings``, and a ``warning`` if they do not fit the columns.
+
+        Without a template, a sheet has its default headings, or else the column names.
+        """
         template = F.col("template_name")
-        names = F.coalesce(
-            *(F.when(template == c.template_name, F.lit(list(c.columns))) for c in contents)
-        )
+
+        def by_template(choose: Callable[[SheetContent], object]) -> Column:
+            cases = (F.when(template == one.template_name, F.lit(choose(one))) for one in contents)
+            return F.coalesce(*cases)
+
+        names = by_template(lambda content: list(content.default_headings or content.columns))
         found, wanted = F.coalesce(F.array_size("header_cells"), F.lit(0)), F.size(names)
+        is_default = (found == 0) & by_template(lambda content: bool(content.default_headings))
         labelled = label_month_columns(F.col("header_cells"), self.settings)
         warning = F.format_string("%s has %d headings for %d columns", template, found, wanted)
         cells = templates.select("template_name", "header_cells")
         return sheets.join(cells, "template_name", "left").withColumns(
             {
                 "headings": F.when(found > 0, labelled).otherwise(names),
-                "warning": F.when(found != wanted, warning),
+                "warning": F.when((found != wanted) & ~is_default, warning),
             }
         )
 

@@ -68,6 +68,11 @@ SHEET_TABLES = {
     SUNSET_TEMPLATE: "sunset_rows",
 }
 
+# The optional sheet needs no template.
+DEFAULT_HEADINGS = {
+    SUNSET_TEMPLATE: ("Prescriber ID", "Last Name", "First Name", "Restricted", "Retired TRx")
+}
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -93,7 +98,10 @@ class Publication:
 
     def contents(self, settings: Settings) -> list[SheetContent]:
         shown = _sheet_columns(settings)
-        return [SheetContent(name, rows, shown[name]) for name, rows in self.sheet_rows.items()]
+        return [
+            SheetContent(name, rows, shown[name], DEFAULT_HEADINGS.get(name, ()))
+            for name, rows in self.sheet_rows.items()
+        ]
 
     def read_back(self, template: str, columns: tuple[str, ...], settings: Settings) -> DataFrame:
         """Some columns of one kind of sheet, with each row's place, as found in the files."""
@@ -123,19 +131,27 @@ def weekly_writer_run(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     options: RunOptions = RunOptions(),
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """Publish the current week's workbooks and messages, and return a manifest row per area.
 
     The week and months come from the calendar tables. With ``options.test_to`` the run is a
     rehearsal: all files are written, and a sample of the messages goes to those recipients. If the
     map names no region, the whole country is published as one, with a warning.
+
+    After late facts, ``options.changes_only`` rewrites and announces just the workbooks in which a
+    cell changes. With ``stored_dir``, the figures come from a closed week or a mart.
     """
-    root = output_folder(spark, output_dir)
-    return publish_week(Tables.of(spark, data), settings, root, options)[1].drop("best_rank")
+    tables, root = Tables.of(spark, data), output_folder(spark, output_dir)
+    return publish_week(tables, settings, root, options, stored_dir)[1].drop("best_rank")
 
 
 def publish_week(
-    tables: Tables, settings: Settings, output_dir: str, options: RunOptions = RunOptions()
+    tables: Tables,
+    settings: Settings,
+    output_dir: str,
+    options: RunOptions = RunOptions(),
+    stored_dir: str | None = None,
 ) -> tuple[Publication, DataFrame]:
     """Do the weekly writer run. Its stored manifest also has each own sheet's ``best_rank``."""
     tables.require(*WORKBOOK_INPUTS, "area_roster")
@@ -144,6 +160,8 @@ def publish_week(
         lambda: with_calendar(settings, tables),
         lambda: has_regions(tables.zip_alignment),
     )
+    if stored_dir and (options.one_region or not is_regional):
+        raise InputError("stored ranks are by region, so a run without regions must read the facts")
     run = _start(tables, settings, job_folder(output_dir, "writers", options), options)
     if not is_regional:
         logger.warning("The map has no regions, so the country is published as one")
@@ -151,7 +169,7 @@ def publish_week(
         tables = tables.replacing(zip_alignment=as_one_region(tables.zip_alignment))
         settings = replace(settings, unplaced_region=NATION)
     areas = workbook_areas(tables.zip_alignment, settings)
-    published, receipts = publish_workbooks(run, tables, areas, settings)
+    published, receipts = publish_workbooks(run, tables, areas, settings, stored_dir)
 
     if options.test_to:
         templates = tables.report_templates
@@ -184,24 +202,26 @@ def sunset_workbooks(
 def writer_run_status(spark: SparkSession, output_dir: str, data_week: date) -> DataFrame:
     """How far the week's latest run has come with each area, going by its stored outputs alone.
 
-    ``published_in`` is the attempt that wrote the area's workbook, or null if none has yet.
+    ``published_in`` is the attempt that wrote the area's workbook: null if none has yet, and 0 if a
+    changes-only run had no need to.
     """
     record = RunRecord(spark, f"{output_dir}/writers", data_week)
-    sheets = record.stored_table("sheets")
-    if sheets is None:
-        raise InputError(f"no run for {data_week} in {output_dir} has planned its workbooks")
-    files = record.finished_workbooks().select(
-        "file_name", F.col("attempt").alias("published_in"), rows_on_sheet(1).alias("row_count")
+    return _progress(record).withColumnRenamed("attempt", "published_in")
+
+
+def workbook_versions(spark: SparkSession, output_dir: str, data_week: date) -> DataFrame:
+    """For each area: how many of the week's runs wrote its workbook, and which one did so last.
+
+    ``row_count`` is that of the own sheet as it stands, and ``message_count`` covers the whole
+    outbox. Only stored outputs are read.
+    """
+    record = RunRecord(spark, f"{output_dir}/writers", data_week)
+    progress, by_file = _progress(record), record.week_receipts().groupBy("file_name")
+    versions = by_file.agg(
+        F.count_distinct("run").alias("version_count"), F.max("run").alias("written_in")
     )
-    area = F.struct(*AREA_KEY).alias("area")
-    queued = record.queued_messages().groupBy(area).agg(F.count("*").alias("message_count"))
-    return (
-        sheets.where("sheet_no = 1")
-        .select(area, "file_name")
-        .join(files, "file_name", "left")
-        .join(queued, "area", "left")
-        .select("area.*", "file_name", "published_in", "row_count", "message_count")
-        .fillna({"message_count": 0})
+    return progress.join(versions, "file_name", "left").select(
+        *AREA_KEY, *versions.columns, "row_count", "message_count"
     )
 
 
@@ -255,18 +275,18 @@ def render_workbooks(
 
 
 def publish_workbooks(
-    run: Run, tables: Tables, areas: DataFrame, settings: Settings
+    run: Run, tables: Tables, areas: DataFrame, settings: Settings, stored_dir: str | None = None
 ) -> tuple[Publication, DataFrame]:
     """Store the run's tables, write the workbooks of ``areas`` and return their receipts too."""
     if run.options.headings_only:
         tables = tables.replacing(rx_facts=tables.rx_facts.limit(0))
     stored_areas = run.table("areas", lambda: areas)
-    builders = {NEW_WRITER_TEMPLATE: build_new_writer_rows}
+    builders = {NEW_WRITER_TEMPLATE: partial(build_new_writer_rows, stored_dir=stored_dir)}
     if run.options.sunset_tab:
         builders[SUNSET_TEMPLATE] = build_sunset_rows
 
     def build_rows() -> DataFrame:
-        return writer_rows(*build_writers(tables, settings), stored_areas, settings)
+        return writer_rows(*build_writers(tables, settings, stored_dir), stored_areas, settings)
 
     def build_extra(template: str) -> DataFrame:
         return number_by_name(builders[template](tables, stored_areas, settings))
@@ -307,6 +327,24 @@ def build_manifest(
     )
 
 
+def _progress(record: RunRecord) -> DataFrame:
+    sheets = record.stored_table("sheets")
+    if sheets is None:
+        raise InputError(f"no run for {record.data_week} in {record.folder} has planned its sheets")
+    own_rows = rows_on_sheet(1).alias("row_count")
+    files = record.finished_workbooks().select("file_name", "attempt", own_rows)
+    area = F.struct(*AREA_KEY).alias("area")
+    queued = record.queued_messages().groupBy(area).agg(F.count("*").alias("message_count"))
+    return (
+        sheets.where("sheet_no = 1")
+        .select(area, "file_name")
+        .join(files, "file_name", "left")
+        .join(queued, "area", "left")
+        .select("area.*", *files.columns, "message_count")
+        .fillna({"message_count": 0})
+    )
+
+
 def _start(tables: Tables, settings: Settings, folder: str, options: RunOptions) -> Run:
     levels = LEVELS if options.levels is None else options.levels
     return Run(tables.spark, folder, settings, options, levels)

@@ -3,13 +3,17 @@
 Rows are rendered and compressed in blocks of bounded size all over the cluster, and a sheet that
 appears in several workbooks is rendered once. The task that writes a file handles no rows: it
 copies compressed blocks, holding those of one tab at a time.
+
+A workbook's digest is the XOR of hashes of its headings and of its rows in their places. It does
+not depend on how the rows were partitioned, and can be had without rendering the file.
 """
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from hashlib import sha256
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, xor
 from typing import IO
 
 import pyarrow as pa
@@ -29,9 +33,10 @@ from fieldrx.tasks import Record, TaskFolder, map_rows
 ROWS_PER_TAB = 1_048_575
 ROWS_PER_BLOCK = 2_000
 
-_BLOCK = "rows BIGINT, block STRUCT<data BINARY, size BIGINT, crc BIGINT>"
+_BLOCK_KEY = (*SHEET_SOURCE, "rows_before", "block_no")
+_BLOCK = "rows BIGINT, digest BIGINT, block STRUCT<data BINARY, size BIGINT, crc BIGINT>"
 _RECEIPT = """
-    file_name STRING, length BIGINT,
+    file_name STRING, length BIGINT, digest BIGINT, update_no INT,
     tabs ARRAY<STRUCT<sheet_no BIGINT, rows_before BIGINT, rows BIGINT>>
 """
 
@@ -43,29 +48,34 @@ def sheet_blocks(
 
     A sheet too long for a tab continues on further tabs; ``rows_before`` tells them apart.
     """
-    fields = [rows.schema[name] for name in columns]
-    on_tab = f"((row_no - {FIRST_DATA_ROW}) % {rows_per_tab})"
-    placed = rows.selectExpr(
-        *SHEET_SOURCE,
-        f"row_no - {FIRST_DATA_ROW} - {on_tab} AS rows_before",
-        f"{on_tab} div {ROWS_PER_BLOCK} AS block_no",
-        f"string({on_tab} + {FIRST_DATA_ROW}) AS line",
-        "row_no",
-        *cell_values(fields),
-    )
-    key = [*SHEET_SOURCE, "rows_before", "block_no"]
+    placed, xml = _placed_rows(rows, columns, rows_per_tab)
+    key = placed.select(*_BLOCK_KEY).schema
     # The markup is added after the shuffle. That keeps the shuffle small, and each stage's
     # generated code short enough for the JVM to compile.
-    rendered = placed.repartition(*key).select(*key, "row_no", row_xml(fields, "line").alias("xml"))
-    schema = StructType([*placed.select(*key).schema, *StructType.fromDDL(_BLOCK)]).toNullable()
+    rendered = placed.repartition(*_BLOCK_KEY).select(*_BLOCK_KEY, "row_no", xml.alias("xml"))
+    schema = StructType([*key, *StructType.fromDDL(_BLOCK)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def compress(group: pa.Table) -> pa.Table:
         block = xlsx.compress("".join(group.sort_by("row_no")["xml"].to_pylist()))
-        labels = [group[name][:1] for name in key]
-        return pa.table([*labels, [group.num_rows], [block]], schema=arrow_schema)
+        labels, digest = group.select(_BLOCK_KEY)[:1], reduce(xor, group["digest"].to_pylist())
+        return pa.table([*labels.columns, [group.num_rows], [digest], [block]], schema=arrow_schema)
+
+    hashed = rendered.withColumn("digest", F.xxhash64("xml"))
+    return hashed.groupBy(*_BLOCK_KEY).applyInArrow(compress, schema)
+
 
-    return rendered.groupBy(*key).applyInArrow(compress, schema)
+def block_digests(
+    rows: DataFrame, columns: Sequence[str], rows_per_tab: int = ROWS_PER_TAB
+) -> DataFrame:
+    """Just the ``digest`` of each of the ``sheet_blocks``, for which no row has to be shuffled."""
+    placed, xml = _placed_rows(rows, columns, rows_per_tab)
+    return placed.groupBy(*_BLOCK_KEY).agg(F.bit_xor(F.xxhash64(xml)).alias("digest"))
+
+
+def workbook_digests(sheets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``digest`` that ``write_workbooks`` would put in the receipt of each ``file_name``."""
+    return _parts(sheets, blocks).groupBy("file_name").agg(F.bit_xor("digest").alias("digest"))
 
 
 def write_workbooks(sheets: DataFrame, blocks: DataFrame, folder: str, receipts: str) -> None:
@@ -73,7 +83,8 @@ def write_workbooks(sheets: DataFrame, blocks: DataFrame, folder: str, receipts:
 
     ``sheets`` holds ``file_name``, ``sheet_no``, ``sheet_name``, ``headings`` and the source that
     ties a sheet to its ``blocks``; a sheet without blocks has headings only. As soon as a file is
-    complete, a receipt that says what it holds is added to the folder ``receipts``.
+    complete, a receipt that says what it holds is added to the folder ``receipts``. If the sheets
+    have an ``update_no``, the receipt repeats it.
     """
     spark = sheets.sparkSession
     make_folder(spark, folder)
@@ -83,19 +94,14 @@ def write_workbooks(sheets: DataFrame, blocks: DataFrame, folder: str, receipts:
     def write_files(parts: Iterable[Record]) -> Iterator[tuple[str]]:
         for file_name, file_parts in groupby(parts, itemgetter("file_name")):
             with TaskFolder(folder_uri).create(file_name) as stream:
-                tabs = _write_tabs(stream, file_parts)
-                receipt = {"file_name": file_name, "length": stream.tell(), "tabs": tabs}
+                content = _write_tabs(stream, file_parts)
+                receipt = {"file_name": file_name, "length": stream.tell(), **content}
             receipt_name = f"{sha256(file_name.encode()).hexdigest()}.json"
             with TaskFolder(receipts_uri).create(receipt_name) as stream:
                 stream.write(json.dumps(receipt).encode())
             yield (file_name,)
 
-    headings = heading_xml("headings").alias("headings")
-    placed = sheets.select(*SHEET_SOURCE, "file_name", "sheet_no", "sheet_name", headings)
-    openings = placed.selectExpr("*", "0L AS rows_before", "-1L AS block_no")
-    filled = lookup(blocks, placed, SHEET_SOURCE, "inner")
-    parts = openings.unionByName(filled, allowMissingColumns=True)
-    by_file = parts.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    by_file = _parts(sheets, blocks).repartition(spark.sparkContext.defaultParallelism, "file_name")
     in_order = by_file.sortWithinPartitions("file_name", "sheet_no", "rows_before", "block_no")
     written = map_rows(in_order, write_files, StructType().add("file_name", "string"))
     written.write.format("noop").mode("overwrite").save()
@@ -111,13 +117,43 @@ def rows_on_sheet(sheet_no: int) -> Column:
     return F.aggregate(tabs, F.lit(0).cast("long"), lambda rows, tab: rows + tab.rows)
 
 
-def _write_tabs(stream: IO[bytes], parts: Iterable[Record]) -> list[dict]:
-    workbook, tabs = xlsx.WorkbookWriter(stream), []
+def _placed_rows(
+    rows: DataFrame, columns: Sequence[str], rows_per_tab: int
+) -> tuple[DataFrame, Column]:
+    """The rows with their block and the text of their cells, and the markup made of those."""
+    fields = [rows.schema[name] for name in columns]
+    on_tab = f"((row_no - {FIRST_DATA_ROW}) % {rows_per_tab})"
+    placed = rows.selectExpr(
+        *SHEET_SOURCE,
+        f"row_no - {FIRST_DATA_ROW} - {on_tab} AS rows_before",
+        f"{on_tab} div {ROWS_PER_BLOCK} AS block_no",
+        f"string({on_tab} + {FIRST_DATA_ROW}) AS line",
+        "row_no",
+        *cell_values(fields),
+    )
+    return placed, row_xml(fields, "line")
+
+
+def _parts(sheets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each sheet's opening and its blocks, with what each adds to the digest of the file."""
+    layout = ["sheet_no", "sheet_name", "headings"]
+    update = ["update_no"] if "update_no" in sheets.columns else []
+    placed = sheets.withColumn("headings", heading_xml("headings"))
+    placed = placed.select(*SHEET_SOURCE, "file_name", *layout, *update)
+    openings = placed.selectExpr("*", "0L AS rows_before", "-1L AS block_no")
+    filled = lookup(blocks, placed, SHEET_SOURCE, "inner")
+    parts = openings.unionByName(filled, allowMissingColumns=True)
+    return parts.withColumn("digest", F.xxhash64(*layout, "rows_before", "block_no", "digest"))
+
+
+def _write_tabs(stream: IO[bytes], parts: Iterable[Record]) -> Record:
+    workbook, tabs, digest = xlsx.WorkbookWriter(stream), [], 0
     for (sheet_no, rows_before), group in groupby(parts, itemgetter("sheet_no", "rows_before")):
         tab = list(group)
         blocks = [xlsx.Block(**part["block"]) for part in tab if part["block"]]
         workbook.add_tab(tab[0]["sheet_name"], tab[0]["headings"], blocks)
         rows = sum(part["rows"] or 0 for part in tab)
         tabs.append({"sheet_no": sheet_no, "rows_before": rows_before, "rows": rows})
+        digest = reduce(xor, (part["digest"] for part in tab), digest)
     workbook.close()
-    return tabs
+    return {"digest": digest, "update_no": tab[0].get("update_no"), "tabs": tabs}

@@ -15,17 +15,22 @@ from fieldrx.plans.publishing import run
 from fieldrx.plans.publishing.call_plan_run import weekly_call_plan_run
 from fieldrx.plans.publishing.reissue import reissue_after_opt_outs
 from fieldrx.plans.publishing.run import RunOptions
-from fieldrx.plans.publishing.writer_run import weekly_writer_run
+from fieldrx.plans.publishing.writer_run import (
+    sunset_workbooks,
+    weekly_writer_run,
+    workbook_versions,
+)
 from fieldrx.plans.writers import detail, reports
 from fieldrx.sinks.tables import store_week
 from fieldrx.sources.tables import Tables
 from tests.awkward_data import calendar_tables
-from tests.support import by_key, fact, values, write_tables
+from tests.support import by_key, fact, frame, values, write_tables
 from tests.workbook_files import read_workbook
 
 TERRITORIES = {"1": "A/B", "2": "A-B", "3": "C"}
 ZIPS = {"ann": "1", "bob": "1", "cy": "1", "dee": "2", "eve": "3"}
 HEADINGS = {"writer_sheet": 40, "new_writer_sheet": 13, "call_plan_sheet": 16}
+CHANGES_ONLY = RunOptions(changes_only=True)
 
 
 @pytest.fixture(scope="module")
@@ -166,3 +171,105 @@ def test_a_failed_rewrite_leaves_the_published_week_readable(spark, tmp_path):
     assert values(spark.read.parquet(path)) == [(0, week), (1, week)]
     store_week(published.where("id > 0"), path, week)
     assert values(spark.read.parquet(path)) == [(1, week)]
+
+
+def with_late_facts(spark, data: str, *facts: dict) -> Tables:
+    tables = Tables(spark, data)
+    late = frame(spark, "rx_facts", list(facts))
+    return tables.replacing(rx_facts=late.union(tables.rx_facts).repartition(3))
+
+
+def modified(folder) -> dict:
+    return {path.name: path.stat().st_mtime_ns for path in folder.glob("workbooks/*")}
+
+
+def subjects(spark, folder, area: str) -> list[str]:
+    queued = spark.read.parquet(f"{folder}/outbox").where(F.col("area_name") == area)
+    return [subject.rpartition(":")[0] for (subject,) in values(queued, "subject")]
+
+
+def test_a_late_fact_republishes_only_the_workbooks_that_show_it(spark, data, tmp_path):
+    folder, root = tmp_path / "live" / "writers", f"{tmp_path}/live"
+    weekly_writer_run(spark, data, output_dir=root)
+    first = modified(folder)
+
+    unseen = [fact("eve", "2024-06-10", 1, "LA1"), fact("nobody", "2024-06-10", 1)]
+    weekly_writer_run(spark, with_late_facts(spark, data, *unseen), Settings(), root, CHANGES_ONLY)
+    assert modified(folder) == first
+
+    late = with_late_facts(spark, data, fact("eve", "2024-06-10", 1, "RA2"))
+    manifest = weekly_writer_run(spark, late, Settings(), root, CHANGES_ONLY)
+    assert values(manifest) == values(weekly_writer_run(spark, late, output_dir=f"{tmp_path}/new"))
+    assert workbooks(folder) == workbooks(tmp_path / "new" / "writers")
+    assert sum(first[name] == time for name, time in modified(folder).items()) == 2
+    counts = ["version_count", "written_in", "message_count"]
+    assert values(workbook_versions(spark, root, date(2024, 6, 14)), "area_name", *counts) == [
+        ("A-B", 1, 1, 1),
+        ("A/B", 1, 1, 1),
+        ("C", 2, 3, 2),
+        ("D", 2, 3, 0),
+        ("R", 2, 3, 2),
+    ]
+
+    # A correction reaches a workbook that the last run left alone, and is itself no change.
+    shy = late.replacing(prescribers=opted_out(spark, data, "dee").prescribers)
+    reissue_after_opt_outs(spark, shy, output_dir=root)
+    corrected = modified(folder)
+    weekly_writer_run(spark, shy, Settings(), root, CHANGES_ONLY)
+    assert modified(folder) == corrected
+    assert subjects(spark, folder, "A-B") == ["Correction 1", ""]
+    assert subjects(spark, folder, "R") == ["Correction 1", "", "Update 2"]
+
+
+def test_an_update_that_fails_is_finished_with_one_message(spark, data, tmp_path, monkeypatch):
+    folder, late = tmp_path / "writers", with_late_facts(spark, data, fact("eve", "2024-06-10", -1))
+    weekly_writer_run(spark, data, Settings(), str(tmp_path), CHANGES_ONLY)
+    first = workbooks(folder)
+    for owner, step in [(run, "write_workbooks"), (run.Run, "_add_messages")]:
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(owner, step, None)
+            weekly_writer_run(spark, late, Settings(), str(tmp_path), CHANGES_ONLY)
+        assert (workbooks(folder) == first) == (step == "write_workbooks")
+
+    (edited,) = folder.glob("workbooks/*14 D-A-B.xlsx")
+    edited.write_bytes(bytes(edited.stat().st_size))
+    for options in (CHANGES_ONLY, RunOptions(resume=True)):
+        weekly_writer_run(spark, late, Settings(), str(tmp_path), options)
+    assert read_workbook(edited) == first[edited.name]
+    found = [subjects(spark, folder, area) for area in ("A/B", "A-B", "C")]
+    assert found == [[""], ["", "Update 3"], ["", "Update 2"]]
+
+
+def test_a_renamed_area_leaves_no_workbook_behind(spark, data, tmp_path):
+    folder, tables = tmp_path / "writers", Tables(spark, data)
+    weekly_writer_run(spark, tables, output_dir=str(tmp_path))
+    renamed = tables.replacing(zip_alignment=tables.zip_alignment.replace("C", "Coast"))
+    manifest = weekly_writer_run(spark, renamed, output_dir=str(tmp_path))
+    assert set(workbooks(folder)) == {area.file_name for area in manifest.collect()}
+
+    shy = renamed.replacing(prescribers=opted_out(spark, data, "eve").prescribers)
+    reissue_after_opt_outs(spark, shy, output_dir=str(tmp_path))
+    rows = [r for tabs in workbooks(folder).values() for tab in tabs.values() for r in tab.values()]
+    assert any("eve" in row for row in rows) and not any("eve" in row and 5 in row for row in rows)
+    (withdrawn,) = folder.glob("runs/*/2/withdrawn/*.xlsx")
+    shown = spark.read.parquet(str(next(folder.rglob("shown_by_earlier_runs"))))
+    assert (1, withdrawn.name, 1, "eve", 2) in values(shown)
+
+
+def test_the_sunset_tab_follows_the_new_writers_under_its_own_headings(
+    spark, data, tmp_path, caplog
+):
+    retired = [fact(rel_id, "2024-06-14", 2, "OLD1") for rel_id in ("cy", "bob", "eve")]
+    faded = [fact("eve", "2024-06-08", -2, "OLD1"), fact("dee", "2024-06-07", 1, "OLD1")]
+    tables = with_late_facts(spark, data, *retired, *faded)
+    master = opted_out(spark, data, "bob").prescribers
+    tables = tables.replacing(prescribers=master, call_plan=tables.call_plan.limit(0))
+    found = sunset_workbooks(spark, tables, output_dir=str(tmp_path))
+    people = [("ann", None, 4), ("bob", "Y", None), ("cy", None, 2)]
+    assert values(found, "sheet_count", "sheet_no", "rel_id", "pdrp_indicator", "retired_trx") == [
+        (sheets, 3, *person) for sheets in (3, 4, 6) for person in people
+    ]
+    tab = workbooks(tmp_path / "writers")["Writers region 2024-06-14 R.xlsx"]["Sunsetted This Week"]
+    assert tab[1][-1] == "Retired TRx" and "sunset_sheet" not in caplog.text
+    ranks = by_key(spark.read.parquet(f"{tmp_path}/writers/manifest"), "area_name", "best_rank")
+    assert ranks == {"A-B": 4, "A/B": 1, "C": 5, "D": 1, "R": 1}
