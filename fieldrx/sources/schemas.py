@@ -71,6 +71,13 @@ SCHEMAS = {
     "roster_files": _table(
         "file_path file_name created_at content", created_at=TIME, content=T.BinaryType()
     ),
+    "call_trial": _table(
+        "enrolment_id rel_id extra_call held_back focus_trx",
+        enrolment_id=T.LongType(),
+        extra_call=T.BooleanType(),
+        held_back=T.BooleanType(),
+        focus_trx=AMOUNT,
+    ),
     "zip_alignment": _table("zip region reg_number district dist_number territory terr_number"),
     "zip_alignment_pcp": _table("zip territory terr_number district dist_number"),
     "area_roster": _table("sales_area_level level1_code level2_code level3_code email_address"),

@@ -154,6 +154,16 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             {"template_name": "district", "body": "{district}\n{District}"},
             {"template_name": "writer_sheet", "header_cells": WRITER_HEADINGS},
         ],
+        call_trial=[
+            {
+                "enrolment_id": number,
+                "rel_id": some_id(),
+                "extra_call": maybe(pick([True, False])),
+                "held_back": pick([True, False]),
+                "focus_trx": pick(AMOUNTS),
+            }
+            for number in draw.sample(range(300), 300)
+        ],
     )
 
 
