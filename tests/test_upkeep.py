@@ -18,6 +18,7 @@ from fieldrx.plans.upkeep.ingest import DeliveredFacts
 from fieldrx.plans.upkeep.master import PrescriberMaster
 from fieldrx.plans.upkeep.snapshot import MAP_COLUMN_NAMES, extract_database, snapshot_database
 from fieldrx.plans.upkeep.totals import WeeklyTotals
+from fieldrx.sources import database as jdbc
 from fieldrx.sources.database import Database, scan_database_table
 from fieldrx.sources.schemas import SCHEMAS
 from fieldrx.sources.tables import InputError, Tables
@@ -238,3 +239,20 @@ def test_checks_store_the_rows_that_they_find(spark, awkward_dir, tmp_path):
     unmatched = call_account_matching(spark, awkward_dir, folder).where("matched_by = 'none'")
     to_look_at = calls.join(unmatched, "call_id", "left_semi")
     assert values(read(f"{folder}/unmatched_calls")) == values(to_look_at)
+
+
+@pytest.mark.parametrize(
+    "kind, paging, text, day",
+    [
+        ("sqlserver", "OFFSET 4 ROWS FETCH NEXT 1 ROWS ONLY", r"[k] > N'o''\'", "'20240614'"),
+        ("postgresql", "OFFSET 4 ROWS FETCH NEXT 1 ROWS ONLY", "\"k\" > 'o''\\'", "'2024-06-14'"),
+        ("oracle", "OFFSET 4 ROWS FETCH NEXT 1 ROWS ONLY", "\"k\" > 'o''\\'", "DATE '2024-06-14'"),
+        ("mysql", "LIMIT 1 OFFSET 4", r"`k` > 'o''\\'", "'2024-06-14'"),
+    ],
+)
+def test_key_ranges_are_written_in_the_databases_dialect(monkeypatch, kind, paging, text, day):
+    asked, answers = [], iter([10, "o'\\", 10, date(2024, 6, 14)])
+    monkeypatch.setattr(jdbc, "_scalar", lambda *call: asked.append(call[-1]) or next(answers))
+    source = Database(f"jdbc:{kind}://db.example.com", connections=2)
+    assert jdbc._key_ranges(None, source, "t", "k")[-1] == text and asked[-1].endswith(paging)
+    assert jdbc._key_ranges(None, source, "t", "k")[-1].endswith(f" > {day}")
