@@ -10,17 +10,21 @@ from inspect import getdoc, signature
 from pathlib import Path
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldrx.jobs import JOB_GROUPS, JOBS
+from fieldrx.operators.change_points import SplitRules
 from fieldrx.operators.privacy import apply_opt_outs
+from fieldrx.plans.audits.snapshots import diff_snapshots, verify_snapshot
 from fieldrx.plans.models.outcomes import ADOPTION, LAPSE, score_prescribers
 from fieldrx.plans.publishing.run import PUBLISHING_ORDER, RunOptions
-from fieldrx.plans.publishing.writer_run import writer_run_status
+from fieldrx.plans.publishing.writer_run import workbook_versions, writer_run_status
+from fieldrx.plans.upkeep.closing import ClosedWeeks
 from fieldrx.plans.upkeep.fact_store import FactStore
 from fieldrx.plans.upkeep.ingest import DeliveredFacts
 from fieldrx.plans.upkeep.master import PrescriberMaster
-from fieldrx.plans.upkeep.snapshot import control_totals, snapshot_database
+from fieldrx.plans.upkeep.snapshot import control_totals, snapshot_database, store_snapshot
 from fieldrx.plans.upkeep.templates import store_templates, template_contents
 from fieldrx.plans.upkeep.totals import WeeklyTotals
 from fieldrx.session import build_session
@@ -38,6 +42,8 @@ from fieldrx.streaming.job import stream_table
 from fieldrx.streaming.prescriptions import NewWriterAlerts, TerritoryLeaders, TerritoryVolume
 from fieldrx.streaming.privacy import RestrictedPrescribers
 
+logger = logging.getLogger(__name__)
+
 # Streaming job -> its class and the tables that it reads as streams.
 STREAMS = {
     "territory_volume": (TerritoryVolume, ["rx_facts"]),
@@ -50,6 +56,12 @@ STREAMS = {
 }
 OUTCOMES = {outcome.name: outcome for outcome in (ADOPTION, LAPSE)}
 
+# A job's parameter -> the class that is made of its switches, and what they are called.
+SWITCHES = {
+    "options": (RunOptions, "switches of a weekly run"),
+    "rules": (SplitRules, "switches of the search for change points"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -73,12 +85,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report, a weekly run or an analysis."""
     job = JOBS[args.job]
-    names = [field.name for field in fields(RunOptions)]
-    switches = {name: _frozen(value) for name, value in vars(args).items() if name in names}
-    if switches and "options" not in signature(job).parameters:
-        raise InputError(f"{args.job} takes none of the switches of a weekly run")
-    offered = {"settings": _settings(spark, args), "options": RunOptions(**switches)}
-    folders = {"output_dir": args.output_dir, "stored_dir": args.stored_dir}
+    offered = {"settings": _settings(spark, args)}
+    for parameter, (kind, purpose) in SWITCHES.items():
+        names = [field.name for field in fields(kind)]
+        switches = {name: _frozen(value) for name, value in vars(args).items() if name in names}
+        if switches and parameter not in signature(job).parameters:
+            raise InputError(f"{args.job} takes none of the {purpose}")
+        offered[parameter] = kind(**switches)
+    folders = {name: getattr(args, name) for name in ("output_dir", "stored_dir", "published_dir")}
     return _call(job, spark=spark, data=_tables(spark, args), **folders, **offered)
 
 
@@ -88,6 +102,47 @@ def status(spark: SparkSession, args: Namespace) -> DataFrame:
     return areas.orderBy("published_in", "file_name")
 
 
+def versions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show which of the week's writer runs wrote each workbook, the latest rewrites first."""
+    areas = workbook_versions(spark, args.output_dir, _settings(spark, args).data_week)
+    return areas.orderBy(areas.written_in.desc(), "file_name")
+
+
+def close_week(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Roll the stored totals, ranks and new writers forward to the data week."""
+    settings = _settings(spark, args)
+    store = ClosedWeeks(spark, args.output_dir, settings)
+    arrivals = _read_batch(spark, args.input, "rx_facts") if args.input else None
+    store.close(_tables(spark, args), settings.data_week, arrivals)
+    return store.figures(settings.data_week)
+
+
+def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy input tables into a snapshot with checksums, and show their control totals."""
+    tables = _tables(spark, args)
+    chosen = {name: getattr(tables, name) for name in args.tables}
+    return control_totals(store_snapshot(spark, chosen, args.output_dir))
+
+
+def diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the rows by which two snapshots differ, and show their totals by record."""
+    return diff_snapshots(spark, args.old, args.new, args.tables, args.output_dir)
+
+
+def verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the days on which a snapshot's tables no longer match their checksums."""
+    return verify_snapshot(spark, args.input, args.tables)
+
+
+def unused_folders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders that earlier runs left in the fact store, for a retention job to remove."""
+    table = FactStore(spark, args.output_dir).table
+    _require(table)
+    folders = table.unused_folders()
+    logger.info("%d folder(s) are unused: %s", len(folders), " ".join(folders))
+    return spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+
+
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the coming quarter with the model that adoption_propensity or lapse_risk stored."""
     outcome, settings = OUTCOMES[args.outcome], _settings(spark, args)
@@ -192,23 +247,36 @@ def _parser() -> ArgumentParser:
     job.add_argument("job", choices=JOBS, metavar="JOB")
     job.add_argument("--output-dir", help="where the job stores its tables and files")
     job.add_argument("--stored-dir", help="cut a report from the summary tables stored here")
-    weekly = job.add_argument_group("switches of a weekly run", argument_default=SUPPRESS)
+    job.add_argument("--published-dir", help="audit the sheets that a weekly run published here")
+    weekly, splits = (
+        job.add_argument_group(title, argument_default=SUPPRESS) for _, title in SWITCHES.values()
+    )
     weekly.add_argument("--levels", nargs="+", choices=PUBLISHING_ORDER)
     weekly.add_argument("--message-levels", nargs="+", choices=PUBLISHING_ORDER)
     weekly.add_argument("--no-messages", dest="queue_messages", action="store_false")
     weekly.add_argument("--test-to", nargs="+", metavar="ADDRESS")
     for switch in ("headings-only", "resume", "one-region", "sunset-tab", "roster-file"):
         weekly.add_argument(f"--{switch}", action="store_true")
+    weekly.add_argument("--changes-only", action="store_true", help="skip unchanged workbooks")
+    splits.add_argument("--min-weeks", type=int, help="the length of the shortest stretch")
+    splits.add_argument("--cut-cost", type=float, help="the cost of a cut, in variances")
 
     add(status, "data-dir", "output-dir")
+    add(versions, "data-dir", "output-dir")
+    closing = add(close_week, "data-dir", "output-dir")
+    closing.add_argument("--input", help="the Parquet facts delivered since the last close")
+    copy = add(snapshot, "data-dir", "output-dir")
+    for sub in (copy, add(diff, "old", "new", "output-dir"), add(verify, "input")):
+        sub.add_argument("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")
     scoring = add(score, "data-dir", "model-dir")
     scoring.add_argument("outcome", choices=OUTCOMES)
-    for sub in (job, scoring):
+    for sub in (job, scoring, closing, copy):
         stores = sub.add_argument_group("stored tables to use in place of those of the data folder")
         stores.add_argument("--facts", metavar="DIR", help="the folder that 'ingest' keeps")
         stores.add_argument("--fact-store", metavar="DIR", help="that of 'store-facts'")
         stores.add_argument("--master", metavar="DIR", help="the folder that 'merge-master' keeps")
         stores.add_argument("--opt-outs", metavar="DIR", help="that of 'stream privacy_flags'")
+        stores.add_argument("--mart", metavar="DIR", help="that of 'run prescriber_mart'")
 
     streaming = add(stream, "data-dir", "inbox", "output-dir")
     streaming.add_argument("job", choices=STREAMS)
@@ -217,6 +285,7 @@ def _parser() -> ArgumentParser:
     copying = add(extract, "database", "output-dir")
     copying.add_argument("tables", nargs="+", metavar="TABLE[=NAME_IN_DATABASE]")
     add(store_facts, "data-dir", "batch", "input", "output-dir")
+    add(unused_folders, "output-dir")
     add(merge_totals, "batch", "input", "output-dir")
     add(merge_master, "data-dir", "batch", "input", "output-dir")
     add(load_rosters, "input", "output-dir")
@@ -239,6 +308,8 @@ def _job_list() -> str:
 def _tables(spark: SparkSession, args: Namespace) -> Tables:
     """The data folder's tables, except for those that the command line takes from a store."""
     tables = Tables(spark, args.data_dir)
+    if args.mart:
+        tables = tables.with_mart(args.mart)
     if args.facts:
         tables = tables.replacing(rx_facts=DeliveredFacts(spark, args.facts).accepted())
     if args.fact_store:

@@ -1,15 +1,15 @@
 """The jobs that can be run as ``job(spark, data)``, by subject and by name."""
 
-from fieldrx.plans.audits import inputs, privacy, totals
+from fieldrx.plans.audits import inputs, masking, privacy, totals
 from fieldrx.plans.call_plan import planning
 from fieldrx.plans.call_plan import reports as call_plan_reports
 from fieldrx.plans.calls import log, network, response
-from fieldrx.plans.identity import records
+from fieldrx.plans.identity import records, zips
 from fieldrx.plans.market import areas as market_areas
-from fieldrx.plans.market import dynamics, rankings, sketches, workload
-from fieldrx.plans.models import call_effects, forecast, outcomes, profiles, uplift
+from fieldrx.plans.market import dynamics, rankings, shifts, sketches, workload
+from fieldrx.plans.models import call_effects, forecast, outcomes, profiles, trial, uplift
 from fieldrx.plans.publishing import call_plan_run, exports, feeds, outbox, reissue, writer_run
-from fieldrx.plans.upkeep import ingest, master
+from fieldrx.plans.upkeep import closing, ingest, mart, master
 from fieldrx.plans.writers import areas, detail, reports, steps
 
 JOB_GROUPS = {
@@ -40,6 +40,8 @@ JOB_GROUPS = {
     "The steps behind the writer reports": (
         detail.ranked_detail,
         detail.call_counts,
+        closing.weekly_roll_forward,
+        mart.prescriber_mart,
         detail.labelled_month_volumes,
         areas.area_hierarchy,
         areas.workbook_sheets,
@@ -65,11 +67,15 @@ JOB_GROUPS = {
         master.prescriber_history,
         records.prescriber_identity_clusters,
         records.similar_prescriber_records,
+        zips.unaligned_zip_proposals,
+        zips.proposed_territory_gains,
     ),
     "Audits": (
         inputs.source_integrity_audit,
         inputs.plan_master_audit,
         privacy.missed_opt_outs,
+        masking.masked_volume_bounds,
+        masking.masking_exposure,
         totals.reporting_period_totals,
         totals.report_reconciliation,
         totals.late_data_restatement,
@@ -83,6 +89,9 @@ JOB_GROUPS = {
         rankings.rank_history_backfill,
         rankings.market_deciles,
         dynamics.trend_transitions,
+        shifts.volume_change_points,
+        shifts.change_point_quality,
+        shifts.trend_evidence,
         dynamics.product_switching,
         dynamics.new_writer_retention,
         dynamics.lapsed_writers,
@@ -109,6 +118,8 @@ JOB_GROUPS = {
         call_effects.call_response_model,
         uplift.call_uplift,
         uplift.call_allocation,
+        trial.call_trial_effects,
+        trial.uplift_qini,
     ),
 }
 

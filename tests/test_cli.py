@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from itertools import count
 
 import pytest
 
@@ -135,3 +136,30 @@ def test_a_stored_model_scores_the_coming_quarter(spark, tmp_path):
     folders = ["--data-dir", data, "--model-dir", str(tmp_path), "--save", f"{tmp_path}/scores"]
     main(["score", "lapse", *folders])
     assert values(spark.read.parquet(folders[-1])) == [("writer", pytest.approx(1 / 3))]
+
+
+def test_closing_snapshots_and_retention_have_commands(spark, tmp_path):
+    facts = [fact("a", "2024-06-03", 1, loaded_at="2024-06-12"), fact("a", "2024-06-10", 2)]
+    known = {"prescribers": [{"rel_id": "a"}], **calendar_tables()}
+    early = write_tables(tmp_path / "early", rx_facts=facts[:1], **known)
+    data = write_tables(tmp_path / "data", rx_facts=facts, **known)
+    saved = (f"{tmp_path}/result{number}" for number in count())
+
+    def result(*arguments: str):
+        main([*arguments, "--save", path := next(saved)])
+        return spark.read.parquet(path)
+
+    closing = ["close-week", "--data-dir", early, "--output-dir", f"{tmp_path}/closed"]
+    result(*closing, "--data-week", "2024-06-07")
+    assert values(result(*closing, "--input", f"{data}/rx_facts.parquet"), "focus_trx") == [(3,)]
+
+    result("snapshot", "rx_facts", "--data-dir", early, "--output-dir", f"{tmp_path}/old")
+    assert result("verify", "rx_facts", "--input", f"{tmp_path}/old").isEmpty()
+    folders = ["--old", f"{tmp_path}/old", "--new", data, "--output-dir", f"{tmp_path}/changes"]
+    assert values(result("diff", "rx_facts", *folders)) == [("rx_facts", "a", 0, 1, None)]
+
+    store, batch = ["--output-dir", f"{tmp_path}/store"], ["--input", f"{early}/rx_facts.parquet"]
+    for name in ("first", "second"):
+        result("store-facts", "--data-dir", data, "--batch", name, *batch, *store)
+    ((unused,),) = values(result("unused-folders", *store).where("folder LIKE '%part=%'"))
+    assert unused.endswith("part=active-202406") and spark.read.parquet(unused).count() == 1
