@@ -28,13 +28,13 @@ def filter_rows(keys: int, max_bytes: int) -> int:
     return rows if rows * _ROW_BITS >= keys * MIN_BITS_PER_KEY else 0
 
 
-def might_match(table: DataFrame, keys: DataFrame, rows: int) -> DataFrame:
-    """The rows of ``table`` that agree with one of ``keys`` in its columns, and a few others."""
+def screen(table: DataFrame, keys: DataFrame, rows: int, how: str) -> DataFrame:
+    """A semi- or anti-join on the columns of ``keys``, in which a few other rows match too."""
     row, word, bits = _place(keys.columns, rows)
     words = (F.bit_or(F.when(word == at, bits)) for at in range(ROW_WORDS))
     bloom = keys.groupBy(row.alias("_row")).agg(F.array(*words).alias("_words"))
     has_bits = F.get("_words", word).bitwiseAND(bits) == bits
-    return table.join(F.broadcast(bloom), (F.col("_row") == row) & has_bits, "left_semi")
+    return table.join(F.broadcast(bloom), (F.col("_row") == row) & has_bits, how)
 
 
 def _place(columns: Sequence[str], rows: int) -> tuple[Column, Column, Column]:

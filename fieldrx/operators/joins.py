@@ -66,12 +66,11 @@ class KeyFilter:
         Keys too many to broadcast are sent as a Bloom filter. If even that would be too large,
         only the range of the first key thins the table.
         """
-        limit = broadcast_bytes(table.sparkSession)
-        if self._stored[1]["size"] <= limit:
-            return self.matching(table)
-        in_range = table.where(F.col(self.keys[0]).between(*self.bounds))
-        rows = bloom.filter_rows(self.count, limit)
-        return bloom.might_match(in_range, self.rows.select(*self.keys), rows) if rows else in_range
+        return self._screen(table.where(F.col(self.keys[0]).between(*self.bounds)), "left_semi")
+
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like ``thinning``, and also the other rows, none of which has one of the keys."""
+        return self._screen(table, "left_semi"), self._screen(table, "left_anti")
 
     def sharing(self, table: DataFrame, *columns: str) -> DataFrame:
         """The rows of ``table`` that agree with one of the keys in just these ``columns``."""
@@ -81,6 +80,14 @@ class KeyFilter:
         """The rows of ``table`` that have none of the keys."""
         return table.join(self._values(self.keys), self.keys, "left_anti")
 
+    def _screen(self, table: DataFrame, how: str) -> DataFrame:
+        limit = broadcast_bytes(table.sparkSession)
+        if self._stored[1]["size"] <= limit:
+            return table.join(self._values(self.keys), self.keys, how)
+        if rows := bloom.filter_rows(self.count, limit):
+            return bloom.screen(table, self.rows.select(*self.keys), rows, how)
+        return table if how == "left_semi" else table.limit(0)
+
     def _values(self, columns: Sequence[str]) -> DataFrame:
         return broadcast_if_small(self.rows.select(*columns), self._stored[1]["size"])
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import tempfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -25,6 +27,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 # While several tables of a folder are being replaced, this file says where the earlier ones go.
 SWAP_JOURNAL = "_swapping"
 
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -64,12 +68,25 @@ def write_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[s
     Loops use this. A checkpoint inherits the size estimate of its plan, which every pass of a
     self-join squares, whereas a table tells Spark its true size.
     """
-    observation, path = Observation(), output_folder(df.sparkSession)
+    observation, scratch = Observation(), _SCRATCH.get()
+    path = f"{scratch}/{uuid4().hex}" if scratch else output_folder(df.sparkSession)
     observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
     observed.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder that is removed afterwards. Meanwhile ``write_measured`` writes into it."""
+    folder = output_folder(spark)
+    outer = _SCRATCH.set(folder)
+    try:
+        yield folder
+    finally:
+        _SCRATCH.reset(outer)
+        remove_own_folder(spark, folder)
+
+
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     stored, measured = checkpoint_measured(df, rows=F.count("*"))
     return stored, measured["rows"]
