@@ -5,6 +5,7 @@ about its form, such as that over a third of its words open with a capital.
 Scoring shuffles nothing.
 """
 
+import logging
 import string
 
 import numpy as np
@@ -17,12 +18,17 @@ from fieldrx.llm.hashing import SHAPES, word_blocks, word_tokens
 from fieldrx.llm.ordinal_regression import OrdinalModel, fit_ordinal
 from fieldrx.storage import checkpoint_counted
 
+logger = logging.getLogger(__name__)
+
 TOXIC, JUNK, GOOD = 0, 1, 2
 
 MAX_RATINGS = 10_000
 MAX_FEATURES = 5_000_000
 MIN_TAIL = 0.5
 
+# A text with more than this share of the sample's features would crowd out too many others.
+MAX_TEXT_SHARE = 0.01
+
 STEM_BYTES = 6
 SHARE_STEPS = np.array([0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 LENGTH_STEPS = np.array([5, 10, 15, 20, 30, 50, 100])
@@ -48,10 +54,12 @@ def train_grader(
     """Fit on an even sample of the documents that have a whole-number ``grade`` in ``ratings``.
 
     The sample ends at ``max_ratings`` documents or ``max_features`` features in all. Ratings with
-    a null are ignored, and a document rated twice has its lower grade.
+    a null or of other documents are ignored, and a document rated twice has its lower grade. If
+    fewer than two grades remain, there is nothing to learn and a warning is logged.
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id")
+    complete = ratings.select("doc_id", "grade").dropna()
+    rated = complete.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
     rated, count = checkpoint_counted(rated.agg(F.min("grade").alias("grade")))
     thinned = rated.where(F.hash("doc_id") % max(count // (2 * max_ratings), 1) == 0)
     sample = thinned.orderBy(*draw).limit(max_ratings)
@@ -61,10 +69,14 @@ def train_grader(
         return [(text_features(text),) for text in group]
 
     rows = annotate(texts, describe, "features array<int>", ["doc_id", "grade"]).distinct()
+    rows = rows.where(F.size("features") <= MAX_TEXT_SHARE * max_features)
     so_far = F.sum(F.size("features")).over(Window.orderBy(*draw, "features"))
     rows = rows.orderBy(*draw, "features").limit(max_ratings).withColumn("so_far", so_far)
     table = rows.where(F.col("so_far") <= max_features).toArrow()
-    return fit_ordinal(list(table["features"].to_numpy()), table["grade"].to_numpy())
+    model = fit_ordinal(list(table["features"].to_numpy()), table["grade"].to_numpy())
+    level = logging.INFO if len(model.grades) > 1 else logging.WARNING
+    logger.log(level, "Fitted on %d documents with %d grade(s)", len(table), len(model.grades))
+    return model
 
 
 def grade_documents(
@@ -73,7 +85,9 @@ def grade_documents(
     """``doc_id``, ``expected_grade``, ``tail_probability`` of at least ``min_grade``, and ``kept``.
 
     A document is kept if that probability reaches ``min_tail``. A null text is graded as an empty
-    one. A model that saw no ratings gives null for both figures and keeps everything.
+    one, and a long one by all its words. A model that saw no ratings gives null for both figures
+    and keeps everything. Every row, repeated or without an id, gives one result row, so no rows
+    give none. Other columns are ignored.
     """
     scorer = per_worker(docs.sparkSession, OrdinalModel, *vars(model).values())
 

@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldrx.llm import ordinal_regression, queries
 from fieldrx.llm.corpus import read_table
 from fieldrx.llm.grading import GOOD, grade_documents, ratings_from_labels, train_grader
 from fieldrx.llm.ordinal_regression import fit_ordinal
-from tests.llm.corpora import frame, odd_rows
+from tests.llm.corpora import frame, odd_rows, prose
 from tests.support import values
 
 
@@ -44,3 +45,49 @@ def test_too_few_grades_to_learn_from(spark, ratings, expected):
     docs = frame(spark, odd_rows(), clashing=True)
     model = train_grader(docs, spark.createDataFrame(ratings, "doc_id long, grade int"))
     assert values(grade_documents(docs, model).drop("doc_id")) == [expected] * len(odd_rows())
+
+
+def test_the_fit_equals_dense_proximal_descent(monkeypatch):
+    monkeypatch.setattr(ordinal_regression, "TOLERANCE", 1e-10)
+    rng = np.random.default_rng(1)
+    present = rng.random((600, 8)) < 0.3
+    latent = present @ [2, -1.5, 1, 0.2, 0, 0, 0, 0] + rng.logistic(size=600)
+    grades = np.searchsorted([-0.5, 1.0], latent)
+
+    def loss(terms: np.ndarray) -> float:
+        edges, scores = np.r_[-np.inf, terms[8:], np.inf], present @ terms[:8]
+        upper, lower = (1 / (1 + np.exp(scores - edges[grades + side])) for side in (1, 0))
+        return -np.log(upper - lower).sum()
+
+    terms, penalties = np.r_[np.zeros(9), 1.0], np.r_[np.sqrt(present.sum(axis=0)), 0, 0]
+    for _ in range(ordinal_regression.FITS):
+        shrink = np.where(terms == 0, 1, ordinal_regression.RELAXED) * penalties / 600
+        for _ in range(600):
+            slopes = [(loss(terms + by) - loss(terms - by)) / 2e-6 for by in 1e-6 * np.eye(10)]
+            moved = terms - np.array(slopes) / 600
+            terms = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+
+    model = fit_ordinal([np.flatnonzero(row) for row in present], grades)
+    found = [*(model.score(np.array([feature])) for feature in range(8)), *model.thresholds]
+    assert found == pytest.approx(terms, abs=1e-3)
+
+
+def test_foreign_ratings_and_a_huge_text_take_no_rows_from_the_sample(spark, caplog):
+    huge = " ".join(f"w{number}" for number in range(150_000))
+    docs = frame(spark, [(n, prose(n, 40)) for n in range(200)] + [(200, huge)])
+    ratings = spark.range(300_000).selectExpr("id AS doc_id", "int(id % 3) AS grade")
+    with caplog.at_level("INFO", "fieldrx"):
+        model = train_grader(docs, ratings, max_ratings=500, max_features=100_000)
+        train_grader(docs, ratings.where("doc_id > 200"))
+    assert [(record.levelname, *record.args) for record in caplog.records] == [
+        ("INFO", 200, 3),
+        ("WARNING", 0, 0),
+    ]
+    assert grade_documents(docs, model).dropna().count() == 201
+
+
+def test_the_report_grades_every_document_and_drops_the_toxic(spark, sample_dir):
+    report = queries.quality_grades(spark, sample_dir)
+    toxic = report.join(read_table(spark, sample_dir, "labels").where("toxic = 1"), "doc_id")
+    assert report.count() == read_table(spark, sample_dir, "documents").count()
+    assert toxic.where("kept").count() < 0.1 * toxic.count()
