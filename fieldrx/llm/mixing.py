@@ -1,9 +1,13 @@
 """Interleave sources at target weights by Pfair scheduling, in Spark SQL expressions alone.
 
-A source's documents are shuffled and cut into blocks. Block j of a source with weight w is released
-at slot floor(j / w) and due before slot ceil((j + 1) / w), and each slot goes to the released block
-with the earliest deadline. After any number of slots, every source is then less than one block from
-its share.
+Each source gets a quota of documents in proportion to its weight. One that has too few gives all it
+has, and the rest of its weight goes to the others. A quota is drawn at random and cut into blocks.
+Of n slots, block j of b is released at floor(j * n / b) and due before ceil((j + 1) * n / b), and
+each slot goes to the released block with the earliest deadline. After any number of slots, every
+source is then less than one block from its share.
+
+Sources with equally many blocks take turns within each of those windows. Fewer than sqrt(2n) such
+classes exist, so however many sources there are, few blocks ever compete for one slot.
 
 The blocks are scheduled from counts alone. The documents are shuffled once, into buckets that
 number them and hold the slots of their blocks.
@@ -16,18 +20,19 @@ from pyspark.sql import functions as F
 
 from fieldrx.llm.corpus import whole_row
 from fieldrx.llm.deadlines import earliest_deadline_first
-from fieldrx.operators.ranking import sum_before
+from fieldrx.operators.ranking import number_rows, sum_before, total_before
 from fieldrx.storage import broadcast_if_small, checkpoint, checkpoint_measured, size_in_bytes
 
 BLOCK_DOCS = 4
 TEMPERATURE = 2.0
-MAX_BOOST = 2.0
 
-# Shares are counted in so many parts. That is as fine as a double, and exact for simple fractions.
-PARTS = 720_720 * 10**9
-MIN_SHARE = 1e-9
+# A mixture without a given size grows until the sources that it has used up hold this share of the
+# documents. Small sources thus cannot end it, and large ones keep their exact proportions.
+USED_UP = 0.25
+
+SCHEDULE = ("weight", "share", "block", "release", "deadline", "slot", "position", "selected")
 
-SCHEDULE = ("weight", "block", "release", "deadline", "slot", "position", "selected")
+_FRACTIONS = 2**20
 
 
 def fixed_weights(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
@@ -39,21 +44,14 @@ def fixed_weights(spark: SparkSession, weights: Mapping[str | None, float]) -> D
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def tempered_weights(
-    docs: DataFrame, temperature: float = TEMPERATURE, max_boost: float = MAX_BOOST
-) -> DataFrame:
-    """Weights that flatten the sources' sizes to the power 1 / ``temperature``.
+def tempered_weights(docs: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+    """Weights that flatten the sources' sizes to the power 1 / ``temperature``, and add up to 1.
 
-    None is raised beyond ``max_boost`` times its natural share, or a tiny source would run out at
-    once and end the mixture. Null is a source like any other.
+    Null is a source like any other.
     """
     flat = F.pow("count", 1 / temperature)
-    sizes, total = checkpoint_measured(
-        docs.groupBy("source").count(), flat=F.sum(flat), docs=F.sum("count")
-    )
-    natural = F.col("count") / (total["docs"] or 1)
-    weight = F.least(flat / (total["flat"] or 1), max_boost * natural)
-    return sizes.select("source", weight.alias("weight"))
+    sizes, total = checkpoint_measured(docs.groupBy("source").count(), flat=F.sum(flat))
+    return sizes.select("source", (flat / (total["flat"] or 1)).alias("weight"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options: int) -> DataFrame:
@@ -65,53 +63,59 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **options: int) -> DataFram
 def schedule_sources(docs: DataFrame, weights: DataFrame, **options: int) -> DataFrame:
     """Every row of ``docs`` with the columns ``SCHEDULE``, which replace any of the same name.
 
-    ``weights`` has a ``source`` and a ``weight`` on any scale. The result's ``weight`` is the
-    source's share, at least ``MIN_SHARE``. ``block`` counts a source's blocks of ``block_docs``
-    documents from 0 in an order drawn from ``seed``; only the last may be short. Equal deadlines go
-    by the source's name. ``position`` orders the documents of the mixture. The mixture ends where a
-    source would need a block that it lacks, and later rows are not ``selected``.
+    ``weights`` has a ``source`` and a ``weight`` on any scale. The option ``size`` is the number of
+    rows to be ``selected``; see ``USED_UP`` for the default. In the result, ``weight`` is the
+    source's target share and ``share`` the one realised. ``block`` counts a source's blocks of at
+    most ``block_docs`` documents from 0, in an order drawn from ``seed``. Equal deadlines go by the
+    source's name, and ``position`` orders the mixture. A row that is not selected has no slot.
 
-    Rows of a source without a positive weight have no slot and are not selected, and the weight of
-    a source without rows is ignored. Repeated rows each get a position of their own.
+    A source without a positive weight gives no rows, and the weight of one without rows is ignored.
+    Repeated rows each count, as does a text of any length or none. No rows give an empty result.
     """
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in SCHEDULE]
     return _schedule(docs, weights, **options).select(*kept, *SCHEDULE)
 
 
+def mixture_shares(docs: DataFrame, weights: DataFrame, size: int | None = None) -> DataFrame:
+    """Each source's target and realised share of a mixture, and its rows taken and left out."""
+    sizes = checkpoint(docs.groupBy(_origin()).agg(F.count("*").alias("docs")))
+    planned = sizes.join(_quotas(sizes, weights, size)[0], ["origin", "docs"], "left").fillna(0)
+    return planned.selectExpr(
+        "origin.source",
+        "weight AS target_share",
+        "share AS realised_share",
+        "quota AS taken",
+        "docs - quota AS left_out",
+    )
+
+
 def _schedule(
-    docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    size: int | None = None,
+    block_docs: int = BLOCK_DOCS,
+    seed: int = 0,
 ) -> DataFrame:
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
     rows = docs.select(_origin(), F.xxhash64(F.lit(seed), *identity).alias("draw"), whole_row(docs))
-    sources = _shares(rows.groupBy("origin").agg(F.count("*").alias("docs")), weights)
-    sources = sources.withColumn("blocks", _div(F.col("docs") + block_docs - 1, block_docs))
+    quotas, count = _quotas(rows.groupBy("origin").agg(F.count("*").alias("docs")), weights, size)
+    cut = quotas.withColumn("blocks", _div(F.col("quota") + block_docs - 1, block_docs))
+    classes = cut.groupBy("blocks").agg(F.count("*").alias("peers"))
+    sources = number_rows(cut, ["blocks"], ["origin"], "turn", 0, count).join(classes, "blocks")
     sources, total = checkpoint_measured(
-        sources,
-        parts=F.sum("parts"),
-        longest=F.max((F.col("blocks") + 2) / F.col("parts")),
-        bytes=size_in_bytes(sources.schema),
+        sources, slots=F.sum("blocks"), bytes=size_in_bytes(sources.schema)
     )
-    whole, by_origin = total["parts"] or 1, broadcast_if_small(sources, total["bytes"])
+    slots, by_origin = total["slots"] or 1, broadcast_if_small(sources, total["bytes"])
 
     # A source of n rows is sorted in sqrt(n) separate buckets.
     bucket = F.coalesce(F.pmod("draw", F.ceil(F.sqrt("docs"))), "draw")
     rows = rows.join(by_origin, "origin", "left").withColumn("bucket", bucket)
-    pieces = _pieces(rows.where(F.col("parts").isNotNull()), block_docs)
-
-    # Each source also asks for one block more than it has. The first of those ends the mixture.
-    present = pieces.where(F.col("block") * block_docs >= F.col("first"))
-    blocks = present.select("origin", "parts", "block", F.lit(False).alias("lacking")).union(
-        sources.select("origin", "parts", "blocks", F.lit(True))
-    )
-    slots, mixture = checkpoint_measured(
-        earliest_deadline_first(_jobs(blocks, whole), int((total["longest"] or 1) * whole) + 1),
-        end=F.min(F.when(F.col("lacking"), F.col("slot"))),
-    )
-    timing = F.struct("weight", "release", "deadline", "slot").alias("timing")
-    timed = pieces.join(slots.select("job.*", timing), ["origin", "block"])
-    return _seat(rows, timed, block_docs).withColumn(
-        "selected", F.coalesce(F.col("slot") < F.lit(mixture["end"]), F.lit(False))
-    )
+    pieces = _pieces(rows.where("quota > 0"))
+    opened = pieces.where((F.col("first") == 0) | (F.col("block") > _block(F.col("first") - 1)))
+    served = earliest_deadline_first(_jobs(opened, slots), slots)
+    timing = F.struct("release", "deadline", "slot").alias("timing")
+    timed = pieces.join(checkpoint(served.select("job.*", timing)), ["origin", "block"])
+    return _seat(rows, timed, block_docs).withColumn("selected", F.col("slot").isNotNull())
 
 
 def _origin() -> Column:
@@ -122,38 +126,76 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _shares(sizes: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each source that has both ``docs`` and a weight, with its share in ``parts``."""
+def _exact(number: Column) -> Column:
+    """A whole number whose product with another cannot overflow."""
+    return number.cast("decimal(19, 0)")
+
+
+def _block(number: Column) -> Column:
+    """The block of a source's document with that number. Its blocks differ by at most one row."""
+    return F.when(number < F.col("quota"), _div(_exact(number) * F.col("blocks"), F.col("quota")))
+
+
+def _quotas(sizes: DataFrame, weights: DataFrame, size: int | None) -> tuple[DataFrame, int]:
+    """The ``weight``, ``quota`` and ``share`` of the sources with a weight, and their number."""
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < float("inf")))
     targets = usable.groupBy(_origin()).agg(F.sum(weight).alias("weight"))
-    sources, total = checkpoint_measured(sizes.join(targets, "origin"), weight=F.sum("weight"))
-    share = F.greatest(F.col("weight") / (total["weight"] or 1), F.lit(MIN_SHARE))
-    return sources.select("origin", "docs", F.rint(share * PARTS).cast("long").alias("parts"))
+    sources, total = checkpoint_measured(
+        sizes.join(targets, "origin").withColumn("everyone", F.lit(0)),
+        count=F.count("*"),
+        docs=F.coalesce(F.sum("docs"), F.lit(0)),
+        weight=F.sum("weight"),
+    )
+    sources, count = sources.withColumn("weight", weight / (total["weight"] or 1)), total["count"]
+    wanted = F.least("docs", weight * _level(sources, count, total["docs"], size))
+
+    # Each source hands what it rounds off to the next, so that the quotas add up to the size.
+    fraction = F.round((wanted - F.floor(wanted)) * _FRACTIONS).cast("long")
+    sources = sources.withColumn("fraction", fraction)
+    carried = total_before(sources, ["everyone"], ["origin"], "fraction", "carry", count)
+    rounded_up = _div((F.col("carry") + _FRACTIONS // 2) % _FRACTIONS + fraction, _FRACTIONS)
+    quotas, mixture = checkpoint_measured(
+        carried.select("origin", "docs", "weight", (F.floor(wanted) + rounded_up).alias("quota")),
+        size=F.sum("quota"),
+    )
+    return quotas.withColumn("share", F.col("quota") / (mixture["size"] or 1)), count
+
+
+def _level(sources: DataFrame, count: int, docs: int, size: int | None) -> float:
+    """How many documents a weight of 1 stands for, among the sources that have enough."""
+    lasts = F.try_divide("docs", "weight")
+    for name in ("docs", "weight"):
+        longest_first = [lasts.desc(), "origin"]
+        sources = total_before(sources, ["everyone"], longest_first, name, f"later_{name}", count)
+    used_up = docs - F.col("later_docs") - F.col("docs")
+    if size is None:
+        level = F.when(used_up < USED_UP * docs, lasts)
+    else:
+        level = F.try_divide(size - used_up, F.col("later_weight") + F.col("weight"))
+    return max(sources.agg(F.max(level)).first()[0] or 0.0, 0.0)
 
 
-def _pieces(rows: DataFrame, block_docs: int) -> DataFrame:
+def _pieces(rows: DataFrame) -> DataFrame:
     """Each ``block`` that a ``bucket`` has rows of, with the bucket's ``first`` number."""
-    sizes = rows.groupBy("origin", "parts", "bucket").count()
+    sizes = rows.groupBy("origin", "quota", "blocks", "turn", "peers", "bucket").count()
     buckets = sizes.withColumn("first", sum_before("count", ["origin"], ["bucket"]))
-    first, last = F.col("first"), F.col("first") + F.col("count") - 1
-    blocks = F.sequence(_div(first, block_docs), _div(last, block_docs))
+    first, last = F.col("first"), F.least(F.col("first") + F.col("count"), "quota") - 1
     # A bucket is one row that unfolds into many, so it gets a number of tasks that won't shrink.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
-    dealt = checkpoint(buckets.repartition(tasks, "origin", "bucket"))
-    return dealt.withColumn("block", F.explode(blocks))
+    dealt = checkpoint(buckets.where("first < quota").repartition(tasks, "origin", "bucket"))
+    return dealt.withColumn("block", F.explode(F.sequence(_block(first), _block(last))))
 
 
-def _jobs(blocks: DataFrame, whole: int) -> DataFrame:
-    """The window of each block, in exact arithmetic, for shares out of ``whole`` parts."""
-    parts, earned = F.col("parts"), F.col("block").cast("decimal(19, 0)") * whole
+def _jobs(blocks: DataFrame, slots: int) -> DataFrame:
+    """The window of each block: its source's ``turn`` of the one that it shares with its peers."""
+    turns = F.col("blocks") * F.col("peers")
+    earned = _exact(F.col("block") * F.col("peers") + F.col("turn")) * slots
     return blocks.select(
         F.struct("origin", "block").alias("job"),
-        _div(earned, parts).alias("release"),
-        _div(earned + whole + parts - 1, parts).alias("deadline"),
-        (parts / whole).alias("weight"),
-        "lacking",
+        _div(earned, turns).alias("release"),
+        _div(earned + slots + turns - 1, turns).alias("deadline"),
     )
 
 
@@ -162,7 +204,7 @@ def _seat(rows: DataFrame, pieces: DataFrame, block_docs: int) -> DataFrame:
 
     The pieces are sorted in among the rows, since a join by block would shuffle the texts again.
     """
-    both = rows.select("origin", "bucket", "draw", "row").unionByName(
+    both = rows.drop("docs", "turn", "peers").unionByName(
         pieces.select("origin", "bucket", "first", "block", "timing"), allowMissingColumns=True
     )
     rest = F.to_json(F.col("row").dropFields("text"))
@@ -172,8 +214,8 @@ def _seat(rows: DataFrame, pieces: DataFrame, block_docs: int) -> DataFrame:
     position = F.col("timing.slot") * block_docs + F.col("number") % block_docs
     return (
         both.withColumn("number", number)
-        .withColumn("block", F.coalesce("block", _div(F.col("number"), block_docs)))
+        .withColumn("block", F.coalesce("block", _block(F.col("number"))))
         .withColumn("timing", F.max("timing").over(Window.partitionBy("origin", "bucket", "block")))
         .where(F.col("draw").isNotNull())
-        .select("row", "block", "timing.*", position.alias("position"))
+        .select("row", "weight", "share", "block", "timing.*", position.alias("position"))
     )

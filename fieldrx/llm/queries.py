@@ -85,6 +85,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.schedule_sources(docs, mixing.tempered_weights(docs))
 
 
+def source_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's target and realised share of that mixture, and how many rows it leaves out."""
+    docs = _documents(spark, data_dir)
+    return mixing.mixture_shares(docs, mixing.tempered_weights(docs))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether the quality rules keep it."""
     return quality_rules.measure_documents(_documents(spark, data_dir))
@@ -162,6 +168,7 @@ JOBS = (
     repeated_passages,
     quality_grades,
     source_mixture,
+    source_shares,
     rule_verdicts,
     near_duplicates,
     bpe_round_trip,

@@ -8,15 +8,23 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldrx.llm.deadlines import earliest_deadline_first
-from fieldrx.llm.mixing import fixed_weights, mix_sources, schedule_sources, tempered_weights
+from fieldrx.llm import queries
+from fieldrx.llm.deadlines import TIER_LEVELS, earliest_deadline_first
+from fieldrx.llm.mixing import (
+    SCHEDULE,
+    fixed_weights,
+    mix_sources,
+    mixture_shares,
+    schedule_sources,
+    tempered_weights,
+)
 from tests.llm.corpora import frame, odd_rows
 from tests.support import by_key, final_plan, values
 
 
 def sources(spark, sizes):
     names = [name for name, size in sizes.items() for _ in range(size)]
-    return spark.range(1).select(F.posexplode(F.lit(names)).alias("doc_id", "source"))
+    return spark.createDataFrame(pa.table({"doc_id": range(len(names)), "source": names}))
 
 
 def slot_by_slot(windows):
@@ -49,51 +57,95 @@ def test_no_source_is_ever_a_block_from_its_share(spark):
     # Sorting by deadline alone would let the heavy source run four blocks ahead here.
     weights = {"heavy": 50, "a": 13, "b": 11, "c": 10, "d": 9, None: 7}
     docs = sources(spark, dict.fromkeys(weights, 100) | {"heavy": 700, "unwanted": 5})
-    schedule = schedule_sources(docs, fixed_weights(spark, weights), block_docs=3)
+    schedule = schedule_sources(docs, fixed_weights(spark, weights), size=600, block_docs=3)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(schedule))
     rows = schedule.collect()
     assert sorted(row.doc_id for row in rows) == list(range(1_205))
     assert {(row.slot, row.selected) for row in rows if row.source == "unwanted"} == {(None, False)}
 
-    rows = [row for row in rows if row.source != "unwanted"]
+    rows = [row for row in rows if row.selected]
     assert len({row.position for row in rows}) == len(rows)
     assert all(row.release <= row.slot < row.deadline for row in rows)
-    assert all(row.weight == weights[row.source] / 100 for row in rows)
+    assert all(row.weight == row.share == weights[row.source] / 100 for row in rows)
 
-    slots, served = sorted({(row.slot, row.source) for row in rows if row.selected}), Counter()
+    slots, served = sorted({(row.slot, row.source) for row in rows}), Counter()
     for time, (slot, source) in enumerate(slots, 1):
         served[source] += 1
         assert slot == time - 1
         assert all(abs(served[name] - Fraction(w * time, 100)) < 1 for name, w in weights.items())
-    assert served["a"] == 34 and len(slots) > 200
+    assert served["a"] == 26 and len(slots) == 200
 
 
 def test_light_sources_and_uneven_weights_keep_their_own_bound(spark):
     sizes = {"big": 3_000, "other": 700} | {f"tiny{n}": 1 + n % 3 for n in range(40)}
     targets = {name: size**1.01 for name, size in sizes.items()}
     shares = {name: target / sum(targets.values()) for name, target in targets.items()}
-    docs = spark.createDataFrame(pa.table({"source": [*Counter(sizes).elements()]}))
-    docs = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    docs = sources(spark, sizes)
     rows = schedule_sources(docs, fixed_weights(spark, targets), block_docs=1).collect()
     assert {row.source: row.weight for row in rows} == pytest.approx(shares, abs=1e-13)
-
-    asked_for = [(name, block) for name, size in sizes.items() for block in range(size + 1)]
-    windows = {(n, b): (floor(b / shares[n]), ceil((b + 1) / shares[n])) for n, b in asked_for}
-    slots = slot_by_slot(windows)
-    end = min(slots.pop(lacking) for lacking in sizes.items())
-    found = {(r.source, r.block): (r.release, r.deadline, r.slot, r.selected) for r in rows}
-    assert found == {job: (*windows[job], slot, slot < end) for job, slot in slots.items()}
+    quotas, level = Counter(row.source for row in rows if row.selected), 3_000 / shares["big"]
+    assert all(abs(quotas[name] - share * level) < 1 for name, share in shares.items())
+
+    windows = {}
+    for name, quota in quotas.items():
+        peers = sorted(other for other in quotas if quotas[other] == quota)
+        step = Fraction(quotas.total(), quota * len(peers))
+        for block in range(quota):
+            turn = block * len(peers) + peers.index(name)
+            windows[name, block] = floor(turn * step), ceil((turn + 1) * step)
+    found = {(r.source, r.block): (r.release, r.deadline, r.slot) for r in rows if r.selected}
+    assert found == {job: (*windows[job], slot) for job, slot in slot_by_slot(windows).items()}
 
     mixture, served = sorted((row.slot, row.source) for row in rows if row.selected), Counter()
     for time, (_, source) in enumerate(mixture, 1):
         served[source] += 1
-        assert all(abs(served[name] - share * time) < 1 for name, share in shares.items())
+        assert all(abs(served[n] - quota * time / len(mixture)) < 1 for n, quota in quotas.items())
     assert len(rows) == sum(sizes.values()) and served["big"] == sizes["big"]
 
 
-def test_tempering_flattens_sizes_but_bounds_the_boost(spark):
+def test_a_small_source_gives_all_it_has_and_ends_nothing(spark):
+    docs = sources(spark, {"a": 10_000, "b": 10_000, "small": 40})
+    assert mix_sources(docs, tempered_weights(docs)).count() == 20_040
+
+
+@pytest.mark.parametrize(
+    "size, taken", [(0, [0, 0, 0]), (20, [12, 4, 4]), (250, [180, 60, 10]), (999, [300, 200, 10])]
+)
+def test_an_exhausted_source_hands_on_its_weight(spark, either_size, size, taken):
+    docs = sources(spark, {"a": 300, "b": 200, "c": 10, "unwanted": 7})
+    weights = fixed_weights(spark, {"a": 3, "b": 1, "c": 1, "absent": 9})
+    expected = zip(["a", "b", "c", "unwanted"], [0.6, 0.2, 0.2, 0], [300, 200, 10, 7], [*taken, 0])
+    assert values(mixture_shares(docs, weights, size)) == [
+        (name, target, rows / (sum(taken) or 1), rows, held - rows)
+        for name, target, held, rows in expected
+    ]
+
+
+def test_many_one_document_sources_get_their_share_and_crowd_no_slots(spark):
+    docs = sources(spark, {"big": 30_000} | {f"site{number}": 1 for number in range(22_800)})
+    weight = F.when(F.col("source") == "big", 17_200).otherwise(1).alias("weight")
+    schedule = schedule_sources(docs, docs.select("source", weight).distinct()).where("selected")
+    rows = values(schedule, "source", "release", "slot", "deadline")
+    assert len(rows) == 40_000 and sum(row[0] == "big" for row in rows) == 0.43 * len(rows)
+    assert all(release <= slot < deadline for _, release, slot, deadline in rows)
+    stretches = Counter(release >> TIER_LEVELS for _, release, _, _ in set(rows))
+    assert max(stretches.values()) <= 2**TIER_LEVELS + 2
+
+
+def test_tempering_flattens_sizes(spark):
     weights = tempered_weights(sources(spark, {"a": 81, "b": 16, None: 1}))
-    assert by_key(weights, "source", "weight") == {"a": 9 / 14, "b": 4 / 14, None: 2 / 98}
+    assert by_key(weights, "source", "weight") == {"a": 9 / 14, "b": 4 / 14, None: 1 / 14}
+
+
+def test_the_schedule_replaces_clashing_columns_and_agrees_with_the_shares(spark, corpus_dir):
+    docs = frame(spark, odd_rows(), clashing=True)
+    schedule = schedule_sources(docs, tempered_weights(docs))
+    assert schedule.columns == [*(c for c in docs.columns if c not in SCHEDULE), *SCHEDULE]
+    assert values(schedule, "draw", "origin") == [("draw", "origin")] * len(odd_rows())
+
+    mixture = queries.source_mixture(spark, corpus_dir).where("selected").groupBy("source", "share")
+    shares = queries.source_shares(spark, corpus_dir)
+    assert values(mixture.count()) == values(shares, "source", "realised_share", "taken")
 
 
 def test_the_mixture_keeps_rows_whole_and_ignores_the_partitioning(spark):
