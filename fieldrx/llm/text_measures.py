@@ -1,6 +1,7 @@
 """Measures of one text, as column expressions. A word is a run without ASCII white space."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,28 +45,47 @@ def duplicate_count(items: Column) -> Column:
 def repeated_word_count(words: Column) -> Column:
     """How many words lie in a window of ``WINDOW_WORDS`` that the text has more than once.
 
-    Sorting puts equal windows side by side, so that a long text costs n log n. They are sorted by
-    hash first, and only the few that share one are compared as text. Bind ``words`` with
-    ``let``, as it is used once for every word.
+    Sorting puts equal windows side by side, so that a long text costs n log n. A window is one
+    number, its hash and place, and is compared with its neighbours through ``words``. Only if
+    different windows share a hash are they spelled out. Bind ``words`` with ``let``, as it is used
+    once for every word.
     """
-    offsets = range(WINDOW_WORDS)
+
+    def place(packed: Column) -> Column:
+        return packed.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+
+    def digest(packed: Column) -> Column:
+        return F.shiftright(packed, _PLACE_BITS)
 
     def window(at: Column) -> list[Column]:
-        return [F.get(words, at + offset) for offset in offsets]
+        return [F.get(words, at + offset) for offset in range(WINDOW_WORDS)]
 
     def hashed(at: Column) -> Column:
         return F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS) + at
 
     def spelled(packed: Column) -> Column:
-        at = packed.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+        return F.struct(F.concat_ws(" ", *window(place(packed))).alias("words"), packed.alias("at"))
+
+    def repeated(suspects: Column) -> Column:
+        def equals(one: Column, other: Column) -> Column:
+            pairs = zip(window(place(one)), window(place(F.get(suspects, other))))
+            return reduce(Column.__and__, (left.eqNullSafe(right) for left, right in pairs))
+
+        paired = F.filter(suspects, lambda one, at: equals(one, at - 1) | equals(one, at + 1))
+        leaders = F.filter(suspects, lambda one, at: ~equals(one, at - 1))
+        clashing = F.transform(_sharing(leaders, digest), spelled)
+        parted = _sharing(clashing, lambda one: one["words"])["at"]
+        return F.sort_array(F.transform(F.concat(paired, parted), place))
+
+    def covered(places: Column) -> Column:
+        gains = F.transform(
+            places, lambda at, index: F.least(at - F.get(places, index - 1), F.lit(WINDOW_WORDS))
+        )
+        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    suspects = _sharing(F.transform(starts, hashed), lambda one: F.shiftright(one, _PLACE_BITS))
-    repeated = _sharing(F.transform(suspects, spelled), lambda one: one["words"])
-    places = F.transform(repeated, lambda one: F.array(*(one["at"] + n for n in offsets)))
-    covered = F.size(F.array_distinct(F.flatten(places)))
-    return F.when(F.size(words) >= WINDOW_WORDS, covered).otherwise(0)
+    count = let(let(_sharing(F.transform(starts, hashed), digest), repeated), covered)
+    return F.when(F.size(words) >= WINDOW_WORDS, count).otherwise(0)
 
 
 def _sharing(items: Column, key: Callable[[Column], Column]) -> Column:

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -5,7 +6,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from fieldrx.definitions import definition
-from fieldrx.llm import queries
+from fieldrx.llm import queries, text_measures
 from fieldrx.llm.corpus import read_table
 from fieldrx.llm.quality_rules import (
     RULES,
@@ -13,6 +14,7 @@ from fieldrx.llm.quality_rules import (
     cascade,
     judge_documents,
     keep_good_documents,
+    measure_documents,
     order_rules,
 )
 from tests.llm.corpora import frame, prose
@@ -97,3 +99,10 @@ def test_the_rules_agree_with_the_labels(spark, sample_dir):
     kept = F.avg(F.col("kept").cast("int")).alias("kept")
     shares = dict(values(labelled.where("NOT base_failed").groupBy("quality").agg(kept)))
     assert shares[0] < 0.05 and shares[1] > 0.99
+
+
+def test_windows_that_share_a_hash_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(text_measures, "_PLACE_BITS", 61)
+    texts = [" ".join(random.Random(n).choices("abcdef", k=4 * n)) for n in range(60)]
+    found = measure_documents(frame(spark, list(enumerate(texts))))
+    assert [row[1:-1] for row in values(found)] == list(map(measures, texts))
