@@ -2,61 +2,62 @@
 
 Vectors and queries both come as ``vec_id`` and ``embedding``. A row takes no part if its id is null
 or its vector is null, zero or has a null or non-finite component. An id on several rows takes part
-once, with the least of its vectors. Vectors of different lengths are never compared.
+once, with the least of its vectors. Vectors of different lengths are never compared. Other columns
+are ignored, and an empty table gives an empty result.
 
-Shards and blocks of queries are dealt by a hash of the id, so that copies of a vector crowd none,
-and every block meets every shard.
+The shards are the leaves of a further tree, fitted on a bounded sample. A query visits its own
+shard first, and then only those that the same pruning rule leaves within its reach.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldrx.llm.vantage_tree import TreeSearch, VantageTree
-from fieldrx.operators.ranking import top_per_group
-from fieldrx.storage import checkpoint, checkpoint_measured
+from fieldrx.llm.forest import Arrays, Forest, Matches, Tree, sample_regions
+from fieldrx.llm.vantage_tree import Regions, TreeSearch, VantageTree
+from fieldrx.storage import checkpoint_measured
 
 NEIGHBOURS = 20
-SHARD_VALUES = 2**19
-BLOCK_QUERIES = 2_048
+SHARD_VALUES = 2**20
 
 RELAXATIONS = (1.0, 1.5, 2.5, 4.0, 6.0, 9.0)
 BRUTE_FORCE = 0.0
 TARGET_RECALL = 0.98
 SAMPLE_QUERIES = 100
 
-_TREE = ("ids", "vectors", "vantages", "radii")
-_FOUND = "relaxation double, query_id long, vec_id long, score double"
-
 
 @dataclass(frozen=True)
 class Index:
-    """``trees`` is stored and has a row for each length of vector in each of ``shards``."""
+    forest: Forest
+    regions: Regions
 
-    trees: DataFrame
-    shards: int
+    @property
+    def shards(self) -> int:
+        return int(self.forest.firsts[-1])
 
 
 def build_index(vectors: DataFrame, shard_values: int = SHARD_VALUES) -> Index:
-    """Index every usable vector, in shards of about ``shard_values`` components."""
-    usable, size = checkpoint_measured(_usable(vectors), values=F.sum("dimensions"))
-    shards = math.ceil((size["values"] or 1) / shard_values)
-
-    def build(rows: pa.Table) -> pa.Table:
-        tree = VantageTree.build(*_matrix(rows))
-        parts = {name: [getattr(tree, name).tobytes()] for name in _TREE}
-        return pa.table({"dimensions": rows["dimensions"][:1], "shard": rows["shard"][:1], **parts})
-
-    dealt = usable.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
-    schema = "dimensions int, shard int, " + ", ".join(f"{name} binary" for name in _TREE)
-    trees = dealt.groupBy("dimensions", "shard").applyInArrow(build, schema)
-    return Index(checkpoint(trees), shards)
+    """Index every usable vector, in shards of at most about ``shard_values`` components."""
+    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value**2)
+    usable, size = checkpoint_measured(
+        _usable(vectors), rows=F.count("*"), width=F.max("length"), norm=F.sqrt(F.max(square))
+    )
+    dimensions = size["width"] or 1
+    shard_rows = math.ceil(shard_values / dimensions)
+    sample, capacity = sample_regions(usable, size["rows"], dimensions, shard_rows)
+    regions = Regions(_matrix(sample), size["norm"] or 1.0, capacity)
+    forest = Forest.plant(
+        usable,
+        dimensions,
+        shard_rows,
+        lambda rows: regions.locate(_matrix(rows)),
+        lambda rows: VantageTree.build(rows["vec_id"], _matrix(rows), rows["length"]),
+    )
+    return Index(forest, regions)
 
 
 def search(
@@ -67,7 +68,7 @@ def search(
     A query does not find its own id, and ties go to the smaller id. At ``relaxation`` 1 the search
     is exact; at r it misses only vectors that are less than r times nearer than the last one found.
     """
-    found = _search(index, queries, k, [relaxation])
+    found = _search(index, _usable(queries), k, [relaxation])
     return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
@@ -96,49 +97,21 @@ def tune_relaxation(
 
 
 def _search(index: Index, queries: DataFrame, k: int, relaxations: Sequence[float]) -> DataFrame:
-    def run(tree_rows: pa.Table, block: pa.Table) -> pa.Table:
-        empty = {"relaxation": [0.0], "query_id": [0], "vec_id": [0], "score": [0.0]}
-        trees = tree_rows.to_pylist() if block.num_rows else []
-        found = _neighbours(trees, block, k, relaxations)
-        return pa.concat_tables([pa.table(empty)[:0], *found])
-
-    trees, blocks = _meetings(index, _usable(queries))
-    found = trees.cogroup(blocks).applyInArrow(run, _FOUND)
-    return top_per_group(found, ["relaxation", "query_id"], [F.desc("score"), "vec_id"], k, "rank")
-
-
-def _meetings(index: Index, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
-    """Trees and queries, grouped alike by the pairs of a shard and a block."""
-    queries, size = checkpoint_measured(queries, rows=F.count("*"))
-    blocks = math.ceil((size["rows"] or 1) / BLOCK_QUERIES)
-    trees = index.trees.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-    queries = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    queries = queries.withColumn("shard", F.expr(f"explode(sequence(0, {index.shards - 1}))"))
-
-    # A meeting is much work for few bytes, so it gets a number of tasks that Spark won't shrink.
-    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks, keys = min(2 * blocks * index.shards, partitions), ("dimensions", "shard", "block")
-    return tuple(side.repartition(tasks, *keys).groupBy(*keys) for side in (trees, queries))
-
-
-def _neighbours(
-    trees: Iterable[dict], block: pa.Table, k: int, relaxations: Sequence[float]
-) -> Iterator[pa.Table]:
-    for row in trees:
-        vectors, vantages, radii = (np.frombuffer(row[name]) for name in _TREE[1:])
-        vectors, vantages = (part.reshape(-1, row["dimensions"]) for part in (vectors, vantages))
-        tree = VantageTree(np.frombuffer(row["ids"], np.int64), vectors, vantages, radii)
-        for relaxation in relaxations:
-            best = TreeSearch(tree, *_matrix(block), k, relaxation)
-            found = np.nonzero(best.scores > -np.inf)
-            yield pa.table(
-                {
-                    "relaxation": np.full(len(found[0]), float(relaxation)),
-                    "query_id": best.query_ids[found[0]],
-                    "vec_id": best.ids[found],
-                    "score": best.scores[found],
-                }
-            )
+    regions = index.regions
+
+    def reaches(block: Arrays) -> np.ndarray:
+        return regions.reached(_matrix(block), block["floor"], block["relaxation"])
+
+    def scan(tree: Tree, block: Arrays) -> Matches:
+        limits = block["relaxation"], block["floor"], block["length"]
+        best = TreeSearch(VantageTree(*tree), block["vec_id"], _matrix(block), k, *limits)
+        found = np.nonzero(best.scores > -np.inf)
+        return found[0], best.ids[found], best.scores[found]
+
+    factors = F.explode(F.lit([float(one) for one in relaxations]))
+    trials = queries.withColumns({"relaxation": factors, "floor": F.lit(-math.inf)})
+    found = index.forest.search(trials, ["relaxation", "vec_id"], k, reaches, scan)
+    return found.toDF("relaxation", "query_id", "vec_id", "score", "rank")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -146,10 +119,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda value: value != 0)
     by_id = vectors.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    least = by_id.agg(F.min("embedding").alias("embedding"))
-    return least.withColumn("dimensions", F.size("embedding"))
+    return by_id.agg(F.min("embedding").alias("vector")).withColumn("length", F.size("vector"))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64)
-    return rows["vec_id"].to_numpy(), values.reshape(rows.num_rows, -1)
+def _matrix(rows: Arrays) -> np.ndarray:
+    return rows["vector"].astype(np.float64)

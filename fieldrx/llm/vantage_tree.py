@@ -4,9 +4,10 @@ Inner products are no metric, so the vectors are scaled into the unit ball and l
 by one more coordinate. A query lies on its equator, where a larger product is a shorter distance.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 LEAF_VECTORS = 64
 
@@ -14,35 +15,55 @@ LEAF_VECTORS = 64
 SLACK = 1e-6
 
 
-@dataclass
-class VantageTree:
+class VantageTree(NamedTuple):
     """A complete binary tree whose leaves are consecutive, near-equal ranges of the vectors.
 
     Node n has the children 2n + 1, for the half within ``radii[n]`` of ``vantages[n]``, and 2n + 2.
+    A query is compared only with the vectors of its own kind.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
+    kinds: np.ndarray
     vantages: np.ndarray
     radii: np.ndarray
 
     @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf: int = LEAF_VECTORS) -> "VantageTree":
-        scaled = vectors / np.linalg.norm(vectors, axis=1).max()
-        lifted = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
-        order, vantages, radii = np.argsort(ids), [], []
-        for node in range(2 ** ((len(ids) - 1) // max(leaf, 2)).bit_length() - 1):
-            members = order[_extent(node, len(ids))]
-            points = lifted[members]
-            outermost = points[np.argmin(points @ points.mean(axis=0))]
-            distances = np.linalg.norm(points - outermost, axis=1)
-            outwards = np.argsort(distances, kind="stable")
-            members[:] = members[outwards]
-            inner = _extent(2 * node + 1, len(ids))
-            vantages.append(outermost[:-1])
-            radii.append(distances[outwards[inner.stop - inner.start]])
-        vantages = np.reshape(vantages, (-1, vectors.shape[1]))
-        return cls(ids[order], vectors[order], vantages, np.array(radii))
+    def build(
+        cls, ids: np.ndarray, vectors: np.ndarray, kinds: ArrayLike = 0, leaf: int = LEAF_VECTORS
+    ) -> "VantageTree":
+        lifted = _lift(vectors, np.linalg.norm(vectors, axis=1).max())
+        order, vantages, radii = _split(lifted, np.argsort(ids), leaf)
+        kinds = np.broadcast_to(kinds, ids.shape)
+        return cls(ids[order], vectors[order], kinds[order], vantages[:, :-1], radii)
+
+
+class Regions:
+    """The top of a tree, fitted on a ``sample`` of vectors no longer than ``scale``.
+
+    Its leaves, of about ``capacity`` sampled vectors each, divide the whole space.
+    """
+
+    def __init__(self, sample: np.ndarray, scale: float, capacity: int) -> None:
+        lifted = _lift(sample, scale)
+        _, self.vantages, self.radii = _split(lifted, np.arange(len(sample)), capacity)
+        self.scale, self.depth = scale, len(self.radii).bit_length()
+
+    def locate(self, vectors: np.ndarray) -> np.ndarray:
+        lifted, nodes = _lift(vectors, self.scale), np.zeros(len(vectors), np.int64)
+        for _ in range(self.depth):
+            outside = np.linalg.norm(lifted - self.vantages[nodes], axis=1) >= self.radii[nodes]
+            nodes = 2 * nodes + 1 + outside
+        return nodes - len(self.radii)
+
+    def reached(self, queries: np.ndarray, floors: np.ndarray, relaxation: ArrayLike) -> np.ndarray:
+        """For each query and region, whether ``TreeSearch`` would enter it to beat ``floors``."""
+        norms, bounds = np.linalg.norm(queries, axis=1), np.zeros((1, len(queries)))
+        beyond = _distance(self.vantages[:, :-1] @ queries.T / norms) - self.radii[:, None]
+        for level in range(self.depth):
+            own = beyond[2**level - 1 : 2 ** (level + 1) - 1]
+            bounds = np.maximum(bounds[:, None], np.stack([own, -own], 1)).reshape(-1, len(queries))
+        return (bounds * relaxation <= _distance(floors / (norms * self.scale)) + SLACK).T
 
 
 class TreeSearch:
@@ -50,13 +71,24 @@ class TreeSearch:
 
     By the triangle inequality, the far side of a node is at least the query's distance from its
     boundary away. It is skipped if ``relaxation`` times that exceeds the k-th best distance so far.
-    One is exact, more is faster, and zero compares with everything.
+    One is exact, more is faster, and zero compares with everything. A query that already has k
+    vectors from elsewhere brings the least of their scores as its floor.
     """
 
     def __init__(
-        self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
+        self,
+        tree: VantageTree,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        relaxation: ArrayLike,
+        floors: ArrayLike = -np.inf,
+        kinds: ArrayLike = 0,
     ) -> None:
-        self.tree, self.query_ids, self.queries, self.relaxation = tree, ids, queries, relaxation
+        self.tree, self.query_ids, self.queries = tree, ids, queries
+        self.relaxation, self.floors, self.kinds = (
+            np.broadcast_to(value, ids.shape) for value in (relaxation, floors, kinds)
+        )
         self.scale = np.linalg.norm(queries, axis=1) * np.linalg.norm(tree.vectors, axis=1).max()
         self.scores, self.ids = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
 
@@ -70,8 +102,8 @@ class TreeSearch:
         self._visit(0, np.arange(len(ids)), np.zeros(len(ids)))
 
     def _visit(self, node: int, active: np.ndarray, bound: np.ndarray) -> None:
-        reach = _distance(self.scores[active, -1] / self.scale[active])
-        needed = (bound * self.relaxation <= reach + SLACK) & (self.home[active] != node)
+        reach = _distance(self._to_beat(active) / self.scale[active])
+        needed = (bound * self.relaxation[active] <= reach + SLACK) & (self.home[active] != node)
         active, bound = active[needed], bound[needed]
         if not len(active):
             return
@@ -88,8 +120,9 @@ class TreeSearch:
         so that equal vectors tie exactly wherever they are stored."""
         extent = _extent(leaf, len(self.tree.ids))
         ids, vectors = self.tree.ids[extent], self.tree.vectors[extent]
-        floor = self.scores[active, -1] - SLACK * self.scale[active]
+        floor = self._to_beat(active) - SLACK * self.scale[active]
         contends = self.queries[active] @ vectors.T >= floor[:, None]
+        contends &= self.kinds[active, None] == self.tree.kinds[extent]
         rows, columns = np.nonzero(contends & (self.query_ids[active, None] != ids))
         exact = np.zeros(len(rows))
         for of_queries, of_vectors in zip(self.queries[active].T, vectors.T):
@@ -103,6 +136,30 @@ class TreeSearch:
         best = order[owners[order].searchsorted(changed)[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = scores[best], found[best]
 
+    def _to_beat(self, active: np.ndarray) -> np.ndarray:
+        return np.maximum(self.scores[active, -1], self.floors[active])
+
+
+def _lift(vectors: np.ndarray, scale: float) -> np.ndarray:
+    scaled = vectors / scale
+    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
+
+
+def _split(lifted: np.ndarray, order: np.ndarray, leaf: int) -> tuple[np.ndarray, ...]:
+    """The points' ``order`` along the leaves, and the vantage point and radius of each node."""
+    vantages, radii = [], []
+    for node in range(2 ** (max(len(order) - 1, 0) // max(leaf, 2)).bit_length() - 1):
+        members = order[_extent(node, len(order))]
+        points = lifted[members]
+        outermost = points[np.argmin(points @ points.mean(axis=0))]
+        distances = np.linalg.norm(points - outermost, axis=1)
+        outwards = np.argsort(distances, kind="stable")
+        members[:] = members[outwards]
+        inner = _extent(2 * node + 1, len(order))
+        vantages.append(outermost)
+        radii.append(distances[outwards[inner.stop - inner.start]])
+    return order, np.reshape(vantages, (-1, lifted.shape[1])), np.array(radii)
+
 
 def _extent(node: int, size: int) -> slice:
     level = (node + 1).bit_length() - 1

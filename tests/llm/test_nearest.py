@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fieldrx.llm import nearest, queries
+from fieldrx.llm import forest, nearest, queries
 from fieldrx.llm.vantage_tree import TreeSearch, VantageTree
 from tests.llm.corpora import read_rows
-from tests.support import values
+from tests.support import shuffled_rows, values
 
 
 def brute_force(vectors, query_ids, k):
@@ -47,7 +47,7 @@ def test_factor_one_is_exact_and_larger_ones_compare_less(monkeypatch):
 
 
 def test_shards_and_blocks_with_ties_and_odd_vectors(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 20)
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 20)
     rng = np.random.default_rng(1)
     good = dict(enumerate(rng.integers(1, 4, (300, 4)).astype(float).tolist()))
     good |= {300: [1e30, -1e-30, 0.0, 2.0], 301: [1.0, 2.0], 308: [-3.0, 0.5], 315: [1.0]}
@@ -58,7 +58,7 @@ def test_shards_and_blocks_with_ties_and_odd_vectors(spark, monkeypatch):
 
     index = nearest.build_index(vectors, shard_values=600)
     found = nearest.search(index, vectors.where("vec_id % 7 = 0"), k=6)
-    assert index.shards == 3
+    assert index.shards >= 3
     assert values(found) == list(brute_force(good, [i for i in good if i % 7 == 0], 6))
 
 
@@ -71,3 +71,18 @@ def test_the_tuned_search_reaches_its_recall(spark, data_root):
     hits = [(score, scores[q, v]) for q, _, v, score in found if (q, v) in scores]
     assert len(found) == len(scores) and len(hits) >= nearest.TARGET_RECALL * len(scores)
     assert all(got == pytest.approx(wanted, abs=1e-15) for got, wanted in hits)
+
+
+def test_queries_among_clustered_vectors_visit_few_shards_and_stay_exact(spark):
+    rng, moved = np.random.default_rng(2), []
+    for size in (4_000, 16_000):
+        points = rng.normal(size=(size // 50, 16)).repeat(50, 0) + rng.normal(0, 0.02, (size, 16))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        vectors = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": [*points]}))
+        index = nearest.build_index(vectors, shard_values=16 * 400)
+        found = nearest.search(index, vectors.where("vec_id % 20 = 0"), k=1)
+        moved.append(shuffled_rows(found))
+        scores = points[::20] @ points.T
+        np.fill_diagonal(scores[:, ::20], -np.inf)
+        assert [row[2] for row in values(found)] == scores.argmax(axis=1).tolist()
+    assert moved[1] < 7 * moved[0] and moved[1] < 0.25 * index.shards * len(scores)
