@@ -47,7 +47,7 @@ class CorpusOrder(NamedTuple):
 
 def parse(text: bytes, length: int) -> Iterator[Occurrence]:
     """Occurrences that hold each window of ``length`` bytes once. Equal ones nearby are merged."""
-    width = min(MAX_TRIGGER_BYTES, 2 ** max(length.bit_length() - 3, 0))
+    width = _trigger_bytes(length)
     for offset in range(0, len(text) - length + 1, BLOCK_BYTES):
         block = text[offset : offset + BLOCK_BYTES + length - 1]
         kinds = _KINDS.take(rolling_hashes(block, width) >> 24)
@@ -67,7 +67,10 @@ def parse(text: bytes, length: int) -> Iterator[Occurrence]:
 def corpus_order(passages: list[bytes], cuts: np.ndarray, length: int) -> CorpusOrder:
     """Sort all windows of the passages, and compare each with its predecessor."""
     dictionary, phrase = _sorted_distinct([p[:cut] for p, cut in zip(passages, cuts.tolist())])
-    parses, parse_rank = _sorted_distinct([p[cut:] for p, cut in zip(passages, cuts.tolist())])
+    width = _trigger_bytes(length)
+    sequels = [passage[cut - width :] for passage, cut in zip(passages, cuts.tolist())]
+    _, firsts, parse_rank = np.unique(parse_ranks(sequels, width), True, True)
+    parses = [sequels[at] for at in firsts.tolist()]
 
     windows = _lengths(passages) - length + 1
     passage = np.repeat(np.arange(len(passages)), windows)
@@ -80,19 +83,46 @@ def corpus_order(passages: list[bytes], cuts: np.ndarray, length: int) -> Corpus
     repeats = np.append(False, first[1:] == first[:-1])
     unsure = np.flatnonzero(repeats[1:] & (second[1:] != second[:-1])) + 1
     shared = _range_minimum(_neighbour_prefixes(parses), second[unsure - 1], second[unsure])
-    repeats[unsure] = cuts[passage[unsure]] - offset[unsure] + shared >= length
+    repeats[unsure] = cuts[passage[unsure]] - offset[unsure] + shared - width >= length
     return CorpusOrder(passage, offset, repeats)
 
 
+def parse_ranks(sequels: list[bytes], width: int) -> np.ndarray:
+    """The order of texts that each open with a trigger, from the suffix array of their parse.
+
+    They are cut into phrases from one trigger through the next, of the sparsest kind. Such phrases
+    are prefix-free, so sequences of their ranks sort as the texts do.
+    """
+    sizes, joined = _lengths(sequels), b"".join(sequels)
+    openings = _offsets(sizes)
+    triggers = np.flatnonzero(_KINDS.take(rolling_hashes(joined, width) >> 24) == 0)
+    starts = np.union1d(openings, triggers)
+    owners = openings.searchsorted(starts, "right") - 1
+    inside = starts + width <= (openings + sizes)[owners]
+    starts, owners = starts[inside], owners[inside]
+    ends = np.minimum(np.append(starts[1:], len(joined)) + width, (openings + sizes)[owners])
+
+    phrases, ranks = _sorted_distinct([joined[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
+    lengths = np.bincount(owners)
+    return _doubled_ranks(ranks + 1, len(phrases) + 1, lengths)[_offsets(lengths)]
+
+
 def suffix_ranks(phrases: list[bytes]) -> np.ndarray:
-    """The inverse suffix array of phrases laid end to end, by prefix doubling.
+    """The inverse suffix array of phrases laid end to end.
 
     A suffix stops at the end of its phrase, and equal suffixes share a rank.
     """
-    lengths = _lengths(phrases)
-    ranks = np.frombuffer(b"".join(phrases), np.uint8) + np.int64(1)
-    remaining = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(ranks))
-    depth, base = 1, 257
+    symbols = np.frombuffer(b"".join(phrases), np.uint8) + np.int64(1)
+    return _doubled_ranks(symbols, 257, _lengths(phrases))
+
+
+def _trigger_bytes(length: int) -> int:
+    return min(MAX_TRIGGER_BYTES, 2 ** max(length.bit_length() - 3, 0))
+
+
+def _doubled_ranks(ranks: np.ndarray, base: int, lengths: np.ndarray) -> np.ndarray:
+    """Prefix doubling over sequences of these ``lengths``, of symbols from 1 to below ``base``."""
+    remaining, depth = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(ranks)), 1
     while depth < lengths.max():
         # As many ranks as fit into one integer are compared at a time.
         keys, parts = ranks, 63 // base.bit_length()

@@ -46,6 +46,7 @@ def remove_repeats(
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, even in the
     same text or overlapping itself. Every occurrence goes, so copies and repeated rows lose all of
     their text. Shorter texts and null ones lose nothing. A span may end inside a character.
+    A long text is parsed whole, other columns are ignored, and no rows give an empty result.
     """
     texts = with_utf8(docs, [row_key().alias("key")])
     lone, crowded = _count_triggers(docs, min_bytes, shard_phrases)

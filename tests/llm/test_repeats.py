@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fieldrx.llm import prefix_free, queries
-from fieldrx.llm.prefix_free import corpus_order, parse, suffix_ranks
+from fieldrx.llm.prefix_free import corpus_order, parse, parse_ranks, suffix_ranks
 from fieldrx.llm.repeats import remove_repeats
 from tests.llm.corpora import frame, prose
 from tests.support import values
@@ -55,6 +55,15 @@ def test_dictionary_and_parse_combine_into_corpus_order(text, length):
     assert windows == Counter(text[at : at + length] for at in range(len(text) - length + 1))
 
 
+def test_ranks_of_phrases_sort_texts_as_their_bytes_do():
+    rng = random.Random(0)
+    pieces = [rng.randbytes(rng.randrange(1, 700)) for _ in range(4)]
+    texts = [b"open" + b"".join(rng.choices(pieces, k=5))[: end] for end in range(0, 2_000, 5)]
+    ranks = {text: rank for rank, text in enumerate(sorted(set(texts)))}
+    _, found = np.unique(parse_ranks(texts, 4), return_inverse=True)
+    assert found.tolist() == [ranks[text] for text in texts]
+
+
 def test_the_report_equals_counting_every_window(spark, corpus_dir, rows):
     texts = [(text or "").encode() for _, text in rows]
     expected = [
