@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 TIE_BREAKS = 16
 
 
-def commonest(counts: DataFrame, key: str, cost: Column, budget: int) -> DataFrame:
-    """The rows of a stored table with the highest ``count``, within a ``budget`` of ``cost``.
+def is_among_commonest(counts: DataFrame, key: str, cost: Column, budget: int) -> Column:
+    """Tells the rows of a stored table with the highest ``count``, within a ``budget`` of ``cost``.
 
     The cut comes from a histogram, as a limit would gather that many rows from every partition.
     Counts that add up to n have fewer than sqrt(2n) different values.
@@ -16,4 +16,4 @@ def commonest(counts: DataFrame, key: str, cost: Column, budget: int) -> DataFra
     histogram = counts.groupBy(level.alias("level")).agg(F.sum(cost).alias("cost")).toArrow()
     falling = histogram.sort_by([("level", "descending")])
     beyond = falling["level"].to_numpy()[falling["cost"].to_numpy().cumsum() > budget]
-    return counts.where(level > int(beyond.max(initial=0)))
+    return level > int(beyond.max(initial=0))

@@ -8,6 +8,8 @@ from xxhash import xxh3_64_intdigest
 
 BLOCK_BYTES = 2**20
 SHAPES = 16
+SUFFIXES = 128
+FORMS = SHAPES * SUFFIXES
 
 _SPACE = re.compile(rb"\s")
 _BASE = 0x9E3779B1
@@ -36,16 +38,27 @@ def word_blocks(text: bytes) -> Iterator[bytes]:
         start = end
 
 
+def word_count(text: bytes) -> int:
+    return (b" " + text).translate(_IN_WORD).count(b"\0\1")
+
+
 def word_tokens(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word. Modulo ``SHAPES`` it tells how the word opens and ends."""
+    """A 64-bit hash of each word. Modulo ``SHAPES`` it tells how the word opens and ends.
+
+    Modulo ``FORMS`` it also tells the word's last two bytes, not counting a closing mark.
+    """
     tokens = [np.zeros(0, np.int64)]
     for block in word_blocks(text):
         padded = np.frombuffer(b" " + block + b" ", np.uint8)
         inside = _IN_WORD.take(padded)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        shapes = _OPENINGS.take(padded[edges[::2] + 1]) * 4 + _ENDINGS.take(padded[edges[1::2]])
-        hashes = np.fromiter(map(xxh3_64_intdigest, block.split()), np.uint64, len(shapes))
-        tokens.append(hashes.view(np.int64) & -SHAPES | shapes)
+        firsts, endings = edges[::2] + 1, _ENDINGS.take(padded[edges[1::2]])
+        lasts = edges[1::2] - (endings > 0)
+        last, before = (padded[np.maximum(lasts - back, firsts)] for back in (0, 1))
+        suffixes = (_BYTE_HASHES.take(last) + before) % SUFFIXES
+        forms = suffixes * SHAPES + _OPENINGS.take(padded[firsts]) * 4 + endings
+        hashes = np.fromiter(map(xxh3_64_intdigest, block.split()), np.uint64, len(forms))
+        tokens.append(hashes.view(np.int64) & -FORMS | forms)
     return np.concatenate(tokens)
 
 

@@ -1,13 +1,14 @@
 """Score documents by masked pseudo-likelihood.
 
-Each word in turn is masked and predicted from the words on both sides. The softmax is factored by
-class: P(word | context) = P(class | context) * count(word) / count(class). The commonest words are
-classes of their own, and the others are classed by frequency and by how they open and end.
+Each word in turn is masked and predicted from the words on both sides, by a hierarchical softmax.
+Each of the 6,176 commonest words is an output of the network. Any other is predicted by its form,
+one of 2,048 for how it opens and which letters end it, and then by its share of that form's count.
 
 The counts and the training both cover every word of the corpus. Counts of frequent words are
 broadcast and all others joined, so no word is unknown and no frequent word is a join key.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,65 +19,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.llm.batches import Batches, annotate, per_worker, text_groups, with_utf8
-from fieldrx.llm.frequent import commonest
-from fieldrx.llm.hashing import SHAPES, word_tokens
-from fieldrx.llm.window_network import OFFSETS, REACH, WindowNetwork
+from fieldrx.llm.frequent import is_among_commonest
+from fieldrx.llm.hashing import FORMS, SHAPES, SUFFIXES, word_count, word_tokens
+from fieldrx.llm.window_network import CLASS_OUTPUTS, OFFSETS, REACH, WindowNetwork
 from fieldrx.storage import write_measured
 
-# The so many commonest words have their own class, their own embedding and a broadcast count.
+# The so many commonest words have their own class, their own output and a broadcast count.
 CLASS_WORDS = 32
-EMBEDDED_WORDS = 4_096
+OUTPUT_WORDS = CLASS_WORDS + 48 * CLASS_OUTPUTS
 FREQUENT_WORDS = 2**18
 
-CLASSES = CLASS_WORDS + 2 * SHAPES
-INPUTS = EMBEDDED_WORDS + CLASSES + 1
-EDGE = INPUTS - 1
+# Rarer words always go by their form, so that even a small corpus teaches what new words are like.
+MIN_OUTPUT_COUNT = 3
+UNUSED_OUTPUT_COUNT = 0.01
 
-LEARNING_RATES = (0.01, 0.005, 0.002)
-BATCH_TOKENS = 1_024
+# A word enters the network under the number by which it is predicted.
+OUTPUTS = EDGE = OUTPUT_WORDS + FORMS
+INPUTS = EDGE + 1
+
+LEARNING_RATES = (0.02, 0.015, 0.01, 0.007, 0.004, 0.002)
+SHUFFLED_TOKENS = 2**19
+MIN_BATCH_TOKENS, BATCH_TOKENS = 512, 8_192
 TALLY_TOKENS = 4_000_000
 
+# A corpus with n * n times this many words is trained in n shards.
+SHARD_WORDS = 2**18
+
 
 class Vocabulary:
-    """An entry for each frequent word, in falling order, then one for each shape of rare word."""
+    """An entry for each frequent word, in falling order, then one for each form of rare word."""
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, shape_counts: np.ndarray) -> None:
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray, form_counts: np.ndarray) -> None:
         self.frequent = pd.Index(tokens)
-        rank = np.append(np.arange(len(tokens)), np.full(SHAPES, np.iinfo(np.int64).max))
-        shape = np.append(tokens % SHAPES, np.arange(SHAPES))
-        shared_class = CLASS_WORDS + SHAPES * (rank >= EMBEDDED_WORDS) + shape
-        self.classes = np.where(rank < CLASS_WORDS, rank, shared_class)
-        self.inputs = np.where(rank < EMBEDDED_WORDS, rank, EMBEDDED_WORDS + self.classes)
-
-        rare_counts = shape_counts - np.bincount(tokens % SHAPES, counts, SHAPES)
-        totals = np.bincount(self.classes, np.append(counts, rare_counts), CLASSES)
-        self.class_counts = np.maximum(totals, 1)
-        own_counts = np.append(counts, np.ones(SHAPES))
-        self.log_shares = np.log(own_counts / self.class_counts[self.classes])
+        suffix, shape = np.divmod(np.append(tokens % FORMS, np.arange(FORMS)), SHAPES)
+        self.outputs = (OUTPUT_WORDS + shape * SUFFIXES + suffix).astype(np.int16)
+        # Words of one shape stand in like contexts, so they share classes.
+        own = np.flatnonzero(counts[:OUTPUT_WORDS] >= MIN_OUTPUT_COUNT)
+        self.outputs[np.where(own < CLASS_WORDS, -1, shape[own]).argsort(kind="stable")] = own
+
+        rare_counts = form_counts - np.bincount(tokens % FORMS, counts, FORMS)
+        totals = np.bincount(self.outputs, np.append(counts, rare_counts), OUTPUTS)
+        self.output_counts = np.maximum(totals, UNUSED_OUTPUT_COUNT)
+        own_counts = np.append(counts, np.ones(FORMS))
+        self.log_shares = np.log(own_counts / self.output_counts[self.outputs])
 
     def entries(self, tokens: np.ndarray) -> np.ndarray:
         ranks = self.frequent.get_indexer(tokens)
-        return np.where(ranks < 0, len(self.frequent) + (tokens & SHAPES - 1), ranks)
+        return np.where(ranks < 0, len(self.frequent) + (tokens & FORMS - 1), ranks)
 
 
 class MaskedWords:
     """The words of some texts, laid out so that no window reaches from one text into the next."""
 
-    def __init__(self, texts: list[bytes], vocabulary: Vocabulary) -> None:
-        words = [word_tokens(text) for text in texts]
-        self.lengths, self.tokens = [len(tokens) for tokens in words], np.concatenate(words)
-        self.texts = np.repeat(np.arange(len(texts)), self.lengths)
-        self.entries = vocabulary.entries(self.tokens)
-        self._classes = vocabulary.classes.take(self.entries)
-        self._places = np.arange(len(self.tokens)) + REACH * (self.texts + 1)
-        self._inputs = np.full(len(self.tokens) + REACH * (len(texts) + 1), EDGE)
-        self._inputs[self._places] = vocabulary.inputs.take(self.entries)
+    def __init__(self, outputs: np.ndarray, lengths: list[int]) -> None:
+        self.outputs, self.texts = outputs, np.repeat(np.arange(len(lengths)), lengths)
+        self._places = np.arange(len(outputs)) + REACH * (self.texts + 1)
+        self._inputs = np.full(len(outputs) + REACH * (len(lengths) + 1), EDGE, np.int16)
+        self._inputs[self._places] = outputs
 
-    def examples(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the contexts and the classes of the words, in ``order``."""
-        for start in range(0, len(order), BATCH_TOKENS):
-            words = order[start : start + BATCH_TOKENS]
-            yield self._inputs.take(OFFSETS[:, None] + self._places[words]).T, self._classes[words]
+    def examples(self, order: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the contexts and the outputs of the words, in ``order``."""
+        for start in range(0, len(order), size):
+            words = order[start : start + size]
+            yield self._inputs.take(self._places[words, None] + OFFSETS), self.outputs[words]
 
 
 @dataclass(frozen=True)
@@ -93,43 +98,53 @@ def train_model(
     rates: tuple[float, ...] = LEARNING_RATES,
     frequent_words: int = FREQUENT_WORDS,
     seed: int = 0,
+    shards: int | None = None,
 ) -> LanguageModel:
     """Train on every word of ``docs`` once, in one stage for each learning rate.
 
-    In a stage, each task trains the current network on its share of the documents, and the results
-    are averaged by their numbers of words. The weights thus depend a little on the partitioning.
+    A hash of each document gives its stage, its shard and its place there. In a stage, every shard
+    trains the current network, and the results are averaged by their numbers of words. The model
+    thus depends on the corpus and the number of ``shards``, but not on how the rows are stored.
     """
-    counts, _ = write_measured(_count_words(docs), rows=F.count("*"))
-    top = commonest(counts, "token", F.lit(1), frequent_words).toArrow()
+    counts, total = write_measured(_count_words(docs), words=F.sum("count"))
+    top = counts.where(is_among_commonest(counts, "token", F.lit(1), frequent_words)).toArrow()
     top = top.sort_by([("count", "descending"), ("token", "ascending")])
-    by_shape = dict(counts.groupBy(F.pmod("token", F.lit(SHAPES))).sum("count").collect())
-    shape_counts = np.array([by_shape.get(shape, 0) for shape in range(SHAPES)])
-    tables = top["token"].to_numpy(), top["count"].to_numpy(), shape_counts
+    by_form = dict(counts.groupBy(F.pmod("token", F.lit(FORMS))).sum("count").collect())
+    form_counts = np.array([by_form.get(form, 0) for form in range(FORMS)])
+    tables = top["token"].to_numpy(), top["count"].to_numpy(), form_counts
 
     vocabulary = per_worker(docs.sparkSession, Vocabulary, *tables)
-    weights = WindowNetwork.untrained(INPUTS, Vocabulary(*tables).class_counts, seed).weights
-    stage_of_row = F.pmod(F.xxhash64("doc_id", "text"), F.lit(len(rates)))
+    frequencies = Vocabulary(*tables).output_counts
+    weights = WindowNetwork.untrained(INPUTS, frequencies, seed, CLASS_WORDS).weights
+    shards = shards or math.ceil(math.sqrt((total["words"] or 1) / SHARD_WORDS))
+    drawn = docs.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     for stage, rate in enumerate(rates):
-        weights = _train_stage(docs.where(stage_of_row == stage), vocabulary, weights, rate, seed)
+        dealt = _deal(drawn.where(F.pmod("draw", F.lit(len(rates))) == stage), vocabulary, shards)
+        weights = _train_stage(dealt, weights, rate, seed)
     return LanguageModel(counts, vocabulary, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, their summed ``log_likelihood`` and the ``pseudo_perplexity``.
 
-    A text without words has the log-likelihood 0 and no perplexity. A word that the model's corpus
-    lacks counts as seen once.
+    A null text or one without words has the log-likelihood 0 and no perplexity, and a long one is
+    scored whole. A word that the model's corpus lacks counts as seen once. Every row, repeated or
+    without an id, gives one result row, so no rows give none. Other columns are ignored.
     """
-    vocabulary, weights = model.vocabulary, model.weights
+    vocabulary = model.vocabulary
+    shape = INPUTS, OUTPUTS, model.weights, CLASS_WORDS
+    network = per_worker(docs.sparkSession, WindowNetwork, *shape)
 
     def describe(texts: list[bytes]) -> zip:
-        network, words = WindowNetwork(INPUTS, CLASSES, weights), MaskedWords(texts, vocabulary())
-        examples = words.examples(np.arange(len(words.tokens)))
-        scores = np.concatenate([[], *(network.log_probabilities(*batch) for batch in examples)])
-        scores += vocabulary().log_shares.take(words.entries)
-        rare = np.flatnonzero(words.entries >= len(vocabulary().frequent))
-        rare_by_text = np.split(words.tokens[rare], rare.searchsorted(np.cumsum(words.lengths)))
-        return zip(words.lengths, np.bincount(words.texts, scores, len(texts)), rare_by_text)
+        tokens, lengths = _tokens(texts)
+        entries = vocabulary().entries(tokens)
+        words = MaskedWords(vocabulary().outputs.take(entries), lengths)
+        examples = words.examples(np.arange(len(tokens)), BATCH_TOKENS)
+        scores = np.concatenate([[], *(network().log_probabilities(*batch) for batch in examples)])
+        scores += vocabulary().log_shares.take(entries)
+        rare = np.flatnonzero(entries >= len(vocabulary().frequent))
+        rare_by_text = np.split(tokens[rare], rare.searchsorted(np.cumsum(lengths)))
+        return zip(lengths, np.bincount(words.texts, scores, len(texts)), rare_by_text)
 
     scored = annotate(docs, describe, "n_tokens long, score double, rare array<long>")
     scored = scored.withColumn("row", F.monotonically_increasing_id())
@@ -164,21 +179,49 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _train_stage(
-    docs: DataFrame, vocabulary: Callable[[], Vocabulary], start: np.ndarray, rate: float, seed: int
-) -> np.ndarray:
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
+    """The words of all the texts, and how many each has."""
+    return word_tokens(b" ".join(texts)), list(map(word_count, texts))
+
+
+def _deal(docs: DataFrame, vocabulary: Callable[[], Vocabulary], shards: int) -> DataFrame:
+    """The texts at two bytes a word, in one partition for each shard and in their drawn order."""
+
+    def describe(texts: list[bytes]) -> list[tuple]:
+        tokens, lengths = _tokens(texts)
+        outputs = vocabulary().outputs.take(vocabulary().entries(tokens))
+        return [(text.tobytes(),) for text in np.split(outputs, np.cumsum(lengths)[:-1])]
+
+    encoded = annotate(docs, describe, "outputs binary", ["draw"])
+    dealt = encoded.repartitionById(shards, F.pmod(F.hash("draw"), F.lit(shards)))
+    return dealt.sortWithinPartitions("draw").select("outputs")
+
+
+def _train_stage(dealt: DataFrame, start: np.ndarray, rate: float, seed: int) -> np.ndarray:
+    def lots(batches: Batches) -> Iterator[list[bytes]]:
+        held, size = [], 0
+        for text in (text.as_py() for batch in batches for text in batch["outputs"]):
+            held.append(text)
+            if (size := size + len(text) // 2) >= SHUFFLED_TOKENS:
+                yield held
+                held, size = [], 0
+        yield held
+
     def examples(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        random = np.random.default_rng(seed)
-        for _, texts in text_groups(batches):
-            words = MaskedWords(texts, vocabulary())
-            yield from words.examples(random.permutation(len(words.tokens)))
+        random, size = np.random.default_rng(seed), MIN_BATCH_TOKENS
+        for texts in filter(None, lots(batches)):
+            outputs = np.frombuffer(b"".join(texts), np.int16)
+            words = MaskedWords(outputs, [len(text) // 2 for text in texts])
+            # A short shard takes smaller batches, so as to get enough steps.
+            size = max(size, min(len(outputs) * BATCH_TOKENS // SHUFFLED_TOKENS, BATCH_TOKENS))
+            yield from words.examples(random.permutation(len(outputs)), size)
 
     def run(batches: Batches) -> Batches:
-        network = WindowNetwork(INPUTS, CLASSES, start)
+        network = WindowNetwork(INPUTS, OUTPUTS, start, CLASS_WORDS)
         seen = network.fit(examples(batches), rate)
         yield pa.record_batch({"sums": [(seen * np.append(network.weights, 1.0)).tobytes()]})
 
-    trained = with_utf8(docs).mapInArrow(run, "sums binary").rdd
+    trained = dealt.mapInArrow(run, "sums binary").rdd
     sums = trained.treeAggregate(
         np.zeros(len(start) + 1), lambda total, row: total + np.frombuffer(row.sums), np.add
     )

@@ -1,12 +1,14 @@
-"""A small network that predicts a masked token's class from the tokens on both sides of it."""
+"""A small network that predicts a masked token from the tokens on both sides of it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 
 REACH = 2
 EMBEDDING = 8
-HIDDEN = 24
+HIDDEN = 32
+CLASS_OUTPUTS = 128
 
 # Bounded logits neither overflow nor give subnormal odds, on which arithmetic is many times slower.
 MAX_LOGIT = 25.0
@@ -17,60 +19,96 @@ OFFSETS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
 class WindowNetwork:
     """Embeddings of the neighbours, one rectified layer and a softmax, in one flat ``weights``.
 
-    The first hidden unit is always 1, which makes its outgoing weights the softmax's bias.
+    The softmax has two levels, both of which see the context. The first picks one of the first
+    ``singles`` outputs, or a class of ``CLASS_OUTPUTS`` later ones, which has a softmax of its own.
+    The first hidden unit is always 1, which makes its outgoing weights their biases.
     """
 
-    def __init__(self, inputs: int, classes: int, weights: np.ndarray | None = None) -> None:
-        inner_from = inputs * EMBEDDING
-        outer_from = inner_from + HIDDEN * len(OFFSETS) * EMBEDDING
-        size = outer_from + classes * HIDDEN
-        self.weights = np.zeros(size, np.float32) if weights is None else weights.copy()
-        self.embeddings = self.weights[:inner_from].reshape(inputs, EMBEDDING)
-        self.inner = self.weights[inner_from:outer_from].reshape(HIDDEN, -1)
-        self.outer = self.weights[outer_from:].reshape(classes, HIDDEN)
+    def __init__(
+        self, inputs: int, outputs: int, weights: np.ndarray | None = None, singles: int = 0
+    ) -> None:
+        self.inputs, self.outputs, self.singles = inputs, outputs, singles or outputs
+        self.firsts = np.arange(self.singles, outputs + 1, CLASS_OUTPUTS)
+        shared = len(self.firsts) - 1
+        shapes = [(inputs, EMBEDDING), (len(OFFSETS) * EMBEDDING, HIDDEN)]
+        shapes += [(HIDDEN, self.singles + shared), *[(HIDDEN, CLASS_OUTPUTS)] * shared]
+        ends = np.cumsum([rows * columns for rows, columns in shapes])
+        self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights.copy()
+        layers = map(np.reshape, np.split(self.weights, ends[:-1]), shapes)
+        self.embeddings, self.inner, *self.softmaxes = layers
 
     @classmethod
-    def untrained(cls, inputs: int, class_counts: np.ndarray, seed: int) -> "WindowNetwork":
-        """A network that ignores the context and predicts each class by its frequency."""
-        network, random = cls(inputs, len(class_counts)), np.random.default_rng(seed)
+    def untrained(
+        cls, inputs: int, counts: np.ndarray, seed: int, singles: int = 0
+    ) -> "WindowNetwork":
+        """A network that ignores the context and predicts each output by its frequency."""
+        network, random = cls(inputs, len(counts), singles=singles), np.random.default_rng(seed)
         network.embeddings[:] = random.normal(0, 0.1, network.embeddings.shape)
-        network.inner[:] = random.normal(0, network.inner.shape[1] ** -0.5, network.inner.shape)
-        network.outer[:, 0] = np.log(class_counts / class_counts.mean())
+        network.inner[:] = random.normal(0, len(network.inner) ** -0.5, network.inner.shape)
+        members = counts[network.singles :].reshape(-1, CLASS_OUTPUTS)
+        classes = np.append(counts[: network.singles], members.sum(axis=1))
+        for softmax, frequencies in zip(network.softmaxes, [classes, *members]):
+            softmax[0] = np.log(frequencies / frequencies.mean())
         return network
 
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each class, given its row of neighbours at ``OFFSETS``."""
-        odds = self._forward(contexts)[2]
-        return np.log(odds[classes, np.arange(len(classes))] / odds.sum(axis=0))
-
-    def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The gradient of the summed negative log-probabilities, laid out like ``weights``."""
-        window, hidden, error = self._forward(contexts)
-        error *= 1 / error.sum(axis=0)
-        error[classes, np.arange(len(classes))] -= 1
-        inner_error = self.outer.T @ error
-        inner_error *= hidden > 0
-        inner_error[0] = 0
-
-        cells = contexts.T[:, None, :] * EMBEDDING + np.arange(EMBEDDING)[:, None]
-        window_error = self.inner.T @ inner_error
-        embeddings = np.bincount(cells.ravel(), window_error.ravel(), self.embeddings.size)
-        slopes = [embeddings, inner_error @ window, error @ hidden.T]
-        return np.concatenate(slopes, axis=None, dtype=self.weights.dtype)
+    def log_probabilities(self, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """The log-probability of each output, given its row of neighbours at ``OFFSETS``."""
+        order, scores = outputs.argsort(kind="stable"), np.zeros(len(outputs))
+        _, hidden = self._hidden(contexts.take(order, axis=0))
+        for _, rows, chosen, odds, totals in self._choices(hidden, outputs[order]):
+            scores[order[rows]] += np.log(odds[chosen] / totals)
+        return scores
+
+    def gradient(
+        self, contexts: np.ndarray, outputs: np.ndarray, slopes: "WindowNetwork | None" = None
+    ) -> np.ndarray:
+        """That of the summed negative log-probabilities, in the weights of a network ``slopes``."""
+        slopes, order = slopes or self._twin(), outputs.argsort(kind="stable")
+        slopes.weights[:], contexts = 0, contexts.take(order, axis=0)
+        window, hidden = self._hidden(contexts)
+        error = np.zeros_like(hidden)
+        for at, rows, chosen, odds, totals in self._choices(hidden, outputs[order]):
+            odds[chosen] -= totals
+            scale = (1 / totals)[:, None]
+            error[rows] += odds @ self.softmaxes[at].T * scale
+            np.matmul((hidden[rows] * scale).T, odds, out=slopes.softmaxes[at])
+        error *= hidden > 0
+        error[:, 0] = 0
+
+        np.matmul(window.T, error, out=slopes.inner)
+        cells = contexts.T[:, None, :].astype(np.intp) * EMBEDDING + np.arange(EMBEDDING)[:, None]
+        np.add.at(slopes.weights, cells.ravel(), (self.inner @ error.T).ravel())
+        return slopes.weights
 
     def fit(self, examples: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """Take an RMSProp step for each batch of examples, and return how many tokens they held."""
-        square, seen = np.zeros_like(self.weights), 0
-        for step, (contexts, classes) in enumerate(examples, 1):
-            slope = self.gradient(contexts, classes)
-            square += max(1 / step, 0.01) * (slope * slope + 1e-4 - square)
+        slopes, square, seen = self._twin(), np.zeros_like(self.weights), 0
+        for step, (contexts, outputs) in enumerate(examples, 1):
+            slope = self.gradient(contexts, outputs, slopes)
+            square += max(1 / step, 0.01) * (slope * slope + 1e-2 - square)
             self.weights -= rate * slope / np.sqrt(square)
-            seen += len(classes)
+            seen += len(outputs)
         return seen
 
-    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _twin(self) -> "WindowNetwork":
+        return WindowNetwork(self.inputs, self.outputs, self.weights, self.singles)
+
+    def _hidden(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         window = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.maximum(self.inner @ window.T, 0)
-        hidden[0] = 1
-        logits = self.outer @ hidden
-        return window, hidden, np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+        hidden = np.maximum(window @ self.inner, 0)
+        hidden[:, 0] = 1
+        return window, hidden
+
+    def _choices(self, hidden: np.ndarray, outputs: np.ndarray) -> Iterator[tuple]:
+        """For each softmax on the way to sorted ``outputs``: its number, the rows that pass it, the
+        cells that they choose, the odds of all cells and each row's total."""
+        outputs = outputs.astype(np.intp)
+        classes, members = np.divmod(outputs - self.singles, CLASS_OUTPUTS)
+        steps = [(0, slice(None), np.where(classes < 0, outputs, self.singles + classes))]
+        for at, (start, end) in enumerate(pairwise(outputs.searchsorted(self.firsts).tolist()), 1):
+            steps += [(at, slice(start, end), members[start:end])] * (start < end)
+        places, ones = np.arange(len(outputs)), np.ones(self.outputs, hidden.dtype)
+        for at, rows, chosen in steps:
+            odds = hidden[rows] @ self.softmaxes[at]
+            np.exp(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
+            yield at, rows, (places[: len(chosen)], chosen), odds, odds @ ones[: odds.shape[1]]

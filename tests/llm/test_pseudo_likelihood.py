@@ -5,25 +5,28 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fieldrx.llm import queries
+from fieldrx.llm import pseudo_likelihood, queries, window_network
+from fieldrx.llm.corpus import read_table
+from fieldrx.llm.hashing import word_tokens
 from fieldrx.llm.pseudo_likelihood import score_documents, train_model
 from fieldrx.llm.window_network import OFFSETS, WindowNetwork
 from tests.llm.corpora import frame, odd_rows
 from tests.support import by_key, values
 
 
-def test_the_gradient_equals_finite_differences():
-    rng, network = np.random.default_rng(0), WindowNetwork(6, 4)
-    network = WindowNetwork(6, 4, rng.normal(0, 0.5, len(network.weights)))
-    contexts, classes = rng.integers(6, size=(9, len(OFFSETS))), rng.integers(4, size=9)
+def test_the_gradient_equals_finite_differences(monkeypatch):
+    monkeypatch.setattr(window_network, "CLASS_OUTPUTS", 3)
+    rng, network = np.random.default_rng(0), WindowNetwork(6, 8, singles=2)
+    network = WindowNetwork(6, 8, rng.normal(0, 0.5, len(network.weights)), singles=2)
+    contexts, classes = rng.integers(6, size=(9, len(OFFSETS))), rng.integers(8, size=9)
 
     def loss(change):
-        changed = WindowNetwork(6, 4, network.weights + change)
+        changed = WindowNetwork(6, 8, network.weights + change, singles=2)
         return -changed.log_probabilities(contexts, classes).sum()
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.weights))]
     assert network.gradient(contexts, classes) == pytest.approx(slopes, abs=1e-4)
-    chances = [np.exp(network.log_probabilities(contexts, np.full(9, one))) for one in range(4)]
+    chances = [np.exp(network.log_probabilities(contexts, np.full(9, one))) for one in range(8)]
     assert sum(chances) == pytest.approx(np.ones(9))
 
 
@@ -66,3 +69,50 @@ def test_every_row_of_a_corpus_is_scored(spark, corpus_dir, rows):
     expected = [(doc_id, len((text or "").encode().split())) for doc_id, text in rows]
     assert Counter(row[:2] for row in found) == Counter(expected)
     assert all(-math.inf < score < 0 if n_tokens else score == 0 for _, n_tokens, score, _ in found)
+
+
+def test_trained_scores_equal_a_loop_over_the_words(spark):
+    lm, rows = pseudo_likelihood, odd_rows()
+    model = train_model(frame(spark, rows), rates=(0.02, 0.01), frequent_words=400)
+    vocabulary = model.vocabulary()
+    network = WindowNetwork(lm.INPUTS, lm.OUTPUTS, model.weights.astype(float), lm.CLASS_WORDS)
+    counts = Counter(word for _, text in rows for word in (text or "").encode().split())
+    output = {w: int(vocabulary.outputs[vocabulary.entries(word_tokens(w))[0]]) for w in counts}
+    totals = Counter(map(output.get, counts.elements()))
+
+    def chance(words: list[bytes], at: int) -> float:
+        near = [output[words[at + n]] if 0 <= at + n < len(words) else lm.EDGE for n in OFFSETS]
+        hidden = np.append(1, np.maximum(network.embeddings[near].ravel() @ network.inner, 0)[1:])
+        own = output[words[at]]
+        group, member = divmod(own - lm.CLASS_WORDS, lm.CLASS_OUTPUTS)
+        path = {0: own} if group < 0 else {0: lm.CLASS_WORDS + group, group + 1: member}
+        odds = {level: np.exp(hidden @ network.softmaxes[level]) for level in path}
+        steps = (odds[level][cell] / odds[level].sum() for level, cell in path.items())
+        return math.prod(steps) * counts[words[at]] / totals[own]
+
+    texts = {doc_id: (text or "").encode().split() for doc_id, text in rows[:13]}
+    expected = {i: sum(math.log(chance(w, at)) for at in range(len(w))) for i, w in texts.items()}
+    scored = score_documents(frame(spark, rows[:13]), model)
+    assert by_key(scored, "doc_id", "log_likelihood") == pytest.approx(expected, rel=1e-4)
+
+
+def test_context_tells_apart_words_of_one_class(spark):
+    rng = random.Random(1)
+
+    def pairs(shift: int = 0) -> str:
+        return " ".join(f"ask{n} reply{(n + shift) % 70}" for n in rng.choices(range(70), k=400))
+
+    model = train_model(frame(spark, [(n, pairs()) for n in range(300)]))
+    scored = score_documents(frame(spark, [(0, pairs()), (1, pairs(shift=1))]), model)
+    perplexity = by_key(scored, "doc_id", "pseudo_perplexity")
+    assert perplexity[0] < 1.5 and perplexity[1] > 140
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    few, many = (
+        score_documents(docs, train_model(docs.repartition(parts), (0.02, 0.01), shards=3))
+        for parts in (2, 64)
+    )
+    scores = by_key(few, "doc_id", "log_likelihood")
+    assert by_key(many, "doc_id", "log_likelihood") == pytest.approx(scores, rel=1e-4)
