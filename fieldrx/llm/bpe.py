@@ -5,25 +5,30 @@ counts the chunks of the whole corpus and encodes the shared ones once. A cut us
 word, so each join is repaired: the text across it is encoded again, and further on, until the ids
 agree exactly with those that a chunk already has. The result equals encoding the whole text.
 
-Only digests and shared chunks are shuffled; moving the texts would cost more than encoding them.
+The encodings of the commonest chunks are broadcast. All others are joined to the texts that hold
+them, and only those texts are shuffled.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from fieldrx.llm.batches import GROUP_BYTES, Batches, annotate, per_worker, text_groups, with_utf8
-from fieldrx.llm.frequent import commonest
+from fieldrx.llm.corpus import text_or_empty
+from fieldrx.llm.frequent import is_among_commonest
 from fieldrx.llm.hashing import rolling_hashes, word_blocks
 from fieldrx.llm.word_ids import WordIds
+from fieldrx.operators.joins import KeyFilter
 from fieldrx.storage import write_measured
 
 HASH_BYTES = 16
@@ -38,6 +43,15 @@ _PROBE = "It's  a\ttest,\n\nof 12 Wörter:\u00a0 x \u0301y. "
 # A chunk's encoding: where its first and its last whole word end, the ids of that first word, and
 # the ids of the whole words after it. A chunk without a whole word has None.
 Encoding = tuple[int, int, bytes, bytes] | None
+_ENCODING = "struct<check: binary, first_end: long, last_end: long, first: binary, rest: binary>"
+
+
+class SharedChunks(NamedTuple):
+    """The encodings of the ``common`` chunks, and which ``text_key`` ``uses`` which ``others``."""
+
+    common: dict[bytes, Encoding]
+    others: DataFrame
+    uses: DataFrame
 
 
 def encode_documents(
@@ -46,20 +60,32 @@ def encode_documents(
     """``doc_id``, ``n_tokens`` and ``ids``, packed as little-endian unsigned 32-bit integers.
 
     No special tokens are added and nothing is cut off or padded. A null text has no tokens.
-    ``decode`` adds the text that the ids stand for, as ``decoded``. The shared chunks that save the
-    most are broadcast, up to ``shared_bytes`` of text; all others are encoded where they are met
-    and remembered there for a while. That bound changes the speed and never the result.
+    ``decode`` adds the text that the ids stand for, as ``decoded``. Shared chunks are broadcast up
+    to ``shared_bytes`` of text and joined beyond that; either way each is encoded once.
+
+    Every row, repeated or without an id, gives one result row, so no rows give none. Other columns
+    are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     ChunkEncoder(definition, {}).check_word_boundaries()
     shared = encode_shared_chunks(docs, definition, shared_bytes)
-    encoder = per_worker(docs.sparkSession, ChunkEncoder, definition, shared)
+    encoder = per_worker(docs.sparkSession, ChunkEncoder, definition, shared.common)
 
-    def describe(texts: list[bytes]) -> Iterator[tuple]:
-        for ids in map(encoder().encode, texts):
-            yield len(ids) // 4, ids, *([encoder().decode(ids)] if decode else [])
+    def run(batches: Batches) -> Batches:
+        for (doc_ids, joined), texts in text_groups(batches):
+            ids = [encoder().encode(*row) for row in zip(texts, map(_by_check, joined.to_pylist()))]
+            columns = {"doc_id": doc_ids, "n_tokens": [len(one) // 4 for one in ids], "ids": ids}
+            decoded = {"decoded": list(map(encoder().decode, ids))} if decode else {}
+            yield pa.record_batch(columns | decoded)
 
-    return annotate(docs, describe, "n_tokens long, ids binary" + ", decoded string" * decode)
+    keyed, users = with_utf8(docs, ["doc_id", _text_key()]), KeyFilter(shared.uses, ["text_key"])
+    sharing, alone = users.split(keyed)
+    by_text = users.rows.join(shared.others, "digest").groupBy("text_key")
+    needed = by_text.agg(F.collect_list("encoding").alias("joined"))
+    supplied = sharing.join(needed, "text_key", "left")
+    texts = supplied.unionByName(alone, allowMissingColumns=True).select("doc_id", "joined", "utf8")
+    added = StructType.fromDDL("n_tokens long, ids binary" + ", decoded string" * decode)
+    return texts.mapInArrow(run, StructType([texts.schema["doc_id"], *added]))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -74,35 +100,38 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.select("doc_id", decoded("ids").alias("decoded"))
 
 
-def encode_shared_chunks(docs: DataFrame, definition: str, limit: int) -> dict[bytes, Encoding]:
-    """Encode, once each, the chunks found in several documents, up to ``limit`` bytes of them."""
+def encode_shared_chunks(docs: DataFrame, definition: str, limit: int) -> SharedChunks:
+    """Encode, once each, the chunks found in several documents. ``limit`` bytes count as common."""
+    encoder = per_worker(docs.sparkSession, ChunkEncoder, definition, {})
 
     def describe(texts: list[bytes]) -> list[tuple]:
         return [(list(set(map(_identity, content_chunks(text)))),) for text in texts]
 
-    listed = annotate(docs, describe, "chunks array<struct<digest: long, size: long>>", keep=[])
-    counts = listed.select(F.inline("chunks")).groupBy("digest", "size").count()
-    common = counts.where((F.col("count") > 1) & F.col("size").between(MIN_CHUNK_BYTES, limit))
-    common, _ = write_measured(common, rows=F.count("*"))
-    best = commonest(common, "digest", F.col("size"), limit).toArrow()
-    chosen = list(zip(best["digest"].to_pylist(), best["size"].to_pylist()))
-    if not chosen:
-        return {}
-    wanted = per_worker(docs.sparkSession, frozenset, chosen)
-    encoder = per_worker(docs.sparkSession, ChunkEncoder, definition, {})
-
-    def pick(batches: Batches) -> Batches:
-        chunks = (c for _, texts in text_groups(batches) for t in texts for c in content_chunks(t))
-        found = {chunk for chunk in chunks if _identity(chunk) in wanted()}
-        yield pa.record_batch({"chunk": pa.array(found, pa.binary())})
-
-    @F.udf("struct<first_end: long, last_end: long, first: binary, rest: binary>", useArrow=True)
-    def encoding(chunk: bytes) -> Encoding:
-        return encoder().encode_chunk(bytes(chunk))
-
-    chunks = with_utf8(docs).mapInArrow(pick, "chunk binary").distinct()
-    encoded = chunks.select("chunk", encoding("chunk")).collect()
-    return {bytes(chunk): found and tuple(found) for chunk, found in encoded}
+    def cut(batches: Batches) -> Batches:
+        for _, texts in text_groups(batches):
+            chunks = list({chunk for text in texts for chunk in content_chunks(text)})
+            yield pa.record_batch({"digest": [_identity(c)[0] for c in chunks], "chunk": chunks})
+
+    @F.udf(_ENCODING, useArrow=True)
+    def encoding(chunk: bytes) -> tuple | None:
+        found = encoder().encode_chunk(bytes(chunk))
+        return found and (xxh3_128_digest(chunk), *found)
+
+    fields = "chunks array<struct<digest: long, size: long>>"
+    listed = annotate(docs, describe, fields, [_text_key()]).select("text_key", F.inline("chunks"))
+    uses, _ = write_measured(listed.where(F.col("size") >= MIN_CHUNK_BYTES), rows=F.count("*"))
+    counts = uses.groupBy("digest").agg(F.count("*").alias("count"), F.max("size").alias("size"))
+    shared = KeyFilter(counts.where("count > 1"), ["digest"])
+    is_common = is_among_commonest(shared.rows, "digest", F.col("size"), limit)
+
+    chunks = shared.thinning(with_utf8(docs).mapInArrow(cut, "digest long, chunk binary"))
+    distinct = chunks.distinct().join(shared.rows, "digest")
+    parts = F.when(is_common, F.col("chunk")).alias("common"), encoding("chunk").alias("encoding")
+    encoded, _ = write_measured(distinct.select("digest", *parts), rows=F.count("*"))
+    common = {bytes(row.common): tuple(row.encoding[1:]) for row in encoded.dropna().collect()}
+    others = encoded.where("common IS NULL AND encoding IS NOT NULL").drop("common")
+    rare = KeyFilter(others.select("digest"), ["digest"])
+    return SharedChunks(common, others, rare.thinning(uses).select("text_key", "digest").distinct())
 
 
 def content_chunks(text: bytes) -> Iterator[bytes]:
@@ -137,10 +166,11 @@ class ChunkEncoder:
         if self.encode_words(_PROBE.encode()) != self.words[_PROBE.encode()]:
             raise ValueError("this tokenizer does not encode a text word by word")
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, text: bytes, joined: Mapping[bytes, Encoding] | None = None) -> bytes:
+        """``joined`` holds encodings for this text, by the 128-bit digest of their chunk."""
         parts, settled, start = [], 0, 0
         for chunk in content_chunks(text):
-            if encoding := self._known(chunk):
+            if encoding := (joined and joined.get(xxh3_128_digest(chunk))) or self._known(chunk):
                 first_end, last_end, first, rest = encoding
                 join = self.encode_words(text[settled : start + first_end])
                 if join.endswith(first):
@@ -180,5 +210,13 @@ class ChunkEncoder:
         return encoding
 
 
+def _text_key() -> Column:
+    return F.xxhash64(text_or_empty()).alias("text_key")
+
+
+def _by_check(joined: list[dict] | None) -> dict[bytes, Encoding]:
+    return {one["check"]: tuple(one.values())[1:] for one in joined or ()}
+
+
 def _identity(chunk: bytes) -> tuple[int, int]:
     return xxh3_64_intdigest(chunk) >> 1, len(chunk)

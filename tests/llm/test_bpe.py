@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 from fieldrx.llm import bpe, queries
 from fieldrx.llm.bpe import ChunkEncoder, content_chunks, decode_documents, encode_documents
 from fieldrx.llm.corpus import tokenizer_file
+from fieldrx.storage import BROADCAST_BYTES
 from tests.llm.corpora import frame, prose
-from tests.support import values
+from tests.support import by_key, spark_conf, values
 
 PIECES = [*" \n\t\x1c\x85 ́Σéİ🧪1.'", "  ", "the", "ing", "'s", "ΟΣ", "<|endoftext|>", "<|"]
 
@@ -48,16 +49,34 @@ def test_a_chunk_that_disagrees_is_encoded_again(encoder, monkeypatch):
 def test_a_shared_passage_is_encoded_once_wherever_it_stands(spark):
     passage, definition = prose(0, 2_000), Path(tokenizer_file("word_bpe_49k.json")).read_text()
     docs = frame(spark, [(n, f"{prose(n, 50 * n)} {passage}") for n in range(1, 5)])
-    shared = bpe.encode_shared_chunks(docs, definition, 2**20)
+    shared = bpe.encode_shared_chunks(docs, definition, 2**20).common
     assert all(chunk in passage.encode() for chunk in shared)
     assert sum(map(len, shared)) > 0.8 * len(passage)
-    assert 0 < sum(map(len, bpe.encode_shared_chunks(docs, definition, 4_000))) <= 4_000
+    assert 0 < sum(map(len, bpe.encode_shared_chunks(docs, definition, 4_000).common)) <= 4_000
 
     reusing = ChunkEncoder(definition, shared)
     assert reusing.encode(passage.encode()) == packed(reusing.tokenizer, passage)
     assert len(reusing.recent) <= 2
 
 
+@pytest.mark.parametrize("limit", [10**6, 200, 0], ids=["broadcast", "Bloom filter", "shuffle"])
+def test_chunks_beyond_the_broadcast_are_joined_and_not_encoded_again(spark, monkeypatch, limit):
+    passage, path = prose(0, 2_000), tokenizer_file("word_bpe_49k.json")
+    rows = [(n, f"{prose(n, 50 * n)} {passage * (n < 5)}") for n in range(1, 9)]
+    inner, known = list(content_chunks(passage.encode()))[2:], ChunkEncoder._known
+
+    def unshared(encoder, chunk):
+        if chunk in inner:
+            raise AssertionError("a shared chunk was not joined")
+        return known(encoder, chunk)
+
+    monkeypatch.setattr(ChunkEncoder, "_known", unshared)
+    with spark_conf(spark, {BROADCAST_BYTES: str(limit)}):
+        found = by_key(encode_documents(frame(spark, rows), path, shared_bytes=0), "doc_id", "ids")
+    tokenizer = Tokenizer.from_file(path)
+    assert found == {doc_id: packed(tokenizer, text) for doc_id, text in rows}
+
+
 def test_the_report_equals_the_library(spark, corpus_dir, rows):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.ENCODING_TOKENIZER))
 
