@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes what the one before it kept, and all but the last return their input's columns.
-The operators' docstrings say what becomes of nulls, ties and repeated rows.
+Every stage reads texts whole, takes further columns of any name, and gives no rows for none. The
+operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from fieldrx.llm.personal_data import redact_personal_data
 from fieldrx.llm.quality_rules import keep_good_documents
 from fieldrx.llm.queries import ENCODING_TOKENIZER
 from fieldrx.llm.simhash import drop_near_duplicates
-from fieldrx.storage import output_folder
+from fieldrx.storage import output_folder, remove_own_folder, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +34,15 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes, until the first runs out."""
+    """Interleave the sources by the square roots of their sizes, which thins out the largest."""
     return mix_sources(docs, tempered_weights(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's packed ``ids``, with digests of them and of the text they decode to."""
+    """Give each document's packed ``ids``, with digests of them and of the text they decode to.
+
+    A null text has no ids, and a repeated row is encoded each time.
+    """
     encoded = encode_documents(docs, tokenizer_file(ENCODING_TOKENIZER), decode=True)
     digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("ids", "decoded")}
     return encoded.withColumns(digests).drop("decoded")
@@ -54,10 +58,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the cluster's shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark)
+    """Apply the stages to ``documents``, storing each result in the cluster's shared folder.
+
+    A stage's working tables and its input are removed as soon as its own result is stored.
+    """
+    docs, folder, stored = read_table(spark, sf_dir, "documents"), output_folder(spark), None
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        with scratch_folder(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+        if stored:
+            remove_own_folder(spark, stored)
+        stored = f"{folder}/{name}"
+        docs = spark.read.schema(result.schema).parquet(stored)
     return docs

@@ -58,7 +58,9 @@ Parser = Callable[[str, int, int, int], Parsed]
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``spans`` of each text, by start and then in the order of ``KINDS``.
 
-    Spans of different kinds may overlap. A null or clean text has none.
+    Spans of different kinds may overlap. A null or clean text has none, and a long one is searched
+    whole. Every row, repeated or without an id, gives one result row, so no rows give none. Other
+    columns are ignored.
     """
     anchors = per_worker(docs.sparkSession, anchor_automaton)
 
@@ -72,7 +74,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span replaced by a tag such as ``[EMAIL]``.
 
     Every row and column stays, and a null text stays null. ``n_chars``, if there is such a column,
-    is brought up to date for the texts that changed.
+    is brought up to date for the texts that changed. Other columns may have any name.
     """
     anchors = per_worker(docs.sparkSession, anchor_automaton)
 

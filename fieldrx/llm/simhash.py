@@ -32,7 +32,9 @@ def near_duplicate_groups(
     """``doc_id``, the signed ``fingerprint`` and ``component_id`` of every row.
 
     Fingerprints within ``max_distance`` bits are linked, and a component takes the least id that
-    links reach; that is null only if all of them are. Texts without words have fingerprint 0.
+    links reach; that is null only if all of them are. Texts without words have fingerprint 0, and
+    a long text's covers all of it. Repeated rows each get a result row, and no rows give none.
+    Other columns are ignored.
     """
     rows, classes = _classify(docs, shingle_words, max_distance)
     classes = classes.withColumn("salt", _salt("fingerprint"))

@@ -38,6 +38,8 @@ PortableMap = tuple[str, int, str | None]
 def count_tokens(docs: DataFrame, model_path: str, segment: int = SEGMENT_SYMBOLS) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens``, without begin or end tokens. A null text has none.
 
+    Every row, repeated or without an id, gives one result row, so no rows give none. Other columns
+    are ignored. A text longer than ``segment`` is counted in pieces by many tasks.
     The model must leave text as it is, but for a leading space, and fall back to bytes.
     """
     transducer = per_worker(docs.sparkSession, CountingTransducer, piece_scores(model_path))
