@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 
 from fieldrx import Settings
 from fieldrx.jobs import JOBS
+from tests.awkward_data import calendar_tables
 from tests.support import by_key, call, fact, values, write_tables
 
 WEEK = date(2024, 6, 14)
@@ -186,3 +187,131 @@ def test_only_current_evidence_counts_as_a_missed_opt_out(spark, tmp_path):
     )
     sources = by_key(JOBS["missed_opt_outs"](spark, data), "rel_id", "source")
     assert sources == {"feed": "change_feed", "plan": "call_plan", "twin": "same_npi"}
+
+
+def test_a_quarters_last_day_decides_between_the_two_trends(spark, tmp_path):
+    days = {"a": "2024-03-15", "b": "2024-03-16", "c": "2023-03-18", "d": "2023-03-17"}
+    facts = [fact(rel_id, day, 2) for rel_id, day in days.items()]
+    data = write_tables(tmp_path, zip_alignment=MAP, prescribers=people(*days), rx_facts=facts)
+    assert values(JOBS["trend_transitions"](spark, data)) == [
+        ("R", "Gone", "Gone", 1, 0),
+        ("R", "Gone", "Growing", 1, 2),
+        ("R", "Growing", "Gone", 1, -2),
+    ]
+
+
+def test_a_scorecard_counts_only_market_writers_and_their_calls(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        zip_alignment=MAP,
+        prescribers=people("a", "idle") + people("b", zip="2"),
+        rx_facts=[fact("a", weeks_ago(13), 3), fact("a", WEEK, 1), fact("b", WEEK, 4, "RA2")],
+        call_log=[call(rel_id, rel_id, "2024-06-14 23:59:59") for rel_id in ("b", "idle")],
+    )
+    assert values(JOBS["area_scorecard"](spark, data).drop("region", "district")) == [
+        *((top, "ALL", 2, 1, 4, 8, 0.5, "Flat", 1) for top in ("district", "national", "region")),
+        ("territory", "T1", 1, 1, 4, 4, 1, "Flat", 0),
+        ("territory", "T2", 1, 0, 0, 4, 0, "Gone", 1),
+    ]
+
+
+def test_a_topic_counts_once_a_call_at_its_first_place(spark, tmp_path):
+    calls = [
+        call("1", "a", "2024-06-01", detail_1=" DÖSE ", detail_3="döse", detail_10="cost"),
+        call("2", None, "2024-06-30", detail_1=" ", detail_4="Döse"),
+        call("3", "b", None, detail_1="cost"),
+    ]
+    assert values(JOBS["detail_topic_mix"](spark, write_tables(tmp_path, call_log=calls))) == [
+        ("0", "202406", "cost", 1, 0, 1, 10),
+        ("0", "202406", "döse", 2, 1, 1, 2.5),
+    ]
+
+
+def test_blank_and_missing_codes_overlap_as_one_territory(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        zip_alignment=[{"zip": code, "terr_number": "1"} for code in "123"],
+        zip_alignment_pcp=[{"zip": "1", "terr_number": "P"}, {"zip": "2", "terr_number": ""}],
+        prescribers=[{"rel_id": code, "zip": code} for code in "1234"],
+        call_plan=[{"rel_id": "2"}],
+        rx_facts=[fact("1", WEEK, 1), fact("2", WEEK, 4), fact("3", WEEK, -1)],
+    )
+    assert values(JOBS["sales_force_overlap"](spark, data)) == [
+        ("0", "0", 1, 0, 0, None),
+        ("1", "0", 2, 1, 3, 0.75),
+        ("1", "P", 1, 0, 1, 0.25),
+    ]
+
+
+def test_the_planned_the_called_and_the_flagged_are_no_opportunity(spark, tmp_path):
+    open_ids = [f"id{number:02}" for number in range(26)]
+    master = people(*open_ids, "called", "called long ago", "in plan")
+    master += people("flagged", pdrp_indicator="N")
+    data = write_tables(
+        tmp_path,
+        prescribers=master,
+        call_plan=[{"rel_id": "in plan"}],
+        call_log=[call("1", "called", "2024-03-16"), call("2", "called long ago", "2024-03-15")],
+        rx_facts=[fact(row["rel_id"], WEEK, 1, "RA6") for row in master + people("id25")],
+    )
+    found = by_key(JOBS["off_plan_opportunities"](spark, data), "priority", "rel_id")
+    assert found == dict(enumerate(["id25", "called long ago", *open_ids[:23]], 1))
+
+
+def test_reach_counts_targets_and_frequency_their_calls(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        call_plan=[{"rel_id": "a", "terr_number": ""}, {"rel_id": "b"}, {"rel_id": "c", "tier": 1}],
+        call_log=[call("1", "a", WEEK), call("2", "a", WEEK), call("3", "c", weeks_ago(13))],
+        rx_facts=[fact(i, WEEK, trx) for i, trx in [("a", 1), ("b", 1), ("c", 1), ("c", -1)]],
+    )
+    assert values(JOBS["call_plan_reach"](spark, data)) == [
+        ("0", 0, 2, 2, 1, 0.5, 2, 2, 1),
+        ("0", 1, 1, 0, 0, 0, None, 0, 0),
+    ]
+
+
+def test_a_reversal_can_leave_a_week_more_than_complete(spark, tmp_path):
+    arrivals = {"2024-06-01": 1, "2024-06-20 23:59:59": 5, "2024-06-21": -2}
+    facts = [fact(None, "2024-06-08", trx, loaded_at=time) for time, trx in arrivals.items()]
+    assert values(JOBS["late_data_restatement"](spark, write_tables(tmp_path, rx_facts=facts))) == [
+        ("RA1", WEEK, 0, 2, 6, 6, 1.5),
+        ("RA1", WEEK, 1, 1, -2, 4, 1),
+    ]
+
+
+def test_a_share_looks_back_exactly_one_month(spark, tmp_path):
+    days = ["2023-12-31", "2024-01-01", "2024-03-01", "2024-06-15"]
+    facts = [*(fact(None, day, 1) for day in days), fact("a", "2024-01-31", 3, "RA2")]
+    shares = JOBS["product_share_by_month"](spark, write_tables(tmp_path, rx_facts=facts))
+    assert shares.count() == 18
+    assert values(shares.where("product = 'RA1'").drop("district", "product")) == [
+        ("202312", 1, 1, None),
+        ("202401", 1, 0.25, 1),
+        ("202403", 1, 1, None),
+    ]
+
+
+def test_a_call_on_the_day_of_adoption_did_not_lead_to_it(spark, tmp_path):
+    times = {"1": "2024-06-01", "2": "2024-06-09 23:00", "3": "2024-06-09 23:00", "4": "2024-06-10"}
+    data = write_tables(
+        tmp_path,
+        rx_facts=[fact("a", "2024-06-03", -1), fact("a", "2024-06-10", 1), fact("b", WEEK, 1)],
+        call_log=[call(name, "a", time, rep_id=f"r{name}") for name, time in times.items()],
+    )
+    assert values(JOBS["last_call_before_adoption"](spark, data)) == [
+        ("a", date(2024, 6, 10), 3, "3", "r3", 1),
+        ("b", WEEK, 0, None, None, None),
+    ]
+
+
+def test_the_current_month_ends_with_the_data_week(spark, tmp_path):
+    volumes = [("a", "2024-06-07", -1), ("a", WEEK, 1), (None, WEEK, 2), ("b", "2024-06-15", 8)]
+    facts = [*(fact(*row) for row in volumes), fact("b", WEEK, 4, "RA2")]
+    data = write_tables(tmp_path, rx_facts=facts, **calendar_tables())
+    periods = JOBS["reporting_period_totals"](spark, data)
+    assert periods.count() == 64
+    assert values(periods.where("is_current").drop("is_current")) == [
+        ("month", 12, "202406", date(2024, 6, 1), WEEK, 4, 2, 6, 0),
+        ("week", 52, "2024-06-14", date(2024, 6, 8), WEEK, 3, 3, 7, 1),
+    ]
