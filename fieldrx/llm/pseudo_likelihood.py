@@ -11,12 +11,14 @@ broadcast and all others joined, so no word is unknown and no frequent word is a
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldrx.llm.batches import Batches, annotate, per_worker, text_groups, with_utf8
 from fieldrx.llm.frequent import is_among_commonest
@@ -71,11 +73,13 @@ class Vocabulary:
 class MaskedWords:
     """The words of some texts, laid out so that no window reaches from one text into the next."""
 
-    def __init__(self, outputs: np.ndarray, lengths: list[int]) -> None:
-        self.outputs, self.texts = outputs, np.repeat(np.arange(len(lengths)), lengths)
-        self._places = np.arange(len(outputs)) + REACH * (self.texts + 1)
-        self._inputs = np.full(len(outputs) + REACH * (len(lengths) + 1), EDGE, np.int16)
-        self._inputs[self._places] = outputs
+    def __init__(self, encoded: list[bytes]) -> None:
+        self.outputs = np.frombuffer(b"".join(encoded), np.int16)
+        self.lengths = [len(text) // self.outputs.itemsize for text in encoded]
+        self.texts = np.repeat(np.arange(len(encoded)), self.lengths)
+        self._places = np.arange(len(self.outputs)) + REACH * (self.texts + 1)
+        self._inputs = np.full(len(self.outputs) + REACH * (len(encoded) + 1), EDGE, np.int16)
+        self._inputs[self._places] = self.outputs
 
     def examples(self, order: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of the contexts and the outputs of the words, in ``order``."""
@@ -86,9 +90,10 @@ class MaskedWords:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` is a stored table of every ``token`` in the corpus with its ``count``."""
+    """The stored ``counts`` have every ``token`` of the encoded ``corpus`` with its ``count``."""
 
     counts: DataFrame
+    corpus: DataFrame
     vocabulary: Callable[[], Vocabulary]
     weights: np.ndarray
 
@@ -117,11 +122,12 @@ def train_model(
     frequencies = Vocabulary(*tables).output_counts
     weights = WindowNetwork.untrained(INPUTS, frequencies, seed, CLASS_WORDS).weights
     shards = shards or math.ceil(math.sqrt((total["words"] or 1) / SHARD_WORDS))
-    drawn = docs.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    corpus, draw = _encode(docs, vocabulary), F.xxhash64("draw", F.lit(seed))
     for stage, rate in enumerate(rates):
-        dealt = _deal(drawn.where(F.pmod("draw", F.lit(len(rates))) == stage), vocabulary, shards)
-        weights = _train_stage(dealt, weights, rate, seed)
-    return LanguageModel(counts, vocabulary, weights)
+        chosen = corpus.where(F.pmod(draw, F.lit(len(rates))) == stage)
+        dealt = chosen.repartitionById(shards, F.pmod(F.hash(draw), F.lit(shards)))
+        weights = _train_stage(dealt.sortWithinPartitions(draw), weights, rate, seed)
+    return LanguageModel(counts, corpus, vocabulary, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,25 +137,47 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored whole. A word that the model's corpus lacks counts as seen once. Every row, repeated or
     without an id, gives one result row, so no rows give none. Other columns are ignored.
     """
-    vocabulary = model.vocabulary
-    shape = INPUTS, OUTPUTS, model.weights, CLASS_WORDS
-    network = per_worker(docs.sparkSession, WindowNetwork, *shape)
+    return _score(_encode(docs, model.vocabulary), model)
+
+
+def score_corpus(model: LanguageModel) -> DataFrame:
+    """``score_documents`` for the model's own corpus, whose texts need not be read again."""
+    return _score(model.corpus, model)
+
+
+def _encode(docs: DataFrame, vocabulary: Callable[[], Vocabulary]) -> DataFrame:
+    """Store each text's ``outputs`` at two bytes a word, their ``log_shares`` and rare words."""
 
-    def describe(texts: list[bytes]) -> zip:
-        tokens, lengths = _tokens(texts)
+    def describe(texts: list[bytes]) -> Iterator[tuple]:
+        tokens, ends = word_tokens(b" ".join(texts)), np.cumsum(list(map(word_count, texts)))
         entries = vocabulary().entries(tokens)
-        words = MaskedWords(vocabulary().outputs.take(entries), lengths)
-        examples = words.examples(np.arange(len(tokens)), BATCH_TOKENS)
-        scores = np.concatenate([[], *(network().log_probabilities(*batch) for batch in examples)])
-        scores += vocabulary().log_shares.take(entries)
-        rare = np.flatnonzero(entries >= len(vocabulary().frequent))
-        rare_by_text = np.split(tokens[rare], rare.searchsorted(np.cumsum(lengths)))
-        return zip(lengths, np.bincount(words.texts, scores, len(texts)), rare_by_text)
-
-    scored = annotate(docs, describe, "n_tokens long, score double, rare array<long>")
-    scored = scored.withColumn("row", F.monotonically_increasing_id())
-    scored, _ = write_measured(scored, rows=F.count("*"))
-    rare_words = scored.select("row", F.explode("rare").alias("token")).join(model.counts, "token")
+        outputs, shares = vocabulary().outputs.take(entries), vocabulary().log_shares.take(entries)
+        is_rare = entries >= len(vocabulary().frequent)
+        for text in starmap(slice, pairwise([0, *ends.tolist()])):
+            yield outputs[text].tobytes(), shares[text].sum(), tokens[text][is_rare[text]]
+
+    kept = ["doc_id", F.xxhash64("doc_id", "text").alias("draw")]
+    encoded = annotate(docs, describe, "outputs binary, log_shares double, rare array<long>", kept)
+    numbered = encoded.withColumn("row", F.monotonically_increasing_id())
+    return write_measured(numbered, rows=F.count("*"))[0]
+
+
+def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    shape = INPUTS, OUTPUTS, model.weights, CLASS_WORDS
+    network = per_worker(encoded.sparkSession, WindowNetwork, *shape)
+
+    def run(batches: Batches) -> Batches:
+        for (doc_ids, rows, shares), texts in text_groups(batches):
+            words = MaskedWords(texts)
+            examples = words.examples(np.arange(len(words.outputs)), BATCH_TOKENS)
+            scores = np.concatenate([[], *starmap(network().log_probabilities, examples)])
+            totals = np.bincount(words.texts, scores, len(texts)) + shares.to_numpy()
+            yield pa.record_batch([doc_ids, rows, words.lengths, totals], schema.names)
+
+    added = StructType.fromDDL("row long, n_tokens long, score double")
+    schema = StructType([encoded.schema["doc_id"], *added])
+    scored = encoded.select("doc_id", "row", "log_shares", "outputs").mapInArrow(run, schema)
+    rare_words = encoded.select("row", F.explode("rare").alias("token")).join(model.counts, "token")
     rare_scores = rare_words.groupBy("row").agg(F.sum(F.log("count")).alias("rare_score"))
     total = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
     return scored.join(rare_scores, "row", "left").select(
@@ -179,24 +207,6 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
-    """The words of all the texts, and how many each has."""
-    return word_tokens(b" ".join(texts)), list(map(word_count, texts))
-
-
-def _deal(docs: DataFrame, vocabulary: Callable[[], Vocabulary], shards: int) -> DataFrame:
-    """The texts at two bytes a word, in one partition for each shard and in their drawn order."""
-
-    def describe(texts: list[bytes]) -> list[tuple]:
-        tokens, lengths = _tokens(texts)
-        outputs = vocabulary().outputs.take(vocabulary().entries(tokens))
-        return [(text.tobytes(),) for text in np.split(outputs, np.cumsum(lengths)[:-1])]
-
-    encoded = annotate(docs, describe, "outputs binary", ["draw"])
-    dealt = encoded.repartitionById(shards, F.pmod(F.hash("draw"), F.lit(shards)))
-    return dealt.sortWithinPartitions("draw").select("outputs")
-
-
 def _train_stage(dealt: DataFrame, start: np.ndarray, rate: float, seed: int) -> np.ndarray:
     def lots(batches: Batches) -> Iterator[list[bytes]]:
         held, size = [], 0
@@ -210,18 +220,18 @@ def _train_stage(dealt: DataFrame, start: np.ndarray, rate: float, seed: int) ->
     def examples(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         random, size = np.random.default_rng(seed), MIN_BATCH_TOKENS
         for texts in filter(None, lots(batches)):
-            outputs = np.frombuffer(b"".join(texts), np.int16)
-            words = MaskedWords(outputs, [len(text) // 2 for text in texts])
+            words = MaskedWords(texts)
+            order = random.permutation(len(words.outputs))
             # A short shard takes smaller batches, so as to get enough steps.
-            size = max(size, min(len(outputs) * BATCH_TOKENS // SHUFFLED_TOKENS, BATCH_TOKENS))
-            yield from words.examples(random.permutation(len(outputs)), size)
+            size = max(size, min(len(order) * BATCH_TOKENS // SHUFFLED_TOKENS, BATCH_TOKENS))
+            yield from words.examples(order, size)
 
     def run(batches: Batches) -> Batches:
         network = WindowNetwork(INPUTS, OUTPUTS, start, CLASS_WORDS)
         seen = network.fit(examples(batches), rate)
         yield pa.record_batch({"sums": [(seen * np.append(network.weights, 1.0)).tobytes()]})
 
-    trained = dealt.mapInArrow(run, "sums binary").rdd
+    trained = dealt.select("outputs").mapInArrow(run, "sums binary").rdd
     sums = trained.treeAggregate(
         np.zeros(len(start) + 1), lambda total, row: total + np.frombuffer(row.sums), np.add
     )

@@ -13,7 +13,7 @@ from fieldrx.llm.hard_negatives import mine_hard_negatives
 from fieldrx.llm.licences import scan_licences
 from fieldrx.llm.periodic_runs import collapse_runs, most_repeated
 from fieldrx.llm.personal_data import PATTERN_KINDS, find_personal_data
-from fieldrx.llm.pseudo_likelihood import score_documents, train_model
+from fieldrx.llm.pseudo_likelihood import score_corpus, train_model
 from fieldrx.llm.repeats import remove_repeats
 from fieldrx.llm.simhash import near_duplicate_groups
 from fieldrx.llm.token_counts import count_tokens
@@ -43,8 +43,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each document is to a masked language model trained on the corpus."""
-    docs = _documents(spark, data_dir)
-    return score_documents(docs, train_model(docs))
+    return score_corpus(train_model(_documents(spark, data_dir)))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str, every: int = 20) -> DataFrame:

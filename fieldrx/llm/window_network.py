@@ -13,6 +13,10 @@ CLASS_OUTPUTS = 128
 # Bounded logits neither overflow nor give subnormal odds, on which arithmetic is many times slower.
 MAX_LOGIT = 25.0
 
+# Softmaxes and updates are worked out in pieces that stay in the processor's cache.
+BLOCK_ROWS = 320
+WEIGHT_PARTS = 8
+
 OFFSETS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
 
 
@@ -56,7 +60,7 @@ class WindowNetwork:
         order, scores = outputs.argsort(kind="stable"), np.zeros(len(outputs))
         _, hidden = self._hidden(contexts.take(order, axis=0))
         for _, rows, chosen, odds, totals in self._choices(hidden, outputs[order]):
-            scores[order[rows]] += np.log(odds[chosen] / totals)
+            scores[order[rows]] += np.log(odds.take(chosen) / totals)
         return scores
 
     def gradient(
@@ -68,25 +72,32 @@ class WindowNetwork:
         window, hidden = self._hidden(contexts)
         error = np.zeros_like(hidden)
         for at, rows, chosen, odds, totals in self._choices(hidden, outputs[order]):
-            odds[chosen] -= totals
+            odds.ravel()[chosen] -= totals
             scale = (1 / totals)[:, None]
-            error[rows] += odds @ self.softmaxes[at].T * scale
-            np.matmul((hidden[rows] * scale).T, odds, out=slopes.softmaxes[at])
+            error[rows] += odds @ self.softmaxes[at].T.copy() * scale
+            slopes.softmaxes[at] += (hidden[rows] * scale).T @ odds
         error *= hidden > 0
         error[:, 0] = 0
 
         np.matmul(window.T, error, out=slopes.inner)
-        cells = contexts.T[:, None, :].astype(np.intp) * EMBEDDING + np.arange(EMBEDDING)[:, None]
-        np.add.at(slopes.weights, cells.ravel(), (self.inner @ error.T).ravel())
+        # As complex numbers, the slopes of the embeddings are added up two at a time.
+        pairs = np.result_type(error, 1j)
+        words, by_word = contexts.ravel().astype(np.intp), error @ self.inner.T.copy()
+        columns = by_word.reshape(-1, EMBEDDING).view(pairs).T
+        for totals, column in zip(slopes.embeddings.view(pairs).T, columns):
+            np.add.at(totals, words, column)
         return slopes.weights
 
     def fit(self, examples: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """Take an RMSProp step for each batch of examples, and return how many tokens they held."""
-        slopes, square, seen = self._twin(), np.zeros_like(self.weights), 0
+        slopes, seen = self._twin(), 0
+        state = self.weights, slopes.weights, np.zeros_like(self.weights)
+        parts = list(zip(*(np.array_split(values, WEIGHT_PARTS) for values in state)))
         for step, (contexts, outputs) in enumerate(examples, 1):
-            slope = self.gradient(contexts, outputs, slopes)
-            square += max(1 / step, 0.01) * (slope * slope + 1e-2 - square)
-            self.weights -= rate * slope / np.sqrt(square)
+            self.gradient(contexts, outputs, slopes)
+            for weights, slope, square in parts:
+                square += max(1 / step, 0.01) * (slope * slope + 1e-2 - square)
+                weights -= rate * slope / np.sqrt(square)
             seen += len(outputs)
         return seen
 
@@ -95,20 +106,22 @@ class WindowNetwork:
 
     def _hidden(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         window = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.maximum(window @ self.inner, 0)
+        hidden = window @ self.inner
         hidden[:, 0] = 1
-        return window, hidden
+        return window, hidden.clip(0, np.inf, out=hidden)
 
     def _choices(self, hidden: np.ndarray, outputs: np.ndarray) -> Iterator[tuple]:
         """For each softmax on the way to sorted ``outputs``: its number, the rows that pass it, the
         cells that they choose, the odds of all cells and each row's total."""
         outputs = outputs.astype(np.intp)
         classes, members = np.divmod(outputs - self.singles, CLASS_OUTPUTS)
-        steps = [(0, slice(None), np.where(classes < 0, outputs, self.singles + classes))]
-        for at, (start, end) in enumerate(pairwise(outputs.searchsorted(self.firsts).tolist()), 1):
-            steps += [(at, slice(start, end), members[start:end])] * (start < end)
-        places, ones = np.arange(len(outputs)), np.ones(self.outputs, hidden.dtype)
-        for at, rows, chosen in steps:
-            odds = hidden[rows] @ self.softmaxes[at]
-            np.exp(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
-            yield at, rows, (places[: len(chosen)], chosen), odds, odds @ ones[: odds.shape[1]]
+        classes = np.where(classes < 0, outputs, self.singles + classes)
+        extents = [(0, len(outputs)), *pairwise(outputs.searchsorted(self.firsts).tolist())]
+        ones = np.ones(self.outputs, hidden.dtype)
+        for at, (first, end) in enumerate(extents):
+            for start in range(first, end, BLOCK_ROWS):
+                rows = slice(start, min(start + BLOCK_ROWS, end))
+                odds = hidden[rows] @ self.softmaxes[at]
+                np.exp(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
+                cells = np.arange(0, odds.size, odds.shape[1]) + (members if at else classes)[rows]
+                yield at, rows, cells, odds, odds @ ones[: odds.shape[1]]
