@@ -5,8 +5,8 @@ counts the chunks of the whole corpus and encodes the shared ones once. A cut us
 word, so each join is repaired: the text across it is encoded again, and further on, until the ids
 agree exactly with those that a chunk already has. The result equals encoding the whole text.
 
-The encodings of the commonest chunks are broadcast. All others are joined to the texts that hold
-them, and only those texts are shuffled.
+A shared chunk is encoded where one of its documents is read. The encodings of very common chunks
+are broadcast. All others are joined to the texts that hold them, and only those texts are shuffled.
 """
 
 import re
@@ -35,7 +35,10 @@ HASH_BYTES = 16
 MEAN_CHUNK_BYTES = 512
 MIN_CHUNK_BYTES = 64
 
+# Chunks of at least so many documents are broadcast, the commonest first and up to a total size.
+COMMON_USES = 16
 SHARED_BYTES = 2**24
+
 RECENT_CHUNK_BYTES = 2**23
 
 _PROBE = "It's  a\ttest,\n\nof 12 Wörter:\u00a0 x \u0301y. "
@@ -60,8 +63,8 @@ def encode_documents(
     """``doc_id``, ``n_tokens`` and ``ids``, packed as little-endian unsigned 32-bit integers.
 
     No special tokens are added and nothing is cut off or padded. A null text has no tokens.
-    ``decode`` adds the text that the ids stand for, as ``decoded``. Shared chunks are broadcast up
-    to ``shared_bytes`` of text and joined beyond that; either way each is encoded once.
+    ``decode`` adds the text that the ids stand for, as ``decoded``. Common chunks are broadcast up
+    to ``shared_bytes`` of text, and all other shared ones joined; either way each is encoded once.
 
     Every row, repeated or without an id, gives one result row, so no rows give none. Other columns
     are ignored.
@@ -101,16 +104,18 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def encode_shared_chunks(docs: DataFrame, definition: str, limit: int) -> SharedChunks:
-    """Encode, once each, the chunks found in several documents. ``limit`` bytes count as common."""
+    """Encode, once each, the chunks found in several documents. At most ``limit`` bytes are common.
+
+    The ``owner`` of a chunk, in whose task it is encoded, is its document with the least hash.
+    """
     encoder = per_worker(docs.sparkSession, ChunkEncoder, definition, {})
+    owner = F.xxhash64("doc_id", text_or_empty()).alias("owner")
 
     def describe(texts: list[bytes]) -> list[tuple]:
         return [(list(set(map(_identity, content_chunks(text)))),) for text in texts]
 
-    def cut(batches: Batches) -> Batches:
-        for _, texts in text_groups(batches):
-            chunks = list({chunk for text in texts for chunk in content_chunks(text)})
-            yield pa.record_batch({"digest": [_identity(c)[0] for c in chunks], "chunk": chunks})
+    def cut(texts: list[bytes]) -> list[tuple]:
+        return [([(_identity(c)[0], c) for c in set(content_chunks(text))],) for text in texts]
 
     @F.udf(_ENCODING, useArrow=True)
     def encoding(chunk: bytes) -> tuple | None:
@@ -118,16 +123,25 @@ def encode_shared_chunks(docs: DataFrame, definition: str, limit: int) -> Shared
         return found and (xxh3_128_digest(chunk), *found)
 
     fields = "chunks array<struct<digest: long, size: long>>"
-    listed = annotate(docs, describe, fields, [_text_key()]).select("text_key", F.inline("chunks"))
+    listed = annotate(docs, describe, fields, [_text_key(), owner])
+    listed = listed.select("text_key", "owner", F.inline("chunks"))
     uses, _ = write_measured(listed.where(F.col("size") >= MIN_CHUNK_BYTES), rows=F.count("*"))
-    counts = uses.groupBy("digest").agg(F.count("*").alias("count"), F.max("size").alias("size"))
-    shared = KeyFilter(counts.where("count > 1"), ["digest"])
-    is_common = is_among_commonest(shared.rows, "digest", F.col("size"), limit)
-
-    chunks = shared.thinning(with_utf8(docs).mapInArrow(cut, "digest long, chunk binary"))
-    distinct = chunks.distinct().join(shared.rows, "digest")
-    parts = F.when(is_common, F.col("chunk")).alias("common"), encoding("chunk").alias("encoding")
-    encoded, _ = write_measured(distinct.select("digest", *parts), rows=F.count("*"))
+    tallies = F.count("*").alias("count"), *(F.min(name).alias(name) for name in ("size", "owner"))
+    shared = KeyFilter(uses.groupBy("digest").agg(*tallies).where("count > 1"), ["digest", "owner"])
+    fits = is_among_commonest(shared.rows, "digest", F.col("size"), limit)
+    hot = shared.rows.where(fits & (F.col("count") >= COMMON_USES)).select("digest", "count")
+
+    owners = KeyFilter(shared.rows.select("owner").distinct(), ["owner"])
+    owning = owners.thinning(docs.select(owner, "text"))
+    chunks = annotate(owning, cut, "chunks array<struct<digest: long, chunk: binary>>", ["owner"])
+    # The shuffle also keeps a task from running two Python workers, each with a tokenizer.
+    owned = shared.thinning(chunks.select("owner", F.inline("chunks"))).drop("owner").distinct()
+    encoded = owned.join(F.broadcast(hot), "digest", "left").select(
+        "digest",
+        F.when(F.col("count").isNotNull(), F.col("chunk")).alias("common"),
+        encoding("chunk").alias("encoding"),
+    )
+    encoded, _ = write_measured(encoded, rows=F.count("*"))
     common = {bytes(row.common): tuple(row.encoding[1:]) for row in encoded.dropna().collect()}
     others = encoded.where("common IS NULL AND encoding IS NOT NULL").drop("common")
     rare = KeyFilter(others.select("digest"), ["digest"])

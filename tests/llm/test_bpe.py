@@ -48,7 +48,7 @@ def test_a_chunk_that_disagrees_is_encoded_again(encoder, monkeypatch):
 
 def test_a_shared_passage_is_encoded_once_wherever_it_stands(spark):
     passage, definition = prose(0, 2_000), Path(tokenizer_file("word_bpe_49k.json")).read_text()
-    docs = frame(spark, [(n, f"{prose(n, 50 * n)} {passage}") for n in range(1, 5)])
+    docs = frame(spark, [(n, f"{prose(n, 50 * n)} {passage}") for n in range(1, 20)])
     shared = bpe.encode_shared_chunks(docs, definition, 2**20).common
     assert all(chunk in passage.encode() for chunk in shared)
     assert sum(map(len, shared)) > 0.8 * len(passage)
