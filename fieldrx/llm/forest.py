@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fieldrx.llm.batches import Batches
+from fieldrx.operators.joins import lookup
 from fieldrx.operators.ranking import top_per_group
-from fieldrx.storage import checkpoint
+from fieldrx.storage import checkpoint, checkpoint_counted
 
 # The sample has at most so many components, and a region at least so many sampled rows. Between
 # them they bound all that the driver holds and broadcasts of an index.
@@ -31,6 +32,9 @@ REGION_SAMPLE_ROWS = 16
 
 BLOCK_ROWS = 1_024
 
+# A tree that more queries visit is copied, so that they are shared between tasks.
+TASK_QUERIES = 2**16
+
 Arrays = dict[str, np.ndarray]
 Tree = Sequence[np.ndarray]
 
@@ -106,21 +110,25 @@ class Forest:
                     yield rows, np.full(len(rows), shard)
 
         drawn = queries.withColumn("draw", F.hash(*keys))
-        homed = checkpoint(_send(drawn, self.dimensions, homes, "home").drop("draw"))
-        found = self._visit(homed.withColumnRenamed("home", "shard"), keys, scan)
+        homed, count = checkpoint_counted(_send(drawn, self.dimensions, homes, "home"))
+        found = self._visit(homed.withColumnRenamed("home", "shard"), count, keys, scan)
         if firsts[-1] > 1:
             found = checkpoint(found)
             kth = found.groupBy(*keys).agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
             bounded = homed.join(kth, list(keys), "left")
             bounded = bounded.withColumn("floor", F.greatest("floor", "kth")).drop("kth")
             routed = _send(bounded, self.dimensions, others, "shard").drop("home")
-            found = found.union(self._visit(routed, keys, scan))
+            found = found.union(self._visit(routed, count, keys, scan))
         return top_per_group(found, keys, [F.desc("score"), "found_id"], k, "rank")
 
     def _visit(
-        self, queries: DataFrame, keys: Sequence[str], scan: Callable[[Tree, Arrays], Matches]
+        self,
+        queries: DataFrame,
+        most: int,
+        keys: Sequence[str],
+        scan: Callable[[Tree, Arrays], Matches],
     ) -> DataFrame:
-        """Sort each tree in front of its queries, which then stream past it in any number."""
+        """Sort each tree in front of its queries, at ``most`` so many, which stream past it."""
         dimensions = self.dimensions
 
         def run(batches: Batches) -> Batches:
@@ -134,11 +142,14 @@ class Forest:
                         owners = block.select(keys).take(rows)
                         yield owners.append_column("found_id", ids).append_column("score", scores)
 
-        trees = self.trees.select("shard", "tree")
-        both = queries.where("shard >= 0").unionByName(trees, allowMissingColumns=True)
+        trees, queries = self.trees.select("shard", "tree"), queries.where("shard >= 0")
+        copies = math.ceil(most / TASK_QUERIES)
+        if copies > 1:
+            trees, queries = _share_out(trees, queries, copies)
+        both = queries.drop("draw").unionByName(trees, allowMissingColumns=True)
         # A visit is much work for few bytes, so it gets a number of tasks that Spark won't shrink.
         partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = both.repartition(min(2 * int(self.firsts[-1]) + 1, partitions), "shard")
+        dealt = both.repartition(min(2 * copies * int(self.firsts[-1]) + 1, partitions), "shard")
         score = StructField("score", queries.schema["floor"].dataType)
         fields = [*both.select(*keys).schema, StructField("found_id", LongType()), score]
         in_order = dealt.sortWithinPartitions("shard", F.col("tree").isNull())
@@ -186,5 +197,17 @@ def _send(
     return rows.mapInArrow(run, StructType([*rows.schema, StructField(name, LongType())]))
 
 
+def _share_out(trees: DataFrame, queries: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Make a shard of each of the copies, at ``most`` so many, that a tree's visitors need."""
+    needed = queries.groupBy("shard").agg(F.ceil(F.count("*") / TASK_QUERIES).alias("copies"))
+    needed, first = checkpoint(needed), F.col("shard") * most
+    every_copy = F.explode(F.sequence(first, first + F.col("copies") - 1))
+    one_copy = first + F.pmod(F.xxhash64("draw"), "copies")
+    return tuple(
+        lookup(side, needed, ["shard"], "inner").withColumn("shard", shard).drop("copies")
+        for side, shard in ((trees, every_copy), (queries, one_copy))
+    )
+
+
 def _blocks(batch: pa.RecordBatch) -> Batches:
     return (batch.slice(start, BLOCK_ROWS) for start in range(0, batch.num_rows, BLOCK_ROWS))

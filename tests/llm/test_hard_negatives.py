@@ -53,7 +53,8 @@ def test_the_triplets_are_those_of_brute_force(spark, dimensions, shard_values):
     assert len(expected) > 1_000 and mined(spark, rows, 20, shard_values=shard_values) == expected
 
 
-def test_odd_rows_ties_and_a_third_of_copies(spark):
+def test_odd_rows_ties_and_a_third_of_copies(spark, monkeypatch):
+    monkeypatch.setattr("fieldrx.llm.forest.TASK_QUERIES", 30)
     random = np.random.default_rng(0)
     coarse = (random.integers(-2, 6, (200, 3)) / 256).tolist()
     rows = [(n, vector, n % 3) for n, vector in enumerate(coarse)]
