@@ -55,7 +55,8 @@ def hidden_volume_bounds(
     def limit(side: str, rung: Column | float) -> Column:
         return F.max(F.when((F.col("focus_trx") == rung) & (F.abs(side) < inf), F.col(side)))
 
-    bounds = ladder.join(floors, list(LEVELS)).groupBy(*LEVELS, "is_active").agg(
+    by_kind = lookup(ladder, floors, LEVELS, "inner").groupBy(*LEVELS, "is_active")
+    bounds = by_kind.agg(
         limit("above", F.col("floor")).alias("lower_trx"), limit("below", inf).alias("upper_trx")
     )
     bounded = lookup(masked, bounds, [*LEVELS, "is_active"])
