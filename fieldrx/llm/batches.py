@@ -15,11 +15,21 @@ from fieldrx.llm.corpus import text_or_empty
 
 GROUP_BYTES = 2**21
 ROW_BYTES = 64
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a size of its own, send Python two groups' worth of rows at a time.
+
+    A task holds a batch several times over, in both processes and outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, 2 * GROUP_BYTES)
+
+
 def with_utf8(docs: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The columns ``keep`` followed by the text as bytes, as ``text_groups`` expects them."""
     return docs.select(*keep, text_or_empty().cast("binary").alias("utf8"))

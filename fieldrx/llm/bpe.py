@@ -23,7 +23,15 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from fieldrx.llm.batches import GROUP_BYTES, Batches, annotate, per_worker, text_groups, with_utf8
+from fieldrx.llm.batches import (
+    GROUP_BYTES,
+    Batches,
+    annotate,
+    per_worker,
+    prefer_small_batches,
+    text_groups,
+    with_utf8,
+)
 from fieldrx.llm.corpus import text_or_empty
 from fieldrx.llm.frequent import is_among_commonest
 from fieldrx.llm.hashing import rolling_hashes, word_blocks
@@ -71,6 +79,7 @@ def encode_documents(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     ChunkEncoder(definition, {}).check_word_boundaries()
+    prefer_small_batches(docs.sparkSession)
     shared = encode_shared_chunks(docs, definition, shared_bytes)
     encoder = per_worker(docs.sparkSession, ChunkEncoder, definition, shared.common)
 
