@@ -12,6 +12,8 @@ SUFFIXES = 128
 FORMS = SHAPES * SUFFIXES
 
 _SPACE = re.compile(rb"\s")
+_SHORT_WORD = 16
+_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 _BASE = 0x9E3779B1
 _BYTE_HASHES = np.array([xxh3_64_intdigest(bytes([byte])) >> 32 for byte in range(256)], np.uint32)
 
@@ -49,15 +51,15 @@ def word_tokens(text: bytes) -> np.ndarray:
     """
     tokens = [np.zeros(0, np.int64)]
     for block in word_blocks(text):
-        padded = np.frombuffer(b" " + block + b" ", np.uint8)
-        inside = _IN_WORD.take(padded)
+        spaced = b" " + block + b" " * _SHORT_WORD
+        padded, inside = (np.frombuffer(s, np.uint8) for s in (spaced, spaced.translate(_IN_WORD)))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         firsts, endings = edges[::2] + 1, _ENDINGS.take(padded[edges[1::2]])
         lasts = edges[1::2] - (endings > 0)
         last, before = (padded[np.maximum(lasts - back, firsts)] for back in (0, 1))
         suffixes = (_BYTE_HASHES.take(last) + before) % SUFFIXES
         forms = suffixes * SHAPES + _OPENINGS.take(padded[firsts]) * 4 + endings
-        hashes = np.fromiter(map(xxh3_64_intdigest, block.split()), np.uint64, len(forms))
+        hashes = _word_hashes(spaced, firsts, edges[1::2] + 1)
         tokens.append(hashes.view(np.int64) & -FORMS | forms)
     return np.concatenate(tokens)
 
@@ -70,3 +72,18 @@ def rolling_hashes(text: bytes, width: int) -> np.ndarray:
         shifted += hashes[span:]
         hashes, span = shifted, span * 2
     return hashes
+
+
+def _word_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Short words are read as two numbers each and mixed all at once, as by SplitMix64."""
+    eights, sizes = np.ndarray(len(text) - 7, "<u8", text, strides=1), ends - starts
+    hashes = sizes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for offset in range(0, _SHORT_WORD, 8):
+        hashes ^= eights[starts + offset] & _MASKS.take(sizes - offset, mode="clip")
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            hashes ^= hashes >> np.uint64(shift)
+            hashes *= np.uint64(factor)
+    long = np.flatnonzero(sizes > _SHORT_WORD)
+    words = (text[start:end] for start, end in zip(starts[long].tolist(), ends[long].tolist()))
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
+    return hashes

@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from fieldrx.llm import pseudo_likelihood, queries, window_network
 from fieldrx.llm.corpus import read_table
-from fieldrx.llm.hashing import word_tokens
+from fieldrx.llm.hashing import word_count, word_tokens
 from fieldrx.llm.pseudo_likelihood import score_documents, train_model
 from fieldrx.llm.window_network import OFFSETS, WindowNetwork
 from tests.llm.corpora import frame, odd_rows
@@ -116,3 +118,11 @@ def test_scores_do_not_depend_on_the_partitioning(spark, sample_dir):
     )
     scores = by_key(few, "doc_id", "log_likelihood")
     assert by_key(many, "doc_id", "log_likelihood") == pytest.approx(scores, rel=1e-4)
+
+
+@given(st.lists(st.text("ab.Z\0é", max_size=20), max_size=30), st.sampled_from([" ", "\n\t"]))
+def test_words_have_the_same_token_only_if_they_are_equal(words, space):
+    text = space.join([*words, *reversed(words)]).encode()
+    pairs = set(zip(text.split(), word_tokens(text).tolist(), strict=True))
+    assert len(pairs) == len(dict(pairs)) == len({token for _, token in pairs})
+    assert word_count(text) == len(text.split())
