@@ -22,6 +22,10 @@ QUERIES_PER_TASK = 2_000
 SAMPLE_PER_CELL = 50
 MAX_SAMPLE = 500_000
 
+# The driver holds the tree and sends it to every task, at about 50 bytes a cell. With more points
+# the cells grow instead, and each is searched by a grid of tasks.
+MAX_CELLS = 200_000
+
 _MATCHES = "id STRING, neighbour STRING, distance DOUBLE"
 _SUBTREE = "cell INT, axis ARRAY<BIGINT>, cut ARRAY<DOUBLE>, below ARRAY<BIGINT>"
 
@@ -104,7 +108,7 @@ def nearest_neighbours(
     # Of many equal points only the first few can ever be needed, and no cut could part them.
     needed = top_per_group(points, ["vector"], ["id"], count, "place").drop("place")
     points, size = checkpoint_measured(needed, rows=F.count("*"))
-    tree = _fit_tree(points, size["rows"], points_per_cell, count)
+    tree = _fit_tree(points, size["rows"], max(points_per_cell, size["rows"] // MAX_CELLS), count)
 
     home = tree.search("vector", F.lit(0.0))[0]
     points = checkpoint(points.withColumn("cell", home))
@@ -122,8 +126,8 @@ def nearest_neighbours(
 def _fit_tree(points: DataFrame, size: int, points_per_cell: int, count: int) -> CellTree:
     """Grow the tree in layers. In each, the executors split every cell by a denser sample of it.
 
-    No sample is much above ``MAX_SAMPLE``, and cells stay equally small however many points there
-    are. Every cell gets at least ``count`` points, so a query's own cell gives a true bound.
+    No sample is much above ``MAX_SAMPLE``. Every cell gets at least ``count`` points, so a query's
+    own cell gives a true bound.
     """
     largest = min(SAMPLE_PER_CELL, points_per_cell)
 
