@@ -9,7 +9,6 @@ import corpus_pipeline
 from fieldrx.llm import queries
 from fieldrx.llm.__main__ import main
 from fieldrx.llm.corpus import read_table, tokenizer_file
-from fieldrx.storage import list_names, shared_folder
 from tests.llm.corpora import EMBEDDINGS, odd_rows, prose, write_corpus
 from tests.support import values
 
@@ -64,17 +63,16 @@ def test_the_command_line_saves_a_report(spark, corpus_dir, rows, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/report").count() == len(rows)
 
 
-def test_a_very_long_text_passes_every_stage_and_the_language_model_whole(spark, tmp_path):
+def test_a_very_long_text_passes_whole_and_only_the_result_is_left(spark, tmp_path, monkeypatch):
     # The address is made up for the test.
     long = prose(7, 450_000) + " write to {} soon"
     folder = write_corpus(tmp_path, [(1, long.format("ann@example.com")), (3, prose(3, 80))])
-    before = set(list_names(spark, f"{shared_folder(spark)}/fieldrx"))
+    monkeypatch.setattr("fieldrx.storage.shared_folder", lambda _: str(tmp_path))
     encoded = corpus_pipeline.run(spark, folder).where("doc_id = 1").first()
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.ENCODING_TOKENIZER))
     expected = tokenizer.encode(long.format("[EMAIL]")).ids
     assert np.frombuffer(encoded.ids, "<u4").tolist() == expected
 
-    (left,) = set(list_names(spark, f"{shared_folder(spark)}/fieldrx")) - before
-    assert list_names(spark, f"{shared_folder(spark)}/fieldrx/{left}") == ["bpe_encoding"]
+    assert [path.name for path in tmp_path.glob("fieldrx/*/*")] == ["bpe_encoding"]
     scored = queries.pseudo_likelihood(spark, folder).where("pseudo_perplexity > 1")
     assert values(scored, "n_tokens") == [(80,), (450_004,)]
