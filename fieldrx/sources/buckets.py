@@ -5,6 +5,7 @@ folder is entered in the catalog only while it is written or opened. No metastor
 the folder can be renamed, and any other reader sees plain Parquet.
 """
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -21,7 +22,9 @@ def write_buckets(df: DataFrame, path: str, buckets: int) -> None:
     writer = into_buckets(df, buckets).write.bucketBy(buckets, BUCKET_KEY)
     with _external_name(df.sparkSession) as name:
         writer.sortBy(BUCKET_KEY).saveAsTable(name, "parquet", path=absolute(df.sparkSession, path))
-    create_text(df.sparkSession, f"{path}/_buckets", str(buckets))
+    # An empty table has no file to tell its columns.
+    note = {"buckets": buckets, "columns": df.schema.toNullable().toDDL()}
+    create_text(df.sparkSession, f"{path}/_buckets", json.dumps(note))
 
 
 def into_buckets(df: DataFrame, buckets: int) -> DataFrame:
@@ -31,24 +34,27 @@ def into_buckets(df: DataFrame, buckets: int) -> DataFrame:
 
 def bucket_count(spark: SparkSession, path: str) -> int:
     """The number of a folder's buckets; 0 if it has none."""
-    return int(read_text(spark, f"{path}/_buckets") or 0)
+    return _note(spark, path).get("buckets", 0)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Open a Parquet file or folder, with its buckets if ``write_buckets`` wrote it."""
-    plain, buckets = spark.read.parquet(path), bucket_count(spark, path)
-    if not buckets:
-        return plain
+    if not (note := _note(spark, path)):
+        return spark.read.parquet(path)
     location = absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     with _external_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({plain.schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {buckets} BUCKETS "
+            f"CREATE TABLE {name} ({note['columns']}) USING parquet "
+            f"CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {note['buckets']} BUCKETS "
             f"LOCATION '{location}'"
         )
         return spark.table(name)
 
 
+def _note(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_text(spark, f"{path}/_buckets") or "{}")
+
+
 @contextmanager
 def _external_name(spark: SparkSession) -> Iterator[str]:
     """A passing name for a table with a path of its own, whose files outlive the name."""
