@@ -52,15 +52,16 @@ def open_totals(facts: DataFrame, horizon: Horizon) -> DataFrame:
 def roll_totals(
     totals: DataFrame,
     facts: DataFrame,
-    arrivals: DataFrame,
+    arrivals: DataFrame | None,
     before: Horizon,
     after: Horizon,
     buckets: int = 0,
 ) -> DataFrame:
     """Move ``totals`` from one horizon to a later one. A row whose totals are all 0 is dropped.
 
-    ``arrivals`` must hold all facts loaded in between, and may hold others. Only the days that
-    enter or leave a period are read from ``facts``. Totals stored in ``buckets`` are not shuffled.
+    ``arrivals`` must hold all facts loaded in between, and may hold others. If they are given, only
+    the days that enter or leave a period are read from ``facts``. Totals that are stored in
+    ``buckets`` are not shuffled.
     """
     continued = _continued(before, after)
     moving = moving_facts(facts, arrivals, before, after)
@@ -89,7 +90,7 @@ def roll_totals(
 
 
 def moving_facts(
-    facts: DataFrame, arrivals: DataFrame, before: Horizon, after: Horizon
+    facts: DataFrame, arrivals: DataFrame | None, before: Horizon, after: Horizon
 ) -> DataFrame:
     """The facts by which the totals of two horizons can differ."""
     continued, edges = _continued(before, after), set()
@@ -100,9 +101,13 @@ def moving_facts(
             edges |= {*continued[name].without(period)}
 
     was_known = through("loaded_at", before.loaded_through)
-    new = arrivals.where(~was_known & through("loaded_at", after.loaded_through))
-    crossing = dated_within(facts.where(was_known), *sorted(edges, key=lambda edge: edge.first))
-    return crossing.unionByName(dated_within(new, _span(after)), allowMissingColumns=True)
+    is_new = ~was_known & through("loaded_at", after.loaded_through)
+    edges = sorted(edges, key=lambda edge: edge.first)
+    if arrivals is None:
+        crosses = reduce(Column.__or__, (edge.covers("rx_date") for edge in edges), F.lit(False))
+        return dated_within(facts, _span(after), *edges).where(is_new | (was_known & crosses))
+    new = dated_within(arrivals.where(is_new), _span(after))
+    return dated_within(facts.where(was_known), *edges).unionByName(new, allowMissingColumns=True)
 
 
 def _continued(before: Horizon, after: Horizon) -> dict[str, Period]:

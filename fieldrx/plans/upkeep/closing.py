@@ -9,6 +9,7 @@ The store holds::
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrx.functions.amounts import from_thousandths, thousandths
-from fieldrx.functions.periods import Period
+from fieldrx.functions.periods import Period, through
 from fieldrx.functions.products import is_focus
 from fieldrx.operators.cohorts import has_whole_script
 from fieldrx.operators.sliding import Horizon, Total, open_totals, roll_totals
@@ -27,7 +28,7 @@ from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sinks.tables import read_week, store_week
 from fieldrx.sources.tables import Data, InputError, Tables
-from fieldrx.storage import create_text, list_names, output_folder, read_text
+from fieldrx.storage import checkpoint, create_text, list_names, output_folder, read_text
 
 # A week is closed on the facts loaded through the fifth day after it: a Friday's on Wednesday.
 SETTLING_DAYS = 5
@@ -50,9 +51,8 @@ def weekly_roll_forward(
     close that knows them, and never alter an earlier week. Weeks already closed are passed over.
     """
     store = ClosedWeeks(spark, output_folder(spark, output_dir), settings)
-    tables = Tables.of(spark, data)
-    for back in reversed(range(weeks)):
-        store.close(tables, settings.weeks_earlier(back).data_week)
+    due = [settings.weeks_earlier(back).data_week for back in range(weeks)]
+    store.catch_up(Tables.of(spark, data), due)
     return store.read()
 
 
@@ -95,12 +95,21 @@ class ClosedWeeks:
         )
         create_text(self.spark, f"{self.folder}/closed/{data_week}", self._rules)
 
+    def catch_up(self, tables: Tables, weeks: Iterable[date]) -> None:
+        """Close ``weeks`` in turn. The facts are searched for new arrivals once for all of them."""
+        arrivals = None
+        for week in sorted(set(weeks) - set(self.weeks())):
+            if arrivals is None and (closed := self.weeks()):
+                is_new = ~through("loaded_at", self._horizon(closed[-1]).loaded_through)
+                arrivals = checkpoint(market_basket(tables.rx_facts, self.settings).where(is_new))
+            self.close(tables, week, arrivals)
+
     def totals_at(
         self, tables: Tables, data_week: date, arrivals: DataFrame | None = None
     ) -> DataFrame:
         """The totals in thousandths that closing ``data_week`` would store."""
         facts = market_basket(tables.rx_facts, self.settings)
-        arrivals = facts if arrivals is None else market_basket(arrivals, self.settings)
+        arrivals = None if arrivals is None else market_basket(arrivals, self.settings)
         if not (closed := self.weeks()):
             return open_totals(facts, self._horizon(data_week))
         last = closed[-1]

@@ -4,7 +4,7 @@ import pytest
 
 from fieldrx.definitions import definition, is_defined
 from fieldrx.jobs import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_tables
 
 DEFINED = [name for name in JOBS if is_defined(name)]
 
@@ -17,3 +17,18 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_awkward_rows_along_the_paths_for_large_inputs(spark, awkward_dir, as_if_large, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), definition(name), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "masking_exposure",
+        "weekly_roll_forward",
+        "prescriber_mart",
+        "trend_evidence",
+        "proposed_territory_gains",
+        "call_trial_effects",
+    ],
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    assert JOBS[name](spark, write_tables(tmp_path)).isEmpty()
