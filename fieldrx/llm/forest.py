@@ -132,11 +132,16 @@ class Forest:
         dimensions = self.dimensions
 
         def run(batches: Batches) -> Batches:
+            held: dict[int, Tree] = {}
             for batch in batches:
-                changes = np.flatnonzero(np.diff(batch["shard"].to_numpy())) + 1
+                shards = batch["shard"].to_numpy()
+                changes = np.flatnonzero(np.diff(shards)) + 1
                 for start, end in pairwise([0, *changes.tolist(), batch.num_rows]):
-                    if batch["tree"][start].is_valid:
-                        tree, start = load_tree(batch["tree"][start].as_py()), start + 1
+                    if (stored := batch["tree"][start]).is_valid:
+                        held, start = {shards[start]: load_tree(stored.as_py())}, start + 1
+                    # A very small shard may have been dealt no rows.
+                    if (tree := held.get(shards[end - 1])) is None:
+                        continue
                     for block in _blocks(batch[start:end].drop_columns("tree")):
                         rows, ids, scores = scan(tree, as_arrays(block, dimensions))
                         owners = block.select(keys).take(rows)

@@ -70,6 +70,11 @@ def test_large_scores_stay_exact_and_oversized_vectors_take_no_part(spark):
     assert mined(spark, [*rows, (50, [1e30, 0.0, 0.0], 0)], 5) == plain_triplets(rows, 5)
 
 
+def test_shards_that_get_no_rows_are_passed_over(spark):
+    rows = [(n, [1.0, n / 256], n % 2) for n in range(30)]
+    assert mined(spark, rows, 5, shard_values=1) == plain_triplets(rows, 5)
+
+
 def test_tiles_are_full_and_hold_the_points_that_fall_in_them():
     points = np.random.default_rng(1).normal(size=(1_000, 2))
     tiling = Tiling(points, 30)
