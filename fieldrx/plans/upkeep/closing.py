@@ -5,6 +5,7 @@ The store holds::
     totals/data_week=.../          each id's running totals, from which the next close starts
     ranked_detail/data_week=.../   the table that the writer reports are cut from
     new_writers/data_week=.../     the ids that are new that week
+    fact_files/                    when the last row of each file of facts was loaded
     closed/<week>                  written last: the week is complete, and was closed by these rules
 """
 
@@ -26,9 +27,10 @@ from fieldrx.operators.volumes import market_basket
 from fieldrx.operators.writers import HIERARCHY_RANKS, INDICATORS, place_volumes, rank_detail
 from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
-from fieldrx.sinks.tables import read_week, store_week
+from fieldrx.sinks.tables import read_week, store_table, store_week
+from fieldrx.sources.arrivals import index_files, rows_in_files
 from fieldrx.sources.tables import Data, InputError, Tables
-from fieldrx.storage import checkpoint, create_text, list_names, output_folder, read_text
+from fieldrx.storage import checkpoint, create_text, exists, list_names, output_folder, read_text
 
 # A week is closed on the facts loaded through the fifth day after it: a Friday's on Wednesday.
 SETTLING_DAYS = 5
@@ -71,8 +73,7 @@ class ClosedWeeks:
         """Close ``data_week``, unless that has been done. Weeks may be skipped but not inserted.
 
         Only the first close reads the whole look-back. Later ones read the days that enter or leave
-        a period, and pick the newly loaded facts from ``arrivals``. Pass the deliveries since the
-        last close for that: by default they are searched for among all facts.
+        a period, and pick the newly loaded facts from ``arrivals``, by default ``newly_loaded``.
         """
         if data_week in self.weeks():
             return
@@ -87,6 +88,8 @@ class ClosedWeeks:
             placed = place_volumes(volumes, tables.prescribers, tables.zip_alignment, settings)
             return rank_detail(placed, settings)
 
+        if arrivals is None and tables.path_of("rx_facts"):
+            arrivals = self.newly_loaded(tables)
         totals = store("totals", self.totals_at(tables, data_week, arrivals))
         side_by_side(
             self.spark,
@@ -99,11 +102,28 @@ class ClosedWeeks:
         """Close ``weeks`` in turn. The facts are searched for new arrivals once for all of them."""
         arrivals = None
         for week in sorted(set(weeks) - set(self.weeks())):
-            if arrivals is None and (closed := self.weeks()):
-                is_new = ~through("loaded_at", self._horizon(closed[-1]).loaded_through)
-                arrivals = checkpoint(market_basket(tables.rx_facts, self.settings).where(is_new))
+            if arrivals is None and self.weeks():
+                arrivals = checkpoint(market_basket(self.newly_loaded(tables), self.settings))
             self.close(tables, week, arrivals)
 
+    def newly_loaded(self, tables: Tables) -> DataFrame:
+        """The facts that no close has known yet.
+
+        The store's index of files is brought up to date, and only the files that hold such facts
+        are read. Facts that were given as a frame have no index, and are searched whole.
+        """
+        facts, index = tables.rx_facts, None
+        if folder := tables.path_of("rx_facts"):
+            path = f"{self.folder}/fact_files"
+            earlier = self.spark.read.parquet(path) if exists(self.spark, path) else None
+            index = store_table(index_files(facts, folder, earlier), path)
+        if not (closed := self.weeks()):
+            return facts
+        known_through = self._horizon(closed[-1]).loaded_through
+        if index is not None:
+            facts = rows_in_files(facts, index.where(~through("last_loaded", known_through)))
+        return facts.where(~through("loaded_at", known_through))
+
     def totals_at(
         self, tables: Tables, data_week: date, arrivals: DataFrame | None = None
     ) -> DataFrame:

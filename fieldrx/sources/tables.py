@@ -59,6 +59,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str, **frames: DataFrame) -> None:
         self.spark, self.data_dir, self._master_dir = spark, data_dir, data_dir
         self._opened = {name: _as_input(df, name) for name, df in frames.items()}
+        self._replaced = set(frames)
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Tables:
@@ -73,9 +74,13 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         tables = Tables(self.spark, self.data_dir, **(self._opened | frames))
-        tables._master_dir = self._master_dir
+        tables._master_dir, tables._replaced = self._master_dir, self._replaced | set(frames)
         return tables
 
+    def path_of(self, name: str) -> str | None:
+        """Where a table is read from, or None if a frame has taken its place."""
+        return None if name in self._replaced else table_path(self.spark, self.data_dir, name)
+
     def with_mart(self, folder: str) -> Tables:
         """These tables, but with the bucketed master and plan that lie in ``folder``."""
         copies = {name: scan_table(self.spark, folder, name) for name in MART_INPUTS}

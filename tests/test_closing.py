@@ -1,7 +1,9 @@
 """Weeks that are rolled forward equal weeks that are worked out afresh, and read far less."""
 
+import os
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from fieldrx.plans.upkeep.closing import ClosedWeeks
 from fieldrx.plans.writers.detail import build_detail, call_counts
 from fieldrx.sinks.tables import read_week
 from fieldrx.sources.tables import InputError, Tables
-from tests.support import fact, frame, values, write_tables
+from tests.support import arrow_table, fact, frame, values, write_tables
 
 JUNE_7, JUNE_14 = date(2024, 6, 7), date(2024, 6, 14)
 
@@ -104,6 +106,66 @@ def test_a_later_close_opens_only_the_months_at_the_edges(spark, tmp_path):
     assert values(store.read(), "data_week", "focus_trx") == [(JUNE_7, 52), (JUNE_14, 152)]
 
 
+def deliver(data, name: str, *facts: dict) -> None:
+    """Add a file to the facts of a data folder whose only prescriber is ``a``."""
+    (data / "rx_facts.parquet").mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table("prescribers", [{"rel_id": "a"}]), data / "prescribers.parquet")
+    pq.write_table(arrow_table("zip_alignment", []), data / "zip_alignment.parquet")
+    pq.write_table(arrow_table("rx_facts", list(facts)), data / "rx_facts.parquet" / name)
+
+
+def spoil_rows(file) -> None:
+    """Make a file's rows unreadable on purpose, but keep its footer, size and time of change."""
+    content, status = file.read_bytes(), file.stat()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+def test_a_later_close_finds_the_new_files_and_reads_no_row_of_the_old(spark, tmp_path):
+    data, store = tmp_path / "rx data+", ClosedWeeks(spark, f"{tmp_path}/store")
+    deliver(data, "old", fact("a", "2023-11-01", 1, loaded_at="2023-11-08"))
+    deliver(
+        data,
+        "half known 50%",
+        fact("a", "2024-01-02", 2, loaded_at="2024-06-12 23:59:59.999999"),
+        fact("a", "2024-01-03", 4, loaded_at="2024-06-13"),
+    )
+    store.close(Tables(spark, str(data)), JUNE_7)
+
+    spoil_rows(data / "rx_facts.parquet" / "old")
+    deliver(data, "empty")
+    deliver(data, "late", fact("a", "2023-11-02", 8, loaded_at="2024-06-18"))
+    store.close(Tables(spark, str(data)), JUNE_14)
+
+    for name in ("half known 50%", "late"):
+        spoil_rows(data / "rx_facts.parquet" / name)
+    store.catch_up(Tables(spark, str(data)), [JUNE_14 + timedelta(weeks=1)])
+    assert [trx for _, trx in values(store.read(), "data_week", "focus_trx")] == [3, 15, 15]
+
+
+@pytest.mark.parametrize("named_files", [0, 10])
+def test_a_rewritten_file_is_searched_again(spark, tmp_path, monkeypatch, named_files):
+    monkeypatch.setattr("fieldrx.sources.arrivals.MAX_NAMED_FILES", named_files)
+    data, store = tmp_path / "data", ClosedWeeks(spark, f"{tmp_path}/store")
+    old = fact("a", "2023-11-01", 1, loaded_at="2023-11-08")
+    for name in ("kept", "rewritten"):
+        deliver(data, name, old)
+    store.close(Tables(spark, str(data)), JUNE_7)
+    deliver(data, "rewritten", old, fact("a", "2023-11-02", 4))
+    store.close(Tables(spark, str(data)), JUNE_14)
+    assert values(store.read(), "data_week", "focus_trx") == [(JUNE_7, 2), (JUNE_14, 6)]
+    assert spark.read.parquet(f"{store.folder}/fact_files").count() == 2
+
+
+def test_a_filtered_frame_does_not_pass_for_its_files(spark, tmp_path):
+    facts = [fact("a", "2023-11-01", 1, loaded_at="2023-11-08"), fact("a", "2023-11-02", 2)]
+    tables, store = company(spark, tmp_path, facts), ClosedWeeks(spark, f"{tmp_path}/store")
+    store.close(as_known(tables, JUNE_7).replacing(prescribers=tables.prescribers), JUNE_7)
+    store.close(tables, JUNE_14)
+    assert values(store.read(), "data_week", "focus_trx") == [(JUNE_7, 1), (JUNE_14, 3)]
+
+
 def test_a_stopped_or_repeated_close_changes_nothing(spark, tmp_path, monkeypatch):
     facts = [fact("a", "2024-06-03", 1, loaded_at="2024-06-12"), fact("a", "2024-06-10", 2)]
     tables, store = company(spark, tmp_path, facts), ClosedWeeks(spark, f"{tmp_path}/store")
