@@ -34,6 +34,7 @@ JOB_GROUPS = {
         reports.district_report,
         reports.territory_report,
         reports.national_writer_report,
+        reports.strict_privacy_writer_report,
         reports.new_this_week_report,
         reports.sunset_report,
     ),

@@ -35,10 +35,16 @@ def hidden_volume_bounds(
     """For each masked one of the stored ``listed`` prescribers, the volumes that they could have.
 
     These lie above ``lower_trx`` and reach ``upper_trx``; a side without a limit is null. The
-    ranks of the levels above ``widest_rank`` are taken to be unknown.
+    ranks of the levels above ``widest_rank`` are taken to be unknown. Gapless ranks tell nothing,
+    so with those only the rule for being listed is left.
     """
     masked, visible = listed.where(is_restricted()), listed.where(is_visible())
     floors = checkpoint(_listing_floors(masked, visible, settings))
+    if settings.gapless_ranks:
+        lower = F.nullif(F.col("floor"), F.lit(-inf)).alias("lower_trx")
+        upper = F.lit(None).cast("double").alias("upper_trx")
+        return _with_bounds(masked, floors.select(*LEVELS, "is_active", lower, upper))
+
     marks = floors.select(*LEVELS, F.explode(F.array("floor", F.lit(inf))).alias("focus_trx"))
     entries = visible.withColumn("members", F.lit(1)).unionByName(marks, allowMissingColumns=True)
     rungs, count = checkpoint_counted(_rungs(entries, LEVELS))
@@ -59,6 +65,10 @@ def hidden_volume_bounds(
     bounds = by_kind.agg(
         limit("above", F.col("floor")).alias("lower_trx"), limit("below", inf).alias("upper_trx")
     )
+    return _with_bounds(masked, bounds)
+
+
+def _with_bounds(masked: DataFrame, bounds: DataFrame) -> DataFrame:
     bounded = lookup(masked, bounds, [*LEVELS, "is_active"])
     return bounded.select("rel_id", *LEVELS, "lower_trx", "upper_trx")
 

@@ -5,7 +5,7 @@ masking first would make restricted rows fail the selection, and sorting before
 a row's position reveal its hidden rank.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,13 @@ from fieldrx.operators.geography import (
     filter_geography,
 )
 from fieldrx.operators.layout import lay_out, number_sheet_rows
-from fieldrx.operators.privacy import FLAG, eligible_restricted, mask_restricted, split_by_privacy
+from fieldrx.operators.privacy import (
+    FLAG,
+    eligible_restricted,
+    is_visible,
+    mask_restricted,
+    split_by_privacy,
+)
 from fieldrx.operators.ranking import rank_descending
 from fieldrx.settings import LEVELS, Settings
 
@@ -107,9 +113,27 @@ def ranked_writers(settings: Settings) -> Column:
     return F.col("territory_rank") < settings.territory_rank_limit
 
 
-def nameable_writers(detail: DataFrame, settings: Settings) -> DataFrame:
-    """The ranked prescribers whom a sheet may name, with their ``section`` on it."""
-    return eligible_restricted(split_by_privacy(detail), settings)
+def nameable_writers(
+    detail: DataFrame,
+    settings: Settings,
+    count: int | None = None,
+    ranks: Mapping[str, Sequence[str]] = HIERARCHY_RANKS,
+) -> DataFrame:
+    """The prescribers whom a sheet may name, with their ``section`` and the ``ranks`` it shows."""
+    nameable = eligible_restricted(split_by_privacy(detail), settings)
+    return close_rank_gaps(nameable, ranks, count) if settings.gapless_ranks else nameable
+
+
+def close_rank_gaps(
+    writers: DataFrame, ranks: Mapping[str, Sequence[str]], count: int | None = None
+) -> DataFrame:
+    """Rank the visible writers among themselves, so that their ranks owe nothing to hidden volumes.
+
+    Restricted writers keep their true ranks, by which they are selected before they are masked.
+    """
+    contests = {f"_{name}": (FLAG, *areas) for name, areas in ranks.items()}
+    shown = {name: F.when(is_visible(), F.col(f"_{name}")).otherwise(F.col(name)) for name in ranks}
+    return rank_descending(writers, "focus_trx", contests, count).withColumns(shown).drop(*contests)
 
 
 def with_current_records(detail: DataFrame, prescribers: DataFrame) -> DataFrame:
@@ -156,5 +180,5 @@ def writer_rows(
     def to_sheets(people: DataFrame) -> DataFrame:
         return mask_restricted(select_writers(people, areas, settings, levels), ["region_rank"])
 
-    numbered = lay_out(nameable_writers(writers, settings), count, to_sheets, sheet_order())
+    numbered = lay_out(nameable_writers(writers, settings, count), count, to_sheets, sheet_order())
     return project_writers(mask_restricted(numbered, hidden), settings)

@@ -30,7 +30,8 @@ def masked_volume_bounds(
     Only published rows are used: the gaps in the visible ranks of the prescriber's region, district
     and territory, and what being listed at all implies. The year's focus volume is greater than
     ``lower_trx`` and at most ``upper_trx``; null means that the sheets set no limit. Given the
-    ``published_dir`` of a weekly run, the rows that it stored are audited and no input is read.
+    ``published_dir`` and the settings of a weekly run, its stored rows are audited and no input is
+    read.
     """
     return hidden_volume_bounds(_listed(Tables.of(spark, data), settings, published_dir), settings)
 

@@ -30,7 +30,7 @@ from fieldrx.plans.publishing.writer_run import SHEET_TABLES, Publication, build
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import read_week
 from fieldrx.sources.calendar import with_calendar
-from fieldrx.sources.tables import Data, Tables
+from fieldrx.sources.tables import Data, InputError, Tables
 from fieldrx.storage import checkpoint, output_folder
 
 SHOWN = "shown_before"
@@ -54,7 +54,12 @@ def reissue_after_opt_outs(
     If the latest run covered only some levels, what the other levels' workbooks show is not known,
     so they are all reissued. What the week's earlier runs had shown of restricted prescribers, in
     files since replaced or withdrawn, is stored beside the result as ``shown_by_earlier_runs``.
+
+    A week with ``gapless_ranks`` is refused, as its stored rows lack the true ranks that decide who
+    stays listed. Run it again with ``changes_only`` instead.
     """
+    if settings.gapless_ranks:
+        raise InputError("to correct a week with gapless ranks, run it again with changes_only")
     tables = Tables.of(spark, data)
     settings = with_calendar(settings, tables)
     folder = job_folder(output_folder(spark, output_dir), "writers", options)

@@ -6,6 +6,7 @@ If the week was closed into that folder, the new writers come from there too.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ from fieldrx.operators.cohorts import (
 from fieldrx.operators.geography import AREA_NAME, align_prescribers, area_hierarchy, by_listed_area
 from fieldrx.operators.joins import lookup
 from fieldrx.operators.layout import lay_out
-from fieldrx.operators.privacy import mask_restricted
+from fieldrx.operators.privacy import FLAG, mask_restricted
 from fieldrx.operators.ranking import rank_descending
 from fieldrx.operators.writers import (
+    HIERARCHY_RANKS,
+    INDICATORS,
     active_writers,
     hierarchy_ranks,
     masked_columns,
@@ -34,7 +37,7 @@ from fieldrx.operators.writers import (
     writer_rows,
 )
 from fieldrx.plans.writers.detail import build_volumes
-from fieldrx.settings import DEFAULTS, NATION, NATION_CODE, Settings
+from fieldrx.settings import DEFAULTS, LEVELS, NATION, NATION_CODE, Settings
 from fieldrx.sinks.tables import has_week, read_week
 from fieldrx.sources.buckets import into_buckets
 from fieldrx.sources.tables import Data, Tables
@@ -103,6 +106,22 @@ def national_writer_report(
     )
 
 
+def strict_privacy_writer_report(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
+) -> DataFrame:
+    """The writer lists of all three levels, with nothing that depends on a masked volume.
+
+    Ordinary ranks skip the places of masked prescribers, whose neighbours so bracket their volume.
+    Here the ranks count visible prescribers only, and share and trends are masked too. All that a
+    list still tells about a restricted prescriber is that they meet the rule for being named on it.
+    The settings ``gapless_ranks`` and ``strict_privacy`` give any report or run these rules.
+    """
+    strict = replace(settings, gapless_ranks=True, strict_privacy=True)
+    rows = build_writer_rows(Tables.of(spark, data), strict, LEVELS, stored_dir)
+    figures = (*HIERARCHY_RANKS, *INDICATORS, "focus_trx", "market_trx")
+    return rows.select(*AREA_NAME, "rel_id", "row_no", FLAG, *figures)
+
+
 def new_this_week_report(
     spark: SparkSession, data: Data, settings: Settings = DEFAULTS, stored_dir: str | None = None
 ) -> DataFrame:
@@ -170,7 +189,8 @@ def build_national_rows(writers: DataFrame, count: int, settings: Settings) -> D
         return people.withColumns({"area_level": F.lit("national"), "area_name": F.lit(NATION)})
 
     ranked = rank_descending(to_sheet(writers), "focus_trx", {"national_rank": AREA_NAME}, count)
-    listed = nameable_writers(ranked.where(active_writers()).drop(*AREA_NAME), settings)
+    active = ranked.where(active_writers()).drop(*AREA_NAME)
+    listed = nameable_writers(active, settings, count, {"national_rank": ()})
     masked = mask_restricted(listed, ["national_rank", *masked_columns(settings)])
     return lay_out(masked, count, to_sheet, sheet_order("national_rank"))
 

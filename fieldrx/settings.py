@@ -57,6 +57,8 @@ class Settings:
         list_all_restricted: List restricted prescribers, masked, whatever their rank or volume.
         strict_privacy: Also hide restricted prescribers' share, trends and call-plan figures,
             and keep them off the new-writer sheets.
+        gapless_ranks: On the writer lists, rank visible prescribers only among themselves, so that
+            no skipped place tells where a masked one stands.
         unplaced_region: The region on the writer sheets of those whom the map cannot place.
         trial_region, trial_district: The areas that a trial run covers.
     """
@@ -79,6 +81,7 @@ class Settings:
     restricted_weekly_scripts: int = 1
     list_all_restricted: bool = False
     strict_privacy: bool = False
+    gapless_ranks: bool = False
 
     file_prefix: str = "Writers"
     focus_label: str = "Focus"

@@ -8,11 +8,19 @@ import pytest
 from fieldrx import Settings
 from fieldrx.operators.writers import HIERARCHY_RANKS
 from fieldrx.plans.audits.masking import masked_volume_bounds, masking_exposure
+from fieldrx.plans.publishing.reissue import reissue_after_opt_outs
 from fieldrx.plans.publishing.run import RunOptions
 from fieldrx.plans.publishing.writer_run import weekly_writer_run
-from fieldrx.plans.writers.reports import region_report, territory_report
+from fieldrx.plans.writers.reports import (
+    national_writer_report,
+    region_report,
+    strict_privacy_writer_report,
+    territory_report,
+)
+from fieldrx.sources.tables import InputError
 from tests.awkward_data import calendar_tables
 from tests.support import fact, values, write_tables
+from tests.workbook_files import read_workbook
 
 
 def company(folder, people: list[tuple]) -> str:
@@ -96,3 +104,55 @@ def test_the_bounds_are_those_of_trying_every_volume(spark, tmp_path, either_siz
 
 def test_nobody_masked_gives_no_rows(spark, tmp_path):
     assert masked_volume_bounds(spark, company(tmp_path, [("RDa", 1, None)])).isEmpty()
+
+
+def test_gapless_ranks_count_the_visible_and_true_ranks_decide_who_is_named(
+    spark, tmp_path, either_size
+):
+    volumes = [(50, "N"), (40, "Y"), (30, None), (30, None), (20, "Y"), (10, None), (5, None)]
+    data = company(tmp_path, [*(("RDa", *one) for one in volumes), ("REb", 35, None)])
+    settings = Settings(top_rank=2, territory_rank_limit=4, gapless_ranks=True)
+    rows = territory_report(spark, data, settings).where("territory = 'RDa'")
+    assert values(rows, "row_no", "rel_id", *HIERARCHY_RANKS) == [
+        (2, "2", 2, 1, 1),
+        (3, "3", 2, 1, 1),
+        (4, "5", 4, 3, 3),
+        (5, "1", None, None, None),
+    ]
+    national = values(national_writer_report(spark, data, settings), "rel_id", "national_rank")
+    assert national == [("1", None), ("2", 2), ("3", 2), ("5", 4), ("6", 5), ("7", 1)]
+
+
+def test_strict_lists_are_the_same_whatever_the_masked_volumes(spark, tmp_path):
+    draw, territories = random.Random(7), ["RDa", "RDb", "REc", "SFd"]
+    visible = [(draw.choice(territories), draw.randint(-5, 200), None) for _ in range(80)]
+
+    def with_new_secrets(name: str) -> str:
+        hidden = [(area, draw.randint(53, 250), flag) for area in territories for flag in "YYN"]
+        return company(tmp_path / name, visible + hidden)
+
+    worlds = [with_new_secrets(name) for name in ("one", "other")]
+    one, other = (values(strict_privacy_writer_report(spark, data)) for data in worlds)
+    assert one == other and sum("Y" in row for row in one) == 3 * 8
+    one, other = (values(region_report(spark, data), "rel_id", "region_rank") for data in worlds)
+    assert one != other
+
+
+def test_gapless_ranks_leave_only_the_listing_rule_to_infer_from(spark, small_company):
+    bounds = masked_volume_bounds(spark, small_company, Settings(top_rank=1, gapless_ranks=True))
+    assert values(bounds, "rel_id", "lower_trx", "upper_trx") == [("1", 20, None), ("7", 0, None)]
+
+
+def test_an_opt_out_from_a_gapless_week_is_corrected_by_a_rerun(spark, tmp_path):
+    settings, options = Settings(gapless_ranks=True), RunOptions(("region",), changes_only=True)
+    before, after = (
+        company(tmp_path / name, [("RDa", 90, None), ("RDa", 80, flag), ("RDa", 70, None)])
+        for name, flag in (("before", None), ("after", "Y"))
+    )
+    weekly_writer_run(spark, before, settings, str(tmp_path), options)
+    with pytest.raises(InputError, match="changes_only"):
+        reissue_after_opt_outs(spark, after, settings, str(tmp_path))
+    weekly_writer_run(spark, after, settings, str(tmp_path), options)
+    (workbook,) = tmp_path.glob("writers/workbooks/*.xlsx")
+    sheet = read_workbook(workbook)["R"]
+    assert [sheet[row][3:6] for row in (2, 3, 4)] == [[1] * 3, [2] * 3, [None] * 3]
