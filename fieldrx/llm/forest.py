@@ -95,6 +95,22 @@ class Forest:
         ``scan`` gives the ``k`` best in one tree, and ``reaches`` a matrix that tells for each
         query and region whether a score there could be as high as the query's ``floor``.
         """
+        found = self.candidates(queries, keys, k, reaches, scan)
+        return top_per_group(found, keys, [F.desc("score"), "found_id"], k, "rank")
+
+    def candidates(
+        self,
+        queries: DataFrame,
+        keys: Sequence[str],
+        k: int,
+        reaches: Callable[[Arrays], np.ndarray],
+        scan: Callable[[Tree, Arrays], Matches],
+        sets_floor: str = "true",
+    ) -> DataFrame:
+        """All that the visited trees offer, unranked.
+
+        The floor rises to the k-th best of the first tree's matches for which ``sets_floor`` holds.
+        """
         firsts, locate = self.firsts, self.locate
 
         def homes(arrays: Arrays) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -114,12 +130,13 @@ class Forest:
         found = self._visit(homed.withColumnRenamed("home", "shard"), count, keys, scan)
         if firsts[-1] > 1:
             found = checkpoint(found)
-            kth = found.groupBy(*keys).agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
+            best = top_per_group(found.where(sets_floor), keys, [F.desc("score")], k, "rank")
+            kth = best.where(F.col("rank") == k).select(*keys, F.col("score").alias("kth"))
             bounded = homed.join(kth, list(keys), "left")
             bounded = bounded.withColumn("floor", F.greatest("floor", "kth")).drop("kth")
             routed = _send(bounded, self.dimensions, others, "shard").drop("home")
             found = found.union(self._visit(routed, count, keys, scan))
-        return top_per_group(found, keys, [F.desc("score"), "found_id"], k, "rank")
+        return found
 
     def _visit(
         self,

@@ -2,7 +2,7 @@
 
 The embeddings are rounded to whole numbers, so that scores and ties are exact, and indexed by one
 R-tree whose top level Spark holds: its tiles are the regions of a ``Forest``. An anchor travels
-only to the tiles whose box could hold a score in its window.
+only to the tiles whose box could hold a score in one of its windows.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.llm.batches import per_worker
-from fieldrx.llm.forest import Forest, load_tree, sample_regions
+from fieldrx.llm.forest import Arrays, Forest, load_tree, sample_regions
 from fieldrx.llm.rtree import Boxes, RTree, Tiling, WindowSearch
 from fieldrx.operators.ranking import first_per_key, top_per_group
 from fieldrx.storage import checkpoint, checkpoint_measured
@@ -28,6 +28,8 @@ SHARD_VALUES = 2**20
 # No squared length reaches this, and so no score does.
 MAX_SCORE = 2**62
 
+WINDOW = ["vec_id", "floor", "ceiling"]
+
 
 @dataclass(frozen=True)
 class BoxIndex:
@@ -49,15 +51,41 @@ class BoxIndex:
         )
         return cls(forest, per_worker(rows.sparkSession, Boxes, *_region_boxes(forest)))
 
-    def search(self, queries: DataFrame, keys: list[str], k: int, same_label: bool) -> DataFrame:
-        """Each query's ``k`` best other rows between its ``floor`` and its ``ceiling``."""
-        regions = self.regions
-        return self.forest.search(
-            queries,
-            keys,
+    def best_of_own_label(self, anchors: DataFrame, k: int) -> DataFrame:
+        """``vec_id``, with the ``found_id`` and ``score`` of each anchor's ``k`` best others."""
+        queries = anchors.withColumns({"floor": F.lit(-MAX_SCORE), "ceiling": F.lit(MAX_SCORE)})
+        return self.forest.search(queries, ["vec_id"], k, *self._steps(k, True, dict))
+
+    def best_in_windows(self, anchors: DataFrame, windows: DataFrame, k: int) -> DataFrame:
+        """``rank``, ``found_id`` and ``score`` of the ``k`` best of other labels in ``windows``.
+
+        These have an anchor's ``vec_id``, a ``floor`` and a ``ceiling``. An anchor has only a few,
+        and takes them all along, so it is sent to a tree once.
+        """
+        distinct = F.sort_array(F.collect_set(F.struct("ceiling", "floor"))).alias("own")
+        bundles = windows.groupBy("vec_id").agg(distinct, F.min("floor").alias("floor"))
+        bundles = bundles.selectExpr("vec_id", "floor", "own.floor floors", "own.ceiling ceilings")
+        # With k rows under the lowest ceiling, no window has room for a row below them all.
+        found = self.forest.candidates(
+            anchors.join(bundles, "vec_id"),
+            ["vec_id", "floors", "ceilings"],
             k,
-            lambda block: regions().best_scores(block, same_label) > -np.inf,
-            lambda tree, block: WindowSearch(RTree(*tree), block, k, same_label).matches(),
+            *self._steps(k, False, _unbundled),
+            sets_floor="score <= ceilings[0]",
+        )
+        each = F.inline(F.arrays_zip("floors", "ceilings")).alias("floor", "ceiling")
+        offers = found.select("vec_id", each, "found_id", "score")
+        inside = offers.where("score BETWEEN floor AND ceiling")
+        return top_per_group(inside, WINDOW, [F.desc("score"), "found_id"], k, "rank")
+
+    def _steps(
+        self, k: int, same_label: bool, prepare: Callable[[Arrays], Arrays]
+    ) -> tuple[Callable, Callable]:
+        """The test of the regions and the scan of a tree, as a forest takes them."""
+        regions = self.regions
+        return (
+            lambda block: regions().best_scores(prepare(block), same_label) > -np.inf,
+            lambda tree, block: WindowSearch(RTree(*tree), prepare(block), k, same_label).matches(),
         )
 
 
@@ -86,14 +114,14 @@ def mine_hard_negatives(
     findable = top_per_group(rows, ["label", "vector"], ["vec_id"], enough, "copy").drop("copy")
     index, anchors = BoxIndex.build(findable, shard_values), rows.where(is_anchor)
 
-    anything = anchors.withColumns({"floor": F.lit(-MAX_SCORE), "ceiling": F.lit(MAX_SCORE)})
-    pairs = index.search(anything, ["vec_id"], positives, same_label=True).selectExpr(
+    pairs = index.best_of_own_label(anchors, positives).selectExpr(
         "vec_id", "found_id AS positive_id", "score AS positive_score"
     )
     low, high = (F.col("positive_score").cast("decimal(19)") * end / 100 for end in window_percent)
     window = {"floor": F.ceil(low).cast("long"), "ceiling": F.floor(high).cast("long")}
-    windows = anchors.join(pairs, "vec_id").withColumns(window).where("floor <= ceiling")
-    return index.search(windows, pairs.columns, negatives, same_label=False).selectExpr(
+    windows = checkpoint(pairs.withColumns(window).where("floor <= ceiling"))
+    triplets = windows.join(index.best_in_windows(anchors, windows, negatives), WINDOW)
+    return triplets.selectExpr(
         "vec_id AS anchor_id",
         "positive_id",
         "int(rank) AS rank",
@@ -120,6 +148,14 @@ def quantise(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     return first_per_key(usable.dropna(subset=["vec_id", "label"]), ["vec_id"], ["label", "vector"])
 
 
+def _unbundled(block: Arrays) -> Arrays:
+    """The windows as matrices, none below its query's floor. Short rows repeat their last."""
+    sizes = np.fromiter(map(len, block["floors"]), np.int64)[:, None]
+    places = sizes.cumsum(axis=0) - sizes + np.minimum(np.arange(sizes.max()), sizes - 1)
+    floors, ceilings = (np.concatenate(block[name])[places] for name in ("floors", "ceilings"))
+    return block | {"floor": np.maximum(floors, block["floor"][:, None]), "ceiling": ceilings}
+
+
 def _region_boxes(forest: Forest) -> np.ndarray:
     """The low and the high corner of every region, from the roots of its trees."""
 

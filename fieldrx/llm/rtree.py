@@ -1,8 +1,8 @@
 """An R-tree of labelled whole-number vectors, packed by Sort-Tile-Recursive.
 
 A query has a ``vector``, a ``label``, its own ``vec_id`` and a window of scores from ``floor`` to
-``ceiling``. Each coordinate of a box bounds one term of the inner product, and the sums of those
-bounds are an interval that holds the score of everything inside.
+``ceiling``, or a row of such windows. Each coordinate of a box bounds one term of the inner
+product, and the sums of those bounds are an interval that holds the score of everything inside.
 """
 
 import math
@@ -71,21 +71,23 @@ class Boxes(NamedTuple):
         )
 
     def best_scores(self, queries: Arrays, same_label: bool) -> np.ndarray:
-        """For each query and box, a bound on the scores in its window; -inf if there are none."""
+        """For each query and box, a bound on the scores in its windows; -inf if there is none."""
         vectors = queries["vector"].astype(np.float64)
         low, high = (corner[:, :-1].T.astype(np.float64) for corner in self)
         middle, spread = vectors @ (low + high) / 2, np.abs(vectors) @ (high - low) / 2
         # Doubles round very large scores, so the interval is widened by more than that can lose.
         spread += np.abs(vectors) @ np.maximum(-low, high) * 2.0**-32
-        upper = np.minimum(middle + spread, queries["ceiling"][:, None])
-        lower = np.maximum(middle - spread, queries["floor"][:, None])
+        lower, upper, best = middle - spread, middle + spread, np.full(middle.shape, -np.inf)
+        for floor, ceiling in zip(*(ends.T[:, :, None] for ends in _windows(queries))):
+            top = np.minimum(upper, ceiling)
+            np.maximum(best, top, out=best, where=np.maximum(lower, floor) <= top)
 
         label, least, greatest = queries["label"][:, None], self.low[:, -1], self.high[:, -1]
         if same_label:
             has_label = (least <= label) & (label <= greatest)
         else:
             has_label = (least != label) | (greatest != label)
-        return np.where(has_label & (lower <= upper), upper, -np.inf)
+        return np.where(has_label, best, -np.inf)
 
 
 class RTree(NamedTuple):
@@ -128,23 +130,27 @@ class RTree(NamedTuple):
 
 
 class WindowSearch:
-    """Finds the ``k`` best vectors in each query's window that have, or lack, its label.
+    """Finds the ``k`` best vectors in each window of each query that have, or lack, its label.
 
     A block of queries shares one queue, which yields the box with the highest bound first. A query
-    follows a box only if its interval meets the window, whose floor rises to the k-th score found.
-    A box that could equal that score is still opened, as a smaller id would win the tie.
+    follows a box only if its interval meets a window, whose floor rises to the k-th score found.
+    A box that could equal that score is still opened, as a smaller id would win the tie. A vector
+    is scored once for all of a query's windows.
     """
 
     def __init__(self, tree: RTree, queries: Arrays, k: int, same_label: bool) -> None:
-        size = len(queries["vec_id"])
+        floors, ceilings = _windows(queries)
         self.tree, self.same_label, self.compared = tree, same_label, 0
-        self.queries = queries | {"floor": queries["floor"].copy()}
-        self.scores, self.ids = np.full((size, k), NO_SCORE), np.zeros((size, k), np.int64)
+        self.floors = floors.copy()
+        self.queries = {name: queries[name] for name in ("vec_id", "label", "vector")}
+        self.queries |= {"floor": self.floors, "ceiling": ceilings}
+        self.scores = np.full((floors.size, k), NO_SCORE)
+        self.ids = np.zeros_like(self.scores)
 
-        queue = [(-np.inf, tree.root, np.arange(size), np.full(size, np.inf))]
+        queue = [(-np.inf, tree.root, np.arange(len(floors)), np.full(len(floors), np.inf))]
         while queue:
             _, node, active, bounds = heappop(queue)
-            active, below = active[bounds >= self.queries["floor"][active]], tree.below(node)
+            active, below = active[bounds >= self.floors[active].min(axis=1)], tree.below(node)
             asking = {name: column[active] for name, column in self.queries.items()}
             if node < tree.leaves:
                 self._scan(below, active, asking)
@@ -155,24 +161,42 @@ class WindowSearch:
                     heappush(queue, (-best.max(), child, active[meets], best[meets]))
 
     def matches(self) -> Matches:
+        """Each query's vectors that are among the best in any of its windows, once."""
         found = np.nonzero(self.scores > NO_SCORE)
-        return found[0], self.ids[found], self.scores[found]
+        triples = [found[0] // self.floors.shape[1], self.ids[found], self.scores[found]]
+        ordered = np.stack(triples)[:, np.lexsort(triples[:2])]
+        return tuple(ordered[:, np.diff(ordered, prepend=-1).any(axis=0)])
 
     def _scan(self, leaf: np.ndarray, active: np.ndarray, asking: Arrays) -> None:
         products = _exact_products(asking["vector"], self.tree.vectors[leaf])
         self.compared += products.size
-        fits = (products >= asking["floor"][:, None]) & (products <= asking["ceiling"][:, None])
-        fits &= (asking["label"][:, None] == self.tree.labels[leaf]) == self.same_label
-        rows, columns = np.nonzero(fits & (asking["vec_id"][:, None] != self.tree.ids[leaf]))
-
-        changed, k = active[np.unique(rows)], self.scores.shape[1]
-        owners = np.append(np.repeat(changed, k), active[rows])
-        scores = np.append(self.scores[changed], products[rows, columns])
-        ids = np.append(self.ids[changed], self.tree.ids[leaf[columns]])
+        floors, ceilings = _windows(asking)
+        fits = products >= floors.min(axis=1, keepdims=True)
+        rows, columns = np.divmod(np.flatnonzero(fits), len(leaf))
+        scores, members = products[rows, columns], leaf[columns]
+
+        is_wanted = (asking["label"][rows] == self.tree.labels[members]) == self.same_label
+        is_wanted &= asking["vec_id"][rows] != self.tree.ids[members]
+        rows, scores, members = rows[is_wanted], scores[is_wanted], members[is_wanted]
+        inside = (floors[rows] <= scores[:, None]) & (scores[:, None] <= ceilings[rows])
+        hits, windows = np.nonzero(inside)
+        slots = active[rows[hits]] * floors.shape[1] + windows
+        self._keep_best(slots, scores[hits], self.tree.ids[members[hits]])
+
+    def _keep_best(self, slots: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Merge new finds into their windows, which ``slots`` number through all queries."""
+        changed, k = np.unique(slots), self.scores.shape[1]
+        owners = np.append(np.repeat(changed, k), slots)
+        scores, ids = np.append(self.scores[changed], scores), np.append(self.ids[changed], ids)
         order = np.lexsort((ids, ~scores, owners))
         best = order[owners[order].searchsorted(changed)[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = scores[best], ids[best]
-        np.maximum.at(self.queries["floor"], changed, self.scores[changed, -1])
+        self.floors.flat[changed] = np.maximum(self.floors.flat[changed], self.scores[changed, -1])
+
+
+def _windows(queries: Arrays) -> list[np.ndarray]:
+    """The floors and the ceilings, with a row per query and a column per window."""
+    return [np.column_stack([queries[end]]) for end in ("floor", "ceiling")]
 
 
 def _exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:

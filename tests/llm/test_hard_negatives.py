@@ -99,3 +99,20 @@ def test_boxes_are_tight_and_prune_clustered_vectors():
     window = {"floor": np.full(100, -MAX_SCORE), "ceiling": np.full(100, MAX_SCORE)}
     queries = {name: column[:100] for name, column in rows.items()} | window
     assert WindowSearch(tree, queries, 5, same_label=True).compared < 0.25 * 100 * 20_000
+
+
+def test_a_row_of_windows_finds_what_each_does_alone_and_scores_a_vector_once():
+    random = np.random.default_rng(2)
+    vectors, labels = random.integers(-9, 10, (3_000, 32)), random.integers(4, size=3_000)
+    rows = {"vec_id": np.arange(3_000), "label": labels, "vector": vectors}
+    tree, queries = RTree.pack(rows), {name: column[:40] for name, column in rows.items()}
+    ceilings = random.integers(350, 600, (40, 5))
+
+    def search(ceiling: np.ndarray) -> WindowSearch:
+        windows = {"floor": ceiling - 80, "ceiling": ceiling}
+        return WindowSearch(tree, queries | windows, 5, same_label=False)
+
+    together, alone = search(ceilings), list(map(search, ceilings.T))
+    expected = {match for one in alone for match in zip(*one.matches())}
+    assert len(expected) > 200 and sorted(zip(*together.matches())) == sorted(expected)
+    assert together.compared <= 40 * 3_000 < sum(one.compared for one in alone) / 4
