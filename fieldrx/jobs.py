@@ -77,6 +77,7 @@ JOB_GROUPS = {
         privacy.missed_opt_outs,
         masking.masked_volume_bounds,
         masking.masking_exposure,
+        masking.share_disclosure,
         totals.reporting_period_totals,
         totals.report_reconciliation,
         totals.late_data_restatement,

@@ -7,6 +7,9 @@ district and their territory at once.
 An area's visible volumes form a ladder, and a territory's rungs are among its district's, which are
 among its region's. Each rung carries the nearest volume still possible ``above`` it and ``below``
 it, and each level narrows those two. So the gaps of different levels never have to be paired.
+
+A masked row also shows its share. That is the quotient of two whole numbers of thousandths, and its
+digits are enough to find the fraction again, so the hidden volume is a multiple of the numerator.
 """
 
 from collections.abc import Sequence
@@ -15,6 +18,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldrx.functions.fractions import is_only_fraction, lowest_terms
 from fieldrx.operators.joins import lookup
 from fieldrx.operators.privacy import FLAG, is_restricted, is_visible
 from fieldrx.operators.ranking import running_extremes
@@ -23,9 +27,10 @@ from fieldrx.settings import LEVELS, Settings
 from fieldrx.storage import checkpoint, checkpoint_counted
 
 
-def listed_prescribers(sheet_rows: DataFrame) -> DataFrame:
+def listed_prescribers(sheet_rows: DataFrame, *indicators: str) -> DataFrame:
     """What the sheets show of each prescriber, and whether one that needs volume lists them."""
-    by_prescriber = sheet_rows.groupBy("rel_id", *LEVELS, FLAG, *HIERARCHY_RANKS, "focus_trx")
+    figures = (*HIERARCHY_RANKS, "focus_trx", *indicators)
+    by_prescriber = sheet_rows.groupBy("rel_id", *LEVELS, FLAG, *figures)
     return by_prescriber.agg(F.bool_or(F.col("area_level") != "territory").alias("is_active"))
 
 
@@ -68,6 +73,32 @@ def hidden_volume_bounds(
     return _with_bounds(masked, bounds)
 
 
+def volumes_fitting_share(bounds: DataFrame) -> DataFrame:
+    """Narrow ``hidden_volume_bounds`` that have a ``share`` to the volumes which can give it.
+
+    These ``candidates`` go from ``least_trx`` to ``greatest_trx`` by ``step_trx``. A share of 0
+    leaves just 0. A share that is null, or whose bounds are so wide that it could stand for several
+    fractions, leaves every thousandth. Without both bounds the candidates are not counted.
+    """
+    lower, upper = (F.rint(F.col(side) * 1000) for side in ("lower_trx", "upper_trx"))
+    terms, step, wrote_nothing = F.col("terms"), F.col("step"), F.col("share") == 0
+    is_certain = is_only_fraction(terms, F.abs(lower)) & is_only_fraction(terms, F.abs(upper))
+    stepped = bounds.withColumn("terms", lowest_terms(F.col("share"))).withColumn(
+        "step", F.when(is_certain & ~wrote_nothing, terms.numerator).otherwise(1.0)
+    )
+    first = F.when(wrote_nothing, 0).otherwise(F.floor(lower / step) + 1)
+    last = F.when(wrote_nothing, 0).otherwise(F.floor(upper / step))
+    return stepped.select(
+        "rel_id",
+        *LEVELS,
+        "share",
+        (step / 1000).alias("step_trx"),
+        (last - first + 1).alias("candidates"),
+        (first * step / 1000).alias("least_trx"),
+        (last * step / 1000).alias("greatest_trx"),
+    )
+
+
 def _with_bounds(masked: DataFrame, bounds: DataFrame) -> DataFrame:
     bounded = lookup(masked, bounds, [*LEVELS, "is_active"])
     return bounded.select("rel_id", *LEVELS, "lower_trx", "upper_trx")

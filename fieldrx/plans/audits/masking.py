@@ -9,13 +9,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrx.operators.disclosure import hidden_volume_bounds, listed_prescribers
+from fieldrx.operators.disclosure import (
+    hidden_volume_bounds,
+    listed_prescribers,
+    volumes_fitting_share,
+)
 from fieldrx.operators.geography import area_hierarchy
-from fieldrx.operators.privacy import mask_restricted
+from fieldrx.operators.privacy import is_restricted, mask_restricted
 from fieldrx.operators.writers import masked_columns, nameable_writers, select_writers
 from fieldrx.plans.publishing.run import RunRecord
 from fieldrx.plans.publishing.writer_run import Publication
-from fieldrx.plans.writers.detail import build_ranks
+from fieldrx.plans.writers.detail import build_detail, build_ranks
 from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
 from fieldrx.sources.tables import Data, Tables
@@ -60,11 +64,29 @@ def masking_exposure(
     )
 
 
-def _listed(tables: Tables, settings: Settings, published_dir: str | None) -> DataFrame:
+def share_disclosure(
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS, published_dir: str | None = None
+) -> DataFrame:
+    """Which volumes are left for each masked prescriber once a reader also uses their share.
+
+    A masked row keeps its share, whose digits give away focus over market volume in lowest terms.
+    Only multiples of ``step_trx`` within the ``masked_volume_bounds`` remain ``candidates``. Where
+    there is one, the sheets disclose the exact volume. ``strict_privacy`` hides the share and so
+    closes this leak. Only published rows are used, those in ``published_dir`` if it is given.
+    """
+    listed = _listed(Tables.of(spark, data), settings, published_dir, "share")
+    shares = listed.where(is_restricted()).select("rel_id", "share")
+    return volumes_fitting_share(hidden_volume_bounds(listed, settings).join(shares, "rel_id"))
+
+
+def _listed(
+    tables: Tables, settings: Settings, published_dir: str | None, *indicators: str
+) -> DataFrame:
     if published_dir:
         record = RunRecord(tables.spark, f"{published_dir}/writers", settings.data_week)
-        return checkpoint(listed_prescribers(Publication.stored_by(record).rows))
-    nameable = nameable_writers(build_ranks(tables, settings), settings)
+        return checkpoint(listed_prescribers(Publication.stored_by(record).rows, *indicators))
+    ranked = build_detail(tables, settings) if indicators else build_ranks(tables, settings)
+    nameable = nameable_writers(ranked, settings)
     rows = select_writers(nameable, area_hierarchy(tables.zip_alignment), settings)
     hidden = (name for name in masked_columns(settings) if name in rows.columns)
-    return checkpoint(listed_prescribers(mask_restricted(rows, hidden)))
+    return checkpoint(listed_prescribers(mask_restricted(rows, hidden), *indicators))

@@ -23,6 +23,7 @@ def test_on_awkward_rows_along_the_paths_for_large_inputs(spark, awkward_dir, as
     "name",
     [
         "masking_exposure",
+        "share_disclosure",
         "strict_privacy_writer_report",
         "weekly_roll_forward",
         "prescriber_mart",
