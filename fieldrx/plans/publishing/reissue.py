@@ -24,14 +24,19 @@ from fieldrx.operators.privacy import (
     mask_restricted,
     split_by_privacy,
 )
-from fieldrx.operators.writers import masked_columns, order_writers
+from fieldrx.operators.writers import masked_columns, order_writers, writer_rows
 from fieldrx.plans.publishing.run import REISSUED, Run, RunOptions, RunRecord, job_folder
-from fieldrx.plans.publishing.writer_run import SHEET_TABLES, Publication, build_manifest
+from fieldrx.plans.publishing.writer_run import (
+    SHEET_TABLES,
+    VISIBLE_WRITERS,
+    Publication,
+    build_manifest,
+)
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import read_week
 from fieldrx.sources.calendar import with_calendar
 from fieldrx.sources.tables import Data, InputError, Tables
-from fieldrx.storage import checkpoint, output_folder
+from fieldrx.storage import checkpoint, checkpoint_counted, output_folder
 
 SHOWN = "shown_before"
 SHOWN_EARLIER = "shown_by_earlier_runs"
@@ -55,11 +60,9 @@ def reissue_after_opt_outs(
     so they are all reissued. What the week's earlier runs had shown of restricted prescribers, in
     files since replaced or withdrawn, is stored beside the result as ``shown_by_earlier_runs``.
 
-    A week with ``gapless_ranks`` is refused, as its stored rows lack the true ranks that decide who
-    stays listed. Run it again with ``changes_only`` instead.
+    With ``gapless_ranks``, everyone behind such a prescriber moves up. The correction then also
+    reaches the workbooks that never showed the prescriber but show one of those ranks.
     """
-    if settings.gapless_ranks:
-        raise InputError("to correct a week with gapless ranks, run it again with changes_only")
     tables = Tables.of(spark, data)
     settings = with_calendar(settings, tables)
     folder = job_folder(output_folder(spark, output_dir), "writers", options)
@@ -69,7 +72,12 @@ def reissue_after_opt_outs(
     restricted = tables.prescribers.where(is_restricted()).select("rel_id", FLAG)
 
     exposed = checkpoint(_exposed(before, restricted))
-    outdated = before.sheets.join(exposed, list(SHEET_SOURCE), "left_semi").select("file_name")
+    changed, reranked = exposed.select(*SHEET_SOURCE), None
+    if settings.gapless_ranks:
+        reranked = checkpoint(_reranked(before, restricted, settings))
+        moved = as_sheet_source(reranked.subtract(before.rows), WRITER_TEMPLATE)
+        changed = changed.union(moved.select(*SHEET_SOURCE)).distinct()
+    outdated = before.sheets.join(changed, list(SHEET_SOURCE), "left_semi").select("file_name")
     if not record.has_open_revision():
         unknown = manifest.join(record.finished_workbooks(), "file_name", "left_anti")
         outdated = checkpoint(outdated.union(unknown.select("file_name")))
@@ -80,7 +88,8 @@ def reissue_after_opt_outs(
     levels = [row.area_level for row in manifest.select("area_level").distinct().collect()]
     run = Run(spark, folder, settings, options, levels, resume=True)
     if not is_current:
-        _revise(run, before, exposed, restricted, outdated)
+        rows = _remasked(before, exposed, restricted, settings) if reranked is None else reranked
+        _revise(run, before, rows, exposed, restricted, outdated)
     after = Publication.stored_by(run)
     contents = after.contents(settings)
     receipts = run.publish(at_levels(after.sheets, levels), contents, tables.report_templates)
@@ -89,30 +98,49 @@ def reissue_after_opt_outs(
     return run.stored_table(SHOWN)
 
 
-def _revise(
-    run: Run, before: Publication, exposed: DataFrame, restricted: DataFrame, outdated: DataFrame
-) -> None:
-    settings = run.settings
+def _flagged(rows: DataFrame, restricted: DataFrame) -> DataFrame:
+    known = rows.join(restricted.toDF("rel_id", "current"), "rel_id", "left")
+    return known.withColumn(FLAG, F.coalesce(FLAG, "current")).select(*rows.columns)
 
-    def flagged(rows: DataFrame) -> DataFrame:
-        known = rows.join(restricted.toDF("rel_id", "current"), "rel_id", "left")
-        return known.withColumn(FLAG, F.coalesce(FLAG, "current")).select(*rows.columns)
 
+def _remasked(
+    before: Publication, exposed: DataFrame, restricted: DataFrame, settings: Settings
+) -> DataFrame:
+    """The corrected writer rows if everyone keeps their ranks. Only exposed sheets are sorted."""
     sheets = exposed.select("source_level", "source_name").toDF(*AREA_NAME).distinct()
     affected = KeyFilter(sheets, AREA_NAME)
     # A row without figures was masked before, and so has already earned its place.
     stays = is_visible() | is_prominent(settings) | F.col("focus_trx").isNull()
-    listed = split_by_privacy(flagged(affected.matching(before.rows))).where(stays).drop("row_no")
-    renumbered = order_writers(mask_restricted(listed, masked_columns(settings)))
-    new_rows = flagged(before.sheet_rows[NEW_WRITER_TEMPLATE])
+    listed = split_by_privacy(_flagged(affected.matching(before.rows), restricted)).where(stays)
+    renumbered = order_writers(mask_restricted(listed.drop("row_no"), masked_columns(settings)))
+    return affected.excluding(before.rows).unionByName(renumbered.drop("section"))
+
+
+def _reranked(before: Publication, restricted: DataFrame, settings: Settings) -> DataFrame:
+    """The corrected writer rows under gapless ranks. Those masked before stay as they are."""
+    visible = before.record.stored_table(VISIBLE_WRITERS)
+    if visible is None:
+        raise InputError("the run has not kept its true ranks; run it again with changes_only")
+    writers, count = checkpoint_counted(_flagged(visible, restricted))
+    rebuilt = writer_rows(writers, count, before.areas, settings)
+    listed = split_by_privacy(rebuilt.unionByName(before.rows.where(is_restricted())))
+    return order_writers(listed.drop("row_no")).select(*before.rows.columns)
+
+
+def _revise(
+    run: Run,
+    before: Publication,
+    corrected_rows: DataFrame,
+    exposed: DataFrame,
+    restricted: DataFrame,
+    outdated: DataFrame,
+) -> None:
+    settings, new_rows = run.settings, _flagged(before.sheet_rows[NEW_WRITER_TEMPLATE], restricted)
     if settings.strict_privacy:
         new_rows = number_by_name(new_rows.where(~is_restricted()).drop("row_no"))
-    corrected = {
-        WRITER_TEMPLATE: affected.excluding(before.rows).unionByName(renumbered.drop("section")),
-        NEW_WRITER_TEMPLATE: new_rows,
-    }
+    corrected = {WRITER_TEMPLATE: corrected_rows, NEW_WRITER_TEMPLATE: new_rows}
     if SUNSET_TEMPLATE in before.sheet_rows:
-        retired = flagged(before.sheet_rows[SUNSET_TEMPLATE])
+        retired = _flagged(before.sheet_rows[SUNSET_TEMPLATE], restricted)
         corrected[SUNSET_TEMPLATE] = mask_restricted(retired, ["retired_trx"])
 
     with run.revision() as store:
@@ -120,6 +148,8 @@ def _revise(
         store(SHOWN, _shown_before(exposed, before.sheets, stored.pop(WRITER_TEMPLATE)))
         store("sheets", writer_sheets(before.areas, stored))
         store(REISSUED, run.reissuing(outdated))
+        if (visible := run.stored_table(VISIBLE_WRITERS)) is not None:
+            store(VISIBLE_WRITERS, visible.join(restricted, "rel_id", "left_anti"))
         if earlier := [one for one in run.earlier_runs() if not one.own_receipts().isEmpty()]:
             shown = (_shown_by(record, restricted) for record in earlier)
             store(SHOWN_EARLIER, reduce(DataFrame.union, shown))

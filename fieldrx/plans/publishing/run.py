@@ -235,6 +235,11 @@ class Run(RunRecord):
         stored = self.stored_table(name)
         return self._store(f"{self.state}/{name}", build()) if stored is None else stored
 
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a table that must agree with one being built, whatever an earlier attempt left."""
+        retire(self.spark, f"{self.state}/{name}.json")
+        return self._store(f"{self.state}/{name}", rows)
+
     @contextmanager
     def revision(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
         """Gives a function that stores tables by name. They replace the run's all at once."""

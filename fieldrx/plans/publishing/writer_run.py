@@ -68,6 +68,10 @@ SHEET_TABLES = {
     SUNSET_TEMPLATE: "sunset_rows",
 }
 
+# A run with gapless ranks also keeps its visible writers under their true ranks. After an opt-out,
+# those decide who stays listed, and the others are ranked again.
+VISIBLE_WRITERS = "visible_writers"
+
 # The optional sheet needs no template.
 DEFAULT_HEADINGS = {
     SUNSET_TEMPLATE: ("Prescriber ID", "Last Name", "First Name", "Restricted", "Retired TRx")
@@ -286,7 +290,10 @@ def publish_workbooks(
         builders[SUNSET_TEMPLATE] = build_sunset_rows
 
     def build_rows() -> DataFrame:
-        return writer_rows(*build_writers(tables, settings, stored_dir), stored_areas, settings)
+        writers, count = build_writers(tables, settings, stored_dir)
+        if settings.gapless_ranks:
+            run.replace_table(VISIBLE_WRITERS, writers.where(is_visible()))
+        return writer_rows(writers, count, stored_areas, settings)
 
     def build_extra(template: str) -> DataFrame:
         return number_by_name(builders[template](tables, stored_areas, settings))

@@ -11,7 +11,7 @@ from fieldrx.functions.products import is_focus
 from fieldrx.operators.cohorts import has_whole_script
 from fieldrx.operators.geography import align_prescribers, credit_areas
 from fieldrx.operators.joins import KeyFilter
-from fieldrx.operators.privacy import FLAG, mask_restricted, split_by_privacy
+from fieldrx.operators.privacy import FLAG, is_visible, mask_restricted, split_by_privacy
 from fieldrx.operators.ranking import top_per_group
 from fieldrx.operators.volumes import focus_facts, market_basket
 from fieldrx.operators.writers import active_writers
@@ -58,6 +58,7 @@ class TerritoryLeaders(StreamJob):
     """Each territory's top ten of the year, masked for the field.
 
     A reversal can promote anyone, so the job keeps every prescriber's total, not just the leaders'.
+    With ``gapless_ranks``, the top ten of the visible are shown beside the masked leaders.
     """
 
     def __init__(self, tables: Tables, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -78,14 +79,19 @@ class TerritoryLeaders(StreamJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         self.totals.accumulate(batch, rows.groupBy("rel_id").agg(fact_total().alias("focus_trx")))
         writers = self.totals.read().where(active_writers()).join(self._placed, "rel_id")
-        order, limit = [F.desc("focus_trx")], self.settings.top_rank
-        top = top_per_group(writers, LEVELS, order, limit, "territory_rank", ties=True)
+        top = self._top(writers)
+        if self.settings.gapless_ranks:
+            top = top.where(~is_visible()).union(self._top(writers.where(is_visible())))
         masked = mask_restricted(split_by_privacy(top), ["territory_rank", "focus_trx"])
         self.leaders.replace(batch, masked)
 
     def result(self) -> DataFrame:
         return self.leaders.read()
 
+    def _top(self, writers: DataFrame) -> DataFrame:
+        order, limit = [F.desc("focus_trx")], self.settings.top_rank
+        return top_per_group(writers, LEVELS, order, limit, "territory_rank", ties=True)
+
     @cached_property
     def _placed(self) -> DataFrame:
         """The master in its areas, as it was when the job was started."""

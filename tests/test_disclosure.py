@@ -8,7 +8,6 @@ import pytest
 from fieldrx import Settings
 from fieldrx.operators.writers import HIERARCHY_RANKS
 from fieldrx.plans.audits.masking import masked_volume_bounds, masking_exposure
-from fieldrx.plans.publishing.reissue import reissue_after_opt_outs
 from fieldrx.plans.publishing.run import RunOptions
 from fieldrx.plans.publishing.writer_run import weekly_writer_run
 from fieldrx.plans.writers.reports import (
@@ -17,7 +16,6 @@ from fieldrx.plans.writers.reports import (
     strict_privacy_writer_report,
     territory_report,
 )
-from fieldrx.sources.tables import InputError
 from tests.awkward_data import calendar_tables
 from tests.support import fact, values, write_tables
 from tests.workbook_files import read_workbook
@@ -150,8 +148,6 @@ def test_an_opt_out_from_a_gapless_week_is_corrected_by_a_rerun(spark, tmp_path)
         for name, flag in (("before", None), ("after", "Y"))
     )
     weekly_writer_run(spark, before, settings, str(tmp_path), options)
-    with pytest.raises(InputError, match="changes_only"):
-        reissue_after_opt_outs(spark, after, settings, str(tmp_path))
     weekly_writer_run(spark, after, settings, str(tmp_path), options)
     (workbook,) = tmp_path.glob("writers/workbooks/*.xlsx")
     sheet = read_workbook(workbook)["R"]

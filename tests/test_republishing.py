@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldrx import Settings
 from fieldrx.operators.privacy import apply_opt_outs
-from fieldrx.plans.publishing import run
+from fieldrx.plans.publishing import run, writer_run
 from fieldrx.plans.publishing.call_plan_run import weekly_call_plan_run
 from fieldrx.plans.publishing.reissue import reissue_after_opt_outs
 from fieldrx.plans.publishing.run import RunOptions
@@ -22,7 +22,7 @@ from fieldrx.plans.publishing.writer_run import (
 )
 from fieldrx.plans.writers import detail, reports
 from fieldrx.sinks.tables import store_week
-from fieldrx.sources.tables import Tables
+from fieldrx.sources.tables import InputError, Tables
 from tests.awkward_data import calendar_tables
 from tests.support import by_key, fact, frame, values, write_tables
 from tests.workbook_files import read_workbook
@@ -143,6 +143,38 @@ def test_a_corrected_week_equals_a_fresh_run(spark, data, tmp_path, monkeypatch,
     assert reissue().isEmpty() and written("*") == everything
 
 
+def test_a_gapless_week_is_ranked_again_after_each_opt_out(spark, data, tmp_path, monkeypatch):
+    # A territory sheet has room for two, so the first opt-out brings cy onto it.
+    settings = Settings(top_rank=1, territory_rank_limit=3, gapless_ranks=True)
+    root, folder = f"{tmp_path}/live", tmp_path / "live" / "writers"
+    other_facts = with_late_facts(spark, data, fact("eve", "2024-06-10", 30))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(writer_run, "writer_rows", None)
+        weekly_writer_run(spark, other_facts, settings, root)
+    weekly_writer_run(spark, data, settings, root, RunOptions(resume=True))
+
+    def reissue(*ids: str) -> list[tuple]:
+        current = opted_out(spark, data, *ids)
+        current = current.replacing(rx_facts=current.rx_facts.limit(0))
+        shown = reissue_after_opt_outs(spark, current, settings, root)
+        return values(shown.select("rel_id", "action").distinct())
+
+    # By then bob leads the visible, but it is the true rank that earns a masked place.
+    for ids, action in [(("ann",), "masked"), (("ann", "bob"), "removed")]:
+        assert reissue(*ids) == [(ids[-1], action)]
+        weekly_writer_run(spark, opted_out(spark, data, *ids), settings, f"{tmp_path}/{action}")
+        assert workbooks(folder) == workbooks(tmp_path / action / "writers")
+    assert subjects(spark, folder, "C") == ["Correction 1", "Correction 2", ""]
+    corrected = modified(folder)
+    assert reissue("bob") == [] and modified(folder) == corrected
+
+
+def test_a_week_with_true_ranks_is_not_corrected_as_a_gapless_one(spark, data, tmp_path):
+    weekly_writer_run(spark, data, output_dir=str(tmp_path), options=RunOptions(("region",)))
+    with pytest.raises(InputError, match="changes_only"):
+        reissue_after_opt_outs(spark, data, Settings(gapless_ranks=True), str(tmp_path))
+
+
 def test_a_correction_reaches_the_levels_that_the_latest_run_left_out(spark, data, tmp_path):
     current, regions = opted_out(spark, data, "ann"), RunOptions(levels=("region",))
     weekly_writer_run(spark, data, output_dir=str(tmp_path))

@@ -81,6 +81,18 @@ def test_a_reversal_promotes_a_writer_who_was_not_among_the_leaders(spark, table
     assert by_key(leaders, "rel_id", "focus_trx") == {"hidden": None, "b": 1}
 
 
+def test_gapless_leaders_do_not_tell_where_a_masked_one_stands(spark, tables, tmp_path):
+    top_two = partial(TerritoryLeaders, tables, settings=Settings(top_rank=2, gapless_ranks=True))
+    feed, volumes = Feed(spark, tmp_path, top_two, "rx_facts"), {"hidden": 9, "a": 5, "b": 1}
+
+    def ranks(*facts: dict) -> dict:
+        return by_key(feed.deliver(list(facts)), "rel_id", "territory_rank")
+
+    leading = ranks(*(fact(rel_id, "2024-06-10", trx) for rel_id, trx in volumes.items()))
+    assert leading == ranks(fact("hidden", "2024-06-10", -6)) == {"hidden": None, "a": 1, "b": 2}
+    assert ranks(fact("hidden", "2024-06-10", "-2.5")) == {"a": 1, "b": 2}
+
+
 def test_new_writer_alerts_are_withdrawn_and_moved(spark, tmp_path, either_size):
     feed = Feed(spark, tmp_path, partial(NewWriterAlerts, spark), "rx_facts")
     alerts = feed.deliver([*(fact(i, "2024-06-14", 1) for i in "abc"), fact("b", "2024-06-07", 1)])
