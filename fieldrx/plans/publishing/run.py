@@ -4,6 +4,7 @@ A job's folder holds::
 
     workbooks/                     the .xlsx files of all weeks
     outbox/data_week=.../          the messages by ``area_level``, for a mailer to pick up
+    recalls/data_week=.../         those of the messages whose workbook has been withdrawn
     manifest/data_week=.../        one row per published area
     runs/<week>/<number>/          a run's tables, their revisions and a receipt per workbook
     runs/<week>/<number>/withdrawn/   the week's workbooks that the run's manifest no longer lists
@@ -318,7 +319,8 @@ class Run(RunRecord):
         """Replace the week's manifest rows at the run's levels, and return those.
 
         A workbook of the week that the manifest then lacks, as when an area has been renamed, is
-        moved from the shared folder to the run's own.
+        moved from the shared folder to the run's own. The outbox is not rewritten for that, or a
+        mailer would see its other messages twice; those left without a file go into ``recalls``.
         """
         path, week = f"{self.folder}/manifest", self.settings.data_week
         rows = at_levels(manifest, self.levels)
@@ -328,10 +330,19 @@ class Run(RunRecord):
         stored = store_week(rows, path, week)
         if self.number > 1:
             unlisted = self.week_receipts().select("file_name").subtract(stored.select("file_name"))
+            self._store_recalls(stored)
             for (name,) in unlisted.toLocalIterator():
                 retire(self.spark, f"{self.workbooks}/{name}", f"{self.state}/withdrawn/{name}")
         return at_levels(stored, self.levels)
 
+    def _store_recalls(self, manifest: DataFrame) -> None:
+        if not exists(self.spark, self.outbox):
+            return
+        path, listed = f"{self.folder}/recalls", manifest.selectExpr("file_name AS attachment")
+        recalled = self.queued_messages().join(listed, "attachment", "left_anti")
+        if has_week(self.spark, path, self.data_week) or not recalled.isEmpty():
+            store_week(recalled.select(*MESSAGE.names), path, self.data_week)
+
     def _as_updates(self, sheets: DataFrame, contents: Sequence[SheetContent]) -> DataFrame:
         """Take over unchanged files' receipts, and give files written before an ``update_no``.
 

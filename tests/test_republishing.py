@@ -288,6 +288,23 @@ def test_a_renamed_area_leaves_no_workbook_behind(spark, data, tmp_path):
     assert (1, withdrawn.name, 1, "eve", 2) in values(shown)
 
 
+def test_a_message_is_recalled_while_its_workbook_is_withdrawn(spark, data, tmp_path):
+    tables, options = Tables(spark, data), RunOptions(("territory",), changes_only=True)
+    renamed = tables.replacing(zip_alignment=tables.zip_alignment.replace("C", "Coast"))
+    recalls = tmp_path / "writers" / "recalls"
+
+    def recalled_after(inputs: Tables) -> list[tuple]:
+        weekly_writer_run(spark, inputs, Settings(), str(tmp_path), options)
+        return values(spark.read.parquet(str(recalls)), "to_address", "attachment")
+
+    weekly_writer_run(spark, tables, Settings(), str(tmp_path), options)
+    assert not recalls.exists()
+    assert recalled_after(renamed) == [("3@example.com", "Writers Territory 2024-06-14 D-C.xlsx")]
+    assert recalled_after(tables) == [
+        ("3@example.com", "Writers Territory 2024-06-14 D-Coast.xlsx")
+    ]
+
+
 def test_the_sunset_tab_follows_the_new_writers_under_its_own_headings(
     spark, data, tmp_path, caplog
 ):
