@@ -113,10 +113,15 @@ def close_week(spark: SparkSession, args: Namespace) -> DataFrame:
     settings = _settings(spark, args)
     store = ClosedWeeks(spark, args.output_dir, settings)
     arrivals = _read_batch(spark, args.input, "rx_facts") if args.input else None
-    store.close(_tables(spark, args), settings.data_week, arrivals)
+    store.close(_tables(spark, args), settings.data_week, arrivals, args.afresh)
     return store.figures(settings.data_week)
 
 
+def check_close(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the totals of the last closed week that the facts no longer bear out."""
+    return ClosedWeeks(spark, args.output_dir, _settings(spark, args)).drift(_tables(spark, args))
+
+
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy input tables into a snapshot with checksums, and show their control totals."""
     tables = _tables(spark, args)
@@ -265,12 +270,14 @@ def _parser() -> ArgumentParser:
     add(versions, "data-dir", "output-dir")
     closing = add(close_week, "data-dir", "output-dir")
     closing.add_argument("--input", help="the Parquet facts delivered since the last close")
+    closing.add_argument("--afresh", action="store_true", help="recompute instead of rolling")
+    checking = add(check_close, "data-dir", "output-dir")
     copy = add(snapshot, "data-dir", "output-dir")
     for sub in (copy, add(diff, "old", "new", "output-dir"), add(verify, "input")):
         sub.add_argument("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")
     scoring = add(score, "data-dir", "model-dir")
     scoring.add_argument("outcome", choices=OUTCOMES)
-    for sub in (job, scoring, closing, copy):
+    for sub in (job, scoring, closing, checking, copy):
         stores = sub.add_argument_group("stored tables to use in place of those of the data folder")
         stores.add_argument("--facts", metavar="DIR", help="the folder that 'ingest' keeps")
         stores.add_argument("--fact-store", metavar="DIR", help="that of 'store-facts'")
@@ -311,11 +318,12 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     if args.mart:
         tables = tables.with_mart(args.mart)
     if args.facts:
-        tables = tables.replacing(rx_facts=DeliveredFacts(spark, args.facts).accepted())
+        delivered = DeliveredFacts(spark, args.facts)
+        tables = tables.with_facts(delivered.accepted(), delivered.files())
     if args.fact_store:
         store = FactStore(spark, args.fact_store)
         _require(store.table)
-        tables = tables.replacing(rx_facts=store.facts())
+        tables = tables.with_facts(store.facts(), store.files())
     if args.master:
         master = PrescriberMaster(spark, args.master)
         _require(master.table)

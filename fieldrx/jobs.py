@@ -81,6 +81,7 @@ JOB_GROUPS = {
         totals.reporting_period_totals,
         totals.report_reconciliation,
         totals.late_data_restatement,
+        closing.volume_bridge,
         totals.weekly_volume_alerts,
     ),
     "Market": (

@@ -18,6 +18,9 @@ from fieldrx.functions.periods import Period, through, week_ending
 from fieldrx.operators.volumes import dated_within
 from fieldrx.sources.buckets import into_buckets
 
+# The ways in which a total changes from one horizon to the next.
+MOVEMENTS = ("entered", "late", "reversed", "expired")
+
 
 class Total(NamedTuple):
     """The sum of a whole-number ``value`` over the facts dated in ``period``."""
@@ -110,6 +113,53 @@ def moving_facts(
     return dated_within(facts.where(was_known), *edges).unionByName(new, allowMissingColumns=True)
 
 
+def movements(
+    facts: DataFrame, arrivals: DataFrame | None, before: Horizon, after: Horizon, name: str
+) -> DataFrame:
+    """Each prescriber's ``MOVEMENTS`` of the total ``name``, which add up to its change.
+
+    A fact has ``entered`` if the period has gained its date, and ``expired`` if it had been counted
+    and the period has lost its date. One loaded since for a date in both periods is ``late``, or
+    ``reversed`` if it is negative. ``arrivals`` are those of ``roll_totals``.
+    """
+    (value, period), (_, earlier) = after.totals[name], before.totals[name]
+    is_in, was_in = period.covers("rx_date"), earlier.covers("rx_date")
+    was_known = through("loaded_at", before.loaded_through)
+    restates = is_in & was_in & ~was_known
+    parts = (
+        F.when(is_in & ~was_in, value),
+        F.when(restates & (value > 0), value),
+        F.when(restates & (value < 0), value),
+        F.when(was_in & was_known & ~is_in, -value),
+    )
+    horizons = (Horizon(one.loaded_through, {name: one.totals[name]}) for one in (before, after))
+    moving = moving_facts(facts, arrivals, *horizons).dropna(subset="rel_id")
+    return moving.groupBy("rel_id").agg(*map(Column.alias, map(F.sum, parts), MOVEMENTS))
+
+
+def total_drift(totals: DataFrame, facts: DataFrame, horizon: Horizon) -> DataFrame:
+    """Each ``total`` of a prescriber whose ``stored`` value is not the ``recomputed`` one.
+
+    A total that is kept by week has a row for each ``week_ending`` that differs.
+    """
+
+    def pair(name: str, week: Column, *amounts: Column | str) -> Column:
+        stored, recomputed = (F.coalesce(amount, F.lit(0)) for amount in amounts)
+        labels = F.lit(name).alias("total"), week.alias("week_ending")
+        return F.struct(*labels, stored.alias("stored"), recomputed.alias("recomputed"))
+
+    def weeks(name: str) -> Column:
+        nothing = F.create_map().cast("map<date, bigint>")
+        sides = (F.coalesce(f"{side}.{name}", nothing) for side in ("old", "new"))
+        return F.map_values(F.map_zip_with(*sides, lambda week, a, b: pair(name, week, a, b)))
+
+    undated = F.lit(None).cast("date")
+    plain = (pair(name, undated, f"old.{name}", f"new.{name}") for name in horizon.totals)
+    pairs = F.concat(F.array(*plain), *map(weeks, horizon.by_week))
+    both = totals.alias("old").join(open_totals(facts, horizon).alias("new"), "rel_id", "full")
+    return both.select("rel_id", F.inline(pairs)).where("stored <> recomputed")
+
+
 def _continued(before: Horizon, after: Horizon) -> dict[str, Period]:
     """The earlier periods of the totals that are built on. The others start again from 0."""
     return {

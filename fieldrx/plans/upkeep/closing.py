@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,17 @@ from fieldrx.functions.amounts import from_thousandths, thousandths
 from fieldrx.functions.periods import Period, through
 from fieldrx.functions.products import is_focus
 from fieldrx.operators.cohorts import has_whole_script
-from fieldrx.operators.sliding import Horizon, Total, open_totals, roll_totals
-from fieldrx.operators.volumes import market_basket
+from fieldrx.operators.geography import credit_areas
+from fieldrx.operators.sliding import (
+    MOVEMENTS,
+    Horizon,
+    Total,
+    movements,
+    open_totals,
+    roll_totals,
+    total_drift,
+)
+from fieldrx.operators.volumes import focus_facts, market_basket
 from fieldrx.operators.writers import HIERARCHY_RANKS, INDICATORS, place_volumes, rank_detail
 from fieldrx.session import side_by_side
 from fieldrx.settings import DEFAULTS, LEVELS, Settings
@@ -53,11 +63,38 @@ def weekly_roll_forward(
     close that knows them, and never alter an earlier week. Weeks already closed are passed over.
     """
     store = ClosedWeeks(spark, output_folder(spark, output_dir), settings)
-    due = [settings.weeks_earlier(back).data_week for back in range(weeks)]
-    store.catch_up(Tables.of(spark, data), due)
+    store.catch_up(Tables.of(spark, data), _last_weeks(settings, weeks))
     return store.read()
 
 
+def volume_bridge(
+    spark: SparkSession,
+    data: Data,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    weeks: int = 4,
+) -> DataFrame:
+    """Explain how each territory's 52-week focus volume got from one closed week to the next.
+
+    To the opening volume come the week that entered the year, late facts and late reversals for
+    the weeks in it, and, with the opposite sign, the week that expired. Opening and closing volume
+    are the stored ones, so anything ``unexplained`` means that facts were altered after a close.
+
+    The last ``weeks`` are closed first if need be. Prescribers count where they are today, unknown
+    ones as unassigned. A territory with nothing but zeros has no row.
+    """
+    tables, due = Tables.of(spark, data), _last_weeks(settings, weeks)
+    store = ClosedWeeks(spark, output_folder(spark, output_dir), settings)
+    store.catch_up(tables, due)
+    steps, master = store.bridge(tables, due), tables.prescribers
+    placed = credit_areas(steps, master, tables.zip_alignment, keep_unknown=True)
+    sums = {name: F.sum(name) for name in ("opening", *MOVEMENTS, "closing")}
+    sums["unexplained"] = sums["closing"] - sum(sums[name] for name in ("opening", *MOVEMENTS))
+    amounts = {f"{name}_trx": units / 1000 for name, units in sums.items()}
+    areas = placed.groupBy("data_week", *LEVELS).agg(*(v.alias(n) for n, v in amounts.items()))
+    return areas.where(F.greatest(*map(F.abs, amounts)) > 0)
+
+
 class ClosedWeeks:
     """The store of closed weeks. Give its folder to a writer report or run as ``stored_dir``."""
 
@@ -69,11 +106,18 @@ class ClosedWeeks:
         """The closed weeks, oldest first."""
         return list(map(date.fromisoformat, list_names(self.spark, f"{self.folder}/closed")))
 
-    def close(self, tables: Tables, data_week: date, arrivals: DataFrame | None = None) -> None:
+    def close(
+        self,
+        tables: Tables,
+        data_week: date,
+        arrivals: DataFrame | None = None,
+        afresh: bool = False,
+    ) -> None:
         """Close ``data_week``, unless that has been done. Weeks may be skipped but not inserted.
 
         Only the first close reads the whole look-back. Later ones read the days that enter or leave
         a period, and pick the newly loaded facts from ``arrivals``, by default ``newly_loaded``.
+        Closing ``afresh`` reads the whole look-back again, which ends any ``drift``.
         """
         if data_week in self.weeks():
             return
@@ -88,9 +132,9 @@ class ClosedWeeks:
             placed = place_volumes(volumes, tables.prescribers, tables.zip_alignment, settings)
             return rank_detail(placed, settings)
 
-        if arrivals is None and tables.path_of("rx_facts"):
+        if arrivals is None and tables.fact_files():
             arrivals = self.newly_loaded(tables)
-        totals = store("totals", self.totals_at(tables, data_week, arrivals))
+        totals = store("totals", self.totals_at(tables, data_week, arrivals, afresh))
         side_by_side(
             self.spark,
             lambda: store("ranked_detail", ranked()),
@@ -106,26 +150,30 @@ class ClosedWeeks:
                 arrivals = checkpoint(market_basket(self.newly_loaded(tables), self.settings))
             self.close(tables, week, arrivals)
 
-    def newly_loaded(self, tables: Tables) -> DataFrame:
-        """The facts that no close has known yet.
+    def newly_loaded(self, tables: Tables, since: date | None = None) -> DataFrame:
+        """The facts that the close of the week ``since``, by default the last, did not know yet.
 
         The store's index of files is brought up to date, and only the files that hold such facts
         are read. Facts that were given as a frame have no index, and are searched whole.
         """
         facts, index = tables.rx_facts, None
-        if folder := tables.path_of("rx_facts"):
-            path = f"{self.folder}/fact_files"
+        if files := tables.fact_files():
+            facts, path = files.scan, f"{self.folder}/fact_files"
             earlier = self.spark.read.parquet(path) if exists(self.spark, path) else None
-            index = store_table(index_files(facts, folder, earlier), path)
+            index = store_table(index_files(*files, earlier), path)
         if not (closed := self.weeks()):
             return facts
-        known_through = self._horizon(closed[-1]).loaded_through
+        known_through = self._horizon(since or closed[-1]).loaded_through
         if index is not None:
             facts = rows_in_files(facts, index.where(~through("last_loaded", known_through)))
         return facts.where(~through("loaded_at", known_through))
 
     def totals_at(
-        self, tables: Tables, data_week: date, arrivals: DataFrame | None = None
+        self,
+        tables: Tables,
+        data_week: date,
+        arrivals: DataFrame | None = None,
+        afresh: bool = False,
     ) -> DataFrame:
         """The totals in thousandths that closing ``data_week`` would store."""
         facts = market_basket(tables.rx_facts, self.settings)
@@ -135,17 +183,43 @@ class ClosedWeeks:
         last = closed[-1]
         if data_week <= last or (data_week - last).days % 7:
             raise InputError(f"{data_week} does not follow the close of {last} by whole weeks")
-        if read_text(self.spark, f"{self.folder}/closed/{last}") != self._rules:
-            raise InputError(f"{self.folder} was closed with other products or periods")
-        totals = read_week(self.spark, f"{self.folder}/totals", last)
-        horizons = self._horizon(last), self._horizon(data_week)
-        return roll_totals(totals, facts, arrivals, *horizons, tables.buckets)
+        totals, before, after = self._totals(last), self._horizon(last), self._horizon(data_week)
+        if afresh:
+            return open_totals(facts, after)
+        return roll_totals(totals, facts, arrivals, before, after, tables.buckets)
+
+    def drift(self, tables: Tables) -> DataFrame:
+        """The totals of the last close that the facts no longer bear out; volumes in thousandths.
+
+        Rolling trusts that facts are only ever added, under the time of their loading. One that is
+        backdated, altered or removed after a close leaves an error which all later closes inherit.
+        This reads the whole look-back to find such errors.
+        """
+        last, facts = self._closed()[-1], market_basket(tables.rx_facts, self.settings)
+        return total_drift(self._totals(last), facts, self._horizon(last))
+
+    def bridge(self, tables: Tables, weeks: Iterable[date]) -> DataFrame:
+        """Each id's yearly focus thousandths from ``opening`` to ``closing``, by ``MOVEMENTS``.
+
+        There is a ``data_week`` for each of the closed ``weeks`` but the first.
+        """
+        if len(weeks := sorted(set(weeks))) < 2:
+            raise InputError("a bridge takes at least two closed weeks")
+        facts = focus_facts(tables.rx_facts, self.settings)
+        arrivals = checkpoint(focus_facts(self.newly_loaded(tables, weeks[0]), self.settings))
+
+        def step(ends: tuple[date, date]) -> DataFrame:
+            rows = movements(facts, arrivals, *map(self._horizon, ends), "focus_trx")
+            for name, week in zip(("opening", "closing"), ends):
+                stored = self._totals(week).where("focus_trx <> 0")
+                rows = rows.join(stored.selectExpr("rel_id", f"focus_trx {name}"), "rel_id", "full")
+            return rows.fillna(0).withColumn("data_week", F.lit(ends[1]))
+
+        return reduce(DataFrame.union, map(step, pairwise(weeks)))
 
     def read(self) -> DataFrame:
         """The main figures of every market writer in every closed week."""
-        if not (closed := self.weeks()):
-            raise InputError(f"no week has been closed in {self.folder}")
-        return reduce(DataFrame.union, map(self.figures, closed))
+        return reduce(DataFrame.union, map(self.figures, self._closed()))
 
     def figures(self, data_week: date) -> DataFrame:
         detail, new = (
@@ -165,6 +239,19 @@ class ClosedWeeks:
             F.col("is_new").isNotNull().alias("is_new"),
         )
 
+    def _closed(self) -> list[date]:
+        if not (closed := self.weeks()):
+            raise InputError(f"no week has been closed in {self.folder}")
+        return closed
+
+    def _totals(self, data_week: date) -> DataFrame:
+        rules = read_text(self.spark, f"{self.folder}/closed/{data_week}")
+        if rules is None:
+            raise InputError(f"{data_week} has not been closed in {self.folder}")
+        if rules != self._rules:
+            raise InputError(f"{self.folder} was closed with other products or periods")
+        return read_week(self.spark, f"{self.folder}/totals", data_week)
+
     def _settings(self, data_week: date) -> Settings:
         return replace(self.settings, data_week=data_week, report_months=None)
 
@@ -186,6 +273,10 @@ class ClosedWeeks:
         return Horizon(data_week + timedelta(SETTLING_DAYS), totals, {"focus_weeks": look_back})
 
 
+def _last_weeks(settings: Settings, weeks: int) -> list[date]:
+    return [settings.weeks_earlier(back).data_week for back in range(weeks)]
+
+
 def _volumes(totals: DataFrame) -> DataFrame:
     """Being listed takes a market fact in the year, even if the facts add up to nothing."""
     amounts = totals.drop("rel_id", "market_facts", "focus_weeks").columns

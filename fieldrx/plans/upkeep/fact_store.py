@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldrx.functions.amounts import as_doubles, fact_total
 from fieldrx.functions.periods import Period, month_label
 from fieldrx.sinks.batched_table import BatchedTable
+from fieldrx.sources.arrivals import FactFiles
 from fieldrx.sources.schemas import FACT_MONTH, SCHEMAS
 from fieldrx.storage import remove_own_folder
 
@@ -75,6 +76,11 @@ class FactStore:
         )
         return reduce(DataFrame.union, pieces)
 
+    def files(self) -> FactFiles | None:
+        """The files in use; None as long as the store is empty."""
+        folders = self.table.folders()
+        return FactFiles(self.table.scan(folders), self.table.location("")) if folders else None
+
     def summary(self) -> DataFrame:
         """Control totals for each section and month."""
         by_month = self.facts().groupBy("section", FACT_MONTH)

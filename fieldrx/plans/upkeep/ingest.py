@@ -10,6 +10,7 @@ from fieldrx.functions.text import non_empty
 from fieldrx.operators.recipients import is_valid_recipient
 from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.tables import store_table
+from fieldrx.sources.arrivals import FactFiles
 from fieldrx.sources.deliveries import FACTS, read_deliveries
 from fieldrx.sources.rosters import FIELD_ROSTER, read_rosters
 from fieldrx.sources.schemas import FACT_MONTH
@@ -64,6 +65,9 @@ class DeliveredFacts:
         """The good rows, in the shape of ``rx_facts`` plus ``rx_month``."""
         return self._stored().where(F.col("status") == ACCEPTED).select(*FACTS.names, FACT_MONTH)
 
+    def files(self) -> FactFiles:
+        return FactFiles(self.accepted(), f"{self.folder}/rows")
+
     def quarantined(self) -> DataFrame:
         """The rejected rows with their ``outcome``, and the text of those that are unparsable."""
         return self._stored().where(F.col("status") == QUARANTINED).drop("status", FACT_MONTH)

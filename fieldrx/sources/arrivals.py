@@ -6,6 +6,8 @@ its path, size and time of change, so one that has been rewritten is measured ag
 index only costs one more scan.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ FILE = ["file_path", "file_size", "file_modification_time"]
 MAX_NAMED_FILES = 20_000
 
 
+class FactFiles(NamedTuple):
+    """A single ``scan`` of all facts, and the ``folder`` below which its files lie."""
+
+    scan: DataFrame
+    folder: str
+
+
 def index_files(facts: DataFrame, folder: str, earlier: DataFrame | None = None) -> DataFrame:
     """``last_loaded`` for each file of ``facts``, which must be a plain scan of ``folder``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldrx.session import side_by_side
+from fieldrx.sources.arrivals import FactFiles
 from fieldrx.sources.buckets import bucket_count, read_parquet
 from fieldrx.sources.schemas import FACT_MONTH, SCHEMAS
 from fieldrx.storage import settled_path
@@ -60,6 +61,7 @@ class Tables:
         self.spark, self.data_dir, self._master_dir = spark, data_dir, data_dir
         self._opened = {name: _as_input(df, name) for name, df in frames.items()}
         self._replaced = set(frames)
+        self._fact_files: FactFiles | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Tables:
@@ -75,11 +77,20 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> Tables:
         tables = Tables(self.spark, self.data_dir, **(self._opened | frames))
         tables._master_dir, tables._replaced = self._master_dir, self._replaced | set(frames)
+        tables._fact_files = None if "rx_facts" in frames else self._fact_files
         return tables
 
-    def path_of(self, name: str) -> str | None:
-        """Where a table is read from, or None if a frame has taken its place."""
-        return None if name in self._replaced else table_path(self.spark, self.data_dir, name)
+    def with_facts(self, facts: DataFrame, files: FactFiles | None) -> Tables:
+        """These tables, but with the ``facts`` of a store that keeps them in ``files``."""
+        tables = self.replacing(rx_facts=facts)
+        tables._fact_files = files
+        return tables
+
+    def fact_files(self) -> FactFiles | None:
+        """The files of the facts, or None if a mere frame has taken their place."""
+        if "rx_facts" in self._replaced:
+            return self._fact_files
+        return FactFiles(self.rx_facts, table_path(self.spark, self.data_dir, "rx_facts"))
 
     def with_mart(self, folder: str) -> Tables:
         """These tables, but with the bucketed master and plan that lie in ``folder``."""

@@ -8,13 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldrx import Settings
+from fieldrx.cli import main
 from fieldrx.functions.periods import month_label
 from fieldrx.operators.cohorts import new_writers
 from fieldrx.plans.publishing.run import RunOptions
 from fieldrx.plans.publishing.writer_run import publish_week
 from fieldrx.plans.upkeep import closing
-from fieldrx.plans.upkeep.closing import ClosedWeeks
+from fieldrx.plans.upkeep.closing import ClosedWeeks, volume_bridge
+from fieldrx.plans.upkeep.fact_store import FactStore
+from fieldrx.plans.upkeep.ingest import DeliveredFacts
 from fieldrx.plans.writers.detail import build_detail, call_counts
+from fieldrx.settings import LEVELS
 from fieldrx.sinks.tables import read_week
 from fieldrx.sources.tables import InputError, Tables
 from tests.support import arrow_table, fact, frame, values, write_tables
@@ -158,6 +162,84 @@ def test_a_rewritten_file_is_searched_again(spark, tmp_path, monkeypatch, named_
     assert spark.read.parquet(f"{store.folder}/fact_files").count() == 2
 
 
+@pytest.mark.parametrize("switch", ["--facts", "--fact-store"])
+def test_a_close_reads_no_old_row_of_a_store_of_facts(spark, tmp_path, switch):
+    data = write_tables(tmp_path / "data", prescribers=[{"rel_id": "a"}])
+    facts, closed, inbox = tmp_path / "rx facts", f"{tmp_path}/closed", tmp_path / "inbox"
+    inbox.mkdir()
+
+    def take_in(day: str, trx: int, loaded_at: str) -> None:
+        if switch == "--facts":
+            line = f"a,RA1,{day.replace('-', '')},{trx},0,{loaded_at}"
+            (inbox / f"{day}.csv").write_text(f"rel_id,product,rx_date,trx,nrx,loaded_at\n{line}")
+            DeliveredFacts(spark, str(facts)).ingest(str(inbox))
+        else:
+            store = FactStore(spark, str(facts))
+            store.land(day, frame(spark, "rx_facts", [fact("a", day, trx, loaded_at=loaded_at)]))
+            store.compact(JUNE_14, 104)
+
+    command = ["close-week", "--data-dir", data, switch, str(facts), "--output-dir", closed]
+    take_in("2023-11-01", 1, "2023-11-08")
+    main([*command, "--data-week", str(JUNE_7)])
+    (old,) = facts.rglob("*202311/*.parquet")
+    spoil_rows(old)
+    old.with_name(f".{old.name}.crc").unlink(missing_ok=True)
+    take_in("2024-01-03", 2, "2024-06-13")
+    take_in("2024-01-04", 4, "2024-06-18")
+    main([*command, "--data-week", str(JUNE_14)])
+    found = values(ClosedWeeks(spark, closed).read(), "data_week", "focus_trx")
+    assert found == [(JUNE_7, 1), (JUNE_14, 7)]
+
+
+def test_a_backdated_or_removed_fact_is_found_and_ended_by_a_fresh_close(spark, tmp_path):
+    kept, removed, backdated = (
+        fact(rel_id, "2023-11-01", trx, product, loaded_at="2023-11-08")
+        for rel_id, trx, product in [("a", 1, "RA1"), ("b", 4, "RA2"), ("a", 2, "RA1")]
+    )
+    first = company(spark, tmp_path / "first", [kept, removed])
+    altered = company(spark, tmp_path / "altered", [kept, backdated])
+    store = ClosedWeeks(spark, f"{tmp_path}/store")
+    store.close(first, JUNE_7)
+    assert store.drift(first).isEmpty()
+
+    week = ["--data-dir", altered.data_dir, "--output-dir", store.folder, f"--data-week={JUNE_14}"]
+    main(["check-close", *week, "--save", f"{tmp_path}/drift"])
+    assert values(spark.read.parquet(f"{tmp_path}/drift")) == [
+        ("a", "focus_202311", None, 1_000, 3_000),
+        ("a", "focus_trx", None, 1_000, 3_000),
+        ("a", "focus_weeks", date(2023, 11, 3), 1_000, 3_000),
+        ("a", "market_facts", None, 1, 2),
+        ("a", "market_trx", None, 1_000, 3_000),
+        ("b", "market_facts", None, 1, 0),
+        ("b", "market_trx", None, 4_000, 0),
+    ]
+    main(["close-week", *week, "--afresh"])
+    assert store.drift(altered).isEmpty()
+    bridge = volume_bridge(spark, altered, output_dir=store.folder, weeks=2)
+    assert values(bridge, "opening_trx", "closing_trx", "unexplained_trx") == [(1, 3, 2)]
+
+
+def test_the_bridge_names_what_moved_a_total(spark, tmp_path):
+    wednesday, thursday = "2024-06-12 23:59:59.999999", "2024-06-13"
+    facts = [
+        fact("a", "2023-06-16", 1, loaded_at=wednesday),
+        fact("a", "2023-06-17", 2, loaded_at=wednesday),
+        fact("a", "2024-06-08", 4, loaded_at=wednesday),
+        fact("b", "2024-06-14", 8),
+        fact("b", "2024-06-07", 16, loaded_at=thursday),
+        fact("a", "2023-06-17", "-0.5", loaded_at=thursday),
+        fact("too late to count", "2023-06-16", 32, loaded_at=thursday),
+        fact("unknown yet", "2024-06-14", 64, loaded_at="2024-06-20"),
+        fact("rival", "2024-06-14", 128, "RA2"),
+    ]
+    tables, folder = company(spark, tmp_path, facts), f"{tmp_path}/store"
+    bridge = volume_bridge(spark, tables, output_dir=folder, weeks=2)
+    assert values(bridge.drop(*LEVELS)) == [(JUNE_14, 3, 12, 16, -0.5, -1, 29.5, 0)]
+    assert ClosedWeeks(spark, folder).drift(tables).isEmpty()
+    with pytest.raises(InputError, match="two closed weeks"):
+        volume_bridge(spark, tables, output_dir=folder, weeks=1)
+
+
 def test_a_filtered_frame_does_not_pass_for_its_files(spark, tmp_path):
     facts = [fact("a", "2023-11-01", 1, loaded_at="2023-11-08"), fact("a", "2023-11-02", 2)]
     tables, store = company(spark, tmp_path, facts), ClosedWeeks(spark, f"{tmp_path}/store")

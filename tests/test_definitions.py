@@ -26,6 +26,7 @@ def test_on_awkward_rows_along_the_paths_for_large_inputs(spark, awkward_dir, as
         "share_disclosure",
         "strict_privacy_writer_report",
         "weekly_roll_forward",
+        "volume_bridge",
         "prescriber_mart",
         "trend_evidence",
         "proposed_territory_gains",
