@@ -49,11 +49,21 @@ compiled binary, for any purpose, commercial or non-commercial, and by any means
 """
 _GNU = """
 This program is free software: you can redistribute it and/or modify it under the terms of the
-{name} as published by the Free Software Foundation, either version {version} of the License, or (at
-your option) any later version. This program is distributed in the hope that it will be useful, but
+{grant}. This program is distributed in the hope that it will be useful, but
 WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
 PARTICULAR PURPOSE. See the {name} for more details.
 """
+_GNU_GRANTS = (
+    "{name} version {version} as published by the Free Software Foundation",
+    "{name} as published by the Free Software Foundation, version {version}",
+    "{name} as published by the Free Software Foundation, either version {version} of the License, "
+    "or (at your option) any later version",
+)
+_GNU_WORDINGS = (
+    *(_GNU.replace("{grant}", grant) for grant in _GNU_GRANTS),
+    "{name}, version {version}",
+    "{name} v{version}",
+)
 _GNU_LICENCES = {
     "gpl-2.0": ("GNU General Public License", "2"),
     "gpl-3.0": ("GNU General Public License", "3"),
@@ -85,7 +95,7 @@ _WORDINGS = (
     *(
         (label, wording.format(name=name, version=version))
         for label, (name, version) in _GNU_LICENCES.items()
-        for wording in (_GNU, "{name}, version {version}")
+        for wording in _GNU_WORDINGS
     ),
     *(
         (f"{code}-4.0", f"{wording} 4.0")

@@ -7,8 +7,10 @@ Nothing is shuffled.
 """
 
 import re
-from collections import defaultdict, deque
+from array import array
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -62,8 +64,9 @@ def scan_licences(
     Words are runs of ASCII letters and digits and of other scripts, without ASCII case, numbered
     from 0. A mention is any place where a phrase of ``names`` stands. A span covers at least
     ``min_coverage`` of one of the ``templates``, which are pairs of a label and a text. Of spans
-    that overlap, the one with more words wins, then the more complete, then the earlier template.
-    ``score`` is the highest coverage of a span, or 0.
+    that overlap, the one with more matched words wins. Among equals, words outside the matches
+    count, such as a version number between two edits; then the more complete span wins, then the
+    earlier template. ``score`` is the highest coverage of a span, or 0.
 
     A null or empty text has no words and no findings, and a text of any length is scanned whole.
     Every row, repeated or without an id, gives one result row. Other columns are ignored.
@@ -88,6 +91,8 @@ class LicenceScanner:
         self.automaton, self.sizes = SuffixAutomaton(words), list(map(len, words))
         self.labels = [label for label, _ in wordings]
         self.names, self.min_coverage = names, min_coverage
+        self.numbers = {word: number for number, word in enumerate(set().union(*words))}
+        self.numbered = [list(map(self.numbers.get, template)) for template in words]
 
     def scan(self, text: bytes) -> tuple[int, list[tuple], list[tuple]]:
         block_sizes, mentions = [], []
@@ -104,17 +109,25 @@ class LicenceScanner:
                 elif match.length == self.sizes[match.template]:
                     mentions.append((self.labels[match.template], match.end - match.length))
 
-        spans = self._best_spans(list(filter(self._is_enough, chain_matches(quotations()))))
-        return sum(block_sizes), mentions, spans
+        chains = list(filter(self._is_enough, chain_matches(quotations())))
+        return sum(block_sizes), mentions, self._best_spans(text, chains) if chains else []
 
     def _is_enough(self, chain: Chain) -> bool:
         size = self.sizes[chain.template]
         return chain.covered >= max(self.min_coverage * size, min(MIN_PARTIAL_WORDS, size))
 
-    def _best_spans(self, chains: list[Chain]) -> list[tuple]:
-        taken, spans = bytearray(max((chain.end for chain in chains), default=0)), []
-        chains.sort(key=lambda chain: (-chain.covered, self.sizes[chain.template], *chain))
-        for covered, template, start, end, *in_template in chains:
+    def _best_spans(self, text: bytes, chains: list[Chain]) -> list[tuple]:
+        words = array("i")
+        for block in word_blocks(text.translate(_WORD_BYTES)):
+            words.extend(map(self.numbers.get, block.split(), repeat(-1)))
+
+        def precedence(chain: Chain) -> tuple:
+            quoted = self.numbered[chain.template][chain.template_start : chain.template_end]
+            shared = Counter(words[chain.start : chain.end]) & Counter(quoted)
+            return -chain.covered, -shared.total(), self.sizes[chain.template], *chain
+
+        taken, spans = bytearray(len(words)), []
+        for covered, template, start, end, *in_template in sorted(chains, key=precedence):
             if taken.find(1, start, end) < 0:
                 taken[start:end] = b"\1" * (end - start)
                 coverage = covered / self.sizes[template]

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -89,6 +90,39 @@ def test_an_edited_notice_is_chained_into_one_span_of_the_right_version(spark):
     assert all(row.score > 0.9 for row in found)
 
 
+def test_a_version_between_two_edits_still_decides_the_label(spark):
+    labels = ["gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0"]
+    edit = r"either version (\S+) of", r"in release \1 from"
+    texts = [re.sub(*edit, NOTICES[label]) for label in labels]
+    found = scan_licences(frame(spark, list(enumerate(texts)))).collect()
+    assert [[span.label for span in row.spans] for row in found] == [[label] for label in labels]
+    assert all(row.score < 1 for row in found)
+
+
+def test_a_notice_for_one_version_only_is_found(spark):
+    later = r",\s+either version.*?later version"
+    cases = [
+        ("gpl-2.0", re.sub(later, "; version 2", NOTICES["gpl-2.0"])),
+        ("gpl-3.0", re.sub(later, "", NOTICES["gpl-3.0"]).replace(" as ", " version 3 as ")),
+        ("agpl-3.0", "Released under the GNU Affero General Public License v3.0"),
+    ]
+    texts = [text.replace("This program", "Frobnicator") for _, text in cases]
+    found = scan_licences(frame(spark, list(enumerate(texts)))).collect()
+    assert [[span.label for span in row.spans] for row in found] == [[label] for label, _ in cases]
+
+
+def test_notices_with_a_twentieth_of_their_words_edited_keep_their_label(spark):
+    draw, labels = random.Random(5), [*NOTICES] * 50
+
+    # The notices are corrupted on purpose: a word is dropped, replaced or followed by another.
+    def edited(word: re.Match) -> str:
+        return draw.choice(["", "zzz", f"{word[0]} zzz"]) if draw.random() < 0.05 else word[0]
+
+    texts = [re.sub(r"\w+", edited, NOTICES[label]) for label in labels]
+    found = scan_licences(frame(spark, list(enumerate(texts)))).select("spans.label").collect()
+    assert sum(row.label == [label] for row, label in zip(found, labels)) >= 0.97 * len(labels)
+
+
 def test_coverage_counts_ordered_nearby_matches_once(spark):
     words = [f"w{n}" for n in range(40)]
     cases = {
