@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -271,8 +271,9 @@ class Run(RunRecord):
             sheets = self._as_updates(checkpoint(sheets), contents)
         if self.attempt > 1 or self.changes_only:
             sheets = sheets.join(self.finished_workbooks(), "file_name", "left_anti")
+        files_of_level = Window.partitionBy("area_level").orderBy("file_name")
         sheets, pending = checkpoint_measured(
-            sheets,
+            sheets.withColumn("file_no", F.dense_rank().over(files_of_level)),
             levels=F.collect_set("area_level"),
             warnings=F.collect_set("warning"),
             size=size_in_bytes(sheets.schema[name] for name in SHEET_SOURCE),

@@ -84,7 +84,8 @@ def write_workbooks(sheets: DataFrame, blocks: DataFrame, folder: str, receipts:
     ``sheets`` holds ``file_name``, ``sheet_no``, ``sheet_name``, ``headings`` and the source that
     ties a sheet to its ``blocks``; a sheet without blocks has headings only. As soon as a file is
     complete, a receipt that says what it holds is added to the folder ``receipts``. If the sheets
-    have an ``update_no``, the receipt repeats it.
+    have an ``update_no``, the receipt repeats it. Files with a ``file_no`` are dealt out in turn,
+    so that no two share a task while another task has none.
     """
     spark = sheets.sparkSession
     make_folder(spark, folder)
@@ -101,7 +102,8 @@ def write_workbooks(sheets: DataFrame, blocks: DataFrame, folder: str, receipts:
                 stream.write(json.dumps(receipt).encode())
             yield (file_name,)
 
-    by_file = _parts(sheets, blocks).repartition(spark.sparkContext.defaultParallelism, "file_name")
+    turn = F.col("file_no") if "file_no" in sheets.columns else F.hash("file_name")
+    by_file = _parts(sheets, blocks).repartitionById(spark.sparkContext.defaultParallelism, turn)
     in_order = by_file.sortWithinPartitions("file_name", "sheet_no", "rows_before", "block_no")
     written = map_rows(in_order, write_files, StructType().add("file_name", "string"))
     written.write.format("noop").mode("overwrite").save()
@@ -137,9 +139,9 @@ def _placed_rows(
 def _parts(sheets: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each sheet's opening and its blocks, with what each adds to the digest of the file."""
     layout = ["sheet_no", "sheet_name", "headings"]
-    update = ["update_no"] if "update_no" in sheets.columns else []
+    optional = [name for name in ("update_no", "file_no") if name in sheets.columns]
     placed = sheets.withColumn("headings", heading_xml("headings"))
-    placed = placed.select(*SHEET_SOURCE, "file_name", *layout, *update)
+    placed = placed.select(*SHEET_SOURCE, "file_name", *layout, *optional)
     openings = placed.selectExpr("*", "0L AS rows_before", "-1L AS block_no")
     filled = lookup(blocks, placed, SHEET_SOURCE, "inner")
     parts = openings.unionByName(filled, allowMissingColumns=True)
