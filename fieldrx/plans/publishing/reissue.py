@@ -76,7 +76,7 @@ def reissue_after_opt_outs(
     if settings.gapless_ranks:
         reranked = checkpoint(_reranked(before, restricted, settings))
         moved = as_sheet_source(reranked.subtract(before.rows), WRITER_TEMPLATE)
-        changed = changed.union(moved.select(*SHEET_SOURCE)).distinct()
+        changed = checkpoint(changed.union(moved.select(*SHEET_SOURCE)).distinct())
     outdated = before.sheets.join(changed, list(SHEET_SOURCE), "left_semi").select("file_name")
     if not record.has_open_revision():
         unknown = manifest.join(record.finished_workbooks(), "file_name", "left_anti")
