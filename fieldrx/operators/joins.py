@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldrx.operators import bloom
-from fieldrx.storage import broadcast_bytes, broadcast_if_small, checkpoint_measured, size_in_bytes
+from fieldrx.storage import (
+    broadcast_bytes,
+    broadcast_if_small,
+    checkpoint_measured,
+    never_broadcast,
+    size_in_bytes,
+)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -120,7 +126,7 @@ def join_within_days(
     spans = F.sequence(span(anchor_day, first), span(anchor_day, last))
     return (
         anchors.withColumn("_span", F.explode(spans))
-        .join(events.withColumn("_span", span(event_day)), [key, "_span"])
+        .join(never_broadcast(events.withColumn("_span", span(event_day))), [key, "_span"])
         .withColumn("days_after", F.datediff(event_day, anchor_day))
         .where(F.col("days_after").between(first, last))
         .drop("_span")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldrx import Settings
 from fieldrx.operators.cohorts import new_writers
-from fieldrx.operators.joins import KeyFilter
+from fieldrx.operators.joins import KeyFilter, join_within_days
 from fieldrx.plans.call_plan.reports import build_targets
 from fieldrx.plans.upkeep.closing import ClosedWeeks
 from fieldrx.plans.upkeep.mart import buckets_for, prescriber_mart
@@ -81,3 +81,9 @@ def test_new_sums_come_to_the_bucketed_master_and_totals(spark, awkward_dir, mar
 
 def test_the_number_of_buckets_doubles_with_the_master():
     assert [buckets_for(rows) for rows in (0, 9_000_000, 15_000_000, 17_000_000)] == [8, 16, 16, 32]
+
+
+def test_a_range_join_broadcasts_no_side_on_the_strength_of_an_estimate(spark):
+    days = spark.range(1_000).selectExpr("string(id % 10) AS key", "date_from_unix_date(id) AS day")
+    pairs = join_within_days(days, days.toDF("key", "other"), "key", "day", "other", (-28, 28))
+    assert "Broadcast" not in final_plan(pairs)
