@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldrx.operators.graphs import follow_links, page_rank
 from fieldrx.operators.joins import lookup
 from fieldrx.sources.tables import Data, Tables
+from fieldrx.storage import never_broadcast
 
 GROUP_CALL = "Group Detail"
 
@@ -17,7 +18,8 @@ def call_chain_roots(spark: SparkSession, data: Data) -> DataFrame:
     parents go in a circle has no root, and its status is ``loop``.
     """
     calls = Tables.of(spark, data).call_log.selectExpr("call_id AS id", "parent_call_id AS parent")
-    children, parents = calls.dropna(subset="parent"), calls.selectExpr("id AS parent")
+    children = calls.dropna(subset="parent")
+    parents = never_broadcast(calls.selectExpr("id AS parent"))
     traced = follow_links(children.join(parents, "parent", "left_semi"))
     orphans = children.join(parents, "parent", "left_anti")
 

@@ -1,6 +1,7 @@
 """Chains, clusters, centrality and near matches, against plain in-memory versions."""
 
 import random
+import re
 from collections import defaultdict
 from functools import cache
 from itertools import combinations
@@ -9,9 +10,10 @@ import numpy as np
 import pytest
 
 from fieldrx.operators.graphs import connected_components
+from fieldrx.plans.calls import network
 from fieldrx.plans.calls.network import call_chain_roots, peer_influence
 from fieldrx.plans.identity.records import similar_prescriber_records
-from tests.support import by_key, call, run_sql, values, write_tables
+from tests.support import by_key, call, final_plan, run_sql, values, write_tables
 
 
 def test_deep_chains_orphans_and_loops(spark, tmp_path):
@@ -25,6 +27,16 @@ def test_deep_chains_orphans_and_loops(spark, tmp_path):
     }
 
 
+def test_chains_are_traced_without_broadcasting_the_call_ids(spark, tmp_path, monkeypatch):
+    links, follow = [], network.follow_links
+    monkeypatch.setattr(network, "follow_links", lambda df: links.append(df) or follow(df))
+    data = write_tables(tmp_path, call_log=[call("a"), call("b", parent_call_id="a")])
+    chains = call_chain_roots(spark, data)
+    for rows in (*links, chains):
+        assert not re.search("BroadcastHashJoin.*Left(Semi|Anti)", final_plan(rows))
+    assert values(chains, "call_id", "root_call_id", "depth") == [("a", "a", 0), ("b", "a", 1)]
+
+
 def test_a_shuffled_path_and_a_star_each_get_their_lowest_id(spark):
     path = random.Random(0).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 140)), (300, 300)]
