@@ -31,11 +31,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def flag_unknown(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, which is true where ``column`` has a value that ``known`` lacks.
 
-    ``known`` has a single column. It is compared with the distinct values only, so neither a hot
-    value nor the nulls are shuffled, and if few values are unknown, no row is.
+    ``known`` has a single column and may be of any size, as it is grouped with the values instead
+    of joined to them. Neither a hot value's rows nor the nulls are shuffled for that, and if few
+    values are unknown, no row is.
     """
-    values = rows.select(column).dropna().distinct()
-    unknown = values.join(known.toDF(column), column, "left_anti").withColumn(flag, F.lit(True))
+    values = rows.select(column).dropna().withColumn(flag, F.lit(True))
+    both = values.union(known.toDF(column).withColumn(flag, F.lit(False)))
+    unknown = both.groupBy(column).agg(F.bool_and(flag).alias(flag)).where(F.col(flag))
     return lookup(rows, unknown, [column]).fillna({flag: False})
 
 

@@ -10,7 +10,7 @@ from fieldrx.operators.privacy import FLAG, is_restricted, is_visible
 from fieldrx.session import side_by_side
 from fieldrx.sinks.tables import store_table
 from fieldrx.sources.tables import Data, Tables
-from fieldrx.storage import output_folder
+from fieldrx.storage import never_broadcast, output_folder
 
 
 def source_integrity_audit(
@@ -85,7 +85,7 @@ def _flag_failures(tables: Tables) -> dict[str, DataFrame]:
         tables.spark, lambda: flag_unknown(rx, "rel_id", ids, "rx_prescriber"), flag_calls
     )
     records = _flag_missing(master, "zip", zips.select("zip"), "prescriber_zip")
-    plan = _flag_missing(tables.call_plan, "rel_id", ids, "plan_prescriber")
+    plan = _flag_missing(tables.call_plan, "rel_id", never_broadcast(ids), "plan_prescriber")
     is_shared = (F.count_distinct("terr_number") > 1).alias("territory_name")
     return {
         "rx_facts": facts.withColumns(
