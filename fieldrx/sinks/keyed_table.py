@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from fieldrx.operators.joins import KeyFilter
 from fieldrx.operators.ranking import first_per_key
 from fieldrx.sinks.batched_table import BatchedTable, Transform, added_up
+from fieldrx.storage import broadcast_bytes, size_in_bytes
 
 
 class KeyedTable(BatchedTable):
@@ -33,11 +34,12 @@ class KeyedTable(BatchedTable):
             current = narrow(oldest) if narrow else oldest
         elif narrow:
             current = self._current(narrow(self.scan(self.folders())))
-        else:
-            # The bulk of the table is not shuffled if the changes are few.
-            changes = self.scan(newer)
-            current = oldest.join(changes, self.keys, "left_anti")
+        elif self._are_few(changes := self.scan(newer)):
+            # The bulk of the table is not shuffled then.
+            current = oldest.join(F.broadcast(changes), self.keys, "left_anti")
             current = current.unionByName(self._current(changes))
+        else:
+            current = self._current(oldest.unionByName(changes))
         return current.where("NOT _deleted").selectExpr(*self.schema.names)
 
     def upsert(self, batch: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -71,6 +73,10 @@ class KeyedTable(BatchedTable):
         if not self.has_applied(batch):
             self.commit(batch, self._as_changes(rows), self.part, self.folders())
 
+    def _are_few(self, changes: DataFrame) -> bool:
+        (size,) = changes.agg(size_in_bytes(self.schema[key] for key in self.keys)).first()
+        return size <= broadcast_bytes(self.spark)
+
     def _current(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.keys, [F.desc("_version")]).where("NOT _deleted")
 

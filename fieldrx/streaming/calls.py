@@ -12,7 +12,7 @@ from fieldrx.operators.joins import KeyFilter, lookup
 from fieldrx.operators.sessions import number_sessions, time_slot
 from fieldrx.operators.volumes import focus_facts
 from fieldrx.settings import DEFAULTS, Settings
-from fieldrx.sinks.batched_table import BatchedTable
+from fieldrx.sinks.batched_table import BatchedTable, added_up
 from fieldrx.storage import checkpoint
 from fieldrx.streaming.job import StreamJob
 
@@ -22,38 +22,70 @@ SUBMITTED = "Submitted"
 class RollingCallCounts(StreamJob):
     """Every account's calls in the quarter up to each data week, past and future.
 
-    This is a plain streaming aggregation: Spark's state store holds the counts, and each batch
-    hands the changed ones to the stored table.
+    Beside those counts, a far smaller table holds each account's calls by their own week. A batch
+    reads its accounts' nearby weeks from it and stores just the counts that its calls change, so
+    nothing is held in memory from one batch to the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder)
         self.settings = settings
-        self.counts = self.table(
-            "counts",
-            "account_id STRING, data_week DATE, calls BIGINT, last_call TIMESTAMP_NTZ",
-            keys=["data_week", "account_id"],
-        )
+        schema = "account_id STRING, data_week DATE, calls BIGINT, last_call TIMESTAMP_NTZ"
+        self.counts = self.table("counts", schema, keys=["data_week", "account_id"])
+        combine, month = added_up(self.counts.keys, last_call=F.max), month_label("data_week")
+        self.weeks = BatchedTable(spark, f"{folder}/weeks", schema, combine, month)
 
     def prepare(self, call_log: DataFrame) -> DataFrame:
-        own_week = week_ending("call_date", self.settings.data_week)
-        days_later = F.explode(F.lit([7 * weeks for weeks in range(self.settings.quarter_weeks)]))
-        return (
-            account_calls(call_log)
-            .withColumn("days_later", days_later)
-            .groupBy("account_id", F.date_add(own_week, "days_later").alias("data_week"))
-            .agg(F.count("*").alias("calls"), F.max("call_date_time").alias("last_call"))
+        return account_calls(call_log).select(
+            "account_id",
+            week_ending("call_date", self.settings.data_week).alias("data_week"),
+            F.lit(1).alias("calls"),
+            F.col("call_date_time").alias("last_call"),
         )
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        if self.counts.has_applied(batch):
-            # The state store advances only when a batch is consumed, even a repeated one.
-            rows.write.format("noop").mode("overwrite").save()
-        self.counts.upsert(batch, rows)
+        # The weeks are committed last, so a repeated batch never finds its own calls among them.
+        if self.weeks.has_applied(batch):
+            return
+        new = KeyFilter(self.weeks.combine(rows), self.counts.keys)
+        (first, last), days = new.bounds, 7 * self.settings.quarter_weeks
+        in_reach = F.col("data_week").between(F.date_sub(first, days), F.date_add(last, days))
+        stored = new.sharing(self.weeks.scan(self.weeks.folders()).where(in_reach), "account_id")
+        added = new.rows.withColumn("added", F.col("calls"))
+        weeks = added.unionByName(stored.withColumn("added", F.lit(0)))
+        self.counts.upsert(batch, self._changed_counts(weeks, days))
+        self.weeks.append(batch, new.rows)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    @staticmethod
+    def _changed_counts(weeks: DataFrame, days: int) -> DataFrame:
+        """The counts of those quarters of ``days`` days that hold some of the ``added`` calls.
+
+        A count moves only when a week enters or leaves the quarter, so it is summed at those steps
+        and repeated until the next. The calendar bounds the steps of an account.
+        """
+        entering = F.explode(F.lit([1, -1])).alias("sign")
+        steps = weeks.select("*", entering).selectExpr(
+            "account_id",
+            f"unix_date(data_week) + if(sign > 0, 0, {days}) AS day",
+            "sign * calls AS calls",
+            "sign * added AS added",
+            "last_call",
+        )
+        so_far = Window.partitionBy("account_id").orderBy("day")
+        levels = steps.select(
+            "account_id",
+            "day",
+            F.lead("day").over(so_far).alias("next_day"),
+            *(F.sum(name).over(so_far).alias(name) for name in ("calls", "added")),
+            F.max("last_call").over(so_far).alias("last_call"),
+        )
+        changed = levels.where("added > 0 AND next_day > day")
+        repeated = changed.withColumn("day", F.expr("explode(sequence(day, next_day - 7, 7))"))
+        return repeated.withColumn("data_week", F.date_from_unix_date("day"))
+
 
 class CallFollowUps(StreamJob):
     """The calls that focus prescriptions followed within ``days``, from both streams.

@@ -1,6 +1,6 @@
 """The streaming jobs, each fed a few deliveries and started anew for every one."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -10,11 +10,21 @@ from pyspark.errors import StreamingQueryException
 from fieldrx import Settings
 from fieldrx.sinks.keyed_table import KeyedTable
 from fieldrx.sources.tables import Tables
+from fieldrx.storage import BROADCAST_BYTES
 from fieldrx.streaming.calls import CallFollowUps, RepSessions, RollingCallCounts
 from fieldrx.streaming.job import stream_table
 from fieldrx.streaming.prescriptions import NewWriterAlerts, TerritoryLeaders, TerritoryVolume
 from fieldrx.streaming.privacy import RestrictedPrescribers
-from tests.support import arrow_table, by_key, call, fact, values, write_tables
+from tests.support import (
+    arrow_table,
+    by_key,
+    call,
+    fact,
+    final_plan,
+    spark_conf,
+    values,
+    write_tables,
+)
 
 
 class Feed:
@@ -115,6 +125,23 @@ def test_a_call_counts_in_thirteen_weeks_however_late_it_is_entered(spark, tmp_p
     assert list(counts.values()) == [2, *[3] * 12, 1]
 
 
+def test_rolling_counts_are_neither_held_in_memory_nor_broadcast(spark, tmp_path):
+    times = [datetime(2023, 1, 6, 9) + timedelta(day) for day in (0, 0, 91, 400, 1, 84, 85, -200)]
+    calls = [call(str(number), "a", time) for number, time in enumerate(times)]
+    expected = [
+        ("a", friday, len(held), max(held))
+        for friday in (date(2022, 1, 7) + timedelta(weeks=week) for week in range(150))
+        if (held := [time for time in times if 0 <= (friday - time.date()).days < 91])
+    ]
+    feed = Feed(spark, tmp_path, partial(RollingCallCounts, spark), "call_log")
+    feed.deliver(calls[:4])
+    assert values(feed.deliver(calls[4:])) == expected
+    assert not (tmp_path / "job/progress/state").exists()
+    with spark_conf(spark, {BROADCAST_BYTES: "0"}):
+        counts = RollingCallCounts(spark, f"{tmp_path}/job").result()
+        assert "Broadcast" not in final_plan(counts) and values(counts) == expected
+
+
 def test_calls_and_scripts_meet_whichever_arrives_first(spark, tmp_path):
     feed = Feed(spark, tmp_path, partial(CallFollowUps, spark), "call_log", "rx_facts")
     scripts = [fact("a", f"2024-06-{day:02}", day) for day in (1, 15, 15, 16)]
