@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldrx.functions.cells import cell_values, heading_xml, row_xml
+from fieldrx.operators.checksums import row_digest
 from fieldrx.operators.joins import lookup
 from fieldrx.operators.layout import FIRST_DATA_ROW, SHEET_SOURCE
 from fieldrx.sinks import xlsx
@@ -48,11 +49,13 @@ def sheet_blocks(
 
     A sheet too long for a tab continues on further tabs; ``rows_before`` tells them apart.
     """
-    placed, xml = _placed_rows(rows, columns, rows_per_tab)
-    key = placed.select(*_BLOCK_KEY).schema
-    # The markup is added after the shuffle. That keeps the shuffle small, and each stage's
+    placed, fields = _placed_rows(rows, columns, rows_per_tab), [rows.schema[c] for c in columns]
+    key, kept = placed.select(*_BLOCK_KEY).schema, (*_BLOCK_KEY, "row_no", "digest")
+    # The markup is added after the shuffle and the sort. That keeps both small, and each step's
     # generated code short enough for the JVM to compile.
-    rendered = placed.repartition(*_BLOCK_KEY).select(*_BLOCK_KEY, "row_no", xml.alias("xml"))
+    texts = placed.repartition(*_BLOCK_KEY).selectExpr(*kept, "line", *cell_values(fields))
+    xml = row_xml(fields, "line").alias("xml")
+    rendered = texts.sortWithinPartitions(*_BLOCK_KEY).select(*kept, xml)
     schema = StructType([*key, *StructType.fromDDL(_BLOCK)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -61,16 +64,15 @@ def sheet_blocks(
         labels, digest = group.select(_BLOCK_KEY)[:1], reduce(xor, group["digest"].to_pylist())
         return pa.table([*labels.columns, [group.num_rows], [digest], [block]], schema=arrow_schema)
 
-    hashed = rendered.withColumn("digest", F.xxhash64("xml"))
-    return hashed.groupBy(*_BLOCK_KEY).applyInArrow(compress, schema)
+    return rendered.groupBy(*_BLOCK_KEY).applyInArrow(compress, schema)
 
 
 def block_digests(
     rows: DataFrame, columns: Sequence[str], rows_per_tab: int = ROWS_PER_TAB
 ) -> DataFrame:
-    """Just the ``digest`` of each of the ``sheet_blocks``, for which no row has to be shuffled."""
-    placed, xml = _placed_rows(rows, columns, rows_per_tab)
-    return placed.groupBy(*_BLOCK_KEY).agg(F.bit_xor(F.xxhash64(xml)).alias("digest"))
+    """Just the ``digest`` of each of the ``sheet_blocks``, for which no row is rendered or moved."""
+    placed = _placed_rows(rows, columns, rows_per_tab)
+    return placed.groupBy(*_BLOCK_KEY).agg(F.bit_xor("digest").alias("digest"))
 
 
 def workbook_digests(sheets: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -119,21 +121,19 @@ def rows_on_sheet(sheet_no: int) -> Column:
     return F.aggregate(tabs, F.lit(0).cast("long"), lambda rows, tab: rows + tab.rows)
 
 
-def _placed_rows(
-    rows: DataFrame, columns: Sequence[str], rows_per_tab: int
-) -> tuple[DataFrame, Column]:
-    """The rows with their block and the text of their cells, and the markup made of those."""
-    fields = [rows.schema[name] for name in columns]
+def _placed_rows(rows: DataFrame, columns: Sequence[str], rows_per_tab: int) -> DataFrame:
+    """The ``columns`` of the rows, with their block, their line and a digest of line and values."""
     on_tab = f"((row_no - {FIRST_DATA_ROW}) % {rows_per_tab})"
-    placed = rows.selectExpr(
+    digest = row_digest(rows.select("row_no", *columns))
+    return rows.withColumn("_digest", digest).selectExpr(
         *SHEET_SOURCE,
         f"row_no - {FIRST_DATA_ROW} - {on_tab} AS rows_before",
         f"{on_tab} div {ROWS_PER_BLOCK} AS block_no",
         f"string({on_tab} + {FIRST_DATA_ROW}) AS line",
         "row_no",
-        *cell_values(fields),
+        "_digest AS digest",
+        *(f"`{name}`" for name in columns),
     )
-    return placed, row_xml(fields, "line")
 
 
 def _parts(sheets: DataFrame, blocks: DataFrame) -> DataFrame:
