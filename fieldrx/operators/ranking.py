@@ -54,7 +54,7 @@ def number_rows(
         number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return df.withColumn(name, number.cast("long") + (start - 1))
 
-    in_order = _slices(df, groups, order).sortWithinPartitions(*groups, *order)
+    in_order = _slices(df, groups, order, rows).sortWithinPartitions(*groups, *order)
     sliced = checkpoint(in_order.withColumn("_position", F.monotonically_increasing_id()))
     sizes = sliced.groupBy("_slice").agg(
         F.count("*").alias("_rows"), F.min("_position").alias("_from")
@@ -84,7 +84,7 @@ def total_before(
     if rows <= small_rows(df.sparkSession):
         return df.withColumn(name, sum_before(weight, groups, order))
 
-    sliced = checkpoint(_slices(df, groups, order))
+    sliced = checkpoint(_slices(df, groups, order, rows))
     totals = sliced.groupBy("_slice").agg(F.sum(weight).alias("_total"))
     offsets = totals.select("_slice", _earlier_slices("_total").alias("_offset"))
     running = F.col("_offset") + sum_before(weight, ["_slice"], order)
@@ -136,7 +136,7 @@ def running_extremes(
     if rows <= small_rows(df.sparkSession):
         return df.withColumns(within(groups))
 
-    sliced = checkpoint(_slices(df, groups, [value]))
+    sliced = checkpoint(_slices(df, groups, [value], rows))
     own = sliced.groupBy("_slice").agg(*(pick(of).alias(n) for n, (pick, of) in extremes.items()))
     beyond = (
         pick(name).over(others(name, ["_slice.group"], "_slice.number")).alias(f"_{name}")
@@ -185,14 +185,19 @@ def _contest(groups: Sequence[str], value: str) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(F.desc(value))
 
 
-def _slices(df: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+def _slices(df: DataFrame, groups: Sequence[str], order: Order, rows: int) -> DataFrame:
     """Range-partition ``df`` and label each row with its group's part of a partition.
 
     The ranges come from a sample, so the result must be checkpointed before it is used twice.
-    The label is a struct because structs with null fields still join.
+    Spark collects some hundred rows per range for that, so there are only as many ranges as the
+    ``rows`` or the cores call for. The label is a struct because structs with null fields still
+    join.
     """
+    spark = df.sparkSession
+    needed = max(rows // max(small_rows(spark), 1) + 1, spark.sparkContext.defaultParallelism)
+    ranges = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     label = F.struct(F.struct(*groups).alias("group"), F.spark_partition_id().alias("number"))
-    return df.repartitionByRange(*groups, *order).withColumn("_slice", label)
+    return df.repartitionByRange(ranges, *groups, *order).withColumn("_slice", label)
 
 
 def _earlier_slices(weight: str) -> Column:

@@ -1,9 +1,12 @@
 """The sliced sorts agree with sorting in memory, and keep hot groups out of single tasks."""
 
+import re
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fieldrx.operators import ranking
 from fieldrx.operators.joins import KeyFilter, join_within_days, lookup
 from fieldrx.operators.ranking import (
     number_rows,
@@ -67,6 +70,17 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, as_if_large):
     assert sizes[0] < 20_000
 
 
+def test_a_sort_samples_for_no_more_slices_than_its_rows_need(spark, monkeypatch):
+    sorts, store = [], ranking.checkpoint
+    monkeypatch.setattr(ranking, "checkpoint", lambda df: sorts.append(df) or store(df))
+    rows = spark.range(2_000).withColumn("area", F.lit("everything"))
+    with spark_conf(spark, {SMALL_ROWS: "500", "spark.sql.shuffle.partitions": "500"}):
+        found = running_extremes(rows, ["area"], "id", {"last": (F.max, F.col("id"))}, {})
+        (ranges,) = re.findall(r"rangepartitioning\(.*, (\d+)\)", final_plan(sorts[0]))
+    assert 4 <= int(ranges) <= max(5, spark.sparkContext.defaultParallelism)
+    assert by_key(found, "id", "last") == {n: n - 1 if n else None for n in range(2_000)}
+
+
 def test_a_lookup_splits_a_hot_key_although_its_table_is_an_aggregate(spark, as_if_large):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS key", "id")
     eager_to_split = {
