@@ -139,3 +139,13 @@ def test_a_swap_that_stops_leaves_the_whole_old_snapshot(
     assert versions() == {"old"}
     storage.swap_together(spark, live, staged("new"))
     assert versions() == {"new"} and len(storage.list_names(spark, live)) == 3
+
+
+def test_scattered_changes_shuffle_only_the_wide_rows_that_differ(spark):
+    calls = [call(str(n), "a", "2024-06-14" if n % 3 else None) for n in range(2_000)]
+    kept = [row for number, row in enumerate(calls) if number % 20]
+    tables = (frame(spark, "call_log", rows) for rows in (calls, [*kept, calls[1]]))
+    changes = changed_rows(*(ChecksumTree.build(rows, "call_date_time") for rows in tables))
+    expected = [("1", 0, 1), *((str(number), 1, 0) for number in range(0, 2_000, 20))]
+    assert shuffled_rows(changes) < 2 * len(expected)
+    assert values(changes, "call_id", "removed", "added") == sorted(expected)
