@@ -9,6 +9,8 @@ from fieldrx.settings import DEFAULTS, Settings
 from fieldrx.sinks.batched_table import BatchedTable, added_up
 from fieldrx.sinks.tables import store_batch
 
+KEYS = ("rel_id", "product", "week_ending")
+
 
 class WeeklyTotals:
     """A stored table of totals per prescriber, product and week.
@@ -25,7 +27,7 @@ class WeeklyTotals:
             f"{folder}/totals",
             """rel_id STRING, product STRING, week_ending DATE, trx DECIMAL(18, 3),
             nrx DECIMAL(18, 3), fact_rows BIGINT, last_loaded_at TIMESTAMP_NTZ""",
-            added_up(["rel_id", "product", "week_ending"], last_loaded_at=F.max),
+            added_up(KEYS, last_loaded_at=F.max),
             part=month_label("week_ending"),
         )
 
@@ -44,7 +46,8 @@ class WeeklyTotals:
             F.count("*").alias("fact_rows"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        self.table.append(batch, totals)
+        # The totals leave their aggregation in tasks of even size, and need no second shuffle.
+        self.table.append(batch, totals, regroup=False)
 
     def read(self) -> DataFrame:
-        return as_doubles(self.table.read())
+        return as_doubles(self.table.read_by_key(KEYS))

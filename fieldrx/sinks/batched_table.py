@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldrx.operators.joins import KeyFilter
 from fieldrx.storage import create_text, list_names, read_text
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -48,16 +49,37 @@ class BatchedTable:
     def read(self) -> DataFrame:
         return self.combine(self.scan(self.folders())).select(*self.file_schema.names)
 
-    def append(self, batch: str, rows: DataFrame) -> None:
+    def read_by_key(self, keys: Sequence[str]) -> DataFrame:
+        """Like ``read``, if ``combine`` groups by non-null ``keys`` and every batch is so grouped.
+
+        Of a part's oldest folder, only the rows that a later batch may have touched are shuffled.
+        """
+        parts = self.parts().values()
+        current = self.scan([folders[0] for folders in parts if len(folders) == 1])
+        if newer := [folder for folders in parts for folder in folders[1:]]:
+            changes = self.scan(newer)
+            oldest = self.scan([folders[0] for folders in parts if len(folders) > 1])
+            touched, others = KeyFilter(changes.select(*keys), keys).split(oldest)
+            combined = self.combine(touched.unionByName(changes))
+            current = current.unionByName(others).unionByName(combined)
+        return current
+
+    def append(self, batch: str, rows: DataFrame, regroup: bool = True) -> None:
+        """Add a batch. Unless they ``regroup`` by part, its tasks each write a file per part."""
         if self.has_applied(batch):
             return
         full = (folders for folders in self.parts().values() if len(folders) >= self.max_folders)
         if crowded := [folder for folders in full for folder in folders]:
             self.commit(uuid4().hex, self.combine(self.scan(crowded)), self.part, crowded)
-        self.commit(batch, rows, self.part)
+        self.commit(batch, rows, self.part, regroup=regroup)
 
     def commit(
-        self, batch: str, rows: DataFrame, part: Column | None, replaced: Iterable[str] = ()
+        self,
+        batch: str,
+        rows: DataFrame,
+        part: Column | None,
+        replaced: Iterable[str] = (),
+        regroup: bool = True,
     ) -> list[str]:
         """Write ``rows`` in place of the folders ``replaced``, and return their new folders."""
         version, dropped = f"{len(self._log()):09}", set(replaced)
@@ -67,7 +89,8 @@ class BatchedTable:
             self._in_order(rows.select(*typed)).write.parquet(self.location(name))
             written = [name]
         else:
-            dealt = rows.select(*typed, part.alias("part")).hint("rebalance", "part")
+            labelled = rows.select(*typed, part.alias("part"))
+            dealt = labelled.hint("rebalance", "part") if regroup else labelled
             self._in_order(dealt, "part").write.parquet(self.location(name), partitionBy="part")
             found = list_names(self.spark, self.location(name))
             written = [f"{name}/{folder}" for folder in found if folder.startswith("part=")]

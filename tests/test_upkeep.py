@@ -22,7 +22,8 @@ from fieldrx.sources import database as jdbc
 from fieldrx.sources.database import Database, scan_database_table
 from fieldrx.sources.schemas import SCHEMAS
 from fieldrx.sources.tables import InputError, Tables
-from tests.support import arrow_table, by_key, call, fact, frame, spark_conf, values
+from fieldrx.storage import BROADCAST_BYTES
+from tests.support import arrow_table, by_key, call, fact, frame, shuffled_rows, spark_conf, values
 
 
 def test_a_missing_column_is_an_error(spark, tmp_path):
@@ -118,6 +119,19 @@ def test_a_merge_reads_no_stored_totals_and_compacts_by_month(spark, tmp_path, m
     assert list(by_key(totals.read(), "week_ending", "trx").values()) == [2, 3]
 
 
+@pytest.mark.parametrize("limit", [10**6, 200], ids=["broadcast keys", "Bloom filter"])
+def test_reading_totals_shuffles_only_those_that_were_restated(spark, tmp_path, limit):
+    totals, days = WeeklyTotals(spark, str(tmp_path)), ("2024-05-10", "2024-06-14")
+    history = [fact(str(number), day, 1) for number in range(1_000) for day in days]
+    late = [fact(str(number), days[1], 2) for number in range(995, 1_005)]
+    for batch, facts in {"history": history, "late": late}.items():
+        totals.apply(batch, frame(spark, "rx_facts", facts))
+    with spark_conf(spark, {BROADCAST_BYTES: str(limit)}):
+        current = totals.read()
+    assert shuffled_rows(current) < len(history) / 20
+    assert by_key(current.groupBy("trx").count(), "trx", "count") == {1: 1_995, 2: 5, 3: 5}
+
+
 def test_a_database_timestamp_keeps_its_wall_clock_time(spark, database):
     view = "(VALUES TIMESTAMP('2024-06-14 23:59:59.999999')) AS calls(made)"
     with spark_conf(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
