@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from fieldrx.operators.geography import AREA_KEY, at_levels
 from fieldrx.operators.layout import SHEET_SOURCE, as_sheet_source
 from fieldrx.operators.messages import MESSAGE
 from fieldrx.operators.ranking import first_per_key
-from fieldrx.settings import Settings
+from fieldrx.settings import NATION, Settings
 from fieldrx.sinks.tables import has_week, read_table, store_table, store_week, week_folder
 from fieldrx.sinks.workbooks import (
     ROWS_PER_TAB,
@@ -272,9 +272,11 @@ class Run(RunRecord):
         if self.attempt > 1 or self.changes_only:
             sheets = sheets.join(self.finished_workbooks(), "file_name", "left_anti")
         files_of_level = Window.partitionBy("area_level").orderBy("file_name")
+        is_national = (F.col("source_level") == "national") | (F.col("source_name") == NATION)
         sheets, pending = checkpoint_measured(
             sheets.withColumn("file_no", F.dense_rank().over(files_of_level)),
             levels=F.collect_set("area_level"),
+            has_national=F.bool_or(is_national),
             warnings=F.collect_set("warning"),
             size=size_in_bytes(sheets.schema[name] for name in SHEET_SOURCE),
         )
@@ -283,7 +285,9 @@ class Run(RunRecord):
         levels = [level for level in PUBLISHING_ORDER if level in pending["levels"]]
         if levels:
             sources = broadcast_if_small(sheets.select(*SHEET_SOURCE), pending["size"])
-            self._write(sheets, self._blocks(sheet_blocks, contents, sources), levels)
+            # One task copies the whole country's blocks into a national workbook.
+            render = partial(sheet_blocks, tight=bool(pending["has_national"]))
+            self._write(sheets, self._blocks(render, contents, sources), levels)
         return checkpoint(self.finished_workbooks())
 
     def queue(self, messages: DataFrame, receipts: DataFrame) -> DataFrame:

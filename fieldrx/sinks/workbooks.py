@@ -43,11 +43,12 @@ _RECEIPT = """
 
 
 def sheet_blocks(
-    rows: DataFrame, columns: Sequence[str], rows_per_tab: int = ROWS_PER_TAB
+    rows: DataFrame, columns: Sequence[str], rows_per_tab: int = ROWS_PER_TAB, tight: bool = False
 ) -> DataFrame:
     """Render ``columns`` of rows that carry a sheet source and ``row_no`` as compressed blocks.
 
     A sheet too long for a tab continues on further tabs; ``rows_before`` tells them apart.
+    ``tight`` blocks take longer to compress and leave less for the writer of a file to copy.
     """
     placed, fields = _placed_rows(rows, columns, rows_per_tab), [rows.schema[c] for c in columns]
     key, kept = placed.select(*_BLOCK_KEY).schema, (*_BLOCK_KEY, "row_no", "digest")
@@ -60,7 +61,7 @@ def sheet_blocks(
     arrow_schema = to_arrow_schema(schema)
 
     def compress(group: pa.Table) -> pa.Table:
-        block = xlsx.compress("".join(group.sort_by("row_no")["xml"].to_pylist()))
+        block = xlsx.compress("".join(group.sort_by("row_no")["xml"].to_pylist()), tight=tight)
         labels, digest = group.select(_BLOCK_KEY)[:1], reduce(xor, group["digest"].to_pylist())
         return pa.table([*labels.columns, [group.num_rows], [digest], [block]], schema=arrow_schema)
 
@@ -70,7 +71,7 @@ def sheet_blocks(
 def block_digests(
     rows: DataFrame, columns: Sequence[str], rows_per_tab: int = ROWS_PER_TAB
 ) -> DataFrame:
-    """Just the ``digest`` of each of the ``sheet_blocks``, for which no row is rendered or moved."""
+    """Just the ``digest`` of each of the ``sheet_blocks``, without rendering or moving a row."""
     placed = _placed_rows(rows, columns, rows_per_tab)
     return placed.groupBy(*_BLOCK_KEY).agg(F.bit_xor("digest").alias("digest"))
 

@@ -16,6 +16,8 @@ from xml.sax.saxutils import quoteattr
 MAX_TAB_NAME = 31
 RESERVED_TAB_NAME = "History"
 
+QUICK_LEVEL, TIGHT_LEVEL = 2, 6
+
 # From this size or position on, an archive needs the ZIP64 records.
 ZIP64_FROM = _SEE_ZIP64 = 0xFFFFFFFF
 
@@ -42,9 +44,9 @@ class Block(NamedTuple):
     crc: int
 
 
-def compress(xml: str, last: bool = False) -> Block:
+def compress(xml: str, last: bool = False, tight: bool = False) -> Block:
     raw = _escape(xml.encode())
-    deflater = zlib.compressobj(level=2, wbits=-zlib.MAX_WBITS)
+    deflater = zlib.compressobj(level=TIGHT_LEVEL if tight else QUICK_LEVEL, wbits=-zlib.MAX_WBITS)
     data = deflater.compress(raw) + deflater.flush(zlib.Z_FINISH if last else zlib.Z_SYNC_FLUSH)
     return Block(data, len(raw), zlib.crc32(raw))
 

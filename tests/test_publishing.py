@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldrx import Settings
 from fieldrx.definitions import definition
+from fieldrx.operators.layout import as_sheet_source
 from fieldrx.operators.messages import MESSAGE
 from fieldrx.operators.writers import writer_columns
 from fieldrx.plans.publishing import run
@@ -23,10 +24,11 @@ from fieldrx.plans.publishing.writer_run import (
     weekly_writer_run,
     writer_run_status,
 )
+from fieldrx.settings import NATION
 from fieldrx.sinks import workbooks as sink
 from fieldrx.sources.tables import InputError, Tables
 from tests.awkward_data import DATA_WEEK, calendar_tables
-from tests.support import assert_matches_sql, fact, run_sql, values, write_tables
+from tests.support import assert_matches_sql, fact, frame, run_sql, values, write_tables
 from tests.workbook_files import as_cells, read_workbook
 
 
@@ -136,6 +138,23 @@ def test_a_worker_that_dies_inside_a_file_leaves_no_partial_workbook(spark, tmp_
     assert values(receipts, "file_name", "length") == [("R.xlsx", finished.stat().st_size)]
 
 
+def test_a_national_workbook_leaves_its_writer_fewer_bytes_to_copy(spark, tmp_path):
+    settings, templates = Settings(), frame(spark, "report_templates", [])
+
+    def publish(name: str) -> bytes:
+        area, file = ("'region' area_level", f"'{name}' area_name"), f"{settings.data_week}.xlsx"
+        rows = spark.range(2, 2_000).selectExpr(*area, "id row_no", "string(id) x", "id % 97 y")
+        sheet = spark.range(1).selectExpr(*area, f"'{file}' file_name", "1 sheet_no")
+        sheets = as_sheet_source(sheet.withColumn("sheet_name", F.lit("All")), "list")
+        attempt = run.Run(spark, f"{tmp_path}/{name}", settings, RunOptions(), ["region"])
+        attempt.publish(sheets, [run.SheetContent("list", rows, ["x", "y"])], templates)
+        return (tmp_path / name / "workbooks" / file).read_bytes()
+
+    national, regional = publish(NATION), publish("East")
+    assert len(national) < 0.95 * len(regional)
+    assert read_workbook(national) == read_workbook(regional)
+
+
 def test_long_sheets_continue_on_further_tabs(spark, awkward_dir, tmp_path):
     options = RunOptions(rows_per_tab=7)
     rows = render_workbooks(spark, awkward_dir, output_dir=str(tmp_path), options=options)
