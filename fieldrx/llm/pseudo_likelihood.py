@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from fieldrx.llm.batches import Batches, annotate, per_worker, text_groups, with_utf8
 from fieldrx.llm.frequent import is_among_commonest
 from fieldrx.llm.hashing import FORMS, SHAPES, SUFFIXES, word_count, word_tokens
-from fieldrx.llm.window_network import CLASS_OUTPUTS, OFFSETS, REACH, WindowNetwork
+from fieldrx.llm.window_network import CLASS_OUTPUTS, OFFSETS, WindowNetwork
 from fieldrx.storage import write_measured
 
 # The so many commonest words have their own class, their own output and a broadcast count.
@@ -77,15 +77,17 @@ class MaskedWords:
         self.outputs = np.frombuffer(b"".join(encoded), np.int16)
         self.lengths = [len(text) // self.outputs.itemsize for text in encoded]
         self.texts = np.repeat(np.arange(len(encoded)), self.lengths)
-        self._places = np.arange(len(self.outputs)) + REACH * (self.texts + 1)
-        self._inputs = np.full(len(self.outputs) + REACH * (len(encoded) + 1), EDGE, np.int16)
-        self._inputs[self._places] = self.outputs
+        self._contexts = np.stack([np.roll(self.outputs, -offset) for offset in OFFSETS], axis=1)
+        ends = np.cumsum(self.lengths)[np.flatnonzero(self.lengths), None]
+        for neighbours, offset in zip(self._contexts.T, OFFSETS):
+            # Rolled round, the end of the last text is also the start of the first.
+            neighbours[(ends + np.arange(*sorted((0, -offset)))) % len(self.outputs)] = EDGE
 
     def examples(self, order: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of the contexts and the outputs of the words, in ``order``."""
         for start in range(0, len(order), size):
             words = order[start : start + size]
-            yield self._inputs.take(self._places[words, None] + OFFSETS), self.outputs[words]
+            yield self._contexts.take(words, axis=0), self.outputs.take(words)
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,7 @@ def train_model(
     for stage, rate in enumerate(rates):
         chosen = corpus.where(F.pmod(draw, F.lit(len(rates))) == stage)
         dealt = chosen.repartitionById(shards, F.pmod(F.hash(draw), F.lit(shards)))
-        weights = _train_stage(dealt.sortWithinPartitions(draw), weights, rate, seed)
+        weights = _train_stage(dealt.sortWithinPartitions(draw), shards, weights, rate, seed)
     return LanguageModel(counts, corpus, vocabulary, weights)
 
 
@@ -207,7 +209,9 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _train_stage(dealt: DataFrame, start: np.ndarray, rate: float, seed: int) -> np.ndarray:
+def _train_stage(
+    dealt: DataFrame, shards: int, start: np.ndarray, rate: float, seed: int
+) -> np.ndarray:
     def lots(batches: Batches) -> Iterator[list[bytes]]:
         held, size = [], 0
         for text in (text.as_py() for batch in batches for text in batch["outputs"]):
@@ -229,10 +233,17 @@ def _train_stage(dealt: DataFrame, start: np.ndarray, rate: float, seed: int) ->
     def run(batches: Batches) -> Batches:
         network = WindowNetwork(INPUTS, OUTPUTS, start, CLASS_WORDS)
         seen = network.fit(examples(batches), rate)
-        yield pa.record_batch({"sums": [(seen * np.append(network.weights, 1.0)).tobytes()]})
-
-    trained = dealt.select("outputs").mapInArrow(run, "sums binary").rdd
-    sums = trained.treeAggregate(
-        np.zeros(len(start) + 1), lambda total, row: total + np.frombuffer(row.sums), np.add
-    )
+        yield pa.record_batch({"seen": [seen], "weights": [network.weights.tobytes()]})
+
+    def add_up(batches: Batches) -> Batches:
+        total = np.zeros(length)
+        for shard in (shard for batch in batches for shard in batch.to_pylist()):
+            total += shard["seen"] * np.append(np.frombuffer(shard["weights"], np.float32), 1.0)
+        yield pa.record_batch({"sums": [total.tobytes()]})
+
+    # An RDD's ``treeAggregate`` would run a second Python worker in every training task.
+    length = len(start) + 1
+    trained = dealt.select("outputs").mapInArrow(run, "seen long, weights binary")
+    partial = trained.repartition(math.isqrt(shards)).mapInArrow(add_up, "sums binary")
+    sums = sum((np.frombuffer(row.sums) for row in partial.collect()), np.zeros(length))
     return (sums[:-1] / sums[-1]).astype(np.float32) if sums[-1] else start

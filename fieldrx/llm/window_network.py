@@ -57,10 +57,13 @@ class WindowNetwork:
 
     def log_probabilities(self, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
         """The log-probability of each output, given its row of neighbours at ``OFFSETS``."""
-        order, scores = outputs.argsort(kind="stable"), np.zeros(len(outputs))
+        order, scores = outputs.argsort(kind="stable"), np.empty(len(outputs))
         _, hidden = self._hidden(contexts.take(order, axis=0))
-        for _, rows, chosen, odds, totals in self._choices(hidden, outputs[order]):
-            scores[order[rows]] += np.log(odds.take(chosen) / totals)
+        upper, lower = np.ones((2, len(outputs)), hidden.dtype)
+        for at, blocks in self._choices(hidden, outputs[order]):
+            for rows, chosen, odds, totals in blocks:
+                np.divide(odds.take(chosen), totals, out=(lower if at else upper)[rows])
+        scores[order] = np.log(upper).astype(float) + np.log(lower)
         return scores
 
     def gradient(
@@ -71,18 +74,21 @@ class WindowNetwork:
         slopes.weights[:], contexts = 0, contexts.take(order, axis=0)
         window, hidden = self._hidden(contexts)
         error = np.zeros_like(hidden)
-        for at, rows, chosen, odds, totals in self._choices(hidden, outputs[order]):
-            odds.ravel()[chosen] -= totals
-            scale = (1 / totals)[:, None]
-            error[rows] += odds @ self.softmaxes[at].T.copy() * scale
-            slopes.softmaxes[at] += (hidden[rows] * scale).T @ odds
+        for at, blocks in self._choices(hidden, outputs[order]):
+            slope, backwards = slopes.softmaxes[at], self.softmaxes[at].T.copy()
+            for rows, chosen, odds, totals in blocks:
+                odds.ravel()[chosen] -= totals
+                scale = np.reciprocal(totals).repeat(HIDDEN).reshape(-1, HIDDEN)
+                slope += (hidden[rows] * scale).T.dot(odds)
+                scale *= odds.dot(backwards)
+                error[rows] += scale
         error *= hidden > 0
         error[:, 0] = 0
 
         np.matmul(window.T, error, out=slopes.inner)
         # As complex numbers, the slopes of the embeddings are added up two at a time.
         pairs = np.result_type(error, 1j)
-        words, by_word = contexts.ravel().astype(np.intp), error @ self.inner.T.copy()
+        words, by_word = contexts.ravel().astype(np.intp), error.dot(self.inner.T.copy(), window)
         columns = by_word.reshape(-1, EMBEDDING).view(pairs).T
         for totals, column in zip(slopes.embeddings.view(pairs).T, columns):
             np.add.at(totals, words, column)
@@ -96,8 +102,14 @@ class WindowNetwork:
         for step, (contexts, outputs) in enumerate(examples, 1):
             self.gradient(contexts, outputs, slopes)
             for weights, slope, square in parts:
-                square += max(1 / step, 0.01) * (slope * slope + 1e-2 - square)
-                weights -= rate * slope / np.sqrt(square)
+                change = slope * slope
+                change += 1e-2
+                change -= square
+                change *= max(1 / step, 0.01)
+                square += change
+                slope *= rate
+                slope /= np.sqrt(square, out=change)
+                weights -= slope
             seen += len(outputs)
         return seen
 
@@ -111,17 +123,26 @@ class WindowNetwork:
         return window, hidden.clip(0, np.inf, out=hidden)
 
     def _choices(self, hidden: np.ndarray, outputs: np.ndarray) -> Iterator[tuple]:
-        """For each softmax on the way to sorted ``outputs``: its number, the rows that pass it, the
-        cells that they choose, the odds of all cells and each row's total."""
+        """The number of each softmax on the way to sorted ``outputs``, and its blocks: rows that
+        pass it, the cells that they choose, the odds of all cells and each row's total."""
         outputs = outputs.astype(np.intp)
         classes, members = np.divmod(outputs - self.singles, CLASS_OUTPUTS)
         classes = np.where(classes < 0, outputs, self.singles + classes)
         extents = [(0, len(outputs)), *pairwise(outputs.searchsorted(self.firsts).tolist())]
-        ones = np.ones(self.outputs, hidden.dtype)
-        for at, (first, end) in enumerate(extents):
+        bounds = [np.array(bound, hidden.dtype) for bound in (-MAX_LOGIT, MAX_LOGIT)]
+        upper, lower = (
+            (columns, np.arange(BLOCK_ROWS) * width, np.ones(width, hidden.dtype))
+            for columns, width in ((classes, self.softmaxes[0].shape[1]), (members, CLASS_OUTPUTS))
+        )
+
+        def blocks(at: int, first: int, end: int) -> Iterator[tuple]:
+            columns, row_starts, ones = lower if at else upper
             for start in range(first, end, BLOCK_ROWS):
                 rows = slice(start, min(start + BLOCK_ROWS, end))
-                odds = hidden[rows] @ self.softmaxes[at]
-                np.exp(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
-                cells = np.arange(0, odds.size, odds.shape[1]) + (members if at else classes)[rows]
-                yield at, rows, cells, odds, odds @ ones[: odds.shape[1]]
+                odds = hidden[rows].dot(self.softmaxes[at])
+                np.exp(odds.clip(*bounds, out=odds), out=odds)
+                yield rows, row_starts[: len(odds)] + columns[rows], odds, odds.dot(ones)
+
+        for at, (first, end) in enumerate(extents):
+            if first < end:
+                yield at, blocks(at, first, end)

@@ -126,3 +126,40 @@ def test_words_have_the_same_token_only_if_they_are_equal(words, space):
     pairs = set(zip(text.split(), word_tokens(text).tolist(), strict=True))
     assert len(pairs) == len(dict(pairs)) == len({token for _, token in pairs})
     assert word_count(text) == len(text.split())
+
+
+@given(st.lists(st.lists(st.integers(0, 99), max_size=6), min_size=1, max_size=8))
+def test_no_window_reaches_into_another_text(texts):
+    words = pseudo_likelihood.MaskedWords([np.array(text, np.int16).tobytes() for text in texts])
+    batches = words.examples(np.arange(len(words.outputs)), 4)
+    assert [window for contexts, _ in batches for window in contexts.tolist()] == [
+        [text[at + n] if 0 <= at + n < len(text) else pseudo_likelihood.EDGE for n in OFFSETS]
+        for text in texts
+        for at in range(len(text))
+    ]
+
+
+def test_shards_are_averaged_by_their_numbers_of_words(spark):
+    lm, rng = pseudo_likelihood, np.random.default_rng(0)
+    start = WindowNetwork.untrained(lm.INPUTS, np.ones(lm.OUTPUTS), 0, lm.CLASS_WORDS).weights
+    sizes = [300, 0, 40, 7]
+    texts = [rng.integers(lm.OUTPUTS, size=size, dtype=np.int16).tobytes() for size in sizes]
+    dealt = spark.createDataFrame(enumerate(texts), "shard int, outputs binary")
+
+    def alone(text: bytes, size: int) -> np.ndarray:
+        network = WindowNetwork(lm.INPUTS, lm.OUTPUTS, start, lm.CLASS_WORDS)
+        order = np.random.default_rng(0).permutation(size)
+        network.fit(lm.MaskedWords([text]).examples(order, lm.MIN_BATCH_TOKENS), 0.02)
+        return network.weights
+
+    expected = np.average(list(map(alone, texts, sizes)), axis=0, weights=sizes)
+    found = lm._train_stage(dealt.repartitionById(5, "shard"), 5, start, rate=0.02, seed=0)
+    np.testing.assert_allclose(found, expected, rtol=1e-6, atol=1e-9)
+
+
+def test_training_tasks_need_no_second_python_worker(spark, monkeypatch):
+    docs = frame(spark, [(n, "one two three " * 5) for n in range(8)])
+    refused = property(lambda _: pytest.fail("an RDD takes a Python worker of its own"))
+    monkeypatch.setattr(type(docs), "rdd", refused)
+    trained, untrained = (train_model(docs, rates, shards=4).weights for rates in ((0.02,), ()))
+    assert np.isfinite(trained).all() and (trained != untrained).any()
